@@ -1,0 +1,38 @@
+"""Starting a Spark session for the library's jobs, and running independent jobs side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+_MAX_CONCURRENT_JOBS = 8
+
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # No join in the library forces a broadcast. Spark broadcasts a side once it has measured it as small,
+    # and otherwise splits the partitions of hot keys, even where that costs a further shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session with the library's preferred settings. Without `master`, spark-submit's choice stands."""
+    builder = SparkSession.builder.appName("lotwise").config(map=_SETTINGS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent Spark actions at once, so that a small one never leaves the cluster idle.
+
+    Returns their results in order. All actions have ended by the time the first failure is raised.
+    """
+    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [job.result() for job in running]

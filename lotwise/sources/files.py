@@ -1,0 +1,73 @@
+"""Small-file operations on whatever file system the cluster shares (HDFS, an object store, a mounted disk)."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path resolved through the session's Hadoop configuration, so it means what it means to Spark."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(path)
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        return self._system.exists(self._path)
+
+    def require(self, purpose: str) -> None:
+        """Raise FileNotFoundError, naming what the path is for, unless it exists."""
+        if not self.exists():
+            raise FileNotFoundError(f"{purpose} not found at {self}")
+
+    def make_folder(self) -> None:
+        """Create the folder and its parents."""
+        self._system.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Make a new file appear with its whole content at once. Raises FileExistsError if it is there already."""
+        pending = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.pending")
+        stream = self._system.create(pending._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        pending.move_to(self)
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename without replacing anything. Raises FileExistsError if the target is taken."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"cannot move {self} to {target}")
+
+    def new_subfolder(self, prefix: str) -> "OwnFolder":
+        """Create a folder with an unused name inside this one."""
+        folder = OwnFolder(self._spark, f"{self}/{prefix}-{uuid.uuid4().hex}")
+        folder.make_folder()
+        return folder
+
+
+class OwnFolder(SharedPath):
+    """A folder that this run created, and so the only kind of path that the library ever removes."""
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the Spark application ends."""
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)

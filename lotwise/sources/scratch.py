@@ -1,0 +1,46 @@
+"""Working space in the cluster's shared checkpoint folder."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lotwise.sources.files import SharedPath
+
+
+def _checkpoint_root(spark: SparkSession) -> str:
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.gettempdir()
+
+
+class Scratch:
+    """A fresh folder under `spark.checkpoint.dir`.
+
+    Results kept here outlive the loss of any executor, and Spark knows their true size when it plans a join.
+    The folder goes away at the end of a `with` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = SharedPath(spark, _checkpoint_root(spark)).new_subfolder("lotwise")
+        self._folder.remove_at_exit()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._folder.remove()
+
+    def path(self, name: str) -> str:
+        """A location inside the folder."""
+        return f"{self._folder}/{name}"
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once and cut their lineage, by writing them here and reading them back."""
+        location = self.path(uuid.uuid4().hex)
+        rows.write.parquet(location)
+        return self._spark.read.schema(rows.schema).parquet(location)

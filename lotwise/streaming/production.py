@@ -1,0 +1,100 @@
+"""Streams over incoming fact rows: yield alerts and breaches of the lead-time limit."""
+
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from lotwise import plant
+from lotwise.functions.dates import day_of, month_text
+from lotwise.functions.ratios import yield_sum
+from lotwise.functions.routes import at_final_stage, at_stage
+from lotwise.operators.measures import dated_runs, weighed_runs
+from lotwise.schemas import DAY, DOUBLE, FACT, FLAG, INT, LONG, TEXT, Table, schema_of
+from lotwise.streaming.sink import keep_current, read_deliveries
+
+INSPECTION_YIELD = Decimal("0.965")
+WITHDRAWN = "withdrawn"
+
+YIELD_ALERTS = Table(
+    "yield_alerts",
+    schema_of(scope=TEXT, month=TEXT, machine_name=TEXT, batch_count=LONG, avg_yield=DOUBLE, alert=FLAG),
+    key=("scope", "month", "machine_name"),
+)
+SLA_BREACHES = Table(
+    "sla_breaches",
+    schema_of(jo_id=LONG, dosage_form=TEXT, start_date=DAY, end_date=DAY, elapsed_days=INT, status=TEXT),
+    key=("jo_id",),
+)
+
+
+def yield_alerts(
+    fact: DataFrame, machines: DataFrame, stage: str = plant.ENCAPSULATION, threshold: Decimal = INSPECTION_YIELD
+) -> DataFrame:
+    """A stage's monthly mean yield, overall and per machine, with an `alert` where it is below the threshold."""
+    runs = dated_runs(weighed_runs(fact).filter(F.col("stage") == stage))
+    scopes = F.array(
+        F.struct(F.lit("month").alias("scope"), F.lit("ALL").alias("machine_name")),
+        F.struct(F.lit("machine").alias("scope"), "machine_name"),
+    )
+    totals = (
+        runs.join(machines.select("machine_id", "machine_name"), "machine_id", "left")
+        .select("month_id", "yield_pct", F.inline(scopes))
+        .filter(F.col("machine_name").isNotNull())
+        .groupBy("scope", "month_id", "machine_name")
+        .agg(F.count("*").alias("batch_count"), yield_sum(F.col("yield_pct")).alias("total"))
+    )
+    total, count = F.col("total"), F.col("batch_count")
+    return totals.select(
+        *("scope", month_text(F.col("month_id")).alias("month"), "machine_name", count),
+        (total.cast("double") / count).alias("avg_yield"),
+        (total < count * threshold).alias("alert"),
+    )
+
+
+def batch_clocks(fact: DataFrame, products: DataFrame, reporting_day: date, days: int = plant.SLA_DAYS) -> DataFrame:
+    """How long each blended batch took, or has taken by the reporting day.
+
+    `status` is 'late' or 'overdue' beyond `days`, and null within them. A batch's rows may arrive in any order:
+    its state is its product and one date per stage, which is smaller than a stream-stream join's and never expires.
+    """
+    stage_dates = (at_stage(stage, F.col("date_id")).alias(f"{stage}_date_id") for stage in plant.YIELD_STAGES)
+    batches = (
+        dated_runs(fact.filter(F.col("stage").isin(*plant.YIELD_STAGES)))
+        .groupBy("jo_id")
+        .agg(at_stage(plant.DRY_BLENDING, F.col("product_id")).alias("product_id"), *stage_dates)
+        .join(products.select("product_id", "dosage_form"), "product_id")
+    )
+    start, end = day_of(F.col("dry_blending_date_id")), day_of(at_final_stage(F.col("dosage_form"), "date_id"))
+    elapsed = F.datediff(F.coalesce("end_date", F.lit(reporting_day)), "start_date")
+    status = F.when(elapsed <= days, None).when(F.col("end_date").isNull(), "overdue").otherwise("late")
+    clocks = batches.select("jo_id", "dosage_form", start.alias("start_date"), end.alias("end_date"))
+    return clocks.withColumns({"elapsed_days": elapsed, "status": status})
+
+
+def _breach_changes(clocks: DataFrame, breaches: DataFrame) -> DataFrame:
+    """The batches in breach, and the withdrawal of listed ones that turn out to have finished in time."""
+    listed = breaches.select("jo_id", F.lit(WITHDRAWN).alias("if_in_time"))
+    changes = clocks.join(listed, "jo_id", "left").withColumn("status", F.coalesce("status", "if_in_time"))
+    return changes.filter(F.col("status").isNotNull()).drop("if_in_time")
+
+
+def standing_breaches(breaches: DataFrame) -> DataFrame:
+    """The rows of SLA_BREACHES that have not been withdrawn."""
+    return breaches.filter(F.col("status") != WITHDRAWN)
+
+
+def track_yield_alerts(inbox: str, machines: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+    """Keep YIELD_ALERTS at `location` current as fact rows reach `inbox`, without waiting for a month to close."""
+    alerts = yield_alerts(read_deliveries(machines.sparkSession, inbox, FACT), machines)
+    return keep_current(alerts, YIELD_ALERTS, location, interval)
+
+
+def track_sla_breaches(
+    inbox: str, products: DataFrame, location: str, reporting_day: date, interval: str | None = None
+) -> StreamingQuery:
+    """Keep SLA_BREACHES at `location` current, as of `reporting_day`, as fact rows reach `inbox`."""
+    clocks = batch_clocks(read_deliveries(products.sparkSession, inbox, FACT), products, reporting_day)
+    return keep_current(clocks, SLA_BREACHES, location, interval, _breach_changes)
