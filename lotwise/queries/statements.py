@@ -1,37 +1,37 @@
 """DuckDB statements that say independently what the queries return. The tests compare the two.
 
-`sql/<query>.sql` states a query's whole result. `sql/shared/<name>.sql` holds steps that several statements need,
-and statements of only part of a result. A first line `-- uses: a, b` brings other files in as common table
-expressions of those names.
+`sql/<module>/<query>.sql` belongs to the query of that name in `<module>.py`, and `sql/shared` holds the steps that
+several statements need. A first line `-- uses: a, b` brings other files in as common table expressions.
 """
 
+from functools import cache
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 _USES = "-- uses:"
 
 
-def _file(*path: str) -> Traversable:
-    return files(__package__).joinpath("sql", *path)
+@cache
+def _texts() -> dict[str, str]:
+    folders = files(__package__).joinpath("sql").iterdir()
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for folder in folders for file in folder.iterdir()}
 
 
-def has_statement(query: str) -> bool:
-    """Whether a statement gives the query's whole result."""
-    return _file(f"{query}.sql").is_file()
-
-
-def _collect(name: str, bodies: dict[str, str]) -> None:
-    text = (_file(f"{name}.sql") if has_statement(name) else _file("shared", f"{name}.sql")).read_text("utf-8")
+def _steps(name: str) -> dict[str, str]:
+    """The named file's text, after those of all the files it needs."""
+    text, steps = _texts()[name], {}
     if text.startswith(_USES):
         header, _, text = text.partition("\n")
         for used in header.removeprefix(_USES).split(","):
-            _collect(used.strip(), bodies)
-    bodies.setdefault(name, text)
+            steps |= _steps(used.strip())
+    return steps | {name: text}
+
+
+def has_statement(name: str) -> bool:
+    """Whether there is a SQL file of that name."""
+    return name in _texts()
 
 
 def statement(name: str) -> str:
     """The named SQL file as one self-contained statement over the input tables."""
-    bodies = {}
-    _collect(name, bodies)
-    steps = ",\n".join(f"{step} AS (\n{body})" for step, body in bodies.items())
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"
