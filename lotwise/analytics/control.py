@@ -35,7 +35,7 @@ def yield_control_signals(fact: DataFrame, baseline_runs: int = 20, slices: int
     # n times the distance from the mean, and n (n - 1) times the sample variance.
     distance, spread = points * n - total, F.col("squares") * n - total * total
     # The fraction grows with the id, so that even one day's runs can be spread over several slices.
-    position = F.unix_date(day_of(F.col("date_id"))) + F.log1p(F.greatest("jo_id", F.lit(0))) / 64
+    position = F.unix_date(day_of("date_id")) + F.log1p(F.greatest("jo_id", F.lit(0))) / 64
     signals = filter_by_trailing_sums(
         runs,
         series=["product_id", "stage"],

@@ -35,7 +35,7 @@ def monthly_summaries(fact: DataFrame, precision: int = 15) -> DataFrame:
 
 def distinct_counts_by_period(summaries: DataFrame) -> DataFrame:
     """Distinct job orders and products per month, quarter, year and overall, from `monthly_summaries` alone."""
-    month = month_start(F.col("month_id"))
+    month = month_start("month_id")
     periods = (
         F.struct(F.lit(grain).alias("grain"), F.date_format(month, pattern).alias("period"))
         for grain, pattern in _GRAINS.items()

@@ -30,7 +30,7 @@ _GROWTH_RANGE = (0.5, 2.0)
 def _monthly_demand(star: Star, first_month: date) -> DataFrame:
     """`units` and `batches` per generic and `offset`, the number of months from the first one to be forecast."""
     blended = blending_runs(star.fact).select("jo_id", "month_id").join(star.job_orders, "jo_id")
-    offset = F.months_between(month_start(F.col("month_id")), F.lit(first_month)).cast("int")
+    offset = F.months_between(month_start("month_id"), F.lit(first_month)).cast("int")
     return (
         blended.join(star.products, "product_id")
         .groupBy("generic_name", "month_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotwise import plant
 from lotwise.forecasting.effects import fit_effects
 from lotwise.forecasting.evaluation import Forecast, absolute_errors, scored
+from lotwise.functions.dates import day_of
 from lotwise.sources.scratch import Scratch
 from lotwise.star import Star
 
@@ -16,9 +17,13 @@ _LAYERS = (("dosage_form", "blend_month"), ("generic_name", "blender_id"), ("pro
 
 
 def _blended_batches(star: Star) -> DataFrame:
-    return star.batches.filter(F.col("dry_blending_date").isNotNull()).select(
-        *("jo_id", "product_id", "generic_name", "dosage_form", "blender_id", "dry_blending_date", "final_date"),
-        F.month("dry_blending_date").alias("blend_month"),
+    blended_on = day_of("dry_blending_date_id")
+    return star.batches.filter("dry_blending_date_id IS NOT NULL").select(
+        *("jo_id", "product_id", "generic_name", "dosage_form"),
+        F.col("dry_blending_machine_id").alias("blender_id"),
+        blended_on.alias("dry_blending_date"),
+        day_of("final_date_id").alias("final_date"),
+        F.month(blended_on).alias("blend_month"),
         F.floor(F.log2("batch_size")).alias("size_band"),
         F.col("lead_time_days").alias("actual_days"),
     )

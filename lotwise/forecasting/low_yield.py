@@ -12,7 +12,7 @@ from lotwise import plant
 from lotwise.forecasting.effects import fit_effects
 from lotwise.forecasting.evaluation import Forecast, scored
 from lotwise.functions.dates import day_of
-from lotwise.functions.routes import at_stage, final_stage
+from lotwise.functions.routes import at_stage
 from lotwise.operators.measures import dated_runs
 from lotwise.sources.scratch import Scratch
 from lotwise.star import Star
@@ -29,16 +29,16 @@ def _final_runs(star: Star, cutoff: date) -> DataFrame:
     """Dated final rows with the whole-percent yields of their batch's earlier stages, never of a final row."""
 
     def band(stage: str) -> Column:
-        return F.floor(at_stage(stage, F.col("yield_pct")) * 100).cast("int")
+        return F.floor(at_stage(stage, "yield_pct") * 100).cast("int")
 
     earlier = (
         star.fact.filter(F.col("stage").isin(plant.DRY_BLENDING, plant.COMPRESSION) & F.col("yield_pct").isNotNull())
         .join(star.products, "product_id")
-        .filter(F.col("stage") != final_stage(F.col("dosage_form")))
+        .filter("stage <> final_stage")
         .groupBy("jo_id")
         .agg(band(plant.DRY_BLENDING).alias("blending_band"), band(plant.COMPRESSION).alias("compression_band"))
     )
-    day = day_of(F.col("date_id"))
+    day = day_of("date_id")
     runs = dated_runs(star.final_runs).join(earlier, "jo_id", "left")
     return runs.select(
         *("fact_id", "product_id", "generic_name", "machine_id", "yield_pct", "blending_band", "compression_band"),

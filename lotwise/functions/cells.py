@@ -1,20 +1,30 @@
-"""Reading hand-typed sheet cells. A cell that doesn't fit gives null, never an error."""
+"""Reading hand-typed sheet cells. A cell that doesn't fit gives null, never an error.
+
+Nearly all cells are written plainly and need only a check and a cast. The others take a general path that binds
+its match to a lambda. That also keeps the parsing of a whole row out of one generated method, which would be too
+long for the JVM to compile.
+"""
+
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"\p{IsWhite_Space}*+"
+_PLAIN_WHOLE_NUMBER = r"\A\d{1,18}+\z"
+_PLAIN_NUMBER = r"\A-?+\d{1,18}+(?:\.\d++)?+\z"
 _NUMBER = rf"\A{_SPACE}([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+){_SPACE}\z"
-_YEAR_FIRST = r"(\d{4})-(\d\d)-(\d\d)(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
-_MONTH_FIRST = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
-_DATE = rf"\A{_SPACE}(?!0000)(?:{_YEAR_FIRST}|{_MONTH_FIRST}){_SPACE}\z"
-# Year, month and day of whichever notation matched; the groups of the other one are empty.
-_DATE_PARTS = "$1$6-$2$4-$3$5"
+_YEAR_FIRST = r"(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?+"
+_MONTH_FIRST = r"\d\d?+/\d\d?+/(?!0000)\d{4}"
+_DATE = rf"\A{_SPACE}({_MONTH_FIRST}|{_YEAR_FIRST}){_SPACE}\z"
 # Words that mark a machine cell as a note ("c/o toll plant", "see logbook") rather than a machine.
-_PLACEHOLDER = "(?iu)c/o|logbook"
+PLACEHOLDER_WORDS = ("c/o", "logbook")
 
 _MAGNITUDE_LIMIT = 1e18
-_DOUBLE_DIGITS = 15
+# Eighteen digits before the point, so that exactly the numerals from 10^18 up don't fit.
+_EXACT = "decimal(38,20)"
 
 
 def upper_case(cell: Column) -> Column:
@@ -22,57 +32,63 @@ def upper_case(cell: Column) -> Column:
     return F.upper(F.collate(cell, "UNICODE")).cast("string")
 
 
-def machine_name(cell: Column) -> Column:
-    """The cell itself, or null if it is a placeholder and names no machine."""
-    return F.when(~cell.rlike(_PLACEHOLDER), cell)
+def names_machine(cell: Column) -> Column:
+    """Whether a machine cell is a name, and not a placeholder. Null for an empty cell."""
+    lowered = F.lower(cell)
+    return ~reduce(or_, (lowered.contains(word) for word in PLACEHOLDER_WORDS))
+
+
+def _read_match(cell: Column, pattern: str, read: Callable[[Column], Column]) -> Column:
+    """`read` applied to the first group of the pattern's match, or null without a match."""
+    return F.get(F.transform(F.regexp_extract_all(cell, F.lit(pattern)), read), 0)
 
 
 def to_day(cell: Column) -> Column:
     """The real day written as yyyy-MM-dd, yyyy-MM-dd HH:mm:ss or M/d/yyyy."""
-    return F.when(cell.rlike(_DATE), F.regexp_replace(cell, _DATE, _DATE_PARTS).try_cast("date"))
+
+    def read(text: Column) -> Column:
+        year_first = F.concat_ws("-", F.substring(text, -4, 4), F.substring_index(text, "/", 2))
+        return F.when(text.contains("/"), F.replace(year_first, F.lit("/"), F.lit("-"))).otherwise(text)
+
+    return F.when(cell.rlike(rf"\A{_YEAR_FIRST}\z"), cell).otherwise(_read_match(cell, _DATE, read)).try_cast("date")
 
 
-def numeral(cell: Column) -> Column:
-    """The cell without outer white space if it is in decimal notation, else null.
+def to_number(cell: Column) -> Column:
+    """A number in decimal notation and below 10^18 in magnitude, as a double.
 
-    A plain cast would also accept `NaN`, `Infinity` and `1d`, and would trip over no-break spaces.
+    A bare cast would also accept `NaN`, `Infinity` and `1d`, and would trip over no-break spaces.
     """
-    return F.nullif(F.regexp_extract(cell, _NUMBER, 1), F.lit(""))
 
+    def read(digits: Column) -> Column:
+        value = digits.cast("double")
+        size = F.abs(value)
+        rounded_up_to_limit = (size == _MAGNITUDE_LIMIT) & digits.try_cast(_EXACT).isNotNull()
+        return F.when((size < _MAGNITUDE_LIMIT) | rounded_up_to_limit, value)
 
-def percent_numeral(cell: Column) -> Column:
-    """Like `numeral`, for cells that may have a decimal comma and a percent sign."""
-    return numeral(F.translate(cell, ",%", "."))
+    return F.when(cell.rlike(_PLAIN_NUMBER), cell.cast("double")).otherwise(_read_match(cell, _NUMBER, read))
 
 
-def _exact(digits: Column) -> Column:
-    """Eighteen digits before the point, so that exactly the numerals from 10^18 up give null."""
-    return digits.try_cast("decimal(38,20)")
+def to_whole_number(cell: Column) -> Column:
+    """Like `to_number`, as a long; null unless the number is whole."""
 
+    def read(digits: Column) -> Column:
+        exact = digits.try_cast(_EXACT)
+        is_whole = F.abs(digits.cast("double")).between(1, _MAGNITUDE_LIMIT) & (exact % 1 == 0)
+        return F.when(~digits.rlike(r"\A[^eE]*[1-9]"), 0).when(is_whole, exact.cast("long"))
 
-def to_number(digits: Column) -> Column:
-    """The value of a `numeral` as a double, or null from 10^18 in magnitude."""
-    value = digits.cast("double")
-    size = F.abs(value)
-    rounded_up_to_limit = (size == _MAGNITUDE_LIMIT) & _exact(digits).isNotNull()
-    return F.when((size < _MAGNITUDE_LIMIT) | rounded_up_to_limit, value)
+    return F.when(cell.rlike(_PLAIN_WHOLE_NUMBER), cell.cast("long")).otherwise(_read_match(cell, _NUMBER, read))
 
 
-def to_whole_number(digits: Column) -> Column:
-    """The value of a `numeral` as a long, or null unless it is whole. Only long numerals pay for decimals."""
-    value, exact = digits.cast("double"), _exact(digits)
-    fits_double = (F.length(digits) <= _DOUBLE_DIGITS) & (F.abs(value) < 10**_DOUBLE_DIGITS)
-    return (
-        F.when(value != F.rint(value), None)
-        .when(fits_double | (value == 0), value.cast("long"))
-        .when(exact % 1 == 0, exact.cast("long"))
-    )
+def to_lenient_number(cell: Column) -> Column:
+    """Like `to_number`, for cells that may have a decimal comma and a percent sign."""
+    return to_number(F.replace(F.replace(cell, F.lit(","), F.lit(".")), F.lit("%")))
 
 
-def to_fraction(digits: Column, percent_above: float = 10) -> Column:
-    """The value of a `numeral` as a fraction: a value above `percent_above` is taken to be a percent.
+def as_fraction(value: Column, percent_above: float = 10) -> Column:
+    """A yield as a fraction, where a value above `percent_above` is taken to be a percent.
 
-    The division is done in decimal, so that 96.215 gives the same double as 0.96215 and rounds like it.
+    Dividing whole numbers makes 96.215 the very same double as 0.96215, so that both round alike.
     """
-    is_percent = digits.cast("double") > percent_above
-    return F.when(is_percent, (_exact(digits) / 100).cast("double")).otherwise(to_number(digits))
+    billionths = F.rint(value * 1e9)
+    hundredth = F.when(billionths / 1e9 == value, billionths / 1e11).otherwise(value / 100)
+    return F.when(value > percent_above, hundredth).otherwise(value)

@@ -1,4 +1,4 @@
-"""Arithmetic on date ids (yyyyMMdd) and month ids (yyyyMM).
+"""Arithmetic on columns of date ids (yyyyMMdd) and month ids (yyyyMM), which are given by name.
 
 The id holds the whole date, so reports filter and group on it without joining the calendar.
 """
@@ -7,36 +7,41 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def date_id_of(day: Column) -> Column:
+def date_id_of(day: str) -> Column:
     """The date id of a day."""
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + dayofmonth({day})")
 
 
-def day_of(date_id: Column) -> Column:
+def day_of(date_id: str) -> Column:
     """The day that a date id stands for."""
-    return F.make_date((date_id / 10_000).cast("int"), month_id_of(date_id) % 100, date_id % 100)
+    return F.expr(f"make_date(int({date_id} DIV 10000), int({date_id} DIV 100 % 100), {date_id} % 100)")
 
 
-def month_id_of(date_id: Column) -> Column:
+def month_id_of(date_id: str) -> Column:
     """The month id of a date id."""
-    return (date_id / 100).cast("int")
+    return F.expr(f"int({date_id} DIV 100)")
 
 
-def month_start(month_id: Column) -> Column:
+def quarter_of(date_id: str) -> Column:
+    """The quarter of a date id, from 1 to 4."""
+    return F.expr(f"int(({date_id} DIV 100 % 100 + 2) DIV 3)")
+
+
+def month_start(month_id: str) -> Column:
     """The first day of the month."""
-    return day_of(month_id * 100 + 1)
+    return F.expr(f"make_date(int({month_id} DIV 100), {month_id} % 100, 1)")
 
 
-def in_year(date_id: Column, year: int) -> Column:
+def in_year(date_id: str, year: int) -> Column:
     """Whether the date lies in `year`, as a range that reaches the Parquet scan."""
-    return date_id.between(year * 10_000 + 101, year * 10_000 + 1231)
+    return F.col(date_id).between(year * 10_000 + 101, year * 10_000 + 1231)
 
 
-def month_text(month_id: Column) -> Column:
+def month_text(month_id: str) -> Column:
     """The month as 'yyyy-MM'."""
     return F.date_format(month_start(month_id), "yyyy-MM")
 
 
-def month_labels(month_id: Column) -> tuple[Column, Column]:
+def month_labels(month_id: str) -> tuple[Column, Column]:
     """The `month` ('2025-01') and `month_short` ('Jan') columns of a monthly report."""
     return month_text(month_id).alias("month"), F.date_format(month_start(month_id), "MMM").alias("month_short")

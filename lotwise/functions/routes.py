@@ -15,12 +15,12 @@ def final_stage(dosage_form: Column) -> Column:
     )
 
 
-def at_stage(stage: str, measure: Column) -> Column:
-    """Aggregate over the fact rows of one batch: the measure on its row for `stage`."""
-    return F.max(F.when(F.col("stage") == stage, measure))
+def at_stage(stage: str, column: str) -> Column:
+    """Aggregate over the fact rows of one batch: the value of a column on its row for `stage`."""
+    return F.expr(f"max(if(stage = '{stage}', {column}, NULL))")
 
 
-def at_final_stage(dosage_form: Column, measure: str) -> Column:
-    """On a row with one `<stage>_<measure>` column per stage: the one of the form's final stage."""
-    last = final_stage(dosage_form)
-    return F.coalesce(*(F.when(last == stage, F.col(f"{stage}_{measure}")) for stage in plant.FINISHING_STAGES))
+def at_final_stage(measure: str) -> Column:
+    """On a row with its `final_stage` and one `<stage>_<measure>` column per stage: the one of that stage."""
+    choices = " ".join(f"WHEN '{stage}' THEN {stage}_{measure}" for stage in plant.FINISHING_STAGES)
+    return F.expr(f"CASE final_stage {choices} END")

@@ -1,52 +1,37 @@
 """Audits of the stored warehouse. None of them assumes that a key is unique or a reference intact."""
 
-from collections.abc import Iterable
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import plant
 from lotwise.functions.routes import at_stage
-from lotwise.operators.quality import Rule, at_most, between, one_of, present, product_rules
-from lotwise.operators.rows import orphan_rows, repeated_keys
-from lotwise.schemas import CALENDAR, FACT, JOB_ORDERS, MACHINE_ROLES, MACHINES, PRODUCTS, STAR_TABLES, TARGETS, Table
+from lotwise.operators import rules
+from lotwise.operators.dimensions import date_dimension
+from lotwise.operators.rows import orphan_rows, repeated_keys, union_all
+from lotwise.schemas import CALENDAR, FACT, JOB_ORDERS, MACHINES, PRODUCTS, STAR_TABLES, Table
 from lotwise.star import Star
 
-# Child table, column and parent table of every reference in the star schema.
-_FOREIGN_KEYS = (
-    (JOB_ORDERS, "product_id", PRODUCTS),
-    (FACT, "jo_id", JOB_ORDERS),
-    (FACT, "product_id", PRODUCTS),
-    (FACT, "machine_id", MACHINES),
-    (FACT, "date_id", CALENDAR),
-)
-
-
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+# Child and parent table of every reference in the star schema. The child holds the parent's identity.
+_REFERENCES = ((JOB_ORDERS, PRODUCTS), (FACT, JOB_ORDERS), (FACT, PRODUCTS), (FACT, MACHINES), (FACT, CALENDAR))
 
 
-def _tally(rows: DataFrame, counters: dict[str, Column]) -> DataFrame:
-    """One (`check_name`, `failures`) row per aggregate, all from one pass over the rows."""
-    results = (
-        F.struct(F.lit(name).alias("check_name"), F.coalesce(counter, F.lit(0)).cast("long").alias("failures"))
-        for name, counter in counters.items()
-    )
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+def _tally(rows: DataFrame, counters: dict[str, str]) -> DataFrame:
+    """One (`check_name`, `failures`) row per SQL aggregate, all from one pass over the rows."""
+    results = ", ".join(f"'{name}', coalesce({counter}, 0)" for name, counter in counters.items())
+    return rows.selectExpr(f"map({results}) AS results").select(F.explode("results").alias("check_name", "failures"))
 
 
 def _count(name: str, failing: DataFrame) -> DataFrame:
-    return _tally(failing, {name: F.count("*")})
+    return _tally(failing, {name: "count(*)"})
 
 
 def _batch_profiles(star: Star) -> DataFrame:
     """Per `jo_id` on either side: what the fact holds of it, and what the job order dimension says."""
-    repeats = sum((F.count_if(F.col("stage") == stage) > 1).cast("int") for stage in plant.STAGES)
+    repeated_stages = " + ".join(f"int(count_if(stage = '{stage}') > 1)" for stage in plant.STAGES)
     in_fact = star.fact.groupBy("jo_id").agg(
         F.count("*").alias("fact_rows"),
-        repeats.alias("repeated_stages"),
-        at_stage(plant.DRY_BLENDING, F.col("date_id")).alias("blend_date_id"),
+        F.expr(repeated_stages).alias("repeated_stages"),
+        at_stage(plant.DRY_BLENDING, "date_id").alias("blend_date_id"),
     )
     in_dimension = star.job_orders.groupBy("jo_id").agg(
         F.count("*").alias("job_orders"), F.max("batch_size").alias("planned_size")
@@ -54,111 +39,73 @@ def _batch_profiles(star: Star) -> DataFrame:
     return in_fact.join(in_dimension, "jo_id", "full")
 
 
-def _fact_row_checks(star: Star, profiles: DataFrame) -> DataFrame:
-    """The checks that compare a fact row with its batch."""
-    size = F.col("batch_size")
-    return _tally(
-        star.fact.join(profiles, "jo_id"),
-        {
-            "size_copy": F.count_if(size.isNull() | (size != F.col("planned_size"))),
-            "before_blending": F.count_if(F.col("date_id") < F.col("blend_date_id")),
-        },
+def _with_dimensions(star: Star) -> DataFrame:
+    """The fact with a mark for each small dimension that knows the row's id, and with its machine's stage."""
+    days = date_dimension(star.fact.sparkSession).selectExpr("date_id", "true AS known_date")
+    products = star.products.selectExpr("product_id", "true AS known_product").distinct()
+    machines = star.machines.groupBy("machine_id").agg(
+        F.max("machine_stage").alias("machine_stage"), F.lit(True).alias("known_machine")
     )
+    return star.fact.join(products, "product_id", "left").join(days, "date_id", "left").join(machines, "machine_id", "left")
 
 
 def audit_warehouse(star: Star) -> DataFrame:
     """Failures per check, for broken keys and references and for batches that contradict themselves."""
-    fact, profiles = star.fact, _batch_profiles(star)
-    unknown_stages = fact.filter(~F.col("stage").isin(*plant.STAGES))
-    batch_checks = {
-        "fact_key": F.sum("repeated_stages"),
-        "fact_job_order": F.sum(F.when(F.col("job_orders").isNull(), F.col("fact_rows"))),
-        "missing_stage": F.sum(F.when(F.coalesce("fact_rows", F.lit(0)) < len(plant.STAGES), F.col("job_orders"))),
+    profiles = _batch_profiles(star)
+    of_batches = {
+        "fact_key": "sum(repeated_stages)",
+        "fact_job_order": "sum(if(job_orders IS NULL, fact_rows, 0))",
+        "missing_stage": f"sum(if(fact_rows >= {len(plant.STAGES)}, 0, job_orders))",
     }
-
-    def known(table: Table, column: str) -> DataFrame:
-        return star.read(table).select(column, F.lit(True).alias(f"known_{column}")).distinct()
-
-    def unknown(column: str) -> Column:
-        return F.count_if(F.col(column).isNotNull() & F.col(f"known_{column}").isNull())
-
-    machines = star.machines.groupBy("machine_id").agg(
-        F.max("machine_stage").alias("machine_stage"), F.lit(True).alias("known_machine_id")
-    )
-    resolved = (
-        fact.join(known(PRODUCTS, "product_id"), "product_id", "left")
-        .join(known(CALENDAR, "date_id"), "date_id", "left")
-        .join(machines, "machine_id", "left")
-    )
-    lookup_checks = {
-        "fact_product": unknown("product_id"),
-        "fact_machine": unknown("machine_id"),
-        "fact_date": unknown("date_id"),
-        "machine_stage": F.count_if(F.col("machine_stage") != F.col("stage")),
-        "undated_output": F.count_if(F.col("actual_output_units").isNotNull() & F.col("date_id").isNull()),
+    against_batch = {
+        "size_copy": "count_if(batch_size IS NULL OR batch_size <> planned_size)",
+        "before_blending": "count_if(date_id < blend_date_id)",
+    }
+    against_dimensions = {
+        "fact_product": "count_if(product_id IS NOT NULL AND known_product IS NULL)",
+        "fact_machine": "count_if(machine_id IS NOT NULL AND known_machine IS NULL)",
+        "fact_date": "count_if(date_id IS NOT NULL AND known_date IS NULL)",
+        "machine_stage": "count_if(machine_stage <> stage)",
+        "undated_output": "count_if(actual_output_units IS NOT NULL AND date_id IS NULL)",
     }
+    at_unknown_stages = star.fact.filter(~F.col("stage").isin(*plant.STAGES))
     tallies = [
-        _tally(profiles, batch_checks),
-        _tally(resolved, lookup_checks),
-        _fact_row_checks(star, profiles),
-        _count("fact_key", repeated_keys(unknown_stages, FACT.key)),
+        _tally(profiles, of_batches),
+        _tally(star.fact.join(profiles, "jo_id"), against_batch),
+        _tally(_with_dimensions(star), against_dimensions),
+        _count("fact_key", repeated_keys(at_unknown_stages, FACT.key)),
         _count("job_order_key", repeated_keys(star.job_orders, JOB_ORDERS.key)),
         _count("job_order_product", orphan_rows(star.job_orders, star.products, ["product_id"])),
     ]
-    return _union(tallies).groupBy("check_name").agg(F.sum("failures").alias("failures"))
-
-
-def audit_keys(star: Star) -> DataFrame:
-    """Failures of every unique id, unique natural key and foreign key: what a database would have enforced."""
-    unique = [(table, key) for table in STAR_TABLES for key in (table.key, (table.id_column,)) if None not in key]
-    return _union(
-        [
-            *(
-                _count(f"{table.name}({', '.join(key)}): unique", repeated_keys(star.read(table), key))
-                for table, key in unique
-            ),
-            *(
-                _count(f"{child.name}({column}): in {parent.name}", orphan_rows(*map(star.read, (child, parent)), [column]))
-                for child, column, parent in _FOREIGN_KEYS
-            ),
-        ]
-    )
+    return union_all(tallies).groupBy("check_name").agg(F.sum("failures").alias("failures"))
 
 
-def _value_rules() -> list[tuple[Table, list[Rule]]]:
-    stage = [present("stage"), one_of("stage", plant.STAGES)]
-    machine = [
-        *map(present, ("machine_name", "machine_type")),
-        at_most("machine_name", plant.MAX_NAME_LENGTH),
-        one_of("machine_type", (role.machine_type for role in MACHINE_ROLES)),
-    ]
-    job_order = [
-        *map(present, ("jo_number", "batch_size", "product_id")),
-        *(at_most(column, plant.MAX_CODE_LENGTH) for column in ("jo_number", "lot_number")),
-        between("batch_size", 1, plant.MAX_UNITS),
-    ]
-    target = [
-        *map(present, ("dosage_form", "target_yield_pct", "effective_date")),
-        one_of("dosage_form", plant.DOSAGE_FORMS),
-        between("target_yield_pct", 0, 100),
-    ]
-    run = [
-        *map(present, ("jo_id", "product_id")),
-        *(between(column, 0, plant.MAX_UNITS) for column in ("actual_output_units", "batch_size")),
-        between("yield_pct", 0, plant.MAX_YIELD),
-    ]
-    return [
-        (PRODUCTS, [*map(present, PRODUCTS.key), *product_rules()]),
-        (MACHINES, machine + stage),
-        (JOB_ORDERS, job_order),
-        (TARGETS, target + stage),
-        (FACT, run + stage),
-    ]
+def _check_name(table: Table, columns: tuple[str, ...], rule: str) -> str:
+    return f"{table.name}({', '.join(columns)}): {rule}"
 
 
-def audit_values(star: Star) -> DataFrame:
-    """Failures of every not-null, value-list, length and range rule on the stored tables, in one scan each."""
-    return _union(
-        _tally(star.read(table), {f"{table.name}({rule.column}): {rule.name}": F.count_if(rule.broken) for rule in rules})
-        for table, rules in _value_rules()
-    )
+def key_checks(star: Star) -> dict[str, DataFrame]:
+    """The offenders against every unique id, unique natural key and foreign key that a database would enforce."""
+    rows = {table.name: star.read(table) for table in STAR_TABLES}
+    unique = {
+        _check_name(table, key, "unique"): repeated_keys(rows[table.name], key)
+        for table in STAR_TABLES
+        for key in (table.key, table.identity)
+    }
+    resolved = {
+        _check_name(child, parent.identity, f"in {parent.name}"): orphan_rows(
+            rows[child.name], rows[parent.name], parent.identity
+        )
+        for child, parent in _REFERENCES
+    }
+    return unique | resolved
+
+
+def audit_constraints(star: Star) -> DataFrame:
+    """Failures of every key, reference, not-null, value-list, length and range constraint of the stored tables."""
+    tallies = [_count(name, offenders) for name, offenders in key_checks(star).items()]
+    for table in STAR_TABLES:
+        if checked := rules.STORED_VALUES.get(table.name):
+            counters = {_check_name(table, (rule.column,), rule.name): f"count_if({rule.broken})" for rule in checked}
+            tallies.append(_tally(star.read(table), counters))
+    return union_all(tallies)

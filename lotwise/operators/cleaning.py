@@ -1,6 +1,8 @@
 """From hand-typed sheet rows to typed batch records."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +10,12 @@ from pyspark.sql import functions as F
 from lotwise import plant
 from lotwise.functions import cells
 from lotwise.operators.dedupe import keep_last
-from lotwise.operators.imputation import derive_yields, fallback_means, impute_yields
+from lotwise.operators.imputation import fill_yields
 from lotwise.schemas import BATCH_KEY, DATE_COLUMNS, LINEAGE, STATUS_COLUMNS, UNIT_COLUMNS
+from lotwise.sources.scratch import Scratch
 
 # Granulators and blenders are known by their names as typed.
-UPPER_CASE_COLUMNS = (*(f"{stage}_machine" for stage in plant.FINISHING_STAGES), *STATUS_COLUMNS)
+UPPER_CASE_MACHINES = tuple(f"{stage}_machine" for stage in plant.FINISHING_STAGES)
 PLAIN_NUMBER_COLUMNS = (*UNIT_COLUMNS, "compounding_yield", "compression_yield", "encapsulation_yield")
 OVERAGE_SECTIONS = ("compounding", "encapsulation")
 
@@ -28,14 +31,28 @@ CLEAN_COLUMNS = (
     *(f"{section}_overage" for section in OVERAGE_SECTIONS),
 )
 
+Conversion = Callable[[Column], Column]
 
-def _convert(rows: DataFrame, conversions: dict[str, Callable[[Column], Column]]) -> DataFrame:
+
+class CleaningLists(NamedTuple):
+    """The hand-kept lists that cleaning consults: wrong spellings of generics, and products left uncoated."""
+
+    corrections: DataFrame
+    exemptions: DataFrame
+
+
+@cache
+def _converted(column: str, conversion: Conversion) -> Column:
+    """A parser takes hundreds of calls into the JVM to build, and a stream needs it again for every delivery."""
+    return conversion(F.col(column))
+
+
+def _convert(rows: DataFrame, conversions: dict[str, Conversion]) -> DataFrame:
     """Apply each conversion to its column, skipping columns that the rows lack."""
-    present = set(rows.columns)
-    return rows.withColumns({name: convert(F.col(name)) for name, convert in conversions.items() if name in present})
+    return rows.withColumns({name: _converted(name, conversions[name]) for name in rows.columns if name in conversions})
 
 
-def uppercase_text(sheet: DataFrame, columns: Sequence[str] = UPPER_CASE_COLUMNS) -> DataFrame:
+def uppercase_text(sheet: DataFrame, columns: Sequence[str] = (*UPPER_CASE_MACHINES, *STATUS_COLUMNS)) -> DataFrame:
     """Put remarks and machine names in upper case, without trimming. Absent columns are skipped."""
     return _convert(sheet, dict.fromkeys(columns, cells.upper_case))
 
@@ -55,13 +72,12 @@ def parse_numbers(
 
     `percent` columns hold yields that people also type as '96,21%' or '96.21'; they become fractions.
     """
-    trim = dict.fromkeys((*whole, *plain), cells.numeral) | dict.fromkeys(percent, cells.percent_numeral)
     read = (
         dict.fromkeys(whole, cells.to_whole_number)
         | dict.fromkeys(plain, cells.to_number)
-        | dict.fromkeys(percent, cells.to_fraction)
+        | dict.fromkeys(percent, cells.to_lenient_number)
     )
-    return _convert(_convert(sheet, trim), read)
+    return _convert(_convert(sheet, read), dict.fromkeys(percent, cells.as_fraction))
 
 
 def parse_cells(sheet: DataFrame) -> DataFrame:
@@ -77,9 +93,7 @@ def flag_overages(parsed: DataFrame, limit: float = 1.0) -> DataFrame:
 
 def is_done(stage: str) -> Column:
     """On parsed rows: whether a finishing stage has a date or the remark DONE, in any case."""
-    remark = F.col(f"{stage}_status")
-    says_done = (F.octet_length(remark) == len(plant.DONE)) & (F.upper(remark) == plant.DONE)
-    return F.coalesce(says_done, F.lit(False)) | F.col(f"{stage}_date").isNotNull()
+    return F.expr(f"upper({stage}_status) <=> '{plant.DONE}' OR {stage}_date IS NOT NULL")
 
 
 def infer_stage_status(parsed: DataFrame, exemptions: DataFrame, fill_blank: bool = True) -> DataFrame:
@@ -92,21 +106,17 @@ def infer_stage_status(parsed: DataFrame, exemptions: DataFrame, fill_blank: boo
     exempt = {
         plant.COMPRESSION: form == plant.CAPSULE,
         plant.ENCAPSULATION: form != plant.CAPSULE,
-        plant.COATING: form.isin(plant.CAPSULE, *plant.UNCOATED_TABLETS) | F.col("uncoated_product").isNotNull(),
+        plant.COATING: form.isin(plant.CAPSULE, *plant.UNCOATED_TABLETS) | F.col("is_exempt"),
     }
 
     def status(stage: str) -> Column:
-        inferred = (
-            F.when(is_done(stage), plant.DONE).when(exempt[stage], plant.NOT_REQUIRED).otherwise(plant.PROCESSED_OUTSIDE)
-        )
+        not_done = F.when(exempt[stage], plant.NOT_REQUIRED).otherwise(plant.PROCESSED_OUTSIDE)
+        inferred = F.when(is_done(stage), plant.DONE).otherwise(not_done)
         return inferred if fill_blank else F.when(F.col(f"{stage}_status").isNotNull(), inferred)
 
-    uncoated = exemptions.select(F.col("product_name").alias("uncoated_product")).distinct()
-    return (
-        parsed.join(uncoated, F.col("product_name") == F.col("uncoated_product"), "left")
-        .withColumns({f"{stage}_status": status(stage) for stage in plant.FINISHING_STAGES})
-        .drop("uncoated_product")
-    )
+    uncoated = exemptions.select("product_name", F.lit(True).alias("is_exempt")).distinct()
+    statuses = {f"{stage}_status": status(stage) for stage in plant.FINISHING_STAGES}
+    return parsed.join(uncoated, "product_name", "left").withColumns(statuses).select(*parsed.columns)
 
 
 def correct_generic_names(sheet: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -120,16 +130,17 @@ def correct_generic_names(sheet: DataFrame, corrections: DataFrame) -> DataFrame
     )
 
 
-def clean_batches(
-    parsed: DataFrame, corrections: DataFrame, exemptions: DataFrame, within: Sequence[str] = ()
-) -> DataFrame:
-    """The whole cleaning chain over the output of `parse_cells`: the last entry of each batch and product.
+def clean_entries(parsed: DataFrame, lists: CleaningLists, scratch: Scratch, within: Sequence[str] = ()) -> DataFrame:
+    """The cleaning chain over the output of `parse_cells`. Every row stays, whether repeated or invalid.
 
-    Entries that a later one replaces still count in the means, and `copies` tells how many a record stands for.
-    Invalid records are kept for the checks to find. `within=["source_file"]` cleans every file on its own, all
-    in one job. Gaps are filled and generics corrected after deduplication, for the surviving rows only.
+    Gaps are filled from the rows that share the `within` columns, so `within=["source_file"]` cleans every file
+    on its own, all in one job.
     """
-    entries = derive_yields(infer_stage_status(flag_overages(parsed.drop("received_at")), exemptions))
-    kept = keep_last(entries, [*within, *BATCH_KEY], count_as="copies")
-    filled = impute_yields(kept, fallback_means(entries, within), within)
-    return uppercase_text(correct_generic_names(filled, corrections)).drop("was_corrected")
+    entries = infer_stage_status(flag_overages(parsed), lists.exemptions)
+    corrected = correct_generic_names(fill_yields(entries, scratch, within), lists.corrections)
+    return uppercase_text(corrected.drop("was_corrected"), [*UPPER_CASE_MACHINES, "compounding_status"])
+
+
+def clean_batches(sheet: DataFrame, lists: CleaningLists, scratch: Scratch) -> DataFrame:
+    """The last entry of each batch and product, cleaned. Entries that it replaces still count in the means."""
+    return keep_last(clean_entries(parse_cells(sheet), lists, scratch).select(*CLEAN_COLUMNS), BATCH_KEY)

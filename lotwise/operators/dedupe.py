@@ -17,7 +17,7 @@ def keep_last(
     This is an aggregate, so each task sends on one row per key however often the key repeats, and it also
     works on a stream. `count_as` names a further column for the number of rows that had the key.
     """
-    last = F.max(F.struct(*order_by, *(name for name in rows.columns if name not in (*keys, *order_by))))
+    last = F.max(F.struct(*(name for name in dict.fromkeys([*order_by, *rows.columns]) if name not in keys)))
     counted = [count_as] if count_as else []
     grouped = rows.groupBy(*keys).agg(last.alias("last"), *(F.count("*").alias(name) for name in counted))
     return grouped.select(*keys, "last.*", *counted).select(*rows.columns, *counted)
@@ -32,14 +32,11 @@ def duplicate_rows(sheet: DataFrame, keys: Sequence[str] = BATCH_KEY) -> DataFra
     return members.select(*LINEAGE, *keys, "copies", (position == F.col("last")).alias("is_kept"))
 
 
-def count_copies(sheet: DataFrame, keys: Sequence[str] = BATCH_KEY) -> DataFrame:
-    """Each key with its number of `copies`."""
-    return sheet.groupBy(*keys).agg(F.count("*").alias("copies"))
-
-
-def dedupe_summary(kept: DataFrame) -> DataFrame:
-    """Rows before, dropped and remaining, from one row per key with its number of `copies`."""
-    before, remaining = F.coalesce(F.sum("copies"), F.lit(0)), F.count("*")
-    return kept.agg(
-        before.alias("rows_before"), (before - remaining).alias("rows_dropped"), remaining.alias("rows_remaining")
+def dedupe_summary(sheet: DataFrame, keys: Sequence[str] = BATCH_KEY) -> DataFrame:
+    """The number of rows before `keep_last`, of those that it drops, and of those that remain."""
+    before, remaining = F.coalesce(F.sum("count"), F.lit(0)), F.count("*")
+    return (
+        sheet.groupBy(*keys)
+        .count()
+        .agg(before.alias("rows_before"), (before - remaining).alias("rows_dropped"), remaining.alias("rows_remaining"))
     )

@@ -7,26 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise import plant
-from lotwise.functions import cells
+from lotwise.functions.cells import names_machine
 from lotwise.functions.dates import date_id_of
-from lotwise.functions.labels import lookup
-from lotwise.operators.quality import breaks, present, product_rules
-from lotwise.schemas import MACHINE_COLUMNS, MACHINE_ROLES, PRODUCT_KEY
+from lotwise.operators import rules
+from lotwise.schemas import MACHINE_COLUMNS, MACHINE_ROLES, MACHINES, PRODUCTS
 
 
 def product_members(records: DataFrame) -> DataFrame:
     """The distinct products named by records with corrected generics, without those that can't be stored."""
-    return records.select(*PRODUCT_KEY).filter(~breaks([*map(present, PRODUCT_KEY), *product_rules()])).distinct()
+    return records.select(*PRODUCTS.key).filter(~rules.breaks(rules.STORED_VALUES[PRODUCTS.name])).distinct()
 
 
 def machine_mentions(records: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per machine cell that names a machine: `machine_name`, and `role` as an index into MACHINE_ROLES."""
-    named = records.select(*carried, F.posexplode(F.array(*MACHINE_COLUMNS)).alias("role", "machine_name"))
-    return named.filter(cells.machine_name(F.col("machine_name")).isNotNull())
+    cells = records.select(*carried, F.posexplode(F.array(*MACHINE_COLUMNS)).alias("role", "machine_name"))
+    return cells.filter(names_machine(F.col("machine_name")))
 
 
 def machine_members(records: DataFrame, latest_by: Sequence[str] = ()) -> DataFrame:
-    """The machines named by upper-cased records, each with the type and stage of its last role.
+    """The storable machines named by upper-cased records, each with the type and stage of its last role.
 
     With `latest_by=["source_file"]` only the last file that names a machine decides, as if the files were
     loaded one after the other.
@@ -34,20 +33,23 @@ def machine_members(records: DataFrame, latest_by: Sequence[str] = ()) -> DataFr
     roles = machine_mentions(records, latest_by).groupBy("machine_name", *latest_by).agg(F.max("role").alias("role"))
     if latest_by:
         roles = roles.groupBy("machine_name").agg(F.max_by("role", F.struct(*latest_by)).alias("role"))
-    role = F.col("role")
-    return roles.select(
+    members = roles.select(
         "machine_name",
-        lookup(role, {index: each.machine_type for index, each in enumerate(MACHINE_ROLES)}).alias("machine_type"),
-        lookup(role, {index: each.stage for index, each in enumerate(MACHINE_ROLES)}).alias("stage"),
+        F.get(F.lit([role.machine_type for role in MACHINE_ROLES]), "role").alias("machine_type"),
+        F.get(F.lit([role.stage for role in MACHINE_ROLES]), "role").alias("stage"),
     )
+    return members.filter(~rules.breaks(rules.STORED_VALUES[MACHINES.name]))
 
 
-def date_dimension(spark: SparkSession, start: date = plant.CALENDAR_START, end: date = plant.CALENDAR_END) -> DataFrame:
+def date_dimension(
+    spark: SparkSession, start: date = plant.CALENDAR_START, end: date = plant.CALENDAR_END
+) -> DataFrame:
     """Every day from `start` to `end`. Weeks and weekdays are ISO; the year is the calendar's."""
-    day = F.date_add(F.lit(start), F.col("id").cast("int"))
-    return spark.range(0, (end - start).days + 1, numPartitions=1).select(
+    day = "full_date"
+    days = spark.range(0, (end - start).days + 1, numPartitions=1).selectExpr(f"DATE'{start}' + int(id) AS {day}")
+    return days.select(
         date_id_of(day).alias("date_id"),
-        day.alias("full_date"),
+        day,
         F.year(day).alias("year"),
         F.quarter(day).alias("quarter"),
         F.month(day).alias("month"),

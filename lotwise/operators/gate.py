@@ -3,26 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.operators import quality
-from lotwise.operators.cleaning import clean_batches, parse_cells
+from lotwise.operators import rules
+from lotwise.operators.cleaning import CleaningLists, clean_entries, parse_cells
+from lotwise.operators.dedupe import keep_last
 from lotwise.operators.rows import list_findings
-from lotwise.schemas import BATCH_KEY, LINEAGE
-
-CHECKS = ("missing_required", "done_without_yield", "breaking_rules")
+from lotwise.schemas import BATCH_KEY, LINEAGE, STATUS_COLUMNS
+from lotwise.sources.scratch import Scratch
+
+CHECKS = {
+    "missing_required": rules.REQUIRED,
+    "done_without_yield": rules.YIELD_FILLED,
+    "breaking_rules": rules.SHEET_VALUES,
+}
 DUPLICATE = "duplicate"
-# All that `file_verdicts` and `findings` need of a checked record.
-REPORTED_COLUMNS = (*LINEAGE, *BATCH_KEY, "copies", *CHECKS)
 
 
-def check_records(sheet: DataFrame, corrections: DataFrame, exemptions: DataFrame) -> DataFrame:
-    """Clean each file on its own, and add a column per check that words the record's failures, or is null.
+def check_records(sheet: DataFrame, lists: CleaningLists, scratch: Scratch, with_values: bool = True) -> DataFrame:
+    """Clean and deduplicate each file on its own, with a column per check that words a record's failures or is null.
 
-    The compounding remark is left out: it can be very long, and neither a check nor the warehouse needs it.
+    `copies` tells how many entries a record stands for. Remarks are left behind before the shuffle, and without
+    `with_values` so is everything else that only a load needs.
     """
-    parsed = parse_cells(sheet.drop("compounding_status"))
-    rules = (quality.required_rules(), quality.unfilled_yield_rules(), quality.sheet_rules())
-    failures = {check: quality.describe(check_rules) for check, check_rules in zip(CHECKS, rules)}
-    return clean_batches(parsed, corrections, exemptions, within=["source_file"]).withColumns(failures)
+    entries = clean_entries(parse_cells(sheet), lists, scratch, within=["source_file"])
+    checked = entries.withColumns({check: rules.describe(its_rules) for check, its_rules in CHECKS.items()})
+    needed = checked.drop(*STATUS_COLUMNS) if with_values else checked.select(*LINEAGE, *BATCH_KEY, *CHECKS)
+    return keep_last(needed, [*BATCH_KEY, "source_file"], count_as="copies")
 
 
 def file_verdicts(checked: DataFrame) -> DataFrame:
@@ -32,7 +37,7 @@ def file_verdicts(checked: DataFrame) -> DataFrame:
         F.count("*").alias("rows_kept"),
         *(F.count(check).alias(check) for check in CHECKS),
     )
-    reason = F.concat_ws("; ", *(F.when(F.col(check) > 0, F.format_string(f"{check}: %d", check)) for check in CHECKS))
+    reason = F.concat_ws("; ", *(F.expr(f"'{check}: ' || nullif({check}, 0)") for check in CHECKS))
     return counts.withColumns({"passed": reason == "", "reason": F.nullif(reason, F.lit(""))})
 
 
@@ -49,5 +54,5 @@ def findings(checked: DataFrame) -> DataFrame:
 
 def accepted_records(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The records of the files that passed."""
-    refused = verdicts.filter(~F.col("passed")).select("source_file")
+    refused = verdicts.filter("NOT passed").select("source_file")
     return checked.drop(*CHECKS, "copies").join(refused, "source_file", "left_anti")

@@ -6,47 +6,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import plant
-from lotwise.operators.rows import any_of, join_null_safe
+from lotwise.operators.rows import join_null_safe
+from lotwise.plant import FINISHING_STAGES
+from lotwise.sources.scratch import Scratch
 
-# Decimal sums don't depend on the order of the rows, so loading a file again fills in the very same yields.
-_SUMMED_AS = "decimal(33,15)"
-_TOTALS = ("gaps", *(f"{stage}_{total}" for stage in plant.FINISHING_STAGES for total in ("sum", "count")))
+_FINEST_GROUP = ("product_name", "batch_size")
 
 
-def derive_yields(rows: DataFrame) -> DataFrame:
+def derive_yields(entries: DataFrame) -> DataFrame:
     """Fill the yield of a DONE stage from its units and the batch size, and add `<stage>_source`.
 
-    A gap that this can't close is marked IMPUTED, for `impute_yields` to fill.
+    A gap that this can't close is marked IMPUTED, for a mean to fill.
     """
     columns = {}
-    for stage in plant.FINISHING_STAGES:
-        recorded = F.col(f"{stage}_yield")
-        is_gap = F.col(f"{stage}_status").eqNullSafe(plant.DONE) & recorded.isNull()
+    for stage in FINISHING_STAGES:
+        is_gap = F.expr(f"{stage}_yield IS NULL AND {stage}_status = '{plant.DONE}'")
         derived = F.try_divide(f"{stage}_units", "batch_size")
-        columns[f"{stage}_yield"] = F.when(is_gap, derived).otherwise(recorded)
-        columns[f"{stage}_source"] = (
-            F.when(~is_gap, plant.RECORDED).when(derived.isNotNull(), plant.DERIVED).otherwise(plant.IMPUTED)
-        )
-    return rows.withColumns(columns)
+        remedy = F.when(derived.isNotNull(), plant.DERIVED).otherwise(plant.IMPUTED)
+        columns[f"{stage}_yield"] = F.coalesce(f"{stage}_yield", F.when(is_gap, derived))
+        columns[f"{stage}_source"] = F.when(is_gap, remedy).otherwise(plant.RECORDED)
+    return entries.withColumns(columns)
 
 
-def _needs_mean(stage: str) -> Column:
-    return F.col(f"{stage}_source") == plant.IMPUTED
+def _addends() -> dict[str, str]:
+    """What a row adds to the totals of its group.
 
-
-def _means() -> Column:
-    """One mean per stage from a group's totals; null where the group has no yield."""
-    return F.struct(
-        *(
-            F.try_divide(F.col(f"{stage}_sum").cast("double"), f"{stage}_count").alias(stage)
-            for stage in plant.FINISHING_STAGES
-        )
+    A yield is split into whole millionths and whole billionths of a millionth. Whole numbers add up to the same
+    total in any order, so loading a file again fills in the very same yields.
+    """
+    has_gap = " OR ".join(f"{stage}_source = '{plant.IMPUTED}'" for stage in FINISHING_STAGES)
+    addends = {"gaps": f"int({has_gap})"}
+    for stage in FINISHING_STAGES:
+        millionths = f"{stage}_yield * 1e6"
+        addends[f"{stage}_coarse"] = f"rint({millionths})"
+        addends[f"{stage}_fine"] = f"rint(({millionths} - rint({millionths})) * 1e9)"
+        addends[f"{stage}_count"] = f"int({stage}_yield IS NOT NULL)"
+    return addends
+
+
+def _means(totals: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """For each group of `keys` that has a gap, a struct `name` of its mean yield at each stage."""
+    means = ", ".join(
+        f"try_divide({stage}_coarse + {stage}_fine / 1e9, {stage}_count * 1e6) AS {stage}" for stage in FINISHING_STAGES
     )
-
-
-def _wider_means(totals: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    summed = totals.groupBy(*keys).agg(*(F.sum(total).alias(total) for total in _TOTALS))
-    return summed.filter(F.col("gaps") > 0).select(*keys, _means().alias(name))
+    groups = totals.groupBy(*keys).agg(*(F.expr(f"sum({total}) AS {total}") for total in _addends()))
+    return groups.filter("gaps > 0").selectExpr(*keys, f"struct({means}) AS {name}")
 
 
 def fallback_means(derived: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -56,28 +60,32 @@ def fallback_means(derived: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     share the `within` columns). A null product or size forms no group. The rows are aggregated once, and the
     wider means come from those totals, so no product's rows ever meet in one task.
     """
-    group = [*within, "product_name", "batch_size"]
-    totals = derived.groupBy(*group).agg(
-        F.count_if(any_of(map(_needs_mean, plant.FINISHING_STAGES))).alias("gaps"),
-        *(F.sum(F.col(f"{stage}_yield").cast(_SUMMED_AS)).alias(f"{stage}_sum") for stage in plant.FINISHING_STAGES),
-        *(F.count(f"{stage}_yield").alias(f"{stage}_count") for stage in plant.FINISHING_STAGES),
-    )
-    ladder = totals.filter(F.col("gaps") > 0).select(*group, _means().alias("of_size"))
-    ladder = join_null_safe(ladder, _wider_means(totals, group[:-1], "of_product"), group[:-1], "left")
-    overall = _wider_means(totals, within, "of_all")
-    ladder = join_null_safe(ladder, overall, within, "left") if within else ladder.withColumn("of_all", overall.scalar())
+    by_size = [*within, *_FINEST_GROUP]
+    by_product = by_size[:-1]
+    totals = derived.groupBy(*by_size).agg(*(F.expr(f"sum({each}) AS {total}") for total, each in _addends().items()))
+    of_size, of_product = _means(totals, by_size, "of_size"), _means(totals, by_product, "of_product")
+    of_all = _means(totals, within, "of_all")
+    ladder = join_null_safe(of_size, of_product, by_product, "left")
+    ladder = join_null_safe(ladder, of_all, within, "left") if within else ladder.withColumn("of_all", of_all.scalar())
+
+    def first_mean(stage: str) -> Column:
+        same_size = f"if(product_name IS NOT NULL AND batch_size IS NOT NULL, of_size.{stage}, NULL)"
+        same_product = f"if(product_name IS NOT NULL, of_product.{stage}, NULL)"
+        return F.expr(f"coalesce({same_size}, {same_product}, of_all.{stage}) AS {stage}_mean")
 
-    named, sized = F.col("product_name").isNotNull(), F.col("batch_size").isNotNull()
-    rungs = (F.when(named & sized, F.col("of_size")), F.when(named, F.col("of_product")), F.col("of_all"))
-    first_means = (F.coalesce(*(rung[stage] for rung in rungs)).alias(f"{stage}_mean") for stage in plant.FINISHING_STAGES)
-    return ladder.select(*group, *first_means)
+    return ladder.select(*by_size, *map(first_mean, FINISHING_STAGES))
 
 
-def impute_yields(derived: DataFrame, means: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Fill the yields that `derive_yields` marked IMPUTED from `fallback_means`. Without a mean they stay null."""
+def fill_yields(entries: DataFrame, scratch: Scratch, within: Sequence[str] = ()) -> DataFrame:
+    """Give every DONE stage without a yield a derived one, or else a mean; without a mean either, it stays null.
+
+    The means are computed first and kept, so that Spark chooses how to join them by their measured size.
+    """
+    derived = derive_yields(entries)
+    means = scratch.keep(fallback_means(derived, within))
     filled = {
-        f"{stage}_yield": F.when(_needs_mean(stage), F.col(f"{stage}_mean")).otherwise(F.col(f"{stage}_yield"))
-        for stage in plant.FINISHING_STAGES
+        f"{stage}_yield": F.expr(f"if({stage}_source = '{plant.IMPUTED}', {stage}_mean, {stage}_yield)")
+        for stage in FINISHING_STAGES
     }
-    matched = join_null_safe(derived, means, [*within, "product_name", "batch_size"], "left")
-    return matched.withColumns(filled).select(*derived.columns)
+    matched = join_null_safe(derived, means, [*within, *_FINEST_GROUP], "left")
+    return matched.withColumns(filled).drop(*(f"{stage}_mean" for stage in FINISHING_STAGES))

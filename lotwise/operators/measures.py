@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwise import plant
 from lotwise.functions.dates import day_of, in_year, month_id_of
-from lotwise.functions.routes import at_final_stage, final_stage
+from lotwise.functions.routes import at_final_stage
 from lotwise.operators.stages import pivot_stages
 
 LOSS_COLUMNS = tuple(f"{stage}_loss" for stage in plant.YIELD_STAGES)
@@ -19,21 +19,25 @@ _UPSTREAM = {
 }
 
 
+def runs_at(fact: DataFrame, *stages: str) -> DataFrame:
+    """The fact rows of the given stages. In a warehouse, the folders of the other stages aren't opened."""
+    return fact.filter(F.col("stage").isin(*stages))
+
+
 def dated_runs(fact: DataFrame, year: int | None = None) -> DataFrame:
     """The fact rows with a date, in `year` or any year, and their `month_id`."""
-    date_id = F.col("date_id")
-    dated = fact.filter(date_id.isNotNull() if year is None else in_year(date_id, year))
-    return dated.withColumn("month_id", month_id_of(date_id))
+    dated = fact.filter(F.isnotnull("date_id") if year is None else in_year("date_id", year))
+    return dated.withColumn("month_id", month_id_of("date_id"))
 
 
 def weighed_runs(fact: DataFrame) -> DataFrame:
     """The fact rows with a yield, without granulation, which has none of its own."""
-    return fact.filter(F.col("stage").isin(*plant.YIELD_STAGES) & F.col("yield_pct").isNotNull())
+    return runs_at(fact, *plant.YIELD_STAGES).filter("yield_pct IS NOT NULL")
 
 
 def blending_runs(fact: DataFrame, year: int | None = None) -> DataFrame:
     """The blending rows among `dated_runs`. Every batch is blended once, so these count and date batches."""
-    return dated_runs(fact.filter(F.col("stage") == plant.DRY_BLENDING), year)
+    return dated_runs(runs_at(fact, plant.DRY_BLENDING), year)
 
 
 def planned_batches(fact: DataFrame, job_orders: DataFrame, year: int | None = None) -> DataFrame:
@@ -42,19 +46,18 @@ def planned_batches(fact: DataFrame, job_orders: DataFrame, year: int | None = N
 
 
 def final_runs(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """The fact rows at the final stage of their product's route, with the product's columns."""
-    finishing = fact.filter(F.col("stage").isin(*plant.FINISHING_STAGES))
-    return finishing.join(products, "product_id").filter(F.col("stage") == final_stage(F.col("dosage_form")))
+    """The fact rows at the `final_stage` of their product, with the product's columns."""
+    return runs_at(fact, *plant.FINISHING_STAGES).join(products, "product_id").filter("stage = final_stage")
 
 
 def batch_lead_time(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Calendar days from blending to the final stage, per final row. Batches lacking either date drop out."""
-    starts = blending_runs(fact).select("jo_id", F.col("date_id").alias("blend_date_id"))
-    ends = final_runs(fact, products).filter(F.col("date_id").isNotNull())
-    start, end = day_of(F.col("blend_date_id")), day_of(F.col("date_id"))
+    starts = blending_runs(fact).selectExpr("jo_id", "date_id AS start_date_id")
+    ends = final_runs(fact, products).filter("date_id IS NOT NULL")
+    start, end = day_of("start_date_id"), day_of("date_id")
     return ends.join(starts, "jo_id").select(
         *("fact_id", "jo_id", "machine_id", "generic_name", "dosage_form"),
-        month_id_of(F.col("blend_date_id")).alias("month_id"),
+        month_id_of("start_date_id").alias("month_id"),
         start.alias("start_date"),
         end.alias("end_date"),
         F.datediff(end, start).alias("lead_time_days"),
@@ -67,46 +70,38 @@ def _losses() -> dict[str, Column]:
     A stage loses its input times (1 - yield), and nothing is known without a yield. Its input is the batch size
     times the upstream yields, of which a missing one counts as 1. A yield above 1 gives a negative loss.
     """
-    one = F.lit(1).cast("decimal(1,0)")
-    size = F.col("batch_size").cast("decimal(12,0)")
-    lost_shares = []
-    for stage in plant.YIELD_STAGES:
-        share = one - F.col(f"{stage}_yield")
-        for upstream in _UPSTREAM[stage]:
-            share *= F.coalesce(f"{upstream}_yield", one)
-        lost_shares.append(share)
-    first, *others = (F.coalesce(share, F.lit(0).cast("decimal(1,0)")) for share in lost_shares)
-    has_yield = F.coalesce(*(f"{stage}_yield" for stage in plant.YIELD_STAGES)).isNotNull()
-    by_stage = {name: size * share for name, share in zip(LOSS_COLUMNS, lost_shares)}
-    return by_stage | {"total_loss": F.when(has_yield, size * sum(others, first))}
+    size = "CAST(batch_size AS DECIMAL(12, 0))"
+    lost_shares = [
+        " * ".join([*(f"coalesce({upstream}_yield, 1.0)" for upstream in _UPSTREAM[stage]), f"(1.0 - {stage}_yield)"])
+        for stage in plant.YIELD_STAGES
+    ]
+    has_yield = " OR ".join(f"{stage}_yield IS NOT NULL" for stage in plant.YIELD_STAGES)
+    total_share = " + ".join(f"coalesce({share}, 0.0)" for share in lost_shares)
+    by_stage = {name: F.expr(f"{size} * ({share})") for name, share in zip(LOSS_COLUMNS, lost_shares)}
+    return by_stage | {"total_loss": F.expr(f"if({has_yield}, {size} * ({total_share}), NULL)")}
 
 
 def batch_stage_loss(fact: DataFrame, job_orders: DataFrame) -> DataFrame:
     """Units lost at each stage and in all, for every job order that has a yield. Nothing is rounded."""
     batches = pivot_stages(weighed_runs(fact)).join(job_orders, "jo_id").withColumns(_losses())
-    return batches.select("jo_id", "product_id", "blend_date_id", *LOSS_COLUMNS, "total_loss")
+    return batches.select("jo_id", "product_id", "dry_blending_date_id", *LOSS_COLUMNS, "total_loss")
 
 
 def batch_outcomes(fact: DataFrame, job_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every job order with its product, its stages side by side, its losses and its result at the final stage.
 
     Only the final stage of the form's route counts, even for a product exempt from coating; no other stage
-    stands in for it. `has_runs` tells whether the job order has any fact row.
+    stands in for it. `has_runs` is true if the job order has any fact row, and null otherwise.
     """
-    form = F.col("dosage_form")
     stages = pivot_stages(fact).withColumn("has_runs", F.lit(True))
+    results = {
+        "final_output_units": at_final_stage("units"),
+        "final_yield": at_final_stage("yield"),
+        "final_date_id": at_final_stage("date_id"),
+    }
     return (
         job_orders.join(stages, "jo_id", "left")
         .join(products, "product_id")
-        .withColumns(
-            {
-                "has_runs": F.col("has_runs").isNotNull(),
-                "final_stage": final_stage(form),
-                "final_output_units": at_final_stage(form, "units"),
-                "final_yield": at_final_stage(form, "yield"),
-                "final_date": at_final_stage(form, "date"),
-                **_losses(),
-            }
-        )
-        .withColumn("lead_time_days", F.datediff("final_date", "dry_blending_date"))
+        .withColumns(results | _losses())
+        .withColumn("lead_time_days", F.datediff(day_of("final_date_id"), day_of("dry_blending_date_id")))
     )

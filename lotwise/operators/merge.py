@@ -1,66 +1,62 @@
-"""Set-based upserts and surrogate ids."""
+"""Set-based upserts and surrogate ids.
+
+In both merges an unseen key is inserted as offered, with nulls for the columns that aren't offered. A known key
+takes the `update` columns, even nulls, and keeps the rest; with no `update` columns a merge only inserts. Nothing
+is deleted. At most one row may be offered per key; `keep_last` chooses among several.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.operators.rows import any_of
-
 INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
-
-_ID_LANES = 16_384
+ACTIONS = (INSERTED, UPDATED, UNCHANGED)
 
 
-def merge_rows(
-    stored: DataFrame,
-    offered: DataFrame,
-    keys: Sequence[str],
-    update: Sequence[str] = (),
-    compare: Sequence[str] | None = None,
+def _merge(
+    stored: DataFrame, offered: DataFrame, keys: Sequence[str], update: Sequence[str], compare: Sequence[str], how: str
 ) -> DataFrame:
-    """Each offered row (at most one per key) as an upsert leaves it, with its `action` and `previous` row.
+    stored_columns, offered_columns = stored.columns, offered.columns
 
-    An unseen key is inserted as offered, with nulls for columns that aren't offered. A known key takes the
-    `update` columns, even nulls, and keeps the rest; with no `update` columns the merge only inserts. It counts
-    as updated if one of the `compare` columns, by default the updated ones, differs.
+    def merged(name: str) -> str:
+        if name in keys or name not in stored_columns:
+            return name
+        if name not in offered_columns:
+            return f"previous.{name}"
+        takes_offer = "is_offered" if name in update else "previous IS NULL"
+        return f"if({takes_offer}, {name}, previous.{name}) AS {name}"
 
-    The stored table is first cut down to the offered keys, so a small offer never shuffles a large table.
-    """
-    matches = stored.join(offered.select(*keys), list(keys), "left_semi")
-    paired = offered.join(matches.select(*keys, F.struct(*stored.columns).alias("previous")), list(keys), "left")
-    is_new, offered_columns = F.col("previous").isNull(), set(offered.columns)
+    is_same = " AND ".join(f"{name} <=> previous.{name}" for name in compare) or "true"
+    of_known_key = f"if({is_same}, '{UNCHANGED}', '{UPDATED}')"
+    action = f"CASE WHEN previous IS NULL THEN '{INSERTED}' WHEN is_offered THEN {of_known_key} END AS action"
+    previous = stored.selectExpr(*keys, "struct(*) AS previous")
+    paired = offered.withColumn("is_offered", F.lit(True)).join(previous, list(keys), how)
+    return paired.selectExpr(*map(merged, dict.fromkeys(stored_columns + offered_columns)), action, "previous")
 
-    def merged(name: str) -> Column:
-        if name in keys or name in update:
-            return F.col(name)
-        kept = F.col(f"previous.{name}")
-        return F.when(is_new, F.col(name)).otherwise(kept).alias(name) if name in offered_columns else kept
 
-    compared = update if compare is None else compare
-    action = F.when(is_new, INSERTED)
-    if compared:
-        action = action.when(any_of(~F.col(name).eqNullSafe(F.col(f"previous.{name}")) for name in compared), UPDATED)
-    return paired.select(*map(merged, stored.columns), action.otherwise(UNCHANGED).alias("action"), "previous")
+def merge_table(stored: DataFrame, offered: DataFrame, keys: Sequence[str], update: Sequence[str] = ()) -> DataFrame:
+    """The whole table after an upsert, with each row's `action`, which is null where the key wasn't offered."""
+    return _merge(stored, offered, keys, update, update, "full").drop("previous")
 
 
-def assign_ids(rows: DataFrame, id_column: str, keys: Sequence[str], above: int) -> DataFrame:
-    """Give each row without an id a distinct one greater than `above`. `keys` must be unique.
+def merge_offered(
+    stored: DataFrame, offered: DataFrame, keys: Sequence[str], update: Sequence[str], compare: Sequence[str] = ()
+) -> DataFrame:
+    """Only the offered rows as an upsert leaves them, each with its `action` and the `previous` stored row.
 
-    Keys are hashed into lanes that are numbered in parallel and interleaved. Unlike hashes, the ids cannot
-    collide; unlike partition-based ids, they come out the same when a task runs again.
+    A row counts as updated if one of the `compare` columns, by default the updated ones, differs.
+    Offered columns that the table lacks are carried along.
     """
-    lane = F.pmod(F.xxhash64(*keys), F.lit(_ID_LANES))
-    turn = F.row_number().over(Window.partitionBy(lane, F.col(id_column).isNull()).orderBy(*keys)).cast("long") - 1
-    return rows.withColumn(id_column, F.coalesce(id_column, turn * _ID_LANES + lane + (above + 1)))
+    return _merge(stored, offered, keys, update, compare or update, "left")
 
 
-def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> DataFrame:
-    """The stored rows with `changes` in place of those that have their keys. Nothing is deleted.
+def unused_id(highest_id: int) -> Column:
+    """A distinct id above `highest_id` for every row, without a shuffle and, unlike a hash, without collisions.
 
-    `replaced` may give the same keys as `changes` from a cheaper source.
+    Every task numbers its rows within a range of its own. Use it only as the last step before a write: a task
+    that runs again then replaces its whole output, so the ids stay distinct whichever executors are lost.
     """
-    changed_keys = (changes if replaced is None else replaced).select(*keys)
-    return stored.join(changed_keys, list(keys), "left_anti").select(*stored.columns).unionByName(changes)
+    return F.monotonically_increasing_id() + (highest_id + 1)

@@ -1,157 +1,65 @@
-"""Checks on sheet rows. Files enforce no constraints, so the warehouse's rules are queries that list offenders."""
+"""Checks on single sheet rows, each of which lists its offenders."""
 
 from collections.abc import Iterable
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import plant
-from lotwise.functions import cells
+from lotwise.operators import rules
 from lotwise.operators.cleaning import is_done, parse_cells
-from lotwise.operators.rows import any_of, filter_computed, list_findings
-from lotwise.schemas import BATCH_KEY, DATE_COLUMNS, LINEAGE, MACHINE_COLUMNS, UNIT_COLUMNS, YIELD_COLUMNS
-
-REQUIRED_COLUMNS = ("jo_number", "product_name", "generic_name", "dosage_form", "batch_size")
-
-
-class Rule(NamedTuple):
-    """A constraint on one parsed column. A row passes unless `broken` is true, so null passes a range."""
-
-    column: str
-    name: str
-    broken: Column
-
-
-def present(column: str) -> Rule:
-    """The value must not be null."""
-    return Rule(column, "missing", F.col(column).isNull())
-
-
-def one_of(column: str, values: Iterable[str]) -> Rule:
-    """The value must be in a list."""
-    return Rule(column, "enum", ~F.col(column).isin(*values))
-
-
-def at_most(column: str, characters: int) -> Rule:
-    """The text must not be longer."""
-    return Rule(column, "length", F.length(column) > characters)
-
-
-def between(column: str, low, high, name: str = "range") -> Rule:
-    """The value must lie in a range, bounds included."""
-    return Rule(column, name, ~F.col(column).between(low, high))
-
-
-def _machine_length(column: str) -> Rule:
-    """A placeholder is never stored, so it may be as long as it likes."""
-    rule = at_most(column, plant.MAX_NAME_LENGTH)
-    return rule._replace(broken=rule.broken & cells.machine_name(F.col(column)).isNotNull())
-
-
-def product_rules() -> list[Rule]:
-    """What the product dimension asks of its three texts."""
-    return [
-        one_of("dosage_form", plant.DOSAGE_FORMS),
-        *(at_most(column, plant.MAX_NAME_LENGTH) for column in ("product_name", "generic_name")),
-    ]
-
-
-def calendar_rules() -> list[Rule]:
-    """Every stage date must have its day in the calendar."""
-    return [between(column, plant.CALENDAR_START, plant.CALENDAR_END, "calendar") for column in DATE_COLUMNS]
-
-
-def sheet_rules() -> list[Rule]:
-    """The warehouse's value lists, lengths, ranges and calendar, in terms of the sheet's columns."""
-    return [
-        *product_rules(),
-        *(at_most(column, plant.MAX_CODE_LENGTH) for column in ("jo_number", "lot_number")),
-        *map(_machine_length, MACHINE_COLUMNS),
-        between("batch_size", 1, plant.MAX_UNITS),
-        *(between(column, 0, plant.MAX_UNITS) for column in UNIT_COLUMNS),
-        *(between(column, 0, plant.MAX_YIELD) for column in YIELD_COLUMNS),
-        *calendar_rules(),
-    ]
-
-
-def required_rules() -> list[Rule]:
-    """The fields without which a batch can't be stored. Blank text counts as present."""
-    return list(map(present, REQUIRED_COLUMNS))
-
-
-def unfilled_yield_rules() -> list[Rule]:
-    """On cleaned records: a DONE stage must have ended up with a yield."""
-    return [
-        Rule(f"{stage}_yield", "missing", (F.col(f"{stage}_status") == plant.DONE) & F.col(f"{stage}_yield").isNull())
-        for stage in plant.FINISHING_STAGES
-    ]
-
-
-def breaks(rules: Iterable[Rule]) -> Column:
-    """Whether any of the rules is broken. Never null."""
-    return any_of(rule.broken for rule in rules)
-
-
-def describe(rules: Iterable[Rule]) -> Column:
-    """The broken rules in words, such as 'dosage_form: enum; batch_size: range'; null if none is."""
-    words = F.concat_ws("; ", *(F.when(rule.broken, f"{rule.column}: {rule.name}") for rule in rules))
-    return F.nullif(words, F.lit(""))
+from lotwise.operators.rows import any_of, filter_computed, join_null_safe, list_findings
+from lotwise.schemas import BATCH_KEY, LINEAGE
 
 
 def loadable_rows(parsed: DataFrame) -> DataFrame:
     """The parsed rows that have every required field and break no rule."""
-    return filter_computed(parsed, ~breaks([*required_rules(), *sheet_rules()]))
+    return filter_computed(parsed, ~rules.breaks(rules.REQUIRED + rules.SHEET_VALUES))
 
 
 def with_typed_cells(sheet: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Copy cells to `typed_<column>`, so that findings can quote them after parsing."""
-    return sheet.withColumns({f"typed_{column}": F.col(column) for column in columns})
+    return sheet.selectExpr("*", *(f"{column} AS typed_{column}" for column in columns))
 
 
 def missing_required_fields(sheet: DataFrame) -> DataFrame:
     """The sheet rows that lack a required field, with those cells as typed and the `missing_fields`."""
-    parsed = parse_cells(with_typed_cells(sheet.select(*LINEAGE, *REQUIRED_COLUMNS), REQUIRED_COLUMNS))
-    missing = F.concat_ws(",", *(F.when(F.col(column).isNull(), column) for column in REQUIRED_COLUMNS))
-    typed = (F.col(f"typed_{column}").alias(column) for column in REQUIRED_COLUMNS)
-    return filter_computed(parsed, breaks(required_rules())).select(*LINEAGE, *typed, missing.alias("missing_fields"))
+    required = rules.REQUIRED_COLUMNS
+    parsed = parse_cells(with_typed_cells(sheet.select(*LINEAGE, *required), required))
+    missing = F.concat_ws(",", *(F.when(F.isnull(column), column) for column in required)).alias("missing_fields")
+    typed = (F.col(f"typed_{column}").alias(column) for column in required)
+    return parsed.filter(rules.breaks(rules.REQUIRED)).select(*LINEAGE, *typed, missing)
 
 
-def constraint_violations(sheet: DataFrame) -> DataFrame:
-    """One row per sheet cell that breaks one of `sheet_rules`. Null and unreadable cells pass."""
+def constraint_violations(sheet: DataFrame, checked: list[rules.Rule] = rules.SHEET_VALUES) -> DataFrame:
+    """One row per sheet cell that breaks a rule, with the cell as typed. Null and unreadable cells pass."""
 
-    def finding(rule: Rule) -> tuple[Column, Column]:
-        return rule.broken, F.struct(
-            F.lit(rule.column).alias("column_name"),
-            F.lit(rule.name).alias("rule_name"),
-            F.col(f"typed_{rule.column}").alias("cell_text"),
-        )
+    def finding(rule: rules.Rule) -> tuple[Column, Column]:
+        details = f"'{rule.column}' AS column_name, '{rule.name}' AS rule_name, typed_{rule.column} AS cell_text"
+        return F.expr(rule.broken), F.expr(f"struct({details})")
 
-    rules = sheet_rules()
-    parsed = parse_cells(with_typed_cells(sheet, (rule.column for rule in rules)))
-    return list_findings(parsed, LINEAGE, map(finding, rules))
+    parsed = parse_cells(with_typed_cells(sheet, (rule.column for rule in checked)))
+    return list_findings(parsed, LINEAGE, map(finding, checked))
 
 
 def done_without_yield(parsed: DataFrame) -> DataFrame:
     """Finished stages without a recorded yield, and the `remedy` that loading their file alone would apply."""
 
-    def is_gap(stage: str) -> Column:
-        return F.col(f"{stage}_yield").isNull() & is_done(stage)
-
     def derivable(stage: str) -> Column:
-        return F.col(f"{stage}_units").isNotNull() & (F.col("batch_size") != 0)
+        return F.expr(f"{stage}_units IS NOT NULL AND batch_size <> 0")
 
     def has_yield(stage: str) -> Column:
-        return F.col(f"{stage}_yield").isNotNull() | (derivable(stage) & is_done(stage))
+        return F.isnotnull(f"{stage}_yield") | (derivable(stage) & is_done(stage))
 
     def gap(stage: str) -> tuple[Column, Column]:
         stage_date = F.col(f"{stage}_date").alias("stage_date")
-        return is_gap(stage), F.struct(F.lit(stage).alias("stage"), stage_date, derivable(stage).alias("derivable"))
+        details = F.struct(F.lit(stage).alias("stage"), stage_date, derivable(stage).alias("derivable"))
+        return F.isnull(f"{stage}_yield") & is_done(stage), details
 
     stages = plant.FINISHING_STAGES
     gaps = list_findings(parsed, [*LINEAGE, *BATCH_KEY], map(gap, stages))
     files = parsed.groupBy("source_file").agg(*(F.bool_or(has_yield(stage)).alias(f"has_{stage}") for stage in stages))
-    file_has_mean = any_of((F.col("stage") == stage) & F.col(f"has_{stage}") for stage in stages)
+    file_has_mean = any_of(F.expr(f"stage = '{stage}' AND has_{stage}") for stage in stages)
     remedy = F.when(F.col("derivable"), plant.DERIVED).when(file_has_mean, plant.IMPUTED).otherwise("NONE")
-    matched = gaps.join(files, "source_file", "left")
+    matched = join_null_safe(gaps, files, ["source_file"], "left")
     return matched.select(*LINEAGE, "stage", *BATCH_KEY, "stage_date", remedy.alias("remedy"))

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions import cells
-from lotwise.operators.cleaning import correct_generic_names, parse_dates, parse_numbers, uppercase_text
+from lotwise.functions.cells import names_machine
+from lotwise.operators import rules
+from lotwise.operators.cleaning import correct_generic_names, parse_numbers, uppercase_text
 from lotwise.operators.dimensions import machine_mentions
-from lotwise.operators.quality import calendar_rules, with_typed_cells
-from lotwise.operators.rows import list_findings, orphan_rows
+from lotwise.operators.quality import constraint_violations, with_typed_cells
+from lotwise.operators.rows import list_findings, orphan_rows, union_all
 from lotwise.schemas import CALENDAR, DATE_COLUMNS, JOB_ORDERS, LINEAGE, MACHINE_COLUMNS, MACHINES, PRODUCTS, Table
 
 _JOB_ORDER_VERSION = ("product_name", "dosage_form", "batch_size", "lot_number")
@@ -20,7 +21,7 @@ def _conflicts(table: Table, mentions: DataFrame) -> DataFrame:
     keys = versions.groupBy(F.col(key).alias("key_value")).agg(
         F.count("*").alias("versions"), F.sum("count").alias("mentions")
     )
-    return keys.filter(F.col("versions") > 1).select(F.lit(table.name).alias("table_name"), "*")
+    return keys.filter("versions > 1").select(F.lit(table.name).alias("table_name"), "*")
 
 
 def key_conflicts(sheet: DataFrame) -> DataFrame:
@@ -28,39 +29,36 @@ def key_conflicts(sheet: DataFrame) -> DataFrame:
 
     A load keeps only the last version of each, without a word.
     """
-    job_orders = parse_numbers(sheet.select("jo_number", *_JOB_ORDER_VERSION).dropna(subset="jo_number"))
+    job_orders = parse_numbers(sheet.select("jo_number", *_JOB_ORDER_VERSION).filter("jo_number IS NOT NULL"))
     machines = machine_mentions(uppercase_text(sheet.select(*MACHINE_COLUMNS)))
     return _conflicts(JOB_ORDERS, job_orders).unionByName(_conflicts(MACHINES, machines))
 
 
-def _pointer(column: str, dimension: Table, *more: Column) -> Column:
-    """Says which cell points into which dimension."""
-    return F.struct(
-        F.lit(column).alias("column_name"),
-        F.lit(dimension.name).alias("dimension"),
-        F.col(f"typed_{column}").alias("cell_text"),
-        *more,
-    )
+def _unknown_products(sheet: DataFrame, corrections: DataFrame, products: DataFrame) -> DataFrame:
+    unknown = orphan_rows(correct_generic_names(sheet, corrections), products, PRODUCTS.key)
+    return unknown.selectExpr(*LINEAGE, "'product_name' AS column_name", "product_name AS cell_text")
+
+
+def _unknown_machines(sheet: DataFrame, machines: DataFrame) -> DataFrame:
+    def mention(column: str) -> tuple[Column, Column]:
+        details = f"'{column}' AS column_name, typed_{column} AS cell_text, {column} AS machine_name"
+        return F.isnotnull(f"typed_{column}"), F.expr(f"struct({details})")
+
+    named = uppercase_text(with_typed_cells(sheet, MACHINE_COLUMNS))
+    mentions = list_findings(named, LINEAGE, map(mention, MACHINE_COLUMNS))
+    return orphan_rows(mentions, machines, MACHINES.key).filter(names_machine(F.col("machine_name")))
 
 
 def unresolved_references(
     sheet: DataFrame, corrections: DataFrame, products: DataFrame, machines: DataFrame
 ) -> DataFrame:
     """The product, machine and date cells, as typed, that name something the warehouse doesn't have."""
-    typed = with_typed_cells(sheet, ("product_name", *MACHINE_COLUMNS, *DATE_COLUMNS))
-
-    unknown_products = orphan_rows(correct_generic_names(typed, corrections), products, PRODUCTS.key).select(
-        *LINEAGE, F.inline(F.array(_pointer("product_name", PRODUCTS)))
-    )
-    machine_cells = (
-        (F.col(column).isNotNull(), _pointer(column, MACHINES, F.col(column).alias("machine_name")))
-        for column in MACHINE_COLUMNS
-    )
-    unknown_machines = (
-        orphan_rows(list_findings(uppercase_text(typed), LINEAGE, machine_cells), machines, MACHINES.key)
-        .filter(cells.machine_name(F.col("machine_name")).isNotNull())
-        .drop("machine_name")
+    unknown = {
+        PRODUCTS.name: _unknown_products(sheet, corrections, products),
+        MACHINES.name: _unknown_machines(sheet, machines),
+        CALENDAR.name: constraint_violations(sheet.select(*LINEAGE, *DATE_COLUMNS), rules.IN_CALENDAR),
+    }
+    return union_all(
+        cells.selectExpr(*LINEAGE, "column_name", f"'{dimension}' AS dimension", "cell_text")
+        for dimension, cells in unknown.items()
     )
-    date_cells = ((rule.broken, _pointer(rule.column, CALENDAR)) for rule in calendar_rules())
-    unknown_dates = list_findings(parse_dates(typed), LINEAGE, date_cells)
-    return unknown_products.unionByName(unknown_machines).unionByName(unknown_dates)

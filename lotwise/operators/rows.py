@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,19 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return F.coalesce(reduce(or_, conditions), F.lit(False))
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the frames, matched by column name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns of the same names, with null equal to null."""
+    """Join on columns of the same names, with null equal to null.
+
+    This is also the way to join rows back to an aggregate of themselves. A plain join would reuse the aggregate's
+    partitioning, and Spark can split a hot key over several tasks only where both sides come straight from a shuffle.
+    """
     renamed = {name: f"_right_{name}" for name in keys}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
@@ -35,19 +44,19 @@ def list_findings(rows: DataFrame, carried: Sequence[str], findings: Iterable[tu
     The output has the `carried` columns and the struct's fields.
     """
     candidates = F.array(*(F.when(condition, details) for condition, details in findings))
-    found = rows.select(*carried, F.explode(candidates).alias("_finding")).filter(F.col("_finding").isNotNull())
+    found = rows.select(*carried, F.explode(candidates).alias("_finding")).filter("_finding IS NOT NULL")
     return found.select(*carried, "_finding.*")
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The child rows whose key isn't in the parent. As with a foreign key, a key with a null passes."""
-    complete = child.filter(reduce(and_, (F.col(name).isNotNull() for name in keys)))
+    complete = child.filter(" AND ".join(f"{name} IS NOT NULL" for name in keys))
     return complete.join(parent.select(*keys), list(keys), "left_anti")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their `count`."""
-    return rows.groupBy(*keys).count().filter(F.col("count") > 1)
+    return rows.groupBy(*keys).count().filter("count > 1")
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,41 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import plant
-from lotwise.functions import cells
-from lotwise.functions.dates import date_id_of, day_of
+from lotwise.functions.cells import names_machine
+from lotwise.functions.dates import date_id_of
 from lotwise.functions.routes import at_stage
 from lotwise.schemas import MACHINE_ROLES, MachineRole
 
-PIVOT_COLUMNS = tuple(
-    f"{stage}_{measure}"
-    for stage in plant.YIELD_STAGES
-    for measure in ("date", "yield", "units")
-    if measure != "units" or stage in plant.FINISHING_STAGES
-)
-
 _OVERAGE_FLAGS = {plant.DRY_BLENDING: "compounding_overage", plant.ENCAPSULATION: "encapsulation_overage"}
+# Each measure of a pivoted batch, with the fact column that it comes from and the stages that have it.
+_MEASURES = {
+    "date_id": ("date_id", plant.YIELD_STAGES),
+    "yield": ("yield_pct", plant.YIELD_STAGES),
+    "units": ("actual_output_units", plant.FINISHING_STAGES),
+    "machine_id": ("machine_id", (plant.DRY_BLENDING,)),
+}
 
 
-def _stage_cells(role: MachineRole, with_sources: bool) -> Column:
+def _stage_cells(role: MachineRole, with_sources: bool) -> dict[str, str]:
     """One stage's share of a wide record. Granulation and blending share the compounding section."""
-    stage, nothing = role.stage, F.lit(None)
-    finishing = stage in plant.FINISHING_STAGES
+    stage = role.stage
+    finishing, has_yield = stage in plant.FINISHING_STAGES, stage in plant.YIELD_STAGES
     section = stage if finishing else "compounding"
-    has_yield = stage in plant.YIELD_STAGES
-    source = F.col(f"{stage}_source") if finishing and with_sources else F.lit(plant.RECORDED)
-    return F.struct(
-        F.lit(stage).alias("stage"),
-        F.col(role.column).alias("machine"),
-        F.col(f"{section}_date").alias("day"),
-        (F.col(f"{stage}_units") if finishing else nothing).alias("units"),
-        (F.col(f"{section}_yield") if has_yield else nothing).alias("fraction"),
-        (source if has_yield else nothing).alias("yield_source"),
-        (F.col(_OVERAGE_FLAGS[stage]) if stage in _OVERAGE_FLAGS else F.lit(False)).alias("is_overage"),
-    )
+    source = f"{stage}_source" if finishing and with_sources else f"'{plant.RECORDED}'"
+    return {
+        "stage": f"'{stage}'",
+        "stage_number": str(plant.STAGES.index(stage)),
+        "machine": role.column,
+        "day": f"{section}_date",
+        "units": f"{stage}_units" if finishing else "NULL",
+        "fraction": f"{section}_yield" if has_yield else "NULL",
+        "yield_source": source if has_yield else "NULL",
+        "is_overage": _OVERAGE_FLAGS.get(stage, "false"),
+    }
 
 
 def unpivot_stages(records: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -46,29 +46,30 @@ def unpivot_stages(records: DataFrame, carried: Sequence[str]) -> DataFrame:
     Placeholders name no machine, units are rounded half to even, and yields half away from zero to four places.
     """
     with_sources = f"{plant.COMPRESSION}_source" in records.columns
-    tall = records.select(*carried, F.inline(F.array(*(_stage_cells(role, with_sources) for role in MACHINE_ROLES))))
-    return tall.select(
-        *carried,
-        "stage",
-        cells.machine_name(F.col("machine")).alias("machine_name"),
-        date_id_of(F.col("day")).alias("date_id"),
-        F.rint("units").cast("long").alias("actual_output_units"),
-        F.round("fraction", 4).alias("yield_pct"),
-        "yield_source",
-        "is_overage",
+    stages = (
+        F.expr(f"struct({', '.join(f'{cell} AS {name}' for name, cell in _stage_cells(role, with_sources).items())})")
+        for role in MACHINE_ROLES
     )
+    machine = F.col("machine")
+    stored_form = {
+        "machine_name": F.when(names_machine(machine), machine),
+        "date_id": date_id_of("day"),
+        "actual_output_units": F.rint("units").cast("long"),
+        "yield_pct": F.col("fraction").cast("decimal(23,4)"),
+    }
+    tall = records.select(*carried, F.inline(F.array(*stages)))
+    return tall.withColumns(stored_form).drop("machine", "day", "units", "fraction")
 
 
 def pivot_stages(fact: DataFrame) -> DataFrame:
-    """One row per `jo_id` in the fact, with the PIVOT_COLUMNS, the `blend_date_id` and the `blender_id`.
+    """One row per `jo_id` in the fact, with `<stage>_date_id`, `<stage>_yield` and `<stage>_units` side by side.
 
     Conditional maxima take one shuffle where `pivot` takes two, and measures that nobody selects aren't read.
     """
-    wide = fact.groupBy("jo_id").agg(
-        *(at_stage(stage, F.col("date_id")).alias(f"{stage}_date") for stage in plant.YIELD_STAGES),
-        *(at_stage(stage, F.col("yield_pct")).alias(f"{stage}_yield") for stage in plant.YIELD_STAGES),
-        *(at_stage(stage, F.col("actual_output_units")).alias(f"{stage}_units") for stage in plant.FINISHING_STAGES),
-        at_stage(plant.DRY_BLENDING, F.col("machine_id")).alias("blender_id"),
+    return fact.groupBy("jo_id").agg(
+        *(
+            at_stage(stage, column).alias(f"{stage}_{measure}")
+            for measure, (column, stages) in _MEASURES.items()
+            for stage in stages
+        )
     )
-    columns = (day_of(F.col(name)).alias(name) if name.endswith("_date") else name for name in PIVOT_COLUMNS)
-    return wide.select("jo_id", *columns, F.col("dry_blending_date").alias("blend_date_id"), "blender_id")

@@ -38,7 +38,7 @@ def targets_as_of(runs: DataFrame, targets: DataFrame) -> DataFrame:
 
     Each version is closed by the next, so a run matches at most one and no ranking of the matches is needed.
     """
-    starts = date_id_of(F.col("effective_date"))
+    starts = date_id_of("effective_date")
     periods = targets.select(
         *(F.col(name).alias(f"target_{name}") for name in TARGET_PAIR),
         starts.alias("valid_from"),

@@ -8,18 +8,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise import plant
-from lotwise.operators import quality
-from lotwise.operators.audit import audit_keys
-from lotwise.operators.cleaning import clean_batches, parse_cells
+from lotwise.operators import rules
+from lotwise.operators.audit import key_checks
+from lotwise.operators.cleaning import CleaningLists, clean_entries, parse_cells
+from lotwise.operators.dedupe import keep_last
 from lotwise.operators.dimensions import machine_members
-from lotwise.plans.load import write_records
+from lotwise.plans.load import log_progress, write_records
 from lotwise.plans.setup import create_warehouse
-from lotwise.schemas import BATCH_KEY, LINEAGE
+from lotwise.schemas import BATCH_KEY, LINEAGE, RAW_ROWS, STATUS_COLUMNS
 from lotwise.session import run_together
 from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Draft, Snapshot
-from lotwise.sources.tables import CleaningLists, write_table
+from lotwise.sources.tables import write_table
 from lotwise.star import Star
 
 
@@ -34,37 +34,51 @@ class Backfill(NamedTuple):
     quarantine: DataFrame
 
 
+def screen_records(sheet: DataFrame, lists: CleaningLists, scratch: Scratch) -> DataFrame:
+    """The cleaned last entry of each batch and product, and every row that is set aside, with the `reason`.
+
+    Rows that lack a required field or break a rule are set aside as typed, so they bend no mean and replace no
+    entry. After cleaning, so are records with a DONE stage whose yield is still missing or was filled out of range.
+    """
+    parsed = parse_cells(sheet.selectExpr(*RAW_ROWS.schema.names))
+    screened = parsed.withColumn("reason", rules.describe(rules.REQUIRED + rules.SHEET_VALUES))
+    entries = clean_entries(screened.withColumn("is_sound", F.isnull("reason")), lists, scratch, within=["is_sound"])
+    marks = {
+        "reason": F.coalesce("reason", rules.describe(rules.YIELD_FILLED + rules.YIELD_POSSIBLE)),
+        "own_key": F.when(~F.col("is_sound"), F.struct(*LINEAGE)),
+    }
+    marked = entries.withColumns(marks).drop("is_sound", *STATUS_COLUMNS)
+    return keep_last(marked, [*BATCH_KEY, "own_key"]).drop("own_key")
+
+
+def quarantined(screened: DataFrame) -> DataFrame:
+    """The lineage, key and reason of the rows that `screen_records` sets aside."""
+    return screened.filter("reason IS NOT NULL").select(*LINEAGE, *BATCH_KEY, "reason")
+
+
 def require_intact_keys(draft: Draft) -> None:
     """Raise IntegrityError unless all ids and keys of the draft are unique and all its references resolve."""
-    failed = audit_keys(Star(draft.read)).filter(F.col("failures") > 0).collect()
-    if failed:
-        raise IntegrityError("; ".join(f"{check} fails {failures} times" for check, failures in failed))
+    checks = key_checks(Star(draft.read))
+    failures = run_together(draft.spark, (offenders.count for offenders in checks.values()))
+    if any(failures):
+        raise IntegrityError("; ".join(f"{name} fails {count} times" for name, count in zip(checks, failures) if count))
 
 
 def backfill(sheet: DataFrame, location: str, lists: CleaningLists) -> Backfill:
-    """Load all sheet rows as one input into the warehouse at `location`, which is created if need be.
-
-    Rows that lack a required field or break a rule are quarantined before cleaning, so they bend no mean.
-    After cleaning, so are records with a DONE stage whose yield is still missing or was filled out of range.
-    """
+    """Load all sheet rows as one input into the warehouse at `location`, which is created if need be."""
     spark = sheet.sparkSession
     draft = create_warehouse(spark, location).begin()
-    as_typed = quality.describe([*quality.required_rules(), *quality.sheet_rules()])
-    filled_ranges = [quality.between(f"{stage}_yield", 0, plant.MAX_YIELD) for stage in plant.FINISHING_STAGES]
-    as_filled = quality.describe([*quality.unfilled_yield_rules(), *filled_ranges])
-    is_sound = F.col("reason").isNull()
-
     with Scratch(spark) as scratch:
-        parsed = scratch.keep(parse_cells(sheet.drop("compounding_status")).withColumn("reason", as_typed))
-        cleaned = scratch.keep(clean_batches(parsed.filter(is_sound), *lists).withColumn("reason", as_filled))
-        before, after = (rows.filter(~is_sound).select(*LINEAGE, *BATCH_KEY, "reason") for rows in (parsed, cleaned))
-        records = cleaned.filter(is_sound).drop("reason")
-        quarantine, _ = run_together(
-            spark,
-            [
-                lambda: write_table(before.unionByName(after), draft.report_path("quarantine")),
-                lambda: write_records(draft, records, machine_members(records), scratch),
-            ],
-        )
+        screened = scratch.keep(screen_records(sheet, lists, scratch))
+        records = screened.filter("reason IS NULL").drop("reason")
+
+        def write_tables() -> None:
+            for upserted in write_records(draft, records, machine_members(records), scratch):
+                log_progress(upserted)
+
+        def write_quarantine() -> DataFrame:
+            return write_table(quarantined(screened), draft.report_path("quarantine"))
+
+        _, quarantine = run_together(spark, [write_tables, write_quarantine])
     require_intact_keys(draft)
     return Backfill(draft.commit(), quarantine)

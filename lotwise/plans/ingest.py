@@ -1,47 +1,31 @@
 """Turning a folder of workbooks or CSV exports into one raw table with file and row lineage."""
 
 import logging
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators.dedupe import dedupe_summary, keep_last
-from lotwise.schemas import BATCH_KEY
 from lotwise.sources.exports import read_exports
+from lotwise.sources.records import Delivery
 from lotwise.sources.tables import write_table
 from lotwise.sources.workbooks import decode_workbooks, read_workbook_files, readable_rows, unreadable_files
 
 log = logging.getLogger(__name__)
 
 
-class Ingested(NamedTuple):
-    """The written sheet rows, and the files that gave none because they are no readable workbook."""
-
-    rows: DataFrame
-    unreadable: DataFrame
-
-
-def ingest_workbooks(spark: SparkSession, folder: str, destination: str) -> Ingested:
+def ingest_workbooks(spark: SparkSession, folder: str, destination: str) -> Delivery:
     """Decode every workbook in `folder` once, writing its rows to the new location `destination`.
 
     Sheet rows land in `readable=true` below it, and the list of unreadable files in `readable=false`.
     """
-    decoded = decode_workbooks(read_workbook_files(spark, folder)).withColumn("readable", F.col("problem").isNull())
+    decoded = decode_workbooks(read_workbook_files(spark, folder)).withColumn("readable", F.isnull("problem"))
     written = write_table(decoded, destination, partition_by=["readable"])
-    unreadable = unreadable_files(written.filter(~F.col("readable")))
+    unreadable = unreadable_files(written.filter("NOT readable"))
     if skipped := unreadable.count():
         log.warning("%d files are no readable workbooks; they are listed in %s/readable=false", skipped, destination)
-    return Ingested(readable_rows(written.filter(F.col("readable")).drop("readable")), unreadable)
+    return Delivery(readable_rows(written.filter("readable").drop("readable")), unreadable)
 
 
 def ingest_exports(spark: SparkSession, folder: str, destination: str) -> DataFrame:
     """Read every CSV export in `folder` and write its rows, unaltered, to the new location `destination`."""
     return write_table(read_exports(spark, folder), destination)
-
-
-def deduplicate(sheet: DataFrame, destination: str) -> DataFrame:
-    """Write the last entry of each job order and product, as typed, and log how many rows that dropped."""
-    kept = write_table(keep_last(sheet, BATCH_KEY, count_as="copies"), destination)
-    log.info("%d rows before, %d dropped, %d remaining", *dedupe_summary(kept).first())
-    return kept.drop("copies")

@@ -5,120 +5,99 @@ the five tables are published together or not at all.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators import gate
+from lotwise.operators.cleaning import CleaningLists
 from lotwise.operators.dimensions import machine_members
-from lotwise.operators.merge import INSERTED, UNCHANGED, UPDATED
+from lotwise.operators.merge import ACTIONS
 from lotwise.plans import upserts
-from lotwise.schemas import CALENDAR, FACT, JOB_ORDERS, LOAD_LOG, MACHINES, PRODUCTS, RAW_ROWS
+from lotwise.plans.upserts import Upserted
+from lotwise.schemas import LOAD_LOG, LONG, TEXT, schema_of
 from lotwise.session import run_together
-from lotwise.sources.exports import read_exports
-from lotwise.sources.files import SharedPath
+from lotwise.sources.records import Delivery, read_delivery
 from lotwise.sources.scratch import Scratch
-from lotwise.sources.snapshots import Draft, Snapshot, Written
-from lotwise.sources.tables import CleaningLists, write_table
+from lotwise.sources.snapshots import Draft, Snapshot
+from lotwise.sources.tables import summary_table, write_table
 from lotwise.sources.warehouse import open_warehouse
-from lotwise.sources.workbooks import decode_workbooks, read_workbook_files, readable_rows, unreadable_files
 
 log = logging.getLogger(__name__)
 
-SOURCE_FORMATS = ("xlsx", "csv", "parquet")
-
-# Called between the small dimensions and the job orders with each job order's deciding entry.
-# Returns the entries that are to be written.
-EntryFilter = Callable[[Draft, DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load published, and its reports."""
+    """What a load published, what it did to each table, the verdict on each file and the gate's findings."""
 
     warehouse: Snapshot
-    written: dict[str, Written]
+    tables: dict[str, Upserted]
     files: DataFrame
     findings: DataFrame
     refused_files: int
 
     def table_counts(self) -> DataFrame:
         """Per table: the rows processed, and how many of them were inserted, updated and unchanged."""
-        actions = [F.count_if(F.col("action") == action).alias(action) for action in (INSERTED, UPDATED, UNCHANGED)]
-        counts = (
-            written.rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_processed"), *actions)
-            for name, written in self.written.items()
-        )
-        return reduce(DataFrame.unionByName, counts)
+        counts = {name: [each.counts[action] for action in ACTIONS] for name, each in self.tables.items()}
+        schema = schema_of(table_name=TEXT, rows_processed=LONG, **dict.fromkeys(ACTIONS, LONG))
+        return summary_table(self.warehouse.spark, ((name, sum(row), *row) for name, row in counts.items()), schema)
+
+
+def log_progress(upserted: Upserted) -> None:
+    """Report the rows that a table has been offered."""
+    log.info("%s: %d rows processed %s", upserted.table.name, sum(upserted.counts.values()), upserted.counts)
 
 
 def write_records(
-    draft: Draft, records: DataFrame, members: DataFrame, scratch: Scratch, admit: EntryFilter | None = None
-) -> dict[str, Written]:
-    """Upsert valid cleaned records and their `machine_members` into the five tables; returns what each got."""
-    products, machines, calendar, entries = run_together(
+    draft: Draft, records: DataFrame, machines: DataFrame, scratch: Scratch, keep_later: bool = False
+) -> Iterator[Upserted]:
+    """Upsert valid cleaned records and their `machine_members` into the five tables, yielding each when written."""
+    yield from run_together(
         draft.spark,
         [
             lambda: upserts.upsert_products(draft, records),
-            lambda: upserts.upsert_machines(draft, members),
+            lambda: upserts.upsert_machines(draft, machines),
             lambda: upserts.upsert_calendar(draft),
-            lambda: scratch.keep(upserts.last_entries(records)),
         ],
     )
-    entries = admit(draft, entries) if admit else entries
-    job_orders = upserts.upsert_job_orders(draft, entries)
-    return {
-        PRODUCTS.name: products,
-        MACHINES.name: machines,
-        CALENDAR.name: calendar,
-        JOB_ORDERS.name: job_orders,
-        FACT.name: upserts.upsert_fact(draft, entries, job_orders.rows),
-    }
-
-
-def load_rows(
+    yield from upserts.upsert_batches(draft, records, scratch, keep_later)
+
+
+def load_delivery(
     warehouse: Snapshot,
-    sheet: DataFrame,
+    delivery: Delivery,
     lists: CleaningLists,
-    unreadable: DataFrame | None = None,
-    admit: EntryFilter | None = None,
+    keep_later: bool = False,
+    progress: Callable[[Upserted], None] = log_progress,
 ) -> LoadResult:
     """Load raw sheet rows. Each file is cleaned alone, and one that fails the gate changes nothing.
 
-    Every file's verdict goes to the warehouse's load log, with the `unreadable` files among the refused.
-    Loading the same rows again changes no row of any table.
+    Every file's verdict goes to the warehouse's load log, with the unreadable files among the refused.
+    Loading the same rows again changes no row of any table. `keep_later` protects batches that were loaded from a
+    later sheet row, for files that arrive out of order.
     """
-    draft = warehouse.begin()
+    draft, tables = warehouse.begin(), {}
     with Scratch(draft.spark) as scratch:
-        checked = scratch.keep(gate.check_records(sheet, *lists))
-        verdicts = gate.file_verdicts(checked)
-        if unreadable is not None:
-            verdicts = verdicts.unionByName(unreadable.withColumn("passed", F.lit(False)), allowMissingColumns=True)
-        files = draft.upsert(LOAD_LOG, verdicts).rows
+        checked = scratch.keep(gate.check_records(delivery.rows, lists, scratch))
+        files = draft.upsert(LOAD_LOG, delivery.with_unreadable(gate.file_verdicts(checked)))
         records = gate.accepted_records(checked, files)
-        written, findings, refused = run_together(
-            draft.spark,
-            [
-                lambda: write_records(draft, records, machine_members(records, ["source_file"]), scratch, admit),
-                lambda: write_table(gate.findings(checked), draft.report_path("findings")),
-                files.filter(~F.col("passed")).count,
-            ],
-        )
-    if refused:
-        log.warning("%d files were refused; see %s and %s", refused, LOAD_LOG.name, draft.report_path("findings"))
-    return LoadResult(draft.commit(), written, files, findings, refused)
 
+        def write_tables() -> None:
+            machines = machine_members(records, latest_by=["source_file"])
+            for upserted in write_records(draft, records, machines, scratch, keep_later):
+                tables[upserted.table.name] = upserted
+                progress(upserted)
 
-def load_workbook_files(
-    warehouse: Snapshot, files: DataFrame, lists: CleaningLists, admit: EntryFilter | None = None
-) -> LoadResult:
-    """Load workbooks given as `source_file` and `file_bytes`. An unreadable one doesn't stop the others."""
-    with Scratch(warehouse.spark) as scratch:
-        decoded = scratch.keep(decode_workbooks(files))
-        return load_rows(warehouse, readable_rows(decoded), lists, unreadable_files(decoded), admit)
+        def write_findings() -> DataFrame:
+            return write_table(gate.findings(checked), draft.report_path("findings"))
+
+        count_refused = files.filter(~F.col("passed")).count
+        _, findings, refused = run_together(draft.spark, [write_tables, write_findings, count_refused])
+    if refused:
+        log.warning("%d files were refused; see %s and %s", refused, LOAD_LOG.name, draft.report_path("findings"))
+    return LoadResult(draft.commit(), tables, files, findings, refused)
 
 
 def load_batches(
@@ -128,12 +107,6 @@ def load_batches(
 
     Raises FileNotFoundError, before anything is written, if the source or the warehouse is missing.
     """
-    SharedPath(spark, source).require("batch records")
     warehouse = open_warehouse(spark, location)
-    if source_format == "xlsx":
-        return load_workbook_files(warehouse, read_workbook_files(spark, source), lists)
-    if source_format == "csv":
-        return load_rows(warehouse, read_exports(spark, source), lists)
-    if source_format == "parquet":
-        return load_rows(warehouse, spark.read.schema(RAW_ROWS.schema).parquet(source), lists)
-    raise ValueError(f"source_format must be one of {SOURCE_FORMATS}, not {source_format!r}")
+    with Scratch(spark) as scratch:
+        return load_delivery(warehouse, read_delivery(spark, source, source_format, scratch), lists)

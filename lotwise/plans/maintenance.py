@@ -1,106 +1,89 @@
 """Jobs that change one warehouse table between loads. Running any of them again changes no row."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise import plant
 from lotwise.operators.cleaning import correct_generic_names, flag_overages, parse_cells, uppercase_text
 from lotwise.operators.dimensions import machine_members
-from lotwise.operators.merge import UNCHANGED
 from lotwise.operators.quality import loadable_rows
 from lotwise.plans import upserts
-from lotwise.schemas import (
-    CALENDAR,
-    FACT,
-    JOB_ORDERS,
-    LINEAGE,
-    MACHINES,
-    PRODUCTS,
-    STATUS_COLUMNS,
-    TARGETS,
-    Table,
-)
+from lotwise.plans.upserts import Upserted
+from lotwise.schemas import JOB_ORDERS, LINEAGE, MACHINES, PRODUCTS, STATUS_COLUMNS, TARGETS
 from lotwise.sources.scratch import Scratch
-from lotwise.sources.snapshots import Snapshot
+from lotwise.sources.snapshots import Draft, Snapshot
 
 
 class Change(NamedTuple):
-    """The warehouse after a job, and the rows that the job wrote to `table`, each with its `action`."""
+    """The warehouse after a job, the rows that the job wrote, each with its `action`, and the count of each action."""
 
     warehouse: Snapshot
-    table: Table
     rows: DataFrame
+    counts: dict[str, int]
 
-    def whole_table(self) -> DataFrame:
-        """The table as it now stands, with the `action` of this job on each row."""
-        identity = [self.table.id_column] if self.table.id_column else list(self.table.key)
-        actions = self.rows.select(*identity, "action")
-        return self.warehouse.read(self.table).join(actions, identity, "left").fillna({"action": UNCHANGED})
+
+def _publish(warehouse: Snapshot, job: Callable[[Draft], Upserted]) -> Change:
+    draft = warehouse.begin()
+    upserted = job(draft)
+    return Change(draft.commit(), upserted.rows, upserted.counts)
 
 
 def add_targets(warehouse: Snapshot, versions: DataFrame) -> Change:
     """Add the target versions whose stage, form and effective date aren't stored. History is never rewritten."""
-    draft = warehouse.begin()
-    written = upserts.upsert(draft, TARGETS, versions)
-    return Change(draft.commit(), TARGETS, written.rows)
+    return _publish(warehouse, lambda draft: upserts.rewrite(draft, TARGETS, versions))
 
 
 def extend_calendar(warehouse: Snapshot) -> Change:
     """Add the days that the date dimension lacks."""
-    draft = warehouse.begin()
-    written = upserts.upsert_calendar(draft)
-    return Change(draft.commit(), CALENDAR, written.rows)
+    return _publish(warehouse, upserts.upsert_calendar)
 
 
 def retire_machines(warehouse: Snapshot, retirements: DataFrame) -> Change:
     """Mark the listed machines inactive. They keep their ids and history; unknown names are ignored."""
-    draft = warehouse.begin()
-    listed = draft.read(MACHINES).join(retirements, "machine_name", "left_semi")
-    written = upserts.upsert(draft, MACHINES, listed.withColumn("is_active", F.lit(False)), update=["is_active"])
-    return Change(draft.commit(), MACHINES, written.rows)
+    listed = warehouse.read(MACHINES).join(retirements, "machine_name", "left_semi")
+    retired = listed.select("machine_name", F.lit(False).alias("is_active"))
+    return _publish(warehouse, lambda draft: upserts.rewrite(draft, MACHINES, retired, update=["is_active"]))
 
 
 def merge_products(warehouse: Snapshot, sheet: DataFrame, corrections: DataFrame) -> Change:
     """Add every storable product that the sheet names, after correcting its generic."""
-    draft = warehouse.begin()
-    written = upserts.upsert_products(draft, correct_generic_names(sheet, corrections))
-    return Change(draft.commit(), PRODUCTS, written.rows)
+    return _publish(warehouse, lambda draft: upserts.upsert_products(draft, correct_generic_names(sheet, corrections)))
 
 
 def merge_machines(warehouse: Snapshot, sheet: DataFrame) -> Change:
     """Upsert every storable machine that the sheet's five machine columns name."""
-    draft = warehouse.begin()
-    members = machine_members(uppercase_text(sheet)).filter(F.length("machine_name") <= plant.MAX_NAME_LENGTH)
-    written = upserts.upsert_machines(draft, members)
-    return Change(draft.commit(), MACHINES, written.rows)
+    return _publish(warehouse, lambda draft: upserts.upsert_machines(draft, machine_members(uppercase_text(sheet))))
 
 
 def merge_job_orders(warehouse: Snapshot, sheet: DataFrame, corrections: DataFrame) -> Change:
-    """Upsert each job order's size, lot and product from its last loadable sheet row, adding unseen products."""
-    draft = warehouse.begin()
+    """Rewrite the job orders with the size, lot and product of their last loadable sheet row, adding unseen ones."""
     rows = loadable_rows(parse_cells(sheet)).select(*LINEAGE, "jo_number", "batch_size", "lot_number", *PRODUCTS.key)
-    with Scratch(draft.spark) as scratch:
-        entries = scratch.keep(correct_generic_names(upserts.last_entries(rows), corrections))
-        upserts.upsert_products(draft, entries)
-        written = upserts.upsert_job_orders(draft, entries)
-    return Change(draft.commit(), JOB_ORDERS, written.rows)
+    entries = correct_generic_names(upserts.last_entries(rows), corrections).drop(*LINEAGE, "was_corrected")
+
+    def merge(draft: Draft) -> Upserted:
+        with Scratch(draft.spark) as scratch:
+            kept = scratch.keep(entries)
+            upserts.upsert_products(draft, kept)
+            return upserts.rewrite(draft, JOB_ORDERS, upserts.with_product_ids(draft, kept), upserts.JOB_ORDER_VALUES)
+
+    return _publish(warehouse, merge)
 
 
 def correct_fact(warehouse: Snapshot, sheet: DataFrame) -> Change:
     """Apply late corrections to batches that are already stored, from each one's last loadable sheet row.
 
-    Machine, date, units and yield are replaced as recorded, nulls included, and absent stage rows are added.
-    Only rows that change are written, each with the `previous` row beside it as an audit trail.
+    Machine, date, units and yield are replaced as recorded, nulls included, and absent stage rows are added with
+    their job order's product and size. The written rows are those that change, with the `previous` row beside each.
     """
-    draft = warehouse.begin()
-    job_orders = draft.read(JOB_ORDERS)
-    of_stored_batches = sheet.drop(*STATUS_COLUMNS).join(job_orders, "jo_number", "left_semi")
-    entries = flag_overages(uppercase_text(upserts.last_entries(loadable_rows(parse_cells(of_stored_batches)))))
-    with Scratch(draft.spark) as scratch:
-        offered = scratch.keep(upserts.fact_rows(entries, job_orders, draft.read(MACHINES)))
-        update = [*upserts.STAGE_VALUES, *upserts.PROVENANCE]
-        merged = upserts.merged_rows(draft, FACT, offered, update, compare=upserts.STAGE_VALUES)
-        written = draft.upsert(FACT, merged.filter(F.col("action") != UNCHANGED))
-    return Change(draft.commit(), FACT, written.rows)
+    rows = loadable_rows(parse_cells(sheet)).drop(*STATUS_COLUMNS, *PRODUCTS.key, "batch_size", "lot_number")
+    job_orders = warehouse.read(JOB_ORDERS).select("jo_number", "jo_id", "product_id", "batch_size")
+    entries = flag_overages(uppercase_text(upserts.last_entries(rows).join(job_orders, "jo_number")))
+
+    def correct(draft: Draft) -> Upserted:
+        with Scratch(draft.spark) as scratch:
+            update = [*upserts.STAGE_VALUES, *upserts.PROVENANCE]
+            return upserts.update_fact(draft, upserts.keep_numbered(entries, scratch), update, upserts.STAGE_VALUES)
+
+    return _publish(warehouse, correct)

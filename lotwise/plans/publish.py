@@ -1,61 +1,77 @@
 """Running the seven analysis modules over one warehouse state, and publishing their tables together."""
 
-import inspect
 from collections.abc import Callable, Iterable
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise import plant
 from lotwise.reports import demand, lead_time, loss, machines, products, volume, yields
-from lotwise.schemas import Table
+from lotwise.schemas import INT, LONG, TEXT, Table, schema_of
 from lotwise.session import run_together
 from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Snapshot
+from lotwise.sources.tables import summary_table
 from lotwise.sources.warehouse import open_star
+from lotwise.star import Star
 
 MODULES = {
     1: (volume.monthly_batch_count, volume.quarterly_output, volume.output_by_form),
     2: (products.top_generics_by_output, products.top_generics_by_batches, products.yield_underperformers),
     3: (machines.machine_utilization, machines.machine_monthly_load, machines.machine_yield),
-    4: (lead_time.lead_time_by_form, lead_time.lead_time_by_month, lead_time.slowest_generics, lead_time.sla_compliance),
+    4: (
+        lead_time.lead_time_by_form,
+        lead_time.lead_time_by_month,
+        lead_time.slowest_generics,
+        lead_time.sla_compliance,
+    ),
     5: (yields.yield_by_stage, yields.yield_by_form_and_stage, yields.monthly_yield_trend, yields.below_target_rate),
     6: (loss.loss_by_stage, loss.loss_by_form, loss.top_generics_by_loss, loss.monthly_loss),
     7: (demand.seasonal_volume, demand.half_year_growth, demand.concentration_pareto),
 }
-# The per-batch measure of Star that all reports of a module start from. It costs a shuffle of the fact.
-_SHARED_MEASURES = {4: "lead_times", 6: "losses"}
+# The reports that cover one year. The others cover all years.
+_YEARLY = {
+    volume.monthly_batch_count,
+    products.top_generics_by_batches,
+    machines.machine_monthly_load,
+    yields.monthly_yield_trend,
+    loss.monthly_loss,
+    *MODULES[7],
+}
 
 
 def publish_reports(
-    spark: SparkSession, location: str, destination: str, year: int = plant.REPORT_YEAR, modules: Iterable[int] = MODULES
+    spark: SparkSession,
+    location: str,
+    destination: str,
+    year: int = plant.REPORT_YEAR,
+    modules: Iterable[int] = tuple(MODULES),
 ) -> DataFrame:
     """Write one table per report of the given modules, replacing earlier editions; returns their row counts.
 
-    `year` goes to the reports that cover one year. Read a table back with `read_report`.
+    The modules run side by side, and the reports of one share its per-batch measure. Read a table back with
+    `read_report`.
     """
-    star, modules = open_star(spark, location), sorted(set(modules))
-    reports = [(module, report) for module in modules for report in MODULES[module]]
-    draft = Snapshot.open(spark, destination).begin()
-
-    def publish(report: Callable[..., DataFrame]) -> int:
-        rows = report(star, year=year) if "year" in inspect.signature(report).parameters else report(star)
-        return draft.replace(Table(report.__name__, rows.schema), rows).row_count
-
-    with Scratch(spark) as scratch:
-        shared = [_SHARED_MEASURES[module] for module in modules if module in _SHARED_MEASURES]
-        run_together(spark, (partial(star.share, measure, scratch.keep) for measure in shared))
-        counts = run_together(spark, (partial(publish, report) for _, report in reports))
+    stored, draft = open_star(spark, location), Snapshot.open(spark, destination).begin()
+
+    def publish(report: Callable[..., DataFrame], star: Star) -> int:
+        rows = report(star, year=year) if report in _YEARLY else report(star)
+        table = Table(report.__name__, rows.schema)
+        draft.replace(table, rows)
+        return sum(folder.rows for folder in draft.folders(table))
+
+    def run_module(module: int) -> list[tuple[str, int, int]]:
+        with Scratch(spark) as scratch:
+            star = Star(stored.read, scratch.keep)
+            return [(report.__name__, module, publish(report, star)) for report in MODULES[module]]
+
+    published = run_together(spark, (partial(run_module, module) for module in sorted(set(modules))))
     draft.commit()
-    listing = {
-        "report": [report.__name__ for _, report in reports],
-        "module": [module for module, _ in reports],
-        "row_count": counts,
-    }
-    return spark.createDataFrame(pa.table(listing), "report string, module int, row_count bigint")
+    listing = (row for module in published for row in module)
+    return summary_table(spark, listing, schema_of(report=TEXT, module=INT, row_count=LONG))
 
 
 def read_report(spark: SparkSession, destination: str, name: str) -> DataFrame:
     """The newest published edition of a report."""
-    return Snapshot.open(spark, destination).read_named(name)
+    published = Snapshot.open(spark, destination)
+    return published.read(published.table(name))

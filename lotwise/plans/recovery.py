@@ -1,69 +1,61 @@
 """A recovery drill: evidence, on a given file system, that readers never see half a load."""
 
 from contextlib import suppress
-from functools import reduce
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lotwise.plans.load import load_rows
-from lotwise.schemas import LOADED_TABLES, Table
-from lotwise.sources.snapshots import Draft, Snapshot
-from lotwise.sources.tables import CleaningLists
+from lotwise.operators.cleaning import CleaningLists
+from lotwise.plans.load import load_delivery, log_progress
+from lotwise.plans.upserts import Upserted
+from lotwise.schemas import LOADED_TABLES, LONG, TEXT, Table, schema_of
+from lotwise.session import run_together
+from lotwise.sources.records import Delivery
+from lotwise.sources.snapshots import Snapshot
+from lotwise.sources.tables import summary_table
 from lotwise.sources.warehouse import open_warehouse
 
-PHASES = ("stopped", "restarted", "rerun")
-
 
 class LoadStopped(Exception):
     """The drill's deliberate stop."""
 
 
-def _stop(draft: Draft, entries: DataFrame) -> DataFrame:
-    raise LoadStopped(f"stopped version {draft.version} after its products, machines and calendar were written")
-
-
-def _compare_states(table: Table, states: list[Snapshot]) -> DataFrame:
-    """One row per phase, from one shuffle that lines up each natural key's ids in all the states."""
-    identity, state = F.col(table.id_column or table.key[0]), F.col("state")
-    tagged = (
-        snapshot.read(table).select(*table.key, identity.alias("id"), F.lit(number).alias("state"))
-        for number, snapshot in enumerate(states)
-    )
-    numbers = range(len(states))
-    by_key = (
-        reduce(DataFrame.unionByName, tagged)
-        .groupBy(*table.key)
-        .agg(
-            *(F.count_if(state == number).alias(f"rows_{number}") for number in numbers),
-            *(F.max(F.when(state == number, F.col("id"))).alias(f"id_{number}") for number in numbers),
-        )
-    )
-    rows = [F.coalesce(F.sum(f"rows_{number}"), F.lit(0)) for number in numbers]
-    ids = [F.col(f"id_{number}") for number in numbers]
-    phases = (
-        F.struct(
-            F.lit(phase).alias("phase"),
-            F.lit(table.name).alias("table_name"),
-            rows[after].alias("row_count"),
-            (rows[after] - rows[after - 1]).alias("rows_added"),
-            F.count_if(ids[after - 1].isNotNull() & ~ids[after - 1].eqNullSafe(ids[after])).alias("changed_ids"),
-        )
-        for after, phase in enumerate(PHASES, start=1)
-    )
-    return by_key.agg(F.array(*phases).alias("phases")).select(F.inline("phases"))
-
-
-def rehearse_restart(sheet: DataFrame, location: str, lists: CleaningLists) -> DataFrame:
+def _stop(upserted: Upserted) -> None:
+    raise LoadStopped(f"stopped after {upserted.table.name} was written")
+
+
+# Each phase of the drill, and what its load does when it has written a table.
+_PHASES = {"stopped": _stop, "restarted": log_progress, "rerun": log_progress}
+_REPORT = schema_of(phase=TEXT, table_name=TEXT, row_count=LONG, rows_added=LONG, changed_ids=LONG)
+
+
+def changed_ids(table: Table, before: Snapshot, after: Snapshot) -> int:
+    """How many natural keys have lost their id. Written files never change, so the same folders hold the same ids."""
+    if before.folders(table) == after.folders(table):
+        return 0
+    return before.read(table).join(after.read(table), sorted({*table.key, *table.identity}), "left_anti").count()
+
+
+def _history(table: Table, states: list[Snapshot]) -> list[tuple]:
+    counts = [state.read(table).count() for state in states]
+    return [
+        (phase, table.name, count, count - earlier_count, changed_ids(table, *step))
+        for phase, (earlier_count, count), step in zip(_PHASES, pairwise(counts), pairwise(states))
+    ]
+
+
+def rehearse_restart(delivery: Delivery, location: str, lists: CleaningLists) -> DataFrame:
     """Stop a real load between its table writes, start it again, then run it once more.
 
     Returns what a reader sees of each table after each phase: its rows, how many were added, and how many
     natural keys changed their id.
     """
-    spark = sheet.sparkSession
+    spark = delivery.rows.sparkSession
     states = [open_warehouse(spark, location)]
-    for interruption in (_stop, None, None):
+    for progress in _PHASES.values():
         with suppress(LoadStopped):
-            load_rows(states[-1], sheet, lists, admit=interruption)
+            load_delivery(states[-1], delivery, lists, progress=progress)
         states.append(open_warehouse(spark, location))
-    return reduce(DataFrame.unionByName, (_compare_states(table, states) for table in LOADED_TABLES))
+    histories = run_together(spark, (partial(_history, table, states) for table in LOADED_TABLES))
+    return summary_table(spark, (row for history in histories for row in history), _REPORT)

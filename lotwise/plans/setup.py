@@ -29,7 +29,7 @@ def create_warehouse(
     for table in missing:
         draft.create(table)
     adopted = [table for table in missing if take_over and table in tables]
-    run_together(spark, (partial(draft.adopt, table, table_path(take_over, table)) for table in adopted))
+    run_together(spark, (partial(draft.take_over, table, table_path(take_over, table)) for table in adopted))
     return draft.commit()
 
 

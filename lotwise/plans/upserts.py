@@ -1,53 +1,76 @@
-"""The upsert of each warehouse table into a draft. Stored rows keep their id and `created_at`; none is deleted."""
+"""The upsert of each warehouse table into a draft. Stored rows keep their id and `created_at`; none is deleted.
+
+The small dimensions are rewritten whole. Of the job orders and the fact, only new and changed rows are written.
+"""
 
-import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lotwise import plant
 from lotwise.operators.dedupe import keep_last
 from lotwise.operators.dimensions import date_dimension, product_members
-from lotwise.operators.merge import assign_ids, merge_rows
+from lotwise.operators.merge import ACTIONS, INSERTED, UNCHANGED, UPDATED, merge_offered, merge_table, unused_id
 from lotwise.operators.stages import unpivot_stages
-from lotwise.schemas import CALENDAR, FACT, JOB_ORDERS, MACHINES, MOMENT, PRODUCTS, Table
-from lotwise.sources.snapshots import Draft, Written
-
-log = logging.getLogger(__name__)
+from lotwise.schemas import CALENDAR, FACT, JOB_ORDERS, LINEAGE, MACHINES, PRODUCTS, Table
+from lotwise.session import run_together
+from lotwise.sources.scratch import Scratch
+from lotwise.sources.snapshots import Draft
 
+JOB_ORDER_VALUES = ("batch_size", "lot_number", "product_id")
 STAGE_VALUES = ("machine_id", "date_id", "actual_output_units", "yield_pct")
 PROVENANCE = ("source_file", "yield_source", "is_overage")
 
 
-def merged_rows(
-    draft: Draft, table: Table, offered: DataFrame, update: Sequence[str] = (), compare: Sequence[str] | None = None
-) -> DataFrame:
-    """`merge_rows` against the draft's table, with unused ids and the draft's time on the inserted rows."""
-    stamped = offered.withColumn("created_at", F.lit(draft.started_at.isoformat()).cast(MOMENT))
-    merged = merge_rows(draft.read(table), stamped, table.key, update, compare)
-    return assign_ids(merged, table.id_column, table.key, draft.highest_id(table)) if table.id_column else merged
+class Upserted(NamedTuple):
+    """The rows that an upsert wrote to a table, and how many offered rows met with each of the ACTIONS."""
+
+    table: Table
+    rows: DataFrame
+    counts: dict[str, int]
+
+
+def _stamped(draft: Draft, offered: DataFrame) -> DataFrame:
+    return offered.withColumn("created_at", F.expr(f"TIMESTAMP_NTZ'{draft.started_at}'"))
+
+
+def _counted(merged: DataFrame, counts: Observation) -> DataFrame:
+    return merged.observe(counts, *(F.expr(f"count_if(action = '{action}') AS {action}") for action in ACTIONS))
+
+
+def _with_ids(draft: Draft, table: Table, merged: DataFrame) -> DataFrame:
+    if table.id_column is None:
+        return merged
+    return merged.withColumn(table.id_column, F.coalesce(table.id_column, unused_id(draft.highest_id(table))))
+
 
+def _stored_rows(draft: Draft, table: Table, offered: DataFrame, key: str) -> DataFrame:
+    """The table cut down to the offered keys. Those are broadcast while few, so a daily load shuffles no table."""
+    return draft.read(table).join(offered.select(key).distinct(), key, "left_semi")
 
-def upsert(draft: Draft, table: Table, offered: DataFrame, update: Sequence[str] = ()) -> Written:
-    """Insert unseen keys and overwrite the `update` columns of known ones. The written rows carry their `action`."""
-    written = draft.upsert(table, merged_rows(draft, table, offered, update).drop("previous"))
-    log.info("%s: %d rows processed", table.name, written.row_count)
-    return written
 
+def rewrite(draft: Draft, table: Table, offered: DataFrame, update: Sequence[str] = ()) -> Upserted:
+    """Write the whole table as `merge_table` leaves it, with each row's `action` beside it."""
+    stamped = _stamped(draft, offered) if "created_at" in table.schema.names else offered
+    merged, counts = merge_table(draft.read(table), stamped, table.key, update), Observation()
+    return Upserted(table, draft.replace(table, _with_ids(draft, table, _counted(merged, counts))), counts.get)
 
-def upsert_products(draft: Draft, records: DataFrame) -> Written:
+
+def upsert_products(draft: Draft, records: DataFrame) -> Upserted:
     """Add the unseen products of records whose generics are corrected."""
-    return upsert(draft, PRODUCTS, product_members(records))
+    return rewrite(draft, PRODUCTS, product_members(records))
 
 
-def upsert_machines(draft: Draft, members: DataFrame) -> Written:
+def upsert_machines(draft: Draft, members: DataFrame) -> Upserted:
     """Add unseen `machine_members` as active. Known ones take their type and stage, but stay retired if they are."""
-    return upsert(draft, MACHINES, members.withColumn("is_active", F.lit(True)), update=["machine_type", "stage"])
+    return rewrite(draft, MACHINES, members.withColumn("is_active", F.lit(True)), update=["machine_type", "stage"])
 
 
-def upsert_calendar(draft: Draft) -> Written:
+def upsert_calendar(draft: Draft) -> Upserted:
     """Add the days that the calendar lacks."""
-    return upsert(draft, CALENDAR, date_dimension(draft.spark))
+    return rewrite(draft, CALENDAR, date_dimension(draft.spark))
 
 
 def last_entries(records: DataFrame) -> DataFrame:
@@ -55,29 +78,65 @@ def last_entries(records: DataFrame) -> DataFrame:
     return keep_last(records, JOB_ORDERS.key)
 
 
-def upsert_job_orders(draft: Draft, entries: DataFrame) -> Written:
-    """Add or overwrite the job orders of `last_entries`, whose products must be in the draft already."""
-    values = ["batch_size", "lot_number", "product_id"]
-    resolved = entries.join(draft.read(PRODUCTS), list(PRODUCTS.key))
-    return upsert(draft, JOB_ORDERS, resolved.select("jo_number", *values), update=values)
+def with_product_ids(draft: Draft, records: DataFrame) -> DataFrame:
+    """The records with `product_id` in place of their product's three texts. The product must be in the draft."""
+    return records.join(draft.read(PRODUCTS).drop("created_at"), list(PRODUCTS.key)).drop(*PRODUCTS.key)
 
 
-def fact_rows(entries: DataFrame, job_orders: DataFrame, machines: DataFrame) -> DataFrame:
-    """The five fact rows of each entry that has a job order, which gives them their product and size.
+def keep_numbered(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """Keep one entry per job order, each with an `entry_number` from which its fact ids follow."""
+    return scratch.keep(entries.withColumn("entry_number", unused_id(0)))
 
-    A machine that the dimension doesn't know becomes null.
-    """
-    inherited = ["jo_id", "product_id", "batch_size"]
-    batches = entries.drop("batch_size").join(job_orders.select("jo_number", *inherited), "jo_number")
+
+def _fact_rows(draft: Draft, entries: DataFrame) -> DataFrame:
+    """The five fact rows of each numbered entry, with unused ids. A machine that isn't in the draft becomes null."""
+    runs = unpivot_stages(entries, ["entry_number", "jo_id", "product_id", "batch_size", "source_file"])
+    fact_id = F.expr(f"{draft.highest_id(FACT)} + entry_number * {len(plant.STAGES)} + stage_number")
     return (
-        unpivot_stages(batches, [*inherited, "source_file"])
-        .join(machines.select("machine_name", "machine_id"), "machine_name", "left")
-        .withColumn("yield_pct", F.col("yield_pct").cast(FACT.schema["yield_pct"].dataType))
-        .drop("machine_name")
+        _stamped(draft, runs)
+        .join(draft.read(MACHINES).select("machine_name", "machine_id"), "machine_name", "left")
+        .withColumns({"fact_id": fact_id, "yield_pct": F.col("yield_pct").cast(FACT.schema["yield_pct"].dataType)})
+        .selectExpr(*FACT.schema.names)
     )
 
 
-def upsert_fact(draft: Draft, entries: DataFrame, job_orders: DataFrame) -> Written:
-    """Add or overwrite all five fact rows of each entry, nulls included."""
-    offered = fact_rows(entries, job_orders, draft.read(MACHINES))
-    return upsert(draft, FACT, offered, update=["product_id", "batch_size", *STAGE_VALUES, *PROVENANCE])
+def update_fact(draft: Draft, entries: DataFrame, update: Sequence[str], compare: Sequence[str] = ()) -> Upserted:
+    """Overwrite the fact rows of stored job orders from their numbered entries, adding the stages that they lack.
+
+    Only rows that change are written, each with its `action` and the `previous` row beside it as an audit trail.
+    """
+    stored, counts = _stored_rows(draft, FACT, entries, "jo_id"), Observation()
+    merged = _counted(merge_offered(stored, _fact_rows(draft, entries), FACT.key, update, compare), counts)
+    return Upserted(FACT, draft.upsert(FACT, merged.filter(f"action <> '{UNCHANGED}'")), counts.get)
+
+
+def upsert_batches(draft: Draft, records: DataFrame, scratch: Scratch, keep_later: bool = False) -> list[Upserted]:
+    """Add or overwrite each record's job order and all its five fact rows, nulls included; the last record wins.
+
+    With `keep_later`, a job order that was loaded from a later sheet row stays as it is. The fact rows of a new
+    job order can't be stored already, so they go straight to their files without a lookup or a shuffle.
+    """
+    offered = _stamped(draft, last_entries(with_product_ids(draft, records)))
+    stored, counts = _stored_rows(draft, JOB_ORDERS, records, "jo_number"), Observation()
+    merged = merge_offered(stored, offered, JOB_ORDERS.key, [*JOB_ORDER_VALUES, *LINEAGE])
+    if keep_later:
+        merged = merged.filter("(source_file, source_row) >= (previous.source_file, previous.source_row)")
+    entries = keep_numbered(_with_ids(draft, JOB_ORDERS, _counted(merged.drop("previous"), counts)), scratch)
+
+    is_new, job_orders = f"action = '{INSERTED}'", entries.selectExpr(*JOB_ORDERS.schema.names, "action")
+    overwritten = ["product_id", "batch_size", *STAGE_VALUES, *PROVENANCE]
+    new_runs, known_runs, new_orders, changed_orders = run_together(
+        draft.spark,
+        [
+            lambda: draft.append(FACT, _fact_rows(draft, entries.filter(is_new))),
+            lambda: update_fact(draft, entries.filter(f"NOT {is_new}"), overwritten),
+            lambda: draft.append(JOB_ORDERS, job_orders.filter(is_new)),
+            lambda: draft.upsert(JOB_ORDERS, job_orders.filter(f"action = '{UPDATED}'")),
+        ],
+    )
+    inserted_runs = known_runs.counts[INSERTED] + counts.get[INSERTED] * len(plant.STAGES)
+    written_runs = new_runs.unionByName(known_runs.rows.drop("action", "previous"))
+    return [
+        Upserted(JOB_ORDERS, new_orders.unionByName(changed_orders), counts.get),
+        Upserted(FACT, written_runs, known_runs.counts | {INSERTED: inserted_runs}),
+    ]

@@ -4,11 +4,11 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lotwise.operators import gate
+from lotwise.operators.cleaning import CleaningLists
+from lotwise.sources.records import Delivery
 from lotwise.sources.scratch import Scratch
-from lotwise.sources.tables import CleaningLists
 
 log = logging.getLogger(__name__)
 
@@ -21,11 +21,12 @@ class GateReport(NamedTuple):
     refused_files: int
 
 
-def validate_sheets(sheet: DataFrame, lists: CleaningLists) -> GateReport:
+def validate_delivery(delivery: Delivery, lists: CleaningLists) -> GateReport:
     """Clean and check every file as a load would, without touching a warehouse. Warns if any file fails."""
-    checked = Scratch(sheet.sparkSession).keep(gate.check_records(sheet, *lists).select(*gate.REPORTED_COLUMNS))
-    files = gate.file_verdicts(checked)
-    refused = files.filter(~F.col("passed")).count()
+    scratch = Scratch(delivery.rows.sparkSession)
+    checked = scratch.keep(gate.check_records(delivery.rows, lists, scratch, with_values=False))
+    files = delivery.with_unreadable(gate.file_verdicts(checked))
+    refused = files.filter("NOT passed").count()
     if refused:
         log.warning("%d files fail the validation gate", refused)
     return GateReport(files, gate.findings(checked), refused)

@@ -1,22 +1,30 @@
 """Measures of single batches and stage runs, and the targets they are held to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise import plant
+from lotwise.functions.dates import day_of
 from lotwise.operators import targets
 from lotwise.operators.measures import LOSS_COLUMNS
-from lotwise.operators.stages import PIVOT_COLUMNS, pivot_stages
+from lotwise.operators.stages import pivot_stages
 from lotwise.sources.warehouse import open_star
 
 
 def pivot_batch_stages(spark: SparkSession, location: str) -> DataFrame:
     """One wide row per batch, with each stage's date, yield and output side by side."""
-    return pivot_stages(open_star(spark, location).fact).select("jo_id", *PIVOT_COLUMNS)
+
+    def measures(stage: str) -> list[Column | str]:
+        units = [f"{stage}_units"] if stage in plant.FINISHING_STAGES else []
+        return [day_of(f"{stage}_date_id").alias(f"{stage}_date"), f"{stage}_yield", *units]
+
+    batches = pivot_stages(open_star(spark, location).fact)
+    return batches.select("jo_id", *(column for stage in plant.YIELD_STAGES for column in measures(stage)))
 
 
 def batch_final_output(spark: SparkSession, location: str) -> DataFrame:
     """Each job order's finished units, yield and date, taken at the last stage of its dosage form's route."""
-    batches = open_star(spark, location).batches
+    batches = open_star(spark, location).batches.withColumn("final_date", day_of("final_date_id"))
     return batches.select("jo_id", "dosage_form", "final_stage", "final_output_units", "final_yield", "final_date")
 
 

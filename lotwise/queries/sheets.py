@@ -1,5 +1,7 @@
 """Ingesting, cleaning and checking batch sheets."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from lotwise.analytics import spellings
 from lotwise.operators import cleaning, dedupe, imputation, quality, references, stages
 from lotwise.operators.gate import CHECKS
 from lotwise.plans import ingest
-from lotwise.plans.validate import GateReport, validate_sheets
+from lotwise.plans.validate import GateReport, validate_delivery
 from lotwise.schemas import (
+    BATCH_KEY,
     BATCH_SHEET,
     BATCH_WORKBOOKS,
     COATING_EXEMPTIONS,
@@ -22,11 +25,14 @@ from lotwise.schemas import (
     YIELD_COLUMNS,
 )
 from lotwise.sources.exports import write_exports
+from lotwise.sources.records import Delivery
 from lotwise.sources.scratch import Scratch
 from lotwise.sources.tables import read_cleaning_lists, read_table
 from lotwise.sources.warehouse import open_star
 from lotwise.sources.workbooks import land_workbooks
 
+log = logging.getLogger(__name__)
+
 
 def _sheet(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, BATCH_SHEET).drop("received_at")
@@ -37,14 +43,14 @@ def _with_statuses(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.infer_stage_status(parsed, read_table(spark, folder, COATING_EXEMPTIONS))
 
 
-def _ingest_archive(spark: SparkSession, folder: str) -> ingest.Ingested:
+def _ingest_archive(spark: SparkSession, folder: str) -> Delivery:
     scratch = Scratch(spark)
     land_workbooks(read_table(spark, folder, BATCH_WORKBOOKS), scratch.path("workbooks"))
     return ingest.ingest_workbooks(spark, scratch.path("workbooks"), scratch.path("raw_rows"))
 
 
 def _gate(spark: SparkSession, folder: str) -> GateReport:
-    return validate_sheets(_sheet(spark, folder), read_cleaning_lists(spark, folder))
+    return validate_delivery(Delivery(_sheet(spark, folder)), read_cleaning_lists(spark, folder))
 
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +98,6 @@ def infer_stage_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_stage_yields(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's finishing stages with their yields, gaps filled, and where each value came from."""
-    derived = imputation.derive_yields(_with_statuses(spark, folder))
     per_stage = (
         F.struct(
             F.lit(stage).alias("stage"),
@@ -102,7 +107,7 @@ def impute_stage_yields(spark: SparkSession, folder: str) -> DataFrame:
         )
         for stage in plant.FINISHING_STAGES
     )
-    filled = imputation.impute_yields(derived, imputation.fallback_means(derived))
+    filled = imputation.fill_yields(_with_statuses(spark, folder), Scratch(spark))
     return filled.select(*LINEAGE, F.inline(F.array(*per_stage)))
 
 
@@ -114,25 +119,26 @@ def correct_generic_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_batch_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The last entry of each job order and product, as typed. Logs the rows before, dropped and remaining."""
-    return ingest.deduplicate(_sheet(spark, folder), Scratch(spark).path("last_entries"))
+    sheet = _sheet(spark, folder)
+    log.info("%d rows before, %d dropped, %d remaining", *dedupe.dedupe_summary(sheet).first())
+    return dedupe.keep_last(sheet, BATCH_KEY)
 
 
 def dedupe_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many sheet rows there are, how many of them a later entry replaces, and how many remain."""
-    return dedupe.dedupe_summary(dedupe.count_copies(_sheet(spark, folder)))
+    return dedupe.dedupe_summary(_sheet(spark, folder))
 
 
 def clean_batches(spark: SparkSession, folder: str) -> DataFrame:
     """All sheets cleaned and deduplicated as one input: typed batch records with their flags."""
-    parsed = cleaning.parse_cells(_sheet(spark, folder))
-    return cleaning.clean_batches(parsed, *read_cleaning_lists(spark, folder)).select(*cleaning.CLEAN_COLUMNS)
+    return cleaning.clean_batches(_sheet(spark, folder), read_cleaning_lists(spark, folder), Scratch(spark))
 
 
 def unpivot_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Each sheet row as five stage rows in the form the fact table stores. Nothing is filled or checked."""
     records = cleaning.flag_overages(cleaning.uppercase_text(cleaning.parse_cells(_sheet(spark, folder))))
     return stages.unpivot_stages(records, [*LINEAGE, "jo_number"]).select(
-        *LINEAGE, "stage", "jo_number", "machine_name", "date_id", "actual_output_units", "yield_pct"
+        *LINEAGE, "stage", "jo_number", "machine_name", "date_id", "actual_output_units", F.col("yield_pct").cast("double")
     )
 
 

@@ -1,50 +1,53 @@
 """The streaming jobs, run over a replay of the stored records. Each returns its result as it stands at the end."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise import plant
 from lotwise.queries.warehouse import trial_warehouse
 from lotwise.reports.listings import describe_runs
-from lotwise.schemas import BATCH_SHEET, BATCH_WORKBOOKS, LINEAGE
+from lotwise.schemas import BATCH_SHEET, BATCH_WORKBOOKS, JOB_ORDERS, LINEAGE, STATUS_COLUMNS
 from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import read_cleaning_lists, read_table
 from lotwise.sources.warehouse import open_star
 from lotwise.streaming import production, sheets
 from lotwise.streaming.replay import replay_rows, replay_workbooks
-from lotwise.streaming.workbooks import LOADED_ENTRIES, watch_workbooks
+from lotwise.streaming.workbooks import watch_workbooks
 
 
 def stream_load_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Load the archived workbooks as they arrive; returns the fact rows of the job orders that the stream loaded."""
-    location, lists = trial_warehouse(spark, folder).root, read_cleaning_lists(spark, folder)
-    archive = read_table(spark, folder, BATCH_WORKBOOKS)
-    replay_workbooks(archive, lambda inbox: watch_workbooks(spark, inbox, location, lists))
+    location = trial_warehouse(spark, folder).root
+    job = partial(watch_workbooks, spark, location=location, lists=read_cleaning_lists(spark, folder))
+    replay_workbooks(read_table(spark, folder, BATCH_WORKBOOKS), job)
     star = open_star(spark, location)
-    loaded = star.job_orders.join(star.read(LOADED_ENTRIES), "jo_number", "left_semi")
-    return describe_runs(star, star.fact.join(loaded, "jo_id", "left_semi"), "source_file")
+    loaded = star.read(JOB_ORDERS).filter("source_row IS NOT NULL")
+    return describe_runs(star, star.fact.filter("is_overage IS NOT NULL"), loaded, "source_file")
 
 
 def stream_latest_job_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each job order's latest sheet entry, kept current as new, corrected and late rows stream in."""
     sheet, results = read_table(spark, folder, BATCH_SHEET), Scratch(spark).path("results")
-    replay_rows(sheet, LINEAGE, lambda inbox: sheets.track_latest_job_orders(spark, inbox, results))
+    job = partial(sheets.track_latest_job_orders, spark, location=results)
+    replay_rows(sheet.select(*sheets.ENTRY_COLUMNS), LINEAGE, job)
     return Snapshot.open(spark, results).read(sheets.LATEST_JOB_ORDERS)
 
 
 def stream_sheet_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of incoming sheet rows, day by day."""
     sheet, results = read_table(spark, folder, BATCH_SHEET), Scratch(spark).path("results")
-    replay_rows(sheet, LINEAGE, lambda inbox: sheets.track_sheet_quality(spark, inbox, results))
+    replay_rows(sheet.drop(*STATUS_COLUMNS), LINEAGE, partial(sheets.track_sheet_quality, spark, location=results))
     return Snapshot.open(spark, results).read(sheets.SHEET_QUALITY)
 
 
 def stream_yield_alerts(spark: SparkSession, location: str) -> DataFrame:
     """The monthly mean encapsulation yield, overall and per machine, with an alert where it is below 96.5%."""
     star, results = open_star(spark, location), Scratch(spark).path("results")
-    replay_rows(star.fact, ["fact_id"], lambda inbox: production.track_yield_alerts(inbox, star.machines, results))
+    job = partial(production.track_yield_alerts, machines=star.machines, location=results)
+    replay_rows(star.fact.select("fact_id", "stage", "machine_id", "date_id", "yield_pct"), ["fact_id"], job)
     return Snapshot.open(spark, results).read(production.YIELD_ALERTS)
 
 
@@ -53,7 +56,6 @@ def stream_sla_breaches(
 ) -> DataFrame:
     """The batches that finished late or are overdue on the reporting day, matched from streamed stage rows."""
     star, results = open_star(spark, location), Scratch(spark).path("results")
-    replay_rows(
-        star.fact, ["fact_id"], lambda inbox: production.track_sla_breaches(inbox, star.products, results, reporting_day)
-    )
+    job = partial(production.track_sla_breaches, products=star.products, location=results, reporting_day=reporting_day)
+    replay_rows(star.fact.select("jo_id", "stage", "product_id", "date_id"), ["jo_id", "stage"], job)
     return production.standing_breaches(Snapshot.open(spark, results).read(production.SLA_BREACHES))

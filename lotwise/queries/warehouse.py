@@ -3,31 +3,20 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise import schemas
 from lotwise.operators import audit
-from lotwise.operators.merge import INSERTED, UPDATED
+from lotwise.operators.merge import INSERTED, UNCHANGED, UPDATED
 from lotwise.operators.targets import standard_targets
-from lotwise.plans import maintenance, setup
-from lotwise.plans.backfill import Backfill, backfill
+from lotwise.plans import backfill, maintenance, setup
 from lotwise.plans.load import LoadResult, load_batches
 from lotwise.plans.recovery import rehearse_restart
 from lotwise.reports.listings import describe_runs
 from lotwise.reports.loss import estimated_loss_by_stage
-from lotwise.schemas import (
-    BATCH_SHEET,
-    BATCH_WORKBOOKS,
-    CALENDAR,
-    FACT,
-    GENERIC_CORRECTIONS,
-    JOB_ORDERS,
-    MACHINE_RETIREMENTS,
-    MACHINES,
-    PRODUCTS,
-    TARGETS,
-    Table,
-)
+from lotwise.schemas import BATCH_SHEET, CALENDAR, FACT, JOB_ORDERS, MACHINES, PRODUCTS, TARGETS, Table
+from lotwise.sources.records import Delivery
 from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import read_cleaning_lists, read_table, table_path
@@ -54,19 +43,16 @@ JOIN dim_machine USING (machine_id)
 ORDER BY sort_order
 """
 
+_IS_NEW = f"action <=> '{INSERTED}' AS is_new"
+
 
 def trial_warehouse(spark: SparkSession, folder: str, tables: Sequence[Table] = setup.STORED_TABLES) -> Snapshot:
     """A new warehouse that starts from the folder's stored `tables` and leaves them as they are."""
     return setup.create_warehouse(spark, Scratch(spark).path("warehouse"), take_over=folder, tables=tables)
 
 
-def _rewritten(change: maintenance.Change) -> maintenance.Change:
-    """The change after its table has been written out whole, so that it no longer leans on the folder."""
-    return change._replace(warehouse=setup.compact_warehouse(change.warehouse, [change.table]))
-
-
-def _is_new() -> Column:
-    return (F.col("action") == INSERTED).alias("is_new")
+def _sheet_and_corrections(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, BATCH_SHEET), read_table(spark, folder, schemas.GENERIC_CORRECTIONS)
 
 
 def _load_sheets(spark: SparkSession, folder: str) -> LoadResult:
@@ -74,22 +60,26 @@ def _load_sheets(spark: SparkSession, folder: str) -> LoadResult:
     return load_batches(spark, source, trial_warehouse(spark, folder).root, lists, "parquet")
 
 
-def _backfill(spark: SparkSession, folder: str) -> Backfill:
-    sheet = read_table(spark, folder, BATCH_SHEET)
-    return backfill(sheet, Scratch(spark).path("warehouse"), read_cleaning_lists(spark, folder))
+def _backfilled_star(spark: SparkSession, folder: str) -> Star:
+    sheet, lists = read_table(spark, folder, BATCH_SHEET), read_cleaning_lists(spark, folder)
+    return Star(backfill.backfill(sheet, Scratch(spark).path("warehouse"), lists).warehouse.read)
+
+
+def _with_fact_rows(dimension: DataFrame, fact: DataFrame, id_column: str) -> DataFrame:
+    usage = fact.groupBy(id_column).agg(F.count("*").alias("fact_rows"))
+    return dimension.join(usage, id_column, "left").fillna({"fact_rows": 0})
 
 
 def create_warehouse(spark: SparkSession, folder: str, effective_date: date = date(2025, 7, 1)) -> DataFrame:
     """Set up the six tables, take over the stored targets and add the standard ones; returns all targets."""
-    warehouse = trial_warehouse(spark, folder, [TARGETS])
-    targets = _rewritten(maintenance.add_targets(warehouse, standard_targets(spark, effective_date))).whole_table()
-    return targets.select("target_id", *TARGETS.key, "target_yield_pct", "notes", _is_new())
+    change = maintenance.add_targets(trial_warehouse(spark, folder, [TARGETS]), standard_targets(spark, effective_date))
+    return change.rows.selectExpr("target_id", *TARGETS.key, "target_yield_pct", "notes", _IS_NEW)
 
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Load every sheet that passes the gate into the stored warehouse; returns the whole fact afterwards."""
     star = Star(_load_sheets(spark, folder).warehouse.read)
-    return describe_runs(star, star.fact)
+    return describe_runs(star, star.fact, star.job_orders)
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,104 +89,99 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_workbooks_to_star(spark: SparkSession, folder: str) -> DataFrame:
     """Land the archived workbooks as files and load them; returns the fact rows that the load wrote."""
-    inbox = Scratch(spark).path("workbooks")
-    land_workbooks(read_table(spark, folder, BATCH_WORKBOOKS), inbox)
-    load = load_batches(spark, inbox, trial_warehouse(spark, folder).root, read_cleaning_lists(spark, folder))
-    return describe_runs(Star(load.warehouse.read), load.written[FACT.name].rows, "source_file")
+    with Scratch(spark) as scratch:
+        inbox = scratch.path("workbooks")
+        land_workbooks(read_table(spark, folder, schemas.BATCH_WORKBOOKS), inbox)
+        load = load_batches(spark, inbox, trial_warehouse(spark, folder).root, read_cleaning_lists(spark, folder))
+    runs, job_orders = load.tables[FACT.name].rows, load.tables[JOB_ORDERS.name].rows
+    return describe_runs(Star(load.warehouse.read), runs, job_orders, "source_file")
 
 
 def load_star_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a load midway, restart it and run it again; returns what readers see after each phase."""
-    sheet = read_table(spark, folder, BATCH_SHEET)
-    return rehearse_restart(sheet, trial_warehouse(spark, folder).root, read_cleaning_lists(spark, folder))
+    sheets = Delivery(read_table(spark, folder, BATCH_SHEET).drop("received_at"))
+    return rehearse_restart(sheets, trial_warehouse(spark, folder).root, read_cleaning_lists(spark, folder))
 
 
 def backfill_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Build a new warehouse from all sheets at once; returns its fact, with the origin of every yield."""
-    star = Star(_backfill(spark, folder).warehouse.read)
-    return describe_runs(star, star.fact, "yield_source", "is_overage", "source_file")
+    star = _backfilled_star(spark, folder)
+    return describe_runs(star, star.fact, star.job_orders, "yield_source", "is_overage", "source_file")
 
 
 def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The sheet rows that a backfill sets aside, with their lineage and the reason."""
-    return _backfill(spark, folder).quarantine
+    """The sheet rows that a backfill would set aside, with their lineage and the reason."""
+    sheet, lists = read_table(spark, folder, BATCH_SHEET), read_cleaning_lists(spark, folder)
+    return backfill.quarantined(backfill.screen_records(sheet, lists, Scratch(spark)))
 
 
 def sheet_to_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     """From raw sheets through a new warehouse to the loss at each stage, and how many of its yields are estimates."""
-    report = estimated_loss_by_stage(Star(_backfill(spark, folder).warehouse.read))
+    report = estimated_loss_by_stage(_backfilled_star(spark, folder))
     return report.withColumn("total_loss_units", F.col("total_loss_units").cast("double"))
 
 
 def merge_product_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Add the sheets' unseen products; returns the written dimension."""
-    sheet, corrections = read_table(spark, folder, BATCH_SHEET), read_table(spark, folder, GENERIC_CORRECTIONS)
-    change = _rewritten(maintenance.merge_products(trial_warehouse(spark, folder, [PRODUCTS]), sheet, corrections))
-    return change.whole_table().select("product_id", *PRODUCTS.key, _is_new())
+    warehouse = trial_warehouse(spark, folder, [PRODUCTS])
+    change = maintenance.merge_products(warehouse, *_sheet_and_corrections(spark, folder))
+    return change.rows.selectExpr("product_id", *PRODUCTS.key, _IS_NEW)
 
 
 def merge_machine_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the sheets' machines; returns the written dimension."""
     warehouse = trial_warehouse(spark, folder, [MACHINES])
-    change = _rewritten(maintenance.merge_machines(warehouse, read_table(spark, folder, BATCH_SHEET)))
-    return change.whole_table().select("machine_id", "machine_name", "machine_type", "stage", "is_active", _is_new())
+    change = maintenance.merge_machines(warehouse, read_table(spark, folder, BATCH_SHEET))
+    return change.rows.selectExpr("machine_id", "machine_name", "machine_type", "stage", "is_active", _IS_NEW)
 
 
 def merge_job_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the sheets' job orders; returns the written dimension with each row's product and action."""
-    sheet, corrections = read_table(spark, folder, BATCH_SHEET), read_table(spark, folder, GENERIC_CORRECTIONS)
     warehouse = trial_warehouse(spark, folder, [PRODUCTS, JOB_ORDERS])
-    change = _rewritten(maintenance.merge_job_orders(warehouse, sheet, corrections))
-    job_orders = change.whole_table().join(change.warehouse.read(PRODUCTS), "product_id")
+    change = maintenance.merge_job_orders(warehouse, *_sheet_and_corrections(spark, folder))
+    job_orders = change.rows.fillna({"action": UNCHANGED}).join(change.warehouse.read(PRODUCTS), "product_id")
     return job_orders.select("jo_id", "jo_number", "batch_size", "lot_number", *PRODUCTS.key, "action")
 
 
 def correct_production_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the sheets' late corrections to stored batches; returns each changed fact row's old and new values."""
+    """Apply the sheets' late corrections and write the merged fact; returns each changed row's old and new values."""
     warehouse = trial_warehouse(spark, folder, [MACHINES, JOB_ORDERS, FACT])
-    change = _rewritten(maintenance.correct_fact(warehouse, read_table(spark, folder, BATCH_SHEET)))
-    labels = {
-        "machine_id": "machine_id",
-        "date_id": "date_id",
-        "actual_output_units": "output_units",
-        "yield_pct": "yield_pct",
-    }
-    values = (
-        F.col(f"{row}{column}").alias(f"{age}_{label}")
-        for column, label in labels.items()
-        for age, row in (("old", "previous."), ("new", ""))
+    change = maintenance.correct_fact(warehouse, read_table(spark, folder, BATCH_SHEET))
+    setup.compact_warehouse(change.warehouse, [FACT])
+    return change.rows.selectExpr(
+        *("jo_id", "stage", "action"),
+        *("previous.machine_id AS old_machine_id", "machine_id AS new_machine_id"),
+        *("previous.date_id AS old_date_id", "date_id AS new_date_id"),
+        *("previous.actual_output_units AS old_output_units", "actual_output_units AS new_output_units"),
+        *("previous.yield_pct AS old_yield_pct", "yield_pct AS new_yield_pct"),
     )
-    return change.rows.select(*FACT.key, "action", *values)
 
 
 def build_date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Write the gap-free calendar; returns it with the number of fact rows dated on each day."""
     calendar = maintenance.extend_calendar(trial_warehouse(spark, folder, [])).warehouse.read(CALENDAR)
-    usage = open_star(spark, folder).fact.groupBy("date_id").agg(F.count("*").alias("fact_rows"))
-    return calendar.join(usage, "date_id", "left").fillna({"fact_rows": 0})
+    return _with_fact_rows(calendar, open_star(spark, folder).fact, "date_id")
 
 
 def retire_machines(spark: SparkSession, folder: str) -> DataFrame:
     """Take the listed machines out of service; returns every machine with the fact rows that it keeps."""
-    retirements = read_table(spark, folder, MACHINE_RETIREMENTS)
-    change = _rewritten(maintenance.retire_machines(trial_warehouse(spark, folder, [MACHINES]), retirements))
-    newly_retired = (F.col("action") == UPDATED).alias("newly_retired")
-    machines = change.whole_table().select("machine_id", "machine_name", "is_active", newly_retired)
-    usage = open_star(spark, folder).fact.groupBy("machine_id").agg(F.count("*").alias("fact_rows"))
-    return machines.join(usage, "machine_id", "left").fillna({"fact_rows": 0})
+    retirements = read_table(spark, folder, schemas.MACHINE_RETIREMENTS)
+    change = maintenance.retire_machines(trial_warehouse(spark, folder, [MACHINES]), retirements)
+    newly_retired = f"action <=> '{UPDATED}' AS newly_retired"
+    machines = change.rows.selectExpr("machine_id", "machine_name", "is_active", newly_retired)
+    return _with_fact_rows(machines, open_star(spark, folder).fact, "machine_id")
 
 
-def audit_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+def audit_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """Failures of twelve checks for broken keys, broken references and inconsistent batches."""
-    return audit.audit_warehouse(open_star(spark, folder))
+    return audit.audit_warehouse(open_star(spark, location))
 
 
-def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
+def audit_constraints(spark: SparkSession, location: str) -> DataFrame:
     """Failures of every key, reference, not-null, value-list, length and range constraint of the stored tables."""
-    star = open_star(spark, folder)
-    return audit.audit_keys(star).unionByName(audit.audit_values(star))
+    return audit.audit_constraints(open_star(spark, location))
 
 
-def adhoc_sql_machine_load(spark: SparkSession, folder: str) -> DataFrame:
+def adhoc_sql_machine_load(spark: SparkSession, location: str) -> DataFrame:
     """How many batches each machine has processed, answered through the warehouse's SQL interface."""
-    return run_sql(spark, folder, MACHINE_LOAD_QUESTION)
+    return run_sql(spark, location, MACHINE_LOAD_QUESTION)

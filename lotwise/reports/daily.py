@@ -35,7 +35,7 @@ def daily_output_to_date(star: Star, rolling_days: int = 30) -> DataFrame:
     days = (
         dated_output(star)
         .groupBy("dosage_form", "date_id")
-        .agg(day_of(F.col("date_id")).alias("full_date"), F.sum("actual_output_units").alias("output_units"))
+        .agg(day_of("date_id").alias("full_date"), F.sum("actual_output_units").alias("output_units"))
     )
     units, in_order = F.sum("output_units"), Window.partitionBy("dosage_form").orderBy("full_date")
 

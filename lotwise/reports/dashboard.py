@@ -32,7 +32,7 @@ def _compared_runs(runs: DataFrame) -> DataFrame:
     """
     fields = [*_BITS, "actual_output_units", "yield_pct"]
     batches = runs.groupBy("jo_id").agg(
-        *(at_stage(stage, F.col(name)).alias(f"{stage}_{name}") for stage in plant.STAGES for name in fields)
+        *(at_stage(stage, name).alias(f"{stage}_{name}") for stage in plant.STAGES for name in fields)
     )
 
     def differences(stage: str, other: str) -> Column:
@@ -81,7 +81,7 @@ def dashboard_cube(star: Star) -> DataFrame:
     }
     cells = _compared_runs(runs).groupBy("stage", *_BITS).agg(*(value.alias(name) for name, value in counters.items()))
     labels = {
-        "month": month_text(F.col("month_id")),
+        "month": month_text("month_id"),
         "dosage_form": F.element_at(F.lit(list(plant.DOSAGE_FORMS)), F.col("form_number")),
         "stage": F.col("stage"),
         "machine_name": F.coalesce("machine_name", F.lit(NO_MACHINE)),

@@ -21,7 +21,7 @@ def planned_units(star: Star, keys: list[str], year: int | None = None) -> DataF
 def seasonal_volume(star: Star, year: int = plant.REPORT_YEAR) -> DataFrame:
     """Planned units by blending month and dosage form."""
     months = planned_units(star, ["month_id", "dosage_form"], year)
-    return months.select(*month_labels(F.col("month_id")), "dosage_form", "total_units").orderBy("month", form_order())
+    return months.select(*month_labels("month_id"), "dosage_form", "total_units").orderBy("month", form_order())
 
 
 def half_year_growth(star: Star, year: int = plant.REPORT_YEAR, min_batches: int = 10, n: int = 15) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise import plant
-from lotwise.functions.dates import month_labels, month_text
+from lotwise.functions.dates import day_of, month_labels, month_text
 from lotwise.functions.labels import position_in, shorten
 from lotwise.functions.ratios import rounded_percent, rounded_ratio
 from lotwise.reports.ordering import form_order, top_generics
@@ -31,7 +31,7 @@ def lead_time_by_form(star: Star) -> DataFrame:
 def lead_time_by_month(star: Star) -> DataFrame:
     """The mean lead time of the batches blended in each month."""
     months = _mean_lead_time(star, "month_id")
-    return months.select(*month_labels(F.col("month_id")), "avg_lead_time_days", "batch_count").orderBy("month")
+    return months.select(*month_labels("month_id"), "avg_lead_time_days", "batch_count").orderBy("month")
 
 
 def slowest_generics(star: Star, min_batches: int = 5, n: int = 15) -> DataFrame:
@@ -62,7 +62,7 @@ def sla_breach_drivers(star: Star, days: int = plant.SLA_DAYS) -> DataFrame:
     late = F.col("late_count")
     report = groups.select(
         "factor",
-        F.coalesce(month_text(F.col("month_id")), "machine_name", "generic_name").alias("factor_value"),
+        F.coalesce(month_text("month_id"), "machine_name", "generic_name").alias("factor_value"),
         "batch_count",
         late,
         (late * 100 / F.col("batch_count")).alias("late_pct"),
@@ -78,10 +78,12 @@ def lead_time_breakdown(star: Star) -> DataFrame:
     Waits are whole days within the calendar, so the percentiles come from a histogram of bounded length,
     however many batches a generic has.
     """
-    legs = (
-        F.struct(F.lit(leg).alias("leg"), F.datediff(f"{later}_date", f"{earlier}_date").alias("wait"))
-        for leg, (earlier, later) in _LEGS.items()
-    )
+
+    def leg(name: str, earlier: str, later: str) -> Column:
+        wait = F.datediff(day_of(f"{later}_date_id"), day_of(f"{earlier}_date_id"))
+        return F.struct(F.lit(name).alias("leg"), wait.alias("wait"))
+
+    legs = (leg(name, *stages) for name, stages in _LEGS.items())
     waits = star.batches.select("generic_name", F.inline(F.array(*legs))).dropna(subset="wait")
     group = Window.partitionBy("generic_name", "leg")
     histogram = (

@@ -1,23 +1,21 @@
 """Row-level listings of the warehouse. They are as long as the fact, so they come in no particular order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lotwise.schemas import PRODUCT_KEY
 from lotwise.star import Star
 
 
-def describe_runs(star: Star, runs: DataFrame, *more: str) -> DataFrame:
-    """Fact rows with names in place of ids, their job order's lot and size, and any `more` fact columns."""
+def describe_runs(star: Star, runs: DataFrame, job_orders: DataFrame, *more: str) -> DataFrame:
+    """The fact rows of the given job orders, with names for ids, the lot and size, and any `more` fact columns."""
     return (
         runs.drop("batch_size")
-        .join(star.job_orders.drop("product_id"), "jo_id")
+        .join(job_orders.select("jo_id", "jo_number", "lot_number", "batch_size"), "jo_id")
         .join(star.products, "product_id")
         .join(star.machines, "machine_id", "left")
-        .select(
+        .selectExpr(
             *("jo_number", "stage", *PRODUCT_KEY, "lot_number", "batch_size"),
-            *("machine_name", "date_id", "actual_output_units"),
-            F.col("yield_pct").cast("double"),
+            *("machine_name", "date_id", "actual_output_units", "double(yield_pct) AS yield_pct"),
             *more,
         )
     )

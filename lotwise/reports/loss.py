@@ -50,7 +50,7 @@ def top_generics_by_loss(star: Star, n: int = 15) -> DataFrame:
 
 def monthly_loss(star: Star, year: int = plant.REPORT_YEAR) -> DataFrame:
     """Loss by blending month of the batches with a blending yield: at blending alone, and over all their stages."""
-    blended_on = F.col("blend_date_id")
+    blended_on = "dry_blending_date_id"
     months = (
         star.losses.filter(in_year(blended_on, year))
         .groupBy(month_id_of(blended_on).alias("month_id"))
@@ -59,19 +59,19 @@ def monthly_loss(star: Star, year: int = plant.REPORT_YEAR) -> DataFrame:
             whole_units("total_loss").alias("all_stage_loss_units"),
         )
     )
-    return months.select(*month_labels(F.col("month_id")), "total_loss_units", "all_stage_loss_units").orderBy("month")
+    return months.select(*month_labels("month_id"), "total_loss_units", "all_stage_loss_units").orderBy("month")
 
 
 def loss_rate_by_month_and_form(star: Star) -> DataFrame:
     """Loss as a percent of finished output, which tells wasteful months and forms from merely busy ones."""
-    measured = star.batches.dropna(subset=["total_loss", "final_output_units", "blend_date_id"])
-    groups = measured.groupBy(month_id_of(F.col("blend_date_id")).alias("month_id"), "dosage_form").agg(
+    measured = star.batches.dropna(subset=["total_loss", "final_output_units", "dry_blending_date_id"])
+    groups = measured.groupBy(month_id_of("dry_blending_date_id").alias("month_id"), "dosage_form").agg(
         F.count("*").alias("batch_count"),
         F.sum("total_loss").cast("double").alias("loss_units"),
         F.sum("final_output_units").alias("output_units"),
     )
     return groups.select(
-        month_text(F.col("month_id")).alias("month"),
+        month_text("month_id").alias("month"),
         *("dosage_form", "batch_count", "loss_units", "output_units"),
         F.try_divide(F.col("loss_units") * 100, "output_units").alias("loss_rate_pct"),
     ).orderBy("month", form_order())

@@ -36,7 +36,7 @@ def yield_by_form_and_stage(star: Star) -> DataFrame:
 def monthly_yield_trend(star: Star, year: int = plant.REPORT_YEAR) -> DataFrame:
     """Each stage's mean yield by the month in which the stage itself ran."""
     means = _mean_yields(dated_runs(weighed_runs(star.fact), year), "month_id", "stage")
-    return means.select(*month_labels(F.col("month_id")), "stage", "avg_yield_pct").orderBy("month", stage_order())
+    return means.select(*month_labels("month_id"), "stage", "avg_yield_pct").orderBy("month", stage_order())
 
 
 def below_target_rate(star: Star) -> DataFrame:

@@ -44,6 +44,11 @@ class Table:
     id_column: str | None = None
     partition_by: tuple[str, ...] = ()
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns by which a row is referred to: its id if it has one, and otherwise its key."""
+        return (self.id_column,) if self.id_column else self.key
+
     def to_json(self) -> dict:
         """The layout as JSON values, so that a written table can describe itself."""
         return {
@@ -160,7 +165,16 @@ CALENDAR = Table(
 )
 JOB_ORDERS = Table(
     "dim_job_order",
-    schema_of(jo_id=LONG, jo_number=TEXT, batch_size=LONG, lot_number=TEXT, product_id=LONG, created_at=MOMENT),
+    schema_of(
+        jo_id=LONG,
+        jo_number=TEXT,
+        batch_size=LONG,
+        lot_number=TEXT,
+        product_id=LONG,
+        created_at=MOMENT,
+        source_file=TEXT,
+        source_row=LONG,
+    ),
     key=("jo_number",),
     id_column="jo_id",
 )

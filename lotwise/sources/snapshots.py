@@ -2,46 +2,41 @@
 
 A job writes its output to a run folder of its own, and last of all a numbered manifest that lists the folders
 of every table. Readers follow the newest manifest, so they never see half a job, and a job that died needs no
-clean-up. An upsert writes only the rows it was given, as one more folder whose rows take the place of older
-rows with the same key: its cost follows the size of the change, not of the table.
+clean-up. New and changed rows of a large table go to further folders, so a load never rewrites the table.
 """
 
 import json
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import reduce
+from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators.dedupe import keep_last
-from lotwise.operators.merge import overlay
+from lotwise.operators.rows import union_all
 from lotwise.schemas import Table
 from lotwise.sources.files import SharedPath
-from lotwise.sources.tables import empty_table
+from lotwise.sources.tables import empty_table, write_table
 
-MAX_PARTS = 8
+MAX_FOLDERS = 8
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published first. Nothing of this job is visible; run it again."""
 
 
-class Part(NamedTuple):
-    """One Parquet folder of a table. `path` is relative to the root, or a full URI for adopted files."""
+class Folder(NamedTuple):
+    """Parquet files of a table. `path` is relative to the root, or a full URI for files that were taken over.
+
+    If `replaces` is set, its rows take the place of rows with the same identity in the folders before it.
+    """
 
     path: str
     rows: int
     highest_id: int
-
-
-class Written(NamedTuple):
-    """Rows as a job wrote them, including any columns beyond the table's declared ones, and their number."""
-
-    rows: DataFrame
-    row_count: int
+    replaces: bool = False
 
 
 def _manifest(spark: SparkSession, root: str, version: int) -> SharedPath:
@@ -49,7 +44,7 @@ def _manifest(spark: SparkSession, root: str, version: int) -> SharedPath:
 
 
 def _newest_version(spark: SparkSession, root: str) -> int:
-    """Versions count up from 1 without gaps, so a galloping search finds the newest without listing them all."""
+    """Versions count up from 1 without gaps, so doubling steps find the newest without listing them all."""
     newest, step = 0, 1
     while step:
         if _manifest(spark, root, newest + step).exists():
@@ -79,21 +74,21 @@ class Snapshot:
         """The tables that exist, with or without rows."""
         return sorted(self._tables)
 
-    def parts(self, table: Table) -> list[Part]:
+    def table(self, name: str) -> Table:
+        """The layout that a table was written with."""
+        return Table.from_json(name, self._tables[name]["layout"])
+
+    def folders(self, table: Table) -> list[Folder]:
         """The folders of a table, oldest first."""
-        return [Part(**part) for part in self._tables.get(table.name, {}).get("parts", [])]
+        return [Folder(**folder) for folder in self._tables.get(table.name, {}).get("folders", [])]
 
     def highest_id(self, table: Table) -> int:
         """No row of the table has a greater surrogate id."""
-        return max((part.highest_id for part in self.parts(table)), default=0)
+        return max((folder.highest_id for folder in self.folders(table)), default=0)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its declared columns."""
-        return self._combine(table, self.parts(table))
-
-    def read_named(self, name: str) -> DataFrame:
-        """Like `read`, going by the layout that the manifest records."""
-        return self.read(Table.from_json(name, self._tables[name]["layout"]))
+        return self._combine(table, self.folders(table))
 
     def begin(self) -> "Draft":
         """Start the next version."""
@@ -101,32 +96,31 @@ class Snapshot:
 
     def _scan(self, table: Table, path: str) -> DataFrame:
         location = path if ":" in path else f"{self.root}/{path}"
-        return self.spark.read.schema(table.schema).parquet(location).select(*table.schema.names)
+        return self.spark.read.schema(table.schema).parquet(location)
 
-    def _combine(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        if not parts:
+    def _combine(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
+        if not folders:
             return empty_table(self.spark, table)
-        oldest, *later = (self._scan(table, part.path) for part in parts)
-        if not later:
-            return oldest
-        identity = [table.id_column] if table.id_column else table.key
-        if len(later) == 1:
-            return overlay(oldest, later[0], identity)
-        numbered = (rows.withColumn("part", F.lit(number)) for number, rows in enumerate(later))
-        newest = keep_last(reduce(DataFrame.unionByName, numbered), identity, order_by=["part"]).drop("part")
-        return overlay(oldest, newest, identity, replaced=reduce(DataFrame.unionByName, later))
+        scans = [self._scan(table, each.path).withColumn("_age", F.lit(-index)) for index, each in enumerate(folders)]
+        rows = union_all(scans)
+        if replacing := [scan for scan, folder in zip(scans[1:], folders[1:]) if folder.replaces]:
+            same_row = " AND ".join(f"old.{name} = new.{name}" for name in table.identity)
+            is_replaced = F.expr(f"{same_row} AND old._age > new._age")
+            rows = rows.alias("old").join(union_all(replacing).alias("new"), is_replaced, "left_anti")
+        return rows.selectExpr(*table.schema.names)
 
 
 class Draft(Snapshot):
     """The next version while it is being written. It reads its own writes; nobody else does before `commit`.
 
-    Different tables may be written from different threads.
+    Writes may come from several threads. Each returns the rows as written, with any columns beyond the declared ones.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int, tables: dict[str, dict]):
         super().__init__(spark, root, version, tables)
         self.started_at = datetime.now(UTC).replace(tzinfo=None)
         self._run = f"runs/{version:09d}-{uuid.uuid4().hex[:12]}"
+        self._lock = Lock()
 
     def report_path(self, name: str) -> str:
         """A place beside this run's tables for a report about the run."""
@@ -134,61 +128,63 @@ class Draft(Snapshot):
 
     def create(self, table: Table) -> None:
         """Declare a table. One that exists keeps its rows."""
-        self._record(table, self.parts(table))
+        self._record(table)
 
-    def adopt(self, table: Table, location: str) -> None:
-        """Take existing Parquet files as the table's rows, where they lie. They are never changed."""
+    def take_over(self, table: Table, location: str) -> None:
+        """Make existing Parquet files the table's rows, where they lie. They are never changed."""
         files = SharedPath(self.spark, location)
         files.require(f"table {table.name}")
-        self._record(table, [_measure(table, str(files), self._scan(table, str(files)))])
+        extent = self._scan(table, str(files)).agg(*_extent(table)).first()
+        self._record(table, Folder(str(files), *extent), kept=0)
 
-    def replace(self, table: Table, rows: DataFrame) -> Written:
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of the table."""
-        part, written = self._write(table, rows)
-        self._record(table, [part])
-        return Written(written, part.rows)
-
-    def upsert(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows, at most one per key, in place of the stored rows with their keys."""
-        part, written = self._write(table, rows)
-        self._record(table, [*self.parts(table), part])
-        if len(self.parts(table)) > MAX_PARTS:
-            self.compact(table, first_part=_first_small_part(self.parts(table)))
-        return Written(written, part.rows)
-
-    def compact(self, table: Table, first_part: int = 0) -> None:
-        """Rewrite the table's folders, from `first_part` on, as one. The rows stay the same and read faster."""
-        parts = self.parts(table)
-        merged, _ = self._write(table, self._combine(table, parts[first_part:]))
-        self._record(table, [*parts[:first_part], merged])
+        return self._write(table, rows, kept=0)
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows whose keys the table doesn't have."""
+        return self._write(table, rows)
+
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows in place of any stored rows with the same identity."""
+        return self._write(table, rows, replaces=True)
+
+    def compact(self, table: Table, kept: int = 0) -> None:
+        """Rewrite the table's folders, but for the first `kept`, as one. The rows stay the same and read faster."""
+        merged = self.folders(table)[kept:]
+        self._write(table, self._combine(table, merged), any(folder.replaces for folder in merged), kept)
 
     def commit(self) -> Snapshot:
-        """Publish everything written so far in one step."""
+        """Publish everything written so far in one step, after compacting tables that have too many folders."""
+        for table in map(self.table, self.table_names()):
+            if len(folders := self.folders(table)) > MAX_FOLDERS:
+                self.compact(table, _large_folders(folders))
         manifest = {"run": self._run, "started_at": self.started_at.isoformat(), "tables": self._tables}
         try:
             _manifest(self.spark, self.root, self.version).publish_text(json.dumps(manifest))
         except FileExistsError as taken:
-            raise ConcurrentWriteError(f"version {self.version} of {self.root} was published by another job") from taken
+            raise ConcurrentWriteError(f"another job published version {self.version} of {self.root}") from taken
         return Snapshot(self.spark, self.root, self.version, dict(self._tables))
 
-    def _record(self, table: Table, parts: Sequence[Part]) -> None:
-        self._tables[table.name] = {"layout": table.to_json(), "parts": [part._asdict() for part in parts if part.rows]}
+    def _write(self, table: Table, rows: DataFrame, replaces: bool = False, kept: int | None = None) -> DataFrame:
+        path, extent = f"{self._run}/{table.name}-{uuid.uuid4().hex[:8]}", Observation()
+        written = write_table(rows.observe(extent, *_extent(table)), f"{self.root}/{path}", table.partition_by)
+        self._record(table, Folder(path, **extent.get, replaces=replaces), kept=kept)
+        return written
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[Part, DataFrame]:
-        path = f"{self._run}/{table.name}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{path}")
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{path}")
-        return _measure(table, path, written), written
+    def _record(self, table: Table, *added: Folder, kept: int | None = None) -> None:
+        with self._lock:
+            folders = [folder._asdict() for folder in (*self.folders(table)[:kept], *added) if folder.rows]
+            self._tables[table.name] = {"layout": table.to_json(), "folders": folders}
 
 
-def _measure(table: Table, path: str, rows: DataFrame) -> Part:
-    count, highest_id = rows.agg(F.count("*"), F.max(table.id_column or F.lit(0))).first()
-    return Part(path, count, highest_id or 0)
+def _extent(table: Table) -> tuple[Column, Column]:
+    return F.expr("count(*) AS rows"), F.expr(f"coalesce(max({table.id_column or 0}), 0) AS highest_id")
 
 
-def _first_small_part(parts: Sequence[Part]) -> int:
-    """Where compaction starts: a folder is rewritten only once the later ones have grown to its size."""
-    first = len(parts) - 2
-    while first > 0 and sum(part.rows for part in parts[first:]) >= parts[first - 1].rows:
-        first -= 1
-    return first
+def _large_folders(folders: Sequence[Folder]) -> int:
+    """How many of the oldest folders to leave alone: one is rewritten only once the later ones match its size."""
+    kept = len(folders) - 3
+    while kept > 0 and sum(folder.rows for folder in folders[kept:]) >= folders[kept - 1].rows:
+        kept -= 1
+    return kept

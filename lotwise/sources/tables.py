@@ -1,21 +1,15 @@
 """Plain Parquet tables, read with their declared schemas."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lotwise.operators.cleaning import CleaningLists
 from lotwise.schemas import COATING_EXEMPTIONS, GENERIC_CORRECTIONS, Table
 
 
-class CleaningLists(NamedTuple):
-    """The hand-kept lists that cleaning consults."""
-
-    corrections: DataFrame
-    exemptions: DataFrame
-
-
 def table_path(folder: str, table: Table) -> str:
     """Where a folder of plain tables keeps `table`."""
     return f"{folder}/{table.name}.parquet"
@@ -28,7 +22,15 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """The table without rows, in a form that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)).limit(0)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
+def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A job's handful of counts as a table. Arrow hands them to the JVM without starting Python tasks."""
+    rows = list(rows)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema)
 
 
 def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -4,23 +4,25 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotwise import schemas
+from lotwise.functions.routes import final_stage
 from lotwise.operators import measures
 
 
 class Star:
     """One state of the warehouse tables, and the per-batch measures that many reports build on.
 
-    A table is opened on first use, so a report lists the files of only those it reads.
+    A table is opened on first use, so a report lists the files of only those it reads. Lead times and losses each
+    cost a shuffle of the fact; a `keep` such as `Scratch.keep` computes them once for all the reports that follow.
     """
 
-    def __init__(self, read: Callable[[schemas.Table], DataFrame]):
+    def __init__(
+        self, read: Callable[[schemas.Table], DataFrame], keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ):
         self.read = read
-
-    def share(self, measure: str, keep: Callable[[DataFrame], DataFrame]) -> None:
-        """Compute a measure such as "losses" once, through `keep`, for all the reports that follow."""
-        setattr(self, measure, keep(getattr(self, measure)))
+        self._keep = keep
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -30,12 +32,13 @@ class Star:
     @cached_property
     def job_orders(self) -> DataFrame:
         """One row per batch. The only dimension that grows with the fact."""
-        return self.read(schemas.JOB_ORDERS).drop("created_at")
+        return self.read(schemas.JOB_ORDERS).drop("created_at", *schemas.LINEAGE)
 
     @cached_property
     def products(self) -> DataFrame:
-        """One row per product name, generic and dosage form."""
-        return self.read(schemas.PRODUCTS).drop("created_at")
+        """One row per product name, generic and dosage form, with the `final_stage` of the form's route."""
+        products = self.read(schemas.PRODUCTS).drop("created_at")
+        return products.withColumn("final_stage", final_stage(F.col("dosage_form")))
 
     @cached_property
     def machines(self) -> DataFrame:
@@ -49,20 +52,20 @@ class Star:
 
     @cached_property
     def final_runs(self) -> DataFrame:
-        """See `measures.final_runs`."""
+        """The fact rows at the last stage of their product's route."""
         return measures.final_runs(self.fact, self.products)
 
     @cached_property
     def lead_times(self) -> DataFrame:
-        """See `measures.batch_lead_time`."""
-        return measures.batch_lead_time(self.fact, self.products)
+        """The days from blending to the final stage, for every batch that has both dates."""
+        return self._keep(measures.batch_lead_time(self.fact, self.products))
 
     @cached_property
     def losses(self) -> DataFrame:
-        """See `measures.batch_stage_loss`."""
-        return measures.batch_stage_loss(self.fact, self.job_orders)
+        """The units lost at each stage, for every batch that has a yield."""
+        return self._keep(measures.batch_stage_loss(self.fact, self.job_orders))
 
     @cached_property
     def batches(self) -> DataFrame:
-        """See `measures.batch_outcomes`."""
+        """Every job order with its product, its stages side by side, its losses and its final result."""
         return measures.batch_outcomes(self.fact, self.job_orders, self.products)

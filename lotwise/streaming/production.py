@@ -48,7 +48,7 @@ def yield_alerts(
     )
     total, count = F.col("total"), F.col("batch_count")
     return totals.select(
-        *("scope", month_text(F.col("month_id")).alias("month"), "machine_name", count),
+        *("scope", month_text("month_id").alias("month"), "machine_name", count),
         (total.cast("double") / count).alias("avg_yield"),
         (total < count * threshold).alias("alert"),
     )
@@ -60,14 +60,15 @@ def batch_clocks(fact: DataFrame, products: DataFrame, reporting_day: date, days
     `status` is 'late' or 'overdue' beyond `days`, and null within them. A batch's rows may arrive in any order:
     its state is its product and one date per stage, which is smaller than a stream-stream join's and never expires.
     """
-    stage_dates = (at_stage(stage, F.col("date_id")).alias(f"{stage}_date_id") for stage in plant.YIELD_STAGES)
+    stage_dates = (at_stage(stage, "date_id").alias(f"{stage}_date_id") for stage in plant.YIELD_STAGES)
     batches = (
         dated_runs(fact.filter(F.col("stage").isin(*plant.YIELD_STAGES)))
         .groupBy("jo_id")
-        .agg(at_stage(plant.DRY_BLENDING, F.col("product_id")).alias("product_id"), *stage_dates)
-        .join(products.select("product_id", "dosage_form"), "product_id")
+        .agg(at_stage(plant.DRY_BLENDING, "product_id").alias("product_id"), *stage_dates)
+        .join(products.select("product_id", "dosage_form", "final_stage"), "product_id")
+        .withColumn("final_date_id", at_final_stage("date_id"))
     )
-    start, end = day_of(F.col("dry_blending_date_id")), day_of(at_final_stage(F.col("dosage_form"), "date_id"))
+    start, end = day_of("dry_blending_date_id"), day_of("final_date_id")
     elapsed = F.datediff(F.coalesce("end_date", F.lit(reporting_day)), "start_date")
     status = F.when(elapsed <= days, None).when(F.col("end_date").isNull(), "overdue").otherwise("late")
     clocks = batches.select("jo_id", "dosage_form", start.alias("start_date"), end.alias("end_date"))

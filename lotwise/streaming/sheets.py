@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotwise.operators import quality
+from lotwise.operators import rules
 from lotwise.operators.cleaning import flag_overages, parse_cells
 from lotwise.operators.dedupe import keep_last
 from lotwise.schemas import BATCH_SHEET, DATE_COLUMNS, DAY, LONG, TEXT, Table, schema_of
@@ -24,6 +24,7 @@ LATEST_JOB_ORDERS = Table(
     ),
     key=("jo_number",),
 )
+ENTRY_COLUMNS = tuple(name for name in LATEST_JOB_ORDERS.schema.names if name != "entries")
 SHEET_QUALITY = Table(
     "sheet_quality",
     schema_of(received_date=DAY, rows_received=LONG, missing_required=LONG, breaking_rules=LONG, overage_rows=LONG),
@@ -33,8 +34,7 @@ SHEET_QUALITY = Table(
 
 def latest_job_orders(sheet: DataFrame) -> DataFrame:
     """Each job order's last entry in sheet order, and its number of `entries`. The state is one row per job order."""
-    shown = [name for name in LATEST_JOB_ORDERS.schema.names if name != "entries"]
-    entries = sheet.select(*shown).filter(F.col("jo_number").isNotNull())
+    entries = sheet.select(*ENTRY_COLUMNS).filter(F.col("jo_number").isNotNull())
     return keep_last(parse_cells(entries), LATEST_JOB_ORDERS.key, count_as="entries")
 
 
@@ -45,8 +45,8 @@ def sheet_quality(sheet: DataFrame) -> DataFrame:
         .groupBy(F.col("received_at").cast("date").alias("received_date"))
         .agg(
             F.count("*").alias("rows_received"),
-            F.count_if(quality.breaks(quality.required_rules())).alias("missing_required"),
-            F.count_if(quality.breaks(quality.sheet_rules())).alias("breaking_rules"),
+            F.count_if(rules.breaks(rules.REQUIRED)).alias("missing_required"),
+            F.count_if(rules.breaks(rules.SHEET_VALUES)).alias("breaking_rules"),
             F.count_if(F.col("compounding_overage") | F.col("encapsulation_overage")).alias("overage_rows"),
         )
     )

@@ -1,32 +1,16 @@
 """Keeping the warehouse current by loading workbooks as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotwise.operators.merge import merge_rows
-from lotwise.plans.load import load_workbook_files
-from lotwise.schemas import LINEAGE, LONG, TEXT, Table, schema_of
-from lotwise.sources.snapshots import Draft
-from lotwise.sources.tables import CleaningLists
+from lotwise.operators.cleaning import CleaningLists
+from lotwise.plans.load import load_delivery
+from lotwise.sources.records import workbook_delivery
+from lotwise.sources.scratch import Scratch
 from lotwise.sources.warehouse import open_warehouse
 from lotwise.sources.workbooks import stream_workbook_files
 from lotwise.streaming.sink import start_stream
 
-# The sheet row from which the stream last loaded each job order. It is published together with the fact.
-LOADED_ENTRIES = Table(
-    "loaded_entries", schema_of(jo_number=TEXT, source_file=TEXT, source_row=LONG), key=("jo_number",)
-)
-
-
-def _unless_superseded(draft: Draft, entries: DataFrame) -> DataFrame:
-    """Hold back the entries of job orders that were loaded from a later row, and note the others as loaded."""
-    compared = merge_rows(draft.read(LOADED_ENTRIES), entries, LOADED_ENTRIES.key, update=LINEAGE)
-    loaded_from = F.struct(*(F.col(f"previous.{name}") for name in LINEAGE))
-    winners = compared.filter(F.col("previous").isNull() | (F.struct(*LINEAGE) > loaded_from))
-    noted = draft.upsert(LOADED_ENTRIES, winners.drop("previous"))
-    return entries.join(noted.rows, "jo_number", "left_semi")
-
 
 def watch_workbooks(
     spark: SparkSession, inbox: str, location: str, lists: CleaningLists, interval: str | None = None
@@ -39,6 +23,7 @@ def watch_workbooks(
     open_warehouse(spark, location)
 
     def load(files: DataFrame) -> None:
-        load_workbook_files(open_warehouse(spark, location), files, lists, admit=_unless_superseded)
+        with Scratch(spark) as scratch:
+            load_delivery(open_warehouse(spark, location), workbook_delivery(files, scratch), lists, keep_later=True)
 
     return start_stream(stream_workbook_files(spark, inbox), load, f"{location}/_streams/workbooks", interval)
