@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -31,3 +31,20 @@ def absolute_errors(predictions: DataFrame, actual: str, predicted: str, baselin
         F.avg(F.abs(outcome - F.col(baseline))).alias("baseline_mean_absolute_error"),
     )
     return errors.first().asDict()
+
+
+def area_under_roc(predictions: DataFrame, outcome: str, risk: str) -> dict[str, float | None]:
+    """The chance that a row whose outcome is true has a higher risk than one whose outcome is false.
+
+    Risks are compared to four places, ties counting half, so the ranking is over at most 10,001 bins.
+    """
+    bins = predictions.groupBy(F.rint(F.col(risk) * 10_000).alias("bin")).agg(
+        F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
+    )
+    outranked = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
+    positives, negatives = F.sum("positives"), F.sum("negatives")
+    scores = bins.withColumn("pairs_won", outranked * F.col("positives")).agg(
+        F.coalesce(positives + negatives, F.lit(0)).alias("rows"),
+        F.try_divide(F.sum("pairs_won"), positives.cast("double") * negatives).alias("area_under_roc"),
+    )
+    return scores.first().asDict()

@@ -4,13 +4,12 @@ import math
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import plant
 from lotwise.forecasting.effects import fit_effects
-from lotwise.forecasting.evaluation import Forecast, scored
+from lotwise.forecasting.evaluation import Forecast, area_under_roc, scored
 from lotwise.functions.dates import day_of
 from lotwise.functions.routes import at_stage
 from lotwise.operators.measures import dated_runs
@@ -47,13 +46,6 @@ def _final_runs(star: Star, cutoff: date) -> DataFrame:
     )
 
 
-def _area_under_roc(predictions: DataFrame) -> dict[str, float | None]:
-    known = predictions.dropna(subset="is_low").withColumn("label", F.col("is_low").cast("double"))
-    rows, low = known.agg(F.count("*"), F.count_if("is_low")).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
-    return {"rows": rows, "low_rows": low, "area_under_roc": evaluator.evaluate(known) if 0 < low < rows else None}
-
-
 def predict_low_yield(star: Star, cutoff: date = plant.FORECAST_FROM, threshold: Decimal = plant.LOW_YIELD) -> Forecast:
     """Learn from the final runs before `cutoff`, and give each later one its `risk` of a yield below the threshold.
 
@@ -75,4 +67,4 @@ def predict_low_yield(star: Star, cutoff: date = plant.FORECAST_FROM, threshold:
             (1 / (1 + F.exp(F.col("prediction") / scale))).alias("risk"),
         )
     )
-    return scored("low yield", predictions, _area_under_roc(predictions))
+    return scored("low yield", predictions, area_under_roc(predictions, "is_low", "risk"))

@@ -1,6 +1,6 @@
 """The warehouse's constraints. Files enforce none, so each is a SQL condition that finds its offenders."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -35,10 +35,14 @@ def breaks(rules: Iterable[Rule]) -> Column:
     return F.expr(f"coalesce({' OR '.join(rule.broken for rule in rules)}, false)")
 
 
-def describe(rules: Iterable[Rule]) -> Column:
-    """The broken rules in words, such as 'dosage_form: enum; batch_size: range'; null if none is."""
+def describe(rules: Sequence[Rule]) -> Column:
+    """The broken rules in words, such as 'dosage_form: enum; batch_size: range'; null if none is.
+
+    Only failing rows pay for the wording. `array_compact` also ends the generated method around it, which with
+    all the rules inlined would be too long for the JVM to compile, and twice as slow.
+    """
     words = ", ".join(f"if({rule.broken}, '{rule.column}: {rule.name}', NULL)" for rule in rules)
-    return F.expr(f"nullif(concat_ws('; ', {words}), '')")
+    return F.when(breaks(rules), F.expr(f"array_join(array_compact(array({words})), '; ')"))
 
 
 def _present(*columns: str) -> list[Rule]:

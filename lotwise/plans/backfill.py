@@ -17,6 +17,7 @@ from lotwise.plans.load import log_progress, write_records
 from lotwise.plans.setup import create_warehouse
 from lotwise.schemas import BATCH_KEY, LINEAGE, RAW_ROWS, STATUS_COLUMNS
 from lotwise.session import run_together
+from lotwise.sources.records import Delivery
 from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Draft, Snapshot
 from lotwise.sources.tables import write_table
@@ -28,7 +29,7 @@ class IntegrityError(RuntimeError):
 
 
 class Backfill(NamedTuple):
-    """The new warehouse, and the quarantined rows with their lineage and `reason`."""
+    """The new warehouse, and the quarantined rows and unreadable files with their lineage and `reason`."""
 
     warehouse: Snapshot
     quarantine: DataFrame
@@ -64,12 +65,12 @@ def require_intact_keys(draft: Draft) -> None:
         raise IntegrityError("; ".join(f"{name} fails {count} times" for name, count in zip(checks, failures) if count))
 
 
-def backfill(sheet: DataFrame, location: str, lists: CleaningLists) -> Backfill:
+def backfill(delivery: Delivery, location: str, lists: CleaningLists) -> Backfill:
     """Load all sheet rows as one input into the warehouse at `location`, which is created if need be."""
-    spark = sheet.sparkSession
+    spark = delivery.rows.sparkSession
     draft = create_warehouse(spark, location).begin()
     with Scratch(spark) as scratch:
-        screened = scratch.keep(screen_records(sheet, lists, scratch))
+        screened = scratch.keep(screen_records(delivery.rows, lists, scratch))
         records = screened.filter("reason IS NULL").drop("reason")
 
         def write_tables() -> None:
@@ -77,7 +78,7 @@ def backfill(sheet: DataFrame, location: str, lists: CleaningLists) -> Backfill:
                 log_progress(upserted)
 
         def write_quarantine() -> DataFrame:
-            return write_table(quarantined(screened), draft.report_path("quarantine"))
+            return write_table(delivery.with_unreadable(quarantined(screened)), draft.report_path("quarantine"))
 
         _, quarantine = run_together(spark, [write_tables, write_quarantine])
     require_intact_keys(draft)

@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotwise.operators import gate
 from lotwise.operators.cleaning import CleaningLists
@@ -17,12 +16,13 @@ from lotwise.operators.dimensions import machine_members
 from lotwise.operators.merge import ACTIONS
 from lotwise.plans import upserts
 from lotwise.plans.upserts import Upserted
+from lotwise.plans.validate import verdicts
 from lotwise.schemas import LOAD_LOG, LONG, TEXT, schema_of
 from lotwise.session import run_together
 from lotwise.sources.records import Delivery, read_delivery
 from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Draft, Snapshot
-from lotwise.sources.tables import summary_table, write_table
+from lotwise.sources.tables import small_table, write_table
 from lotwise.sources.warehouse import open_warehouse
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ class LoadResult:
         """Per table: the rows processed, and how many of them were inserted, updated and unchanged."""
         counts = {name: [each.counts[action] for action in ACTIONS] for name, each in self.tables.items()}
         schema = schema_of(table_name=TEXT, rows_processed=LONG, **dict.fromkeys(ACTIONS, LONG))
-        return summary_table(self.warehouse.spark, ((name, sum(row), *row) for name, row in counts.items()), schema)
+        return small_table(self.warehouse.spark, ((name, sum(row), *row) for name, row in counts.items()), schema)
 
 
 def log_progress(upserted: Upserted) -> None:
@@ -81,7 +81,7 @@ def load_delivery(
     draft, tables = warehouse.begin(), {}
     with Scratch(draft.spark) as scratch:
         checked = scratch.keep(gate.check_records(delivery.rows, lists, scratch))
-        files = draft.upsert(LOAD_LOG, delivery.with_unreadable(gate.file_verdicts(checked)))
+        files = draft.upsert(LOAD_LOG, verdicts(delivery, checked))
         records = gate.accepted_records(checked, files)
 
         def write_tables() -> None:
@@ -93,7 +93,7 @@ def load_delivery(
         def write_findings() -> DataFrame:
             return write_table(gate.findings(checked), draft.report_path("findings"))
 
-        count_refused = files.filter(~F.col("passed")).count
+        count_refused = files.filter("NOT passed").count
         _, findings, refused = run_together(draft.spark, [write_tables, write_findings, count_refused])
     if refused:
         log.warning("%d files were refused; see %s and %s", refused, LOAD_LOG.name, draft.report_path("findings"))

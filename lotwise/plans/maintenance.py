@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.operators import rules
 from lotwise.operators.cleaning import correct_generic_names, flag_overages, parse_cells, uppercase_text
 from lotwise.operators.dimensions import machine_members
 from lotwise.operators.quality import loadable_rows
@@ -31,7 +32,15 @@ def _publish(warehouse: Snapshot, job: Callable[[Draft], Upserted]) -> Change:
 
 
 def add_targets(warehouse: Snapshot, versions: DataFrame) -> Change:
-    """Add the target versions whose stage, form and effective date aren't stored. History is never rewritten."""
+    """Add the target versions whose stage, form and effective date aren't stored. History is never rewritten.
+
+    Raises ValueError, and adds nothing, if a version breaks a rule of the table or is offered twice.
+    """
+    offers = versions.groupBy(*TARGETS.key).agg(
+        F.count("*").alias("count"), F.max(rules.describe(rules.STORED_VALUES[TARGETS.name])).alias("broken")
+    )
+    if faulty := offers.filter("count > 1 OR broken IS NOT NULL").first():
+        raise ValueError(f"target for {faulty.stage} of {faulty.dosage_form}: {faulty.broken or 'offered twice'}")
     return _publish(warehouse, lambda draft: upserts.rewrite(draft, TARGETS, versions))
 
 

@@ -11,7 +11,7 @@ from lotwise.schemas import INT, LONG, TEXT, Table, schema_of
 from lotwise.session import run_together
 from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Snapshot
-from lotwise.sources.tables import summary_table
+from lotwise.sources.tables import small_table
 from lotwise.sources.warehouse import open_star
 from lotwise.star import Star
 
@@ -68,7 +68,7 @@ def publish_reports(
     published = run_together(spark, (partial(run_module, module) for module in sorted(set(modules))))
     draft.commit()
     listing = (row for module in published for row in module)
-    return summary_table(spark, listing, schema_of(report=TEXT, module=INT, row_count=LONG))
+    return small_table(spark, listing, schema_of(report=TEXT, module=INT, row_count=LONG))
 
 
 def read_report(spark: SparkSession, destination: str, name: str) -> DataFrame:

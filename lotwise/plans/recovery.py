@@ -13,7 +13,7 @@ from lotwise.schemas import LOADED_TABLES, LONG, TEXT, Table, schema_of
 from lotwise.session import run_together
 from lotwise.sources.records import Delivery
 from lotwise.sources.snapshots import Snapshot
-from lotwise.sources.tables import summary_table
+from lotwise.sources.tables import small_table
 from lotwise.sources.warehouse import open_warehouse
 
 
@@ -58,4 +58,4 @@ def rehearse_restart(delivery: Delivery, location: str, lists: CleaningLists) ->
             load_delivery(states[-1], delivery, lists, progress=progress)
         states.append(open_warehouse(spark, location))
     histories = run_together(spark, (partial(_history, table, states) for table in LOADED_TABLES))
-    return summary_table(spark, (row for history in histories for row in history), _REPORT)
+    return small_table(spark, (row for history in histories for row in history), _REPORT)

@@ -120,6 +120,7 @@ def upsert_batches(draft: Draft, records: DataFrame, scratch: Scratch, keep_late
     stored, counts = _stored_rows(draft, JOB_ORDERS, records, "jo_number"), Observation()
     merged = merge_offered(stored, offered, JOB_ORDERS.key, [*JOB_ORDER_VALUES, *LINEAGE])
     if keep_later:
+        # Null lineage sorts first, so new job orders and those taken over from elsewhere pass.
         merged = merged.filter("(source_file, source_row) >= (previous.source_file, previous.source_row)")
     entries = keep_numbered(_with_ids(draft, JOB_ORDERS, _counted(merged.drop("previous"), counts)), scratch)
 

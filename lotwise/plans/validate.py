@@ -21,11 +21,16 @@ class GateReport(NamedTuple):
     refused_files: int
 
 
+def verdicts(delivery: Delivery, checked: DataFrame) -> DataFrame:
+    """The gate's verdict on each readable file of the delivery, and a refusal for each of the others."""
+    return delivery.with_unreadable(gate.file_verdicts(checked)).fillna({"passed": False})
+
+
 def validate_delivery(delivery: Delivery, lists: CleaningLists) -> GateReport:
     """Clean and check every file as a load would, without touching a warehouse. Warns if any file fails."""
     scratch = Scratch(delivery.rows.sparkSession)
     checked = scratch.keep(gate.check_records(delivery.rows, lists, scratch, with_values=False))
-    files = delivery.with_unreadable(gate.file_verdicts(checked))
+    files = verdicts(delivery, checked)
     refused = files.filter("NOT passed").count()
     if refused:
         log.warning("%d files fail the validation gate", refused)

@@ -3,3 +3,7 @@
 Those that only read the star schema also accept the location of a warehouse. Those that write never touch the
 folder: they work on a trial warehouse under `spark.checkpoint.dir`, which lasts until the application ends.
 """
+
+from lotwise.queries import analytics, batches, reports, sheets, streams, warehouse
+
+MODULES = (sheets, warehouse, batches, reports, analytics, streams)

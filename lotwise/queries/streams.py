@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise import plant
-from lotwise.queries.warehouse import trial_warehouse
+from lotwise.queries.trial import trial_warehouse
 from lotwise.reports.listings import describe_runs
 from lotwise.schemas import BATCH_SHEET, BATCH_WORKBOOKS, JOB_ORDERS, LINEAGE, STATUS_COLUMNS
 from lotwise.sources.scratch import Scratch
@@ -56,6 +56,6 @@ def stream_sla_breaches(
 ) -> DataFrame:
     """The batches that finished late or are overdue on the reporting day, matched from streamed stage rows."""
     star, results = open_star(spark, location), Scratch(spark).path("results")
-    job = partial(production.track_sla_breaches, products=star.products, location=results, reporting_day=reporting_day)
+    job = partial(production.track_sla_breaches, products=star.products, location=results)
     replay_rows(star.fact.select("jo_id", "stage", "product_id", "date_id"), ["jo_id", "stage"], job)
-    return production.standing_breaches(Snapshot.open(spark, results).read(production.SLA_BREACHES))
+    return production.sla_breaches(Snapshot.open(spark, results).read(production.SLA_WATCHLIST), reporting_day)

@@ -1,6 +1,5 @@
 """Building, loading, maintaining and auditing the warehouse."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,10 @@ from lotwise.operators.targets import standard_targets
 from lotwise.plans import backfill, maintenance, setup
 from lotwise.plans.load import LoadResult, load_batches
 from lotwise.plans.recovery import rehearse_restart
+from lotwise.queries.trial import trial_warehouse
 from lotwise.reports.listings import describe_runs
 from lotwise.reports.loss import estimated_loss_by_stage
-from lotwise.schemas import BATCH_SHEET, CALENDAR, FACT, JOB_ORDERS, MACHINES, PRODUCTS, TARGETS, Table
+from lotwise.schemas import BATCH_SHEET, CALENDAR, FACT, JOB_ORDERS, MACHINES, PRODUCTS, TARGETS
 from lotwise.sources.records import Delivery
 from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Snapshot
@@ -46,11 +46,6 @@ ORDER BY sort_order
 _IS_NEW = f"action <=> '{INSERTED}' AS is_new"
 
 
-def trial_warehouse(spark: SparkSession, folder: str, tables: Sequence[Table] = setup.STORED_TABLES) -> Snapshot:
-    """A new warehouse that starts from the folder's stored `tables` and leaves them as they are."""
-    return setup.create_warehouse(spark, Scratch(spark).path("warehouse"), take_over=folder, tables=tables)
-
-
 def _sheet_and_corrections(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, BATCH_SHEET), read_table(spark, folder, schemas.GENERIC_CORRECTIONS)
 
@@ -62,7 +57,7 @@ def _load_sheets(spark: SparkSession, folder: str) -> LoadResult:
 
 def _backfilled_star(spark: SparkSession, folder: str) -> Star:
     sheet, lists = read_table(spark, folder, BATCH_SHEET), read_cleaning_lists(spark, folder)
-    return Star(backfill.backfill(sheet, Scratch(spark).path("warehouse"), lists).warehouse.read)
+    return Star(backfill.backfill(Delivery(sheet), Scratch(spark).path("warehouse"), lists).warehouse.read)
 
 
 def _with_fact_rows(dimension: DataFrame, fact: DataFrame, id_column: str) -> DataFrame:

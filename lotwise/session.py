@@ -1,34 +1,62 @@
 """Starting a Spark session for the library's jobs, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
 _MAX_CONCURRENT_JOBS = 8
 
-_SETTINGS = {
+# Settings that must be there when the session starts.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column expression makes building the wide sheet plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Settings that make the jobs faster on large tables. No result depends on them.
+_PREFERRED_SETTINGS = {
     # No join in the library forces a broadcast. Spark broadcasts a side once it has measured it as small,
     # and otherwise splits the partitions of hot keys, even where that costs a further shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins of the fact with the job orders skip their sorts if every partition is measured to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load with too many job orders to broadcast still thins out the stored fact with a Bloom filter of them.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    # The fact's five stage folders are written side by side, without sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
+def _set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply the settings that the user has not chosen a value for, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the library's preferred settings. Without `master`, spark-submit's choice stands."""
-    builder = SparkSession.builder.appName("lotwise").config(map=_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with the library's preferred settings, wherever `settings` and spark-submit leave them open."""
+    builder = SparkSession.builder.appName("lotwise").config(map=_START_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_defaults(spark, _PREFERRED_SETTINGS)
+    return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the user has not chosen a value for."""
+    applied = _set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together[Result](spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that a small one never leaves the cluster idle.
 
     Returns their results in order. All actions have ended by the time the first failure is raised.

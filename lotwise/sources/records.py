@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotwise.schemas import RAW_ROWS
 from lotwise.sources.exports import read_exports
@@ -20,11 +19,9 @@ class Delivery(NamedTuple):
     rows: DataFrame
     unreadable: DataFrame | None = None
 
-    def with_unreadable(self, verdicts: DataFrame) -> DataFrame:
-        """The gate's verdicts on the readable files, and a refusal for each of the others."""
-        if self.unreadable is None:
-            return verdicts
-        return verdicts.unionByName(self.unreadable.withColumn("passed", F.lit(False)), allowMissingColumns=True)
+    def with_unreadable(self, report: DataFrame) -> DataFrame:
+        """A report with `source_file` and `reason` among its columns, and a further row for each unreadable file."""
+        return report if self.unreadable is None else report.unionByName(self.unreadable, allowMissingColumns=True)
 
 
 def workbook_delivery(files: DataFrame, scratch: Scratch) -> Delivery:

@@ -1,11 +1,14 @@
 """Folders of batch-record workbooks. Spark spreads the files over tasks, and each task decodes its own."""
 
+import uuid
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lotwise.schemas import RAW_ROWS, SHEET_HEADERS, TEXT, schema_of
 from lotwise.sources.files import SharedPath
@@ -13,57 +16,58 @@ from lotwise.sources.xlsx import Workbook
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _DECODED_SCHEMA = schema_of(**{field.name: field.dataType for field in RAW_ROWS.schema}, problem=TEXT)
+_ROWS_PER_BATCH = 5_000
+# Spark puts at most 32 small files in a split, which take less time to decode than a task takes to start and write.
+_SPLITS_PER_TASK = 16
+_MIN_TASKS_PER_CORE = 3
 
 # Names that a file listing would hide or misread. They land percent-encoded, behind a marker.
 _ENCODED = "%%"
 _UNSAFE_NAME = rf"\A(?:[._]|{_ENCODED}|\z)|[^ -~]|[/\\:*?\[\]{{}}]|\._COPYING_\z"
 
 
-def _named_files(files: DataFrame) -> DataFrame:
+def workbook_files(reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    """`source_file` and `file_bytes` of the files that a reader points at. A workbook is known by its file name."""
     name = F.substring_index("path", "/", -1)
     decoded = F.when(name.startswith(_ENCODED), F.try_url_decode(F.substr(name, F.lit(len(_ENCODED) + 1))))
+    files = reader.load(format="binaryFile", schema=_FILE_SCHEMA)
     return files.select(F.coalesce(decoded, name).alias("source_file"), F.col("content").alias("file_bytes"))
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`source_file` and `file_bytes` of every file below the folder. A workbook is known by its file name."""
+    """The `workbook_files` anywhere below a folder."""
     SharedPath(spark, folder).require("workbook folder")
-    return _named_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+    return workbook_files(spark.read.options(path=folder, recursiveFileLookup=True))
 
 
-def stream_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_workbook_files`, as a stream of the files that appear. Move files in only when complete."""
-    SharedPath(spark, folder).require("workbook folder")
-    return _named_files(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True))
-
-
-def _sheet_rows(content: bytes) -> dict[str, list]:
-    """The records of one workbook, column by column. The file format bounds a tab to 1,048,576 rows."""
-    position, records = {}, []
+def _records(content: bytes) -> Iterator[tuple]:
+    """The row number and the 26 cells of each row below the headers that has any of them."""
+    columns = []
     for number, texts in Workbook(content).rows():
         if number == 1:
             leftmost = {header: column for column, header in sorted(texts.items(), reverse=True)}
-            position = {name: leftmost[header] for name, header in SHEET_HEADERS.items() if header in leftmost}
-        elif not texts.keys().isdisjoint(position.values()):
-            records.append((number, texts))
-    cells = {name: [texts.get(column) for _, texts in records] for name, column in position.items()}
-    return {"source_row": [number for number, _ in records], **cells}
+            columns = [leftmost.get(header) for header in SHEET_HEADERS.values()]
+        elif any(cells := [texts.get(column) for column in columns]):
+            yield number, *cells
+
+
+def _file_rows(name: str, content: bytes) -> list[tuple]:
+    """All rows of a file or else its problem, never some of each. The format bounds a tab to 1,048,576 rows."""
+    # Damage surfaces as almost any error of zipfile, zlib or the XML parser, and none may stop the job.
+    try:
+        return [(name, *record, None) for record in _records(content)]
+    except MemoryError:
+        raise
+    except Exception as damage:
+        return [(name, None, *(None for _ in SHEET_HEADERS), f"{type(damage).__name__}: {damage}")]
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema((name, pa.int64() if name == "source_row" else pa.string()) for name in _DECODED_SCHEMA.names)
-    for batch in batches:
-        for name, content in zip(batch["source_file"], batch["file_bytes"]):
-            # Damage surfaces as almost any error of zipfile, zlib or the XML parser, and none may stop the job.
-            try:
-                columns = _sheet_rows(content.as_py())
-            except MemoryError:
-                raise
-            except Exception as damage:
-                columns = {"source_row": [None], "problem": [f"{type(damage).__name__}: {damage}"]}
-            count = len(columns["source_row"])
-            blank = dict.fromkeys(schema.names, [None] * count)
-            yield pa.RecordBatch.from_pydict(blank | columns | {"source_file": [name.as_py()] * count}, schema)
+    files = (file for batch in batches for file in zip(batch["source_file"], batch["file_bytes"]))
+    rows = (row for name, content in files for row in _file_rows(name.as_py(), content.as_py()))
+    for chunk in batched(rows, _ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_arrays(list(zip(*chunk)), schema=schema)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -74,7 +78,9 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     An unreadable file gives a single row that has only its `problem`. Keep the result, then split it with
     `readable_rows` and `unreadable_files`, so that every file is decoded once.
     """
-    return files.select("source_file", "file_bytes").mapInArrow(_decode, _DECODED_SCHEMA)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores * _MIN_TASKS_PER_CORE, files.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    return files.select("source_file", "file_bytes").coalesce(tasks).mapInArrow(_decode, _DECODED_SCHEMA)
 
 
 def readable_rows(decoded: DataFrame) -> DataFrame:
@@ -103,7 +109,8 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 def land_workbooks(archive: DataFrame, folder: str) -> int:
     """Write the `file_bytes` of a workbook archive out as files named `source_file`; returns how many.
 
-    The tasks write the files themselves. A retried task writes the same bytes to the same names.
+    The tasks write the files themselves, each under a hidden name first, so that no reader sees half a file.
+    A retried task writes the same bytes to the same names.
     """
     target = SharedPath(archive.sparkSession, folder)
     target.make_folder()
@@ -111,10 +118,12 @@ def land_workbooks(archive: DataFrame, folder: str) -> int:
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _open_folder(uri)
+        pending = f"{path}/.{uuid.uuid4().hex}"
         for batch in batches:
             for file_name, content in zip(batch["file_name"], batch["file_bytes"]):
-                with system.open_output_stream(f"{path}/{file_name}", compression=None) as file:
+                with system.open_output_stream(pending) as file:
                     file.write(content.as_py())
+                system.move(pending, f"{path}/{file_name}")
             yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
 
     files = archive.select(_landing_name(F.col("source_file")).alias("file_name"), "file_bytes")

@@ -7,6 +7,8 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import cache
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -17,9 +19,9 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _SECONDS_PER_DAY = 86_400
 
 
-def _column_number(cell_name: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in cell_name.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
@@ -35,7 +37,7 @@ class Workbook:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         book_name = self._links("")["officeDocument"]
         book, links = self._parse(book_name), self._links(book_name)
-        self._namespace = book.tag.removesuffix("workbook")
+        self._tags = {name: book.tag.removesuffix("workbook") + name for name in ("row", "c", "v", "is", "r", "t")}
         first_tab = book.find("{*}sheets/{*}sheet")
         self._tab_name = links[next(value for name, value in first_tab.items() if name.endswith("}id"))]
         from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
@@ -46,7 +48,8 @@ class Workbook:
 
     def rows(self) -> Iterator[tuple[int, dict[int, str]]]:
         """Each stored row's number, with the text of its non-empty cells by column number."""
-        row_tag, cell_tag, row_number = f"{self._namespace}row", f"{self._namespace}c", 0
+        row_tag, cell_tag, row_number = self._tags["row"], self._tags["c"], 0
+        column_number = cache(_column_number)
         with self._archive.open(self._tab_name) as tab:
             for _, element in ElementTree.iterparse(tab):
                 if element.tag != row_tag:
@@ -54,7 +57,7 @@ class Workbook:
                 row_number = int(element.get("r", row_number + 1))
                 texts, column = {}, 0
                 for cell in element.findall(cell_tag):
-                    column = _column_number(cell.get("r", "")) or column + 1
+                    column = column_number(cell.get("r", "").rstrip(digits)) or column + 1
                     if text := self._cell_text(cell):
                         texts[column] = text
                 element.clear()
@@ -63,8 +66,8 @@ class Workbook:
     def _cell_text(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(self._string, cell.findall(f"{self._namespace}is")))
-        stored = cell.findtext(f"{self._namespace}v")
+            return "".join(map(self._string, cell.findall(self._tags["is"])))
+        stored = cell.findtext(self._tags["v"])
         if not stored or kind == "e":
             return None
         if kind == "s":
@@ -87,8 +90,10 @@ class Workbook:
 
     def _string(self, item: Element) -> str:
         """Plain text or formatted runs, without the phonetic hints."""
-        pieces = [item, *item.findall(f"{self._namespace}r")]
-        return _unescape("".join(piece.findtext(f"{self._namespace}t", "") for piece in pieces))
+        text = item.findtext(self._tags["t"], "")
+        for run in item.findall(self._tags["r"]):
+            text += run.findtext(self._tags["t"], "")
+        return _unescape(text)
 
     def _find_date_styles(self, part_name: str) -> set[str]:
         styles = self._parse(part_name)

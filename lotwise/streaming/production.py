@@ -11,21 +11,21 @@ from lotwise import plant
 from lotwise.functions.dates import day_of, month_text
 from lotwise.functions.ratios import yield_sum
 from lotwise.functions.routes import at_final_stage, at_stage
-from lotwise.operators.measures import dated_runs, weighed_runs
-from lotwise.schemas import DAY, DOUBLE, FACT, FLAG, INT, LONG, TEXT, Table, schema_of
-from lotwise.streaming.sink import keep_current, read_deliveries
+from lotwise.operators.measures import dated_runs, runs_at, weighed_runs
+from lotwise.schemas import DAY, DOUBLE, FACT, FLAG, LONG, TEXT, Table, schema_of
+from lotwise.streaming.sink import CATCH_UP, Pace, keep_current, read_deliveries
 
 INSPECTION_YIELD = Decimal("0.965")
-WITHDRAWN = "withdrawn"
 
 YIELD_ALERTS = Table(
     "yield_alerts",
     schema_of(scope=TEXT, month=TEXT, machine_name=TEXT, batch_count=LONG, avg_yield=DOUBLE, alert=FLAG),
     key=("scope", "month", "machine_name"),
 )
-SLA_BREACHES = Table(
-    "sla_breaches",
-    schema_of(jo_id=LONG, dosage_form=TEXT, start_date=DAY, end_date=DAY, elapsed_days=INT, status=TEXT),
+# The batches that are unfinished or finished late. An entry is withdrawn by setting `is_on_time`.
+SLA_WATCHLIST = Table(
+    "sla_watchlist",
+    schema_of(jo_id=LONG, dosage_form=TEXT, start_date=DAY, end_date=DAY, is_on_time=FLAG),
     key=("jo_id",),
 )
 
@@ -34,7 +34,7 @@ def yield_alerts(
     fact: DataFrame, machines: DataFrame, stage: str = plant.ENCAPSULATION, threshold: Decimal = INSPECTION_YIELD
 ) -> DataFrame:
     """A stage's monthly mean yield, overall and per machine, with an `alert` where it is below the threshold."""
-    runs = dated_runs(weighed_runs(fact).filter(F.col("stage") == stage))
+    runs = dated_runs(weighed_runs(runs_at(fact, stage)))
     scopes = F.array(
         F.struct(F.lit("month").alias("scope"), F.lit("ALL").alias("machine_name")),
         F.struct(F.lit("machine").alias("scope"), "machine_name"),
@@ -54,48 +54,49 @@ def yield_alerts(
     )
 
 
-def batch_clocks(fact: DataFrame, products: DataFrame, reporting_day: date, days: int = plant.SLA_DAYS) -> DataFrame:
-    """How long each blended batch took, or has taken by the reporting day.
+def batch_spans(fact: DataFrame, products: DataFrame, days: int = plant.SLA_DAYS) -> DataFrame:
+    """When each blended batch started and ended, and whether it `is_on_time`: finished within `days`.
 
-    `status` is 'late' or 'overdue' beyond `days`, and null within them. A batch's rows may arrive in any order:
-    its state is its product and one date per stage, which is smaller than a stream-stream join's and never expires.
+    A batch's rows may arrive in any order. Its state is its product and one date per stage, which is smaller than
+    a stream-stream join's and never expires.
     """
     stage_dates = (at_stage(stage, "date_id").alias(f"{stage}_date_id") for stage in plant.YIELD_STAGES)
     batches = (
-        dated_runs(fact.filter(F.col("stage").isin(*plant.YIELD_STAGES)))
+        dated_runs(runs_at(fact, *plant.YIELD_STAGES))
         .groupBy("jo_id")
         .agg(at_stage(plant.DRY_BLENDING, "product_id").alias("product_id"), *stage_dates)
         .join(products.select("product_id", "dosage_form", "final_stage"), "product_id")
         .withColumn("final_date_id", at_final_stage("date_id"))
     )
     start, end = day_of("dry_blending_date_id"), day_of("final_date_id")
-    elapsed = F.datediff(F.coalesce("end_date", F.lit(reporting_day)), "start_date")
-    status = F.when(elapsed <= days, None).when(F.col("end_date").isNull(), "overdue").otherwise("late")
-    clocks = batches.select("jo_id", "dosage_form", start.alias("start_date"), end.alias("end_date"))
-    return clocks.withColumns({"elapsed_days": elapsed, "status": status})
+    on_time = F.coalesce(F.datediff(end, start) <= days, F.lit(False)).alias("is_on_time")
+    return batches.select("jo_id", "dosage_form", start.alias("start_date"), end.alias("end_date"), on_time)
+
 
+def _watchlist_changes(spans: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The late and unfinished batches, and the withdrawal of listed ones that have now finished in time."""
+    listed = watchlist.selectExpr("jo_id", "true AS is_listed")
+    return spans.join(listed, "jo_id", "left").filter("NOT is_on_time OR is_listed").drop("is_listed")
 
-def _breach_changes(clocks: DataFrame, breaches: DataFrame) -> DataFrame:
-    """The batches in breach, and the withdrawal of listed ones that turn out to have finished in time."""
-    listed = breaches.select("jo_id", F.lit(WITHDRAWN).alias("if_in_time"))
-    changes = clocks.join(listed, "jo_id", "left").withColumn("status", F.coalesce("status", "if_in_time"))
-    return changes.filter(F.col("status").isNotNull()).drop("if_in_time")
 
+def sla_breaches(watchlist: DataFrame, reporting_day: date, days: int = plant.SLA_DAYS) -> DataFrame:
+    """The batches of SLA_WATCHLIST that finished 'late', or are unfinished and 'overdue' on the reporting day.
 
-def standing_breaches(breaches: DataFrame) -> DataFrame:
-    """The rows of SLA_BREACHES that have not been withdrawn."""
-    return breaches.filter(F.col("status") != WITHDRAWN)
+    The day is applied on reading, because a batch becomes overdue without any row arriving.
+    """
+    elapsed = F.datediff(F.coalesce("end_date", F.lit(reporting_day)), "start_date")
+    status = F.when(F.isnull("end_date"), "overdue").otherwise("late")
+    standing = watchlist.filter("NOT is_on_time").drop("is_on_time")
+    return standing.withColumns({"elapsed_days": elapsed, "status": status}).filter(elapsed > days)
 
 
-def track_yield_alerts(inbox: str, machines: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+def track_yield_alerts(inbox: str, machines: DataFrame, location: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep YIELD_ALERTS at `location` current as fact rows reach `inbox`, without waiting for a month to close."""
-    alerts = yield_alerts(read_deliveries(machines.sparkSession, inbox, FACT), machines)
-    return keep_current(alerts, YIELD_ALERTS, location, interval)
+    alerts = yield_alerts(read_deliveries(machines.sparkSession, inbox, FACT, pace), machines)
+    return keep_current(alerts, YIELD_ALERTS, location, pace)
 
 
-def track_sla_breaches(
-    inbox: str, products: DataFrame, location: str, reporting_day: date, interval: str | None = None
-) -> StreamingQuery:
-    """Keep SLA_BREACHES at `location` current, as of `reporting_day`, as fact rows reach `inbox`."""
-    clocks = batch_clocks(read_deliveries(products.sparkSession, inbox, FACT), products, reporting_day)
-    return keep_current(clocks, SLA_BREACHES, location, interval, _breach_changes)
+def track_sla_breaches(inbox: str, products: DataFrame, location: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep SLA_WATCHLIST at `location` current as fact rows reach `inbox`. Read it with `sla_breaches`."""
+    spans = batch_spans(read_deliveries(products.sparkSession, inbox, FACT, pace), products)
+    return keep_current(spans, SLA_WATCHLIST, location, pace, large_state=True, select_changes=_watchlist_changes)

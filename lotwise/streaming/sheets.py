@@ -8,7 +8,7 @@ from lotwise.operators import rules
 from lotwise.operators.cleaning import flag_overages, parse_cells
 from lotwise.operators.dedupe import keep_last
 from lotwise.schemas import BATCH_SHEET, DATE_COLUMNS, DAY, LONG, TEXT, Table, schema_of
-from lotwise.streaming.sink import keep_current, read_deliveries
+from lotwise.streaming.sink import CATCH_UP, Pace, keep_current, read_deliveries
 
 LATEST_JOB_ORDERS = Table(
     "latest_job_orders",
@@ -52,12 +52,12 @@ def sheet_quality(sheet: DataFrame) -> DataFrame:
     )
 
 
-def track_latest_job_orders(spark: SparkSession, inbox: str, location: str, interval: str | None = None) -> StreamingQuery:
+def track_latest_job_orders(spark: SparkSession, inbox: str, location: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep LATEST_JOB_ORDERS at `location` current as new, corrected and late sheet rows reach `inbox`."""
-    results = latest_job_orders(read_deliveries(spark, inbox, BATCH_SHEET))
-    return keep_current(results, LATEST_JOB_ORDERS, location, interval)
+    results = latest_job_orders(read_deliveries(spark, inbox, BATCH_SHEET, pace))
+    return keep_current(results, LATEST_JOB_ORDERS, location, pace, large_state=True)
 
 
-def track_sheet_quality(spark: SparkSession, inbox: str, location: str, interval: str | None = None) -> StreamingQuery:
+def track_sheet_quality(spark: SparkSession, inbox: str, location: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep SHEET_QUALITY at `location` current as sheet rows reach `inbox`."""
-    return keep_current(sheet_quality(read_deliveries(spark, inbox, BATCH_SHEET)), SHEET_QUALITY, location, interval)
+    return keep_current(sheet_quality(read_deliveries(spark, inbox, BATCH_SHEET, pace)), SHEET_QUALITY, location, pace)

@@ -1,28 +1,60 @@
-"""Starting a stream that keeps a published table current."""
+"""Starting a stream over a folder of deliveries, and keeping a published table current from it."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lotwise.schemas import Table
+from lotwise.session import default_settings
+from lotwise.sources.files import SharedPath
 from lotwise.sources.snapshots import Snapshot
 
+# State with a row per job order outgrows the executors' heaps. RocksDB keeps it on disk and checkpoints only changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def read_deliveries(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
+
+class Pace(NamedTuple):
+    """How a stream takes in files.
+
+    With an `interval` such as "5 minutes" it runs until it is stopped; without one it ends once it has caught up.
+    `files_per_delivery` works off a backlog in steps of that size.
+    """
+
+    interval: str | None = None
+    files_per_delivery: int | None = None
+
+
+CATCH_UP = Pace()
+
+
+def inbox_reader(spark: SparkSession, inbox: str, pace: Pace) -> DataStreamReader:
+    """A reader of the files that appear below `inbox`. Move files in only when they are complete.
+
+    Spark would skip files last changed over a week before the newest, but late files are often older than that.
+    """
+    SharedPath(spark, inbox).require("inbox")
+    reader = spark.readStream.options(path=inbox, recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", pace.files_per_delivery) if pace.files_per_delivery else reader
+
+
+def read_deliveries(spark: SparkSession, inbox: str, table: Table, pace: Pace) -> DataFrame:
     """The rows of the Parquet files that appear below `inbox`, as a stream with the table's declared schema."""
-    return spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+    return inbox_reader(spark, inbox, pace).load(format="parquet", schema=table.schema)
 
 
-def start_stream(
-    rows: DataFrame, apply: Callable[[DataFrame], object], checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+def start_stream(rows: DataFrame, apply: Callable[[DataFrame], object], checkpoint: str, pace: Pace) -> StreamingQuery:
     """Hand each delivery's new or changed rows to `apply`, resuming from `checkpoint`.
 
-    With an `interval` such as "5 minutes" the stream runs until it is stopped; without one it ends once it has
-    caught up. A delivery that was interrupted comes again, so `apply` must be idempotent.
+    A delivery that was interrupted comes again, so `apply` must be idempotent.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
     return writer.foreachBatch(lambda delivery, _: apply(delivery)).start()
 
@@ -31,13 +63,14 @@ def keep_current(
     results: DataFrame,
     table: Table,
     location: str,
-    interval: str | None = None,
+    pace: Pace,
+    large_state: bool = False,
     select_changes: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """After each delivery, upsert the rows of a streaming aggregate that it changed into `table` at `location`.
 
     The rows are whole results, not increments, so writing a delivery twice does no harm. `select_changes` may
-    choose among them, given the table as it stands.
+    choose among them, given the table as it stands. `large_state` is for aggregates that grow with the data.
     """
     spark = results.sparkSession
 
@@ -46,4 +79,5 @@ def keep_current(
         draft.upsert(table, select_changes(changed, draft.read(table)) if select_changes else changed)
         draft.commit()
 
-    return start_stream(results, upsert, f"{location}/_streams/{table.name}", interval)
+    with default_settings(spark, _STATE_ON_DISK if large_state else {}):
+        return start_stream(results, upsert, f"{location}/_streams/{table.name}", pace)

@@ -8,12 +8,12 @@ from lotwise.plans.load import load_delivery
 from lotwise.sources.records import workbook_delivery
 from lotwise.sources.scratch import Scratch
 from lotwise.sources.warehouse import open_warehouse
-from lotwise.sources.workbooks import stream_workbook_files
-from lotwise.streaming.sink import start_stream
+from lotwise.sources.workbooks import workbook_files
+from lotwise.streaming.sink import CATCH_UP, Pace, inbox_reader, start_stream
 
 
 def watch_workbooks(
-    spark: SparkSession, inbox: str, location: str, lists: CleaningLists, interval: str | None = None
+    spark: SparkSession, inbox: str, location: str, lists: CleaningLists, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Load the workbooks that appear below `inbox` into the warehouse at `location`, one commit per delivery.
 
@@ -26,4 +26,4 @@ def watch_workbooks(
         with Scratch(spark) as scratch:
             load_delivery(open_warehouse(spark, location), workbook_delivery(files, scratch), lists, keep_later=True)
 
-    return start_stream(stream_workbook_files(spark, inbox), load, f"{location}/_streams/workbooks", interval)
+    return start_stream(workbook_files(inbox_reader(spark, inbox, pace)), load, f"{location}/_streams/workbooks", pace)
