@@ -10,7 +10,7 @@ from lotwise import plant
 from lotwise.functions.cells import names_machine
 from lotwise.functions.dates import date_id_of
 from lotwise.operators import rules
-from lotwise.schemas import MACHINE_COLUMNS, MACHINE_ROLES, MACHINES, PRODUCTS
+from lotwise.schemas import MACHINE_COLUMNS, MACHINE_ROLES, PRODUCTS
 
 
 def product_members(records: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def machine_mentions(records: DataFrame, carried: Sequence[str] = ()) -> DataFra
 
 
 def machine_members(records: DataFrame, latest_by: Sequence[str] = ()) -> DataFrame:
-    """The storable machines named by upper-cased records, each with the type and stage of its last role.
+    """The machines named by upper-cased records, each with the type and stage of its last role.
 
     With `latest_by=["source_file"]` only the last file that names a machine decides, as if the files were
     loaded one after the other.
@@ -33,12 +33,11 @@ def machine_members(records: DataFrame, latest_by: Sequence[str] = ()) -> DataFr
     roles = machine_mentions(records, latest_by).groupBy("machine_name", *latest_by).agg(F.max("role").alias("role"))
     if latest_by:
         roles = roles.groupBy("machine_name").agg(F.max_by("role", F.struct(*latest_by)).alias("role"))
-    members = roles.select(
+    return roles.select(
         "machine_name",
         F.get(F.lit([role.machine_type for role in MACHINE_ROLES]), "role").alias("machine_type"),
         F.get(F.lit([role.stage for role in MACHINE_ROLES]), "role").alias("stage"),
     )
-    return members.filter(~rules.breaks(rules.STORED_VALUES[MACHINES.name]))
 
 
 def date_dimension(

@@ -63,7 +63,8 @@ def merge_products(warehouse: Snapshot, sheet: DataFrame, corrections: DataFrame
 
 def merge_machines(warehouse: Snapshot, sheet: DataFrame) -> Change:
     """Upsert every storable machine that the sheet's five machine columns name."""
-    return _publish(warehouse, lambda draft: upserts.upsert_machines(draft, machine_members(uppercase_text(sheet))))
+    members = machine_members(uppercase_text(sheet)).filter(~rules.breaks(rules.STORED_VALUES[MACHINES.name]))
+    return _publish(warehouse, lambda draft: upserts.upsert_machines(draft, members))
 
 
 def merge_job_orders(warehouse: Snapshot, sheet: DataFrame, corrections: DataFrame) -> Change:

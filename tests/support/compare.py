@@ -18,9 +18,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def _sort_key(row: Sequence) -> list:
-    exact = [(value is None, value) for value in row if value is not None and not isinstance(value, float)]
-    return [repr(exact), [value for value in row if isinstance(value, float)]]
+def _sort_key(row: Sequence) -> tuple:
+    """Doubles come last, so that their rounding errors can't change the order of rows that differ otherwise."""
+    exact = [() if value is None else (0 if isinstance(value, float) else value,) for value in row]
+    return exact, [value for value in row if isinstance(value, float)]
 
 
 def _same_value(one: object, other: object) -> bool:
