@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.cells import upper_case
 from lotwise.operators.components import connected_components
+from lotwise.operators.rows import join_null_safe
 from lotwise.sources.scratch import Scratch
 
 
@@ -56,7 +57,8 @@ def cluster_generic_spellings(sheet: DataFrame) -> DataFrame:
     suggestions = members.groupBy("cluster").agg(
         F.min_by(name, F.struct(-F.col("row_count"), name)).alias("suggested_name"), F.count("*").alias("cluster_size")
     )
-    return members.join(suggestions, "cluster").select(name, "row_count", "suggested_name", "cluster_size")
+    advised = join_null_safe(members, suggestions, ["cluster"])
+    return advised.select(name, "row_count", "suggested_name", "cluster_size")
 
 
 def suggest_corrections(clusters: DataFrame, corrections: DataFrame, products: DataFrame) -> DataFrame:

@@ -181,7 +181,7 @@ def _parser() -> ArgumentParser:
         return added
 
     warehouse = _option_group(("warehouse", {"help": "location of the warehouse"}))
-    lists = _option_group(("--lists", {"help": "folder with generic_corrections.parquet and coating_exemptions.parquet"}))
+    lists = _option_group(("--lists", {"help": "folder with the generic_corrections and coating_exemptions tables"}))
     source = _option_group(
         ("source", {"help": "folder of batch records"}), ("--format", {"choices": SOURCE_FORMATS, "default": "xlsx"})
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lotwise import plant
 from lotwise.forecasting.evaluation import Forecast, absolute_errors, scored
 from lotwise.functions.dates import month_start
+from lotwise.functions.ratios import clamp
 from lotwise.operators.measures import blending_runs
 from lotwise.sources.scratch import Scratch
 from lotwise.star import Star
@@ -47,7 +48,8 @@ def _plant_forecast(totals: dict[int, int], months: int) -> list[float]:
     growth = min(max(a_year_later / a_year_earlier, low), high) if a_year_earlier else 1.0
 
     def same_month(month: int) -> list[float]:
-        return [units * growth ** ((month - past) / _YEAR) for past, units in history.items() if (month - past) % _YEAR == 0]
+        earlier = (past for past in history if (month - past) % _YEAR == 0)
+        return [history[past] * growth ** ((month - past) / _YEAR) for past in earlier]
 
     return [fmean(same_month(month) or history.values()) for month in range(months)]
 
@@ -63,44 +65,55 @@ def _centre(value: Column) -> Column:
     return F.try_divide(F.sum(value * F.col("units")), F.sum("units"))
 
 
+def _generic_profiles(history: DataFrame, all_units: int) -> DataFrame:
+    """Per generic: its share of all units, its batches, its recent monthly mean, and its centre along each tilt."""
+    recent = F.when(F.col("offset") >= -_BASELINE_MONTHS, F.col("units")).otherwise(0)
+    return history.groupBy("generic_name").agg(
+        F.try_divide(F.sum("units"), F.lit(all_units)).alias("share"),
+        F.sum("batches").alias("batches"),
+        (F.sum(recent) / _BASELINE_MONTHS).alias("baseline_units"),
+        *(_centre(value).alias(name) for name, value in _tilts().items()),
+    )
+
+
+def _leaning_share(history: DataFrame) -> Column:
+    """On a generic's profile: its expected share of the plant's units in the month `offset`.
+
+    Along each tilt, the slope is one Newton step of a Poisson regression with a normal prior, from how far the
+    generic's centre lies from the plant's. The last term keeps the generic's mean share as it was.
+    """
+    tilts = _tilts()
+    moments = (F.struct(_centre(value), _centre(value * value) - _centre(value) ** 2) for value in tilts.values())
+    leans = []
+    for (name, value), plant_wide in zip(tilts.items(), history.agg(*moments).first()):
+        centre, variance = (moment or 0.0 for moment in plant_wide)
+        slope = clamp((F.col(name) - centre) / (variance + 1 / (F.col("batches") * _TYPICAL_TILT**2)), -1.0, 1.0)
+        leans.append(slope * (value - centre) - slope * slope * variance / 2)
+    return F.least(F.col("share") * F.exp(sum(leans)), F.lit(1.0))
+
+
 def forecast_generic_demand(star: Star, cutoff: date = plant.FORECAST_FROM, months: int = 6) -> Forecast:
     """Learn from the months before that of `cutoff`, and forecast `months` months for each generic seen by then.
 
     The baseline repeats each generic's mean of the last six months.
     """
-    scratch, first_month, tilts = Scratch(star.fact.sparkSession), cutoff.replace(day=1), _tilts()
+    scratch, first_month = Scratch(star.fact.sparkSession), cutoff.replace(day=1)
     demand = scratch.keep(_monthly_demand(star, first_month))
-    history = demand.filter(F.col("offset") < 0)
+    history = demand.filter("offset < 0")
     # One number per month of the calendar.
     totals = dict(history.groupBy("offset").agg(F.sum("units")).collect())
-    plant_wide = history.agg(
-        *(F.struct(_centre(value), _centre(value * value) - _centre(value) ** 2).alias(name) for name, value in tilts.items())
-    ).first()
-
-    def log_lean(name: str) -> Column:
-        """One Newton step of a Poisson regression with a normal prior, normalised to keep the mean share."""
-        centre, variance = (moment or 0.0 for moment in plant_wide[name])
-        slope = (F.col(name) - centre) / (variance + 1 / (F.col("batches") * _TYPICAL_TILT**2))
-        slope = F.greatest(F.least(slope, F.lit(1.0)), F.lit(-1.0))
-        return slope * (tilts[name] - centre) - slope * slope * variance / 2
-
-    recent = F.when(F.col("offset") >= -_BASELINE_MONTHS, F.col("units")).otherwise(0)
-    generics = history.groupBy("generic_name").agg(
-        F.try_divide(F.sum("units"), F.lit(sum(totals.values()))).alias("share"),
-        F.sum("batches").alias("batches"),
-        (F.sum(recent) / _BASELINE_MONTHS).alias("baseline_units"),
-        *(_centre(value).alias(name) for name, value in tilts.items()),
-    )
-    share = F.least(F.col("share") * F.exp(sum(map(log_lean, tilts))), F.lit(1.0))
+    coming_months = F.posexplode(F.lit(_plant_forecast(totals, months))).alias("offset", "plant_units")
     predictions = scratch.keep(
-        generics.select("*", F.posexplode(F.lit(_plant_forecast(totals, months))).alias("offset", "plant_units"))
+        _generic_profiles(history, sum(totals.values()))
+        .select("*", coming_months)
         .join(demand.select("generic_name", "offset", "units"), ["generic_name", "offset"], "left")
         .select(
             "generic_name",
             F.date_format(F.add_months(F.lit(first_month), "offset"), "yyyy-MM").alias("month"),
             F.coalesce("units", F.lit(0)).alias("actual_units"),
-            (share * F.col("plant_units")).alias("forecast_units"),
+            (_leaning_share(history) * F.col("plant_units")).alias("forecast_units"),
             "baseline_units",
         )
     )
-    return scored("demand", predictions, absolute_errors(predictions, "actual_units", "forecast_units", "baseline_units"))
+    errors = absolute_errors(predictions, "actual_units", "forecast_units", "baseline_units")
+    return scored("demand", predictions, errors)

@@ -53,4 +53,5 @@ def forecast_lead_time(star: Star, cutoff: date = plant.FORECAST_FROM) -> Foreca
         )
     )
     predictions = scratch.keep(predictions)
-    return scored("lead time", predictions, absolute_errors(predictions, "actual_days", "predicted_days", "baseline_days"))
+    errors = absolute_errors(predictions, "actual_days", "predicted_days", "baseline_days")
+    return scored("lead time", predictions, errors)

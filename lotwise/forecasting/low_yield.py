@@ -11,8 +11,9 @@ from lotwise import plant
 from lotwise.forecasting.effects import fit_effects
 from lotwise.forecasting.evaluation import Forecast, area_under_roc, scored
 from lotwise.functions.dates import day_of
+from lotwise.functions.ratios import clamp
 from lotwise.functions.routes import at_stage
-from lotwise.operators.measures import dated_runs
+from lotwise.operators.measures import dated_runs, runs_at, weighed_runs
 from lotwise.sources.scratch import Scratch
 from lotwise.star import Star
 
@@ -31,7 +32,7 @@ def _final_runs(star: Star, cutoff: date) -> DataFrame:
         return F.floor(at_stage(stage, "yield_pct") * 100).cast("int")
 
     earlier = (
-        star.fact.filter(F.col("stage").isin(plant.DRY_BLENDING, plant.COMPRESSION) & F.col("yield_pct").isNotNull())
+        weighed_runs(runs_at(star.fact, plant.DRY_BLENDING, plant.COMPRESSION))
         .join(star.products, "product_id")
         .filter("stage <> final_stage")
         .groupBy("jo_id")
@@ -54,7 +55,7 @@ def predict_low_yield(star: Star, cutoff: date = plant.FORECAST_FROM, threshold:
     """
     scratch = Scratch(star.fact.sparkSession)
     runs = scratch.keep(_final_runs(star, cutoff))
-    margin = F.greatest(F.least((F.col("yield_pct") - threshold).cast("double"), F.lit(_MAX_MARGIN)), F.lit(-_MAX_MARGIN))
+    margin = clamp((F.col("yield_pct") - threshold).cast("double"), -_MAX_MARGIN, _MAX_MARGIN)
     training = runs.filter(F.col("is_history") & F.col("yield_pct").isNotNull()).withColumn("margin", margin)
     model = fit_effects(training, "margin", _LAYERS, scratch)
 

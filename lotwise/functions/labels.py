@@ -1,6 +1,6 @@
 """Display labels and sort keys for report tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,15 +14,10 @@ def shorten(name: Column, length: int = 40) -> Column:
 
 
 def millions(units: Column) -> Column:
-    """A count in millions with one place, such as '81.9M'."""
+    """A count in millions with one place, such as '12.5M'."""
     return F.concat(rounded_ratio(units, F.lit(1_000_000), 1).cast("string"), F.lit("M"))
 
 
-def lookup(value: Column, labels: Mapping) -> Column:
-    """The label that a short mapping gives the value, or null if it has none."""
-    return F.try_element_at(F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values()))), value)
-
-
-def position_in(value: Column, ordered_values: Sequence[str]) -> Column:
+def position_in(value: Column, ordered_values: Iterable[str]) -> Column:
     """A sort key that follows a value list, such as the stages in process order, instead of the alphabet."""
     return F.array_position(F.lit(list(ordered_values)), value)

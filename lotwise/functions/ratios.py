@@ -26,6 +26,11 @@ def rounded_percent(part: Column, whole: Column, places: int) -> Column:
     return rounded_ratio(part, whole, places, factor=100).cast("double")
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value, or the nearer bound if it lies outside them."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def yield_sum(stage_yield: Column) -> Column:
     """Aggregate: the exact sum of stored yields, in the widest decimal that Spark still adds up as a long."""
     return F.sum(stage_yield.cast("decimal(8,4)"))

@@ -46,7 +46,8 @@ def _with_dimensions(star: Star) -> DataFrame:
     machines = star.machines.groupBy("machine_id").agg(
         F.max("machine_stage").alias("machine_stage"), F.lit(True).alias("known_machine")
     )
-    return star.fact.join(products, "product_id", "left").join(days, "date_id", "left").join(machines, "machine_id", "left")
+    dated = star.fact.join(days, "date_id", "left")
+    return dated.join(products, "product_id", "left").join(machines, "machine_id", "left")
 
 
 def audit_warehouse(star: Star) -> DataFrame:

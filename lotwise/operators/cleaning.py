@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotwise import plant
 from lotwise.functions import cells
 from lotwise.operators.dedupe import keep_last
-from lotwise.operators.imputation import fill_yields
+from lotwise.operators.imputation import derive_yields, fallback_means, impute_yields
 from lotwise.schemas import BATCH_KEY, DATE_COLUMNS, LINEAGE, STATUS_COLUMNS, UNIT_COLUMNS
 from lotwise.sources.scratch import Scratch
 
@@ -130,17 +130,24 @@ def correct_generic_names(sheet: DataFrame, corrections: DataFrame) -> DataFrame
     )
 
 
-def clean_entries(parsed: DataFrame, lists: CleaningLists, scratch: Scratch, within: Sequence[str] = ()) -> DataFrame:
-    """The cleaning chain over the output of `parse_cells`. Every row stays, whether repeated or invalid.
+def clean_entries(parsed: DataFrame, lists: CleaningLists) -> DataFrame:
+    """All the cleaning that a parsed row gets on its own. Gaps that need a mean are marked, but not yet filled."""
+    derived = derive_yields(infer_stage_status(flag_overages(parsed), lists.exemptions))
+    corrected = correct_generic_names(derived, lists.corrections).drop("was_corrected")
+    return uppercase_text(corrected, [*UPPER_CASE_MACHINES, "compounding_status"])
 
-    Gaps are filled from the rows that share the `within` columns, so `within=["source_file"]` cleans every file
-    on its own, all in one job.
-    """
-    entries = infer_stage_status(flag_overages(parsed), lists.exemptions)
-    corrected = correct_generic_names(fill_yields(entries, scratch, within), lists.corrections)
-    return uppercase_text(corrected.drop("was_corrected"), [*UPPER_CASE_MACHINES, "compounding_status"])
+
+def yield_means(parsed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The `fallback_means` of parsed rows, repeated ones included. Only whether a stage is done matters for them."""
+    done = {f"{stage}_status": F.when(is_done(stage), plant.DONE) for stage in plant.FINISHING_STAGES}
+    return fallback_means(derive_yields(parsed.withColumns(done)), within)
 
 
 def clean_batches(sheet: DataFrame, lists: CleaningLists, scratch: Scratch) -> DataFrame:
-    """The last entry of each batch and product, cleaned. Entries that it replaces still count in the means."""
-    return keep_last(clean_entries(parse_cells(sheet), lists, scratch).select(*CLEAN_COLUMNS), BATCH_KEY)
+    """The last entry of each batch and product, with all sheets cleaned as one input. Invalid records stay.
+
+    The means are kept first, so that Spark knows how few they are when it plans their join.
+    """
+    parsed = parse_cells(sheet)
+    filled = impute_yields(clean_entries(parsed, lists), scratch.keep(yield_means(parsed)))
+    return keep_last(filled.selectExpr(*CLEAN_COLUMNS), BATCH_KEY)

@@ -28,7 +28,8 @@ def duplicate_rows(sheet: DataFrame, keys: Sequence[str] = BATCH_KEY) -> DataFra
     position = F.struct(*LINEAGE)
     entries = sheet.select(*LINEAGE, *keys)
     repeated = entries.groupBy(*keys).agg(F.count("*").alias("copies"), F.max(position).alias("last"))
-    members = join_null_safe(entries, repeated.filter(F.col("copies") > 1), keys)
+    # The sheet's texts compress so well that Spark would take millions of entries for a table fit to broadcast.
+    members = join_null_safe(entries.hint("merge"), repeated.filter("copies > 1"), keys)
     return members.select(*LINEAGE, *keys, "copies", (position == F.col("last")).alias("is_kept"))
 
 

@@ -30,9 +30,8 @@ def machine_members(records: DataFrame, latest_by: Sequence[str] = ()) -> DataFr
     With `latest_by=["source_file"]` only the last file that names a machine decides, as if the files were
     loaded one after the other.
     """
-    roles = machine_mentions(records, latest_by).groupBy("machine_name", *latest_by).agg(F.max("role").alias("role"))
-    if latest_by:
-        roles = roles.groupBy("machine_name").agg(F.max_by("role", F.struct(*latest_by)).alias("role"))
+    last_role = F.max_by("role", F.struct(*latest_by, "role")) if latest_by else F.max("role")
+    roles = machine_mentions(records, latest_by).groupBy("machine_name").agg(last_role.alias("role"))
     return roles.select(
         "machine_name",
         F.get(F.lit([role.machine_type for role in MACHINE_ROLES]), "role").alias("machine_type"),

@@ -4,30 +4,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators import rules
-from lotwise.operators.cleaning import CleaningLists, clean_entries, parse_cells
+from lotwise.operators.cleaning import CleaningLists, clean_entries, parse_cells, yield_means
 from lotwise.operators.dedupe import keep_last
+from lotwise.operators.imputation import IMPUTATION_COLUMNS, keep_imputed
 from lotwise.operators.rows import list_findings
 from lotwise.schemas import BATCH_KEY, LINEAGE, STATUS_COLUMNS
 from lotwise.sources.scratch import Scratch
 
-CHECKS = {
-    "missing_required": rules.REQUIRED,
-    "done_without_yield": rules.YIELD_FILLED,
-    "breaking_rules": rules.SHEET_VALUES,
-}
+CHECKS = ("missing_required", "done_without_yield", "breaking_rules")
 DUPLICATE = "duplicate"
 
+_PER_FILE = ["source_file"]
+
 
 def check_records(sheet: DataFrame, lists: CleaningLists, scratch: Scratch, with_values: bool = True) -> DataFrame:
     """Clean and deduplicate each file on its own, with a column per check that words a record's failures or is null.
 
-    `copies` tells how many entries a record stands for. Remarks are left behind before the shuffle, and without
-    `with_values` so is everything else that only a load needs.
+    All files go through in one job, and none has to fit in one task. `copies` tells how many entries a record
+    stands for. Without `with_values`, what only a load needs is left behind before the shuffle.
     """
-    entries = clean_entries(parse_cells(sheet), lists, scratch, within=["source_file"])
-    checked = entries.withColumns({check: rules.describe(its_rules) for check, its_rules in CHECKS.items()})
-    needed = checked.drop(*STATUS_COLUMNS) if with_values else checked.select(*LINEAGE, *BATCH_KEY, *CHECKS)
-    return keep_last(needed, [*BATCH_KEY, "source_file"], count_as="copies")
+    parsed = parse_cells(sheet)
+    entries = clean_entries(parsed, lists).drop(*STATUS_COLUMNS).withColumns(_before_filling())
+    if not with_values:
+        entries = entries.select(*LINEAGE, "jo_number", *IMPUTATION_COLUMNS, "missing_required", "breaking_rules")
+    records = keep_last(entries, [*BATCH_KEY, *_PER_FILE], count_as="copies")
+    return keep_imputed(records, yield_means(parsed, _PER_FILE), scratch, _PER_FILE).withColumns(_after_filling())
+
+
+def _before_filling() -> dict[str, Column]:
+    settled = [rule for rule in rules.SHEET_VALUES if rule not in rules.YIELD_POSSIBLE]
+    return {"missing_required": rules.describe(rules.REQUIRED), "breaking_rules": rules.describe(settled)}
+
+
+def _after_filling() -> dict[str, Column]:
+    broken = F.concat_ws("; ", "breaking_rules", rules.describe(rules.YIELD_POSSIBLE))
+    return {"done_without_yield": rules.describe(rules.YIELD_FILLED), "breaking_rules": F.nullif(broken, F.lit(""))}
 
 
 def file_verdicts(checked: DataFrame) -> DataFrame:

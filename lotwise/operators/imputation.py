@@ -1,6 +1,7 @@
 """Filling the missing yields of finished stages, while recording where each value came from."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,16 @@ from pyspark.sql import functions as F
 from lotwise import plant
 from lotwise.operators.rows import join_null_safe
 from lotwise.plant import FINISHING_STAGES
+from lotwise.session import run_together
 from lotwise.sources.scratch import Scratch
 
 _FINEST_GROUP = ("product_name", "batch_size")
+_HAS_GAP = " OR ".join(f"{stage}_source = '{plant.IMPUTED}'" for stage in FINISHING_STAGES)
+# All that a row must keep for its gaps to be filled later.
+IMPUTATION_COLUMNS = (
+    *_FINEST_GROUP,
+    *(f"{stage}_{field}" for stage in FINISHING_STAGES for field in ("yield", "source")),
+)
 
 
 def derive_yields(entries: DataFrame) -> DataFrame:
@@ -34,8 +42,7 @@ def _addends() -> dict[str, str]:
     A yield is split into whole millionths and whole billionths of a millionth. Whole numbers add up to the same
     total in any order, so loading a file again fills in the very same yields.
     """
-    has_gap = " OR ".join(f"{stage}_source = '{plant.IMPUTED}'" for stage in FINISHING_STAGES)
-    addends = {"gaps": f"int({has_gap})"}
+    addends = {"gaps": f"int({_HAS_GAP})"}
     for stage in FINISHING_STAGES:
         millionths = f"{stage}_yield * 1e6"
         addends[f"{stage}_coarse"] = f"rint({millionths})"
@@ -76,16 +83,22 @@ def fallback_means(derived: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return ladder.select(*by_size, *map(first_mean, FINISHING_STAGES))
 
 
-def fill_yields(entries: DataFrame, scratch: Scratch, within: Sequence[str] = ()) -> DataFrame:
-    """Give every DONE stage without a yield a derived one, or else a mean; without a mean either, it stays null.
-
-    The means are computed first and kept, so that Spark chooses how to join them by their measured size.
-    """
-    derived = derive_yields(entries)
-    means = scratch.keep(fallback_means(derived, within))
+def impute_yields(derived: DataFrame, means: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Fill the yields that `derive_yields` marked IMPUTED from `fallback_means`. Without a mean they stay null."""
     filled = {
         f"{stage}_yield": F.expr(f"if({stage}_source = '{plant.IMPUTED}', {stage}_mean, {stage}_yield)")
         for stage in FINISHING_STAGES
     }
     matched = join_null_safe(derived, means, [*within, *_FINEST_GROUP], "left")
     return matched.withColumns(filled).drop(*(f"{stage}_mean" for stage in FINISHING_STAGES))
+
+
+def keep_imputed(derived: DataFrame, means: DataFrame, scratch: Scratch, within: Sequence[str] = ()) -> DataFrame:
+    """Like `impute_yields`, for rows that several jobs go on to read.
+
+    Means per file grow with the data, so they can't always be broadcast. The rows and the means are computed side
+    by side and kept, and only the few rows that have a gap take the join.
+    """
+    kept, kept_means = run_together(derived.sparkSession, (partial(scratch.keep, rows) for rows in (derived, means)))
+    filled = scratch.keep(impute_yields(kept.filter(_HAS_GAP), kept_means, within))
+    return kept.filter(f"NOT ({_HAS_GAP})").unionByName(filled)

@@ -10,6 +10,7 @@ from lotwise.operators.stages import pivot_stages
 
 LOSS_COLUMNS = tuple(f"{stage}_loss" for stage in plant.YIELD_STAGES)
 
+_SIZE = "CAST(batch_size AS DECIMAL(12, 0))"
 # The stages whose yields thin out the material before it reaches a stage.
 _UPSTREAM = {
     plant.DRY_BLENDING: (),
@@ -64,21 +65,27 @@ def batch_lead_time(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _share_reaching(stage: str) -> str:
+    """SQL on a pivoted batch: the product of the yields upstream of a stage, of which a missing one counts as 1."""
+    return " * ".join(f"coalesce({upstream}_yield, 1.0)" for upstream in _UPSTREAM[stage]) or "1.0"
+
+
+def stage_input(stage: str) -> str:
+    """SQL on a pivoted batch with its `batch_size`: the exact units that reach a stage."""
+    return f"{_SIZE} * ({_share_reaching(stage)})"
+
+
 def _losses() -> dict[str, Column]:
     """The LOSS_COLUMNS and `total_loss` of a pivoted batch, in exact decimals.
 
-    A stage loses its input times (1 - yield), and nothing is known without a yield. Its input is the batch size
-    times the upstream yields, of which a missing one counts as 1. A yield above 1 gives a negative loss.
+    A stage loses its input times (1 - yield), and nothing is known without a yield. A yield above 1 gives a
+    negative loss.
     """
-    size = "CAST(batch_size AS DECIMAL(12, 0))"
-    lost_shares = [
-        " * ".join([*(f"coalesce({upstream}_yield, 1.0)" for upstream in _UPSTREAM[stage]), f"(1.0 - {stage}_yield)"])
-        for stage in plant.YIELD_STAGES
-    ]
+    lost_shares = [f"(1.0 - {stage}_yield) * {_share_reaching(stage)}" for stage in plant.YIELD_STAGES]
     has_yield = " OR ".join(f"{stage}_yield IS NOT NULL" for stage in plant.YIELD_STAGES)
     total_share = " + ".join(f"coalesce({share}, 0.0)" for share in lost_shares)
-    by_stage = {name: F.expr(f"{size} * ({share})") for name, share in zip(LOSS_COLUMNS, lost_shares)}
-    return by_stage | {"total_loss": F.expr(f"if({has_yield}, {size} * ({total_share}), NULL)")}
+    by_stage = {name: F.expr(f"{_SIZE} * ({share})") for name, share in zip(LOSS_COLUMNS, lost_shares)}
+    return by_stage | {"total_loss": F.expr(f"if({has_yield}, {_SIZE} * ({total_share}), NULL)")}
 
 
 def batch_stage_loss(fact: DataFrame, job_orders: DataFrame) -> DataFrame:

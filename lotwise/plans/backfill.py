@@ -6,16 +6,13 @@ Unlike the daily load it refuses rows rather than files, and its means span all
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lotwise.operators import rules
 from lotwise.operators.audit import key_checks
-from lotwise.operators.cleaning import CleaningLists, clean_entries, parse_cells
-from lotwise.operators.dedupe import keep_last
+from lotwise.operators.cleaning import CleaningLists
 from lotwise.operators.dimensions import machine_members
+from lotwise.operators.quarantine import screen_records
 from lotwise.plans.load import log_progress, write_records
 from lotwise.plans.setup import create_warehouse
-from lotwise.schemas import BATCH_KEY, LINEAGE, RAW_ROWS, STATUS_COLUMNS
 from lotwise.session import run_together
 from lotwise.sources.records import Delivery
 from lotwise.sources.scratch import Scratch
@@ -35,28 +32,6 @@ class Backfill(NamedTuple):
     quarantine: DataFrame
 
 
-def screen_records(sheet: DataFrame, lists: CleaningLists, scratch: Scratch) -> DataFrame:
-    """The cleaned last entry of each batch and product, and every row that is set aside, with the `reason`.
-
-    Rows that lack a required field or break a rule are set aside as typed, so they bend no mean and replace no
-    entry. After cleaning, so are records with a DONE stage whose yield is still missing or was filled out of range.
-    """
-    parsed = parse_cells(sheet.selectExpr(*RAW_ROWS.schema.names))
-    screened = parsed.withColumn("reason", rules.describe(rules.REQUIRED + rules.SHEET_VALUES))
-    entries = clean_entries(screened.withColumn("is_sound", F.isnull("reason")), lists, scratch, within=["is_sound"])
-    marks = {
-        "reason": F.coalesce("reason", rules.describe(rules.YIELD_FILLED + rules.YIELD_POSSIBLE)),
-        "own_key": F.when(~F.col("is_sound"), F.struct(*LINEAGE)),
-    }
-    marked = entries.withColumns(marks).drop("is_sound", *STATUS_COLUMNS)
-    return keep_last(marked, [*BATCH_KEY, "own_key"]).drop("own_key")
-
-
-def quarantined(screened: DataFrame) -> DataFrame:
-    """The lineage, key and reason of the rows that `screen_records` sets aside."""
-    return screened.filter("reason IS NOT NULL").select(*LINEAGE, *BATCH_KEY, "reason")
-
-
 def require_intact_keys(draft: Draft) -> None:
     """Raise IntegrityError unless all ids and keys of the draft are unique and all its references resolve."""
     checks = key_checks(Star(draft.read))
@@ -70,15 +45,14 @@ def backfill(delivery: Delivery, location: str, lists: CleaningLists) -> Backfil
     spark = delivery.rows.sparkSession
     draft = create_warehouse(spark, location).begin()
     with Scratch(spark) as scratch:
-        screened = scratch.keep(screen_records(delivery.rows, lists, scratch))
-        records = screened.filter("reason IS NULL").drop("reason")
+        records, set_aside = screen_records(delivery.rows, lists, scratch)
 
         def write_tables() -> None:
             for upserted in write_records(draft, records, machine_members(records), scratch):
                 log_progress(upserted)
 
         def write_quarantine() -> DataFrame:
-            return write_table(delivery.with_unreadable(quarantined(screened)), draft.report_path("quarantine"))
+            return write_table(delivery.with_unreadable(set_aside), draft.report_path("quarantine"))
 
         _, quarantine = run_together(spark, [write_tables, write_quarantine])
     require_intact_keys(draft)

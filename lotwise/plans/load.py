@@ -80,7 +80,7 @@ def load_delivery(
     """
     draft, tables = warehouse.begin(), {}
     with Scratch(draft.spark) as scratch:
-        checked = scratch.keep(gate.check_records(delivery.rows, lists, scratch))
+        checked = gate.check_records(delivery.rows, lists, scratch)
         files = draft.upsert(LOAD_LOG, verdicts(delivery, checked))
         records = gate.accepted_records(checked, files)
 

@@ -46,9 +46,9 @@ def _with_ids(draft: Draft, table: Table, merged: DataFrame) -> DataFrame:
     return merged.withColumn(table.id_column, F.coalesce(table.id_column, unused_id(draft.highest_id(table))))
 
 
-def _stored_rows(draft: Draft, table: Table, offered: DataFrame, key: str) -> DataFrame:
+def _stored_rows(draft: Draft, table: Table, keys: DataFrame) -> DataFrame:
     """The table cut down to the offered keys. Those are broadcast while few, so a daily load shuffles no table."""
-    return draft.read(table).join(offered.select(key).distinct(), key, "left_semi")
+    return draft.read(table).join(keys, keys.columns, "left_semi")
 
 
 def rewrite(draft: Draft, table: Table, offered: DataFrame, update: Sequence[str] = ()) -> Upserted:
@@ -105,7 +105,7 @@ def update_fact(draft: Draft, entries: DataFrame, update: Sequence[str], compare
 
     Only rows that change are written, each with its `action` and the `previous` row beside it as an audit trail.
     """
-    stored, counts = _stored_rows(draft, FACT, entries, "jo_id"), Observation()
+    stored, counts = _stored_rows(draft, FACT, entries.select("jo_id")), Observation()
     merged = _counted(merge_offered(stored, _fact_rows(draft, entries), FACT.key, update, compare), counts)
     return Upserted(FACT, draft.upsert(FACT, merged.filter(f"action <> '{UNCHANGED}'")), counts.get)
 
@@ -117,7 +117,7 @@ def upsert_batches(draft: Draft, records: DataFrame, scratch: Scratch, keep_late
     job order can't be stored already, so they go straight to their files without a lookup or a shuffle.
     """
     offered = _stamped(draft, last_entries(with_product_ids(draft, records)))
-    stored, counts = _stored_rows(draft, JOB_ORDERS, records, "jo_number"), Observation()
+    stored, counts = _stored_rows(draft, JOB_ORDERS, records.select("jo_number").distinct()), Observation()
     merged = merge_offered(stored, offered, JOB_ORDERS.key, [*JOB_ORDER_VALUES, *LINEAGE])
     if keep_later:
         # Null lineage sorts first, so new job orders and those taken over from elsewhere pass.

@@ -29,7 +29,7 @@ def verdicts(delivery: Delivery, checked: DataFrame) -> DataFrame:
 def validate_delivery(delivery: Delivery, lists: CleaningLists) -> GateReport:
     """Clean and check every file as a load would, without touching a warehouse. Warns if any file fails."""
     scratch = Scratch(delivery.rows.sparkSession)
-    checked = scratch.keep(gate.check_records(delivery.rows, lists, scratch, with_values=False))
+    checked = gate.check_records(delivery.rows, lists, scratch, with_values=False)
     files = verdicts(delivery, checked)
     refused = files.filter("NOT passed").count()
     if refused:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.plans.publish import publish_reports
-from lotwise.reports import daily, dashboard, demand, lead_time, loss, machines, products, volume, yields
+from lotwise.reports import daily, dashboard, demand, improvement, lead_time, loss, machines, products, volume, yields
 from lotwise.sources.scratch import Scratch
 from lotwise.sources.tables import write_table
 from lotwise.sources.warehouse import open_star
@@ -64,6 +64,11 @@ def machine_monthly_load(spark: SparkSession, location: str) -> DataFrame:
     return machines.machine_monthly_load(open_star(spark, location))
 
 
+def blender_size_mix(spark: SparkSession, location: str) -> DataFrame:
+    """Each blender's batches by size band."""
+    return machines.blender_size_mix(open_star(spark, location))
+
+
 def machine_yield(spark: SparkSession, location: str) -> DataFrame:
     """Machines compared by mean yield and by use."""
     return machines.machine_yield(open_star(spark, location))
@@ -139,6 +144,21 @@ def yield_gap_to_target(spark: SparkSession, location: str) -> DataFrame:
     return yields.yield_gap_to_target(open_star(spark, location))
 
 
+def monthly_target_attainment(spark: SparkSession, location: str) -> DataFrame:
+    """The share of each month's runs that met the target in force on their day."""
+    return improvement.monthly_target_attainment(open_star(spark, location))
+
+
+def quarterly_yield_review(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each generic's share of low-yield batches improves from quarter to quarter."""
+    return improvement.quarterly_yield_review(open_star(spark, location))
+
+
+def recoverable_loss(spark: SparkSession, location: str) -> DataFrame:
+    """The units that each generic would save at each stage by meeting its target."""
+    return improvement.recoverable_loss(open_star(spark, location))
+
+
 def loss_by_stage(spark: SparkSession, location: str) -> DataFrame:
     """The units lost at each stage."""
     return loss.loss_by_stage(open_star(spark, location))

@@ -44,9 +44,9 @@ def _with_statuses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ingest_archive(spark: SparkSession, folder: str) -> Delivery:
-    scratch = Scratch(spark)
-    land_workbooks(read_table(spark, folder, BATCH_WORKBOOKS), scratch.path("workbooks"))
-    return ingest.ingest_workbooks(spark, scratch.path("workbooks"), scratch.path("raw_rows"))
+    with Scratch(spark) as landing:
+        land_workbooks(read_table(spark, folder, BATCH_WORKBOOKS), landing.path("workbooks"))
+        return ingest.ingest_workbooks(spark, landing.path("workbooks"), Scratch(spark).path("raw_rows"))
 
 
 def _gate(spark: SparkSession, folder: str) -> GateReport:
@@ -65,9 +65,9 @@ def unreadable_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Export the sheet as several CSV files and ingest those into one raw table. No cell changes on the way."""
-    scratch = Scratch(spark)
-    write_exports(_sheet(spark, folder), scratch.path("exports"))
-    return ingest.ingest_exports(spark, scratch.path("exports"), scratch.path("raw_rows"))
+    with Scratch(spark) as landing:
+        write_exports(_sheet(spark, folder), landing.path("exports"))
+        return ingest.ingest_exports(spark, landing.path("exports"), Scratch(spark).path("raw_rows"))
 
 
 def uppercase_sheet_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +107,8 @@ def impute_stage_yields(spark: SparkSession, folder: str) -> DataFrame:
         )
         for stage in plant.FINISHING_STAGES
     )
-    filled = imputation.fill_yields(_with_statuses(spark, folder), Scratch(spark))
+    means = Scratch(spark).keep(cleaning.yield_means(cleaning.parse_cells(_sheet(spark, folder))))
+    filled = imputation.impute_yields(imputation.derive_yields(_with_statuses(spark, folder)), means)
     return filled.select(*LINEAGE, F.inline(F.array(*per_stage)))
 
 
@@ -137,9 +138,9 @@ def clean_batches(spark: SparkSession, folder: str) -> DataFrame:
 def unpivot_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Each sheet row as five stage rows in the form the fact table stores. Nothing is filled or checked."""
     records = cleaning.flag_overages(cleaning.uppercase_text(cleaning.parse_cells(_sheet(spark, folder))))
-    return stages.unpivot_stages(records, [*LINEAGE, "jo_number"]).select(
-        *LINEAGE, "stage", "jo_number", "machine_name", "date_id", "actual_output_units", F.col("yield_pct").cast("double")
-    )
+    runs = stages.unpivot_stages(records, [*LINEAGE, "jo_number"])
+    values = ("machine_name", "date_id", "actual_output_units", F.col("yield_pct").cast("double"))
+    return runs.select(*LINEAGE, "stage", "jo_number", *values)
 
 
 def duplicate_batch_rows(spark: SparkSession, folder: str) -> DataFrame:

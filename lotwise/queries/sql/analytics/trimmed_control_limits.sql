@@ -9,9 +9,13 @@ WITH RECURSIVE passes AS (
     SELECT product_id, stage, batch_count, inside
     FROM (
         SELECT *, [
-            one FOR one IN kept IF (n * one - total) * (n * one - total) * (n - 1) <= 9 * n * (n * squares - total * total)
+            one FOR one IN kept
+            IF (n * one - total) * (n * one - total) * (n - 1) <= 9 * n * (n * squares - total * total)
         ] AS inside
-        FROM (SELECT *, len(kept) AS n, list_sum(kept) AS total, list_sum([one * one FOR one IN kept]) AS squares FROM passes)
+        FROM (
+            SELECT *, len(kept) AS n, list_sum(kept) AS total, list_sum([one * one FOR one IN kept]) AS squares
+            FROM passes
+        )
     )
     WHERE len(inside) < n
 )

@@ -2,7 +2,8 @@
 WITH timed AS (SELECT * FROM lead_times WHERE lead_time_days >= 0),
 calendar AS (
     SELECT dosage_form,
-        CAST(unnest((SELECT generate_series(min(start_date), max(end_date), INTERVAL 1 DAY) FROM timed)) AS DATE) AS full_date
+        CAST(unnest((SELECT generate_series(min(start_date), max(end_date), INTERVAL 1 DAY) FROM timed)) AS DATE)
+            AS full_date
     FROM (SELECT DISTINCT dosage_form FROM timed)
 )
 SELECT c.dosage_form, full_date,

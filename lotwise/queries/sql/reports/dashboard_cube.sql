@@ -5,7 +5,9 @@ SELECT CAST(grouping(r.month, r.dosage_form, r.stage, r.machine) AS INTEGER) AS
     count(*) AS stage_runs, count(DISTINCT jo_id) AS job_orders,
     CAST(sum(actual_output_units) AS BIGINT) AS output_units, avg(yield_pct) AS avg_yield
 FROM (
-    SELECT *, strftime(day, '%Y-%m') AS month, coalesce(machine_name, '(none)') AS machine FROM runs WHERE day IS NOT NULL
+    SELECT *, strftime(day, '%Y-%m') AS month, coalesce(machine_name, '(none)') AS machine
+    FROM runs
+    WHERE day IS NOT NULL
 ) AS r
 GROUP BY CUBE (r.month, r.dosage_form, r.stage, r.machine)
 HAVING count(*) > 0

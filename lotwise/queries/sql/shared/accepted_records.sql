@@ -3,5 +3,6 @@
 SELECT * FROM checked_records
 WHERE CASE mode
     WHEN 'by file' THEN source_file IN (SELECT source_file FROM validation_gate WHERE passed)
-    WHEN 'backfill' THEN NOT lacks_yield AND coalesce(greatest(compression_yield, encapsulation_yield, coating_yield), 0) <= 1.5
+    WHEN 'backfill' THEN NOT lacks_yield
+        AND coalesce(greatest(compression_yield, encapsulation_yield, coating_yield), 0) <= 1.5
 END

@@ -21,7 +21,8 @@ SELECT *,
             units NOT BETWEEN 0 AND 9999999999 FOR units IN [compression_units, encapsulation_units, coating_units]
         ])
         OR list_bool_or([
-            yield NOT BETWEEN 0 AND 1.5 FOR yield IN [compounding_yield, compression_yield, encapsulation_yield, coating_yield]
+            yield NOT BETWEEN 0 AND 1.5
+            FOR yield IN [compounding_yield, compression_yield, encapsulation_yield, coating_yield]
         ])
         OR list_bool_or([
             year(day) NOT BETWEEN 2023 AND 2030

@@ -1,12 +1,12 @@
 -- uses: cleaning_runs, infer_stage_status
 -- Each finishing stage of each row with its yield after filling, and where that came from.
 WITH stages AS (
-    SELECT mode, run, source_file, source_row, product_name, batch_size, unnest([
-        {stage: 'compression', status: s.compression_status, recorded: compression_yield, units: compression_units},
-        {stage: 'encapsulation', status: s.encapsulation_status, recorded: encapsulation_yield, units: encapsulation_units},
-        {stage: 'coating', status: s.coating_status, recorded: coating_yield, units: coating_units}
-    ], recursive := true)
-    FROM cleaning_runs JOIN infer_stage_status AS s USING (source_file, source_row)
+    SELECT mode, run, source_file, source_row, product_name, batch_size, sections.*
+    FROM cleaning_runs JOIN infer_stage_status AS s USING (source_file, source_row), LATERAL (
+        VALUES ('compression', s.compression_status, compression_yield, compression_units),
+            ('encapsulation', s.encapsulation_status, encapsulation_yield, encapsulation_units),
+            ('coating', s.coating_status, coating_yield, coating_units)
+    ) AS sections (stage, status, recorded, units)
 ),
 derived AS (
     SELECT *,
@@ -33,5 +33,5 @@ rungs AS (
         of_run AS (PARTITION BY mode, run, stage)
 )
 SELECT mode, source_file, source_row, stage, status, yield_source,
-    CASE WHEN yield_source = 'IMPUTED' THEN CAST(rung.total || 'e6' AS DOUBLE) / (rung.n * 1e6) ELSE known END AS stage_yield
+    if(yield_source = 'IMPUTED', CAST(rung.total || 'e6' AS DOUBLE) / (rung.n * 1e6), known) AS stage_yield
 FROM rungs

@@ -5,8 +5,11 @@ SELECT
     machine_name, date_id, actual_output_units,
     coalesce(u.yield_pct, round(CAST(CAST(stage_yield AS VARCHAR) AS DECIMAL(38, 20)) * 10000) / 10000) AS yield_pct,
     CASE WHEN u.stage = 'dry_blending' THEN 'RECORDED' ELSE f.yield_source END AS yield_source,
-    CASE u.stage WHEN 'dry_blending' THEN compounding_overage WHEN 'encapsulation' THEN encapsulation_overage ELSE false END
-        AS is_overage,
+    CASE u.stage
+        WHEN 'dry_blending' THEN compounding_overage
+        WHEN 'encapsulation' THEN encapsulation_overage
+        ELSE false
+    END AS is_overage,
     e.source_file
 FROM (
     SELECT * FROM accepted_records

@@ -19,14 +19,18 @@ numerals AS (
 )
 SELECT
     source_file, source_row, column_name, cell_text,
-    CASE WHEN column_name <> 'batch_size' OR written = floor(written) THEN written END AS exact,
+    CASE
+        WHEN column_name <> 'batch_size' THEN written
+        WHEN written = floor(written) AND (written <> 0 OR TRY_CAST(bare AS DOUBLE) = 0) THEN written
+    END AS exact,
     CASE
         WHEN column_name = 'coating_yield' AND exact > 10 THEN CAST(exact || 'e-2' AS DOUBLE)
         WHEN exact IS NOT NULL THEN CAST(bare AS DOUBLE)
     END AS number,
     CASE
         WHEN NOT ends_with(column_name, '_date') OR regexp_matches(bare, '^0000-|/0000$') THEN NULL
-        WHEN regexp_full_match(bare, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?') THEN TRY_CAST(bare[:10] AS DATE)
+        WHEN regexp_full_match(bare, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+            THEN TRY_CAST(bare[:10] AS DATE)
         WHEN regexp_full_match(bare, '\d\d?/\d\d?/\d{4}') THEN CAST(try_strptime(bare, '%m/%d/%Y') AS DATE)
     END AS day
 FROM numerals

@@ -1,8 +1,9 @@
 -- Brute force: every pair of spellings is compared, and every chain of links is followed.
 WITH RECURSIVE spellings AS (
     SELECT generic_name, count(*) AS row_count,
-        array_to_string([word FOR word IN regexp_extract_all(replace(upper(generic_name), 'ẞ', 'SS'), '[A-Z0-9]+') IF word <> 'AS'], '')
-            AS plain
+        array_to_string([
+            word FOR word IN regexp_extract_all(replace(upper(generic_name), 'ẞ', 'SS'), '[A-Z0-9]+') IF word <> 'AS'
+        ], '') AS plain
     FROM batch_sheet
     WHERE generic_name IS NOT NULL
     GROUP BY generic_name

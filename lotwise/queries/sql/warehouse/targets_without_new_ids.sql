@@ -6,7 +6,8 @@ FROM (
         'CAPSULE', 'FILM-COATED TABLET', 'TABLET', 'SUSTAINED-RELEASE TABLET', 'EXTENDED RELEASE TABLET',
         'BILAYER TABLET', 'ENTERIC-COATED TABLET', 'MODIFIED RELEASE TABLET'
     ]) AS dosage_form
-    FROM (VALUES ('dry_blending', 98), ('compression', 97), ('coating', 96), ('encapsulation', 97)) AS standard (stage, target)
+    FROM (VALUES ('dry_blending', 98), ('compression', 97), ('coating', 96), ('encapsulation', 97))
+        AS standard (stage, target)
 )
 ANTI JOIN dim_stage_target USING (stage, dosage_form, effective_date)
 WHERE CASE stage

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from lotwise import schemas
 from lotwise.operators import audit
 from lotwise.operators.merge import INSERTED, UNCHANGED, UPDATED
+from lotwise.operators.quarantine import screen_records
 from lotwise.operators.targets import standard_targets
-from lotwise.plans import backfill, maintenance, setup
+from lotwise.plans import maintenance, setup
+from lotwise.plans.backfill import backfill
 from lotwise.plans.load import LoadResult, load_batches
 from lotwise.plans.recovery import rehearse_restart
 from lotwise.queries.trial import trial_warehouse
@@ -18,7 +20,6 @@ from lotwise.reports.loss import estimated_loss_by_stage
 from lotwise.schemas import BATCH_SHEET, CALENDAR, FACT, JOB_ORDERS, MACHINES, PRODUCTS, TARGETS
 from lotwise.sources.records import Delivery
 from lotwise.sources.scratch import Scratch
-from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import read_cleaning_lists, read_table, table_path
 from lotwise.sources.warehouse import open_star, run_sql
 from lotwise.sources.workbooks import land_workbooks
@@ -57,7 +58,7 @@ def _load_sheets(spark: SparkSession, folder: str) -> LoadResult:
 
 def _backfilled_star(spark: SparkSession, folder: str) -> Star:
     sheet, lists = read_table(spark, folder, BATCH_SHEET), read_cleaning_lists(spark, folder)
-    return Star(backfill.backfill(Delivery(sheet), Scratch(spark).path("warehouse"), lists).warehouse.read)
+    return Star(backfill(Delivery(sheet), Scratch(spark).path("warehouse"), lists).warehouse.read)
 
 
 def _with_fact_rows(dimension: DataFrame, fact: DataFrame, id_column: str) -> DataFrame:
@@ -107,7 +108,7 @@ def backfill_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The sheet rows that a backfill would set aside, with their lineage and the reason."""
     sheet, lists = read_table(spark, folder, BATCH_SHEET), read_cleaning_lists(spark, folder)
-    return backfill.quarantined(backfill.screen_records(sheet, lists, Scratch(spark)))
+    return screen_records(sheet, lists, Scratch(spark)).quarantine
 
 
 def sheet_to_loss_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A handful of rows, such as a job's counts, as a table. Arrow hands them to the JVM without starting Python tasks."""
+    """A handful of rows, such as a job's counts, as a table. Arrow hands them over without starting Python tasks."""
     rows = list(rows)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
     return spark.createDataFrame(pa.table(columns), schema)

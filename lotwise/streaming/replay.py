@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lotwise.session import default_settings
 from lotwise.sources.files import SharedPath
 from lotwise.sources.scratch import Scratch
 from lotwise.sources.workbooks import land_workbooks
@@ -27,7 +28,9 @@ def _delivery(dealt_by: Sequence[str], deliveries: int) -> Column:
 def replay_rows(rows: DataFrame, dealt_by: Sequence[str], start_job: StartJob, deliveries: int = DELIVERIES) -> None:
     """Deliver all rows, unchanged, as Parquet files. Rows that agree in `dealt_by` arrive together."""
     spark = rows.sparkSession
-    with Scratch(spark) as scratch:
+    # Spark never merges a stream's state partitions, so its default of 200 suits neither a laptop nor a large cluster.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with Scratch(spark) as scratch, default_settings(spark, one_per_core):
         waiting, inbox = scratch.path("waiting"), scratch.path("inbox")
         rows.withColumn("delivery", _delivery(dealt_by, deliveries)).write.partitionBy("delivery").parquet(waiting)
         SharedPath(spark, inbox).make_folder()

@@ -11,13 +11,16 @@ from lotwise import plant
 from lotwise.schemas import DATE_COLUMNS, MACHINE_COLUMNS, MACHINE_ROLES, STATUS_COLUMNS, UNIT_COLUMNS, YIELD_COLUMNS
 from tests.support.workbooks import workbooks_of
 
-_NOT_NUMBERS = [None, None, "", " ", "n/a", "NaN", "Infinity", "1d", "0x1p3", "1 000", "٣", "1e", ".", "1e18", "1.2.3"]
+_NOT_NUMBERS = [
+    *(None, None, "", " ", "n/a", "NaN", "Infinity"),
+    *("1d", "0x1p3", "1 000", "\u0663", "1e", ".", "1e18", "1.2.3"),
+]
 _NOT_DATES = [None, None, "TBA", "2026-02-30", "2026-1-5", "13/1/2026", "2026-01-05T08:00:00", "2026-01-05 24:00:00"]
 _REMARKS = [None, "done", "DONE", "Done ", "hold", "n/a", 'said "ok", \\ twice', "one\ntwo\r\nthree\r", "maß", "#1"]
 _MACHINES = ["Drum 1", "drum 1", "PRESS A", "press a ", "Straße 2", "PAN É", "pan é", "(none)", "ALL", "FILLER 𝟙"]
 _GENERICS = [
-    *("ZINC (AS OXIDE)", "ZINC OXIDE", "Zinc oxide ", "ZINK OXIDE", "ZINK OXID", "ZYNK OXID", "ALPHAMINE", "ALPHAMINE\xa0"),
-    *("AS", "+", "É", "￮", "😀", "LONG " * 8, "LONG " * 8 + "😀", "B1", "B6", "B"),
+    *("ZINC (AS OXIDE)", "ZINC OXIDE", "Zinc oxide ", "ZINK OXIDE", "ZINK OXID", "ZYNK OXID"),
+    *("ALPHAMINE", "ALPHAMINE\xa0", "AS", "+", "É", "\uffee", "😀", "LONG " * 8, "LONG " * 8 + "😀", "B1", "B6", "B"),
 ]
 _PRODUCT_NAMES = ["ALPHA", "alpha", "BETA (LAYER 1)", "BETA (LAYER 2)", "GAMMA ", " ", "ÉTA"]
 
@@ -27,7 +30,7 @@ _CELLS = {
     ("generic_name",): (_GENERICS, [None, "G" * 256]),
     ("dosage_form",): (list(plant.DOSAGE_FORMS), [None, "tablet", "CAPSULE "]),
     ("batch_size",): (
-        ["1000", "1000", "1000.0", "1e3", " +800　", "20000", "9999999999"],
+        ["1000", "1000", "1000.0", "1e3", " +800\u3000", "20000", "9999999999"],
         [None, "0", "-0.0", "-5", "10.5", "1e-30", "10000000000", "999999999999999999", "1,000"],
     ),
     ("lot_number",): ([None, "L1", "L2", "😀" * 50], ["L" * 51]),
@@ -51,7 +54,7 @@ _CELLS = {
 
 def _sheet(random: Random) -> list[dict]:
     """A third of the rows lie in one file, and a third name one job order. Every third file has faulty cells."""
-    files = ["big.xlsx", "Z.xlsx", "_hidden.xlsx", ".dot.xlsx", "é 1%20.xlsx", "￮.xlsx", "😀.xlsx", "a*[b]:c.xlsx"]
+    files = ["big.xlsx", "Z.xlsx", "_hidden.xlsx", ".dot.xlsx", "é 1%20.xlsx", "\uffee.xlsx", "😀.xlsx", "a*[b]:c.xlsx"]
     files += [f"week {number}.xlsx" for number in range(28)]
     arrivals = {name: datetime(2026, 3, 1, 23, 30) + timedelta(hours=random.randrange(200)) for name in files}
     rows = []
@@ -61,8 +64,8 @@ def _sheet(random: Random) -> list[dict]:
         row = {"source_file": name, "source_row": number, "received_at": arrivals[name]}
         for columns, (accepted, refused) in _CELLS.items():
             row |= {column: random.choice(refused if random.random() < fault_rate else accepted) for column in columns}
-        jo_number = random.choice(["JO-1", f"JO-{random.randrange(150)}", f"jo-{random.randrange(150)} "])
-        rows.append(row | {"jo_number": random.choice([None, "J" * 51]) if random.random() < fault_rate * 2 else jo_number})
+        accepted, refused = ["JO-1", f"JO-{random.randrange(150)}", f"jo-{random.randrange(150)} "], [None, "J" * 51]
+        rows.append(row | {"jo_number": random.choice(refused if random.random() < fault_rate * 2 else accepted)})
     random.shuffle(rows)
     return rows
 
@@ -95,7 +98,7 @@ def _warehouse(random: Random) -> dict[str, list[dict]]:
     machines = [
         {"machine_id": number, "machine_name": name, "is_active": random.choice([True, True, False, None])}
         | random.choice(MACHINE_ROLES)._asdict()
-        for number, name in enumerate(["Drum 1", "PRESS A", "(none)", "ALL", "C/O TOLL", "￮", "😀", "PAN É"])
+        for number, name in enumerate(["Drum 1", "PRESS A", "(none)", "ALL", "C/O TOLL", "\uffee", "😀", "PAN É"])
     ]
     job_orders = [
         {
@@ -111,9 +114,10 @@ def _warehouse(random: Random) -> dict[str, list[dict]]:
     for job_order in job_orders[5:]:
         blended = date(2024, 11, 1) + timedelta(random.randrange(450))
         for stage in (stage for stage in plant.STAGES if random.random() < 0.93):
-            fact.append({"fact_id": len(fact), "stage": stage} | _stored_run(random, job_order, products, machines, blended))
+            values = _stored_run(random, job_order, products, machines, blended)
+            fact.append({"fact_id": len(fact), "stage": stage} | values)
     days = [date(2023, 1, 1), date(2025, 3, 1), date(2025, 7, 1), date(2040, 1, 1)]
-    versions = {(random.choice(plant.STAGES), random.choice(plant.DOSAGE_FORMS), random.choice(days)) for _ in range(70)}
+    versions = {tuple(map(random.choice, (plant.STAGES, plant.DOSAGE_FORMS, days))) for _ in range(70)}
     targets = [
         {"target_id": number, "stage": stage, "dosage_form": form, "effective_date": day}
         | {"target_yield_pct": Decimal(random.choice(["0", "95.99", "96", "96.5", "97", "100"]))}

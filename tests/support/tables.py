@@ -62,7 +62,8 @@ def write_folder(folder: Path, **tables: list[dict]) -> str:
 def sheet_rows(*changes: dict) -> list[dict]:
     """One sound sheet row per argument, with that argument's changes, numbered in order in the file a.xlsx."""
     return [
-        {"source_file": "a.xlsx", "source_row": number} | SOUND_CELLS | change for number, change in enumerate(changes, 2)
+        {"source_file": "a.xlsx", "source_row": number} | SOUND_CELLS | change
+        for number, change in enumerate(changes, 2)
     ]
 
 

@@ -34,10 +34,10 @@ def ask_runs(folder: str, question: str) -> list[tuple]:
 @pytest.mark.parametrize("slices", [2, 7, 300])
 def test_trailing_sums_equal_one_plain_window_however_the_series_are_sliced(spark, slices):
     rows = spark.range(2000).selectExpr("id", "if(id % 3 = 0, 0, hash(id) % 20) AS series", "hash(id, 1) % 9 AS value")
-    condition = F.col("total") % 2 == 0
+    sums, condition = {"total": F.col("value")}, F.col("total") % 2 == 0
     before = Window.partitionBy("series").orderBy("id").rowsBetween(-5, -1)
     expected = rows.withColumn("total", F.when(F.count("*").over(before) == 5, F.sum("value").over(before)))
-    sliced = filter_by_trailing_sums(rows, ["series"], ["id"], F.col("id"), {"total": F.col("value")}, 5, condition, slices)
+    sliced = filter_by_trailing_sums(rows, ["series"], ["id"], F.col("id"), sums, 5, condition, slices)
     assert_same_rows(sliced, rows_of(expected.filter(condition)))
 
 
@@ -73,7 +73,8 @@ def test_machine_effects_equal_a_dense_ridge_regression(spark, request, folder):
         names, percents = sorted(set(machines)), np.array(percents)
         on_machine = np.array([[machine == name for name in names] for machine in machines], float)
         design = np.hstack([on_machine, np.equal.outer(products, np.unique(products))])
-        terms = np.linalg.solve(design.T @ design + 5 * np.eye(design.shape[1]), design.T @ (percents - percents.mean()))
+        penalised = design.T @ design + 5 * np.eye(design.shape[1])
+        terms = np.linalg.solve(penalised, design.T @ (percents - percents.mean()))
         adjusted = percents.mean() + terms[: len(names)] - (on_machine @ terms[: len(names)]).mean()
         for name, rows, value in zip(names, on_machine.T.astype(bool), adjusted.tolist()):
             expected.append((stage, name, int(rows.sum()), float(percents[rows].mean()), value))
@@ -83,11 +84,12 @@ def test_machine_effects_equal_a_dense_ridge_regression(spark, request, folder):
 @pytest.mark.parametrize("folder", ["awkward_folder", "large_folder"])
 def test_estimated_percentiles_are_close_in_rank(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    question = "SELECT stage, dosage_form, list_sort(list(points / 10000)) FROM joined WHERE points IS NOT NULL GROUP BY ALL"
-    groups = {(stage, form): values for stage, form, values in ask_runs(folder, question)}
+    question = "SELECT stage, dosage_form, list(points / 10000) FROM joined WHERE points IS NOT NULL GROUP BY ALL"
+    groups = {(stage, form): sorted(values) for stage, form, values in ask_runs(folder, question)}
     for stage, form, count, *estimates in rows_of(analytics.approx_yield_percentiles(spark, folder)):
         values = groups.pop((stage, form))
-        assert count == len(values) and [values[0], *estimates, values[-1]] == sorted([values[0], *estimates, values[-1]])
+        bounded = [values[0], *estimates, values[-1]]
+        assert count == len(values) and bounded == sorted(bounded)
         for share, estimate in zip((0.05, 0.25, 0.5, 0.75, 0.95), estimates):
             assert bisect_left(values, estimate) <= count * (share + 0.002) + 1
             assert bisect_right(values, estimate) >= count * (share - 0.002) - 1
@@ -99,7 +101,8 @@ def test_estimated_distinct_counts_are_close(spark, request, folder):
     folder = request.getfixturevalue(folder)
     question = """
         SELECT period, count(*), count(DISTINCT jo_id), count(DISTINCT product_id)
-        FROM (SELECT *, unnest([strftime(day, '%Y-%m'), year(day) || '-Q' || quarter(day), year(day) || '', 'all']) AS period FROM joined)
+        FROM joined,
+            unnest([strftime(day, '%Y-%m'), year(day) || '-Q' || quarter(day), year(day) || '', 'all']) AS p (period)
         WHERE day IS NOT NULL GROUP BY period
     """
     exact = {period: counts for period, *counts in ask_runs(folder, question)}
@@ -179,7 +182,8 @@ def test_forecasts_cover_every_row_and_never_see_the_future(
 ):
     star = open_star(spark, awkward_folder)
     routed = star.fact.join(star.products.select("product_id", "final_stage"), "product_id")
-    other_future = routed.withColumn(column, F.expr(f"if(date_id >= 20250701, {altered}, {column})")).drop("final_stage")
+    rewritten = F.expr(f"if(date_id >= 20250701, {altered}, {column})")
+    other_future = routed.withColumn(column, rewritten).drop("final_stage")
     other_star = Star(lambda table: other_future if table is FACT else star.read(table))
 
     predicted = rows_of(forecast(star).predictions, *prediction)

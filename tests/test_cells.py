@@ -27,7 +27,8 @@ def read(spark, column: str, texts, convert=parse_cells) -> dict:
             "compression_units",
             {"980": 980, "\xa0 12.5\t": 12.5, "+.5": 0.5, "-7.": -7, "9.5E+04": 95_000, "1e-999999999": 0}
             | {" 999999999999999999 ": 1e18}
-            | dict.fromkeys([None, "", "1,200", "NaN", "Infinity", "1d", "0x10", "97%", "1e18", "1e999999999", "\x011"]),
+            | dict.fromkeys([None, "", "1,200", "NaN", "Infinity", "1d", "0x10", "97%", "\x011"])
+            | dict.fromkeys(["1e18", "1e999999999"]),
         ),
         (
             "batch_size",
@@ -84,7 +85,8 @@ def test_random_cells_read_as_in_plain_python(spark, random):
 
 
 def test_every_percent_on_a_rounding_tie_rounds_up(spark):
-    ties = spark.range(1001, 15_000).selectExpr("id", "format_string('%d,%02d5%%', id DIV 100, id % 100) AS coating_yield")
+    as_percent = "format_string('%d,%02d5%%', id DIV 100, id % 100) AS coating_yield"
+    ties = spark.range(1001, 15_000).selectExpr("id", as_percent)
     assert parse_cells(ties).filter("CAST(coating_yield AS DECIMAL(23, 4)) * 10000 <> id + 1").isEmpty()
 
 

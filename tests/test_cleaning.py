@@ -5,11 +5,11 @@ from decimal import Decimal
 import pytest
 
 from lotwise.operators import cleaning, dedupe, gate, quality, references
+from lotwise.operators.imputation import impute_yields
 from lotwise.operators.stages import unpivot_stages
 from lotwise.plans.validate import validate_delivery
 from lotwise.schemas import BATCH_KEY
 from lotwise.sources.records import Delivery
-from lotwise.sources.scratch import Scratch
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import cleaning_lists, sheet
 
@@ -18,8 +18,9 @@ GAP = {"compression_yield": None, "compression_units": None}
 
 
 def cleaned(spark, rows, *columns, within=(), **lists):
-    entries = cleaning.clean_entries(cleaning.parse_cells(rows), cleaning_lists(spark, **lists), Scratch(spark), within)
-    return rows_of(entries.orderBy("source_row"), *columns)
+    parsed = cleaning.parse_cells(rows)
+    entries = cleaning.clean_entries(parsed, cleaning_lists(spark, **lists))
+    return rows_of(impute_yields(entries, cleaning.yield_means(parsed, within), within).orderBy("source_row"), *columns)
 
 
 def test_the_first_status_rule_that_applies_wins(spark):
@@ -132,7 +133,8 @@ def test_the_last_entry_survives_whole_and_so_do_both_layers(spark):
 def test_stage_rows_round_units_to_even_and_yields_away_from_zero(spark):
     cells = {"compression_units": "2.5", "coating_units": "3.5", "coating_yield": "96,215%", "coating_machine": "c/o X"}
     records = cleaning.flag_overages(cleaning.uppercase_text(cleaning.parse_cells(sheet(spark, cells))))
-    assert rows_of(unpivot_stages(records, []), "stage", "machine_name", "date_id", "actual_output_units", "yield_pct") == [
+    runs = unpivot_stages(records, [])
+    assert rows_of(runs, "stage", "machine_name", "date_id", "actual_output_units", "yield_pct") == [
         ("wet_granulation", None, 20260105, None, None),
         ("dry_blending", "Drum 1", 20260105, None, Decimal("0.99")),
         ("compression", "PRESS A", 20260108, 2, Decimal("0.98")),
@@ -168,7 +170,8 @@ def test_blank_text_and_a_zero_size_count_as_present(spark):
 def test_conflicts_compare_sizes_as_numbers_and_machines_in_their_stored_case(spark):
     other = {"jo_number": "JO-2"}
     rows = sheet(spark, {}, {"batch_size": "1e3", "coating_machine": "Press A"}, other, other | {"lot_number": None})
-    assert_same_rows(references.key_conflicts(rows), [("dim_job_order", "JO-2", 2, 2), ("dim_machine", "PRESS A", 2, 5)])
+    conflicts = references.key_conflicts(rows)
+    assert_same_rows(conflicts, [("dim_job_order", "JO-2", 2, 2), ("dim_machine", "PRESS A", 2, 5)])
 
 
 @pytest.fixture(scope="module")

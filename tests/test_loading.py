@@ -90,7 +90,7 @@ def test_known_keys_keep_their_id_creation_time_and_retirement(before, loaded):
     assert rows_of(after.read(JOB_ORDERS).filter("jo_id = 1"), "lot_number", "created_at") == [(None, None)]
     assert_same_rows(
         after.read(MACHINES).selectExpr("machine_name", "machine_type", "is_active", "created_at IS NULL"),
-        [("PRESS A", "tabletting", False, True), ("Drum 1", "blender", True, False), ("Drum 8", "blender", True, False)],
+        [("PRESS A", "tabletting", False, True), *((name, "blender", True, False) for name in ("Drum 1", "Drum 8"))],
     )
 
 
@@ -132,7 +132,8 @@ def test_only_a_row_quarantined_as_typed_stays_out_of_the_means_and_replaces_no_
         {"jo_number": "JO-3", "compression_yield": None, "compression_units": "1501"},
     )
     result = backfill(Delivery(rows), str(tmp_path), cleaning_lists(spark))
-    assert_same_rows(result.quarantine.select("source_row", "reason"), [(3, "batch_size: range"), (5, "compression_yield: range")])
+    set_aside = result.quarantine.select("source_row", "reason")
+    assert_same_rows(set_aside, [(3, "batch_size: range"), (5, "compression_yield: range")])
     pressed = result.warehouse.read(FACT).filter("stage = 'compression'").select("yield_pct", "yield_source")
     assert_same_rows(pressed, [(Decimal("0.98"), "RECORDED"), (Decimal("1.2405"), "IMPUTED")])
 

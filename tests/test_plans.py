@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from lotwise.cli import named_queries
 from lotwise.operators import cleaning, dedupe, gate, quality
+from lotwise.operators.quarantine import screen_records
 from lotwise.plans import setup
-from lotwise.plans.backfill import screen_records
 from lotwise.queries import batches, reports
 from lotwise.schemas import BATCH_KEY, BATCH_SHEET, FACT
 from lotwise.sources.scratch import Scratch
@@ -28,13 +28,26 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
+WRITING_REPORTS = (reports.dashboard_cube, reports.publish_report_modules)
 LAZY_REPORTS = [
     query
-    for name, query in named_queries().items()
-    if query.__module__ in (reports.__name__, batches.__name__) and name not in ("dashboard_cube", "publish_report_modules")
+    for query in named_queries().values()
+    if query.__module__ in (reports.__name__, batches.__name__) and query not in WRITING_REPORTS
 ]
 
 
+class RecordingScratch(Scratch):
+    """Remembers what it was asked to keep."""
+
+    def __init__(self, spark):
+        super().__init__(spark)
+        self.steps = []
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        self.steps.append(rows)
+        return super().keep(rows)
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {name: spark.conf.get(name) for name in values}
@@ -98,31 +111,36 @@ def test_copies_of_an_entry_collapse_before_the_shuffle(skewed_sheet, plan_of):
     assert "partial_max" in before_shuffle
 
 
-@pytest.mark.parametrize(
-    "operator",
-    [
-        lambda rows, _: dedupe.duplicate_rows(rows),
-        lambda rows, _: quality.done_without_yield(cleaning.parse_cells(rows)),
-        lambda rows, spark: gate.check_records(rows, cleaning_lists(spark), Scratch(spark), with_values=False),
-    ],
-    ids=["duplicate_rows", "done_without_yield", "check_records"],
-)
+def gaps_of_each_file(rows: DataFrame) -> DataFrame:
+    return quality.done_without_yield(cleaning.parse_cells(rows))
+
+
+def gaps_filled_for_the_gate(rows: DataFrame) -> DataFrame:
+    """The gate's last step, on rows that all have their own job order, so that the hot file keeps its size."""
+    scratch, entries = RecordingScratch(rows.sparkSession), rows.withColumn("jo_number", rows.source_row.cast("string"))
+    gate.check_records(entries, cleaning_lists(rows.sparkSession), scratch)
+    return scratch.steps[-1]
+
+
+@pytest.mark.parametrize("operator", [dedupe.duplicate_rows, gaps_of_each_file, gaps_filled_for_the_gate])
 def test_every_join_on_a_hot_key_is_split_over_several_tasks(spark, skewed_sheet, plan_of, operator):
     with settings(spark, AS_IF_LARGE):
-        result = operator(skewed_sheet, spark)
+        result = operator(skewed_sheet)
         result.collect()
     joins = re.findall(r"(?:SortMerge|ShuffledHash)Join\S*", plan_of(result).partition("== Initial Plan ==")[0])
     assert joins and all(join.endswith("(skew=true)") for join in joins)
 
 
-@pytest.mark.parametrize("operator", [cleaning.clean_batches, gate.check_records, screen_records])
-def test_the_widest_stages_are_short_enough_to_be_compiled(spark, small_folder, plan_of, operator):
-    rows = operator(read_table(spark, small_folder, BATCH_SHEET), read_cleaning_lists(spark, small_folder), Scratch(spark))
+def test_the_widest_stages_are_short_enough_to_be_compiled(spark, small_folder, plan_of):
+    scratch = RecordingScratch(spark)
+    inputs = read_table(spark, small_folder, BATCH_SHEET), read_cleaning_lists(spark, small_folder), scratch
+    results = [cleaning.clean_batches(*inputs), gate.check_records(*inputs), *screen_records(*inputs)]
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
-    assert max(map(int, sizes)) < MAX_COMPILED_BYTES
+        code = "".join(plan_of(rows, "codegen") for rows in results + scratch.steps)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < MAX_COMPILED_BYTES
 
 
 def test_filtering_parsed_rows_parses_each_cell_once(spark, small_folder, plan_of):
     parsed = cleaning.parse_cells(read_table(spark, small_folder, BATCH_SHEET))
-    assert plan_of(quality.loadable_rows(parsed), "formatted").count("RLIKE") == plan_of(parsed, "formatted").count("RLIKE")
+    unfiltered, filtered = (plan_of(rows, "formatted") for rows in (parsed, quality.loadable_rows(parsed)))
+    assert filtered.count("RLIKE") == unfiltered.count("RLIKE")

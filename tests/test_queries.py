@@ -47,7 +47,8 @@ def test_merges_keep_stored_ids_and_give_distinct_new_ones(spark, folder, query,
     ],
 )
 def test_listings_of_faults_name_the_right_rows(spark, awkward_folder, query, wording, expected):
-    assert_matches_sql(query(spark, awkward_folder).dropna(subset=wording).drop(wording), connect(awkward_folder), expected)
+    worded = query(spark, awkward_folder).dropna(subset=wording)
+    assert_matches_sql(worded.drop(wording), connect(awkward_folder), expected)
 
 
 def test_published_reports_have_the_rows_of_their_statements(spark, folder):

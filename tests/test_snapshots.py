@@ -40,8 +40,9 @@ def test_ids_stay_distinct_when_tasks_fail_and_run_again(spark, tmp_path):
     draft = Snapshot.open(spark, str(tmp_path)).begin()
     draft.append(LOTS, names.mapInArrow(fail_once, names.schema).withColumn("id", unused_id(100)))
     published = draft.commit()
-    summary = rows_of(published.read(LOTS), "count(*)", "count(DISTINCT id)", "count(DISTINCT name)", "min(id)", "max(id)")
-    assert summary == [(4000, 4000, 4000, 101, published.highest_id(LOTS))]
+    written = published.read(LOTS)
+    assert rows_of(written, "count(*)", "count(DISTINCT id)", "count(DISTINCT name)") == [(4000, 4000, 4000)]
+    assert rows_of(written, "min(id)", "max(id)") == [(101, published.highest_id(LOTS))]
     assert published.folders(LOTS)[0].rows == 4000
 
 

@@ -80,7 +80,8 @@ def test_any_file_name_survives_landing_and_stays_inside_the_folder(spark, tmp_p
 
 def test_no_cell_changes_on_its_way_through_csv(spark, tmp_path):
     # Deliberately troublesome texts, made up for the test.
-    texts = [" a ", "\t", '"', '""', 'a,"b"', "\\", 'a\\"', "\r", "a\r\nb", "\n\n", "#x", "NaN", "null", "﻿é😀", "\0"]
+    texts = [" a ", "\t", '"', '""', 'a,"b"', "\\", 'a\\"', "\r", "a\r\nb", "\n\n"]
+    texts += ["#x", "NaN", "null", "\ufeffé😀", "\0"]
     rows = sheet(spark, *({"source_file": text, "jo_number": text, "coating_status": text} for text in texts), {})
     write_exports(rows, str(tmp_path / "exports"), rows_per_file=2)
     files = list((tmp_path / "exports").glob("*.csv"))
