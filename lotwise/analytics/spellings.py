@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.cells import upper_case
 from lotwise.operators.components import connected_components
 from lotwise.operators.rows import join_null_safe
-from lotwise.sources.scratch import Scratch
+from lotwise.runtime.scratch import Scratch
 
 
 def plain_form(name: Column) -> Column:

@@ -19,10 +19,10 @@ from lotwise.plans.backfill import IntegrityError, backfill
 from lotwise.plans.load import load_batches
 from lotwise.plans.publish import MODULES, publish_reports
 from lotwise.plans.validate import validate_delivery
+from lotwise.runtime.scratch import Scratch
+from lotwise.runtime.session import build_session
 from lotwise.schemas import TARGETS, TEXT, schema_of
-from lotwise.session import build_session
 from lotwise.sources.records import SOURCE_FORMATS, Delivery, read_delivery
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import ConcurrentWriteError
 from lotwise.sources.tables import read_cleaning_lists, small_table
 from lotwise.sources.warehouse import open_star, open_warehouse, run_sql

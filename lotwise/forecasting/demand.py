@@ -17,7 +17,7 @@ from lotwise.forecasting.evaluation import Forecast, absolute_errors, scored
 from lotwise.functions.dates import month_start
 from lotwise.functions.ratios import clamp
 from lotwise.operators.measures import blending_runs
-from lotwise.sources.scratch import Scratch
+from lotwise.runtime.scratch import Scratch
 from lotwise.star import Star
 
 _YEAR = 12

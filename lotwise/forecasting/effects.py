@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.rows import join_null_safe
-from lotwise.sources.scratch import Scratch
+from lotwise.runtime.scratch import Scratch
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from lotwise import plant
 from lotwise.forecasting.effects import fit_effects
 from lotwise.forecasting.evaluation import Forecast, absolute_errors, scored
 from lotwise.functions.dates import day_of
-from lotwise.sources.scratch import Scratch
+from lotwise.runtime.scratch import Scratch
 from lotwise.star import Star
 
 # All of these are known on the day of blending. The month stands for the season's congestion.

@@ -14,7 +14,7 @@ from lotwise.functions.dates import day_of
 from lotwise.functions.ratios import clamp
 from lotwise.functions.routes import at_stage
 from lotwise.operators.measures import dated_runs, runs_at, weighed_runs
-from lotwise.sources.scratch import Scratch
+from lotwise.runtime.scratch import Scratch
 from lotwise.star import Star
 
 # `recent_machine` is the machine again, on runs of the last year only, and so picks up its wear.

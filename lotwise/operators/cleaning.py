@@ -11,8 +11,8 @@ from lotwise import plant
 from lotwise.functions import cells
 from lotwise.operators.dedupe import keep_last
 from lotwise.operators.imputation import derive_yields, fallback_means, impute_yields
+from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import BATCH_KEY, DATE_COLUMNS, LINEAGE, STATUS_COLUMNS, UNIT_COLUMNS
-from lotwise.sources.scratch import Scratch
 
 # Granulators and blenders are known by their names as typed.
 UPPER_CASE_MACHINES = tuple(f"{stage}_machine" for stage in plant.FINISHING_STAGES)

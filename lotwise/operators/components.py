@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.sources.scratch import Scratch
+from lotwise.runtime.scratch import Scratch
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

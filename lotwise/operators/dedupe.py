@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.operators.rows import join_null_safe
+from lotwise.operators.rows import filter_in_place, join_null_safe
 from lotwise.schemas import BATCH_KEY, LINEAGE
 
 
@@ -28,8 +28,9 @@ def duplicate_rows(sheet: DataFrame, keys: Sequence[str] = BATCH_KEY) -> DataFra
     position = F.struct(*LINEAGE)
     entries = sheet.select(*LINEAGE, *keys)
     repeated = entries.groupBy(*keys).agg(F.count("*").alias("copies"), F.max(position).alias("last"))
-    # The sheet's texts compress so well that Spark would take millions of entries for a table fit to broadcast.
-    members = join_null_safe(entries.hint("merge"), repeated.filter("copies > 1"), keys)
+    # In an inner join Spark could broadcast the entries, whose texts compress so well that millions of them look small.
+    matched = join_null_safe(entries, repeated.filter("copies > 1"), keys, "left")
+    members = filter_in_place(matched, F.isnotnull("copies"))
     return members.select(*LINEAGE, *keys, "copies", (position == F.col("last")).alias("is_kept"))
 
 

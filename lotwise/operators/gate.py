@@ -8,8 +8,8 @@ from lotwise.operators.cleaning import CleaningLists, clean_entries, parse_cells
 from lotwise.operators.dedupe import keep_last
 from lotwise.operators.imputation import IMPUTATION_COLUMNS, keep_imputed
 from lotwise.operators.rows import list_findings
+from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import BATCH_KEY, LINEAGE, STATUS_COLUMNS
-from lotwise.sources.scratch import Scratch
 
 CHECKS = ("missing_required", "done_without_yield", "breaking_rules")
 DUPLICATE = "duplicate"

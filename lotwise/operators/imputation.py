@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from lotwise import plant
 from lotwise.operators.rows import join_null_safe
 from lotwise.plant import FINISHING_STAGES
-from lotwise.session import run_together
-from lotwise.sources.scratch import Scratch
+from lotwise.runtime.scratch import Scratch
+from lotwise.runtime.session import run_together
 
 _FINEST_GROUP = ("product_name", "batch_size")
 _HAS_GAP = " OR ".join(f"{stage}_source = '{plant.IMPUTED}'" for stage in FINISHING_STAGES)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from lotwise import plant
 from lotwise.operators import rules
 from lotwise.operators.cleaning import is_done, parse_cells
-from lotwise.operators.rows import any_of, filter_computed, join_null_safe, list_findings
+from lotwise.operators.rows import any_of, filter_in_place, join_null_safe, list_findings
 from lotwise.schemas import BATCH_KEY, LINEAGE
 
 
 def loadable_rows(parsed: DataFrame) -> DataFrame:
     """The parsed rows that have every required field and break no rule."""
-    return filter_computed(parsed, ~rules.breaks(rules.REQUIRED + rules.SHEET_VALUES))
+    return filter_in_place(parsed, ~rules.breaks(rules.REQUIRED + rules.SHEET_VALUES))
 
 
 def with_typed_cells(sheet: DataFrame, columns: Iterable[str]) -> DataFrame:

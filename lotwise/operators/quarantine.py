@@ -10,8 +10,8 @@ from lotwise.operators.cleaning import CleaningLists, clean_entries, parse_cells
 from lotwise.operators.dedupe import keep_last
 from lotwise.operators.imputation import keep_imputed
 from lotwise.operators.quality import loadable_rows
+from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import BATCH_KEY, LINEAGE, RAW_ROWS, STATUS_COLUMNS
-from lotwise.sources.scratch import Scratch
 
 
 class Screened(NamedTuple):

@@ -29,11 +29,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that are expensive to compute, such as parsed cells.
+def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
+    """A filter that Catalyst neither moves nor draws conclusions from, because it is written as a generator.
 
-    Catalyst pushes a plain filter below the projection, copying a column's expression into every mention of it,
-    so each cell would be parsed several times over. A generator stays where it is put.
+    A plain filter on parsed cells is pushed below the parsing, which is then repeated for every mention of a cell.
     """
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 

@@ -13,9 +13,9 @@ from lotwise.operators.dimensions import machine_members
 from lotwise.operators.quarantine import screen_records
 from lotwise.plans.load import log_progress, write_records
 from lotwise.plans.setup import create_warehouse
-from lotwise.session import run_together
+from lotwise.runtime.scratch import Scratch
+from lotwise.runtime.session import run_together
 from lotwise.sources.records import Delivery
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Draft, Snapshot
 from lotwise.sources.tables import write_table
 from lotwise.star import Star

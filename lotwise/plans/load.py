@@ -17,10 +17,10 @@ from lotwise.operators.merge import ACTIONS
 from lotwise.plans import upserts
 from lotwise.plans.upserts import Upserted
 from lotwise.plans.validate import verdicts
+from lotwise.runtime.scratch import Scratch
+from lotwise.runtime.session import run_together
 from lotwise.schemas import LOAD_LOG, LONG, TEXT, schema_of
-from lotwise.session import run_together
 from lotwise.sources.records import Delivery, read_delivery
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Draft, Snapshot
 from lotwise.sources.tables import small_table, write_table
 from lotwise.sources.warehouse import open_warehouse

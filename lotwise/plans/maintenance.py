@@ -12,8 +12,8 @@ from lotwise.operators.dimensions import machine_members
 from lotwise.operators.quality import loadable_rows
 from lotwise.plans import upserts
 from lotwise.plans.upserts import Upserted
+from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import JOB_ORDERS, LINEAGE, MACHINES, PRODUCTS, STATUS_COLUMNS, TARGETS
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Draft, Snapshot
 
 

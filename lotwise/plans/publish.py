@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise import plant
 from lotwise.reports import demand, lead_time, loss, machines, products, volume, yields
+from lotwise.runtime.scratch import Scratch
+from lotwise.runtime.session import run_together
 from lotwise.schemas import INT, LONG, TEXT, Table, schema_of
-from lotwise.session import run_together
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import small_table
 from lotwise.sources.warehouse import open_star

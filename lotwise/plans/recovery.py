@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from lotwise.operators.cleaning import CleaningLists
 from lotwise.plans.load import load_delivery, log_progress
 from lotwise.plans.upserts import Upserted
+from lotwise.runtime.session import run_together
 from lotwise.schemas import LOADED_TABLES, LONG, TEXT, Table, schema_of
-from lotwise.session import run_together
 from lotwise.sources.records import Delivery
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import small_table

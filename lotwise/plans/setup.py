@@ -5,8 +5,8 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from lotwise.runtime.session import run_together
 from lotwise.schemas import CALENDAR, STAR_TABLES, Table
-from lotwise.session import run_together
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import table_path
 

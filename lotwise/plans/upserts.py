@@ -14,9 +14,9 @@ from lotwise.operators.dedupe import keep_last
 from lotwise.operators.dimensions import date_dimension, product_members
 from lotwise.operators.merge import ACTIONS, INSERTED, UNCHANGED, UPDATED, merge_offered, merge_table, unused_id
 from lotwise.operators.stages import unpivot_stages
+from lotwise.runtime.scratch import Scratch
+from lotwise.runtime.session import run_together
 from lotwise.schemas import CALENDAR, FACT, JOB_ORDERS, LINEAGE, MACHINES, PRODUCTS, Table
-from lotwise.session import run_together
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Draft
 
 JOB_ORDER_VALUES = ("batch_size", "lot_number", "product_id")

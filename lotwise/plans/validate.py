@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from lotwise.operators import gate
 from lotwise.operators.cleaning import CleaningLists
+from lotwise.runtime.scratch import Scratch
 from lotwise.sources.records import Delivery
-from lotwise.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.analytics import control, formulations, machine_effects, sketches
 from lotwise.forecasting import demand, lead_time, low_yield
-from lotwise.sources.scratch import Scratch
+from lotwise.runtime.scratch import Scratch
 from lotwise.sources.tables import write_table
 from lotwise.sources.warehouse import open_star
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.plans.publish import publish_reports
 from lotwise.reports import daily, dashboard, demand, improvement, lead_time, loss, machines, products, volume, yields
-from lotwise.sources.scratch import Scratch
+from lotwise.runtime.scratch import Scratch
 from lotwise.sources.tables import write_table
 from lotwise.sources.warehouse import open_star
 

@@ -11,6 +11,7 @@ from lotwise.operators import cleaning, dedupe, imputation, quality, references,
 from lotwise.operators.gate import CHECKS
 from lotwise.plans import ingest
 from lotwise.plans.validate import GateReport, validate_delivery
+from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import (
     BATCH_KEY,
     BATCH_SHEET,
@@ -26,7 +27,6 @@ from lotwise.schemas import (
 )
 from lotwise.sources.exports import write_exports
 from lotwise.sources.records import Delivery
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.tables import read_cleaning_lists, read_table
 from lotwise.sources.warehouse import open_star
 from lotwise.sources.workbooks import land_workbooks

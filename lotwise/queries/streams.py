@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise import plant
 from lotwise.queries.trial import trial_warehouse
 from lotwise.reports.listings import describe_runs
+from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import BATCH_SHEET, BATCH_WORKBOOKS, JOB_ORDERS, LINEAGE, STATUS_COLUMNS
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import read_cleaning_lists, read_table
 from lotwise.sources.warehouse import open_star
@@ -24,6 +24,7 @@ def stream_load_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     job = partial(watch_workbooks, spark, location=location, lists=read_cleaning_lists(spark, folder))
     replay_workbooks(read_table(spark, folder, BATCH_WORKBOOKS), job)
     star = open_star(spark, location)
+    # Only a load fills `source_row` and `is_overage`; rows that were taken over have neither.
     loaded = star.read(JOB_ORDERS).filter("source_row IS NOT NULL")
     return describe_runs(star, star.fact.filter("is_overage IS NOT NULL"), loaded, "source_file")
 

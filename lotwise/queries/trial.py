@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from lotwise.plans.setup import STORED_TABLES, create_warehouse
+from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import Table
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.snapshots import Snapshot
 
 

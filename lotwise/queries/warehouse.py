@@ -17,9 +17,9 @@ from lotwise.plans.recovery import rehearse_restart
 from lotwise.queries.trial import trial_warehouse
 from lotwise.reports.listings import describe_runs
 from lotwise.reports.loss import estimated_loss_by_stage
+from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import BATCH_SHEET, CALENDAR, FACT, JOB_ORDERS, MACHINES, PRODUCTS, TARGETS
 from lotwise.sources.records import Delivery
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.tables import read_cleaning_lists, read_table, table_path
 from lotwise.sources.warehouse import open_star, run_sql
 from lotwise.sources.workbooks import land_workbooks

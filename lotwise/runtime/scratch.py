@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.sources.files import SharedPath
+from lotwise.runtime.files import SharedPath
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

@@ -14,6 +14,8 @@ _START_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every column expression makes building the wide sheet plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates more classes than the default cache holds, so a stream would compile them anew for each delivery.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 # Settings that make the jobs faster on large tables. No result depends on them.
 _PREFERRED_SETTINGS = {

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from lotwise.operators.rows import spread
+from lotwise.runtime.files import SharedPath
 from lotwise.schemas import LINEAGE, RAW_ROWS, SHEET_HEADERS
-from lotwise.sources.files import SharedPath
 
 _EXPORT_SCHEMA = StructType(
     [StructField(SHEET_HEADERS.get(field.name, field.name), field.dataType) for field in RAW_ROWS.schema]

@@ -4,10 +4,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwise.runtime.files import SharedPath
+from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import RAW_ROWS
 from lotwise.sources.exports import read_exports
-from lotwise.sources.files import SharedPath
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.workbooks import decode_workbooks, read_workbook_files, readable_rows, unreadable_files
 
 SOURCE_FORMATS = ("xlsx", "csv", "parquet")

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators.rows import union_all
+from lotwise.runtime.files import SharedPath
 from lotwise.schemas import Table
-from lotwise.sources.files import SharedPath
 from lotwise.sources.tables import empty_table, write_table
 
 MAX_FOLDERS = 8

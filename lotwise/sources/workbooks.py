@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from lotwise.runtime.files import SharedPath
 from lotwise.schemas import RAW_ROWS, SHEET_HEADERS, TEXT, schema_of
-from lotwise.sources.files import SharedPath
 from lotwise.sources.xlsx import Workbook
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -24,6 +24,8 @@ _MIN_TASKS_PER_CORE = 3
 # Names that a file listing would hide or misread. They land percent-encoded, behind a marker.
 _ENCODED = "%%"
 _UNSAFE_NAME = rf"\A(?:[._]|{_ENCODED}|\z)|[^ -~]|[/\\:*?\[\]{{}}]|\._COPYING_\z"
+# Spark never reads a file of length zero, so an empty workbook lands as one byte, to be reported as unreadable.
+_EMPTY_FILE = b"\0"
 
 
 def workbook_files(reader: DataFrameReader | DataStreamReader) -> DataFrame:
@@ -122,7 +124,7 @@ def land_workbooks(archive: DataFrame, folder: str) -> int:
         for batch in batches:
             for file_name, content in zip(batch["file_name"], batch["file_bytes"]):
                 with system.open_output_stream(pending) as file:
-                    file.write(content.as_py())
+                    file.write(content.as_py() or _EMPTY_FILE)
                 system.move(pending, f"{path}/{file_name}")
             yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotwise.session import default_settings
-from lotwise.sources.files import SharedPath
-from lotwise.sources.scratch import Scratch
+from lotwise.runtime.files import SharedPath
+from lotwise.runtime.scratch import Scratch
+from lotwise.runtime.session import default_settings
 from lotwise.sources.workbooks import land_workbooks
 
 # Starts the job on an inbox folder, to run until it has caught up.

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from lotwise.runtime.files import SharedPath
+from lotwise.runtime.session import default_settings
 from lotwise.schemas import Table
-from lotwise.session import default_settings
-from lotwise.sources.files import SharedPath
 from lotwise.sources.snapshots import Snapshot
 
 # State with a row per job order outgrows the executors' heaps. RocksDB keeps it on disk and checkpoints only changes.

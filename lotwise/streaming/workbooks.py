@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.operators.cleaning import CleaningLists
 from lotwise.plans.load import load_delivery
+from lotwise.runtime.scratch import Scratch
 from lotwise.sources.records import workbook_delivery
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.warehouse import open_warehouse
 from lotwise.sources.workbooks import workbook_files
 from lotwise.streaming.sink import CATCH_UP, Pace, inbox_reader, start_stream

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from lotwise.session import build_session
+from lotwise.runtime.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_folder
 
@@ -20,8 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The tables are tiny, so the JVM's optimising compiler would only compete with the tests for cores.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC, to show that no result depends on the time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -17,8 +17,8 @@ from lotwise.operators.components import connected_components
 from lotwise.operators.trailing import filter_by_trailing_sums
 from lotwise.queries import analytics
 from lotwise.queries.statements import statement
+from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import FACT
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.warehouse import open_star
 from lotwise.star import Star
 from tests.support.compare import assert_same_rows, connect, rows_of

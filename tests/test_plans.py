@@ -11,8 +11,8 @@ from lotwise.operators import cleaning, dedupe, gate, quality
 from lotwise.operators.quarantine import screen_records
 from lotwise.plans import setup
 from lotwise.queries import batches, reports
+from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import BATCH_KEY, BATCH_SHEET, FACT
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.tables import read_cleaning_lists, read_table
 from tests.support.tables import cleaning_lists, sheet
 
@@ -76,11 +76,12 @@ def skewed_sheet(spark) -> DataFrame:
     group = "if(source_row % 3 = 0, 0, source_row)"
     rows = sheet(spark, {}).selectExpr("* EXCEPT (source_row)", "explode(sequence(1L, 30000L)) AS source_row")
     varied = rows.repartition(6, "source_row").selectExpr(
-        "* EXCEPT (source_file, jo_number, compression_yield, compression_units)",
+        "* EXCEPT (source_file, jo_number, lot_number, compression_yield, compression_units)",
         f"string({group} DIV 50) AS source_file",
         f"string({group} DIV 4) AS jo_number",
         "if(source_row % 2 = 0, '0.98', NULL) AS compression_yield",
         "string(NULL) AS compression_units",
+        "sha1(string(source_row)) AS lot_number",
     )
     return Scratch(spark).keep(varied)
 
@@ -127,8 +128,9 @@ def test_every_join_on_a_hot_key_is_split_over_several_tasks(spark, skewed_sheet
     with settings(spark, AS_IF_LARGE):
         result = operator(skewed_sheet)
         result.collect()
-    joins = re.findall(r"(?:SortMerge|ShuffledHash)Join\S*", plan_of(result).partition("== Initial Plan ==")[0])
-    assert joins and all(join.endswith("(skew=true)") for join in joins)
+    final_plan, _, _ = plan_of(result).partition("== Initial Plan ==")
+    joins = re.findall(r"(?:SortMerge|ShuffledHash)Join\S*", final_plan)
+    assert joins and all(join.endswith("(skew=true)") for join in joins), final_plan
 
 
 def test_the_widest_stages_are_short_enough_to_be_compiled(spark, small_folder, plan_of):

@@ -1,5 +1,8 @@
 """Every ready-made query against the DuckDB statement that says what it returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,14 +15,27 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, connect,
 QUERIES = named_queries()
 
 
-@pytest.fixture(params=["small_folder", "awkward_folder"])
+@pytest.fixture(scope="module", params=["small_folder", "awkward_folder"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, folder, request) -> Iterator[dict[str, Future]]:
+    """The selected comparisons, run a few at a time, since a query on small tables leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), connect(folder), name)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_returns_what_its_statement_says(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), connect(folder), name)
+def test_query_returns_what_its_statement_says(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

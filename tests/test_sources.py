@@ -7,9 +7,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from lotwise.plans.ingest import ingest_workbooks
+from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import BATCH_WORKBOOKS
 from lotwise.sources.exports import read_exports, write_exports
-from lotwise.sources.scratch import Scratch
 from lotwise.sources.workbooks import land_workbooks, read_workbook_files
 from lotwise.sources.xlsx import Workbook
 from tests.support import workbooks
