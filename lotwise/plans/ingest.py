@@ -3,27 +3,24 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotwise.sources.exports import read_exports
-from lotwise.sources.records import Delivery
+from lotwise.sources.records import Delivery, decoded_delivery
 from lotwise.sources.tables import write_table
-from lotwise.sources.workbooks import decode_workbooks, read_workbook_files, readable_rows, unreadable_files
+from lotwise.sources.workbooks import decode_workbooks, read_workbook_files
 
 log = logging.getLogger(__name__)
 
 
 def ingest_workbooks(spark: SparkSession, folder: str, destination: str) -> Delivery:
-    """Decode every workbook in `folder` once, writing its rows to the new location `destination`.
+    """Decode every workbook in `folder` once, writing the table DECODED_ROWS to the new location `destination`.
 
-    Sheet rows land in `readable=true` below it, and the list of unreadable files in `readable=false`.
+    The unreadable files are listed in the same table, so that a load from it reports them among the refused.
     """
-    decoded = decode_workbooks(read_workbook_files(spark, folder)).withColumn("readable", F.isnull("problem"))
-    written = write_table(decoded, destination, partition_by=["readable"])
-    unreadable = unreadable_files(written.filter("NOT readable"))
-    if skipped := unreadable.count():
-        log.warning("%d files are no readable workbooks; they are listed in %s/readable=false", skipped, destination)
-    return Delivery(readable_rows(written.filter("readable").drop("readable")), unreadable)
+    ingested = decoded_delivery(write_table(decode_workbooks(read_workbook_files(spark, folder)), destination))
+    if skipped := ingested.unreadable.count():
+        log.warning("%d files are no readable workbooks; see the column `problem` in %s", skipped, destination)
+    return ingested
 
 
 def ingest_exports(spark: SparkSession, folder: str, destination: str) -> DataFrame:

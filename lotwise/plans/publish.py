@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,8 @@ MODULES = {
     6: (loss.loss_by_stage, loss.loss_by_form, loss.top_generics_by_loss, loss.monthly_loss),
     7: (demand.seasonal_volume, demand.half_year_growth, demand.concentration_pareto),
 }
+# Published beside the reports, so that a reader can tell what is there.
+CONTENTS = Table("contents", schema_of(report=TEXT, module=INT, row_count=LONG), key=("report",))
 # The reports that cover one year. The others cover all years.
 _YEARLY = {
     volume.monthly_batch_count,
@@ -66,9 +69,9 @@ def publish_reports(
             return [(report.__name__, module, publish(report, star)) for report in MODULES[module]]
 
     published = run_together(spark, (partial(run_module, module) for module in sorted(set(modules))))
+    listing = draft.upsert(CONTENTS, small_table(spark, chain.from_iterable(published), CONTENTS.schema))
     draft.commit()
-    listing = (row for module in published for row in module)
-    return small_table(spark, listing, schema_of(report=TEXT, module=INT, row_count=LONG))
+    return listing
 
 
 def read_report(spark: SparkSession, destination: str, name: str) -> DataFrame:

@@ -129,6 +129,8 @@ MACHINE_COLUMNS = tuple(role.column for role in MACHINE_ROLES)
 _CELLS = dict.fromkeys(SHEET_HEADERS, TEXT)
 
 RAW_ROWS = Table("raw_rows", schema_of(source_file=TEXT, source_row=LONG, **_CELLS), key=LINEAGE)
+# Raw rows from workbooks. An unreadable file stands in as one row that has only its name and its `problem`.
+DECODED_ROWS = Table("decoded_rows", schema_of(source_file=TEXT, source_row=LONG, **_CELLS, problem=TEXT))
 BATCH_SHEET = Table("batch_sheet", schema_of(source_file=TEXT, source_row=LONG, received_at=MOMENT, **_CELLS))
 BATCH_WORKBOOKS = Table("batch_workbooks", schema_of(source_file=TEXT, received_at=MOMENT, file_bytes=BinaryType()))
 GENERIC_CORRECTIONS = Table("generic_corrections", schema_of(raw_name=TEXT, corrected_name=TEXT))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.runtime.files import SharedPath
 from lotwise.runtime.scratch import Scratch
-from lotwise.schemas import RAW_ROWS
+from lotwise.schemas import DECODED_ROWS, RAW_ROWS
 from lotwise.sources.exports import read_exports
-from lotwise.sources.workbooks import decode_workbooks, read_workbook_files, readable_rows, unreadable_files
+from lotwise.sources.workbooks import decode_workbooks, read_workbook_files
 
 SOURCE_FORMATS = ("xlsx", "csv", "parquet")
 
@@ -24,10 +24,16 @@ class Delivery(NamedTuple):
         return report if self.unreadable is None else report.unionByName(self.unreadable, allowMissingColumns=True)
 
 
+def decoded_delivery(decoded: DataFrame) -> Delivery:
+    """Split DECODED_ROWS into the sheet rows and the unreadable files."""
+    rows = decoded.filter("problem IS NULL").selectExpr(*RAW_ROWS.schema.names)
+    problems = decoded.filter("problem IS NOT NULL")
+    return Delivery(rows, problems.selectExpr("source_file", "'unreadable workbook: ' || problem AS reason"))
+
+
 def workbook_delivery(files: DataFrame, scratch: Scratch) -> Delivery:
     """Decode workbooks given as `source_file` and `file_bytes`, once, however often their rows are read."""
-    decoded = scratch.keep(decode_workbooks(files))
-    return Delivery(readable_rows(decoded), unreadable_files(decoded))
+    return decoded_delivery(scratch.keep(decode_workbooks(files)))
 
 
 def read_delivery(spark: SparkSession, source: str, source_format: str, scratch: Scratch) -> Delivery:
@@ -38,5 +44,5 @@ def read_delivery(spark: SparkSession, source: str, source_format: str, scratch:
     if source_format == "csv":
         return Delivery(read_exports(spark, source))
     if source_format == "parquet":
-        return Delivery(spark.read.schema(RAW_ROWS.schema).parquet(source))
+        return decoded_delivery(spark.read.schema(DECODED_ROWS.schema).parquet(source))
     raise ValueError(f"source_format must be one of {SOURCE_FORMATS}, not {source_format!r}")

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lotwise.runtime.files import SharedPath
-from lotwise.schemas import RAW_ROWS, SHEET_HEADERS, TEXT, schema_of
+from lotwise.schemas import DECODED_ROWS, SHEET_HEADERS
 from lotwise.sources.xlsx import Workbook
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_DECODED_SCHEMA = schema_of(**{field.name: field.dataType for field in RAW_ROWS.schema}, problem=TEXT)
 _ROWS_PER_BATCH = 5_000
 # Spark puts at most 32 small files in a split, which take less time to decode than a task takes to start and write.
 _SPLITS_PER_TASK = 16
@@ -65,7 +64,8 @@ def _file_rows(name: str, content: bytes) -> list[tuple]:
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema((name, pa.int64() if name == "source_row" else pa.string()) for name in _DECODED_SCHEMA.names)
+    names = DECODED_ROWS.schema.names
+    schema = pa.schema((name, pa.int64() if name == "source_row" else pa.string()) for name in names)
     files = (file for batch in batches for file in zip(batch["source_file"], batch["file_bytes"]))
     rows = (row for name, content in files for row in _file_rows(name.as_py(), content.as_py()))
     for chunk in batched(rows, _ROWS_PER_BATCH):
@@ -77,23 +77,11 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
     Row 1 holds the headers, in any order; unknown ones are ignored and absent ones give nulls. Dates become
     'yyyy-MM-dd HH:mm:ss', other numbers keep their stored digits, and empty and error cells are null.
-    An unreadable file gives a single row that has only its `problem`. Keep the result, then split it with
-    `readable_rows` and `unreadable_files`, so that every file is decoded once.
+    An unreadable file gives a single row that has only its `problem`.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores * _MIN_TASKS_PER_CORE, files.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-    return files.select("source_file", "file_bytes").coalesce(tasks).mapInArrow(_decode, _DECODED_SCHEMA)
-
-
-def readable_rows(decoded: DataFrame) -> DataFrame:
-    """The sheet rows among the output of `decode_workbooks`."""
-    return decoded.filter(F.col("problem").isNull()).drop("problem")
-
-
-def unreadable_files(decoded: DataFrame) -> DataFrame:
-    """`source_file` and `reason` of the files that `decode_workbooks` couldn't read."""
-    reason = F.concat(F.lit("unreadable workbook: "), F.col("problem"))
-    return decoded.filter(F.col("problem").isNotNull()).select("source_file", reason.alias("reason"))
+    return files.select("source_file", "file_bytes").coalesce(tasks).mapInArrow(_decode, DECODED_ROWS.schema)
 
 
 def _landing_name(name: Column) -> Column:

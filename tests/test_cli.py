@@ -54,7 +54,7 @@ def test_from_exports_through_a_backfill_to_a_correction(spark, lotwise, inbox,
     write_exports(sheet(spark, {"compression_yield": "0.5"}), str(tmp_path / "exports"))
     assert lotwise("backfill", "@exports", "@plant", "--format", "csv") == 0
     assert lotwise("ingest", "@inbox", "@raw") == 0
-    assert lotwise("correct", "@raw/readable=true", "@plant", "--format", "parquet") == 0
+    assert lotwise("correct", "@raw", "@plant", "--format", "parquet") == 0
     pressed = open_warehouse(spark, str(tmp_path / "plant")).read(FACT).filter("stage = 'compression'")
     assert rows_of(pressed, "yield_pct") == [(Decimal("0.98"),)]
 

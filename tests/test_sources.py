@@ -10,6 +10,7 @@ from lotwise.plans.ingest import ingest_workbooks
 from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import BATCH_WORKBOOKS
 from lotwise.sources.exports import read_exports, write_exports
+from lotwise.sources.records import read_delivery
 from lotwise.sources.workbooks import land_workbooks, read_workbook_files
 from lotwise.sources.xlsx import Workbook
 from tests.support import workbooks
@@ -66,6 +67,8 @@ def test_headers_map_in_any_order_and_damage_stops_nothing(spark, tmp_path):
         [(name, *record) for name in ("a.xlsx", "copy of a.xlsx") for record in records],
     )
     assert rows_of(ingested.unreadable) == [("short.xlsx", "unreadable workbook: BadZipFile: File is not a zip file")]
+    read_back = read_delivery(spark, str(tmp_path / "raw"), "parquet", Scratch(spark))
+    assert (read_back.rows.count(), read_back.unreadable.count()) == (4, 1)
 
 
 def test_any_file_name_survives_landing_and_stays_inside_the_folder(spark, tmp_path):
