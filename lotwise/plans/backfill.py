@@ -14,7 +14,7 @@ from lotwise.operators.quarantine import screen_records
 from lotwise.plans.load import log_progress, write_records
 from lotwise.plans.setup import create_warehouse
 from lotwise.runtime.scratch import Scratch
-from lotwise.runtime.session import run_together
+from lotwise.runtime.session import default_settings, run_together
 from lotwise.sources.records import Delivery
 from lotwise.sources.snapshots import Draft, Snapshot
 from lotwise.sources.tables import write_table
@@ -44,7 +44,7 @@ def backfill(delivery: Delivery, location: str, lists: CleaningLists) -> Backfil
     """Load all sheet rows as one input into the warehouse at `location`, which is created if need be."""
     spark = delivery.rows.sparkSession
     draft = create_warehouse(spark, location).begin()
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, default_settings(spark):
         records, set_aside = screen_records(delivery.rows, lists, scratch)
 
         def write_tables() -> None:

@@ -18,7 +18,7 @@ from lotwise.plans import upserts
 from lotwise.plans.upserts import Upserted
 from lotwise.plans.validate import verdicts
 from lotwise.runtime.scratch import Scratch
-from lotwise.runtime.session import run_together
+from lotwise.runtime.session import default_settings, run_together
 from lotwise.schemas import LOAD_LOG, LONG, TEXT, schema_of
 from lotwise.sources.records import Delivery, read_delivery
 from lotwise.sources.snapshots import Draft, Snapshot
@@ -79,7 +79,7 @@ def load_delivery(
     later sheet row, for files that arrive out of order.
     """
     draft, tables = warehouse.begin(), {}
-    with Scratch(draft.spark) as scratch:
+    with Scratch(draft.spark) as scratch, default_settings(draft.spark):
         checked = gate.check_records(delivery.rows, lists, scratch)
         files = draft.upsert(LOAD_LOG, verdicts(delivery, checked))
         records = gate.accepted_records(checked, files)

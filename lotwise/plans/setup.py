@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from lotwise.runtime.session import run_together
+from lotwise.runtime.session import default_settings, run_together
 from lotwise.schemas import CALENDAR, STAR_TABLES, Table
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import table_path
@@ -36,5 +36,6 @@ def create_warehouse(
 def compact_warehouse(warehouse: Snapshot, tables: Sequence[Table] = STAR_TABLES) -> Snapshot:
     """Rewrite each table as one folder inside the warehouse, untouched rows included. No row changes."""
     draft = warehouse.begin()
-    run_together(warehouse.spark, (partial(draft.compact, table) for table in tables))
+    with default_settings(warehouse.spark):
+        run_together(warehouse.spark, (partial(draft.compact, table) for table in tables))
     return draft.commit()

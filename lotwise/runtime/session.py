@@ -17,8 +17,8 @@ _START_SETTINGS = {
     # A load generates more classes than the default cache holds, so a stream would compile them anew for each delivery.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-# Settings that make the jobs faster on large tables. No result depends on them.
-_PREFERRED_SETTINGS = {
+# Settings that make the jobs faster on large tables. No result depends on them, and loads apply them to any session.
+PREFERRED_SETTINGS = {
     # No join in the library forces a broadcast. Spark broadcasts a side once it has measured it as small,
     # and otherwise splits the partitions of hot keys, even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -28,6 +28,8 @@ _PREFERRED_SETTINGS = {
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
     # The fact's five stage folders are written side by side, without sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A stream looks up the files of each delivery, by default with one task for every file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
@@ -43,12 +45,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """A session with the library's preferred settings, wherever `settings` and spark-submit leave them open."""
     builder = SparkSession.builder.appName("lotwise").config(map=_START_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_defaults(spark, _PREFERRED_SETTINGS)
+    _set_defaults(spark, PREFERRED_SETTINGS)
     return spark
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: dict[str, str] = PREFERRED_SETTINGS) -> Iterator[None]:
     """Within the block, apply those of the settings that the user has not chosen a value for."""
     applied = _set_defaults(spark, settings)
     try:

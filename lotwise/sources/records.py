@@ -8,7 +8,7 @@ from lotwise.runtime.files import SharedPath
 from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import DECODED_ROWS, RAW_ROWS
 from lotwise.sources.exports import read_exports
-from lotwise.sources.workbooks import decode_workbooks, read_workbook_files
+from lotwise.sources.workbooks import decode_workbooks, read_workbook_files, sized_for_workbooks
 
 SOURCE_FORMATS = ("xlsx", "csv", "parquet")
 
@@ -40,7 +40,8 @@ def read_delivery(spark: SparkSession, source: str, source_format: str, scratch:
     """The records in a folder of one of the SOURCE_FORMATS. Raises FileNotFoundError if it is missing."""
     SharedPath(spark, source).require("batch records")
     if source_format == "xlsx":
-        return workbook_delivery(read_workbook_files(spark, source), scratch)
+        with sized_for_workbooks(spark):
+            return workbook_delivery(read_workbook_files(spark, source), scratch)
     if source_format == "csv":
         return Delivery(read_exports(spark, source))
     if source_format == "parquet":

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from itertools import batched
 
 import pyarrow as pa
@@ -11,14 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lotwise.runtime.files import SharedPath
+from lotwise.runtime.session import default_settings
 from lotwise.schemas import DECODED_ROWS, SHEET_HEADERS
 from lotwise.sources.xlsx import Workbook
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _ROWS_PER_BATCH = 5_000
-# Spark puts at most 32 small files in a split, which take less time to decode than a task takes to start and write.
-_SPLITS_PER_TASK = 16
-_MIN_TASKS_PER_CORE = 3
+_MIN_TASKS_PER_CORE = 2
 
 # Names that a file listing would hide or misread. They land percent-encoded, behind a marker.
 _ENCODED = "%%"
@@ -27,6 +27,19 @@ _UNSAFE_NAME = rf"\A(?:[._]|{_ENCODED}|\z)|[^ -~]|[/\\:*?\[\]{{}}]|\._COPYING_\z
 _EMPTY_FILE = b"\0"
 
 
+def sized_for_workbooks(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, scans are cut into tasks by the bytes of their files, which is what decoding costs.
+
+    By default Spark would put 32 small files in a task, which take less time to decode than it takes to start.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "2k",
+        "spark.sql.files.maxPartitionBytes": "16m",
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism * _MIN_TASKS_PER_CORE),
+    }
+    return default_settings(spark, settings)
+
+
 def workbook_files(reader: DataFrameReader | DataStreamReader) -> DataFrame:
     """`source_file` and `file_bytes` of the files that a reader points at. A workbook is known by its file name."""
     name = F.substring_index("path", "/", -1)
@@ -79,9 +92,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     'yyyy-MM-dd HH:mm:ss', other numbers keep their stored digits, and empty and error cells are null.
     An unreadable file gives a single row that has only its `problem`.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores * _MIN_TASKS_PER_CORE, files.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-    return files.select("source_file", "file_bytes").coalesce(tasks).mapInArrow(_decode, DECODED_ROWS.schema)
+    return files.select("source_file", "file_bytes").mapInArrow(_decode, DECODED_ROWS.schema)
 
 
 def _landing_name(name: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.runtime.files import SharedPath
 from lotwise.runtime.scratch import Scratch
-from lotwise.runtime.session import default_settings
+from lotwise.runtime.session import PREFERRED_SETTINGS, default_settings
 from lotwise.sources.workbooks import land_workbooks
 
 # Starts the job on an inbox folder, to run until it has caught up.
@@ -30,7 +30,7 @@ def replay_rows(rows: DataFrame, dealt_by: Sequence[str], start_job: StartJob, d
     spark = rows.sparkSession
     # Spark never merges a stream's state partitions, so its default of 200 suits neither a laptop nor a large cluster.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with Scratch(spark) as scratch, default_settings(spark, one_per_core):
+    with Scratch(spark) as scratch, default_settings(spark, PREFERRED_SETTINGS | one_per_core):
         waiting, inbox = scratch.path("waiting"), scratch.path("inbox")
         rows.withColumn("delivery", _delivery(dealt_by, deliveries)).write.partitionBy("delivery").parquet(waiting)
         SharedPath(spark, inbox).make_folder()
@@ -43,7 +43,7 @@ def replay_rows(rows: DataFrame, dealt_by: Sequence[str], start_job: StartJob, d
 
 def replay_workbooks(archive: DataFrame, start_job: StartJob, deliveries: int = DELIVERIES) -> None:
     """Deliver all workbooks of an archive table as files."""
-    with Scratch(archive.sparkSession) as scratch:
+    with Scratch(archive.sparkSession) as scratch, default_settings(archive.sparkSession):
         inbox = scratch.path("inbox")
         for number in range(deliveries):
             land_workbooks(archive.filter(_delivery(["source_file"], deliveries) == number), inbox)
