@@ -21,6 +21,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # The recovery test loses shuffle files far more often than any cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # Far from UTC, to show that no result depends on the time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
