@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.dates import day_of
 from lotwise.operators.trailing import filter_by_trailing_sums
 from lotwise.schemas import DOUBLE, LONG, schema_of
 
@@ -23,7 +22,7 @@ def _points() -> Column:
     return (F.col("yield_pct") * _POINTS).cast("long")
 
 
-def yield_control_signals(fact: DataFrame, baseline_runs: int = 20, slices: int | None = None) -> DataFrame:
+def yield_control_signals(fact: DataFrame, baseline_runs: int = 20) -> DataFrame:
     """The runs whose yield is more than three deviations from the mean of the runs just before them.
 
     Runs are compared within their product and stage, in order of date and job order.
@@ -34,18 +33,9 @@ def yield_control_signals(fact: DataFrame, baseline_runs: int = 20, slices: int
     )
     # n times the distance from the mean, and n (n - 1) times the sample variance.
     distance, spread = points * n - total, F.col("squares") * n - total * total
-    # The fraction grows with the id, so that even one day's runs can be spread over several slices.
-    position = F.unix_date(day_of("date_id")) + F.log1p(F.greatest("jo_id", F.lit(0))) / 64
-    signals = filter_by_trailing_sums(
-        runs,
-        series=["product_id", "stage"],
-        order_by=["date_id", "jo_id"],
-        position=position,
-        sums={"total": points, "squares": points * points},
-        length=n,
-        condition=distance * distance * (n - 1) > spread * (_SIGMAS**2 * n),
-        slices=slices,
-    )
+    is_signal = distance * distance * (n - 1) > spread * (_SIGMAS**2 * n)
+    sums = {"total": points, "squares": points * points}
+    signals = filter_by_trailing_sums(runs, ["product_id", "stage"], sums, n, is_signal)
     return signals.select(
         *("fact_id", "product_id", "stage", "date_id", "yield_pct"),
         (total / (n * _POINTS)).alias("baseline_mean"),

@@ -1,9 +1,10 @@
-"""Percentiles and distinct counts from mergeable sketches, whose size doesn't follow the number of rows."""
+"""Percentiles and distinct counts from summaries whose size doesn't follow the number of rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.dates import month_start
+from lotwise.operators.histograms import histogram, percentile
 from lotwise.operators.measures import dated_runs
 from lotwise.reports.ordering import form_order, stage_order
 from lotwise.star import Star
@@ -12,25 +13,30 @@ _PERCENTILES = (5, 25, 50, 75, 95)
 # Each grain of period, with the date pattern that names a period of it.
 _GRAINS = {"month": "yyyy-MM", "quarter": "yyyy-'Q'Q", "year": "yyyy", "all": "'all'"}
 _COUNTED = {"job_orders": "jo_id", "products": "product_id"}
+_TASKS_PER_SUMMARY = 1000
 
 
-def approx_yield_percentiles(star: Star, rank_error: float = 0.0005) -> DataFrame:
-    """The spread of yields per stage and form. An estimate is off by at most `rank_error` of the group's runs."""
-    runs = star.fact.filter(F.col("yield_pct").isNotNull()).join(star.products, "product_id")
-    shares = [percent / 100 for percent in _PERCENTILES]
-    estimates = F.percentile_approx(F.col("yield_pct").cast("double"), shares, round(1 / rank_error))
-    groups = runs.groupBy("stage", "dosage_form").agg(F.count("*").alias("batch_count"), estimates.alias("estimates"))
-    columns = (F.col("estimates")[index].alias(f"p{percent:02d}") for index, percent in enumerate(_PERCENTILES))
-    return groups.select("stage", "dosage_form", "batch_count", *columns).orderBy(stage_order(), form_order())
+def approx_yield_percentiles(star: Star) -> DataFrame:
+    """The spread of yields per stage and form.
+
+    Stored yields have only 15,001 possible values, so a histogram is as small as a quantile sketch and has no error.
+    """
+    group = ["stage", "dosage_form"]
+    bins = histogram(star.fact.join(star.products, "product_id"), group, "yield_pct")
+    spread = (percentile("yield_pct", percent).cast("double").alias(f"p{percent:02d}") for percent in _PERCENTILES)
+    return bins.groupBy(*group).agg(F.sum("count").alias("batch_count"), *spread).orderBy(stage_order(), form_order())
 
 
 def monthly_summaries(fact: DataFrame, precision: int = 15) -> DataFrame:
     """Per `month_id`: the stage runs, and HyperLogLog sketches of the job orders and products worked on.
 
-    The default precision gives a standard error of 0.6%. Summaries of separate loads can simply be appended.
+    The default precision gives a standard error of 0.6%. A month may have several summaries, so those of separate
+    loads can simply be appended, and no task has to merge the sketches of all the others.
     """
+    part = F.expr(f"spark_partition_id() DIV {_TASKS_PER_SUMMARY}")
     sketches = (F.hll_sketch_agg(column, precision).alias(name) for name, column in _COUNTED.items())
-    return dated_runs(fact).groupBy("month_id").agg(F.count("*").alias("stage_runs"), *sketches)
+    months = dated_runs(fact).withColumn("part", part).groupBy("month_id", "part")
+    return months.agg(F.count("*").alias("stage_runs"), *sketches).drop("part")
 
 
 def distinct_counts_by_period(summaries: DataFrame) -> DataFrame:

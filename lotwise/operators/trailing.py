@@ -1,21 +1,29 @@
-"""Trailing sums over series of any length, without ever giving a whole series to one task."""
+"""Trailing sums over series of fact rows of any length, without ever giving a whole series to one task."""
 
 from collections.abc import Sequence
-from math import inf
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_MAX_SLICES = 4096
+_RUN_ORDER = ("date_id", "jo_id")
+_MAX_SLICES = 20_000
 
 
-def _with_slices(rows: DataFrame, position: Column, slices: int) -> DataFrame:
-    """Cut the rows at quantiles of their position into slices of about equal size."""
-    placed = rows.withColumn("position", position)
-    cuts = placed.approxQuantile("position", [cut / slices for cut in range(1, slices)], 0.25 / slices)
-    splits = [-inf, *(sorted(set(cuts)) or [0.0]), inf]
-    return Bucketizer(splits=splits, inputCol="position", outputCol="slice").transform(placed).drop("position")
+def with_slices(runs: DataFrame, slices: int) -> DataFrame:
+    """Add a `slice` number that never falls along the order of the runs, and gives slices of about equal size.
+
+    A run's place is estimated from the number of runs on earlier days, and from where its job order lies between
+    the lowest and the highest of its day, so even a single busy day is spread over many slices.
+    """
+    jo_id = F.col("jo_id").cast("double")
+    days = runs.groupBy("date_id").agg(
+        F.count("*").alias("_runs"), F.min(jo_id).alias("_lowest"), F.max(jo_id).alias("_highest")
+    )
+    placed = days.selectExpr("*", "sum(_runs) OVER (ORDER BY date_id) - _runs AS _before", "sum(_runs) OVER () AS _all")
+    place = "_before + (_runs - 1) * coalesce(try_divide(jo_id - _lowest, _highest - _lowest), 0)"
+    # One row per day of the calendar, however many runs there are.
+    matched = runs.join(F.broadcast(placed), "date_id")
+    return matched.selectExpr(*runs.columns, f"floor(({place}) / _all * {slices}) AS slice")
 
 
 def _trailing_sum(value: Column, length: int, window: WindowSpec) -> Column:
@@ -26,34 +34,31 @@ def _trailing_sum(value: Column, length: int, window: WindowSpec) -> Column:
 
 
 def filter_by_trailing_sums(
-    rows: DataFrame,
+    runs: DataFrame,
     series: Sequence[str],
-    order_by: Sequence[str],
-    position: Column,
     sums: dict[str, Column],
     length: int,
     condition: Column,
     slices: int | None = None,
 ) -> DataFrame:
-    """The rows that meet a `condition` on the `sums` of integers over the `length` rows before them in their series.
+    """The dated runs that meet a `condition` on the `sums` of integers over the `length` runs before them.
 
-    `position` is a number that never falls along `order_by`. A first window runs within slices of that order, and
-    settles all but the first `length` rows of each. Their predecessors are among the first and last `length` rows
-    of the slices, so a second window over only those edge rows settles the rest, exactly.
+    Runs follow each other within their `series` by date and job order. A first window works within slices of that
+    order, and settles all but the first `length` runs of each. Their predecessors are among the first and last
+    `length` runs of the slices, so a second window over only those edge rows settles the rest, exactly.
     """
-    if slices is None:
-        slices = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-    in_slice = Window.partitionBy(*series, "slice").orderBy(*order_by)
+    slices = slices or min(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+    in_slice = Window.partitionBy(*series, "slice").orderBy(*_RUN_ORDER)
     at_edge = (F.row_number().over(in_slice) <= length) | F.lead("slice", length).over(in_slice).isNull()
     within = {name: _trailing_sum(value, length, in_slice) for name, value in sums.items()}
-    sliced = _with_slices(rows, position, max(slices, 2)).withColumns({**within, "at_edge": at_edge})
+    sliced = with_slices(runs, slices).withColumns({**within, "at_edge": at_edge})
 
     # Settled rows from the inside of a slice pass through in windows of their own.
-    across = Window.partitionBy(*series, "inner_slice").orderBy(*order_by)
+    across = Window.partitionBy(*series, "inner_slice").orderBy(*_RUN_ORDER)
     return (
         sliced.filter(F.col("at_edge") | condition)
         .withColumn("inner_slice", F.when(~F.col("at_edge"), F.col("slice")))
         .withColumns({name: F.coalesce(name, _trailing_sum(value, length, across)) for name, value in sums.items()})
         .filter(condition)
-        .select(*rows.columns, *sums)
+        .select(*runs.columns, *sums)
     )

@@ -7,6 +7,7 @@ from lotwise import plant
 from lotwise.functions.dates import day_of, month_labels, month_text
 from lotwise.functions.labels import position_in, shorten
 from lotwise.functions.ratios import rounded_percent, rounded_ratio
+from lotwise.operators.histograms import histogram, percentile
 from lotwise.reports.ordering import form_order, top_generics
 from lotwise.star import Star
 
@@ -84,24 +85,15 @@ def lead_time_breakdown(star: Star) -> DataFrame:
         return F.struct(F.lit(name).alias("leg"), wait.alias("wait"))
 
     legs = (leg(name, *stages) for name, stages in _LEGS.items())
-    waits = star.batches.select("generic_name", F.inline(F.array(*legs))).dropna(subset="wait")
-    group = Window.partitionBy("generic_name", "leg")
-    histogram = (
-        waits.groupBy("generic_name", "leg", "wait")
-        .count()
-        .withColumns({"reached": F.sum("count").over(group.orderBy("wait")), "total": F.sum("count").over(group)})
-    )
-
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("reached") * 100 >= F.col("total") * percent, F.col("wait")))
-
+    waits = star.batches.select("generic_name", F.inline(F.array(*legs)))
     return (
-        histogram.groupBy("generic_name", "leg")
+        histogram(waits, ["generic_name", "leg"], "wait")
+        .groupBy("generic_name", "leg")
         .agg(
             F.sum("count").alias("batch_count"),
             (F.sum(F.col("wait") * F.col("count")) / F.sum("count")).alias("avg_days"),
-            percentile(50).alias("median_days"),
-            percentile(90).alias("p90_days"),
+            percentile("wait", 50).alias("median_days"),
+            percentile("wait", 90).alias("p90_days"),
             F.max("wait").alias("max_days"),
         )
         .orderBy("generic_name", position_in(F.col("leg"), _LEGS))

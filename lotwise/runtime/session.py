@@ -19,8 +19,7 @@ _START_SETTINGS = {
 }
 # Settings that make the jobs faster on large tables. No result depends on them, and loads apply them to any session.
 PREFERRED_SETTINGS = {
-    # No join in the library forces a broadcast. Spark broadcasts a side once it has measured it as small,
-    # and otherwise splits the partitions of hot keys, even where that costs a further shuffle.
+    # Where neither side of a join is small enough to broadcast, hot keys are split even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins of the fact with the job orders skip their sorts if every partition is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

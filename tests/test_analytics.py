@@ -7,14 +7,14 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.analytics import control, formulations
 from lotwise.forecasting import demand, lead_time, low_yield
 from lotwise.forecasting.evaluation import area_under_roc
 from lotwise.operators.components import connected_components
-from lotwise.operators.trailing import filter_by_trailing_sums
+from lotwise.operators.trailing import filter_by_trailing_sums, with_slices
 from lotwise.queries import analytics
 from lotwise.queries.statements import statement
 from lotwise.runtime.scratch import Scratch
@@ -31,16 +31,30 @@ def ask_runs(folder: str, question: str) -> list[tuple]:
     return connection.sql(statement("runs")).query("joined", question).fetchall()
 
 
-@pytest.mark.parametrize("slices", [2, 7, 300])
+def crowded_runs(spark) -> DataFrame:
+    """A third of these runs belong to one series, and half of them fall on one day."""
+    return spark.range(2000).selectExpr(
+        "id * 1000 - 5000 AS jo_id",
+        "20250301 + if(id % 2 = 0, 7, pmod(hash(id, 2), 20)) AS date_id",
+        "if(id % 3 = 0, 0, hash(id) % 20) AS series",
+        "hash(id, 1) % 9 AS value",
+    )
+
+
+@pytest.mark.parametrize("slices", [1, 7, 300])
 def test_trailing_sums_equal_one_plain_window_however_the_series_are_sliced(spark, slices):
-    rows = spark.range(2000).selectExpr("id", "if(id % 3 = 0, 0, hash(id) % 20) AS series", "hash(id, 1) % 9 AS value")
-    sums, condition = {"total": F.col("value")}, F.col("total") % 2 == 0
-    before = Window.partitionBy("series").orderBy("id").rowsBetween(-5, -1)
-    expected = rows.withColumn("total", F.when(F.count("*").over(before) == 5, F.sum("value").over(before)))
-    sliced = filter_by_trailing_sums(rows, ["series"], ["id"], F.col("id"), sums, 5, condition, slices)
+    runs, condition = crowded_runs(spark), F.col("total") % 2 == 0
+    before = Window.partitionBy("series").orderBy("date_id", "jo_id").rowsBetween(-5, -1)
+    expected = runs.withColumn("total", F.when(F.count("*").over(before) == 5, F.sum("value").over(before)))
+    sliced = filter_by_trailing_sums(runs, ["series"], {"total": F.col("value")}, 5, condition, slices)
     assert_same_rows(sliced, rows_of(expected.filter(condition)))
 
 
+def test_even_one_busy_day_is_cut_into_slices_of_about_equal_size(spark):
+    sizes = rows_of(with_slices(crowded_runs(spark), 10).groupBy("slice").count(), "count")
+    assert [size for (size,) in sizes] == pytest.approx([200] * 10, rel=0.1)
+
+
 def test_after_twenty_equal_yields_any_other_is_a_signal(spark):
     fractions = ["0.97"] * 21 + ["0.9701"] + ["0.97"] * 19 + ["0.5"]
     star = star_of(spark, [batch(coating=run(20250301, fraction)) for fraction in fractions])

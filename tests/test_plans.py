@@ -10,9 +10,13 @@ from lotwise.cli import named_queries
 from lotwise.operators import cleaning, dedupe, gate, quality
 from lotwise.operators.quarantine import screen_records
 from lotwise.plans import setup
+from lotwise.plans.load import load_delivery
 from lotwise.queries import batches, reports
+from lotwise.queries.trial import trial_warehouse
 from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import BATCH_KEY, BATCH_SHEET, FACT
+from lotwise.sources.records import Delivery
+from lotwise.sources.snapshots import Draft
 from lotwise.sources.tables import read_cleaning_lists, read_table
 from tests.support.tables import cleaning_lists, sheet
 
@@ -107,6 +111,28 @@ def test_losses_shuffle_the_fact_and_the_job_orders_once_each(spark, small_folde
         assert plan_of(batches.batch_stage_loss(spark, small_folder)).count("Exchange") == 2
 
 
+@pytest.mark.parametrize("broadcast_below, lookup", [("10m", "BroadcastHashJoin.*LeftSemi"), ("-1", "might_contain")])
+def test_the_stored_fact_is_thinned_out_before_any_shuffle(
+    spark, small_folder, plan_of, monkeypatch, broadcast_below, lookup
+):
+    plans, upsert = {}, Draft.upsert
+
+    def explain_and_upsert(draft, table, rows):
+        plans[table.name] = plan_of(rows) if table is FACT else None
+        return upsert(draft, table, rows)
+
+    monkeypatch.setattr(Draft, "upsert", explain_and_upsert)
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_below,
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1",
+    }
+    with settings(spark, limits):
+        warehouse = trial_warehouse(spark, small_folder)
+        for _ in range(2):
+            warehouse = load_delivery(warehouse, Delivery(sheet(spark, {})), cleaning_lists(spark)).warehouse
+            assert re.search(lookup, plans[FACT.name]), plans[FACT.name]
+
+
 def test_copies_of_an_entry_collapse_before_the_shuffle(skewed_sheet, plan_of):
     _, before_shuffle = plan_of(dedupe.keep_last(skewed_sheet, BATCH_KEY)).split("Exchange")
     assert "partial_max" in before_shuffle
