@@ -23,10 +23,10 @@ from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import build_session
 from lotwise.schemas import TARGETS, TEXT, schema_of
 from lotwise.sources.records import SOURCE_FORMATS, Delivery, read_delivery
-from lotwise.sources.snapshots import ConcurrentWriteError
+from lotwise.sources.snapshots import ConcurrentWriteError, Snapshot, read_published
 from lotwise.sources.tables import read_cleaning_lists, small_table
 from lotwise.sources.warehouse import open_star, open_warehouse, run_sql
-from lotwise.streaming import production, sheets
+from lotwise.streaming import runs, sheets
 from lotwise.streaming.sink import Pace
 from lotwise.streaming.workbooks import watch_workbooks
 
@@ -135,6 +135,11 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     _present(run_sql(spark, options.warehouse, options.question), options)
 
 
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """Show a published table, such as a warehouse's load_log or a report."""
+    _present(read_published(spark, options.location, options.table, options.version), options)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made queries."""
     _present(named_queries()[options.name](spark, options.location), options)
@@ -147,20 +152,21 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 
 def _track(spark: SparkSession, options: Namespace) -> None:
-    """Keep a monitoring table current as Parquet files of sheet rows or fact rows arrive."""
-    inbox, location, pace = options.inbox, options.destination, Pace(options.every, options.files_per_delivery)
+    """Keep a monitoring table current as Parquet files of sheet rows or fact rows arrive, and show it at the end."""
+    place = options.inbox, options.destination, Pace(options.every, options.files_per_delivery)
     if options.table == "latest-job-orders":
-        stream = sheets.track_latest_job_orders(spark, inbox, location, pace)
+        table, stream = sheets.LATEST_JOB_ORDERS, sheets.track_latest_job_orders(spark, *place)
     elif options.table == "sheet-quality":
-        stream = sheets.track_sheet_quality(spark, inbox, location, pace)
+        table, stream = sheets.SHEET_QUALITY, sheets.track_sheet_quality(spark, *place)
     elif not options.warehouse:
         raise ValueError(f"{options.table} needs --warehouse for its dimensions")
     elif options.table == "yield-alerts":
-        stream = production.track_yield_alerts(inbox, open_star(spark, options.warehouse).machines, location, pace)
+        table, stream = runs.YIELD_ALERTS, runs.track_yield_alerts(open_star(spark, options.warehouse), *place)
     else:
-        products = open_star(spark, options.warehouse).products
-        stream = production.track_sla_breaches(inbox, products, location, pace)
+        table, stream = runs.SLA_WATCHLIST, runs.track_sla_breaches(open_star(spark, options.warehouse), *place)
     stream.awaitTermination()
+    rows = Snapshot.open(spark, options.destination).read(table)
+    _present(runs.sla_breaches(rows, options.reporting_day) if table is runs.SLA_WATCHLIST else rows, options)
 
 
 def _option_group(*arguments: tuple[str, dict]) -> ArgumentParser:
@@ -220,14 +226,19 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--year", type=int, default=plant.REPORT_YEAR)
     publish.add_argument("--modules", type=int, nargs=argparse.ONE_OR_MORE, choices=MODULES, default=tuple(MODULES))
     command("sql", _sql, warehouse, result).add_argument("question")
+    show = command("show", _show, result)
+    show.add_argument("location", help="a warehouse, or the destination of publish or track")
+    show.add_argument("table")
+    show.add_argument("--version", type=int, help="an earlier version instead of the newest")
     query = command("query", _query, result)
     query.add_argument("name", metavar="NAME", choices=sorted(named_queries()), help="one of: %(choices)s")
     query.add_argument("location", help="a warehouse, or a folder of <table>.parquet tables")
     command("watch", _watch, inbox, warehouse, lists)
-    track = command("track", _track, inbox)
+    track = command("track", _track, inbox, result)
     track.add_argument("destination", help="location of the table")
     track.add_argument("table", choices=("latest-job-orders", "sheet-quality", "yield-alerts", "sla-breaches"))
     track.add_argument("--warehouse", help="where yield-alerts and sla-breaches find machines and products")
+    track.add_argument("--reporting-day", metavar="DATE", type=date.fromisoformat, default=date.today())
     return parser
 
 

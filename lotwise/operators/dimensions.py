@@ -24,18 +24,20 @@ def machine_mentions(records: DataFrame, carried: Sequence[str] = ()) -> DataFra
     return cells.filter(names_machine(F.col("machine_name")))
 
 
-def machine_members(records: DataFrame, latest_by: Sequence[str] = ()) -> DataFrame:
+def machine_members(records: DataFrame, by_file: bool = False) -> DataFrame:
     """The machines named by upper-cased records, each with the type and stage of its last role.
 
-    With `latest_by=["source_file"]` only the last file that names a machine decides, as if the files were
-    loaded one after the other.
+    With `by_file` only the last file that names a machine decides, as if the files were loaded one after the
+    other, and `source_file` tells which one that is.
     """
-    last_role = F.max_by("role", F.struct(*latest_by, "role")) if latest_by else F.max("role")
-    roles = machine_mentions(records, latest_by).groupBy("machine_name").agg(last_role.alias("role"))
-    return roles.select(
+    lineage = ["source_file"] if by_file else []
+    last_role = F.max_by("role", F.struct(*lineage, "role")) if by_file else F.max("role")
+    mentions = machine_mentions(records, lineage).groupBy("machine_name")
+    return mentions.agg(last_role.alias("role"), *(F.max(name).alias(name) for name in lineage)).select(
         "machine_name",
         F.get(F.lit([role.machine_type for role in MACHINE_ROLES]), "role").alias("machine_type"),
         F.get(F.lit([role.stage for role in MACHINE_ROLES]), "role").alias("stage"),
+        *lineage,
     )
 
 

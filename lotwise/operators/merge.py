@@ -1,8 +1,9 @@
 """Set-based upserts and surrogate ids.
 
 In both merges an unseen key is inserted as offered, with nulls for the columns that aren't offered. A known key
-takes the `update` columns, even nulls, and keeps the rest; with no `update` columns a merge only inserts. Nothing
-is deleted. At most one row may be offered per key; `keep_last` chooses among several.
+takes the `update` columns, even nulls, and keeps the rest; with no `update` columns a merge only inserts. It counts
+as updated if one of the `compare` columns, by default the updated ones, differs. Nothing is deleted, and offered
+columns that the table lacks are carried along. At most one row may be offered per key; see `keep_last`.
 """
 
 from collections.abc import Sequence
@@ -37,19 +38,17 @@ def _merge(
     return paired.selectExpr(*map(merged, dict.fromkeys(stored_columns + offered_columns)), action, "previous")
 
 
-def merge_table(stored: DataFrame, offered: DataFrame, keys: Sequence[str], update: Sequence[str] = ()) -> DataFrame:
+def merge_table(
+    stored: DataFrame, offered: DataFrame, keys: Sequence[str], update: Sequence[str] = (), compare: Sequence[str] = ()
+) -> DataFrame:
     """The whole table after an upsert, with each row's `action`, which is null where the key wasn't offered."""
-    return _merge(stored, offered, keys, update, update, "full").drop("previous")
+    return _merge(stored, offered, keys, update, compare or update, "full").drop("previous")
 
 
 def merge_offered(
     stored: DataFrame, offered: DataFrame, keys: Sequence[str], update: Sequence[str], compare: Sequence[str] = ()
 ) -> DataFrame:
-    """Only the offered rows as an upsert leaves them, each with its `action` and the `previous` stored row.
-
-    A row counts as updated if one of the `compare` columns, by default the updated ones, differs.
-    Offered columns that the table lacks are carried along.
-    """
+    """Only the offered rows as an upsert leaves them, each with its `action` and the `previous` stored row."""
     return _merge(stored, offered, keys, update, compare or update, "left")
 
 

@@ -58,7 +58,7 @@ def write_records(
         draft.spark,
         [
             lambda: upserts.upsert_products(draft, records),
-            lambda: upserts.upsert_machines(draft, machines),
+            lambda: upserts.upsert_machines(draft, machines, keep_later),
             lambda: upserts.upsert_calendar(draft),
         ],
     )
@@ -85,7 +85,7 @@ def load_delivery(
         records = gate.accepted_records(checked, files)
 
         def write_tables() -> None:
-            machines = machine_members(records, latest_by=["source_file"])
+            machines = machine_members(records, by_file=True)
             for upserted in write_records(draft, records, machines, scratch, keep_later):
                 tables[upserted.table.name] = upserted
                 progress(upserted)

@@ -53,7 +53,7 @@ def publish_reports(
     """Write one table per report of the given modules, replacing earlier editions; returns their row counts.
 
     The modules run side by side, and the reports of one share its per-batch measure. Read a table back with
-    `read_report`.
+    `read_published`.
     """
     stored, draft = open_star(spark, location), Snapshot.open(spark, destination).begin()
 
@@ -72,9 +72,3 @@ def publish_reports(
     listing = draft.upsert(CONTENTS, small_table(spark, chain.from_iterable(published), CONTENTS.schema))
     draft.commit()
     return listing
-
-
-def read_report(spark: SparkSession, destination: str, name: str) -> DataFrame:
-    """The newest published edition of a report."""
-    published = Snapshot.open(spark, destination)
-    return published.read(published.table(name))

@@ -37,6 +37,7 @@ def _stamped(draft: Draft, offered: DataFrame) -> DataFrame:
 
 
 def _counted(merged: DataFrame, counts: Observation) -> DataFrame:
+    """Count the actions while the rows are being written, which takes no further job."""
     return merged.observe(counts, *(F.expr(f"count_if(action = '{action}') AS {action}") for action in ACTIONS))
 
 
@@ -51,11 +52,15 @@ def _stored_rows(draft: Draft, table: Table, keys: DataFrame) -> DataFrame:
     return draft.read(table).join(keys, keys.columns, "left_semi")
 
 
-def rewrite(draft: Draft, table: Table, offered: DataFrame, update: Sequence[str] = ()) -> Upserted:
+def rewrite(
+    draft: Draft, table: Table, offered: DataFrame, update: Sequence[str] = (), compare: Sequence[str] = ()
+) -> Upserted:
     """Write the whole table as `merge_table` leaves it, with each row's `action` beside it."""
     stamped = _stamped(draft, offered) if "created_at" in table.schema.names else offered
-    merged, counts = merge_table(draft.read(table), stamped, table.key, update), Observation()
-    return Upserted(table, draft.replace(table, _with_ids(draft, table, _counted(merged, counts))), counts.get)
+    counts = Observation()
+    merged = _counted(merge_table(draft.read(table), stamped, table.key, update, compare), counts)
+    written = draft.replace(table, _with_ids(draft, table, merged))
+    return Upserted(table, written, counts.get)
 
 
 def upsert_products(draft: Draft, records: DataFrame) -> Upserted:
@@ -63,9 +68,16 @@ def upsert_products(draft: Draft, records: DataFrame) -> Upserted:
     return rewrite(draft, PRODUCTS, product_members(records))
 
 
-def upsert_machines(draft: Draft, members: DataFrame) -> Upserted:
-    """Add unseen `machine_members` as active. Known ones take their type and stage, but stay retired if they are."""
-    return rewrite(draft, MACHINES, members.withColumn("is_active", F.lit(True)), update=["machine_type", "stage"])
+def upsert_machines(draft: Draft, members: DataFrame, keep_later: bool = False) -> Upserted:
+    """Add unseen `machine_members` as active. Known ones take their type and stage, but stay retired if they are.
+
+    With `keep_later`, a machine whose role came from a later file stays as it is.
+    """
+    if keep_later:
+        decided = draft.read(MACHINES).selectExpr("machine_name AS name", "source_file AS decided_by")
+        members = members.join(decided, F.expr("machine_name = name AND decided_by > source_file"), "left_anti")
+    offered = members.withColumn("is_active", F.lit(True))
+    return rewrite(draft, MACHINES, offered, update=members.columns, compare=["machine_type", "stage"])
 
 
 def upsert_calendar(draft: Draft) -> Upserted:
@@ -105,9 +117,22 @@ def update_fact(draft: Draft, entries: DataFrame, update: Sequence[str], compare
 
     Only rows that change are written, each with its `action` and the `previous` row beside it as an audit trail.
     """
-    stored, counts = _stored_rows(draft, FACT, entries.select("jo_id")), Observation()
+    stored = _stored_rows(draft, FACT, entries.select("jo_id"))
+    counts = Observation()
     merged = _counted(merge_offered(stored, _fact_rows(draft, entries), FACT.key, update, compare), counts)
-    return Upserted(FACT, draft.upsert(FACT, merged.filter(f"action <> '{UNCHANGED}'")), counts.get)
+    written = draft.upsert(FACT, merged.filter(f"action <> '{UNCHANGED}'"))
+    return Upserted(FACT, written, counts.get)
+
+
+def _merge_job_orders(draft: Draft, records: DataFrame, keep_later: bool) -> DataFrame:
+    """Each job order's last record, with the id and creation time of a stored job order, and its `action`."""
+    offered = _stamped(draft, last_entries(with_product_ids(draft, records)))
+    stored = _stored_rows(draft, JOB_ORDERS, records.select("jo_number").distinct())
+    merged = merge_offered(stored, offered, JOB_ORDERS.key, [*JOB_ORDER_VALUES, *LINEAGE])
+    if keep_later:
+        # Null lineage sorts first, so new job orders and those taken over from elsewhere pass.
+        merged = merged.filter("(source_file, source_row) >= (previous.source_file, previous.source_row)")
+    return merged.drop("previous")
 
 
 def upsert_batches(draft: Draft, records: DataFrame, scratch: Scratch, keep_later: bool = False) -> list[Upserted]:
@@ -116,15 +141,12 @@ def upsert_batches(draft: Draft, records: DataFrame, scratch: Scratch, keep_late
     With `keep_later`, a job order that was loaded from a later sheet row stays as it is. The fact rows of a new
     job order can't be stored already, so they go straight to their files without a lookup or a shuffle.
     """
-    offered = _stamped(draft, last_entries(with_product_ids(draft, records)))
-    stored, counts = _stored_rows(draft, JOB_ORDERS, records.select("jo_number").distinct()), Observation()
-    merged = merge_offered(stored, offered, JOB_ORDERS.key, [*JOB_ORDER_VALUES, *LINEAGE])
-    if keep_later:
-        # Null lineage sorts first, so new job orders and those taken over from elsewhere pass.
-        merged = merged.filter("(source_file, source_row) >= (previous.source_file, previous.source_row)")
-    entries = keep_numbered(_with_ids(draft, JOB_ORDERS, _counted(merged.drop("previous"), counts)), scratch)
+    counts = Observation()
+    merged = _counted(_merge_job_orders(draft, records, keep_later), counts)
+    entries = keep_numbered(_with_ids(draft, JOB_ORDERS, merged), scratch)
 
-    is_new, job_orders = f"action = '{INSERTED}'", entries.selectExpr(*JOB_ORDERS.schema.names, "action")
+    is_new = f"action = '{INSERTED}'"
+    job_orders = entries.selectExpr(*JOB_ORDERS.schema.names, "action")
     overwritten = ["product_id", "batch_size", *STAGE_VALUES, *PROVENANCE]
     new_runs, known_runs, new_orders, changed_orders = run_together(
         draft.spark,

@@ -13,7 +13,7 @@ from lotwise.schemas import BATCH_SHEET, BATCH_WORKBOOKS, JOB_ORDERS, LINEAGE, S
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import read_cleaning_lists, read_table
 from lotwise.sources.warehouse import open_star
-from lotwise.streaming import production, sheets
+from lotwise.streaming import runs, sheets
 from lotwise.streaming.replay import replay_rows, replay_workbooks
 from lotwise.streaming.workbooks import watch_workbooks
 
@@ -47,9 +47,9 @@ def stream_sheet_quality(spark: SparkSession, folder: str) -> DataFrame:
 def stream_yield_alerts(spark: SparkSession, location: str) -> DataFrame:
     """The monthly mean encapsulation yield, overall and per machine, with an alert where it is below 96.5%."""
     star, results = open_star(spark, location), Scratch(spark).path("results")
-    job = partial(production.track_yield_alerts, machines=star.machines, location=results)
+    job = partial(runs.track_yield_alerts, star, location=results)
     replay_rows(star.fact.select("fact_id", "stage", "machine_id", "date_id", "yield_pct"), ["fact_id"], job)
-    return Snapshot.open(spark, results).read(production.YIELD_ALERTS)
+    return Snapshot.open(spark, results).read(runs.YIELD_ALERTS)
 
 
 def stream_sla_breaches(
@@ -57,6 +57,6 @@ def stream_sla_breaches(
 ) -> DataFrame:
     """The batches that finished late or are overdue on the reporting day, matched from streamed stage rows."""
     star, results = open_star(spark, location), Scratch(spark).path("results")
-    job = partial(production.track_sla_breaches, products=star.products, location=results)
+    job = partial(runs.track_sla_breaches, star, location=results)
     replay_rows(star.fact.select("jo_id", "stage", "product_id", "date_id"), ["jo_id", "stage"], job)
-    return production.sla_breaches(Snapshot.open(spark, results).read(production.SLA_WATCHLIST), reporting_day)
+    return runs.sla_breaches(Snapshot.open(spark, results).read(runs.SLA_WATCHLIST), reporting_day)

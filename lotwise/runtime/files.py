@@ -32,6 +32,7 @@ class SharedPath:
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
+        self.require("file")
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

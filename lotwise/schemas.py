@@ -137,6 +137,7 @@ GENERIC_CORRECTIONS = Table("generic_corrections", schema_of(raw_name=TEXT, corr
 COATING_EXEMPTIONS = Table("coating_exemptions", schema_of(product_name=TEXT, notes=TEXT))
 MACHINE_RETIREMENTS = Table("machine_retirements", schema_of(machine_name=TEXT, requested_on=DAY, notes=TEXT))
 
+# In the warehouse, `source_file` and `source_row` tell which entry a load last took a row's values from.
 PRODUCTS = Table(
     "dim_product",
     schema_of(product_id=LONG, product_name=TEXT, generic_name=TEXT, dosage_form=TEXT, created_at=MOMENT),
@@ -145,7 +146,15 @@ PRODUCTS = Table(
 )
 MACHINES = Table(
     "dim_machine",
-    schema_of(machine_id=LONG, machine_name=TEXT, machine_type=TEXT, stage=TEXT, is_active=FLAG, created_at=MOMENT),
+    schema_of(
+        machine_id=LONG,
+        machine_name=TEXT,
+        machine_type=TEXT,
+        stage=TEXT,
+        is_active=FLAG,
+        created_at=MOMENT,
+        source_file=TEXT,
+    ),
     key=("machine_name",),
     id_column="machine_id",
 )

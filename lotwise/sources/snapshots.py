@@ -178,6 +178,14 @@ class Draft(Snapshot):
             self._tables[table.name] = {"layout": table.to_json(), "folders": folders}
 
 
+def read_published(spark: SparkSession, root: str, name: str, version: int | None = None) -> DataFrame:
+    """Any table under `root` by its name, such as a report or the load log; by default in the newest version."""
+    published = Snapshot.open(spark, root, version)
+    if name not in published.table_names():
+        raise FileNotFoundError(f"table {name} not found at {root}, which has {published.table_names()}")
+    return published.read(published.table(name))
+
+
 def _extent(table: Table) -> tuple[Column, Column]:
     return F.expr("count(*) AS rows"), F.expr(f"coalesce(max({table.id_column or 0}), 0) AS highest_id")
 

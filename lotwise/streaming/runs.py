@@ -1,4 +1,7 @@
-"""Streams over incoming fact rows: yield alerts and breaches of the lead-time limit."""
+"""Streams over incoming fact rows: yield alerts and breaches of the lead-time limit.
+
+Each fact row arrives once. Machines and products are those of the warehouse state that the stream was started with.
+"""
 
 from datetime import date
 from decimal import Decimal
@@ -13,6 +16,7 @@ from lotwise.functions.ratios import yield_sum
 from lotwise.functions.routes import at_final_stage, at_stage
 from lotwise.operators.measures import dated_runs, runs_at, weighed_runs
 from lotwise.schemas import DAY, DOUBLE, FACT, FLAG, LONG, TEXT, Table, schema_of
+from lotwise.star import Star
 from lotwise.streaming.sink import CATCH_UP, Pace, keep_current, read_deliveries
 
 INSPECTION_YIELD = Decimal("0.965")
@@ -90,13 +94,13 @@ def sla_breaches(watchlist: DataFrame, reporting_day: date, days: int = plant.SL
     return standing.withColumns({"elapsed_days": elapsed, "status": status}).filter(elapsed > days)
 
 
-def track_yield_alerts(inbox: str, machines: DataFrame, location: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def track_yield_alerts(star: Star, inbox: str, location: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep YIELD_ALERTS at `location` current as fact rows reach `inbox`, without waiting for a month to close."""
-    alerts = yield_alerts(read_deliveries(machines.sparkSession, inbox, FACT, pace), machines)
-    return keep_current(alerts, YIELD_ALERTS, location, pace)
+    fact = read_deliveries(star.machines.sparkSession, inbox, FACT, pace)
+    return keep_current(yield_alerts(fact, star.machines), YIELD_ALERTS, location, pace)
 
 
-def track_sla_breaches(inbox: str, products: DataFrame, location: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def track_sla_breaches(star: Star, inbox: str, location: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep SLA_WATCHLIST at `location` current as fact rows reach `inbox`. Read it with `sla_breaches`."""
-    spans = batch_spans(read_deliveries(products.sparkSession, inbox, FACT, pace), products)
+    spans = batch_spans(read_deliveries(star.products.sparkSession, inbox, FACT, pace), star.products)
     return keep_current(spans, SLA_WATCHLIST, location, pace, large_state=True, select_changes=_watchlist_changes)

@@ -18,7 +18,7 @@ def watch_workbooks(
     """Load the workbooks that appear below `inbox` into the warehouse at `location`, one commit per delivery.
 
     Sheet order decides, not arrival: a late workbook with an earlier name never overwrites a later one's batches.
-    Refused workbooks are listed with their reason in the warehouse's load log.
+    Refused workbooks are listed with their reason in the warehouse's load log. Restart after editing the `lists`.
     """
     open_warehouse(spark, location)
 

@@ -5,14 +5,12 @@ from decimal import Decimal
 import pytest
 
 from lotwise.cli import FAILED, NEEDS_ATTENTION, main
-from lotwise.plans.publish import read_report
 from lotwise.schemas import BATCH_SHEET, FACT, MACHINES
 from lotwise.sources.exports import write_exports
-from lotwise.sources.snapshots import Snapshot
+from lotwise.sources.snapshots import read_published
 from lotwise.sources.warehouse import open_warehouse
-from lotwise.streaming.sheets import LATEST_JOB_ORDERS
 from tests.support.compare import rows_of
-from tests.support.tables import frame, sheet, sheet_rows
+from tests.support.tables import batch, frame, run, sheet, sheet_rows, star_tables, write_folder
 from tests.support.workbooks import workbooks_of
 
 
@@ -34,6 +32,9 @@ def test_from_workbooks_to_published_reports(spark, lotwise, inbox, tmp_path, ca
     assert lotwise("validate", "@inbox", "--findings") == NEEDS_ATTENTION
     assert "batch_size: missing" in capsys.readouterr().out
     assert lotwise("load", "@inbox", "@plant") == NEEDS_ATTENTION
+    assert lotwise("show", "@plant", "load_log") == 0
+    assert "missing_required: 1" in capsys.readouterr().out
+    assert lotwise("show", "@plant", "load_log", "--version", "1") == FAILED
     assert lotwise("add-target", "@plant", "compression", "TABLET", "98.5", "2026-01-01") == 0
     assert lotwise("retire", "@plant", "PRESS A") == 0
     assert lotwise("compact", "@plant") == 0
@@ -45,7 +46,7 @@ def test_from_workbooks_to_published_reports(spark, lotwise, inbox, tmp_path, ca
     assert "2922" in capsys.readouterr().out.rpartition("days")[2]
     retired = open_warehouse(spark, str(tmp_path / "plant")).read(MACHINES).filter("NOT is_active")
     assert rows_of(retired, "machine_name") == [("PRESS A",)]
-    below_target = read_report(spark, str(tmp_path / "reports"), "below_target_rate")
+    below_target = read_published(spark, str(tmp_path / "reports"), "below_target_rate")
     assert dict(rows_of(below_target, "stage", "below_target_count")) == {"compression": 1, "dry_blending": 0}
     assert dict(rows_of(spark.read.parquet(str(tmp_path / "loss")))) == {"compression": 20, "dry_blending": 10}
 
@@ -59,10 +60,22 @@ def test_from_exports_through_a_backfill_to_a_correction(spark, lotwise, inbox,
     assert rows_of(pressed, "yield_pct") == [(Decimal("0.98"),)]
 
 
-def test_tracking_catches_up_and_ends(spark, lotwise, tmp_path):
-    frame(spark, BATCH_SHEET, sheet_rows({}, {})).write.parquet(str(tmp_path / "rows"))
-    assert lotwise("track", "@rows", "@latest", "latest-job-orders") == 0
-    assert rows_of(Snapshot.open(spark, str(tmp_path / "latest")).read(LATEST_JOB_ORDERS), "entries") == [(2,)]
+@pytest.mark.parametrize(
+    "job, inbox_of, column, expected",
+    [
+        ("latest-job-orders", "@sheets", "entries", 2),
+        ("sheet-quality", "@sheets", "rows_received", 2),
+        ("yield-alerts", "@runs", "alert", True),
+        ("sla-breaches", "@runs", "elapsed_days", 30),
+    ],
+)
+def test_tracking_catches_up_and_gives_its_table(spark, lotwise, tmp_path, job, inbox_of, column, expected):
+    tables = star_tables([batch(dry_blending=run(20250301), encapsulation=run(20250302, "0.9"))])
+    frame(spark, FACT, tables[FACT.name]).write.parquet(str(tmp_path / "runs"))
+    frame(spark, BATCH_SHEET, sheet_rows({}, {})).write.parquet(str(tmp_path / "sheets"))
+    options = ["--warehouse", write_folder(tmp_path, **tables), "--reporting-day", "2025-03-31", "--output", "@result"]
+    assert lotwise("track", inbox_of, "@tracked", job, *options) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "result")), column) == [(expected,)]
 
 
 @pytest.mark.parametrize("command", ["load", "watch"])
