@@ -25,8 +25,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load with too many job orders to broadcast still thins out the stored fact with a Bloom filter of them.
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
-    # The fact's five stage folders are written side by side, without sorting the rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A stream looks up the files of each delivery, by default with one task for every file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
@@ -50,7 +48,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str] = PREFERRED_SETTINGS) -> Iterator[None]:
-    """Within the block, apply those of the settings that the user has not chosen a value for."""
+    """Within the block, apply those of the settings that the user has not chosen a value for.
+
+    Other jobs of the session see them come and go, so this is only for settings that choose among valid plans.
+    """
     applied = _set_defaults(spark, settings)
     try:
         yield

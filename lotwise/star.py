@@ -10,6 +10,9 @@ from lotwise import schemas
 from lotwise.functions.routes import final_stage
 from lotwise.operators import measures
 
+# Left out of the dimensions, so that they don't clash with the fact's columns of the same names.
+_BOOKKEEPING = ("created_at", *schemas.LINEAGE)
+
 
 class Star:
     """One state of the warehouse tables, and the per-batch measures that many reports build on.
@@ -32,18 +35,18 @@ class Star:
     @cached_property
     def job_orders(self) -> DataFrame:
         """One row per batch. The only dimension that grows with the fact."""
-        return self.read(schemas.JOB_ORDERS).drop("created_at", *schemas.LINEAGE)
+        return self.read(schemas.JOB_ORDERS).drop(*_BOOKKEEPING)
 
     @cached_property
     def products(self) -> DataFrame:
         """One row per product name, generic and dosage form, with the `final_stage` of the form's route."""
-        products = self.read(schemas.PRODUCTS).drop("created_at")
+        products = self.read(schemas.PRODUCTS).drop(*_BOOKKEEPING)
         return products.withColumn("final_stage", final_stage(F.col("dosage_form")))
 
     @cached_property
     def machines(self) -> DataFrame:
         """One row per machine. Its own stage is `machine_stage`, apart from the `stage` of a fact row."""
-        return self.read(schemas.MACHINES).drop("created_at").withColumnRenamed("stage", "machine_stage")
+        return self.read(schemas.MACHINES).drop(*_BOOKKEEPING).withColumnRenamed("stage", "machine_stage")
 
     @cached_property
     def targets(self) -> DataFrame:

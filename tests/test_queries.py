@@ -87,14 +87,24 @@ def test_damaged_files_are_listed_as_unreadable(spark, awkward_folder):
     assert_same_rows(unreadable, [("~$big.xlsx",), ("cut short.xlsx",), ("nothing.xlsx",)])
 
 
+def loaded_fact_rows(connection) -> list[tuple]:
+    loaded = connection.sql(statement("loaded_runs")).filter("mode = 'by file'")
+    return loaded.select("* EXCLUDE (mode, yield_source, is_overage)").fetchall()
+
+
 @pytest.mark.parametrize("query", [warehouse.load_workbooks_to_star, streams.stream_load_workbooks])
 def test_workbooks_load_like_the_sheet_they_were_written_from(spark, awkward_folder, query):
-    loaded = connect(awkward_folder).sql(statement("loaded_runs")).filter("mode = 'by file'")
-    expected = loaded.select("* EXCLUDE (mode, yield_source, is_overage)").fetchall()
+    expected = loaded_fact_rows(connect(awkward_folder))
     assert len(expected) > 500
     assert_same_rows(query(spark, awkward_folder), expected)
 
 
+def test_archived_workbooks_load_like_their_ingested_rows(spark, medium_folder):
+    connection, ingested = connect(medium_folder), sheets.ingest_workbooks(spark, medium_folder)
+    connection.from_arrow(ingested.withColumn("received_at", F.localtimestamp()).toArrow()).create_view("batch_sheet")
+    assert_same_rows(warehouse.load_workbooks_to_star(spark, medium_folder), loaded_fact_rows(connection))
+
+
 @pytest.mark.parametrize(
     "name",
     [
