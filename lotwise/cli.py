@@ -163,10 +163,10 @@ def _track(spark: SparkSession, options: Namespace) -> None:
     elif options.table == "yield-alerts":
         table, stream = runs.YIELD_ALERTS, runs.track_yield_alerts(open_star(spark, options.warehouse), *place)
     else:
-        table, stream = runs.SLA_WATCHLIST, runs.track_sla_breaches(open_star(spark, options.warehouse), *place)
+        table, stream = runs.SLA_STANDINGS, runs.track_sla_breaches(open_star(spark, options.warehouse), *place)
     stream.awaitTermination()
     rows = Snapshot.open(spark, options.destination).read(table)
-    _present(runs.sla_breaches(rows, options.reporting_day) if table is runs.SLA_WATCHLIST else rows, options)
+    _present(runs.sla_breaches(rows, options.reporting_day) if table is runs.SLA_STANDINGS else rows, options)
 
 
 def _option_group(*arguments: tuple[str, dict]) -> ArgumentParser:

@@ -36,6 +36,11 @@ def yield_sum(stage_yield: Column) -> Column:
     return F.sum(stage_yield.cast("decimal(8,4)"))
 
 
+def mean_yield(total: Column, count: Column) -> Column:
+    """The double nearest to a `yield_sum` over its count, from a single division of whole numbers."""
+    return F.try_divide((total * 10_000).cast("double"), count * 10_000)
+
+
 def mean_yield_pct(stage_yield: Column) -> Column:
     """Aggregate: the mean of the non-null yields, as a percent with two places."""
     return rounded_percent(yield_sum(stage_yield), F.count(stage_yield), 2)

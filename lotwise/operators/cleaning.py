@@ -1,9 +1,10 @@
 """From hand-typed sheet rows to typed batch records."""
 
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import lru_cache
 from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +42,16 @@ class CleaningLists(NamedTuple):
     exemptions: DataFrame
 
 
-@cache
-def _converted(column: str, conversion: Conversion) -> Column:
-    """A parser takes hundreds of calls into the JVM to build, and a stream needs it again for every delivery."""
+@lru_cache(maxsize=256)
+def _converted(context: SparkContext, column: str, conversion: Conversion) -> Column:
+    """A parser takes hundreds of calls into the context's JVM to build, and a stream needs it for every delivery."""
     return conversion(F.col(column))
 
 
 def _convert(rows: DataFrame, conversions: dict[str, Conversion]) -> DataFrame:
     """Apply each conversion to its column, skipping columns that the rows lack."""
-    return rows.withColumns({name: _converted(name, conversions[name]) for name in rows.columns if name in conversions})
+    context, present = rows.sparkSession.sparkContext, conversions.keys() & rows.columns
+    return rows.withColumns({name: _converted(context, name, conversions[name]) for name in present})
 
 
 def uppercase_text(sheet: DataFrame, columns: Sequence[str] = (*UPPER_CASE_MACHINES, *STATUS_COLUMNS)) -> DataFrame:

@@ -19,8 +19,11 @@ WITH RECURSIVE passes AS (
     )
     WHERE len(inside) < n
 )
-SELECT product_id, stage, batch_count, len(kept) AS kept_count, list_avg(kept) / 10000 AS centre,
-    centre - 3 * list_stddev_samp(kept) / 10000 AS lower_limit,
-    centre + 3 * list_stddev_samp(kept) / 10000 AS upper_limit
-FROM passes
-QUALIFY row_number() OVER (PARTITION BY product_id, stage ORDER BY len(kept)) = 1
+SELECT product_id, stage, batch_count, n AS kept_count, total / (n * 10000) AS centre,
+    centre - 3 * deviation AS lower_limit, centre + 3 * deviation AS upper_limit
+FROM (
+    SELECT *, len(kept) AS n, list_sum(kept) AS total,
+        sqrt((n * list_sum([one * one FOR one IN kept]) - total * total) / (n * (n - 1))) / 10000 AS deviation
+    FROM passes
+    QUALIFY row_number() OVER (PARTITION BY product_id, stage ORDER BY n) = 1
+)

@@ -1,6 +1,7 @@
 -- uses: runs
 SELECT fact_id, product_id, stage, date_id, yield_pct, total / 200000 AS baseline_mean,
-    list_stddev_samp(baseline) / 10000 AS baseline_sd, if(points * 20 < total, 'low', 'high') AS direction
+    sqrt((squares * 20 - total * total) / (20 * 19)) / 10000 AS baseline_sd,
+    if(points * 20 < total, 'low', 'high') AS direction
 FROM (
     SELECT *, list_sum(baseline) AS total, list_sum([one * one FOR one IN baseline]) AS squares
     FROM (

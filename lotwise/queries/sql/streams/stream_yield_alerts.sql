@@ -1,7 +1,7 @@
 -- uses: runs
 SELECT if(grouping(r.machine_name) = 1, 'month', 'machine') AS scope, month,
     coalesce(r.machine_name, 'ALL') AS machine_name,
-    count(*) AS batch_count, avg(yield_pct) AS avg_yield, sum(points) < 9650 * count(*) AS alert
+    count(*) AS batch_count, sum(points) / (count(*) * 10000) AS avg_yield, sum(points) < 9650 * count(*) AS alert
 FROM (
     SELECT *, strftime(day, '%Y-%m') AS month
     FROM runs

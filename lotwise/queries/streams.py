@@ -59,4 +59,4 @@ def stream_sla_breaches(
     star, results = open_star(spark, location), Scratch(spark).path("results")
     job = partial(runs.track_sla_breaches, star, location=results)
     replay_rows(star.fact.select("jo_id", "stage", "product_id", "date_id"), ["jo_id", "stage"], job)
-    return runs.sla_breaches(Snapshot.open(spark, results).read(runs.SLA_WATCHLIST), reporting_day)
+    return runs.sla_breaches(Snapshot.open(spark, results).read(runs.SLA_STANDINGS), reporting_day)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise import plant
 from lotwise.functions.dates import month_text
-from lotwise.functions.ratios import yield_sum
+from lotwise.functions.ratios import mean_yield, yield_sum
 from lotwise.functions.routes import at_stage
 from lotwise.operators.measures import dated_runs
 from lotwise.operators.rows import any_of
@@ -25,36 +25,32 @@ _LEVELS_ACROSS_STAGES = [level for level in range(16) if level & _STAGE_BIT]
 _EARLIER_RUNS = [f"against_{stage}" for stage in plant.STAGES[:-1]]
 
 
-def _compared_runs(runs: DataFrame) -> DataFrame:
-    """Each run with, for every earlier stage of its batch, the bits of the dimensions in which that run differs.
+def _differences(stage: str, other: str) -> str:
+    """SQL on a pivoted batch: the bits of the dimensions in which an earlier run differs; null without one."""
+    if plant.STAGES.index(other) >= plant.STAGES.index(stage):
+        return "NULL"
+    bits = " + ".join(f"if({stage}_{name} <=> {other}_{name}, 0, {bit})" for name, bit in _BITS.items())
+    return f"if({other}_month_id IS NULL, NULL, {bits})"
 
-    The bits are null where the batch has no such run. Only one row per batch is shuffled.
-    """
+
+def _compared_runs(runs: DataFrame) -> DataFrame:
+    """Each run with its `_differences` from every earlier run of its batch. Only one row per batch is shuffled."""
     fields = [*_BITS, "actual_output_units", "yield_pct"]
     batches = runs.groupBy("jo_id").agg(
         *(at_stage(stage, name).alias(f"{stage}_{name}") for stage in plant.STAGES for name in fields)
     )
 
-    def differences(stage: str, other: str) -> Column:
-        if plant.STAGES.index(other) >= plant.STAGES.index(stage):
-            return F.lit(None)
-        same = {bit: F.col(f"{stage}_{name}").eqNullSafe(F.col(f"{other}_{name}")) for name, bit in _BITS.items()}
-        bits = sum(F.when(is_same, 0).otherwise(bit) for bit, is_same in same.items())
-        return F.when(F.col(f"{other}_month_id").isNotNull(), bits)
-
     def run(stage: str) -> Column:
-        return F.struct(
-            F.lit(stage).alias("stage"),
-            *(F.col(f"{stage}_{name}").alias(name) for name in fields),
-            *(differences(stage, other).alias(name) for other, name in zip(plant.STAGES, _EARLIER_RUNS)),
-        )
+        values = ", ".join(f"{stage}_{name} AS {name}" for name in fields)
+        bits = ", ".join(f"{_differences(stage, other)} AS {name}" for other, name in zip(plant.STAGES, _EARLIER_RUNS))
+        return F.expr(f"struct('{stage}' AS stage, {values}, {bits})")
 
     return batches.select(F.inline(F.array(*map(run, plant.STAGES)))).dropna(subset="month_id")
 
 
 def _is_first_of_batch(level: int) -> Column:
     """Whether no earlier run of the batch falls in the same group once the level's dimensions are left out."""
-    return ~any_of(F.col(earlier).bitwiseAND(~level) == 0 for earlier in _EARLIER_RUNS)
+    return ~any_of(F.expr(f"({earlier} & ~{level}) = 0") for earlier in _EARLIER_RUNS)
 
 
 def dashboard_cube(star: Star) -> DataFrame:
@@ -99,7 +95,7 @@ def dashboard_cube(star: Star) -> DataFrame:
         "stage_runs",
         F.coalesce(*batches, "stage_runs").alias("job_orders"),
         "output_units",
-        F.try_divide(F.col("yield_total").cast("double"), "yield_count").alias("avg_yield"),
+        mean_yield(F.col("yield_total"), F.col("yield_count")).alias("avg_yield"),
     )
 
 

@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwise import plant
 from lotwise.functions.dates import day_of, month_text
-from lotwise.functions.ratios import yield_sum
+from lotwise.functions.ratios import mean_yield, yield_sum
 from lotwise.functions.routes import at_final_stage, at_stage
 from lotwise.operators.measures import dated_runs, runs_at, weighed_runs
-from lotwise.schemas import DAY, DOUBLE, FACT, FLAG, LONG, TEXT, Table, schema_of
+from lotwise.schemas import DAY, DOUBLE, FACT, FLAG, INT, LONG, TEXT, Table, schema_of
 from lotwise.star import Star
 from lotwise.streaming.sink import CATCH_UP, Pace, keep_current, read_deliveries
 
@@ -26,10 +26,10 @@ YIELD_ALERTS = Table(
     schema_of(scope=TEXT, month=TEXT, machine_name=TEXT, batch_count=LONG, avg_yield=DOUBLE, alert=FLAG),
     key=("scope", "month", "machine_name"),
 )
-# The batches that are unfinished or finished late. An entry is withdrawn by setting `is_on_time`.
-SLA_WATCHLIST = Table(
-    "sla_watchlist",
-    schema_of(jo_id=LONG, dosage_form=TEXT, start_date=DAY, end_date=DAY, is_on_time=FLAG),
+# Every blended batch. A timely final row withdraws it from the breaches by setting `is_on_time`.
+SLA_STANDINGS = Table(
+    "sla_standings",
+    schema_of(jo_id=LONG, dosage_form=TEXT, start_date=DAY, end_date=DAY, allowed_days=INT, is_on_time=FLAG),
     key=("jo_id",),
 )
 
@@ -53,7 +53,7 @@ def yield_alerts(
     total, count = F.col("total"), F.col("batch_count")
     return totals.select(
         *("scope", month_text("month_id").alias("month"), "machine_name", count),
-        (total.cast("double") / count).alias("avg_yield"),
+        mean_yield(total, count).alias("avg_yield"),
         (total < count * threshold).alias("alert"),
     )
 
@@ -73,25 +73,20 @@ def batch_spans(fact: DataFrame, products: DataFrame, days: int = plant.SLA_DAYS
         .withColumn("final_date_id", at_final_stage("date_id"))
     )
     start, end = day_of("dry_blending_date_id"), day_of("final_date_id")
-    on_time = F.coalesce(F.datediff(end, start) <= days, F.lit(False)).alias("is_on_time")
-    return batches.select("jo_id", "dosage_form", start.alias("start_date"), end.alias("end_date"), on_time)
+    spans = batches.select("jo_id", "dosage_form", start.alias("start_date"), end.alias("end_date"))
+    on_time = F.coalesce(F.datediff("end_date", "start_date") <= days, F.lit(False))
+    return spans.withColumns({"allowed_days": F.lit(days), "is_on_time": on_time})
 
 
-def _watchlist_changes(spans: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The late and unfinished batches, and the withdrawal of listed ones that have now finished in time."""
-    listed = watchlist.selectExpr("jo_id", "true AS is_listed")
-    return spans.join(listed, "jo_id", "left").filter("NOT is_on_time OR is_listed").drop("is_listed")
-
-
-def sla_breaches(watchlist: DataFrame, reporting_day: date, days: int = plant.SLA_DAYS) -> DataFrame:
-    """The batches of SLA_WATCHLIST that finished 'late', or are unfinished and 'overdue' on the reporting day.
+def sla_breaches(standings: DataFrame, reporting_day: date) -> DataFrame:
+    """The batches of SLA_STANDINGS that finished 'late', or are unfinished and 'overdue' on the reporting day.
 
     The day is applied on reading, because a batch becomes overdue without any row arriving.
     """
     elapsed = F.datediff(F.coalesce("end_date", F.lit(reporting_day)), "start_date")
     status = F.when(F.isnull("end_date"), "overdue").otherwise("late")
-    standing = watchlist.filter("NOT is_on_time").drop("is_on_time")
-    return standing.withColumns({"elapsed_days": elapsed, "status": status}).filter(elapsed > days)
+    at_risk = standings.filter("NOT is_on_time").withColumns({"elapsed_days": elapsed, "status": status})
+    return at_risk.filter("elapsed_days > allowed_days").drop("allowed_days", "is_on_time")
 
 
 def track_yield_alerts(star: Star, inbox: str, location: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -101,6 +96,6 @@ def track_yield_alerts(star: Star, inbox: str, location: str, pace: Pace = CATCH
 
 
 def track_sla_breaches(star: Star, inbox: str, location: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep SLA_WATCHLIST at `location` current as fact rows reach `inbox`. Read it with `sla_breaches`."""
+    """Keep SLA_STANDINGS at `location` current as fact rows reach `inbox`. Read it with `sla_breaches`."""
     spans = batch_spans(read_deliveries(star.products.sparkSession, inbox, FACT, pace), star.products)
-    return keep_current(spans, SLA_WATCHLIST, location, pace, large_state=True, select_changes=_watchlist_changes)
+    return keep_current(spans, SLA_STANDINGS, location, pace, large_state=True)

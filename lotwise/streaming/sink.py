@@ -60,23 +60,18 @@ def start_stream(rows: DataFrame, apply: Callable[[DataFrame], object], checkpoi
 
 
 def keep_current(
-    results: DataFrame,
-    table: Table,
-    location: str,
-    pace: Pace,
-    large_state: bool = False,
-    select_changes: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    results: DataFrame, table: Table, location: str, pace: Pace, large_state: bool = False
 ) -> StreamingQuery:
     """After each delivery, upsert the rows of a streaming aggregate that it changed into `table` at `location`.
 
-    The rows are whole results, not increments, so writing a delivery twice does no harm. `select_changes` may
-    choose among them, given the table as it stands. `large_state` is for aggregates that grow with the data.
+    The rows are whole results, not increments, so the stored table isn't read, and writing a delivery twice does
+    no harm. `large_state` is for aggregates that grow with the data.
     """
     spark = results.sparkSession
 
     def upsert(changed: DataFrame) -> None:
         draft = Snapshot.open(spark, location).begin()
-        draft.upsert(table, select_changes(changed, draft.read(table)) if select_changes else changed)
+        draft.upsert(table, changed)
         draft.commit()
 
     with default_settings(spark, _STATE_ON_DISK if large_state else {}):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.analytics import control, formulations
+from lotwise.analytics import control, formulations, spellings
 from lotwise.forecasting import demand, lead_time, low_yield
 from lotwise.forecasting.evaluation import area_under_roc
 from lotwise.operators.components import connected_components
@@ -22,7 +22,7 @@ from lotwise.schemas import FACT
 from lotwise.sources.warehouse import open_star
 from lotwise.star import Star
 from tests.support.compare import assert_same_rows, connect, rows_of
-from tests.support.tables import batch, run, star_of
+from tests.support.tables import batch, run, sheet, star_of
 
 
 def ask_runs(folder: str, question: str) -> list[tuple]:
@@ -76,6 +76,16 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert_same_rows(members.select("nodes"), [(sorted(chain),), (sorted(star),), ([-2, -1],)])
 
 
+def test_spellings_are_compared_in_full_however_long(spark):
+    # Deliberately mistyped names, made up for the test.
+    long_name = "".join(Random(2).choices("ABCDEFGH", k=3000))
+    one_edit_apart = [long_name, long_name, long_name + "X", "Z" + long_name[1:] + "X"]
+    names = [*one_edit_apart, long_name + "YY", "(as)", "+"]
+    clusters = spellings.cluster_generic_spellings(sheet(spark, *({"generic_name": name} for name in names)))
+    expected = {name: long_name if name in one_edit_apart else name for name in names}
+    assert dict(rows_of(clusters, "generic_name", "suggested_name")) == expected
+
+
 @pytest.mark.parametrize("folder", ["awkward_folder", "small_folder"])
 def test_machine_effects_equal_a_dense_ridge_regression(spark, request, folder):
     folder, expected = request.getfixturevalue(folder), []
