@@ -1,6 +1,5 @@
 """Load batch records into a star-schema warehouse, maintain it, and report on it."""
 
-import argparse
 import inspect
 import logging
 import sys
@@ -9,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise import plant, queries
@@ -218,13 +218,13 @@ def _parser() -> ArgumentParser:
     target.add_argument("percent", type=Decimal)
     target.add_argument("effective_date", type=date.fromisoformat)
     target.add_argument("--notes")
-    command("retire", _retire, warehouse, result).add_argument("machines", nargs=argparse.ONE_OR_MORE)
+    command("retire", _retire, warehouse, result).add_argument("machines", nargs="+")
     command("compact", _compact, warehouse)
     command("audit", _audit, warehouse, result)
     publish = command("publish", _publish, warehouse, result)
     publish.add_argument("destination", help="location of the published reports")
     publish.add_argument("--year", type=int, default=plant.REPORT_YEAR)
-    publish.add_argument("--modules", type=int, nargs=argparse.ONE_OR_MORE, choices=MODULES, default=tuple(MODULES))
+    publish.add_argument("--modules", type=int, nargs="+", choices=MODULES, default=tuple(MODULES))
     command("sql", _sql, warehouse, result).add_argument("question")
     show = command("show", _show, result)
     show.add_argument("location", help="a warehouse, or the destination of publish or track")
@@ -250,6 +250,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
         return options.run(spark, options) or 0
-    except (FileNotFoundError, ValueError, IntegrityError, ConcurrentWriteError) as problem:
+    except (FileNotFoundError, ValueError, AnalysisException, IntegrityError, ConcurrentWriteError) as problem:
         print(f"lotwise: {problem}", file=sys.stderr)
         return FAILED

@@ -150,9 +150,18 @@ class Draft(Snapshot):
         return self._write(table, rows, replaces=True)
 
     def compact(self, table: Table, kept: int = 0) -> None:
-        """Rewrite the table's folders, but for the first `kept`, as one. The rows stay the same and read faster."""
-        merged = self.folders(table)[kept:]
-        self._write(table, self._combine(table, merged), any(folder.replaces for folder in merged), kept)
+        """Merge the table's folders, but for the first `kept`. The rows stay the same and read faster.
+
+        Rows with ids above those kept replace nothing, and stay apart so that readers need not check against them.
+        """
+        folders = self.folders(table)
+        rows = self._combine(table, folders[kept:])
+        if kept and table.id_column:
+            is_new = F.col(table.id_column) > max(folder.highest_id for folder in folders[:kept])
+            self._write(table, rows.filter(is_new), kept=kept)
+            self.upsert(table, rows.filter(~is_new))
+        else:
+            self._write(table, rows, replaces=kept > 0, kept=kept)
 
     def commit(self) -> Snapshot:
         """Publish everything written so far in one step, after compacting tables that have too many folders."""
@@ -192,7 +201,7 @@ def _extent(table: Table) -> tuple[Column, Column]:
 
 def _large_folders(folders: Sequence[Folder]) -> int:
     """How many of the oldest folders to leave alone: one is rewritten only once the later ones match its size."""
-    kept = len(folders) - 3
+    kept = MAX_FOLDERS - 2
     while kept > 0 and sum(folder.rows for folder in folders[kept:]) >= folders[kept - 1].rows:
         kept -= 1
     return kept

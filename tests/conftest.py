@@ -9,8 +9,6 @@ from lotwise.runtime.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_folder
 
-pytest.register_assert_rewrite("tests.support.compare")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import batched
 
 import pytest
 
@@ -11,11 +12,14 @@ from lotwise.plans import maintenance, setup
 from lotwise.plans.backfill import IntegrityError, backfill
 from lotwise.plans.load import load_batches, load_delivery
 from lotwise.plans.recovery import changed_ids
-from lotwise.schemas import CALENDAR, FACT, JOB_ORDERS, LOAD_LOG, MACHINES, PRODUCTS, STAR_TABLES, TARGETS
+from lotwise.queries.trial import trial_warehouse
+from lotwise.reports.listings import describe_runs
+from lotwise.schemas import BATCH_SHEET, CALENDAR, FACT, JOB_ORDERS, LOAD_LOG, MACHINES, PRODUCTS, STAR_TABLES, TARGETS
 from lotwise.sources.records import Delivery
+from lotwise.sources.tables import read_cleaning_lists, read_table
 from lotwise.sources.warehouse import open_warehouse, run_sql
 from lotwise.star import Star
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.support.tables import batch, cleaning_lists, run, sheet, star_of, star_tables, write_folder
 
 SHEETS = (
@@ -107,6 +111,20 @@ def test_loading_again_and_compacting_change_no_row(spark, loaded):
     assert_same_tables(compacted, loaded.warehouse, [*STAR_TABLES, LOAD_LOG])
 
 
+def test_loading_the_files_a_few_at_a_time_equals_loading_them_all_at_once(spark, awkward_folder):
+    rows, lists = read_table(spark, awkward_folder, BATCH_SHEET), read_cleaning_lists(spark, awkward_folder)
+    names = sorted(name for (name,) in rows_of(rows.select("source_file").distinct()))
+    warehouse, folder_counts = trial_warehouse(spark, awkward_folder), []
+    for files in batched(names, 8):
+        warehouse = load_delivery(warehouse, Delivery(rows.filter(rows.source_file.isin(*files))), lists).warehouse
+        folder_counts.append(len(warehouse.folders(FACT)))
+    assert folder_counts != sorted(folder_counts), "the fact should have been compacted on the way"
+
+    star = Star(warehouse.read)
+    assert_matches_sql(describe_runs(star, star.fact, star.job_orders), connect(awkward_folder), "load_star_schema")
+    assert rows_of(audit.audit_constraints(star).filter("failures > 0")) == []
+
+
 def test_an_id_that_moved_is_noticed(spark, tmp_path):
     warehouse = new_warehouse(spark, tmp_path)
     draft = warehouse.begin()

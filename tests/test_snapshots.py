@@ -83,3 +83,7 @@ def test_many_small_upserts_stay_readable_without_rewriting_the_large_folder(spa
     newest = Snapshot.open(spark, str(tmp_path))
     assert newest.version == MAX_FOLDERS + 5 and newest.folders(LOTS)[0] == large
     assert_same_rows(newest.read(LOTS), expected.values())
+    draft = newest.begin()
+    draft.compact(LOTS, kept=1)
+    assert [(folder.rows, folder.replaces) for folder in draft.folders(LOTS)] == [(200, False), (6, False), (3, True)]
+    assert_same_rows(draft.read(LOTS), expected.values())
