@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import plant
-from lotwise.functions.routes import at_stage
 from lotwise.operators import rules
 from lotwise.operators.dimensions import date_dimension
+from lotwise.operators.measures import runs_at
 from lotwise.operators.rows import orphan_rows, repeated_keys, union_all
 from lotwise.schemas import CALENDAR, FACT, JOB_ORDERS, MACHINES, PRODUCTS, STAR_TABLES, Table
 from lotwise.star import Star
@@ -25,20 +25,6 @@ def _count(name: str, failing: DataFrame) -> DataFrame:
     return _tally(failing, {name: "count(*)"})
 
 
-def _batch_profiles(star: Star) -> DataFrame:
-    """Per `jo_id` on either side: what the fact holds of it, and what the job order dimension says."""
-    repeated_stages = " + ".join(f"int(count_if(stage = '{stage}') > 1)" for stage in plant.STAGES)
-    in_fact = star.fact.groupBy("jo_id").agg(
-        F.count("*").alias("fact_rows"),
-        F.expr(repeated_stages).alias("repeated_stages"),
-        at_stage(plant.DRY_BLENDING, "date_id").alias("blend_date_id"),
-    )
-    in_dimension = star.job_orders.groupBy("jo_id").agg(
-        F.count("*").alias("job_orders"), F.max("batch_size").alias("planned_size")
-    )
-    return in_fact.join(in_dimension, "jo_id", "full")
-
-
 def _with_dimensions(star: Star) -> DataFrame:
     """The fact with a mark for each small dimension that knows the row's id, and with its machine's stage."""
     days = date_dimension(star.fact.sparkSession).selectExpr("date_id", "true AS known_date")
@@ -50,30 +36,55 @@ def _with_dimensions(star: Star) -> DataFrame:
     return dated.join(products, "product_id", "left").join(machines, "machine_id", "left")
 
 
+def _row_checks(star: Star) -> DataFrame:
+    """The checks that need only a fact row and the small dimensions, and so no shuffle of the fact."""
+    return _tally(
+        _with_dimensions(star),
+        {
+            "fact_product": "count_if(product_id IS NOT NULL AND known_product IS NULL)",
+            "fact_machine": "count_if(machine_id IS NOT NULL AND known_machine IS NULL)",
+            "fact_date": "count_if(date_id IS NOT NULL AND known_date IS NULL)",
+            "machine_stage": "count_if(machine_stage <> stage)",
+            "undated_output": "count_if(actual_output_units IS NOT NULL AND date_id IS NULL)",
+        },
+    )
+
+
+def _completeness_checks(star: Star) -> DataFrame:
+    """Whether each `jo_id` on either side has its job order and one fact row per stage."""
+    repeated_stages = " + ".join(f"int(count_if(stage = '{stage}') > 1)" for stage in plant.STAGES)
+    in_fact = star.fact.groupBy("jo_id").agg(F.count("*").alias("fact_rows"), F.expr(repeated_stages).alias("repeats"))
+    in_dimension = star.job_orders.groupBy("jo_id").agg(F.count("*").alias("job_orders"))
+    return _tally(
+        in_fact.join(in_dimension, "jo_id", "full"),
+        {
+            "fact_key": "sum(repeats)",
+            "fact_job_order": "sum(if(job_orders IS NULL, fact_rows, 0))",
+            "missing_stage": f"sum(if(fact_rows >= {len(plant.STAGES)}, 0, job_orders))",
+        },
+    )
+
+
+def _consistency_checks(star: Star) -> DataFrame:
+    """Whether each fact row agrees with its batch's planned size and blending date."""
+    blended = runs_at(star.fact, plant.DRY_BLENDING).groupBy("jo_id").agg(F.max("date_id").alias("blend_date_id"))
+    planned = star.job_orders.groupBy("jo_id").agg(F.max("batch_size").alias("planned_size"))
+    return _tally(
+        star.fact.join(blended.join(planned, "jo_id", "full"), "jo_id", "left"),
+        {
+            "size_copy": "count_if(batch_size IS NULL OR batch_size <> planned_size)",
+            "before_blending": "count_if(date_id < blend_date_id)",
+        },
+    )
+
+
 def audit_warehouse(star: Star) -> DataFrame:
     """Failures per check, for broken keys and references and for batches that contradict themselves."""
-    profiles = _batch_profiles(star)
-    of_batches = {
-        "fact_key": "sum(repeated_stages)",
-        "fact_job_order": "sum(if(job_orders IS NULL, fact_rows, 0))",
-        "missing_stage": f"sum(if(fact_rows >= {len(plant.STAGES)}, 0, job_orders))",
-    }
-    against_batch = {
-        "size_copy": "count_if(batch_size IS NULL OR batch_size <> planned_size)",
-        "before_blending": "count_if(date_id < blend_date_id)",
-    }
-    against_dimensions = {
-        "fact_product": "count_if(product_id IS NOT NULL AND known_product IS NULL)",
-        "fact_machine": "count_if(machine_id IS NOT NULL AND known_machine IS NULL)",
-        "fact_date": "count_if(date_id IS NOT NULL AND known_date IS NULL)",
-        "machine_stage": "count_if(machine_stage <> stage)",
-        "undated_output": "count_if(actual_output_units IS NOT NULL AND date_id IS NULL)",
-    }
     at_unknown_stages = star.fact.filter(~F.col("stage").isin(*plant.STAGES))
     tallies = [
-        _tally(profiles, of_batches),
-        _tally(star.fact.join(profiles, "jo_id"), against_batch),
-        _tally(_with_dimensions(star), against_dimensions),
+        _row_checks(star),
+        _completeness_checks(star),
+        _consistency_checks(star),
         _count("fact_key", repeated_keys(at_unknown_stages, FACT.key)),
         _count("job_order_key", repeated_keys(star.job_orders, JOB_ORDERS.key)),
         _count("job_order_product", orphan_rows(star.job_orders, star.products, ["product_id"])),

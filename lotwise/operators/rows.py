@@ -56,9 +56,3 @@ def orphan_rows(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> Dat
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their `count`."""
     return rows.groupBy(*keys).count().filter("count > 1")
-
-
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal out a scan that has fewer partitions than the cluster has cores. A large one is left unshuffled."""
-    cores = max(rows.sparkSession.sparkContext.defaultParallelism, 2)
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from lotwise.operators.rows import spread
 from lotwise.runtime.files import SharedPath
 from lotwise.schemas import LINEAGE, RAW_ROWS, SHEET_HEADERS
 
@@ -20,13 +19,19 @@ _DIALECT = {
 }
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer partitions than the cluster has cores. A large one is left unshuffled."""
+    cores = max(rows.sparkSession.sparkContext.defaultParallelism, 2)
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *LINEAGE)
+
+
 def write_exports(sheet: DataFrame, folder: str, rows_per_file: int = 500_000) -> None:
     """Write sheet rows and their lineage as CSV files under the sheet's own headers.
 
     Cells may hold line breaks, so a reader can't split a file. There is therefore at least one per core, and
     `rows_per_file` keeps each fit for one task.
     """
-    rows = spread(sheet.select(*RAW_ROWS.schema.names), LINEAGE).toDF(*_EXPORT_SCHEMA.names)
+    rows = _spread(sheet.select(*RAW_ROWS.schema.names)).toDF(*_EXPORT_SCHEMA.names)
     rows.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
