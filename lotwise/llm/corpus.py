@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm.mixing import Recipe, cycled_weights
+from lotwise.llm.token_pieces import cut_into_pieces
 
 QUALITY_THRESHOLD = 0.3
 SEQUENCE_TOKENS = 1024
@@ -38,3 +39,8 @@ def source_recipe(docs: DataFrame) -> Recipe:
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, or else in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids under the training tokenizer, in pieces of at most one sequence."""
+    return cut_into_pieces(docs, tokenizer_path(TRAINING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)

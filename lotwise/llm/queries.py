@@ -3,12 +3,24 @@
 Where an operator returns texts or token ids, its query returns digests of them, by which runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm import exact_dedup, line_dedup, mixing, sharding, simhash
+from lotwise.llm import (
+    corpus,
+    exact_dedup,
+    line_dedup,
+    mixing,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    token_counts,
+)
 from lotwise.llm.columns import hex_digits, or_empty
-from lotwise.llm.corpus import read_documents, source_recipe
+from lotwise.llm.corpus import read_documents
 from lotwise.runtime.scratch import Scratch
 
 
@@ -25,6 +37,22 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rewritten.select("doc_id", "n_lines", "n_dropped", F.sha2(or_empty("text"), 256).alias("kept_sha256"))
 
 
+def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the fixed rules and is typical of its language and source."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality_rules.judge_quality(read_documents(spark, folder))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it is too long for a context of 4,096 tokens."""
+    docs = read_documents(spark, folder).select(
+        "doc_id", "text", F.octet_length(or_empty("text")).cast("long").alias("n_bytes")
+    )
+    counted = token_counts.with_token_counts(docs, corpus.tokenizer_path(corpus.COUNTING_TOKENIZER))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot among 24 shards in 3 regions of 2 racks, and its shard once there are 25.
 
@@ -43,7 +71,7 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the standard mix takes from each document."""
     docs = read_documents(spark, folder)
-    allotted = mixing.allot_words(docs, source_recipe(docs))
+    allotted = mixing.allot_words(docs, corpus.source_recipe(docs))
     return allotted.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -52,3 +80,34 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder).select("doc_id", "text", F.sha2(or_empty("text"), 256).alias("text_sha256"))
     marked = exact_dedup.mark_exact_duplicates(docs, keep="largest")
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data as `kind:start:end`, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = pii.find_personal_data(read_documents(spark, folder))
+    return found.withColumn("certain", F.filter("spans", lambda span: span["certain"])).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(F.col("certain")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 1,024 tokens."""
+    pieces = corpus.training_pieces(read_documents(spark, folder))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), corpus.SEQUENCE_TOKENS)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, learnt from the good labels outside the held-out fifth, and its verdict."""
+    scored = quality_classifier.score_quality(read_documents(spark, folder), corpus.read_trusted_ids(spark, folder))
+    predicted = (F.col("score") >= corpus.QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", corpus.held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
