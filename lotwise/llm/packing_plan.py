@@ -49,12 +49,13 @@ class _Stock:
         """The longest other piece that fits into the gap, or nothing."""
         return next(((length,) for length in range(gap, 0, -1) if self.counts[length] > (length == first)), ())
 
-    def take_completed(self, begun: Lengths, capacity: int) -> Pattern | None:
-        """Fill the gap behind `begun` exactly, if that can be done, and use the combination as often as possible."""
+    def complete(self, begun: Lengths, capacity: int) -> Lengths | None:
+        """`begun` and up to three further lengths that fill a sequence exactly, if the stock has all of them."""
         combinations = (begun + others for others in self._complements(capacity - sum(begun)))
-        lengths = next(filter(self._available, combinations), None)
-        if lengths is None:
-            return None
+        return next(filter(self._available, combinations), None)
+
+    def take(self, lengths: Lengths) -> Pattern:
+        """Use a combination as often as the stock allows."""
         count = self._available(lengths)
         for length in lengths:
             self.counts[length] -= count
@@ -62,18 +63,25 @@ class _Stock:
 
 
 def _fill_exactly(stock: _Stock, capacity: int, cautious: bool) -> Iterator[Pattern]:
-    """Full sequences, for the longest pieces first. A cautious fill must include the longest piece that fits."""
+    """Full sequences, for the longest pieces first.
+
+    A cautious fill must include the longest piece that fits. A piece of over half a sequence keeps that partner even
+    if the rest of their gap cannot be filled exactly, since best fit would have given it the same one.
+    """
     for first in sorted(stock.counts, reverse=True):
         while stock.counts[first]:
             begun = (first, *stock.longest_beside(first, capacity - first)) if cautious else (first,)
-            if not (pattern := stock.take_completed(begun, capacity)):
+            lengths = stock.complete(begun, capacity)
+            if not lengths and not (cautious and 2 * first > capacity):
                 break
-            yield pattern
+            yield stock.take(lengths or begun)
 
 
-def _best_fit(counts: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
+def _best_fit(begun: list[Pattern], counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Put each piece, longest first, into the sequence that it leaves with the least room, or else into a new one."""
     by_gap: dict[int, list[Pattern]] = defaultdict(list)
+    for pattern in begun:
+        by_gap[capacity - sum(pattern.lengths)].append(pattern)
     for length, waiting in sorted(counts.items(), reverse=True):
         while waiting:
             gap = next((gap for gap in range(length, capacity) if by_gap.get(gap)), capacity)
@@ -85,13 +93,13 @@ def _best_fit(counts: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
             if chosen.lengths and used < chosen.count:
                 by_gap[gap].append(Pattern(chosen.lengths, chosen.count - used))
             waiting -= used * each
-    return (pattern for patterns in by_gap.values() for pattern in patterns)
+    return [pattern for patterns in by_gap.values() for pattern in patterns]
 
 
 def _plan(counts: Mapping[int, int], capacity: int, cautious: bool) -> list[Pattern]:
     stock = _Stock(counts)
-    exact = list(_fill_exactly(stock, capacity, cautious))
-    return exact + list(_best_fit(stock.counts, capacity))
+    filled = list(_fill_exactly(stock, capacity, cautious))
+    return _best_fit(filled, stock.counts, capacity)
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RIDGE = 3e-4
+_CHANCE_RIDGE = 30
 _MAX_STEPS = 40
 _SETTLED = 1e-5
 _STEP_SHARES = np.array([1, 1 / 2, 1 / 4, 1 / 16, 1 / 64])
@@ -37,12 +38,13 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class _Loss:
-    """The mean logistic loss of calling some examples negative, at some weights; and the examples' mean features."""
+    """The mean logistic loss of calling `count` examples negative, at some weights; and their mean features."""
 
     value: float
     gradient: np.ndarray
     curvature: np.ndarray
     mean: np.ndarray
+    count: float
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ def _losses(examples: DataFrame, candidates: np.ndarray) -> list[list[_Loss]]:
 
     def averaged(sums: np.ndarray) -> _Loss:
         value, gradient, curvature, mean = np.split(sums / sums[-1], [1, 1 + width, -width])
-        return _Loss(value[0], gradient, curvature.reshape(width, width), mean)
+        return _Loss(value[0], gradient, curvature.reshape(width, width), mean, sums[-1])
 
     return [list(map(averaged, pair)) for pair in sum(np.frombuffer(row.sums) for row in parts).reshape(count, 2, -1)]
 
@@ -109,13 +111,21 @@ def _newton_step(risk: _Risk, weights: np.ndarray, ridge: np.ndarray) -> np.ndar
     return smooth_step + np.clip(left / max(fall, 1e-300), 0, 1) * clipped_step
 
 
+def _ridge(positives: _Loss, everything: _Loss) -> np.ndarray:
+    """The penalty on each weight, from losses at zero, where the curvature holds the features' second moments.
+
+    A few known positives differ from the others by chance, most in the features in which positives vary. Those are
+    held back until there are enough of them, while a feature in which only negatives stand out stays free.
+    """
+    among_positives, among_all = (4 * np.diag(each.curvature) - each.mean**2 for each in (positives, everything))
+    return _RIDGE * among_all + _CHANCE_RIDGE / positives.count * among_positives + 1e-9
+
+
 def _minimise(examples: DataFrame, width: int, objective: _Objective) -> np.ndarray:
     """Damped Newton steps from zero. One pass tries several step lengths and prepares the next step from each."""
     weights = np.zeros(width)
     positives, everything = _losses(examples, weights[None])[0]
-    # At zero the curvature holds the features' second moments. A ridge by variance does not depend on their units.
-    ridge = _RIDGE * (4 * np.diag(everything.curvature) - everything.mean**2) + 1e-9
-    risk = objective(weights, positives, everything)
+    ridge, risk = _ridge(positives, everything), objective(weights, positives, everything)
 
     def value(weights: np.ndarray, risk: _Risk) -> float:
         return risk.smooth + max(0, risk.clipped) + ridge @ weights**2 / 2
