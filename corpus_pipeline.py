@@ -4,10 +4,14 @@ Each stage takes a session, the documents that the stage before it kept, and the
 rows with the columns of `documents`. Every stage's result is written as Parquet and read back by the next.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import corpus
+from lotwise.llm.columns import unwrap, wrap
 from lotwise.llm.line_dedup import drop_repeated_lines
 from lotwise.llm.mixing import mix_sources
 from lotwise.llm.packing import pack_pieces
@@ -16,9 +20,10 @@ from lotwise.llm.simhash import drop_near_duplicates
 from lotwise.runtime.scratch import Scratch
 
 
-def _as_documents(rewritten: DataFrame, docs: DataFrame) -> DataFrame:
-    """Rows whose texts may have changed, with their lengths brought up to date and only the columns of `docs`."""
-    return rewritten.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema.toNullable())
+def _rewrite(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that an operator returns, with its texts and their lengths. Every other column stays as it was."""
+    rewritten = operator(wrap(docs).select("row", "row.doc_id", "row.text", "row.source"))
+    return unwrap(rewritten, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,7 +33,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave each line of 20 or more characters that 3 or more documents share in only one of them."""
-    return _as_documents(drop_repeated_lines(docs, min_documents=3, min_length=20), docs)
+    return _rewrite(docs, partial(drop_repeated_lines, min_documents=3, min_length=20))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +43,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat, drop and cut documents until every source has its share of the words. A repeat keeps its id."""
-    return _as_documents(mix_sources(docs, corpus.source_recipe(docs)), docs)
+    return _rewrite(docs, partial(mix_sources, recipe=corpus.source_recipe(docs)))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
