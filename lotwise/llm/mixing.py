@@ -106,7 +106,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         cuts = _cuts(scratch.keep(_sizes(docs, recipe)), recipe)
     text = F.col("row.text")
-    drawn = wrap(docs).filter(text.rlike(WORD)).select("row", "row.source", recipe.draw("row.doc_id", text).alias("draw"))
+    worded = wrap(docs).filter(text.rlike(WORD))
+    drawn = worded.select("row", "row.source", recipe.draw("row.doc_id", text).alias("draw"))
     times = F.expr("epochs + IF(draw < cut_draw OR draw = cut_draw AND cut_words > 0, 1, 0)")
     taken = join_null_safe(drawn, cuts, ["source"]).filter(times > 0)
     repeated = taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), times.cast("int") - 1)))

@@ -59,6 +59,5 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row for each `sequence_id`: its `ids`, end to end and unpadded, and its pieces' `doc_ids` and `offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-    return packed.groupBy("sequence_id").agg(pieces).select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    )
+    sequences = packed.groupBy("sequence_id").agg(pieces).select("sequence_id", ids, "pieces.doc_id", "pieces.offset")
+    return sequences.toDF("sequence_id", "ids", "doc_ids", "offsets")

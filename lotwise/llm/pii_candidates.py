@@ -79,7 +79,11 @@ DETECTORS = (
         ":",
         r"(?<![\w:])(?:(?:\p{XDigit}{1,4}:){7}|(?:\p{XDigit}{1,4}:){2,6}:(?:\p{XDigit}{1,4}:){0,4})\p{XDigit}{1,4}\b",
     ),
-    Detector("phone", "[0-9]", r"(?<![\w+])(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d{1,4}(?:[ /-]\d{2,8}){1,4})\b"),
+    Detector(
+        "phone",
+        "[0-9]",
+        r"(?<![\w+])(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d{1,4}(?:[ /-]\d{2,8}){1,4})\b",
+    ),
     Detector("national_id", "[0-9]", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     Detector("secret", "[0-9]", r"(?<![\w+/-])(?=[\w+/-]*?\d)(?=[\w+/-]*?[A-Za-z])[\w+/-]{8,}+"),
     Detector("secret", "A[KS]IA", r"\bA[KS]IA[A-Z]{16}\b"),

@@ -96,7 +96,8 @@ def _concentrate(points: DataFrame, estimates: DataFrame, dimensions: int, cover
     """One step for all estimates. Only sums per shell are shuffled; the shell on the border counts in part."""
     moments = _moments(dimensions)
     search = ("cohort", "start", "previous")
-    measured = with_distance(points.join(estimates.withColumnRenamed("log_determinant", "previous"), "cohort"), dimensions)
+    current = estimates.withColumnRenamed("log_determinant", "previous")
+    measured = with_distance(points.join(current, "cohort"), dimensions)
     shell = F.floor(F.log1p("distance") / _SHELL_WIDTH).alias("shell")
     shells = measured.groupBy(*search, shell).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()))
 

@@ -53,7 +53,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tile_size: i
 
     with Scratch(docs.sparkSession) as scratch:
         # Copies collapse here, before they are shuffled, and take part in the comparison as one fingerprint.
-        distinct = scratch.keep(prints.groupBy("fingerprint").agg(F.min(nulls_last).alias("first"), F.count("*").alias("n")))
+        copies = prints.groupBy("fingerprint").agg(F.min(nulls_last).alias("first"), F.count("*").alias("n"))
+        distinct = scratch.keep(copies)
         links = hamming_links(distinct, max_distance, tile_size, scratch)
         components = connected_components(links, scratch).toDF("fingerprint", "component")
         shared = distinct.join(components, "fingerprint", "left").filter("n > 1 OR component IS NOT NULL")

@@ -12,7 +12,7 @@ from lotwise.llm.word_batches import offsets_and_bytes, split_words, text_slices
 
 _SPACE_SIGN = "▁"
 # A model that normalises, lacks byte fallback or is not BPE treats this text differently from the code here.
-_PROBE = "  Unbelievably\tﬁne   Ａ́ tokenisations of 2024: \U0010fffd中文 <s>\r\n"
+_PROBE = "  Unbelievably\tﬁne   Ａ\u0301 tokenisations of 2024: \U0010fffd中文 <s>\r\n"
 
 
 def _count_texts(texts: pa.Array, rules: MergeRules) -> np.ndarray:

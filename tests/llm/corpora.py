@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "one",
     "One  Two\tTHREE",
     "ÉCOLE école İstanbul ǅ straße ΣΊΣΥΦΟΣ",
-    "no break em\u0085next line\x1cfile 　 wide  end",
-    "😀 😀 😀 😀 𝒳 中文没有空格 \x00 ﻿ � \U0010ffff",
+    "no\u00a0break\u2003em\u0085next\u2028line\x1cfile \u3000 wide\u00a0 end",
+    "😀 😀 😀 😀 𝒳 中文没有空格 \x00 \ufeff \ufffd \U0010ffff",
     "  leading and trailing  \r\n\r\n  ",
     "a <|endoftext|> b\n\n <|endoftext|><s> </s> <unk> <0x41> ▁ ▁▁x▁ it's  'll",
 ]
@@ -35,7 +35,8 @@ def prose(seed: int, length: int) -> str:
     for _ in range(length):
         word = "".join(draw.choices(_SYLLABLES, k=draw.choice((1, 2, 2, 3))))
         starts_sentence = not parts or "." in parts[-1]
-        parts.append((word.title() if starts_sentence else word) + draw.choices((" ", ", ", ". ", ".\n"), (42, 3, 4, 1))[0])
+        (ending,) = draw.choices((" ", ", ", ". ", ".\n"), (42, 3, 4, 1))
+        parts.append((word.title() if starts_sentence else word) + ending)
     return "".join(parts).rstrip()
 
 

@@ -15,7 +15,7 @@ def test_a_common_line_stays_only_in_the_document_with_the_largest_id(spark):
         f" \tTWENTY code points é\r\n{short}",
         FOOTER,
         f"{FOOTER}\n{short}\n{rare}\n{FOOTER}",
-        f"twenty code points É\n {FOOTER}",
+        f"twenty code points É\n\u00a0{FOOTER}",
         None,
         "",
     ]

@@ -18,7 +18,8 @@ def docs(spark):
     """Sources of 100, 300, 2,000, 1,600 and 0 words, which weigh 5, 2, 1, 2 and 5 in the cycle."""
     lengths = {"Z": [100], "a": [100, 200], "é": [37, 63] * 20, None: [150, 250] * 4 + [0], "😀": [0]}
     rows = [(source, length) for source, each in lengths.items() for length in each]
-    return documents(spark, ({"source": source, "text": prose(n, size) or None} for n, (source, size) in enumerate(rows)))
+    texts = ({"source": source, "text": prose(seed, length) or None} for seed, (source, length) in enumerate(rows))
+    return documents(spark, texts)
 
 
 @pytest.fixture(scope="module")

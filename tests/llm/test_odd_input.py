@@ -27,8 +27,8 @@ from tests.support.compare import assert_same_rows, rows_of
 CLASHING = (
     *("row", "document", "positions", "hash", "content", "key", "range", "run", "head", "draw", "before", "leaf"),
     *("size", "weight", "target", "epochs", "epoch", "fingerprint", "first", "repeat", "features", "positive", "score"),
-    *("point", "cohort", "kept", "keep_id", "n_lines", "n_words", "n_tokens", "shard", "slot", "spans", "kind", "value"),
-    *("length", "piece", "ids", "offset", "count", "a.b", "odd `name`"),
+    *("point", "cohort", "kept", "keep_id", "n_lines", "n_words", "n_tokens", "shard", "slot", "spans", "kind"),
+    *("value", "length", "piece", "ids", "offset", "count", "a.b", "odd `name`"),
 )
 
 ONE_ROW_EACH: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -51,13 +51,15 @@ STAGES = dict(corpus_pipeline.STAGES)
 def results(spark, small_folder, request) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected operators on each input, a few at a time, since a small job leaves most cores idle."""
     odd = documents(spark, odd_rows())
-    inputs = {"empty": documents(spark, []), "odd": odd, "clashing": odd.withColumns(dict.fromkeys(CLASHING, F.lit("x")))}
+    crowded = odd.withColumns(dict.fromkeys(CLASHING, F.lit("x")))
+    inputs = {"empty": documents(spark, []), "odd": odd, "clashing": crowded}
 
     def apply(name: str, docs: DataFrame) -> DataFrame:
         result = STAGES[name](spark, docs, small_folder) if name in STAGES else ONE_ROW_EACH[name](docs)
         return spark.createDataFrame(result.toArrow())
 
-    names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(4)
     yield {(name, kind): pool.submit(apply, name, docs) for name in names for kind, docs in inputs.items()}
     pool.shutdown(cancel_futures=True)

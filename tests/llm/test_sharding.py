@@ -26,7 +26,8 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
     sizes, total = Counter(), sum(leaf.weight for leaf in weighted)
     for (_, shard), count in moves(spark, weighted).items():
         sizes[shard] += count
-    assert [sizes[leaf.shard] for leaf in weighted] == pytest.approx([KEYS * x.weight / total for x in weighted], rel=0.1)
+    expected = [KEYS * leaf.weight / total for leaf in weighted]
+    assert [sizes[leaf.shard] for leaf in weighted] == pytest.approx(expected, rel=0.1)
 
 
 def test_growing_takes_rows_only_into_the_new_shards(spark):

@@ -16,7 +16,7 @@ from lotwise.llm.token_pieces import cut_into_pieces
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support.compare import rows_of
 
-FRAGMENTS = [*"  ab'\n\r\t.=0é中😀▁ \u0085 　 ᠎\x1f\x7f", "'s", "the", "ing", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*"  ab'\n\r\t.=0é中😀▁\u00a0\u0085\u2003\u3000\u1680\u180e\x1f\x7f", "'s", "the", "ing", "<|endoftext|>", "<s>"]
 
 
 @pytest.fixture(scope="module")
@@ -50,8 +50,8 @@ def test_a_new_pair_of_better_rank_goes_before_further_occurrences_of_the_old_on
 
 def test_pieces_put_together_give_the_ids_of_the_tokenizer(spark, texts, working_memory):
     path, capacity = corpus.tokenizer_path(corpus.TRAINING_TOKENIZER), 16
-    joined = [[] for _ in texts]
-    for doc_id, piece, start, length, ids in sorted(rows_of(cut_into_pieces(documents(spark, texts), path, capacity, 2))):
+    pieces, joined = cut_into_pieces(documents(spark, texts), path, capacity, end_id=2), [[] for _ in texts]
+    for doc_id, piece, start, length, ids in sorted(rows_of(pieces)):
         assert start == len(joined[doc_id]) and len(ids) == 4 * length and piece == -(-start // capacity)
         assert length == capacity or piece == 0 and 0 < length < capacity
         joined[doc_id] += np.frombuffer(ids, "<u4").tolist()
