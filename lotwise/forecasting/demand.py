@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lotwise import plant
 from lotwise.forecasting.evaluation import Forecast, absolute_errors, scored
 from lotwise.functions.dates import month_start
-from lotwise.functions.ratios import clamp
 from lotwise.operators.measures import blending_runs
 from lotwise.runtime.scratch import Scratch
 from lotwise.star import Star
@@ -24,8 +23,6 @@ _YEAR = 12
 _BASELINE_MONTHS = 6
 # The usual size of a generic's own trend per year, and of its own seasonal swing, as a fraction of its share.
 _TYPICAL_TILT = 0.25
-# A start-up year must not be projected onwards.
-_GROWTH_RANGE = (0.5, 2.0)
 
 
 def _monthly_demand(star: Star, first_month: date) -> DataFrame:
@@ -44,8 +41,7 @@ def _plant_forecast(totals: dict[int, int], months: int) -> list[float]:
     history = {offset: totals.get(offset, 0) for offset in range(min(totals, default=-1), 0)}
     a_year_earlier = sum(units for offset, units in history.items() if offset + _YEAR in history)
     a_year_later = sum(units for offset, units in history.items() if offset - _YEAR in history)
-    low, high = _GROWTH_RANGE
-    growth = min(max(a_year_later / a_year_earlier, low), high) if a_year_earlier else 1.0
+    growth = a_year_later / a_year_earlier if a_year_earlier else 1.0
 
     def same_month(month: int) -> list[float]:
         earlier = (past for past in history if (month - past) % _YEAR == 0)
@@ -87,7 +83,7 @@ def _leaning_share(history: DataFrame) -> Column:
     leans = []
     for (name, value), plant_wide in zip(tilts.items(), history.agg(*moments).first()):
         centre, variance = (moment or 0.0 for moment in plant_wide)
-        slope = clamp((F.col(name) - centre) / (variance + 1 / (F.col("batches") * _TYPICAL_TILT**2)), -1.0, 1.0)
+        slope = (F.col(name) - centre) / (variance + 1 / (F.col("batches") * _TYPICAL_TILT**2))
         leans.append(slope * (value - centre) - slope * slope * variance / 2)
     return F.least(F.col("share") * F.exp(sum(leans)), F.lit(1.0))
 
@@ -95,7 +91,8 @@ def _leaning_share(history: DataFrame) -> Column:
 def forecast_generic_demand(star: Star, cutoff: date = plant.FORECAST_FROM, months: int = 6) -> Forecast:
     """Learn from the months before that of `cutoff`, and forecast `months` months for each generic seen by then.
 
-    The baseline repeats each generic's mean of the last six months.
+    Growth is projected as it is measured, however steep. The baseline repeats each generic's mean of the last six
+    months.
     """
     scratch, first_month = Scratch(star.fact.sparkSession), cutoff.replace(day=1)
     demand = scratch.keep(_monthly_demand(star, first_month))

@@ -36,14 +36,19 @@ def absolute_errors(predictions: DataFrame, actual: str, predicted: str, baselin
 def area_under_roc(predictions: DataFrame, outcome: str, risk: str) -> dict[str, float | None]:
     """The chance that a row whose outcome is true has a higher risk than one whose outcome is false.
 
-    Risks are compared to four places, ties counting half, so the ranking is over at most 10,001 bins.
+    It is exact, with ties counting half. Distinct risks are ranked within at most 10,001 bands, each of which starts
+    from the negatives of the bands below it, so no task sorts them all.
     """
-    bins = predictions.groupBy(F.rint(F.col(risk) * 10_000).alias("bin")).agg(
+    levels = predictions.groupBy(risk).agg(
         F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
     )
-    outranked = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
+    banded = levels.withColumn("band", F.floor(F.col(risk) * 10_000))
+    bands = banded.groupBy("band").agg(F.sum("negatives").alias("in_band"))
+    bands = bands.withColumn("below", F.sum("in_band").over(Window.orderBy("band")) - F.col("in_band"))
+    within_band = F.sum("negatives").over(Window.partitionBy("band").orderBy(risk))
+    outranked = F.col("below") + within_band - F.col("negatives") / 2
     positives, negatives = F.sum("positives"), F.sum("negatives")
-    scores = bins.withColumn("pairs_won", outranked * F.col("positives")).agg(
+    scores = banded.join(bands, "band").withColumn("pairs_won", outranked * F.col("positives")).agg(
         F.coalesce(positives + negatives, F.lit(0)).alias("rows"),
         F.try_divide(F.sum("pairs_won"), positives.cast("double") * negatives).alias("area_under_roc"),
     )

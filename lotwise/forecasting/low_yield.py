@@ -20,8 +20,6 @@ from lotwise.star import Star
 # `recent_machine` is the machine again, on runs of the last year only, and so picks up its wear.
 _LAYERS = (("machine_id", "blending_band"), ("generic_name", "recent_machine"), ("product_id", "compression_band"))
 _RECENT = timedelta(days=365)
-# A failed batch says no more about the risk than one a few points short, so margins are capped.
-_MAX_MARGIN = 0.04
 _MIN_SCALE = 0.001
 
 
@@ -47,15 +45,20 @@ def _final_runs(star: Star, cutoff: date) -> DataFrame:
     )
 
 
-def predict_low_yield(star: Star, cutoff: date = plant.FORECAST_FROM, threshold: Decimal = plant.LOW_YIELD) -> Forecast:
+def predict_low_yield(
+    star: Star, cutoff: date = plant.FORECAST_FROM, threshold: Decimal = plant.LOW_YIELD, max_margin: float = 0.04
+) -> Forecast:
     """Learn from the final runs before `cutoff`, and give each later one its `risk` of a yield below the threshold.
 
     The model predicts the yield's margin over the threshold, which tells more per batch than pass or fail.
     The risk is the chance that an error, logistic and as wide as those in training, uses up that margin.
+
+    A failed batch says no more about the risk than one a few points short, so in training a margin counts as at most
+    `max_margin` either way. With `math.inf`, margins count as they are.
     """
     scratch = Scratch(star.fact.sparkSession)
     runs = scratch.keep(_final_runs(star, cutoff))
-    margin = clamp((F.col("yield_pct") - threshold).cast("double"), -_MAX_MARGIN, _MAX_MARGIN)
+    margin = clamp((F.col("yield_pct") - threshold).cast("double"), -max_margin, max_margin)
     training = runs.filter(F.col("is_history") & F.col("yield_pct").isNotNull()).withColumn("margin", margin)
     model = fit_effects(training, "margin", _LAYERS, scratch)
 
