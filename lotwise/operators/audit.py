@@ -1,18 +1,28 @@
-"""Audits of the stored warehouse. None of them assumes that a key is unique or a reference intact."""
+"""Audits of the stored warehouse. None of them assumes that a key is unique or a reference intact.
 
-from pyspark.sql import DataFrame
+The fact is read once for all that a row and the small dimensions can tell, once for all that needs the rows of a
+batch together, and once for its ids.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise import plant
+from lotwise.functions.routes import at_stage
 from lotwise.operators import rules
 from lotwise.operators.dimensions import date_dimension
-from lotwise.operators.measures import runs_at
 from lotwise.operators.rows import orphan_rows, repeated_keys, union_all
 from lotwise.schemas import CALENDAR, FACT, JOB_ORDERS, MACHINES, PRODUCTS, STAR_TABLES, Table
 from lotwise.star import Star
 
-# Child and parent table of every reference in the star schema. The child holds the parent's identity.
-_REFERENCES = ((JOB_ORDERS, PRODUCTS), (FACT, JOB_ORDERS), (FACT, PRODUCTS), (FACT, MACHINES), (FACT, CALENDAR))
+# The dimensions of fixed size that each table refers to. The fact's reference to its job order is checked by batch.
+_SMALL_PARENTS = {JOB_ORDERS.name: (PRODUCTS,), FACT.name: (PRODUCTS, MACHINES, CALENDAR)}
+_FURTHER_KEYS = {CALENDAR.name: [("full_date",)]}
+
+_REPEATED_STAGES = "count_if(is_second_copy)"
+_WITHOUT_JOB_ORDER = "count_if(jo_id IS NOT NULL AND job_orders IS NULL)"
 
 
 def _tally(rows: DataFrame, counters: dict[str, str]) -> DataFrame:
@@ -25,99 +35,88 @@ def _count(name: str, failing: DataFrame) -> DataFrame:
     return _tally(failing, {name: "count(*)"})
 
 
-def _with_dimensions(star: Star) -> DataFrame:
-    """The fact with a mark for each small dimension that knows the row's id, and with its machine's stage."""
-    days = date_dimension(star.fact.sparkSession).selectExpr("date_id", "true AS known_date")
-    products = star.products.selectExpr("product_id", "true AS known_product").distinct()
-    machines = star.machines.groupBy("machine_id").agg(
-        F.max("machine_stage").alias("machine_stage"), F.lit(True).alias("known_machine")
-    )
-    dated = star.fact.join(days, "date_id", "left")
-    return dated.join(products, "product_id", "left").join(machines, "machine_id", "left")
-
-
-def _row_checks(star: Star) -> DataFrame:
-    """The checks that need only a fact row and the small dimensions, and so no shuffle of the fact."""
-    return _tally(
-        _with_dimensions(star),
-        {
-            "fact_product": "count_if(product_id IS NOT NULL AND known_product IS NULL)",
-            "fact_machine": "count_if(machine_id IS NOT NULL AND known_machine IS NULL)",
-            "fact_date": "count_if(date_id IS NOT NULL AND known_date IS NULL)",
-            "machine_stage": "count_if(machine_stage <> stage)",
-            "undated_output": "count_if(actual_output_units IS NOT NULL AND date_id IS NULL)",
-        },
-    )
+def _mark_known(rows: DataFrame, parent: DataFrame, id_column: str) -> DataFrame:
+    return rows.join(parent.selectExpr(id_column, f"true AS known_{id_column}").distinct(), id_column, "left")
 
 
-def _completeness_checks(star: Star) -> DataFrame:
-    """Whether each `jo_id` on either side has its job order and one fact row per stage."""
-    repeated_stages = " + ".join(f"int(count_if(stage = '{stage}') > 1)" for stage in plant.STAGES)
-    in_fact = star.fact.groupBy("jo_id").agg(F.count("*").alias("fact_rows"), F.expr(repeated_stages).alias("repeats"))
-    in_dimension = star.job_orders.groupBy("jo_id").agg(F.count("*").alias("job_orders"))
-    return _tally(
-        in_fact.join(in_dimension, "jo_id", "full"),
-        {
-            "fact_key": "sum(repeats)",
-            "fact_job_order": "sum(if(job_orders IS NULL, fact_rows, 0))",
-            "missing_stage": f"sum(if(fact_rows >= {len(plant.STAGES)}, 0, job_orders))",
-        },
-    )
+def _unknown(id_column: str) -> str:
+    return f"count_if({id_column} IS NOT NULL AND known_{id_column} IS NULL)"
 
 
-def _consistency_checks(star: Star) -> DataFrame:
-    """Whether each fact row agrees with its batch's planned size and blending date."""
-    blended = runs_at(star.fact, plant.DRY_BLENDING).groupBy("jo_id").agg(F.max("date_id").alias("blend_date_id"))
-    planned = star.job_orders.groupBy("jo_id").agg(F.max("batch_size").alias("planned_size"))
-    return _tally(
-        star.fact.join(blended.join(planned, "jo_id", "full"), "jo_id", "left"),
-        {
-            "size_copy": "count_if(batch_size IS NULL OR batch_size <> planned_size)",
-            "before_blending": "count_if(date_id < blend_date_id)",
-        },
+def _by_batch(star: Star) -> DataFrame:
+    """Every fact row beside what is known of its batch, and a row without `fact_rows` for a job order that has none."""
+    in_order = Window.partitionBy("jo_id").orderBy("stage")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_as = [F.lag(F.struct("stage"), back).over(in_order).eqNullSafe(F.struct("stage")) for back in (1, 2)]
+    runs = star.fact.select(
+        *("jo_id", "date_id", "batch_size"),
+        (F.row_number().over(in_order) == 1).alias("is_first"),
+        (same_as[0] & ~same_as[1]).alias("is_second_copy"),
+        F.count("*").over(whole).alias("fact_rows"),
+        at_stage(plant.DRY_BLENDING, "date_id").over(whole).alias("blend_date_id"),
+    )
+    planned = star.job_orders.groupBy("jo_id").agg(
+        F.count("*").alias("job_orders"), F.max("batch_size").alias("planned_size")
     )
+    return runs.join(planned, "jo_id", "full")
 
 
 def audit_warehouse(star: Star) -> DataFrame:
     """Failures per check, for broken keys and references and for batches that contradict themselves."""
-    at_unknown_stages = star.fact.filter(~F.col("stage").isin(*plant.STAGES))
-    tallies = [
-        _row_checks(star),
-        _completeness_checks(star),
-        _consistency_checks(star),
-        _count("fact_key", repeated_keys(at_unknown_stages, FACT.key)),
-        _count("job_order_key", repeated_keys(star.job_orders, JOB_ORDERS.key)),
-        _count("job_order_product", orphan_rows(star.job_orders, star.products, ["product_id"])),
-    ]
-    return union_all(tallies).groupBy("check_name").agg(F.sum("failures").alias("failures"))
-
-
-def _check_name(table: Table, columns: tuple[str, ...], rule: str) -> str:
+    machines = star.machines.groupBy("machine_id").agg(
+        F.max("machine_stage").alias("machine_stage"), F.lit(True).alias("known_machine_id")
+    )
+    dated = _mark_known(star.fact, date_dimension(star.fact.sparkSession), "date_id")
+    row_checks = {
+        "fact_product": _unknown("product_id"),
+        "fact_machine": _unknown("machine_id"),
+        "fact_date": _unknown("date_id"),
+        "machine_stage": "count_if(machine_stage <> stage)",
+        "undated_output": "count_if(actual_output_units IS NOT NULL AND date_id IS NULL)",
+    }
+    too_few_rows = f"fact_rows IS NULL OR is_first AND fact_rows < {len(plant.STAGES)}"
+    batch_checks = {
+        "fact_key": _REPEATED_STAGES,
+        "fact_job_order": _WITHOUT_JOB_ORDER,
+        "missing_stage": f"sum(if({too_few_rows}, job_orders, 0))",
+        "size_copy": "count_if(fact_rows > 0 AND (batch_size IS NULL OR batch_size <> planned_size))",
+        "before_blending": "count_if(date_id < blend_date_id)",
+    }
+    return union_all(
+        [
+            _tally(_mark_known(dated, star.products, "product_id").join(machines, "machine_id", "left"), row_checks),
+            _tally(_by_batch(star), batch_checks),
+            _count("job_order_key", repeated_keys(star.job_orders, JOB_ORDERS.key)),
+            _count("job_order_product", orphan_rows(star.job_orders, star.products, ["product_id"])),
+        ]
+    )
+
+
+def _check_name(table: Table, columns: Sequence[str], rule: str) -> str:
     return f"{table.name}({', '.join(columns)}): {rule}"
 
 
-def key_checks(star: Star) -> dict[str, DataFrame]:
-    """The offenders against every unique id, unique natural key and foreign key that a database would enforce."""
-    rows = {table.name: star.read(table) for table in STAR_TABLES}
-    unique = {
-        _check_name(table, key, "unique"): repeated_keys(rows[table.name], key)
-        for table in STAR_TABLES
-        for key in (table.key, table.identity)
-    }
-    resolved = {
-        _check_name(child, parent.identity, f"in {parent.name}"): orphan_rows(
-            rows[child.name], rows[parent.name], parent.identity
-        )
-        for child, parent in _REFERENCES
-    }
-    return unique | resolved
+def _table_checks(star: Star, table: Table, value_rules: Sequence[rules.Rule]) -> list[DataFrame]:
+    rows = star.read(table)
+    keys = dict.fromkeys([table.identity, *([] if table is FACT else [table.key]), *_FURTHER_KEYS.get(table.name, [])])
+    tallies = [_count(_check_name(table, key, "unique"), repeated_keys(rows, key)) for key in keys]
+    counters = {_check_name(table, [rule.column], rule.name): f"count_if({rule.broken})" for rule in value_rules}
+    for parent in _SMALL_PARENTS.get(table.name, ()):
+        rows = _mark_known(rows, star.read(parent), *parent.identity)
+        counters[_check_name(table, parent.identity, f"in {parent.name}")] = _unknown(*parent.identity)
+    return [*tallies, _tally(rows, counters)] if counters else tallies
 
 
-def audit_constraints(star: Star) -> DataFrame:
-    """Failures of every key, reference, not-null, value-list, length and range constraint of the stored tables."""
-    tallies = [_count(name, offenders) for name, offenders in key_checks(star).items()]
+def audit_constraints(star: Star, value_rules: Mapping[str, Sequence[rules.Rule]] = rules.STORED_ROWS) -> DataFrame:
+    """Failures of every unique key and foreign key of the stored tables, and of each table's `value_rules`.
+
+    By default those are all not-null, value-list, length and range constraints.
+    """
+    batch_checks = {
+        _check_name(FACT, FACT.key, "unique"): _REPEATED_STAGES,
+        _check_name(FACT, JOB_ORDERS.identity, f"in {JOB_ORDERS.name}"): _WITHOUT_JOB_ORDER,
+    }
+    tallies = [_tally(_by_batch(star), batch_checks)]
     for table in STAR_TABLES:
-        if checked := rules.STORED_VALUES.get(table.name):
-            counters = {_check_name(table, (rule.column,), rule.name): f"count_if({rule.broken})" for rule in checked}
-            tallies.append(_tally(star.read(table), counters))
+        tallies += _table_checks(star, table, value_rules.get(table.name, ()))
     return union_all(tallies)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lotwise import plant
 from lotwise.functions.cells import PLACEHOLDER_WORDS
 from lotwise.schemas import (
+    CALENDAR,
     DATE_COLUMNS,
     FACT,
     JOB_ORDERS,
@@ -16,6 +17,7 @@ from lotwise.schemas import (
     MACHINE_ROLES,
     MACHINES,
     PRODUCTS,
+    STAR_TABLES,
     TARGETS,
     UNIT_COLUMNS,
     YIELD_COLUMNS,
@@ -98,7 +100,7 @@ YIELD_FILLED = [
 ]
 YIELD_POSSIBLE = _between(0, plant.MAX_YIELD, *(f"{stage}_yield" for stage in plant.FINISHING_STAGES))
 
-# The not-null, value-list, length and range rules of each stored table.
+# The not-null, value-list, length and range rules of each stored table, which hold before a row has its id.
 STORED_VALUES = {
     PRODUCTS.name: _present(*PRODUCTS.key) + _PRODUCT,
     MACHINES.name: [
@@ -107,6 +109,13 @@ STORED_VALUES = {
         *_one_of("machine_type", (role.machine_type for role in MACHINE_ROLES)),
         *_STAGE,
     ],
+    CALENDAR.name: [
+        *_present(*CALENDAR.schema.names),
+        *_between(1, 4, "quarter"),
+        *_between(1, 12, "month"),
+        *_between(1, 7, "day_of_week"),
+        *_at_most(10, "month_name", "day_name"),
+    ],
     JOB_ORDERS.name: _present("jo_number", "batch_size", "product_id") + _JOB_ORDER,
     TARGETS.name: [
         *_present("dosage_form", "target_yield_pct", "effective_date"),
@@ -116,8 +125,12 @@ STORED_VALUES = {
     ],
     FACT.name: [
         *_present("jo_id", "product_id"),
+        *_at_most(plant.MAX_NAME_LENGTH, "source_file"),
         *_between(0, plant.MAX_UNITS, "actual_output_units", "batch_size"),
         *_between(0, plant.MAX_YIELD, "yield_pct"),
         *_STAGE,
     ],
 }
+STORED_ROWS = {
+    table.name: _present(*filter(None, [table.id_column])) + STORED_VALUES[table.name] for table in STAR_TABLES
+}

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from lotwise.operators.audit import key_checks
+from lotwise.operators.audit import audit_constraints
 from lotwise.operators.cleaning import CleaningLists
 from lotwise.operators.dimensions import machine_members
 from lotwise.operators.quarantine import screen_records
@@ -34,10 +34,8 @@ class Backfill(NamedTuple):
 
 def require_intact_keys(draft: Draft) -> None:
     """Raise IntegrityError unless all ids and keys of the draft are unique and all its references resolve."""
-    checks = key_checks(Star(draft.read))
-    failures = run_together(draft.spark, (offenders.count for offenders in checks.values()))
-    if any(failures):
-        raise IntegrityError("; ".join(f"{name} fails {count} times" for name, count in zip(checks, failures) if count))
+    if broken := audit_constraints(Star(draft.read), value_rules={}).filter("failures > 0").collect():
+        raise IntegrityError("; ".join(f"{name} fails {count} times" for name, count in broken))
 
 
 def backfill(delivery: Delivery, location: str, lists: CleaningLists) -> Backfill:
