@@ -88,10 +88,28 @@ def _losses() -> dict[str, Column]:
     return by_stage | {"total_loss": F.expr(f"if({has_yield}, {_SIZE} * ({total_share}), NULL)")}
 
 
+def _loss_rows(batches: DataFrame) -> DataFrame:
+    losses = batches.withColumns(_losses())
+    return losses.select("jo_id", "product_id", "dry_blending_date_id", *LOSS_COLUMNS, "total_loss")
+
+
 def batch_stage_loss(fact: DataFrame, job_orders: DataFrame) -> DataFrame:
     """Units lost at each stage and in all, for every job order that has a yield. Nothing is rounded."""
-    batches = pivot_stages(weighed_runs(fact)).join(job_orders, "jo_id").withColumns(_losses())
-    return batches.select("jo_id", "product_id", "dry_blending_date_id", *LOSS_COLUMNS, "total_loss")
+    return _loss_rows(pivot_stages(weighed_runs(fact)).join(job_orders, "jo_id"))
+
+
+def stage_loss_blended_in(fact: DataFrame, job_orders: DataFrame, year: int) -> DataFrame:
+    """`batch_stage_loss` of the batches that have a blending yield dated in the year, whenever their later stages ran.
+
+    Only the year's blending rows are read. The later stages and the job orders are each joined straight to those, so
+    that Spark thins them out before their shuffle, with a broadcast or a Bloom filter of the year's ids.
+    """
+    blended = blending_runs(weighed_runs(fact), year).selectExpr(
+        "jo_id", "date_id AS dry_blending_date_id", "yield_pct AS dry_blending_yield"
+    )
+    later_runs = weighed_runs(runs_at(fact, *plant.FINISHING_STAGES)).join(blended, "jo_id", "left_semi")
+    later = pivot_stages(later_runs).select("jo_id", *(f"{stage}_yield" for stage in plant.FINISHING_STAGES))
+    return _loss_rows(blended.join(job_orders, "jo_id").join(later, "jo_id", "left"))
 
 
 def batch_outcomes(fact: DataFrame, job_orders: DataFrame, products: DataFrame) -> DataFrame:

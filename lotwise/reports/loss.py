@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import plant
-from lotwise.functions.dates import in_year, month_id_of, month_labels, month_text
+from lotwise.functions.dates import month_id_of, month_labels, month_text
 from lotwise.functions.labels import shorten
 from lotwise.reports.ordering import form_order, stage_order, top_generics
 from lotwise.star import Star
@@ -50,10 +50,9 @@ def top_generics_by_loss(star: Star, n: int = 15) -> DataFrame:
 
 def monthly_loss(star: Star, year: int = plant.REPORT_YEAR) -> DataFrame:
     """Loss by blending month of the batches with a blending yield: at blending alone, and over all their stages."""
-    blended_on = "dry_blending_date_id"
     months = (
-        star.losses.filter(in_year(blended_on, year))
-        .groupBy(month_id_of(blended_on).alias("month_id"))
+        star.losses_blended_in(year)
+        .groupBy(month_id_of("dry_blending_date_id").alias("month_id"))
         .agg(
             whole_units("dry_blending_loss").alias("total_loss_units"),
             whole_units("total_loss").alias("all_stage_loss_units"),

@@ -1,12 +1,13 @@
 """The star schema as reports see it."""
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import schemas
+from lotwise.functions.dates import in_year
 from lotwise.functions.routes import final_stage
 from lotwise.operators import measures
 
@@ -22,10 +23,11 @@ class Star:
     """
 
     def __init__(
-        self, read: Callable[[schemas.Table], DataFrame], keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, read: Callable[[schemas.Table], DataFrame], keep: Callable[[DataFrame], DataFrame] | None = None
     ):
-        self.read = read
-        self._keep = keep
+        self.read = cache(read)
+        self._keeps_measures = keep is not None
+        self._keep = keep or (lambda rows: rows)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -68,6 +70,12 @@ class Star:
         """The units lost at each stage, for every batch that has a yield."""
         return self._keep(measures.batch_stage_loss(self.fact, self.job_orders))
 
+    def losses_blended_in(self, year: int) -> DataFrame:
+        """The `losses` of the batches that have a blending yield dated in the year."""
+        if self._keeps_measures:
+            return self.losses.filter(in_year("dry_blending_date_id", year))
+        return measures.stage_loss_blended_in(self.fact, self.job_orders, year)
+
     @cached_property
     def batches(self) -> DataFrame:
         """Every job order with its product, its stages side by side, its losses and its final result."""
