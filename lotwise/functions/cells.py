@@ -6,7 +6,7 @@ long for the JVM to compile.
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -19,6 +19,9 @@ _NUMBER = rf"\A{_SPACE}([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+){_SPAC
 _YEAR_FIRST = r"(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?+"
 _MONTH_FIRST = r"\d\d?+/\d\d?+/(?!0000)\d{4}"
 _DATE = rf"\A{_SPACE}({_MONTH_FIRST}|{_YEAR_FIRST}){_SPACE}\z"
+_TRIMMED = rf"(?s)\A{_SPACE}(.*\P{{IsWhite_Space}})"
+# A yield above this is taken to be a percent.
+PERCENT_ABOVE = 10
 # Words that mark a machine cell as a note ("c/o toll plant", "see logbook") rather than a machine.
 PLACEHOLDER_WORDS = ("c/o", "logbook")
 
@@ -53,6 +56,21 @@ def to_day(cell: Column) -> Column:
     return F.when(cell.rlike(rf"\A{_YEAR_FIRST}\z"), cell).otherwise(_read_match(cell, _DATE, read)).try_cast("date")
 
 
+@cache
+def day_reader(*formats: str) -> Callable[[Column], Column]:
+    """Like `to_day`, and then tries further Spark datetime patterns in turn, such as 'd-MMM-yyyy' for 5-Jan-2026."""
+
+    def read_other(text: Column) -> Column:
+        return F.coalesce(*(F.try_to_date(text, pattern) for pattern in formats))
+
+    return (lambda cell: F.coalesce(to_day(cell), _read_match(cell, _TRIMMED, read_other))) if formats else to_day
+
+
+def is_blank(cell: Column) -> Column:
+    """Whether a cell is null or holds nothing but white space."""
+    return cell.isNull() | cell.rlike(rf"\A{_SPACE}\z")
+
+
 def to_number(cell: Column) -> Column:
     """A number in decimal notation and below 10^18 in magnitude, as a double.
 
@@ -84,7 +102,7 @@ def to_lenient_number(cell: Column) -> Column:
     return to_number(F.replace(F.replace(cell, F.lit(","), F.lit(".")), F.lit("%")))
 
 
-def as_fraction(value: Column, percent_above: float = 10) -> Column:
+def as_fraction(value: Column, percent_above: float = PERCENT_ABOVE) -> Column:
     """A yield as a fraction, where a value above `percent_above` is taken to be a percent.
 
     Dividing whole numbers makes 96.215 the very same double as 0.96215, so that both round alike.

@@ -36,10 +36,14 @@ Conversion = Callable[[Column], Column]
 
 
 class CleaningLists(NamedTuple):
-    """The hand-kept lists that cleaning consults: wrong spellings of generics, and products left uncoated."""
+    """The hand-kept lists that cleaning consults: wrong spellings of generics, and products left uncoated.
+
+    `date_formats` are the ways in which the plant writes dates beyond the standard ones, as Spark datetime patterns.
+    """
 
     corrections: DataFrame
     exemptions: DataFrame
+    date_formats: Sequence[str] = ()
 
 
 @lru_cache(maxsize=256)
@@ -59,9 +63,12 @@ def uppercase_text(sheet: DataFrame, columns: Sequence[str] = (*UPPER_CASE_MACHI
     return _convert(sheet, dict.fromkeys(columns, cells.upper_case))
 
 
-def parse_dates(sheet: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
-    """Turn date cells into days, and junk into null. Absent columns are skipped."""
-    return _convert(sheet, dict.fromkeys(columns, cells.to_day))
+def parse_dates(sheet: DataFrame, columns: Sequence[str] = DATE_COLUMNS, formats: Sequence[str] = ()) -> DataFrame:
+    """Turn date cells into days, and junk into null. Absent columns are skipped.
+
+    A cell in none of the three standard forms is tried against the further `formats`, such as 'd-MMM-yyyy'.
+    """
+    return _convert(sheet, dict.fromkeys(columns, cells.day_reader(*formats)))
 
 
 def parse_numbers(
@@ -82,9 +89,9 @@ def parse_numbers(
     return _convert(_convert(sheet, read), dict.fromkeys(percent, cells.as_fraction))
 
 
-def parse_cells(sheet: DataFrame) -> DataFrame:
+def parse_cells(sheet: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The sheet with its dates and numbers parsed, and its texts as typed."""
-    return parse_numbers(parse_dates(sheet))
+    return parse_numbers(parse_dates(sheet, formats=date_formats))
 
 
 def flag_overages(parsed: DataFrame, limit: float = 1.0) -> DataFrame:
@@ -150,6 +157,6 @@ def clean_batches(sheet: DataFrame, lists: CleaningLists, scratch: Scratch) -> D
 
     The means are kept first, so that Spark knows how few they are when it plans their join.
     """
-    parsed = parse_cells(sheet)
+    parsed = parse_cells(sheet, lists.date_formats)
     filled = impute_yields(clean_entries(parsed, lists), scratch.keep(yield_means(parsed)))
     return keep_last(filled.selectExpr(*CLEAN_COLUMNS), BATCH_KEY)

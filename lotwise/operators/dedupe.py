@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lotwise.operators.rows import filter_in_place, join_null_safe
@@ -34,11 +34,16 @@ def duplicate_rows(sheet: DataFrame, keys: Sequence[str] = BATCH_KEY) -> DataFra
     return members.select(*LINEAGE, *keys, "copies", (position == F.col("last")).alias("is_kept"))
 
 
+def _row_counts(copies: str) -> list[Column]:
+    before, remaining = F.coalesce(F.sum(copies), F.lit(0)), F.count("*")
+    return [before.alias("rows_before"), (before - remaining).alias("rows_dropped"), remaining.alias("rows_remaining")]
+
+
 def dedupe_summary(sheet: DataFrame, keys: Sequence[str] = BATCH_KEY) -> DataFrame:
     """The number of rows before `keep_last`, of those that it drops, and of those that remain."""
-    before, remaining = F.coalesce(F.sum("count"), F.lit(0)), F.count("*")
-    return (
-        sheet.groupBy(*keys)
-        .count()
-        .agg(before.alias("rows_before"), (before - remaining).alias("rows_dropped"), remaining.alias("rows_remaining"))
-    )
+    return sheet.groupBy(*keys).count().agg(*_row_counts("count"))
+
+
+def keep_last_counted(sheet: DataFrame, summary: Observation, keys: Sequence[str] = BATCH_KEY) -> DataFrame:
+    """`keep_last`, which hands its `dedupe_summary` to the observation as it runs, without a pass of its own."""
+    return keep_last(sheet, keys, count_as="copies").observe(summary, *_row_counts("copies")).drop("copies")

@@ -23,7 +23,7 @@ def check_records(sheet: DataFrame, lists: CleaningLists, scratch: Scratch, with
     All files go through in one job, and none has to fit in one task. `copies` tells how many entries a record
     stands for. Without `with_values`, what only a load needs is left behind before the shuffle.
     """
-    parsed = parse_cells(sheet)
+    parsed = parse_cells(sheet, lists.date_formats)
     entries = clean_entries(parsed, lists).drop(*STATUS_COLUMNS).withColumns(_before_filling())
     if not with_values:
         entries = entries.select(*LINEAGE, "jo_number", *IMPUTATION_COLUMNS, "missing_required", "breaking_rules")

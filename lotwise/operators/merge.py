@@ -2,8 +2,9 @@
 
 In both merges an unseen key is inserted as offered, with nulls for the columns that aren't offered. A known key
 takes the `update` columns, even nulls, and keeps the rest; with no `update` columns a merge only inserts. It counts
-as updated if one of the `compare` columns, by default the updated ones, differs. Nothing is deleted, and offered
-columns that the table lacks are carried along. At most one row may be offered per key; see `keep_last`.
+as updated if one of the `compare` columns, by default the updated ones, differs. The other updated columns tell where
+the values came from, and a difference in those alone is counted apart. Nothing is deleted, and offered columns that
+the table lacks are carried along. At most one row may be offered per key; see `keep_last`.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
-ACTIONS = (INSERTED, UPDATED, UNCHANGED)
+LINEAGE_ONLY = "lineage_only"
+ACTIONS = (INSERTED, UPDATED, UNCHANGED, LINEAGE_ONLY)
 
 
 def _merge(
@@ -30,8 +32,10 @@ def _merge(
         takes_offer = "is_offered" if name in update else "previous IS NULL"
         return f"if({takes_offer}, {name}, previous.{name}) AS {name}"
 
-    is_same = " AND ".join(f"{name} <=> previous.{name}" for name in compare) or "true"
-    of_known_key = f"if({is_same}, '{UNCHANGED}', '{UPDATED}')"
+    def same(columns: Sequence[str]) -> str:
+        return " AND ".join(f"{name} <=> previous.{name}" for name in columns) or "true"
+
+    of_known_key = f"if({same(compare)}, if({same(update)}, '{UNCHANGED}', '{LINEAGE_ONLY}'), '{UPDATED}')"
     action = f"CASE WHEN previous IS NULL THEN '{INSERTED}' WHEN is_offered THEN {of_known_key} END AS action"
     previous = stored.selectExpr(*keys, "struct(*) AS previous")
     paired = offered.withColumn("is_offered", F.lit(True)).join(previous, list(keys), how)

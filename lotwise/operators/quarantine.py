@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators import rules
-from lotwise.operators.cleaning import CleaningLists, clean_entries, parse_cells, yield_means
+from lotwise.operators.cleaning import UPPER_CASE_MACHINES, CleaningLists, clean_entries, parse_cells, yield_means
 from lotwise.operators.dedupe import keep_last
 from lotwise.operators.imputation import keep_imputed
 from lotwise.operators.quality import loadable_rows
@@ -26,16 +26,17 @@ def screen_records(sheet: DataFrame, lists: CleaningLists, scratch: Scratch) ->
 
     Rows that lack a required field or break a rule are set aside as typed, so they bend no mean; and each is a key
     of its own, so it replaces no entry. After cleaning, the records with a DONE stage whose yield is still missing
-    or was filled out of range follow them.
+    follow them, and those whose filled yields, upper-cased machines or corrected generic break a rule.
     """
-    parsed = parse_cells(sheet.selectExpr(*RAW_ROWS.schema.names))
+    parsed = parse_cells(sheet.selectExpr(*RAW_ROWS.schema.names), lists.date_formats)
     judged = parsed.withColumn("reason", rules.describe(rules.REQUIRED + rules.SHEET_VALUES))
     entries = clean_entries(judged, lists).withColumn("own_key", F.when(F.isnotnull("reason"), F.struct(*LINEAGE)))
     last = keep_last(entries.drop(*STATUS_COLUMNS), [*BATCH_KEY, "own_key"]).drop("own_key")
     records = keep_imputed(last, yield_means(loadable_rows(parsed)), scratch)
 
-    once_filled = rules.YIELD_FILLED + rules.YIELD_POSSIBLE
-    is_faulty = F.isnotnull("reason") | rules.breaks(once_filled)
-    reason = F.coalesce("reason", rules.describe(once_filled)).alias("reason")
+    rewritten = [rule for rule in rules.SHEET_VALUES if rule.column in ("generic_name", *UPPER_CASE_MACHINES)]
+    once_cleaned = rules.YIELD_FILLED + rules.YIELD_POSSIBLE + rewritten
+    is_faulty = F.isnotnull("reason") | rules.breaks(once_cleaned)
+    reason = F.coalesce("reason", rules.describe(once_cleaned)).alias("reason")
     set_aside = records.filter(is_faulty).select(*LINEAGE, *BATCH_KEY, reason)
     return Screened(records.filter(~is_faulty).drop("reason"), set_aside)

@@ -4,10 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwise.runtime.scratch import Scratch
 from lotwise.sources.exports import read_exports
+from lotwise.sources.folders import list_files
 from lotwise.sources.records import Delivery, decoded_delivery
 from lotwise.sources.tables import write_table
-from lotwise.sources.workbooks import decode_workbooks, read_workbook_files, sized_for_workbooks
+from lotwise.sources.workbooks import decode_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -17,8 +19,9 @@ def ingest_workbooks(spark: SparkSession, folder: str, destination: str) -> Deli
 
     The unreadable files are listed in the same table, so that a load from it reports them among the refused.
     """
-    with sized_for_workbooks(spark):
-        ingested = decoded_delivery(write_table(decode_workbooks(read_workbook_files(spark, folder)), destination))
+    with Scratch(spark) as scratch:
+        files = scratch.keep(list_files(spark, folder))
+        ingested = decoded_delivery(write_table(decode_workbooks(files), destination))
     if skipped := ingested.unreadable.count():
         log.warning("%d files are no readable workbooks; see the column `problem` in %s", skipped, destination)
     return ingested

@@ -39,7 +39,7 @@ class LoadResult:
     refused_files: int
 
     def table_counts(self) -> DataFrame:
-        """Per table: the rows processed, and how many of them were inserted, updated and unchanged."""
+        """Per table: the rows processed, and how many were inserted, updated, unchanged, or new in lineage only."""
         counts = {name: [each.counts[action] for action in ACTIONS] for name, each in self.tables.items()}
         schema = schema_of(table_name=TEXT, rows_processed=LONG, **dict.fromkeys(ACTIONS, LONG))
         return small_table(self.warehouse.spark, ((name, sum(row), *row) for name, row in counts.items()), schema)
@@ -76,7 +76,7 @@ def load_delivery(
 
     Every file's verdict goes to the warehouse's load log, with the unreadable files among the refused.
     Loading the same rows again changes no row of any table. `keep_later` protects batches that were loaded from a
-    later sheet row, for files that arrive out of order.
+    later file, for files that arrive out of order.
     """
     draft, tables = warehouse.begin(), {}
     with Scratch(draft.spark) as scratch, default_settings(draft.spark):

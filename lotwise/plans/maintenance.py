@@ -1,6 +1,6 @@
 """Jobs that change one warehouse table between loads. Running any of them again changes no row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from lotwise.operators import rules
 from lotwise.operators.cleaning import correct_generic_names, flag_overages, parse_cells, uppercase_text
 from lotwise.operators.dimensions import machine_members
+from lotwise.operators.merge import INSERTED, UPDATED
 from lotwise.operators.quality import loadable_rows
+from lotwise.operators.rows import filter_in_place
 from lotwise.plans import upserts
 from lotwise.plans.upserts import Upserted
 from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import JOB_ORDERS, LINEAGE, MACHINES, PRODUCTS, STATUS_COLUMNS, TARGETS
+from lotwise.sources.records import Delivery
 from lotwise.sources.snapshots import Draft, Snapshot
 
 
@@ -81,19 +84,31 @@ def merge_job_orders(warehouse: Snapshot, sheet: DataFrame, corrections: DataFra
     return _publish(warehouse, merge)
 
 
-def correct_fact(warehouse: Snapshot, sheet: DataFrame) -> Change:
+def correct_fact(warehouse: Snapshot, sheet: DataFrame, date_formats: Sequence[str] = ()) -> Change:
     """Apply late corrections to batches that are already stored, from each one's last loadable sheet row.
 
     Machine, date, units and yield are replaced as recorded, nulls included, and absent stage rows are added with
     their job order's product and size. The written rows are those that change, with the `previous` row beside each.
     """
-    rows = loadable_rows(parse_cells(sheet)).drop(*STATUS_COLUMNS, *PRODUCTS.key, "batch_size", "lot_number")
+    rows = loadable_rows(parse_cells(sheet, date_formats))
+    rows = rows.drop(*STATUS_COLUMNS, *PRODUCTS.key, "batch_size", "lot_number")
     job_orders = warehouse.read(JOB_ORDERS).select("jo_number", "jo_id", "product_id", "batch_size")
     entries = flag_overages(uppercase_text(upserts.last_entries(rows).join(job_orders, "jo_number")))
 
     def correct(draft: Draft) -> Upserted:
         with Scratch(draft.spark) as scratch:
-            update = [*upserts.STAGE_VALUES, *upserts.PROVENANCE]
-            return upserts.update_fact(draft, upserts.keep_numbered(entries, scratch), update, upserts.STAGE_VALUES)
+            numbered = upserts.keep_numbered(entries, scratch)
+            return upserts.update_fact(draft, numbered, upserts.STAGE_VALUES, [INSERTED, UPDATED])
 
     return _publish(warehouse, correct)
+
+
+def skipped_corrections(warehouse: Snapshot, delivery: Delivery, date_formats: Sequence[str] = ()) -> DataFrame:
+    """What `correct_fact` passes over, with the `reason`: unreadable files, invalid rows and unknown job orders."""
+    stored = warehouse.read(JOB_ORDERS).select("jo_number", "jo_id")
+    judged = parse_cells(delivery.rows, date_formats).select(
+        *LINEAGE, "jo_number", rules.describe(rules.REQUIRED + rules.SHEET_VALUES).alias("reason")
+    )
+    reason = F.coalesce("reason", F.when(F.isnull("jo_id"), "jo_number: not stored")).alias("reason")
+    explained = judged.join(stored, "jo_number", "left").select(*LINEAGE, "jo_number", reason)
+    return delivery.with_unreadable(filter_in_place(explained, F.isnotnull("reason")))

@@ -1,6 +1,6 @@
 """The upsert of each warehouse table into a draft. Stored rows keep their id and `created_at`; none is deleted.
 
-The small dimensions are rewritten whole. Of the job orders and the fact, only new and changed rows are written.
+Products, machines and targets are rewritten whole; of job orders and fact, only the files with a changed row.
 """
 
 from collections.abc import Sequence
@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 from lotwise import plant
 from lotwise.operators.dedupe import keep_last
 from lotwise.operators.dimensions import date_dimension, product_members
-from lotwise.operators.merge import ACTIONS, INSERTED, UNCHANGED, UPDATED, merge_offered, merge_table, unused_id
+from lotwise.operators.merge import (
+    ACTIONS,
+    INSERTED,
+    LINEAGE_ONLY,
+    UNCHANGED,
+    UPDATED,
+    merge_offered,
+    merge_table,
+    unused_id,
+)
 from lotwise.operators.stages import unpivot_stages
 from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import run_together
 from lotwise.schemas import CALENDAR, FACT, JOB_ORDERS, LINEAGE, MACHINES, PRODUCTS, Table
-from lotwise.sources.snapshots import Draft
+from lotwise.sources.snapshots import FILE, Draft
 
 JOB_ORDER_VALUES = ("batch_size", "lot_number", "product_id")
 STAGE_VALUES = ("machine_id", "date_id", "actual_output_units", "yield_pct")
@@ -49,7 +58,7 @@ def _with_ids(draft: Draft, table: Table, merged: DataFrame) -> DataFrame:
 
 def _stored_rows(draft: Draft, table: Table, keys: DataFrame) -> DataFrame:
     """The table cut down to the offered keys. Those are broadcast while few, so a daily load shuffles no table."""
-    return draft.read(table).join(keys, keys.columns, "left_semi")
+    return draft.read(table, with_files=True).join(keys, keys.columns, "left_semi")
 
 
 def rewrite(
@@ -81,8 +90,13 @@ def upsert_machines(draft: Draft, members: DataFrame, keep_later: bool = False)
 
 
 def upsert_calendar(draft: Draft) -> Upserted:
-    """Add the days that the calendar lacks."""
-    return rewrite(draft, CALENDAR, date_dimension(draft.spark))
+    """Add the days that the calendar lacks. If it lacks none, nothing is written."""
+    missing = date_dimension(draft.spark).join(draft.read(CALENDAR), list(CALENDAR.key), "left_anti")
+    days = (plant.CALENDAR_END - plant.CALENDAR_START).days + 1
+    lacking = missing.count() if draft.folders(CALENDAR) else days
+    counts = dict.fromkeys(ACTIONS, 0) | {INSERTED: lacking, UNCHANGED: days - lacking}
+    inserted = missing.withColumn("action", F.lit(INSERTED))
+    return Upserted(CALENDAR, draft.append(CALENDAR, inserted) if lacking else inserted.limit(0), counts)
 
 
 def last_entries(records: DataFrame) -> DataFrame:
@@ -112,15 +126,15 @@ def _fact_rows(draft: Draft, entries: DataFrame) -> DataFrame:
     )
 
 
-def update_fact(draft: Draft, entries: DataFrame, update: Sequence[str], compare: Sequence[str] = ()) -> Upserted:
-    """Overwrite the fact rows of stored job orders from their numbered entries, adding the stages that they lack.
+def update_fact(draft: Draft, entries: DataFrame, values: Sequence[str], actions: Sequence[str]) -> Upserted:
+    """Overwrite the `values` and provenance of stored job orders' fact rows, adding the stages that they lack.
 
-    Only rows that change are written, each with its `action` and the `previous` row beside it as an audit trail.
+    Rows that meet with one of the `actions` are written, each with that and the `previous` row as an audit trail.
     """
     stored = _stored_rows(draft, FACT, entries.select("jo_id"))
     counts = Observation()
-    merged = _counted(merge_offered(stored, _fact_rows(draft, entries), FACT.key, update, compare), counts)
-    written = draft.upsert(FACT, merged.filter(f"action <> '{UNCHANGED}'"))
+    merged = merge_offered(stored, _fact_rows(draft, entries), FACT.key, [*values, *PROVENANCE], values)
+    written = draft.upsert(FACT, _counted(merged, counts).filter(F.col("action").isin(*actions)))
     return Upserted(FACT, written, counts.get)
 
 
@@ -128,17 +142,16 @@ def _merge_job_orders(draft: Draft, records: DataFrame, keep_later: bool) -> Dat
     """Each job order's last record, with the id and creation time of a stored job order, and its `action`."""
     offered = _stamped(draft, last_entries(with_product_ids(draft, records)))
     stored = _stored_rows(draft, JOB_ORDERS, records.select("jo_number").distinct())
-    merged = merge_offered(stored, offered, JOB_ORDERS.key, [*JOB_ORDER_VALUES, *LINEAGE])
+    merged = merge_offered(stored, offered, JOB_ORDERS.key, [*JOB_ORDER_VALUES, *LINEAGE], JOB_ORDER_VALUES)
     if keep_later:
-        # Null lineage sorts first, so new job orders and those taken over from elsewhere pass.
-        merged = merged.filter("(source_file, source_row) >= (previous.source_file, previous.source_row)")
+        merged = merged.filter("previous.source_file IS NULL OR source_file >= previous.source_file")
     return merged.drop("previous")
 
 
 def upsert_batches(draft: Draft, records: DataFrame, scratch: Scratch, keep_later: bool = False) -> list[Upserted]:
     """Add or overwrite each record's job order and all its five fact rows, nulls included; the last record wins.
 
-    With `keep_later`, a job order that was loaded from a later sheet row stays as it is. The fact rows of a new
+    With `keep_later`, a job order that was loaded from a later file stays as it is. The fact rows of a new
     job order can't be stored already, so they go straight to their files without a lookup or a shuffle.
     """
     counts = Observation()
@@ -146,15 +159,15 @@ def upsert_batches(draft: Draft, records: DataFrame, scratch: Scratch, keep_late
     entries = keep_numbered(_with_ids(draft, JOB_ORDERS, merged), scratch)
 
     is_new = f"action = '{INSERTED}'"
-    job_orders = entries.selectExpr(*JOB_ORDERS.schema.names, "action")
-    overwritten = ["product_id", "batch_size", *STAGE_VALUES, *PROVENANCE]
+    job_orders = entries.selectExpr(*JOB_ORDERS.schema.names, "action", FILE)
+    values, rewrites = ["product_id", "batch_size", *STAGE_VALUES], [UPDATED, LINEAGE_ONLY]
     new_runs, known_runs, new_orders, changed_orders = run_together(
         draft.spark,
         [
             lambda: draft.append(FACT, _fact_rows(draft, entries.filter(is_new))),
-            lambda: update_fact(draft, entries.filter(f"NOT {is_new}"), overwritten),
-            lambda: draft.append(JOB_ORDERS, job_orders.filter(is_new)),
-            lambda: draft.upsert(JOB_ORDERS, job_orders.filter(f"action = '{UPDATED}'")),
+            lambda: update_fact(draft, entries.filter(f"NOT {is_new}"), values, [INSERTED, *rewrites]),
+            lambda: draft.append(JOB_ORDERS, job_orders.filter(is_new).drop(FILE)),
+            lambda: draft.upsert(JOB_ORDERS, job_orders.filter(F.col("action").isin(rewrites))),
         ],
     )
     inserted_runs = known_runs.counts[INSERTED] + counts.get[INSERTED] * len(plant.STAGES)

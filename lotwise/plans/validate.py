@@ -4,6 +4,7 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotwise.operators import gate
 from lotwise.operators.cleaning import CleaningLists
@@ -22,8 +23,18 @@ class GateReport(NamedTuple):
 
 
 def verdicts(delivery: Delivery, checked: DataFrame) -> DataFrame:
-    """The gate's verdict on each readable file of the delivery, and a refusal for each of the others."""
-    return delivery.with_unreadable(gate.file_verdicts(checked)).fillna({"passed": False})
+    """The gate's verdict on each readable file of the delivery, and a refusal for each of the others.
+
+    A readable workbook without any batch record passes, with 0 rows read and a `reason` that says so.
+    """
+    judged = delivery.with_unreadable(gate.file_verdicts(checked)).fillna({"passed": False})
+    if delivery.files is None:
+        return judged
+    blank = dict.fromkeys(("rows_read", "rows_kept", *gate.CHECKS), 0) | {"passed": True, "reason": "no batch records"}
+    listed = judged.join(delivery.files.select("source_file", "file_size", "modified_ns"), "source_file", "right")
+    return listed.withColumns(
+        {name: F.when(F.isnull("passed"), value).otherwise(F.col(name)) for name, value in blank.items()}
+    )
 
 
 def validate_delivery(delivery: Delivery, lists: CleaningLists) -> GateReport:

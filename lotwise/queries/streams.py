@@ -15,6 +15,7 @@ from lotwise.sources.tables import read_cleaning_lists, read_table
 from lotwise.sources.warehouse import open_star
 from lotwise.streaming import runs, sheets
 from lotwise.streaming.replay import replay_rows, replay_workbooks
+from lotwise.streaming.sink import current_rows
 from lotwise.streaming.workbooks import watch_workbooks
 
 
@@ -34,14 +35,14 @@ def stream_latest_job_orders(spark: SparkSession, folder: str) -> DataFrame:
     sheet, results = read_table(spark, folder, BATCH_SHEET), Scratch(spark).path("results")
     job = partial(sheets.track_latest_job_orders, spark, location=results)
     replay_rows(sheet.select(*sheets.ENTRY_COLUMNS), LINEAGE, job)
-    return Snapshot.open(spark, results).read(sheets.LATEST_JOB_ORDERS)
+    return current_rows(Snapshot.open(spark, results), sheets.LATEST_JOB_ORDERS)
 
 
 def stream_sheet_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of incoming sheet rows, day by day."""
     sheet, results = read_table(spark, folder, BATCH_SHEET), Scratch(spark).path("results")
     replay_rows(sheet.drop(*STATUS_COLUMNS), LINEAGE, partial(sheets.track_sheet_quality, spark, location=results))
-    return Snapshot.open(spark, results).read(sheets.SHEET_QUALITY)
+    return current_rows(Snapshot.open(spark, results), sheets.SHEET_QUALITY)
 
 
 def stream_yield_alerts(spark: SparkSession, location: str) -> DataFrame:
@@ -49,7 +50,7 @@ def stream_yield_alerts(spark: SparkSession, location: str) -> DataFrame:
     star, results = open_star(spark, location), Scratch(spark).path("results")
     job = partial(runs.track_yield_alerts, star, location=results)
     replay_rows(star.fact.select("fact_id", "stage", "machine_id", "date_id", "yield_pct"), ["fact_id"], job)
-    return Snapshot.open(spark, results).read(runs.YIELD_ALERTS)
+    return current_rows(Snapshot.open(spark, results), runs.YIELD_ALERTS)
 
 
 def stream_sla_breaches(
@@ -59,4 +60,4 @@ def stream_sla_breaches(
     star, results = open_star(spark, location), Scratch(spark).path("results")
     job = partial(runs.track_sla_breaches, star, location=results)
     replay_rows(star.fact.select("jo_id", "stage", "product_id", "date_id"), ["jo_id", "stage"], job)
-    return runs.sla_breaches(Snapshot.open(spark, results).read(runs.SLA_STANDINGS), reporting_day)
+    return runs.sla_breaches(current_rows(Snapshot.open(spark, results), runs.SLA_STANDINGS), reporting_day)

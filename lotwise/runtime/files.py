@@ -17,6 +17,10 @@ class SharedPath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def without_scheme(self) -> str:
+        """The path within its file system."""
+        return self._path.toUri().getPath()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)

@@ -43,6 +43,7 @@ class Table:
     key: tuple[str, ...] = ()
     id_column: str | None = None
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def identity(self) -> tuple[str, ...]:
@@ -56,13 +57,14 @@ class Table:
             "key": self.key,
             "id_column": self.id_column,
             "partition_by": self.partition_by,
+            "sort_by": self.sort_by,
         }
 
     @staticmethod
     def from_json(name: str, layout: dict) -> "Table":
         """The inverse of `to_json`."""
-        schema = StructType.fromJson(layout["schema"])
-        return Table(name, schema, tuple(layout["key"]), layout["id_column"], tuple(layout["partition_by"]))
+        key, partition_by, sort_by = (tuple(layout[part]) for part in ("key", "partition_by", "sort_by"))
+        return Table(name, StructType.fromJson(layout["schema"]), key, layout["id_column"], partition_by, sort_by)
 
 
 # The column name of each cell of the batch sheet, and the header it stands under in a workbook.
@@ -217,13 +219,14 @@ FACT = Table(
     key=("jo_id", "stage"),
     id_column="fact_id",
     partition_by=("stage",),
+    sort_by=("date_id",),
 )
 
 STAR_TABLES = (PRODUCTS, MACHINES, CALENDAR, JOB_ORDERS, TARGETS, FACT)
 # The tables that a load writes. Targets are maintained by hand.
 LOADED_TABLES = (PRODUCTS, MACHINES, CALENDAR, JOB_ORDERS, FACT)
 
-# The outcome of the latest attempt to load each file.
+# The outcome of the latest attempt to load each file. A workbook's size and time of change tell which version it was.
 LOAD_LOG = Table(
     "load_log",
     schema_of(
@@ -235,6 +238,8 @@ LOAD_LOG = Table(
         breaking_rules=LONG,
         passed=FLAG,
         reason=TEXT,
+        file_size=LONG,
+        modified_ns=LONG,
     ),
     key=("source_file",),
 )

@@ -8,16 +8,21 @@ from lotwise.runtime.files import SharedPath
 from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import DECODED_ROWS, RAW_ROWS
 from lotwise.sources.exports import read_exports
-from lotwise.sources.workbooks import decode_workbooks, read_workbook_files, sized_for_workbooks
+from lotwise.sources.folders import list_files
+from lotwise.sources.workbooks import decode_workbooks
 
 SOURCE_FORMATS = ("xlsx", "csv", "parquet")
 
 
 class Delivery(NamedTuple):
-    """Raw sheet rows, and the `source_file` and `reason` of any files that gave none because they are unreadable."""
+    """Raw sheet rows, and the `source_file` and `reason` of any files that gave none because they are unreadable.
+
+    `files` lists all workbooks that were read, with or without rows, where the delivery was a folder of them.
+    """
 
     rows: DataFrame
     unreadable: DataFrame | None = None
+    files: DataFrame | None = None
 
     def with_unreadable(self, report: DataFrame) -> DataFrame:
         """A report with `source_file` and `reason` among its columns, and a further row for each unreadable file."""
@@ -32,16 +37,15 @@ def decoded_delivery(decoded: DataFrame) -> Delivery:
 
 
 def workbook_delivery(files: DataFrame, scratch: Scratch) -> Delivery:
-    """Decode workbooks given as `source_file` and `file_bytes`, once, however often their rows are read."""
-    return decoded_delivery(scratch.keep(decode_workbooks(files)))
+    """Decode the workbooks of a stored listing, once, however often their rows are read."""
+    return decoded_delivery(scratch.keep(decode_workbooks(files)))._replace(files=files)
 
 
 def read_delivery(spark: SparkSession, source: str, source_format: str, scratch: Scratch) -> Delivery:
     """The records in a folder of one of the SOURCE_FORMATS. Raises FileNotFoundError if it is missing."""
     SharedPath(spark, source).require("batch records")
     if source_format == "xlsx":
-        with sized_for_workbooks(spark):
-            return workbook_delivery(read_workbook_files(spark, source), scratch)
+        return workbook_delivery(scratch.keep(list_files(spark, source)), scratch)
     if source_format == "csv":
         return Delivery(read_exports(spark, source))
     if source_format == "parquet":

@@ -2,7 +2,7 @@
 
 A job writes its output to a run folder of its own, and last of all a numbered manifest that lists the folders
 of every table. Readers follow the newest manifest, so they never see half a job, and a job that died needs no
-clean-up. New and changed rows of a large table go to further folders, so a load never rewrites the table.
+clean-up. A load adds folders and rewrites only the files that hold a changed row, so a read is a plain scan.
 """
 
 import json
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from threading import Lock
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from lotwise.runtime.files import SharedPath
 from lotwise.schemas import Table
 from lotwise.sources.tables import empty_table, write_table
 
-MAX_FOLDERS = 8
+MAX_FOLDERS = 24
+FILE = "stored_in"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -30,13 +32,13 @@ class ConcurrentWriteError(RuntimeError):
 class Folder(NamedTuple):
     """Parquet files of a table. `path` is relative to the root, or a full URI for files that were taken over.
 
-    If `replaces` is set, its rows take the place of rows with the same identity in the folders before it.
+    `files` are the parts of it that are still current, each as what follows `path`; at first, all of it.
     """
 
     path: str
     rows: int
     highest_id: int
-    replaces: bool = False
+    files: Sequence[str] = ("",)
 
 
 def _manifest(spark: SparkSession, root: str, version: int) -> SharedPath:
@@ -75,39 +77,40 @@ class Snapshot:
         return sorted(self._tables)
 
     def table(self, name: str) -> Table:
-        """The layout that a table was written with."""
+        """The layout that a table was written with. Raises FileNotFoundError if there is no such table."""
+        if name not in self._tables:
+            raise FileNotFoundError(f"table {name} not found at {self.root}, which has {self.table_names()}")
         return Table.from_json(name, self._tables[name]["layout"])
 
     def folders(self, table: Table) -> list[Folder]:
-        """The folders of a table, oldest first."""
-        return [Folder(**folder) for folder in self._tables.get(table.name, {}).get("folders", [])]
+        """The folders that hold the table's rows."""
+        return [Folder(*each[:-1], tuple(each[-1])) for each in self._tables.get(table.name, {}).get("folders", [])]
 
     def highest_id(self, table: Table) -> int:
         """No row of the table has a greater surrogate id."""
         return max((folder.highest_id for folder in self.folders(table)), default=0)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows, with its declared columns."""
-        return self._combine(table, self.folders(table))
+    def read(self, table: Table, folders: Sequence[Folder] | None = None, with_files: bool = False) -> DataFrame:
+        """The rows of the table or of some of its folders, with the declared columns and, if asked, each one's FILE."""
+        folders = self.folders(table) if folders is None else folders
+        groups = [[each] for each in folders if ":" in each.path] + [[each for each in folders if ":" not in each.path]]
+        scans = [self._scan(table, group) for group in groups if group] or [empty_table(self.spark, table)]
+        file = [f"{'_metadata.file_path' if folders else 'string(NULL)'} AS {FILE}"] if with_files else []
+        return union_all(scan.selectExpr(*table.schema.names, *file) for scan in scans)
 
     def begin(self) -> "Draft":
         """Start the next version."""
         return Draft(self.spark, self.root, self.version + 1, dict(self._tables))
 
-    def _scan(self, table: Table, path: str) -> DataFrame:
-        location = path if ":" in path else f"{self.root}/{path}"
-        return self.spark.read.schema(table.schema).parquet(location)
+    def _location(self, folder: Folder) -> str:
+        return folder.path if ":" in folder.path else f"{self.root}/{folder.path}"
 
-    def _combine(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, table)
-        scans = [self._scan(table, each.path).withColumn("_age", F.lit(-index)) for index, each in enumerate(folders)]
-        rows = union_all(scans)
-        if replacing := [scan for scan, folder in zip(scans[1:], folders[1:]) if folder.replaces]:
-            same_row = " AND ".join(f"old.{name} = new.{name}" for name in table.identity)
-            is_replaced = F.expr(f"{same_row} AND old._age > new._age")
-            rows = rows.alias("old").join(union_all(replacing).alias("new"), is_replaced, "left_anti")
-        return rows.selectExpr(*table.schema.names)
+    def _scan(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
+        """The two options let Spark find the partitions of several folders, and of single files, in one scan."""
+        reader = self.spark.read.schema(table.schema).option("ignoreInvalidPartitionPaths", True)
+        if any(file for folder in folders for file in folder.files):
+            reader = reader.option("basePath", folders[0].path if ":" in folders[0].path else self.root)
+        return reader.parquet(*(self._location(folder) + file for folder in folders for file in folder.files))
 
 
 class Draft(Snapshot):
@@ -134,40 +137,48 @@ class Draft(Snapshot):
         """Make existing Parquet files the table's rows, where they lie. They are never changed."""
         files = SharedPath(self.spark, location)
         files.require(f"table {table.name}")
-        extent = self._scan(table, str(files)).agg(*_extent(table)).first()
-        self._record(table, Folder(str(files), *extent), kept=0)
+        extent = self._scan(table, [Folder(str(files), 0, 0)]).agg(*_extent(table)).first()
+        self._record(table, Folder(str(files), *extent), instead_of=self.folders(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of the table."""
-        return self._write(table, rows, kept=0)
+        return self.append(table, rows, instead_of=self.folders(table))
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys the table doesn't have."""
-        return self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame, instead_of: Sequence[Folder] = ()) -> DataFrame:
+        """Add rows whose keys the table doesn't have, once the folders `instead_of` are gone from it."""
+        path, extent = f"{self._run}/{table.name}-{uuid.uuid4().hex[:8]}", Observation()
+        observed = rows.observe(extent, *_extent(table))
+        written = write_table(observed, f"{self.root}/{path}", table.partition_by, table.sort_by)
+        self._record(table, Folder(path, **extent.get), instead_of=instead_of)
+        return written
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows in place of any stored rows with the same identity."""
-        return self._write(table, rows, replaces=True)
-
-    def compact(self, table: Table, kept: int = 0) -> None:
-        """Merge the table's folders, but for the first `kept`. The rows stay the same and read faster.
-
-        Rows with ids above those kept replace nothing, and stay apart so that readers need not check against them.
-        """
-        folders = self.folders(table)
-        rows = self._combine(table, folders[kept:])
-        if kept and table.id_column:
-            is_new = F.col(table.id_column) > max(folder.highest_id for folder in folders[:kept])
-            self._write(table, rows.filter(is_new), kept=kept)
-            self.upsert(table, rows.filter(~is_new))
-        else:
-            self._write(table, rows, replaces=kept > 0, kept=kept)
+        """Add rows in place of any with the same identity. If they bring those rows' FILE, it is not looked up."""
+        stored, identity = self.folders(table), list(table.identity)
+        replaced = written = self.append(table, rows)
+        if FILE not in rows.columns:
+            replaced = self.read(table, stored, with_files=True).join(written, identity, "left_semi")
+        touched = {_path(file) for (file,) in replaced.select(FILE).dropna().distinct().collect()} if stored else set()
+        outdated = []
+        for folder in stored:
+            prefix = SharedPath(self.spark, self._location(folder)).without_scheme()
+            if files := {path.removeprefix(prefix) for path in touched if path.startswith(prefix)}:
+                others = {_path(file).removeprefix(prefix) for file in self._scan(table, [folder]).inputFiles()} - files
+                self._record(table, folder._replace(files=sorted(others)), instead_of=[folder])
+                outdated.append(folder._replace(files=sorted(files)))
+        if outdated:
+            self.append(table, self.read(table, outdated).join(written, identity, "left_anti"))
+        return written.drop(FILE)
+
+    def compact(self, table: Table, folders: Sequence[Folder] | None = None) -> None:
+        """Merge all the table's folders, or the given ones. The rows stay the same and read faster."""
+        self.append(table, self.read(table, folders), instead_of=folders or self.folders(table))
 
     def commit(self) -> Snapshot:
-        """Publish everything written so far in one step, after compacting tables that have too many folders."""
+        """Publish everything written so far in one step. Of too many folders, the smaller half is merged first."""
         for table in map(self.table, self.table_names()):
             if len(folders := self.folders(table)) > MAX_FOLDERS:
-                self.compact(table, _large_folders(folders))
+                self.compact(table, sorted(folders, key=lambda folder: folder.rows)[: len(folders) // 2])
         manifest = {"run": self._run, "started_at": self.started_at.isoformat(), "tables": self._tables}
         try:
             _manifest(self.spark, self.root, self.version).publish_text(json.dumps(manifest))
@@ -175,23 +186,16 @@ class Draft(Snapshot):
             raise ConcurrentWriteError(f"another job published version {self.version} of {self.root}") from taken
         return Snapshot(self.spark, self.root, self.version, dict(self._tables))
 
-    def _write(self, table: Table, rows: DataFrame, replaces: bool = False, kept: int | None = None) -> DataFrame:
-        path, extent = f"{self._run}/{table.name}-{uuid.uuid4().hex[:8]}", Observation()
-        written = write_table(rows.observe(extent, *_extent(table)), f"{self.root}/{path}", table.partition_by)
-        self._record(table, Folder(path, **extent.get, replaces=replaces), kept=kept)
-        return written
-
-    def _record(self, table: Table, *added: Folder, kept: int | None = None) -> None:
+    def _record(self, table: Table, *added: Folder, instead_of: Sequence[Folder] = ()) -> None:
         with self._lock:
-            folders = [folder._asdict() for folder in (*self.folders(table)[:kept], *added) if folder.rows]
-            self._tables[table.name] = {"layout": table.to_json(), "folders": folders}
+            folders = [each for each in (*self.folders(table), *added) if each.rows and each.files]
+            current = [each for each in folders if each not in instead_of]
+            self._tables[table.name] = {"layout": table.to_json(), "folders": current}
 
 
 def read_published(spark: SparkSession, root: str, name: str, version: int | None = None) -> DataFrame:
     """Any table under `root` by its name, such as a report or the load log; by default in the newest version."""
     published = Snapshot.open(spark, root, version)
-    if name not in published.table_names():
-        raise FileNotFoundError(f"table {name} not found at {root}, which has {published.table_names()}")
     return published.read(published.table(name))
 
 
@@ -199,9 +203,5 @@ def _extent(table: Table) -> tuple[Column, Column]:
     return F.expr("count(*) AS rows"), F.expr(f"coalesce(max({table.id_column or 0}), 0) AS highest_id")
 
 
-def _large_folders(folders: Sequence[Folder]) -> int:
-    """How many of the oldest folders to leave alone: one is rewritten only once the later ones match its size."""
-    kept = MAX_FOLDERS - 2
-    while kept > 0 and sum(folder.rows for folder in folders[kept:]) >= folders[kept - 1].rows:
-        kept -= 1
-    return kept
+def _path(uri: str) -> str:
+    return unquote(urlparse(uri).path)

@@ -33,13 +33,20 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.table(columns), schema)
 
 
-def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows to a location that must not exist yet, and return the written table."""
-    rows.write.partitionBy(*partition_by).parquet(location)
+def write_table(
+    rows: DataFrame, location: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write rows to a location that must not exist yet, and return the written table.
+
+    Each file is in the order of `sort_by`, so that a filter on those columns skips whole row groups and pages.
+    """
+    ordered = rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
+    ordered.write.partitionBy(*partition_by).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def read_cleaning_lists(spark: SparkSession, folder: str | None) -> CleaningLists:
+def read_cleaning_lists(spark: SparkSession, folder: str | None, date_formats: Sequence[str] = ()) -> CleaningLists:
     """The generic corrections and coating exemptions kept in `folder`; empty lists without a folder."""
     tables = (GENERIC_CORRECTIONS, COATING_EXEMPTIONS)
-    return CleaningLists(*(read_table(spark, folder, each) if folder else empty_table(spark, each) for each in tables))
+    lists = (read_table(spark, folder, each) if folder else empty_table(spark, each) for each in tables)
+    return CleaningLists(*lists, date_formats)

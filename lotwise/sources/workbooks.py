@@ -1,57 +1,22 @@
-"""Folders of batch-record workbooks. Spark spreads the files over tasks, and each task decodes its own."""
+"""Batch-record workbooks. Spark spreads the files over tasks, and each task reads and decodes its own."""
 
-import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from functools import cache
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from lotwise.runtime.files import SharedPath
-from lotwise.runtime.session import default_settings
 from lotwise.schemas import DECODED_ROWS, SHEET_HEADERS
+from lotwise.sources.folders import open_folder, read_file
 from lotwise.sources.xlsx import Workbook
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_ARROW_SCHEMA = to_arrow_schema(DECODED_ROWS.schema)
 _ROWS_PER_BATCH = 5_000
-_MIN_TASKS_PER_CORE = 2
-
-# Names that a file listing would hide or misread. They land percent-encoded, behind a marker.
-_ENCODED = "%%"
-_UNSAFE_NAME = rf"\A(?:[._]|{_ENCODED}|\z)|[^ -~]|[/\\:*?\[\]{{}}]|\._COPYING_\z"
-# Spark never reads a file of length zero, so an empty workbook lands as one byte, to be reported as unreadable.
-_EMPTY_FILE = b"\0"
-
-
-def sized_for_workbooks(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, scans are cut into tasks by the bytes of their files, which is what decoding costs.
-
-    By default Spark would put 32 small files in a task, which take less time to decode than it takes to start.
-    """
-    settings = {
-        "spark.sql.files.openCostInBytes": "2k",
-        "spark.sql.files.maxPartitionBytes": "16m",
-        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism * _MIN_TASKS_PER_CORE),
-    }
-    return default_settings(spark, settings)
-
-
-def workbook_files(reader: DataFrameReader | DataStreamReader) -> DataFrame:
-    """`source_file` and `file_bytes` of the files that a reader points at. A workbook is known by its file name."""
-    name = F.substring_index("path", "/", -1)
-    decoded = F.when(name.startswith(_ENCODED), F.try_url_decode(F.substr(name, F.lit(len(_ENCODED) + 1))))
-    files = reader.load(format="binaryFile", schema=_FILE_SCHEMA)
-    return files.select(F.coalesce(decoded, name).alias("source_file"), F.col("content").alias("file_bytes"))
-
-
-def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `workbook_files` anywhere below a folder."""
-    SharedPath(spark, folder).require("workbook folder")
-    return workbook_files(spark.read.options(path=folder, recursiveFileLookup=True))
+_BYTES_PER_TASK = 16 << 20
 
 
 def _records(content: bytes) -> Iterator[tuple]:
@@ -65,67 +30,51 @@ def _records(content: bytes) -> Iterator[tuple]:
             yield number, *cells
 
 
-def _file_rows(name: str, content: bytes) -> list[tuple]:
-    """All rows of a file or else its problem, never some of each. The format bounds a tab to 1,048,576 rows."""
+def _batch(rows: tuple[tuple, ...]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(zip(*rows)), schema=_ARROW_SCHEMA)
+
+
+def _refusal(name: str, damage: Exception) -> list[pa.RecordBatch]:
+    return [_batch(((name, None, *(None for _ in SHEET_HEADERS), f"{type(damage).__name__}: {damage}"),))]
+
+
+def _file_batches(system: fs.FileSystem, path: str, name: str) -> list[pa.RecordBatch]:
+    """All rows of a file or else its problem, never some of each. Rows are packed into columns as they are read."""
+    # Any other failure to read is the file system's and may pass, so it fails the task, which Spark tries again.
+    try:
+        content = read_file(system, path)
+    except (FileNotFoundError, PermissionError) as damage:
+        return _refusal(name, damage)
     # Damage surfaces as almost any error of zipfile, zlib or the XML parser, and none may stop the job.
     try:
-        return [(name, *record, None) for record in _records(content)]
+        return list(map(_batch, batched(((name, *record, None) for record in _records(content)), _ROWS_PER_BATCH)))
     except MemoryError:
         raise
     except Exception as damage:
-        return [(name, None, *(None for _ in SHEET_HEADERS), f"{type(damage).__name__}: {damage}")]
+        return _refusal(name, damage)
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = DECODED_ROWS.schema.names
-    schema = pa.schema((name, pa.int64() if name == "source_row" else pa.string()) for name in names)
-    files = (file for batch in batches for file in zip(batch["source_file"], batch["file_bytes"]))
-    rows = (row for name, content in files for row in _file_rows(name.as_py(), content.as_py()))
-    for chunk in batched(rows, _ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_arrays(list(zip(*chunk)), schema=schema)
+def _decode(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system_of, waiting, rows = cache(open_folder), [], 0
+    for file in (file for listing in listings for file in listing.to_pylist()):
+        for batch in _file_batches(system_of(file["folder"]), file["path"], file["source_file"]):
+            waiting.append(batch)
+            rows += batch.num_rows
+            if rows >= _ROWS_PER_BATCH:
+                yield pa.concat_batches(waiting)
+                waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """The sheet rows on the first tab of every file, as typed, with `source_file` and `source_row`.
+    """The sheet rows on the first tab of every file of a stored listing, as typed, with their lineage.
 
     Row 1 holds the headers, in any order; unknown ones are ignored and absent ones give nulls. Dates become
     'yyyy-MM-dd HH:mm:ss', other numbers keep their stored digits, and empty and error cells are null.
-    An unreadable file gives a single row that has only its `problem`.
-    """
-    return files.select("source_file", "file_bytes").mapInArrow(_decode, DECODED_ROWS.schema)
-
-
-def _landing_name(name: Column) -> Column:
-    encoded = F.replace(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), F.lit("_"), F.lit("%5F"))
-    return F.when(name.rlike(_UNSAFE_NAME), F.concat(F.lit(_ENCODED), encoded)).otherwise(name)
-
-
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's handle on a folder that Hadoop names `uri`."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-def land_workbooks(archive: DataFrame, folder: str) -> int:
-    """Write the `file_bytes` of a workbook archive out as files named `source_file`; returns how many.
-
-    The tasks write the files themselves, each under a hidden name first, so that no reader sees half a file.
-    A retried task writes the same bytes to the same names.
+    An unreadable file gives a single row that has only its `problem`. Tasks are sized by the bytes of the files,
+    which is what decoding costs.
     """
-    target = SharedPath(archive.sparkSession, folder)
-    target.make_folder()
-    uri = str(target)
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _open_folder(uri)
-        pending = f"{path}/.{uuid.uuid4().hex}"
-        for batch in batches:
-            for file_name, content in zip(batch["file_name"], batch["file_bytes"]):
-                with system.open_output_stream(pending) as file:
-                    file.write(content.as_py() or _EMPTY_FILE)
-                system.move(pending, f"{path}/{file_name}")
-            yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
-
-    files = archive.select(_landing_name(F.col("source_file")).alias("file_name"), "file_bytes")
-    return files.mapInArrow(write_files, "files long").agg(F.sum("files")).first()[0] or 0
+    count, size = files.agg(F.count("*"), F.sum("file_size")).first()
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (size or 0) // _BYTES_PER_TASK)
+    return files.repartition(max(1, min(count, tasks))).mapInArrow(_decode, DECODED_ROWS.schema)

@@ -34,34 +34,41 @@ class Workbook:
     """An opened .xlsx file. A damaged file raises while it is opened or read."""
 
     def __init__(self, content: bytes):
+        if not content:
+            raise EOFError("File is empty")
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         book_name = self._links("")["officeDocument"]
         book, links = self._parse(book_name), self._links(book_name)
-        self._tags = {name: book.tag.removesuffix("workbook") + name for name in ("row", "c", "v", "is", "r", "t")}
+        namespace = book.tag.removesuffix("workbook")
+        self._tags = {name: namespace + name for name in ("si", "row", "c", "v", "is", "r", "t")}
         first_tab = book.find("{*}sheets/{*}sheet")
         self._tab_name = links[next(value for name, value in first_tab.items() if name.endswith("}id"))]
         from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
         self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-        strings = self._parse(links["sharedStrings"]) if "sharedStrings" in links else ()
+        strings = self._elements(links["sharedStrings"], "si") if "sharedStrings" in links else ()
         self._strings = [self._string(item) for item in strings]
         self._date_styles = self._find_date_styles(links["styles"]) if "styles" in links else set()
 
     def rows(self) -> Iterator[tuple[int, dict[int, str]]]:
         """Each stored row's number, with the text of its non-empty cells by column number."""
-        row_tag, cell_tag, row_number = self._tags["row"], self._tags["c"], 0
-        column_number = cache(_column_number)
-        with self._archive.open(self._tab_name) as tab:
-            for _, element in ElementTree.iterparse(tab):
-                if element.tag != row_tag:
-                    continue
-                row_number = int(element.get("r", row_number + 1))
-                texts, column = {}, 0
-                for cell in element.findall(cell_tag):
-                    column = column_number(cell.get("r", "").rstrip(digits)) or column + 1
-                    if text := self._cell_text(cell):
-                        texts[column] = text
-                element.clear()
-                yield row_number, texts
+        cell_tag, row_number, column_number = self._tags["c"], 0, cache(_column_number)
+        for element in self._elements(self._tab_name, "row"):
+            row_number = int(element.get("r", row_number + 1))
+            texts, column = {}, 0
+            for cell in element.findall(cell_tag):
+                column = column_number(cell.get("r", "").rstrip(digits)) or column + 1
+                if text := self._cell_text(cell):
+                    texts[column] = text
+            yield row_number, texts
+
+    def _elements(self, part_name: str, kind: str) -> Iterator[Element]:
+        """The elements of one kind in a part that may be large. Each is emptied once the next is asked for."""
+        tag = self._tags[kind]
+        with self._archive.open(part_name) as part:
+            for _, element in ElementTree.iterparse(part):
+                if element.tag == tag:
+                    yield element
+                    element.clear()
 
     def _cell_text(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwise.runtime.files import SharedPath
 from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import PREFERRED_SETTINGS, default_settings
-from lotwise.sources.workbooks import land_workbooks
+from lotwise.sources.folders import land_files
 
 # Starts the job on an inbox folder, to run until it has caught up.
 StartJob = Callable[[str], StreamingQuery]
@@ -46,5 +46,5 @@ def replay_workbooks(archive: DataFrame, start_job: StartJob, deliveries: int =
     with Scratch(archive.sparkSession) as scratch, default_settings(archive.sparkSession):
         inbox = scratch.path("inbox")
         for number in range(deliveries):
-            land_workbooks(archive.filter(_delivery(["source_file"], deliveries) == number), inbox)
+            land_files(archive.filter(_delivery(["source_file"], deliveries) == number), inbox)
             start_job(inbox).awaitTermination()

@@ -1,16 +1,22 @@
 """Starting a stream over a folder of deliveries, and keeping a published table current from it."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
+from lotwise.operators.dedupe import keep_last
 from lotwise.runtime.files import SharedPath
 from lotwise.runtime.session import default_settings
-from lotwise.schemas import Table
+from lotwise.schemas import LONG, Table
 from lotwise.sources.snapshots import Snapshot
 
+_DELIVERY = "delivery"
+_DELIVERIES_PER_CLEAN_UP = 8
 # State with a row per job order outgrows the executors' heaps. RocksDB keeps it on disk and checkpoints only changes.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,19 +40,16 @@ class Pace(NamedTuple):
 CATCH_UP = Pace()
 
 
-def inbox_reader(spark: SparkSession, inbox: str, pace: Pace) -> DataStreamReader:
-    """A reader of the files that appear below `inbox`. Move files in only when they are complete.
+def read_deliveries(spark: SparkSession, inbox: str, table: Table, pace: Pace) -> DataFrame:
+    """The rows of the Parquet files that appear below `inbox`, as a stream. Move files in only when they are complete.
 
     Spark would skip files last changed over a week before the newest, but late files are often older than that.
     """
     SharedPath(spark, inbox).require("inbox")
-    reader = spark.readStream.options(path=inbox, recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", pace.files_per_delivery) if pace.files_per_delivery else reader
-
-
-def read_deliveries(spark: SparkSession, inbox: str, table: Table, pace: Pace) -> DataFrame:
-    """The rows of the Parquet files that appear below `inbox`, as a stream with the table's declared schema."""
-    return inbox_reader(spark, inbox, pace).load(format="parquet", schema=table.schema)
+    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    if pace.files_per_delivery:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_delivery)
+    return reader.parquet(inbox)
 
 
 def start_stream(rows: DataFrame, apply: Callable[[DataFrame], object], checkpoint: str, pace: Pace) -> StreamingQuery:
@@ -59,20 +62,31 @@ def start_stream(rows: DataFrame, apply: Callable[[DataFrame], object], checkpoi
     return writer.foreachBatch(lambda delivery, _: apply(delivery)).start()
 
 
+def current_rows(published: Snapshot, table: Table) -> DataFrame:
+    """A published table as it stands. Of one that a stream keeps, that is the latest row of each key."""
+    rows = published.read(published.table(table.name) if table.name in published.table_names() else table)
+    return keep_last(rows, table.key, [_DELIVERY]).drop(_DELIVERY) if _DELIVERY in rows.columns else rows
+
+
 def keep_current(
     results: DataFrame, table: Table, location: str, pace: Pace, large_state: bool = False
 ) -> StreamingQuery:
-    """After each delivery, upsert the rows of a streaming aggregate that it changed into `table` at `location`.
+    """After each delivery, add the rows of a streaming aggregate that it changed to `table` at `location`.
 
-    The rows are whole results, not increments, so the stored table isn't read, and writing a delivery twice does
-    no harm. `large_state` is for aggregates that grow with the data.
+    Read the table with `current_rows`. The rows are whole results, not increments, so the stored table isn't read,
+    and writing a delivery twice does no harm. Outdated rows are cleared out once they may be half of the table.
+    `large_state` is for aggregates that grow with the data.
     """
     spark = results.sparkSession
+    changes = replace(table, schema=StructType([*table.schema, StructField(_DELIVERY, LONG)]))
 
-    def upsert(changed: DataFrame) -> None:
+    def add(changed: DataFrame) -> None:
         draft = Snapshot.open(spark, location).begin()
-        draft.upsert(table, changed)
+        draft.append(changes, changed.withColumn(_DELIVERY, F.lit(draft.version).cast(LONG)))
+        sizes = [folder.rows for folder in draft.folders(changes)]
+        if len(sizes) >= _DELIVERIES_PER_CLEAN_UP and sum(sizes) >= 2 * max(sizes):
+            draft.replace(changes, keep_last(draft.read(changes), table.key, [_DELIVERY]))
         draft.commit()
 
     with default_settings(spark, _STATE_ON_DISK if large_state else {}):
-        return start_stream(results, upsert, f"{location}/_streams/{table.name}", pace)
+        return start_stream(results, add, f"{location}/_streams/{table.name}", pace)

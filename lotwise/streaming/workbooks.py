@@ -4,26 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.operators.cleaning import CleaningLists
+from lotwise.operators.rows import join_null_safe
 from lotwise.plans.load import load_delivery
 from lotwise.runtime.scratch import Scratch
+from lotwise.schemas import LOAD_LOG
+from lotwise.sources.folders import files_below, poll_folder
 from lotwise.sources.records import workbook_delivery
 from lotwise.sources.warehouse import open_warehouse
-from lotwise.sources.workbooks import workbook_files
-from lotwise.streaming.sink import CATCH_UP, Pace, inbox_reader, start_stream
+from lotwise.streaming.sink import CATCH_UP, Pace, start_stream
+
+_FILE_VERSION = ("source_file", "file_size", "modified_ns")
 
 
 def watch_workbooks(
     spark: SparkSession, inbox: str, location: str, lists: CleaningLists, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Load the workbooks that appear below `inbox` into the warehouse at `location`, one commit per delivery.
+    """Load the workbooks that appear or change below `inbox` into the warehouse at `location`.
 
-    Sheet order decides, not arrival: a late workbook with an earlier name never overwrites a later one's batches.
-    Refused workbooks are listed with their reason in the warehouse's load log. Restart after editing the `lists`.
+    A file is new unless the load log has a verdict on it at its present size and time of change. The log is published
+    together with the tables, so a stop at any moment neither loses nor repeats a file, and a refused workbook is
+    tried again as soon as a mended one takes its place. Sheet order decides, not arrival: a late workbook with an
+    earlier name never overwrites a later one's batches. Restart after editing the `lists`.
     """
     open_warehouse(spark, location)
 
-    def load(files: DataFrame) -> None:
+    def load_new_files(top_entries: DataFrame) -> None:
         with Scratch(spark) as scratch:
-            load_delivery(open_warehouse(spark, location), workbook_delivery(files, scratch), lists, keep_later=True)
+            files, warehouse = scratch.keep(files_below(top_entries)), open_warehouse(spark, location)
+            while True:
+                new = join_null_safe(files, warehouse.read(LOAD_LOG), _FILE_VERSION, "left_anti")
+                if pace.files_per_delivery:
+                    new = new.orderBy("source_file").limit(pace.files_per_delivery)
+                if (new := scratch.keep(new)).isEmpty():
+                    return
+                warehouse = load_delivery(warehouse, workbook_delivery(new, scratch), lists, keep_later=True).warehouse
+                if not pace.files_per_delivery:
+                    return
 
-    return start_stream(workbook_files(inbox_reader(spark, inbox, pace)), load, f"{location}/_streams/workbooks", pace)
+    return start_stream(poll_folder(spark, inbox), load_new_files, f"{location}/_streams/workbooks", pace)

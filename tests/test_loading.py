@@ -7,6 +7,7 @@ from itertools import batched
 import pytest
 
 from lotwise.operators import audit
+from lotwise.operators.dimensions import date_dimension
 from lotwise.operators.targets import standard_targets
 from lotwise.plans import maintenance, setup
 from lotwise.plans.backfill import IntegrityError, backfill
@@ -15,12 +16,13 @@ from lotwise.plans.recovery import changed_ids
 from lotwise.queries.trial import trial_warehouse
 from lotwise.reports.listings import describe_runs
 from lotwise.schemas import BATCH_SHEET, CALENDAR, FACT, JOB_ORDERS, LOAD_LOG, MACHINES, PRODUCTS, STAR_TABLES, TARGETS
+from lotwise.sources import snapshots
 from lotwise.sources.records import Delivery
 from lotwise.sources.tables import read_cleaning_lists, read_table
 from lotwise.sources.warehouse import open_warehouse, run_sql
 from lotwise.star import Star
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
-from tests.support.tables import batch, cleaning_lists, run, sheet, star_of, star_tables, write_folder
+from tests.support.tables import batch, cleaning_lists, frame, run, sheet, star_of, star_tables, write_folder
 
 SHEETS = (
     {"lot_number": None, "coating_machine": "press a"},
@@ -62,14 +64,23 @@ def loaded(spark, before):
 
 def test_a_load_counts_what_it_did_to_each_table(loaded):
     assert rows_of(loaded.table_counts()) == [
-        ("dim_product", 3, 2, 0, 1),
-        ("dim_machine", 3, 2, 0, 1),
-        ("dim_date", 2922, 2922, 0, 0),
-        ("dim_job_order", 3, 2, 1, 0),
-        ("fact_batch_production", 15, 11, 4, 0),
+        ("dim_product", 3, 2, 0, 1, 0),
+        ("dim_machine", 3, 2, 0, 0, 1),
+        ("dim_date", 2922, 2922, 0, 0, 0),
+        ("dim_job_order", 3, 2, 1, 0, 0),
+        ("fact_batch_production", 15, 11, 4, 0, 0),
     ]
 
 
+def test_the_same_batch_in_a_new_file_changes_its_lineage_but_no_value_and_no_calendar(spark, tmp_path):
+    first = load_delivery(new_warehouse(spark, tmp_path), Delivery(sheet(spark, {})), cleaning_lists(spark)).warehouse
+    again = load_delivery(first, Delivery(sheet(spark, {"source_file": "b.xlsx"})), cleaning_lists(spark))
+    counts = rows_of(again.table_counts(), "updated", "unchanged", "lineage_only")
+    assert counts[2:] == [(0, 2922, 0), (0, 0, 1), (0, 0, 5)]
+    assert rows_of(again.warehouse.read(FACT).filter("jo_id = 1"), "source_file") == [("b.xlsx",)] * 5
+    assert again.warehouse.folders(CALENDAR) == first.folders(CALENDAR)
+
+
 def test_a_refused_file_changes_nothing_and_is_logged(before, loaded):
     assert loaded.refused_files == 1
     assert_same_rows(
@@ -111,14 +122,15 @@ def test_loading_again_and_compacting_change_no_row(spark, loaded):
     assert_same_tables(compacted, loaded.warehouse, [*STAR_TABLES, LOAD_LOG])
 
 
-def test_loading_the_files_a_few_at_a_time_equals_loading_them_all_at_once(spark, awkward_folder):
+def test_loading_the_files_a_few_at_a_time_equals_loading_them_all_at_once(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 4)
     rows, lists = read_table(spark, awkward_folder, BATCH_SHEET), read_cleaning_lists(spark, awkward_folder)
     names = sorted(name for (name,) in rows_of(rows.select("source_file").distinct()))
     warehouse, folder_counts = trial_warehouse(spark, awkward_folder), []
     for files in batched(names, 8):
         warehouse = load_delivery(warehouse, Delivery(rows.filter(rows.source_file.isin(*files))), lists).warehouse
         folder_counts.append(len(warehouse.folders(FACT)))
-    assert folder_counts != sorted(folder_counts), "the fact should have been compacted on the way"
+    assert len(folder_counts) > 3 and max(folder_counts) <= 4, "the fact should have been compacted on the way"
 
     star = Star(warehouse.read)
     assert_matches_sql(describe_runs(star, star.fact, star.job_orders), connect(awkward_folder), "load_star_schema")
@@ -156,6 +168,14 @@ def test_only_a_row_quarantined_as_typed_stays_out_of_the_means_and_replaces_no_
     assert_same_rows(pressed, [(Decimal("0.98"), "RECORDED"), (Decimal("1.2405"), "IMPUTED")])
 
 
+def test_a_backfill_sets_aside_names_that_cleaning_makes_too_long(spark, tmp_path):
+    too_long = [{"jo_number": "JO-2", "compression_machine": "ß" * 200}, {"jo_number": "JO-3", "generic_name": "B"}]
+    result = backfill(Delivery(sheet(spark, {}, *too_long)), str(tmp_path), cleaning_lists(spark, {"B": "B" * 256}))
+    set_aside = result.quarantine.select("jo_number", "reason")
+    assert_same_rows(set_aside, [("JO-2", "compression_machine: length"), ("JO-3", "generic_name: length")])
+    assert rows_of(result.warehouse.read(JOB_ORDERS), "jo_number") == [("JO-1",)]
+
+
 def test_a_backfill_with_broken_references_is_not_published(spark, tmp_path):
     warehouse = new_warehouse(spark, tmp_path, dim_job_order=[])
     with pytest.raises(IntegrityError, match="in dim_job_order"):
@@ -184,7 +204,7 @@ def test_the_calendar_gains_only_its_missing_days(spark, tmp_path):
     draft = maintenance.extend_calendar(new_warehouse(spark, tmp_path)).warehouse.begin()
     draft.replace(CALENDAR, draft.read(CALENDAR).filter("year <> 2025"))
     change = maintenance.extend_calendar(draft.commit())
-    assert change.counts == {"inserted": 365, "updated": 0, "unchanged": 2557}
+    assert change.counts == {"inserted": 365, "updated": 0, "unchanged": 2557, "lineage_only": 0}
     assert rows_of(change.warehouse.read(CALENDAR).filter("date_id = 20251229")) == [
         (20251229, date(2025, 12, 29), 2025, 4, 12, "December", 1, 1, "Monday", False)
     ]
@@ -232,3 +252,27 @@ def test_the_audits_find_each_planted_fault(spark):
         "fact_batch_production(yield_pct): range": 1,
         "fact_batch_production(stage): enum": 2,
     }
+
+
+def test_the_audit_covers_the_calendar_every_id_and_the_length_of_file_names(spark):
+    tables = star_tables([batch(dry_blending=run(machine="DRUM"))])
+    days = tables[CALENDAR.name] = date_dimension(spark).limit(4).toArrow().to_pylist()
+    days[0] |= {"month": 13, "quarter": 9, "day_of_week": 0, "month_name": "x" * 11, "day_name": "x" * 11}
+    days[1] |= {"full_date": days[2]["full_date"], "month": 12, "quarter": 4, "day_of_week": 7, "day_name": "x" * 10}
+    days[3] = {}
+    tables[FACT.name][0] |= {"fact_id": None, "source_file": "x" * 256}
+    tables[FACT.name][1] |= {"source_file": "x" * 255}
+    tables[TARGETS.name] = standard_targets(spark, date(2025, 7, 1)).limit(1).toArrow().to_pylist()
+    for table in (PRODUCTS, MACHINES, JOB_ORDERS):
+        tables[table.name].append(tables[table.name][0] | {table.id_column: None, table.key[0]: "WITHOUT ID"})
+
+    failures = audit.audit_constraints(Star(lambda table: frame(spark, table, tables[table.name])))
+    expected = [
+        *(f"dim_date({column}): missing" for column in CALENDAR.schema.names),
+        *(f"dim_date({column}): range" for column in ("quarter", "month", "day_of_week")),
+        *(f"dim_date({column}): length" for column in ("month_name", "day_name")),
+        "dim_date(full_date): unique",
+        "fact_batch_production(source_file): length",
+        *(f"{table.name}({table.id_column}): missing" for table in STAR_TABLES if table.id_column),
+    ]
+    assert dict(rows_of(failures.filter("failures > 0"))) == dict.fromkeys(expected, 1)

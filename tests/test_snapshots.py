@@ -1,11 +1,16 @@
 """Merging rows, and publishing tables together."""
 
+import shutil
+from dataclasses import replace
+
 import pytest
 from pyspark import TaskContext
 
 from lotwise.operators.merge import merge_offered, merge_table, unused_id
 from lotwise.schemas import LONG, TEXT, Table, schema_of
-from lotwise.sources.snapshots import MAX_FOLDERS, ConcurrentWriteError, Snapshot
+from lotwise.sources import snapshots
+from lotwise.sources.snapshots import ConcurrentWriteError, Snapshot
+from lotwise.sources.tables import write_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame
 
@@ -69,21 +74,40 @@ def test_of_two_concurrent_jobs_only_the_first_publishes(spark, tmp_path):
     assert rows_of(Snapshot.open(spark, str(tmp_path)).read(LOTS), "name") == [("one",)]
 
 
-def test_many_small_upserts_stay_readable_without_rewriting_the_large_folder(spark, tmp_path):
+def test_many_small_upserts_stay_readable_without_rewriting_the_large_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 4)
     expected = {number: (number, f"lot {number}", None) for number in range(200)}
     draft = Snapshot.open(spark, str(tmp_path)).begin()
     draft.append(LOTS, lots(spark, *expected.values()))
     (large,) = draft.commit().folders(LOTS)
-    for step in range(MAX_FOLDERS + 4):
-        changed = {number: (number, f"lot {number}", f"step {step}") for number in (step % 3, 200 + step // 2)}
+    for step in range(12):
+        changed = {number: (number, f"lot {number}", f"step {step}") for number in (200 + step % 3, 300 + step)}
         expected |= changed
         draft = Snapshot.open(spark, str(tmp_path)).begin()
         draft.upsert(LOTS, lots(spark, *changed.values()))
-        assert len(draft.commit().folders(LOTS)) <= MAX_FOLDERS
+        assert len(draft.commit().folders(LOTS)) <= 4
     newest = Snapshot.open(spark, str(tmp_path))
-    assert newest.version == MAX_FOLDERS + 5 and newest.folders(LOTS)[0] == large
+    assert newest.version == 13 and newest.folders(LOTS)[0] == large
     assert_same_rows(newest.read(LOTS), expected.values())
-    draft = newest.begin()
-    draft.compact(LOTS, kept=1)
-    assert [(folder.rows, folder.replaces) for folder in draft.folders(LOTS)] == [(200, False), (6, False), (3, True)]
-    assert_same_rows(draft.read(LOTS), expected.values())
+
+
+@pytest.mark.parametrize("taken_over", [False, True])
+def test_an_upsert_rewrites_only_the_files_with_a_changed_row_wherever_the_tables_lie(spark, tmp_path, taken_over):
+    table, root = replace(LOTS, partition_by=("note",)), tmp_path / "odd = 100% é"
+    expected = {number: (number, f"lot {number}", f"shelf {number // 10}") for number in range(40)}
+    draft = Snapshot.open(spark, str(root)).begin()
+    if taken_over:
+        write_table(lots(spark, *expected.values()).coalesce(1), str(tmp_path / "old lots"), ["note"])
+        draft.take_over(table, str(tmp_path / "old lots"))
+    else:
+        draft.append(table, lots(spark, *expected.values()).coalesce(1))
+    first = draft.commit()
+    for number in (3, 17):
+        expected[number] = (number, "moved", "shelf 9")
+        draft = Snapshot.open(spark, str(root)).begin()
+        draft.upsert(table, lots(spark, expected[number]))
+        newest = draft.commit()
+
+    assert len(set(first.read(table).inputFiles()) & set(newest.read(table).inputFiles())) == 2
+    copy = Snapshot.open(spark, str(shutil.copytree(root, tmp_path / "copy")))
+    assert_same_rows(copy.read(table), expected.values())

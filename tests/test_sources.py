@@ -10,8 +10,8 @@ from lotwise.plans.ingest import ingest_workbooks
 from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import BATCH_WORKBOOKS
 from lotwise.sources.exports import read_exports, write_exports
+from lotwise.sources.folders import land_files
 from lotwise.sources.records import read_delivery
-from lotwise.sources.workbooks import land_workbooks, read_workbook_files
 from lotwise.sources.xlsx import Workbook
 from tests.support import workbooks
 from tests.support.compare import assert_same_rows, rows_of
@@ -64,7 +64,7 @@ def test_headers_map_in_any_order_and_damage_stops_nothing(spark, tmp_path):
     records = [(2, "JO-1", "L1", None), (7, "JO-2", None, None)]
     assert_same_rows(
         ingested.rows.select("source_file", "source_row", "jo_number", "lot_number", "batch_size"),
-        [(name, *record) for name in ("a.xlsx", "copy of a.xlsx") for record in records],
+        [(name, *record) for name in ("a.xlsx", "week 2/copy of a.xlsx") for record in records],
     )
     assert rows_of(ingested.unreadable) == [("short.xlsx", "unreadable workbook: BadZipFile: File is not a zip file")]
     read_back = read_delivery(spark, str(tmp_path / "raw"), "parquet", Scratch(spark))
@@ -73,12 +73,25 @@ def test_headers_map_in_any_order_and_damage_stops_nothing(spark, tmp_path):
 
 def test_any_file_name_survives_landing_and_stays_inside_the_folder(spark, tmp_path):
     names = ["plain.xlsx", "~$lock.xlsx", "../up.xlsx", "_x", ".x", "%%x", "a%20b+c #1?.xlsx", "a=b", "é😀", "x:[y]{z}*"]
-    files = [(name, name.encode()) for name in names]
-    archive = frame(spark, BATCH_WORKBOOKS, ({"source_file": name, "file_bytes": content} for name, content in files))
-    inbox = tmp_path / "in box"
-    assert land_workbooks(archive, str(inbox)) == len(names)
-    assert list(tmp_path.iterdir()) == [inbox]
-    assert_same_rows(read_workbook_files(spark, str(inbox)), files)
+    names += ["", "..", ".lotwise-landing", "packed.gz", "line\n", "Я" * 200, "x" * 300]
+    files = ({"source_file": name, "file_bytes": workbook({1: ["JO Number"], 2: [f"JO {name}"]})} for name in names)
+    inbox = tmp_path / "plant" / "in box"
+    assert land_files(frame(spark, BATCH_WORKBOOKS, files), str(inbox)) == len(names)
+    assert list(inbox.parent.iterdir()) == [inbox]
+    ingested = ingest_workbooks(spark, str(inbox), str(tmp_path / "raw"))
+    assert_same_rows(ingested.rows.select("source_file", "jo_number"), [(name, f"JO {name}") for name in names])
+    assert ingested.unreadable.isEmpty()
+
+
+def test_a_long_workbook_gives_all_its_rows_or_none(spark, tmp_path):
+    rows = {1: ["JO Number"]} | {number: [f"JO-{number}"] for number in range(2, 12_002)}
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "long.xlsx").write_bytes(workbook(rows))
+    # Deliberately damaged for the test: the last cell refers to a text that the file lacks.
+    (tmp_path / "inbox" / "torn.xlsx").write_bytes(workbook(rows | {12_002: [Cell('t="s"', "<v>99999</v>")]}))
+    ingested = ingest_workbooks(spark, str(tmp_path / "inbox"), str(tmp_path / "raw"))
+    assert rows_of(ingested.rows.groupBy("source_file").count()) == [("long.xlsx", 12_000)]
+    assert rows_of(ingested.unreadable, "source_file") == [("torn.xlsx",)]
 
 
 def test_no_cell_changes_on_its_way_through_csv(spark, tmp_path):
