@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwise import plant
 from lotwise.functions.cells import upper_case
+from lotwise.functions.dates import day_of, quarter_of
 from lotwise.operators.measures import planned_batches
 from lotwise.reports.demand import pareto, planned_units
 from lotwise.star import Star
@@ -27,18 +28,27 @@ _INGREDIENT_SEPARATOR = r"[+&;]|\b(?:AND|WITH)\b"
 _WORD_SEPARATOR = r"[^\p{L}\p{N}]+"
 
 
-def formulation_of(generic_name: Column) -> Column:
-    """One text for all wordings of a formulation: its ingredients in order, each with its words in order."""
+def ingredients_of(generic_name: Column) -> Column:
+    """The ingredients that a generic lists, in upper case and with their salts: 'Zinc (as oxide)' is 'ZINC OXIDE'."""
 
     def ingredient(text: Column) -> Column:
-        words = F.array_except(F.split(text, _WORD_SEPARATOR), F.lit(["", *DESCRIPTIVE_WORDS]))
-        return F.array_join(F.array_sort(words), " ")
+        words = F.filter(F.split(text, _WORD_SEPARATOR), lambda word: ~word.isin("", *DESCRIPTIVE_WORDS))
+        return F.array_join(words, " ")
 
     spelt_out = upper_case(generic_name)
     for short, full in ABBREVIATIONS.items():
         spelt_out = F.regexp_replace(spelt_out, rf"\b{short}\b", full)
-    ingredients = F.array_remove(F.transform(F.split(spelt_out, _INGREDIENT_SEPARATOR), ingredient), "")
-    return F.coalesce(F.nullif(F.array_join(F.array_sort(ingredients), " + "), F.lit("")), generic_name)
+    return F.array_remove(F.transform(F.split(spelt_out, _INGREDIENT_SEPARATOR), ingredient), "")
+
+
+def _in_word_order(ingredient: Column) -> Column:
+    return F.array_join(F.array_sort(F.split(ingredient, " ")), " ")
+
+
+def formulation_of(generic_name: Column) -> Column:
+    """One text for all wordings of a formulation: its ingredients in order, each with its words in order."""
+    ingredients = F.array_sort(F.transform(ingredients_of(generic_name), _in_word_order))
+    return F.coalesce(F.nullif(F.array_join(ingredients, " + "), F.lit("")), generic_name)
 
 
 def _main_wording(units: str) -> Column:
@@ -94,3 +104,40 @@ def formulation_pareto(star: Star, year: int = plant.REPORT_YEAR, n: int = 20) -
         )
     )
     return pareto(formulations.drop("formulation"), n).orderBy("rank")
+
+
+def _product_ingredients(products: DataFrame) -> DataFrame:
+    """Each product's distinct `ingredients`. Of wordings that differ only in word order, the first stands for all."""
+    listed = products.select("product_id", F.explode(ingredients_of(F.col("generic_name"))).alias("wording"))
+    spelt = listed.withColumn("name", F.min("wording").over(Window.partitionBy(_in_word_order(F.col("wording")))))
+    return spelt.groupBy("product_id").agg(F.collect_set("name").alias("ingredients"))
+
+
+def ingredient_demand(star: Star) -> DataFrame:
+    """The planned units that depend on each active ingredient, by quarter of blending, for purchasing and safety stock.
+
+    A batch counts in full under each of its ingredients, so a quarter's `exposure_pct` can add up to more than 100.
+    Batches are summed by product before the products are split into ingredients.
+    """
+    period = F.year(day_of("date_id")).alias("year"), quarter_of("date_id").alias("number")
+    volumes = (
+        planned_batches(star.fact, star.job_orders)
+        .groupBy("product_id", *period)
+        .agg(F.count("*").alias("batches"), F.sum("batch_size").alias("units"))
+        .withColumn("quarter", F.format_string("%d-Q%d", "year", "number"))
+        .withColumn("of_quarter", F.sum("units").over(Window.partitionBy("quarter")))
+    )
+    is_combination, units = F.size("ingredients") > 1, F.col("units")
+    return (
+        volumes.join(_product_ingredients(star.products), "product_id")
+        .withColumn("ingredient", F.explode("ingredients"))
+        .groupBy("ingredient", "quarter")
+        .agg(
+            F.sum("batches").alias("batch_count"),
+            F.count("*").alias("product_count"),
+            F.sum(F.when(is_combination, 0).otherwise(units)).alias("single_units"),
+            F.sum(F.when(is_combination, units).otherwise(0)).alias("combination_units"),
+            F.try_divide(F.sum(units) * 100.0, F.max("of_quarter")).alias("exposure_pct"),
+        )
+        .orderBy("quarter", F.desc("exposure_pct"), "ingredient")
+    )

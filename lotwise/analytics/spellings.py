@@ -36,15 +36,13 @@ def _links(forms: DataFrame) -> DataFrame:
     return patterns.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("pattern")).alias("b"))
 
 
-def cluster_generic_spellings(sheet: DataFrame) -> DataFrame:
-    """Every generic as typed, with its rows, the size of its cluster and the cluster's most used spelling.
+def _typed_names(sheet: DataFrame) -> DataFrame:
+    return sheet.dropna(subset="generic_name").groupBy("generic_name").agg(F.count("*").alias("row_count"))
 
-    Names are linked if their plain forms are equal or one edit apart, and a cluster is all that chains of links
-    connect. A name without letters or digits stands alone.
-    """
-    scratch = Scratch(sheet.sparkSession)
+
+def _with_clusters(counted: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the `plain` form and a `cluster` to distinct values of `generic_name` with their `row_count`."""
     name, plain = F.col("generic_name"), F.col("plain")
-    counted = sheet.filter(name.isNotNull()).groupBy(name).agg(F.count("*").alias("row_count"))
     form = _digest(F.when(plain != "", plain).otherwise(F.concat(F.lit("?"), name)))
     names = scratch.keep(counted.withColumn("plain", plain_form(name)).withColumn("form", form))
 
@@ -53,7 +51,16 @@ def cluster_generic_spellings(sheet: DataFrame) -> DataFrame:
     forms = names.filter(plain != "").groupBy("plain", "form").agg(node)
     components = connected_components(_links(forms), scratch)
     clusters = components.select("node.form", F.col("component.form").alias("cluster"))
-    members = names.join(clusters, "form", "left").withColumn("cluster", F.coalesce("cluster", "form"))
+    return names.join(clusters, "form", "left").withColumn("cluster", F.coalesce("cluster", "form"))
+
+
+def cluster_generic_spellings(sheet: DataFrame) -> DataFrame:
+    """Every generic as typed, with its rows, the size of its cluster and the cluster's most used spelling.
+
+    Names are linked if their plain forms are equal or one edit apart, and a cluster is all that chains of links
+    connect. A name without letters or digits stands alone.
+    """
+    name, members = F.col("generic_name"), _with_clusters(_typed_names(sheet), Scratch(sheet.sparkSession))
     suggestions = members.groupBy("cluster").agg(
         F.min_by(name, F.struct(-F.col("row_count"), name)).alias("suggested_name"), F.count("*").alias("cluster_size")
     )
@@ -61,17 +68,28 @@ def cluster_generic_spellings(sheet: DataFrame) -> DataFrame:
     return advised.select(name, "row_count", "suggested_name", "cluster_size")
 
 
-def suggest_corrections(clusters: DataFrame, corrections: DataFrame, products: DataFrame) -> DataFrame:
-    """New entries for the correction list, from the output of `cluster_generic_spellings`.
+def suggest_corrections(sheet: DataFrame, corrections: DataFrame, products: DataFrame) -> DataFrame:
+    """New entries for the correction list: each unknown spelling with the stored generic that is nearest to it.
 
-    A spelling that neither the warehouse nor the list knows would start a new generic at the next load. If its
-    cluster has spellings that the warehouse does know, the most used of them is proposed as `corrected_name`.
+    A spelling that neither the warehouse nor the list knows would start a new generic at the next load. Its
+    `candidates` are the stored generics that chains of single edits lead to. One chain can hold different drugs, so the
+    `distance` between plain forms decides, and only then use on the sheets. `is_tied` warns that a generic with
+    another plain form is just as near. The stored generics do not grow with the data, and bound the comparisons.
     """
-    name = F.col("generic_name")
-    known = clusters.join(products, "generic_name", "left_semi")
-    best_known = known.groupBy("suggested_name").agg(
-        F.min_by(name, F.struct(-F.col("row_count"), name)).alias("corrected_name"), F.count("*").alias("candidates")
+    stored = products.select("generic_name", F.lit(True).alias("is_stored")).distinct()
+    names = _typed_names(sheet).join(stored, "generic_name", "full").fillna({"row_count": 0, "is_stored": False})
+    members = _with_clusters(names, Scratch(sheet.sparkSession))
+    known = members.filter("is_stored").selectExpr(
+        "cluster", "generic_name AS corrected_name", "plain AS known_plain", "-row_count AS rarity"
+    )
+    unknown = members.filter("NOT is_stored").withColumnRenamed("generic_name", "raw_name")
+    pairs = unknown.join(corrections, "raw_name", "left_anti").join(known, "cluster")
+    measured = pairs.withColumn("distance", F.levenshtein("plain", "known_plain"))
+    first_form = F.min(F.struct("distance", "known_plain"))["known_plain"]
+    last_form = F.max(F.struct(-F.col("distance"), "known_plain"))["known_plain"]
+    proposals = measured.groupBy("raw_name", "row_count").agg(
+        F.min(F.struct("distance", "rarity", "corrected_name")).alias("best"),
+        F.count("*").alias("candidates"),
+        (first_form != last_form).alias("is_tied"),
     )
-    unknown = clusters.join(products, "generic_name", "left_anti").withColumnRenamed("generic_name", "raw_name")
-    proposals = unknown.join(corrections, "raw_name", "left_anti").join(best_known, "suggested_name")
-    return proposals.select("raw_name", "corrected_name", "row_count", "candidates")
+    return proposals.select("raw_name", "best.corrected_name", "row_count", "candidates", "best.distance", "is_tied")

@@ -12,22 +12,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise import plant, queries
-from lotwise.operators import audit
+from lotwise.operators import audit, audit_trail
+from lotwise.operators.cleaning import CleaningLists
 from lotwise.operators.targets import standard_targets
 from lotwise.plans import ingest, maintenance, setup
 from lotwise.plans.backfill import IntegrityError, backfill
 from lotwise.plans.load import load_batches
-from lotwise.plans.publish import MODULES, publish_reports
+from lotwise.plans.publish import MODULES, publish_findings, publish_reports
+from lotwise.plans.restate import publish_restatement
 from lotwise.plans.validate import validate_delivery
 from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import build_session
 from lotwise.schemas import TARGETS, TEXT, schema_of
 from lotwise.sources.records import SOURCE_FORMATS, Delivery, read_delivery
-from lotwise.sources.snapshots import ConcurrentWriteError, Snapshot, read_published
+from lotwise.sources.snapshots import ConcurrentWriteError, Snapshot
 from lotwise.sources.tables import read_cleaning_lists, small_table
 from lotwise.sources.warehouse import open_star, open_warehouse, run_sql
 from lotwise.streaming import runs, sheets
-from lotwise.streaming.sink import Pace
+from lotwise.streaming.sink import Pace, current_rows
 from lotwise.streaming.workbooks import watch_workbooks
 
 # Exit codes: the job could not run, or it ran and found files or rows that somebody must look at.
@@ -58,6 +60,10 @@ def _delivery(spark: SparkSession, options: Namespace) -> Delivery:
     return read_delivery(spark, options.source, options.format, Scratch(spark))
 
 
+def _lists(spark: SparkSession, options: Namespace) -> CleaningLists:
+    return read_cleaning_lists(spark, options.lists, options.date_formats)
+
+
 def _create(spark: SparkSession, options: Namespace) -> None:
     """Create a warehouse with its calendar and the standard yield targets. Stored rows are never overwritten."""
     warehouse = setup.create_warehouse(spark, options.warehouse, options.take_over)
@@ -73,14 +79,19 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _validate(spark: SparkSession, options: Namespace) -> int:
     """List the files that a load would refuse, or with --findings the failing and repeated records."""
-    report = validate_delivery(_delivery(spark, options), read_cleaning_lists(spark, options.lists))
+    report = validate_delivery(_delivery(spark, options), _lists(spark, options))
     _present(report.findings if options.findings else report.files.filter("NOT passed"), options)
     return NEEDS_ATTENTION if report.refused_files else 0
 
 
+def _trail(spark: SparkSession, options: Namespace) -> None:
+    """List every cell that cleaning would overwrite, fill or fail to read."""
+    _present(audit_trail.changed_cells(_delivery(spark, options).rows, _lists(spark, options)), options)
+
+
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Clean, validate and upsert batch records. A file with a failing record is refused; the others are loaded."""
-    lists = read_cleaning_lists(spark, options.lists)
+    lists = _lists(spark, options)
     result = load_batches(spark, options.source, options.warehouse, lists, options.format)
     _present(result.table_counts(), options)
     return NEEDS_ATTENTION if result.refused_files else 0
@@ -88,15 +99,20 @@ def _load(spark: SparkSession, options: Namespace) -> int:
 
 def _backfill(spark: SparkSession, options: Namespace) -> int:
     """Load the whole history as one input, and list the rows that were quarantined."""
-    result = backfill(_delivery(spark, options), options.warehouse, read_cleaning_lists(spark, options.lists))
+    result = backfill(_delivery(spark, options), options.warehouse, _lists(spark, options))
     _present(result.quarantine, options)
     return 0 if result.quarantine.isEmpty() else NEEDS_ATTENTION
 
 
-def _correct(spark: SparkSession, options: Namespace) -> None:
-    """Apply late corrections to stored batches, and list the fact rows that changed."""
-    warehouse = open_warehouse(spark, options.warehouse)
-    _present(maintenance.correct_fact(warehouse, _delivery(spark, options).rows).rows, options)
+def _correct(spark: SparkSession, options: Namespace) -> int:
+    """Apply late corrections to stored batches. Lists the fact rows that changed, and the files and rows skipped."""
+    warehouse, delivery = open_warehouse(spark, options.warehouse), _delivery(spark, options)
+    _present(maintenance.correct_fact(warehouse, delivery.rows, options.date_formats).rows, options)
+    skipped = Scratch(spark).keep(maintenance.skipped_corrections(warehouse, delivery, options.date_formats))
+    if skipped.isEmpty():
+        return 0
+    _present(skipped, Namespace(output=options.skipped, rows=options.rows))
+    return NEEDS_ATTENTION
 
 
 def _add_target(spark: SparkSession, options: Namespace) -> None:
@@ -127,7 +143,23 @@ def _audit(spark: SparkSession, options: Namespace) -> int:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Write the report tables of the analysis modules from one state of the warehouse."""
-    _present(publish_reports(spark, options.warehouse, options.destination, options.year, options.modules), options)
+    short_names = dict(options.short_names) if options.captions or options.short_names else None
+    place = options.warehouse, options.destination
+    _present(publish_reports(spark, *place, options.year, options.modules, short_names), options)
+
+
+def _findings(spark: SparkSession, options: Namespace) -> None:
+    """Write the stages, products and machines that cross the plant's limits as the table management_findings."""
+    _present(publish_findings(spark, options.warehouse, options.destination, dict(options.short_names)), options)
+
+
+def _restate(spark: SparkSession, options: Namespace) -> int:
+    """Write each month's figures in an earlier and in the newest version of the warehouse, and audit the newest."""
+    after = open_warehouse(spark, options.warehouse)
+    before = Snapshot.open(spark, options.warehouse, after.version - 1 if options.since is None else options.since)
+    published = publish_restatement(before, after, options.destination)
+    _present(published.restated_months, options)
+    return 0 if published.broken_constraints.isEmpty() else NEEDS_ATTENTION
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -137,7 +169,8 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Show a published table, such as a warehouse's load_log or a report."""
-    _present(read_published(spark, options.location, options.table, options.version), options)
+    published = Snapshot.open(spark, options.location, options.version)
+    _present(current_rows(published, published.table(options.table)), options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -147,7 +180,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Load workbooks into the warehouse as they arrive."""
-    lists, pace = read_cleaning_lists(spark, options.lists), Pace(options.every, options.files_per_delivery)
+    lists, pace = _lists(spark, options), Pace(options.every, options.files_per_delivery)
     watch_workbooks(spark, options.inbox, options.warehouse, lists, pace).awaitTermination()
 
 
@@ -165,7 +198,7 @@ def _track(spark: SparkSession, options: Namespace) -> None:
     else:
         table, stream = runs.SLA_STANDINGS, runs.track_sla_breaches(open_star(spark, options.warehouse), *place)
     stream.awaitTermination()
-    rows = Snapshot.open(spark, options.destination).read(table)
+    rows = current_rows(Snapshot.open(spark, options.destination), table)
     _present(runs.sla_breaches(rows, options.reporting_day) if table is runs.SLA_STANDINGS else rows, options)
 
 
@@ -188,6 +221,11 @@ def _parser() -> ArgumentParser:
 
     warehouse = _option_group(("warehouse", {"help": "location of the warehouse"}))
     lists = _option_group(("--lists", {"help": "folder with the generic_corrections and coating_exemptions tables"}))
+    repeatable = {"action": "append", "default": []}
+    date_format = {"dest": "date_formats", "metavar": "PATTERN", "help": "a further way to write dates, as d-MMM-yyyy"}
+    dates = _option_group(("--date-format", repeatable | date_format))
+    short_name = {"dest": "short_names", "nargs": 2, "metavar": ("GENERIC", "SHORT"), "help": "a generic's caption"}
+    names = _option_group(("--short-name", repeatable | short_name))
     source = _option_group(
         ("source", {"help": "folder of batch records"}), ("--format", {"choices": SOURCE_FORMATS, "default": "xlsx"})
     )
@@ -208,10 +246,12 @@ def _parser() -> ArgumentParser:
     raw.add_argument("source", help="folder of batch records")
     raw.add_argument("destination", help="new folder for the raw table")
     raw.add_argument("--format", choices=("xlsx", "csv"), default="xlsx")
-    command("validate", _validate, source, lists, result).add_argument("--findings", action="store_true")
-    command("load", _load, source, warehouse, lists, result)
-    command("backfill", _backfill, source, warehouse, lists, result)
-    command("correct", _correct, source, warehouse, result)
+    command("validate", _validate, source, lists, dates, result).add_argument("--findings", action="store_true")
+    command("trail", _trail, source, lists, dates, result)
+    command("load", _load, source, warehouse, lists, dates, result)
+    command("backfill", _backfill, source, warehouse, lists, dates, result)
+    correct = command("correct", _correct, source, warehouse, dates, result)
+    correct.add_argument("--skipped", metavar="FOLDER", help="write all that was skipped to this new Parquet folder")
     target = command("add-target", _add_target, warehouse)
     target.add_argument("stage", choices=plant.STAGES)
     target.add_argument("dosage_form", choices=plant.DOSAGE_FORMS)
@@ -221,10 +261,15 @@ def _parser() -> ArgumentParser:
     command("retire", _retire, warehouse, result).add_argument("machines", nargs="+")
     command("compact", _compact, warehouse)
     command("audit", _audit, warehouse, result)
-    publish = command("publish", _publish, warehouse, result)
+    publish = command("publish", _publish, warehouse, names, result)
     publish.add_argument("destination", help="location of the published reports")
     publish.add_argument("--year", type=int, default=plant.REPORT_YEAR)
     publish.add_argument("--modules", type=int, nargs="+", choices=MODULES, default=tuple(MODULES))
+    publish.add_argument("--captions", action="store_true", help="add stage_label and generic_name_short for charts")
+    command("findings", _findings, warehouse, names, result).add_argument("destination", help="where to publish them")
+    restate = command("restate", _restate, warehouse, result)
+    restate.add_argument("destination", help="where to publish restated_months and broken_constraints")
+    restate.add_argument("--since", metavar="VERSION", type=int, help="by default, the version before the newest")
     command("sql", _sql, warehouse, result).add_argument("question")
     show = command("show", _show, result)
     show.add_argument("location", help="a warehouse, or the destination of publish or track")
@@ -233,7 +278,7 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, result)
     query.add_argument("name", metavar="NAME", choices=sorted(named_queries()), help="one of: %(choices)s")
     query.add_argument("location", help="a warehouse, or a folder of <table>.parquet tables")
-    command("watch", _watch, inbox, warehouse, lists)
+    command("watch", _watch, inbox, warehouse, lists, dates)
     track = command("track", _track, inbox, result)
     track.add_argument("destination", help="location of the table")
     track.add_argument("table", choices=("latest-job-orders", "sheet-quality", "yield-alerts", "sla-breaches"))

@@ -13,7 +13,7 @@ from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import run_together
 
 _FINEST_GROUP = ("product_name", "batch_size")
-_HAS_GAP = " OR ".join(f"{stage}_source = '{plant.IMPUTED}'" for stage in FINISHING_STAGES)
+HAS_GAP = " OR ".join(f"{stage}_source = '{plant.IMPUTED}'" for stage in FINISHING_STAGES)
 # All that a row must keep for its gaps to be filled later.
 IMPUTATION_COLUMNS = (
     *_FINEST_GROUP,
@@ -42,7 +42,7 @@ def _addends() -> dict[str, str]:
     A yield is split into whole millionths and whole billionths of a millionth. Whole numbers add up to the same
     total in any order, so loading a file again fills in the very same yields.
     """
-    addends = {"gaps": f"int({_HAS_GAP})"}
+    addends = {"gaps": f"int({HAS_GAP})"}
     for stage in FINISHING_STAGES:
         millionths = f"{stage}_yield * 1e6"
         addends[f"{stage}_coarse"] = f"rint({millionths})"
@@ -100,5 +100,5 @@ def keep_imputed(derived: DataFrame, means: DataFrame, scratch: Scratch, within:
     by side and kept, and only the few rows that have a gap take the join.
     """
     kept, kept_means = run_together(derived.sparkSession, (partial(scratch.keep, rows) for rows in (derived, means)))
-    filled = scratch.keep(impute_yields(kept.filter(_HAS_GAP), kept_means, within))
-    return kept.filter(f"NOT ({_HAS_GAP})").unionByName(filled)
+    filled = scratch.keep(impute_yields(kept.filter(HAS_GAP), kept_means, within))
+    return kept.filter(f"NOT ({HAS_GAP})").unionByName(filled)

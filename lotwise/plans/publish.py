@@ -1,6 +1,6 @@
 """Running the seven analysis modules over one warehouse state, and publishing their tables together."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from itertools import chain
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise import plant
 from lotwise.reports import demand, lead_time, loss, machines, products, volume, yields
+from lotwise.reports.captions import with_captions
+from lotwise.reports.findings import management_findings
 from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import run_together
 from lotwise.schemas import INT, LONG, TEXT, Table, schema_of
@@ -49,16 +51,18 @@ def publish_reports(
     destination: str,
     year: int = plant.REPORT_YEAR,
     modules: Iterable[int] = tuple(MODULES),
+    short_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write one table per report of the given modules, replacing earlier editions; returns their row counts.
 
     The modules run side by side, and the reports of one share its per-batch measure. Read a table back with
-    `read_published`.
+    `read_published`. Given `short_names` of generics, even none, the tables get their captions for charts.
     """
     stored, draft = open_star(spark, location), Snapshot.open(spark, destination).begin()
 
     def publish(report: Callable[..., DataFrame], star: Star) -> int:
         rows = report(star, year=year) if report in _YEARLY else report(star)
+        rows = rows if short_names is None else with_captions(rows, short_names)
         table = Table(report.__name__, rows.schema)
         draft.replace(table, rows)
         return sum(folder.rows for folder in draft.folders(table))
@@ -72,3 +76,14 @@ def publish_reports(
     listing = draft.upsert(CONTENTS, small_table(spark, chain.from_iterable(published), CONTENTS.schema))
     draft.commit()
     return listing
+
+
+def publish_findings(
+    spark: SparkSession, location: str, destination: str, short_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Write the `management_findings` of one warehouse state under that name, replacing any earlier edition."""
+    found = management_findings(open_star(spark, location), short_names).repartition(1)
+    draft = Snapshot.open(spark, destination).begin()
+    written = draft.replace(Table(management_findings.__name__, found.schema, sort_by=("report", "subject")), found)
+    draft.commit()
+    return written

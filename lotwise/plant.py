@@ -15,6 +15,12 @@ STAGES = (WET_GRANULATION, DRY_BLENDING, COMPRESSION, COATING, ENCAPSULATION)
 YIELD_STAGES = (DRY_BLENDING, COMPRESSION, COATING, ENCAPSULATION)
 # The stages that turn a blend into countable units.
 FINISHING_STAGES = (COMPRESSION, ENCAPSULATION, COATING)
+# The steps from one stage to the next: each leg's name, and its earlier and later stage.
+LEGS = {
+    "blend_to_compression": (DRY_BLENDING, COMPRESSION),
+    "compression_to_coating": (COMPRESSION, COATING),
+    "blend_to_encapsulation": (DRY_BLENDING, ENCAPSULATION),
+}
 
 # The dosage forms, spelt as the sheets must spell them, in the order in which reports list them.
 DOSAGE_FORMS = (

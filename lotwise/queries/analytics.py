@@ -45,6 +45,11 @@ def formulation_pareto(spark: SparkSession, location: str) -> DataFrame:
     return formulations.formulation_pareto(open_star(spark, location))
 
 
+def ingredient_demand(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each quarter's planned volume depends on each active ingredient, alone and in combinations."""
+    return formulations.ingredient_demand(open_star(spark, location))
+
+
 def forecast_lead_time(spark: SparkSession, location: str) -> DataFrame:
     """Each batch's lead time as predicted on its blending day. Logs the held-out error beside the baseline's."""
     return lead_time.forecast_lead_time(open_star(spark, location)).predictions.drop("baseline_days")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.plans.publish import publish_reports
+from lotwise.plans.publish import publish_findings, publish_reports
 from lotwise.reports import daily, dashboard, demand, improvement, lead_time, loss, machines, products, volume, yields
 from lotwise.runtime.scratch import Scratch
 from lotwise.sources.tables import write_table
@@ -154,6 +154,11 @@ def quarterly_yield_review(spark: SparkSession, location: str) -> DataFrame:
     return improvement.quarterly_yield_review(open_star(spark, location))
 
 
+def yield_cascade(spark: SparkSession, location: str) -> DataFrame:
+    """Whether the batches that miss their yield target at one stage also miss it at the next."""
+    return improvement.yield_cascade(open_star(spark, location))
+
+
 def recoverable_loss(spark: SparkSession, location: str) -> DataFrame:
     """The units that each generic would save at each stage by meeting its target."""
     return improvement.recoverable_loss(open_star(spark, location))
@@ -222,3 +227,8 @@ def dashboard_cube(spark: SparkSession, location: str) -> DataFrame:
 def publish_report_modules(spark: SparkSession, location: str) -> DataFrame:
     """Write the tables of all seven analysis modules from one warehouse state; returns their row counts."""
     return publish_reports(spark, location, Scratch(spark).path("reports"))
+
+
+def publish_management_findings(spark: SparkSession, location: str) -> DataFrame:
+    """Write the stages, products and machines that cross the plant's limits as a table with captions, and return it."""
+    return publish_findings(spark, location, Scratch(spark).path("reports"))

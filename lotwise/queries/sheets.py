@@ -1,19 +1,19 @@
 """Ingesting, cleaning and checking batch sheets."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise import plant
 from lotwise.analytics import spellings
-from lotwise.operators import cleaning, dedupe, imputation, quality, references, stages
+from lotwise.operators import audit_trail, cleaning, dedupe, imputation, quality, references, stages
 from lotwise.operators.gate import CHECKS
 from lotwise.plans import ingest
 from lotwise.plans.validate import GateReport, validate_delivery
 from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import (
-    BATCH_KEY,
     BATCH_SHEET,
     BATCH_WORKBOOKS,
     COATING_EXEMPTIONS,
@@ -26,10 +26,10 @@ from lotwise.schemas import (
     YIELD_COLUMNS,
 )
 from lotwise.sources.exports import write_exports
+from lotwise.sources.folders import land_files
 from lotwise.sources.records import Delivery
-from lotwise.sources.tables import read_cleaning_lists, read_table
+from lotwise.sources.tables import read_cleaning_lists, read_table, write_table
 from lotwise.sources.warehouse import open_star
-from lotwise.sources.workbooks import land_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def _with_statuses(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingest_archive(spark: SparkSession, folder: str) -> Delivery:
     with Scratch(spark) as landing:
-        land_workbooks(read_table(spark, folder, BATCH_WORKBOOKS), landing.path("workbooks"))
+        land_files(read_table(spark, folder, BATCH_WORKBOOKS), landing.path("workbooks"))
         return ingest.ingest_workbooks(spark, landing.path("workbooks"), Scratch(spark).path("raw_rows"))
 
 
@@ -120,9 +120,10 @@ def correct_generic_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_batch_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The last entry of each job order and product, as typed. Logs the rows before, dropped and remaining."""
-    sheet = _sheet(spark, folder)
-    log.info("%d rows before, %d dropped, %d remaining", *dedupe.dedupe_summary(sheet).first())
-    return dedupe.keep_last(sheet, BATCH_KEY)
+    summary = Observation()
+    remaining = Scratch(spark).keep(dedupe.keep_last_counted(_sheet(spark, folder), summary))
+    log.info("%(rows_before)d rows before, %(rows_dropped)d dropped, %(rows_remaining)d remaining", summary.get)
+    return remaining
 
 
 def dedupe_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +136,12 @@ def clean_batches(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_batches(_sheet(spark, folder), read_cleaning_lists(spark, folder), Scratch(spark))
 
 
+def cleaning_audit_trail(spark: SparkSession, folder: str, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Write a table of every cell that cleaning its file overwrites, fills or cannot read, and return it."""
+    trail = audit_trail.changed_cells(_sheet(spark, folder), read_cleaning_lists(spark, folder, date_formats))
+    return write_table(trail, Scratch(spark).path("cleaning_audit_trail"))
+
+
 def unpivot_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Each sheet row as five stage rows in the form the fact table stores. Nothing is filled or checked."""
     records = cleaning.flag_overages(cleaning.uppercase_text(cleaning.parse_cells(_sheet(spark, folder))))
@@ -190,6 +197,6 @@ def cluster_generic_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suggest_generic_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Proposed entries for the correction list: unknown spellings, each with the stored generic it resembles."""
+    """Proposed entries for the correction list: unknown spellings, each with the stored generic nearest to it."""
     corrections, products = read_table(spark, folder, GENERIC_CORRECTIONS), open_star(spark, folder).products
-    return spellings.suggest_corrections(cluster_generic_spellings(spark, folder), corrections, products)
+    return spellings.suggest_corrections(_sheet(spark, folder), corrections, products)

@@ -10,19 +10,21 @@ from lotwise.operators import audit
 from lotwise.operators.merge import INSERTED, UNCHANGED, UPDATED
 from lotwise.operators.quarantine import screen_records
 from lotwise.operators.targets import standard_targets
-from lotwise.plans import maintenance, setup
+from lotwise.plans import maintenance
 from lotwise.plans.backfill import backfill
 from lotwise.plans.load import LoadResult, load_batches
 from lotwise.plans.recovery import rehearse_restart
+from lotwise.plans.restate import publish_restatement
 from lotwise.queries.trial import trial_warehouse
 from lotwise.reports.listings import describe_runs
 from lotwise.reports.loss import estimated_loss_by_stage
 from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import BATCH_SHEET, CALENDAR, FACT, JOB_ORDERS, MACHINES, PRODUCTS, TARGETS
+from lotwise.sources.folders import land_files
 from lotwise.sources.records import Delivery
+from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import read_cleaning_lists, read_table, table_path
 from lotwise.sources.warehouse import open_star, run_sql
-from lotwise.sources.workbooks import land_workbooks
 from lotwise.star import Star
 
 # The standing check after a load, in Spark SQL. The numbering sorts one row per machine.
@@ -79,15 +81,22 @@ def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """What loading the sheets does to each table: rows processed, inserted, updated and unchanged."""
+    """What loading the sheets does to each table: rows processed, inserted, updated, unchanged, or new in lineage."""
     return _load_sheets(spark, folder).table_counts()
 
 
+def load_and_restate_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the sheets, and write and return each month's figures before and after. Logs any broken constraint."""
+    after = _load_sheets(spark, folder).warehouse
+    before = Snapshot.open(spark, after.root, after.version - 1)
+    return publish_restatement(before, after, Scratch(spark).path("restatement")).restated_months
+
+
 def load_workbooks_to_star(spark: SparkSession, folder: str) -> DataFrame:
     """Land the archived workbooks as files and load them; returns the fact rows that the load wrote."""
     with Scratch(spark) as scratch:
         inbox = scratch.path("workbooks")
-        land_workbooks(read_table(spark, folder, schemas.BATCH_WORKBOOKS), inbox)
+        land_files(read_table(spark, folder, schemas.BATCH_WORKBOOKS), inbox)
         load = load_batches(spark, inbox, trial_warehouse(spark, folder).root, read_cleaning_lists(spark, folder))
     runs, job_orders = load.tables[FACT.name].rows, load.tables[JOB_ORDERS.name].rows
     return describe_runs(Star(load.warehouse.read), runs, job_orders, "source_file")
@@ -143,7 +152,6 @@ def correct_production_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the sheets' late corrections and write the merged fact; returns each changed row's old and new values."""
     warehouse = trial_warehouse(spark, folder, [MACHINES, JOB_ORDERS, FACT])
     change = maintenance.correct_fact(warehouse, read_table(spark, folder, BATCH_SHEET))
-    setup.compact_warehouse(change.warehouse, [FACT])
     return change.rows.selectExpr(
         *("jo_id", "stage", "action"),
         *("previous.machine_id AS old_machine_id", "machine_id AS new_machine_id"),

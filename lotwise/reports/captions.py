@@ -15,3 +15,9 @@ def with_short_names(report: DataFrame, short_names: Mapping[str, str]) -> DataF
 def with_stage_labels(report: DataFrame) -> DataFrame:
     """Add `stage_label`, such as 'Dry Blending' for the stage dry_blending."""
     return report.withColumn("stage_label", F.initcap(F.translate("stage", "_", " ")))
+
+
+def with_captions(report: DataFrame, short_names: Mapping[str, str]) -> DataFrame:
+    """Add the captions for whichever of a generic and a stage the report has."""
+    named = with_short_names(report, short_names) if "generic_name" in report.columns else report
+    return with_stage_labels(named) if "stage" in report.columns else named

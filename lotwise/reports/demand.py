@@ -46,7 +46,7 @@ def half_year_growth(star: Star, year: int = plant.REPORT_YEAR, min_batches: int
     return top_generics(grown, "growth_pct", n).withColumn("generic_short", shorten(F.col("generic_name")))
 
 
-def pareto(totals: DataFrame, n: int) -> DataFrame:
+def pareto(totals: DataFrame, n: int | None) -> DataFrame:
     """The `n` largest of `generic_name` and `total_units`, with rank, share and running share of all units.
 
     The running sum needs only the leaders, so it is taken after the limit.
@@ -62,7 +62,7 @@ def pareto(totals: DataFrame, n: int) -> DataFrame:
     )
 
 
-def concentration_pareto(star: Star, year: int = plant.REPORT_YEAR, n: int = 20) -> DataFrame:
+def concentration_pareto(star: Star, year: int = plant.REPORT_YEAR, n: int | None = 20) -> DataFrame:
     """How much of the year's planned volume depends on the largest generics."""
     leaders = pareto(planned_units(star, ["generic_name"], year), n)
     return leaders.withColumn("generic_short", shorten(F.col("generic_name"), 35)).orderBy("rank")

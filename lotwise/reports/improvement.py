@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from lotwise import plant
 from lotwise.functions.dates import day_of, month_text, quarter_of
+from lotwise.functions.labels import position_in
 from lotwise.functions.ratios import rounded_percent
+from lotwise.functions.routes import at_stage
 from lotwise.operators.measures import dated_runs, stage_input, weighed_runs
 from lotwise.operators.targets import TARGET_PAIR, latest_targets, targets_as_of
 from lotwise.reports.loss import whole_units
@@ -63,3 +65,30 @@ def quarterly_yield_review(star: Star, threshold: Decimal = plant.LOW_YIELD) ->
     earlier = F.lag("low_yield_pct").over(Window.partitionBy("generic_name", "dosage_form").orderBy("year", "quarter"))
     changes = quarters.withColumn("change_points", F.round(F.col("low_yield_pct") - earlier, 1))
     return changes.orderBy("generic_name", form_order(), "year", "quarter")
+
+
+def yield_cascade(star: Star) -> DataFrame:
+    """Per generic, form and leg: how often a batch misses its target at one stage after missing it at the one before.
+
+    If that is much commoner than after a stage that went well, the formulation is the likelier cause than either
+    step. Each run is held against the target in force on its day; runs without a yield or a target don't count.
+    """
+    runs = targets_as_of(dated_runs(weighed_runs(star.fact)).join(star.products, "product_id"), star.targets)
+    is_low = (at_stage(stage, "below_target").alias(stage) for stage in plant.YIELD_STAGES)
+    batches = runs.groupBy("jo_id").agg(*is_low).join(star.job_orders, "jo_id").join(star.products, "product_id")
+    legs = [F.expr(f"struct('{leg}' AS leg, {a} AS up, {b} AS down)") for leg, (a, b) in plant.LEGS.items()]
+    up, down = F.col("up"), F.col("down")
+    return (
+        batches.select("generic_name", "dosage_form", F.inline(F.array(*legs)))
+        .dropna(subset=["up", "down"])
+        .groupBy("generic_name", "dosage_form", "leg")
+        .agg(
+            F.count("*").alias("batch_count"),
+            F.count_if(up).alias("upstream_low_count"),
+            F.count_if(down).alias("downstream_low_count"),
+            F.count_if(up & down).alias("both_low_count"),
+            F.try_divide(100 * F.count_if(up & down), F.count_if(up)).alias("low_after_low_pct"),
+            F.try_divide(100 * F.count_if(~up & down), F.count_if(~up)).alias("low_after_met_pct"),
+        )
+        .orderBy("generic_name", form_order(), position_in(F.col("leg"), plant.LEGS))
+    )

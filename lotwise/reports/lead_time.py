@@ -11,13 +11,6 @@ from lotwise.operators.histograms import histogram, percentile
 from lotwise.reports.ordering import form_order, top_generics
 from lotwise.star import Star
 
-# The waits between stages: each leg's name, and its earlier and later stage.
-_LEGS = {
-    "blend_to_compression": (plant.DRY_BLENDING, plant.COMPRESSION),
-    "compression_to_coating": (plant.COMPRESSION, plant.COATING),
-    "blend_to_encapsulation": (plant.DRY_BLENDING, plant.ENCAPSULATION),
-}
-
 
 def _mean_lead_time(star: Star, key: str) -> DataFrame:
     mean = rounded_ratio(F.sum("lead_time_days"), F.count("*"), 1).cast("double")
@@ -35,7 +28,7 @@ def lead_time_by_month(star: Star) -> DataFrame:
     return months.select(*month_labels("month_id"), "avg_lead_time_days", "batch_count").orderBy("month")
 
 
-def slowest_generics(star: Star, min_batches: int = 5, n: int = 15) -> DataFrame:
+def slowest_generics(star: Star, min_batches: int = 5, n: int | None = 15) -> DataFrame:
     """The generics with the longest mean lead time, among those with enough batches to tell."""
     generics = _mean_lead_time(star, "generic_name").filter(F.col("batch_count") >= min_batches)
     return top_generics(generics, "avg_lead_time_days", n).withColumn("generic_short", shorten(F.col("generic_name")))
@@ -84,7 +77,7 @@ def lead_time_breakdown(star: Star) -> DataFrame:
         wait = F.datediff(day_of(f"{later}_date_id"), day_of(f"{earlier}_date_id"))
         return F.struct(F.lit(name).alias("leg"), wait.alias("wait"))
 
-    legs = (leg(name, *stages) for name, stages in _LEGS.items())
+    legs = (leg(name, *stages) for name, stages in plant.LEGS.items())
     waits = star.batches.select("generic_name", F.inline(F.array(*legs)))
     return (
         histogram(waits, ["generic_name", "leg"], "wait")
@@ -96,5 +89,5 @@ def lead_time_breakdown(star: Star) -> DataFrame:
             percentile("wait", 90).alias("p90_days"),
             F.max("wait").alias("max_days"),
         )
-        .orderBy("generic_name", position_in(F.col("leg"), _LEGS))
+        .orderBy("generic_name", position_in(F.col("leg"), plant.LEGS))
     )

@@ -17,9 +17,10 @@ def form_order() -> Column:
     return position_in(F.col("dosage_form"), plant.DOSAGE_FORMS)
 
 
-def top_generics(totals: DataFrame, measure: str, n: int, *then_by: str) -> DataFrame:
+def top_generics(totals: DataFrame, measure: str, n: int | None, *then_by: str) -> DataFrame:
     """The `n` rows with the greatest measure, nulls first; ties go to the smaller generic name.
 
-    Every task keeps only its own best `n`, so nothing is sorted in full.
+    Every task keeps only its own best `n`, so nothing is sorted in full. Without an `n`, all rows are returned.
     """
-    return totals.orderBy(F.desc_nulls_first(measure), "generic_name", *then_by).limit(n)
+    ranked = totals.orderBy(F.desc_nulls_first(measure), "generic_name", *then_by)
+    return ranked if n is None else ranked.limit(n)

@@ -162,7 +162,7 @@ class Draft(Snapshot):
         outdated = []
         for folder in stored:
             prefix = SharedPath(self.spark, self._location(folder)).without_scheme()
-            if files := {path.removeprefix(prefix) for path in touched if path.startswith(prefix)}:
+            if files := {path.removeprefix(prefix) for path in touched if f"{path}/".startswith(f"{prefix}/")}:
                 others = {_path(file).removeprefix(prefix) for file in self._scan(table, [folder]).inputFiles()} - files
                 self._record(table, folder._replace(files=sorted(others)), instead_of=[folder])
                 outdated.append(folder._replace(files=sorted(files)))

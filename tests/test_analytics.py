@@ -1,5 +1,6 @@
 """Statistics, matching and forecasts against brute force or held-out data."""
 
+import math
 from bisect import bisect_left, bisect_right
 from datetime import date
 from decimal import Decimal
@@ -22,7 +23,7 @@ from lotwise.schemas import FACT
 from lotwise.sources.warehouse import open_star
 from lotwise.star import Star
 from tests.support.compare import assert_same_rows, connect, rows_of
-from tests.support.tables import batch, run, sheet, star_of
+from tests.support.tables import batch, cleaning_lists, run, sheet, star_of
 
 
 def ask_runs(folder: str, question: str) -> list[tuple]:
@@ -86,6 +87,24 @@ def test_spellings_are_compared_in_full_however_long(spark):
     assert dict(rows_of(clusters, "generic_name", "suggested_name")) == expected
 
 
+def test_the_nearest_stored_generic_is_proposed_even_where_a_chain_leads_to_a_commoner_salt(spark):
+    # Deliberately mistyped names, made up for the test. Single edits lead from one salt to the other.
+    chain = ["ZINC LACETATE", "Zinc (as lactate)", "ZINC LACTAT", "ZINC LACTA", "ZINC ACETATES"]
+    typed = [*["ZINC ACETATE"] * 5, *chain, "ZINC ACETATF", "IRON", None]
+    products = star_of(spark, map(batch, ["ZINC ACETATE", "ZINC LACTATE", "COPPER"])).products
+    listed = cleaning_lists(spark, {"ZINC ACETATF": "ZINC ACETATE"}).corrections
+    assert_same_rows(
+        spellings.suggest_corrections(sheet(spark, *({"generic_name": name} for name in typed)), listed, products),
+        [
+            ("ZINC LACETATE", "ZINC ACETATE", 1, 2, 1, True),
+            ("Zinc (as lactate)", "ZINC LACTATE", 1, 2, 0, False),
+            ("ZINC LACTAT", "ZINC LACTATE", 1, 2, 1, False),
+            ("ZINC LACTA", "ZINC LACTATE", 1, 2, 2, False),
+            ("ZINC ACETATES", "ZINC ACETATE", 1, 2, 1, False),
+        ],
+    )
+
+
 @pytest.mark.parametrize("folder", ["awkward_folder", "small_folder"])
 def test_machine_effects_equal_a_dense_ridge_regression(spark, request, folder):
     folder, expected = request.getfixturevalue(folder), []
@@ -155,12 +174,42 @@ def test_wordings_of_one_formulation_match_and_other_formulations_do_not(spark):
     assert rows_of(formulations.formulation_pareto(star, n=1)) == [(main, 2, 70, 70.0, 70.0, 1)]
 
 
+def test_a_batch_counts_in_full_under_each_of_its_ingredients(spark):
+    sizes = {"Zinc (as oxide)": 10, "ZINC OXIDE + zinc oxide": 20, "ZINC OXIDE + ALPHAMINE HCL": 30, "+": 40}
+    batches = [batch(name, size=size, dry_blending=run(20250331)) for name, size in sizes.items()]
+    batches += [batch("ZINC OXIDE", size=5, dry_blending=run(day)) for day in (20250401, 20250630, None)]
+    assert rows_of(formulations.ingredient_demand(star_of(spark, batches))) == [
+        ("ZINC OXIDE", "2025-Q1", 3, 3, 30, 30, 60.0),
+        ("ALPHAMINE HYDROCHLORIDE", "2025-Q1", 1, 1, 0, 30, 30.0),
+        ("ZINC OXIDE", "2025-Q2", 2, 1, 10, 0, 100.0),
+    ]
+
+
 def test_the_area_under_the_curve_counts_won_pairs(spark):
     rows = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1), (False, 0.7), (None, 0.3)]
     scores = area_under_roc(spark.createDataFrame(rows, "low boolean, risk double"), "low", "risk")
     assert scores == {"rows": 5, "area_under_roc": 4.5 / 6}
 
 
+def test_the_area_under_the_curve_tells_the_closest_risks_apart(spark):
+    rows = [(False, 0.5), (True, 0.5 + 1e-12), (False, 0.5 + 2e-12), (True, 0.5 + 3e-12)]
+    scores = area_under_roc(spark.createDataFrame(rows, "low boolean, risk double"), "low", "risk")
+    assert scores["area_under_roc"] == 0.75
+
+
+def test_steep_growth_is_projected_as_it_is(spark):
+    sizes = {20220701: 100, 20230701: 400, 20240701: 1600}
+    star = star_of(spark, [batch(size=size, dry_blending=run(day)) for day, size in sizes.items()])
+    assert_same_rows(demand.forecast_generic_demand(star, months=1).predictions.select("forecast_units"), [(6400.0,)])
+
+
+def test_one_failed_batch_outweighs_many_good_ones_only_without_a_limit_on_margins(spark):
+    runs = [run(20250301, "0.98")] * 9 + [run(20250301, "0"), run(20250801)]
+    star = star_of(spark, [batch(compression=each) for each in runs])
+    limited, unlimited = (low_yield.predict_low_yield(star, max_margin=most).predictions for most in (0.04, math.inf))
+    assert limited.first().risk < 0.5 < unlimited.first().risk
+
+
 def test_the_lead_time_model_beats_the_mean_of_each_form(spark, medium_folder):
     scores = lead_time.forecast_lead_time(open_star(spark, medium_folder)).scores
     assert scores["mean_absolute_error"] <= 0.8 * scores["baseline_mean_absolute_error"]

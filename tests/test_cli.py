@@ -9,7 +9,7 @@ from lotwise.schemas import BATCH_SHEET, FACT, MACHINES
 from lotwise.sources.exports import write_exports
 from lotwise.sources.snapshots import read_published
 from lotwise.sources.warehouse import open_warehouse
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import batch, frame, run, sheet, sheet_rows, star_tables, write_folder
 from tests.support.workbooks import workbooks_of
 
@@ -54,10 +54,43 @@ def test_from_workbooks_to_published_reports(spark, lotwise, inbox, tmp_path, ca
 def test_from_exports_through_a_backfill_to_a_correction(spark, lotwise, inbox, tmp_path):
     write_exports(sheet(spark, {"compression_yield": "0.5"}), str(tmp_path / "exports"))
     assert lotwise("backfill", "@exports", "@plant", "--format", "csv") == 0
+    (unknown,) = workbooks_of(sheet_rows({"jo_number": "JO-9"})).values()
+    (tmp_path / "inbox" / "new.xlsx").write_bytes(unknown)
+    (tmp_path / "inbox" / "empty.xlsx").touch()
     assert lotwise("ingest", "@inbox", "@raw") == 0
-    assert lotwise("correct", "@raw", "@plant", "--format", "parquet") == 0
+    assert lotwise("correct", "@raw", "@plant", "--format", "parquet", "--skipped", "@skipped") == NEEDS_ATTENTION
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "skipped")).select("source_file", "reason"),
+        [
+            ("bad.xlsx", "batch_size: missing"),
+            ("new.xlsx", "jo_number: not stored"),
+            ("empty.xlsx", "unreadable workbook: EOFError: File is empty"),
+        ],
+    )
     pressed = open_warehouse(spark, str(tmp_path / "plant")).read(FACT).filter("stage = 'compression'")
     assert rows_of(pressed, "yield_pct") == [(Decimal("0.98"),)]
+    assert lotwise("correct", "@exports", "@plant", "--format", "csv") == 0
+
+
+def test_date_formats_and_captions_are_options(spark, lotwise, tmp_path):
+    def published(name: str, *columns: str) -> list[tuple]:
+        return sorted(rows_of(read_published(spark, str(tmp_path / "reports"), name), *columns))
+
+    sheet(spark, {"compounding_date": "5-Feb-2025"}).write.parquet(str(tmp_path / "raw"))
+    assert lotwise("trail", "@raw", "--format", "parquet", "--output", "@trail") == 0
+    lost = spark.read.parquet(str(tmp_path / "trail")).filter("change_kind = 'unreadable'")
+    assert rows_of(lost, "cell_text") == [("5-Feb-2025",)]
+    assert lotwise("create", "@plant") == 0
+    assert lotwise("load", "@raw", "@plant", "--format", "parquet", "--date-format", "d-MMM-yyyy") == 0
+    assert lotwise("publish", "@plant", "@reports", "--modules", "6", "--short-name", "ALPHAMINE", "Alpha") == 0
+    assert lotwise("findings", "@plant", "@reports", "--short-name", "ALPHAMINE", "Alpha") == 0
+    assert lotwise("restate", "@plant", "@reports") == 0
+
+    assert published("monthly_loss") == [("2025-02", "Feb", 10, 30)]
+    assert published("loss_by_stage", "stage_label") == [("Compression",), ("Dry Blending",)]
+    assert published("top_generics_by_loss", "generic_name", "generic_name_short") == [("ALPHAMINE", "Alpha")]
+    assert published("management_findings", "caption") == [("ALL",), ("Alpha",)]
+    assert published("restated_months", "month", "old_runs", "new_runs")[0] == ("2025-02", 0, 1)
 
 
 @pytest.mark.parametrize(

@@ -2,22 +2,24 @@
 
 import re
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from lotwise.cli import named_queries
-from lotwise.operators import cleaning, dedupe, gate, quality
+from lotwise.operators import audit, cleaning, dedupe, gate, quality
 from lotwise.operators.quarantine import screen_records
 from lotwise.plans import setup
 from lotwise.plans.load import load_delivery
 from lotwise.queries import batches, reports
 from lotwise.queries.trial import trial_warehouse
 from lotwise.runtime.scratch import Scratch
-from lotwise.schemas import BATCH_KEY, BATCH_SHEET, FACT
+from lotwise.schemas import BATCH_KEY, BATCH_SHEET, FACT, JOB_ORDERS
 from lotwise.sources.records import Delivery
 from lotwise.sources.snapshots import Draft
 from lotwise.sources.tables import read_cleaning_lists, read_table
+from lotwise.sources.warehouse import open_star
 from tests.support.tables import cleaning_lists, sheet
 
 # HotSpot leaves longer methods to its interpreter.
@@ -32,7 +34,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
-WRITING_REPORTS = (reports.dashboard_cube, reports.publish_report_modules)
+WRITING_REPORTS = (reports.dashboard_cube, reports.publish_report_modules, reports.publish_management_findings)
 LAZY_REPORTS = [
     query
     for query in named_queries().values()
@@ -106,6 +108,51 @@ def test_a_yearly_report_reads_one_stage_folder_and_pushes_its_dates_down(spark,
     assert "ReadSchema: struct<date_id:int>" in plan
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the Parquet reader decodes for a result that is planned without adaptive execution."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
+def test_after_loads_with_corrections_a_report_is_a_plain_scan_that_skips_other_years(spark, large_folder, plan_of):
+    warehouse = trial_warehouse(spark, large_folder)
+    for (number,) in warehouse.read(JOB_ORDERS).select("jo_number").take(2):
+        load = load_delivery(warehouse, Delivery(sheet(spark, {"jo_number": number})), cleaning_lists(spark))
+        warehouse = load.warehouse
+        assert load.tables[FACT.name].counts["updated"]
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        report = reports.monthly_batch_count(spark, warehouse.root)
+        assert not re.search("Join|fact_id", plan_of(report))
+        assert rows_scanned(report) < 0.6 * warehouse.read(FACT).filter("stage = 'dry_blending'").count()
+
+
+@pytest.mark.parametrize(
+    "check, scans",
+    [(audit.audit_warehouse, 2), (audit.audit_constraints, 3), (partial(audit.audit_constraints, value_rules={}), 3)],
+)
+def test_an_audit_reads_the_fact_at_most_three_times(spark, small_folder, plan_of, check, scans):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(check(open_star(spark, small_folder)), "formatted")
+    assert len(re.findall(f"Location: .*{FACT.name}", plan)) == scans
+
+
+def test_monthly_loss_reads_one_year_and_thins_out_the_rest_before_any_shuffle(spark, small_folder, plan_of):
+    always_filter = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1"}
+    with settings(spark, AS_IF_LARGE | always_filter):
+        plan = plan_of(reports.monthly_loss(spark, small_folder), "formatted")
+    assert re.search(r"PushedFilters: .*dry_blending.*GreaterThanOrEqual\(date_id,20250101\)", plan)
+    assert plan.count("might_contain") == 2
+
+
+def test_deduplication_counts_its_rows_in_its_only_shuffle(skewed_sheet, plan_of):
+    summary = Observation()
+    remaining = dedupe.keep_last_counted(skewed_sheet, summary)
+    assert plan_of(remaining).count("Exchange") == 1
+    Scratch(remaining.sparkSession).keep(remaining)
+    assert summary.get == {"rows_before": 30_000, "rows_dropped": 22_500, "rows_remaining": 7500}
+
+
 def test_losses_shuffle_the_fact_and_the_job_orders_once_each(spark, small_folder, plan_of):
     with settings(spark, AS_IF_LARGE):
         assert plan_of(batches.batch_stage_loss(spark, small_folder)).count("Exchange") == 2

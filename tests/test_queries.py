@@ -112,6 +112,8 @@ def test_archived_workbooks_load_like_their_ingested_rows(spark, medium_folder):
         *("sheet_to_loss_report", "correct_production_fact", "dashboard_cube", "daily_work_in_progress"),
         *("concentration_pareto", "yield_control_signals", "trimmed_control_limits", "machine_product_yield_effects"),
         *("forecast_lead_time", "predict_low_yield", "forecast_generic_demand", "stream_sla_breaches"),
+        *("cleaning_audit_trail", "load_and_restate_months", "publish_management_findings", "ingredient_demand"),
+        *("dedupe_batch_rows", "suggest_generic_corrections", "stream_load_workbooks"),
     ],
 )
 def test_jobs_cope_with_empty_tables(spark, empty_folder, name):
