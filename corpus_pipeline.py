@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last return
 rows with the columns of `documents`. Every stage's result is written as Parquet and read back by the next.
+
+In every stage, a table without rows gives a result without rows, texts of any length are read whole, a null id,
+language or source is a value like any other, and further columns pass through unchanged, whatever their names.
 """
 
 from collections.abc import Callable
@@ -27,27 +30,42 @@ def _rewrite(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> Dat
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's good labels, rejects."""
+    """Drop the documents that a classifier, trained on the folder's good labels, rejects.
+
+    Null texts and texts without words go. A score exactly on the threshold stays, and repeated rows share their fate.
+    """
     return drop_low_quality(docs, corpus.read_trusted_ids(spark, folder), corpus.QUALITY_THRESHOLD)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave each line of 20 or more characters that 3 or more documents share in only one of them."""
+    """Leave each line of 20 or more characters that 3 or more documents share in only the one with the largest id.
+
+    Every row stays, even if its text is or becomes empty. Repeated rows count as one document.
+    """
     return _rewrite(docs, partial(drop_repeated_lines, min_documents=3, min_length=20))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints of 4-word shingles are linked at 4 bits or fewer."""
+    """Keep one document of each group whose fingerprints of 4-word shingles are linked at 4 bits or fewer.
+
+    It is the one with the smallest id, and only one row of it. Null and empty texts all belong to one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat, drop and cut documents until every source has its share of the words. A repeat keeps its id."""
+    """Repeat, drop and cut documents until every source has its share of the words. A repeat keeps its id.
+
+    Null texts and texts without words go. Repeated rows are treated alike.
+    """
     return _rewrite(docs, partial(mix_sources, recipe=corpus.source_recipe(docs)))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token `ids` of every piece, with its place in a sequence. `assemble_sequences` joins them into rows."""
+    """The token `ids` of every piece, with its place in a sequence. `assemble_sequences` joins them into rows.
+
+    Every row is packed, repeated ones each time; a null or empty text is its end mark alone. Other columns end here.
+    """
     pieces = corpus.training_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
     return pack_pieces(pieces, corpus.SEQUENCE_TOKENS)
 
