@@ -9,12 +9,15 @@ from lotwise.runtime.scratch import Scratch
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     """The `document`, `position` and `hash` of every line that is long enough to count."""
-    document = identity(F.col("doc_id"), F.col("text")).alias("document")
-    exploded = docs.select(document, F.posexplode(lines("text")).alias("position", "line"))
-    stripped = F.btrim("line", F.lit(WHITE_SPACE))
-    # 128 bits: among a trillion lines, a 64-bit hash would collide thousands of times.
-    digest = F.unhex(F.substring(F.sha2(ascii_lower(stripped), 256), 1, 32))
-    return exploded.filter(F.length(stripped) >= min_length).select("document", "position", digest.alias("hash"))
+
+    def digest(stripped: Column) -> Column:
+        # 128 bits: among a trillion lines, a 64-bit hash would collide thousands of times.
+        return F.when(F.length(stripped) >= min_length, F.unhex(F.substring(F.sha2(ascii_lower(stripped), 256), 1, 32)))
+
+    hashes = F.transform(lines("text"), lambda line: bind(F.btrim(line, F.lit(WHITE_SPACE)), digest))
+    # Beside a generator, the whole text would be hashed again for each of its lines.
+    hashed = docs.select(identity(F.col("doc_id"), F.col("text")).alias("document"), hashes.alias("hashes"))
+    return hashed.select("document", F.posexplode_outer("hashes").alias("position", "hash")).dropna(subset="hash")
 
 
 def _without(all_lines: Column, positions: Column) -> Column:
