@@ -1,5 +1,7 @@
 """Keeping the warehouse current by loading workbooks as they arrive."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +18,14 @@ from lotwise.streaming.sink import CATCH_UP, Pace, start_stream
 _FILE_VERSION = ("source_file", "file_size", "modified_ns")
 
 
+def _deliveries(waiting: DataFrame, size: int | None, scratch: Scratch) -> Iterator[DataFrame]:
+    """The waiting files, if any: all at once, or `size` at a time in name order."""
+    while not waiting.isEmpty():
+        files = scratch.keep(waiting.orderBy("source_file").limit(size)) if size else waiting
+        yield files
+        waiting = scratch.keep(waiting.join(files, "path", "left_anti")) if size else waiting.limit(0)
+
+
 def watch_workbooks(
     spark: SparkSession, inbox: str, location: str, lists: CleaningLists, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
@@ -29,16 +39,11 @@ def watch_workbooks(
     open_warehouse(spark, location)
 
     def load_new_files(top_entries: DataFrame) -> None:
+        warehouse = open_warehouse(spark, location)
+        new = join_null_safe(files_below(top_entries), warehouse.read(LOAD_LOG), _FILE_VERSION, "left_anti")
         with Scratch(spark) as scratch:
-            files, warehouse = scratch.keep(files_below(top_entries)), open_warehouse(spark, location)
-            while True:
-                new = join_null_safe(files, warehouse.read(LOAD_LOG), _FILE_VERSION, "left_anti")
-                if pace.files_per_delivery:
-                    new = new.orderBy("source_file").limit(pace.files_per_delivery)
-                if (new := scratch.keep(new)).isEmpty():
-                    return
-                warehouse = load_delivery(warehouse, workbook_delivery(new, scratch), lists, keep_later=True).warehouse
-                if not pace.files_per_delivery:
-                    return
+            for files in _deliveries(scratch.keep(new), pace.files_per_delivery, scratch):
+                delivery = workbook_delivery(files, scratch)
+                warehouse = load_delivery(warehouse, delivery, lists, keep_later=True).warehouse
 
     return start_stream(poll_folder(spark, inbox), load_new_files, f"{location}/_streams/workbooks", pace)
