@@ -1,5 +1,7 @@
 """Counts that describe a text, as column expressions. None of them shuffles, or is slower than a sort of the words."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,13 +19,16 @@ def _duplicate_lines(text: Column) -> Column:
     return bind(worded, lambda each: F.size(each) - F.size(F.array_distinct(each)))
 
 
-def _repeated_starts(windows: Column) -> Column:
-    """The starts, ascending, of the windows that equal a neighbour in a sorted array of windows."""
+def _among_equals(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Those of the values whose key is also another's. Sorting the values must bring equal keys together."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def is_repeated(value: Column, rank: Column) -> Column:
+            return (key(value) == key(F.get(ordered, rank - 1))) | (key(value) == key(F.get(ordered, rank + 1)))
 
-    def repeated(window: Column, rank: Column) -> Column:
-        return window["words"].isin(F.get(windows, rank - 1)["words"], F.get(windows, rank + 1)["words"])
+        return F.filter(ordered, is_repeated)
 
-    return F.sort_array(F.filter(windows, repeated)["start"])
+    return bind(F.sort_array(values), with_equal_neighbour)
 
 
 def _words_covered(starts: Column) -> Column:
@@ -33,12 +38,22 @@ def _words_covered(starts: Column) -> Column:
 
 
 def _repeated_words(all_words: Column) -> Column:
-    def window(start: Column) -> Column:
-        joined = F.concat_ws(" ", *(all_words[start + step] for step in range(_WINDOW)))
-        return F.struct(joined.alias("words"), start.alias("start"))
+    """Numbers sort far faster than words, so only the windows whose hash repeats are compared word by word."""
+
+    def window(start: Column) -> list[Column]:
+        return [all_words[start + step] for step in range(_WINDOW)]
+
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
+
+    def words_and_start(packed: Column) -> Column:
+        start = packed.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(all_words) - _WINDOW), window))
-    return F.when(F.size(all_words) > _WINDOW, bind(bind(windows, _repeated_starts), _words_covered)).otherwise(0)
+    hashed = F.transform(F.sequence(F.lit(0), F.size(all_words) - _WINDOW), hash_and_start)
+    suspects = F.transform(_among_equals(hashed, lambda packed: F.shiftright(packed, 32)), words_and_start)
+    starts = F.sort_array(_among_equals(suspects, lambda suspect: suspect["words"])["start"])
+    return F.when(F.size(all_words) > _WINDOW, bind(starts, _words_covered)).otherwise(0)
 
 
 def text_statistics(text: Column) -> Column:
