@@ -13,7 +13,7 @@ from math import exp, lgamma, log
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.operators.rows import union_all
+from lotwise.operators.rows import join_null_safe, union_all
 from lotwise.runtime.scratch import Scratch
 
 # Points are grouped into shells this thin, in the logarithm of their squared distance, instead of being sorted.
@@ -93,11 +93,15 @@ def _starts(points: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _concentrate(points: DataFrame, estimates: DataFrame, dimensions: int, coverage: float) -> DataFrame:
-    """One step for all estimates. Only sums per shell are shuffled; the shell on the border counts in part."""
+    """One step for all estimates. The shell on the border counts in part.
+
+    Every task reduces its points to sums per shell. If the estimates are too many to broadcast, the join is of the
+    kind in which Spark splits a large cohort over many tasks.
+    """
     moments = _moments(dimensions)
     search = ("cohort", "start", "previous")
     current = estimates.withColumnRenamed("log_determinant", "previous")
-    measured = with_distance(points.join(current, "cohort"), dimensions)
+    measured = with_distance(join_null_safe(points, current, ["cohort"]), dimensions)
     shell = F.floor(F.log1p("distance") / _SHELL_WIDTH).alias("shell")
     shells = measured.groupBy(*search, shell).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()))
 
