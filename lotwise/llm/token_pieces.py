@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import batched, compress, pairwise
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from lotwise.llm.word_batches import ends_visibly, offsets_and_bytes, split_words, text_slices
 
 _ID = np.dtype("<u4")
+_SEPARATORS = b" \n"
 _WORDS_PER_CALL = 256
 _MEMORY_BYTES = 160 << 20
 _BYTES_PER_ENTRY = 150
@@ -24,8 +26,8 @@ _BYTES_PER_ENTRY = 150
 class _WordEncoder:
     """Gives the ids that the tokenizer gives, but asks it about each word only once while memory allows.
 
-    A byte-level tokenizer starts afresh at every space that follows a visible character, so the ids of a text are
-    those of its words, end to end.
+    A byte-level tokenizer starts afresh at white space after a visible character, and at punctuation after a letter
+    unless that is within an added token. So the ids of a text are those of its words, end to end.
     """
 
     def __init__(self, definition: str):
@@ -35,8 +37,10 @@ class _WordEncoder:
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
         self._widths = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
         self._widths[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._marks = punctuation.encode()
         for number, added in self._tokenizer.get_added_tokens_decoder().items():
             self._widths[number] = len(added.content.encode())
+            self._marks = self._marks.translate(None, delete=added.content.encode())
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -46,7 +50,7 @@ class _WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Words that could follow each other in a text are encoded as one, which is faster, and parted by length."""
         offsets, data = offsets_and_bytes(pa.array(words, pa.large_string()))
-        inner = (data[offsets[:-1]] == 0x20) & ends_visibly(data, offsets[1:]) & (np.diff(offsets) > 1)
+        inner = np.isin(data[offsets[:-1]], list(_SEPARATORS)) & ends_visibly(data, offsets[1:])
         outer = list(compress(words, ~inner))
         self._known.update(zip(outer, map(np.ndarray.tobytes, self._ids(outer))))
         if joined := list(compress(words, inner)):
@@ -60,7 +64,7 @@ class _WordEncoder:
         """The ids of all the texts, end to end, and the position at which each text's ids end."""
         if self._known_bytes > _MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
-        words = split_words(texts)
+        words = split_words(texts, _SEPARATORS, self._marks)
         distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
         self._learn([word for word in distinct if word not in self._known])
         encoded = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
@@ -94,7 +98,10 @@ def _read_definition(path: str) -> str:
     definition = json.loads(Path(path).read_text("utf-8"))
     splitter = definition["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    reaching = any(each["lstrip"] or each["rstrip"] or " " in each["content"] for each in definition["added_tokens"])
+    reaching = any(
+        added["lstrip"] or added["rstrip"] or added["single_word"] or set(added["content"].encode()) & set(_SEPARATORS)
+        for added in definition["added_tokens"]
+    )
     if definition["normalizer"] or not plain or reaching:
         raise ValueError(f"{path} is not a byte-level tokenizer whose tokens all stay within a word")
     return json.dumps(definition | {"truncation": None, "padding": None})

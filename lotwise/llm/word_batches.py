@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *breaks.tolist(), len(texts)]) if start < end)
 
 
+def _is_among(data: np.ndarray, members: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
+
+
 def ends_visibly(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether the UTF-8 character before each position is sure not to be white space of any kind.
 
@@ -43,11 +48,15 @@ class Words:
     bounds: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Cut before every space that follows a visible character. Null and empty texts have no words."""
+def split_words(texts: pa.Array, separators: bytes = b" ", marks: bytes = b"") -> Words:
+    """Cut before each of the separators that follows a visible character, and each mark that follows a letter A to Z.
+
+    Null and empty texts have no words.
+    """
     offsets, data = offsets_and_bytes(texts.fill_null("").cast(pa.large_string()))
-    spaces = np.flatnonzero(data == 0x20)
+    spaces, punctuation = (np.flatnonzero(_is_among(data, members)) for members in (separators, marks))
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[punctuation[_is_among(data[punctuation - 1], ascii_letters.encode())]] = True
     is_cut[spaces[ends_visibly(data, spaces)]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
