@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.llm.columns import bind, hex_digits, or_empty, unwrap
-from lotwise.llm.prefix_sums import range_count
+from lotwise.llm.prefix_sums import shuffle_partitions
 from lotwise.runtime.scratch import Scratch
 
 type Normaliser = Callable[[Column], Column]
@@ -16,6 +16,8 @@ type Keep = Literal["smallest", "largest"]
 _LEADING_BYTES = 16
 _CONTENT_DIGITS = 2 * _LEADING_BYTES + 16
 _SAMPLES_PER_RANGE = 16
+# Ranges are dealt to tasks by hash, which is even only if every task gets several.
+_RANGES_PER_TASK = 8
 # The splitters travel with the plan. This many take 8 MB, and cut 100 TB into ranges of less than 1 GB.
 _MAX_RANGES = 1 << 17
 
@@ -31,7 +33,7 @@ def _range_key(content: Column, doc_id: Column) -> Column:
 
 def _splitters(rows: DataFrame) -> list[str]:
     """Ascending keys that cut a sample of the rows into equal parts. They balance the work, and decide no result."""
-    wanted = _SAMPLES_PER_RANGE * min(range_count(rows.sparkSession), _MAX_RANGES)
+    wanted = _SAMPLES_PER_RANGE * min(_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_RANGES)
     sample = rows.select("key").sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
     in_order = F.sort_array(F.collect_list("key"))
     return sample.agg(F.filter(in_order, lambda _, rank: rank % _SAMPLES_PER_RANGE == 0)).first()[0]

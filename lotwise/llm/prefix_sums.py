@@ -3,13 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Ranges are dealt to tasks by hash, which is even only if every task gets several.
-_RANGES_PER_TASK = 8
 
-
-def range_count(spark: SparkSession) -> int:
-    """Into how many ranges to cut a sort, so that it keeps all of the session's shuffle partitions busy."""
-    return _RANGES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _sum_before(amount: Column, group: str, order: str) -> Column:
@@ -24,7 +21,7 @@ def prefix_sums(rows: DataFrame, group: str, draw: str, amount: Column) -> DataF
     more than a few ranges of a group. A range starts from the total of the ranges before it. Rows with equal draws
     follow each other in any order. `rows` is read twice, and must give the same rows both times.
     """
-    bits = (range_count(rows.sparkSession) - 1).bit_length()
+    bits = (2 * shuffle_partitions(rows.sparkSession) - 1).bit_length()
     ranged = rows.withColumn("range", F.struct(F.col(group).alias("group"), F.shiftright(draw, 64 - bits).alias("top")))
     totals = ranged.groupBy("range").agg(F.sum(amount).alias("total"))
     starts = totals.select("range", _sum_before(F.col("total"), "range.group", "range.top").alias("range_start"))
