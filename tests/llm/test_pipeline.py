@@ -13,7 +13,7 @@ from lotwise.llm import corpus
 from lotwise.runtime.scratch import Scratch
 from tests.llm import brute_force
 from tests.llm.corpora import documents
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows
 from tests.support.failures import lose_shuffle_files_until_done
 
 VERY_LONG = 1000

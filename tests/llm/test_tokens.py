@@ -16,7 +16,8 @@ from lotwise.llm.token_pieces import cut_into_pieces
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support.compare import rows_of
 
-FRAGMENTS = [*"  ab'\n\r\t.=0é中😀▁\u00a0\u0085\u2003\u3000\u1680\u180e\x1f\x7f", "'s", "the", "ing", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*"  ab'\n\r\t.=0é中😀▁\u00a0\u0085\u2003\u3000\u1680\u180e\x1f\x7f"]
+FRAGMENTS += ["'s", "the", "ing", "<|endoftext|>", "<s>"]
 
 
 @pytest.fixture(scope="module")
