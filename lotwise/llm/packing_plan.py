@@ -7,6 +7,7 @@ many sequences as its scarcest length allows, all at once.
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import takewhile
 
 type Lengths = tuple[int, ...]
 
@@ -49,10 +50,10 @@ class _Stock:
         """The longest other piece that fits into the gap, or nothing."""
         return next(((length,) for length in range(gap, 0, -1) if self.counts[length] > (length == first)), ())
 
-    def complete(self, begun: Lengths, capacity: int) -> Lengths | None:
-        """`begun` and up to three further lengths that fill a sequence exactly, if the stock has all of them."""
+    def complete(self, begun: Lengths, capacity: int, most_pieces: int) -> Lengths | None:
+        """`begun` and further lengths that fill a sequence exactly, if the stock has all of them."""
         combinations = (begun + others for others in self._complements(capacity - sum(begun)))
-        return next(filter(self._available, combinations), None)
+        return next(filter(self._available, takewhile(lambda lengths: len(lengths) <= most_pieces, combinations)), None)
 
     def take(self, lengths: Lengths) -> Pattern:
         """Use a combination as often as the stock allows."""
@@ -62,8 +63,8 @@ class _Stock:
         return Pattern(tuple(sorted(lengths, reverse=True)), count)
 
 
-def _fill_exactly(stock: _Stock, capacity: int, cautious: bool) -> Iterator[Pattern]:
-    """Full sequences, for the longest pieces first.
+def _fill_exactly(stock: _Stock, capacity: int, cautious: bool, fillers: int) -> Iterator[Pattern]:
+    """Full sequences, for the longest pieces first, each with at most `fillers` others.
 
     A cautious fill must include the longest piece that fits. A piece of over half a sequence keeps that partner even
     if the rest of their gap cannot be filled exactly, since best fit would have given it the same one.
@@ -71,7 +72,7 @@ def _fill_exactly(stock: _Stock, capacity: int, cautious: bool) -> Iterator[Patt
     for first in sorted(stock.counts, reverse=True):
         while stock.counts[first]:
             begun = (first, *stock.longest_beside(first, capacity - first)) if cautious else (first,)
-            lengths = stock.complete(begun, capacity)
+            lengths = stock.complete(begun, capacity, 1 + fillers)
             if not lengths and not (cautious and 2 * first > capacity):
                 break
             yield stock.take(lengths or begun)
@@ -96,9 +97,9 @@ def _best_fit(begun: list[Pattern], counts: Mapping[int, int], capacity: int) ->
     return [pattern for patterns in by_gap.values() for pattern in patterns]
 
 
-def _plan(counts: Mapping[int, int], capacity: int, cautious: bool) -> list[Pattern]:
+def _plan(counts: Mapping[int, int], capacity: int, cautious: bool, fillers: int) -> list[Pattern]:
     stock = _Stock(counts)
-    filled = list(_fill_exactly(stock, capacity, cautious))
+    filled = list(_fill_exactly(stock, capacity, cautious, fillers))
     return _best_fit(filled, stock.counts, capacity)
 
 
@@ -106,9 +107,10 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that together hold exactly `counts[length]` pieces of each length: exact fills first, then best fit.
 
     Filling every gap that can be filled is best where short pieces abound. Where they are scarce, it spends them on
-    gaps that a long piece would nearly have filled. So the plan is made both ways, and the shorter one is used.
+    gaps that a long piece would nearly have filled. So the plan is made eagerly and cautiously, with fills of up to
+    three, two or one piece, and the first that needs the fewest sequences is used.
     """
     if not all(length is not None and 1 <= length <= capacity for length in counts):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
-    plans = (_plan(counts, capacity, cautious) for cautious in (False, True))
+    plans = (_plan(counts, capacity, cautious, fillers) for fillers in (3, 2, 1) for cautious in (False, True))
     return min(plans, key=lambda patterns: sum(pattern.count for pattern in patterns))
