@@ -5,7 +5,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.columns import identity, unwrap, wrap
@@ -80,9 +80,15 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 8192
 ) -> DataFrame:
-    """One row, unchanged, of each of the `near_duplicate_groups`: one with the smallest id."""
+    """One row, unchanged, of each of the `near_duplicate_groups`: one with the smallest id.
+
+    The texts are shuffled at most once, to meet the list of the documents that go or have repeated rows.
+    """
     groups = _groups(docs, shingle_words, max_distance, tile_size)
-    others = groups.filter(F.col("document") != F.col("first")).select("document")
+    counted = groups.groupBy("document", (F.col("document") == F.col("first")).alias("stays")).count()
+    exceptions = Scratch(docs.sparkSession).keep(counted.filter("NOT stays OR count > 1"))
     keyed = wrap(docs).withColumn("document", identity(F.col("row.doc_id"), F.col("row.text")))
-    repeat_number = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return unwrap(keyed.join(others, "document", "left_anti").withColumn("repeat", repeat_number).filter("repeat = 1"))
+    kept, repeated = keyed.join(exceptions, "document", "left_anti"), exceptions.filter("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, "document", "left_semi").dropDuplicates(["document"]))
+    return unwrap(kept)
