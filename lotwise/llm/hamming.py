@@ -1,67 +1,66 @@
 """Linking 64-bit fingerprints that differ in few bits, by exact comparison of tiles.
 
-Two fingerprints differ in at least as many bits as their population counts do, and the same holds for the sum of
-such differences over any division of the bits into segments. Fingerprints with equal counts in every segment form a
-cell, cells are cut into tiles of bounded size, and only tiles whose counts lie within the radius are compared.
-One segment leaves 57% of all pairs at radius 4, four leave 8%, and eight 0.5%.
+Two fingerprints differ in at least as many bits as their population counts do. So the fingerprints of each count are
+cut into tiles of bounded size, and two tiles are compared only if their counts lie within the radius. At radius 4
+that leaves 57% of all pairs, which is fine for a million fingerprints but not for a billion.
+
+Larger sets are therefore tiled bucket by bucket. Of `radius + k` blocks of bits, two fingerprints within the radius
+agree in at least `k`, so they meet in a bucket for at least one choice of `k` blocks. No link is lost, and `k` grows
+with the set, so that the work per fingerprint stays bounded.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
-from math import comb, prod
+from itertools import combinations, count, pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.runtime.scratch import Scratch
 
-# A cell's number has one digit for each segment. The base leaves room for a count of up to 64 and any step from it.
-_BASE = 130
-_MAX_SEGMENTS = 8
-_MAX_NEIGHBOURS = 4000
+# Below this, starting the comparison of two tiles would cost more than making it.
+_MIN_BUCKET_SIZE = 256
 # Comparisons made at once: few enough for their results to stay in the processor's cache.
 _BLOCK = 1 << 16
 
 
-def _masks(segments: int) -> list[int]:
-    return [(1 << high) - (1 << low) for low, high in pairwise(64 * part // segments for part in range(segments + 1))]
-
-
-def _steps(segments: int, radius: int) -> list[int]:
-    """What to add to a cell's number to reach each cell whose counts differ by at most the radius in all."""
-    if not segments:
-        return [0]
-    changes = range(-radius, radius + 1)
-    return [rest * _BASE + change for change in changes for rest in _steps(segments - 1, radius - abs(change))]
+def choose_shared_blocks(fingerprints: int, radius: int) -> int:
+    """The most blocks for a bucket's members to agree in that leave buckets large enough and each halve the pairs."""
+    share_of_pairs = 1.0
+    for shared in count(1):
+        buckets = 2 ** (64 * shared / (radius + shared))
+        reduced = comb(radius + shared, shared) / buckets
+        if fingerprints / buckets < _MIN_BUCKET_SIZE or reduced > share_of_pairs / 2:
+            return shared - 1
+        share_of_pairs = reduced
 
 
-def choose_segments(fingerprints: int, tile_size: int, radius: int) -> int:
-    """As many segments as still leave the fullest cell with a whole tile. More would ship tiny tiles to many places."""
-    for segments in range(2, _MAX_SEGMENTS + 1):
-        widths = [mask.bit_count() for mask in _masks(segments)]
-        fullest = fingerprints * prod(comb(width, width // 2) for width in widths) / 2**64
-        if fullest < tile_size or len(_steps(segments, radius)) > _MAX_NEIGHBOURS:
-            return segments - 1
-    return _MAX_SEGMENTS
+def _bucket_masks(shared: int, radius: int) -> np.ndarray:
+    """The bits of each choice of shared blocks. With no shared block, that is one empty mask, and so one bucket."""
+    blocks = max(1, radius + shared)
+    masks = [(1 << high) - (1 << low) for low, high in pairwise(64 * edge // blocks for edge in range(blocks + 1))]
+    return np.array([sum(chosen) for chosen in combinations(masks, shared)], np.uint64).view(np.int64)
 
 
-def _cell(fingerprint: Column, segments: int) -> Column:
-    signed_masks = np.array(_masks(segments), np.uint64).view(np.int64).tolist()
-    counts = (F.bit_count(fingerprint.bitwiseAND(mask)).cast("long") for mask in signed_masks)
-    return sum(count * _BASE**digit for digit, count in enumerate(counts))
+def _with_cells(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """Each `fingerprint` with every `cell` that it is in: a bucket, and its number of `ones`."""
+    masks = _bucket_masks(choose_shared_blocks(fingerprints.count(), radius), radius)
+    fingerprint, mask = F.col("fingerprint"), F.col("mask")
+    cell = F.struct(mask, fingerprint.bitwiseAND(mask).alias("bits"), F.bit_count(fingerprint).alias("ones"))
+    return fingerprints.withColumn("mask", F.explode(F.lit(masks))).select(fingerprint, cell.alias("cell"))
 
 
-def _tile_pairs(cells: DataFrame, segments: int, radius: int) -> DataFrame:
-    """Each pair of a `left` and a `right` tile whose counts are within the radius, once."""
-    forward = F.lit(np.array([step for step in _steps(segments, radius) if step >= 0], np.int64))
-    tile = F.struct("cell", "part")
-    parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    reaching = cells.withColumn("part", parts).select(tile.alias("left"), F.explode(forward).alias("step"))
-    reached = reaching.withColumn("cell", F.col("left.cell") + F.col("step")).join(cells, "cell")
-    return reached.withColumn("part", parts).select("left", tile.alias("right")).filter("left <= right")
+def _tile_pairs(cells: DataFrame, radius: int) -> DataFrame:
+    """Each pair of a `left` and a `right` tile of one bucket whose population counts are within the radius, once."""
+    tile, parts = F.struct("cell", "part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    lefts = cells.withColumn("part", parts).select(tile.alias("left"))
+    reached = F.col("left.cell").withField("ones", F.col("left.cell.ones") + F.col("step"))
+    near = lefts.withColumn("step", F.explode(F.lit(list(range(radius + 1))))).withColumn("cell", reached)
+    rights = near.join(cells, "cell").withColumn("part", parts)
+    return rights.select("left", tile.alias("right")).filter("left <= right")
 
 
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -105,14 +104,13 @@ def hamming_links(fingerprints: DataFrame, radius: int, tile_size: int, scratch:
     """
     if not 0 <= radius <= 64:
         raise ValueError(f"the radius must be between 0 and 64, not {radius}")
-    segments = choose_segments(fingerprints.count(), tile_size, radius)
-    placed = fingerprints.select("fingerprint", _cell(F.col("fingerprint"), segments).alias("cell"))
+    placed = _with_cells(fingerprints, radius)
     cells = scratch.keep(placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("parts")))
     tile = F.struct("cell", F.pmod(F.xxhash64("fingerprint"), F.col("parts")).alias("part"))
     tiles = placed.join(cells, "cell").groupBy(tile.alias("tile")).agg(F.collect_list("fingerprint"))
 
     # The last join must shuffle, for that is what spreads the comparisons over the cluster.
-    pairs = _tile_pairs(cells, segments, radius).join(tiles.toDF("left", "left_members").hint("merge"), "left")
+    pairs = _tile_pairs(cells, radius).join(tiles.toDF("left", "left_members").hint("merge"), "left")
     pairs = pairs.join(tiles.toDF("right", "right_members").hint("merge"), "right")
     return pairs.select("left_members", "right_members").mapInArrow(
         partial(_link_batches, radius=radius), "a long, b long"

@@ -47,19 +47,19 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     assert_same_rows(near_duplicate_groups(documents(spark, texts)), expected)
 
 
-@pytest.mark.parametrize("segments, tile_size, radius", [(1, 8, 4), (2, 3, 4), (5, 100, 3), (8, 1, 4), (3, 50, 0)])
-def test_no_link_is_lost_however_the_fingerprints_are_tiled(spark, monkeypatch, segments, tile_size, radius):
-    monkeypatch.setattr(hamming, "choose_segments", lambda *_: segments)
-    values = walks(segments)
+@pytest.mark.parametrize("shared, tile_size, radius", [(0, 8, 4), (1, 2, 4), (2, 100, 3), (3, 1, 4), (0, 50, 0)])
+def test_no_link_is_lost_however_the_fingerprints_are_tiled(spark, monkeypatch, shared, tile_size, radius):
+    monkeypatch.setattr(hamming, "choose_shared_blocks", lambda *_: shared)
+    values = walks(shared)
     fingerprints = spark.createDataFrame([(value,) for value in values], "fingerprint long").coalesce(2)
     links = rows_of(hamming.hamming_links(fingerprints, radius, tile_size, Scratch(spark)))
     assert connected(values, links) == brute_force.components(values, radius)
 
 
-def test_larger_corpora_get_more_segments_unless_the_radius_is_wide():
-    chosen = [hamming.choose_segments(10**power, 8192, radius=4) for power in range(12)]
-    assert chosen == sorted(chosen) and (chosen[0], chosen[-1]) == (1, 8)
-    assert hamming.choose_segments(10**11, 8192, radius=16) == 2
+def test_larger_corpora_get_finer_buckets_unless_the_radius_is_too_wide_for_them_to_help():
+    chosen = [hamming.choose_shared_blocks(size, radius=4) for size in (0, 10**6, 10**7, 10**9, 10**11)]
+    assert chosen == [0, 0, 1, 2, 3]
+    assert hamming.choose_shared_blocks(10**11, radius=16) == 0
 
 
 def test_a_cluster_of_near_copies_gives_fewer_links_than_members():
