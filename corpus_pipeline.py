@@ -25,7 +25,8 @@ from lotwise.runtime.scratch import Scratch
 
 def _rewrite(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that an operator returns, with its texts and their lengths. Every other column stays as it was."""
-    rewritten = operator(wrap(docs).select("row", "row.doc_id", "row.text", "row.source"))
+    others = F.col("row").withField("text", F.lit("")).alias("row")
+    rewritten = operator(wrap(docs).select(others, "row.doc_id", "row.text", "row.source"))
     return unwrap(rewritten, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
