@@ -1,7 +1,7 @@
 """Byte-pair merging of many short sequences at once, in ragged numpy arrays."""
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cached_property
 from itertools import pairwise
 
@@ -13,34 +13,40 @@ _UTF8_LIMITS = (0x80, 0x800, 0x10000)
 
 
 class MergeRules:
-    """A vocabulary as arrays. Two neighbouring symbols merge if together they spell a piece, best score first.
+    """A vocabulary as arrays. Two neighbouring symbols merge if their pair has a rank, lowest rank first.
 
     Symbols 0 to 3 stand for all characters that no piece contains, by their length in UTF-8. A character that ends
     up alone without being a piece costs one token for each of its bytes.
     """
 
-    def __init__(self, scores: Mapping[str, float]):
-        characters = sorted({character for piece in scores for character in piece})
-        spellings = characters + [piece for piece in scores if len(piece) > 1]
+    def __init__(self, pieces: Collection[str], ranks: Mapping[tuple[str, str], int]):
+        characters = sorted({character for piece in pieces for character in piece})
+        spellings = characters + [piece for piece in pieces if len(piece) > 1]
         number = {spelling: symbol for symbol, spelling in enumerate(spellings, start=4)}
-        self.costs = np.array([1, 2, 3, 4, *(1 if each in scores else len(each.encode()) for each in spellings)])
+        self.costs = np.array([1, 2, 3, 4, *(1 if each in pieces else len(each.encode()) for each in spellings)])
 
         code_points = np.arange(max(ord(characters[-1]), _UTF8_LIMITS[-1]) + 2)
         self._symbols = np.searchsorted(_UTF8_LIMITS, code_points, side="right").astype(np.int32)
         self._symbols[[ord(each) for each in characters]] = [number[each] for each in characters]
 
-        touching = {number[a] << 32 | number[b] for piece in scores for a, b in pairwise(piece)}
+        touching = {number[a] << 32 | number[b] for piece in pieces for a, b in pairwise(piece)}
         self._touching = np.array([*sorted(touching), np.iinfo(np.int64).max])
 
-        rank = {score: place for place, score in enumerate(sorted(set(scores.values()), reverse=True))}
         rules = sorted(
-            (number[piece[:cut]] << 32 | number[piece[cut:]], rank[score], number[piece])
-            for piece, score in scores.items()
-            for cut in range(1, len(piece))
-            if piece[:cut] in number and piece[cut:] in number
+            (number[left] << 32 | number[right], rank, number[left + right])
+            for (left, right), rank in ranks.items()
+            if left in number and right in number
         )
         self.no_rule = len(rules)
-        self._pairs, self.ranks, self.results = np.array([*rules, (np.iinfo(np.int64).max, len(rank), 0)]).T.copy()
+        last = (np.iinfo(np.int64).max, max(ranks.values(), default=0) + 1, 0)
+        self._pairs, self.ranks, self.results = np.array([*rules, last]).T.copy()
+
+    @classmethod
+    def from_scores(cls, scores: Mapping[str, float]) -> "MergeRules":
+        """The rules by which any two symbols merge that together spell a piece, best score first."""
+        rank = {score: place for place, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        cuts = ((piece, cut) for piece in scores for cut in range(1, len(piece)))
+        return cls(scores, {(piece[:cut], piece[cut:]): rank[scores[piece]] for piece, cut in cuts})
 
     def symbols(self, text: str) -> np.ndarray:
         """The symbol of each character."""

@@ -1,4 +1,9 @@
-"""Counting the tokens that a SentencePiece BPE model makes of a text, without producing them."""
+"""Counting the tokens that a BPE tokenizer makes of a text, without producing them."""
+
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -6,55 +11,111 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lotwise.llm.pair_merging import MergeRules, count_symbols
+from lotwise.llm.token_pieces import read_byte_level_definition
 from lotwise.llm.word_batches import offsets_and_bytes, split_words, text_slices
 
 _SPACE_SIGN = "▁"
 # A model that normalises, lacks byte fallback or is not BPE treats this text differently from the code here.
 _PROBE = "  Unbelievably\tﬁne   Ａ\u0301 tokenisations of 2024: \U0010fffd中文 <s>\r\n"
+# Options of a byte-level model under which the merges alone no longer decide its tokens.
+_UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """What a tokenizer puts before every text, and how many tokens it makes of each of an array of words."""
+
+    prefix: str
+    count_words: Callable[[pa.Array], np.ndarray]
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The tokens of texts that already begin with the prefix."""
+        words = split_words(texts)
+        per_word = self.count_words(words.distinct)
+        return np.diff(np.cumulative_sum(per_word[words.sequence], include_initial=True)[words.bounds])
 
 
-def _count_texts(texts: pa.Array, rules: MergeRules) -> np.ndarray:
-    """The tokens of texts that already begin with the space which the model puts before them."""
-    words = split_words(texts)
-    characters = offsets_and_bytes(words.distinct)[1].tobytes().decode().replace(" ", _SPACE_SIGN)
-    per_word = count_symbols(rules.symbols(characters), pc.utf8_length(words.distinct).to_numpy(), rules)
-    return np.diff(np.cumulative_sum(per_word[words.sequence], include_initial=True)[words.bounds])
+def _merge_characters(words: pa.Array, rules: MergeRules) -> np.ndarray:
+    characters = offsets_and_bytes(words)[1].tobytes().decode().replace(" ", _SPACE_SIGN)
+    return count_symbols(rules.symbols(characters), pc.utf8_length(words).to_numpy(), rules)
 
 
-def load_rules(model_path: str) -> MergeRules:
-    """The merges of a SentencePiece model. It must be BPE with byte fallback, and leave texts as they are."""
-    model = SentencePieceProcessor(model_file=model_path)
+def _merge_bytes(words: pa.Array, rules: MergeRules, added_token: re.Pattern) -> np.ndarray:
+    """An added token counts as one. What lies between them is cut into pre-tokens, with a character for each byte."""
+    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    counts, owners, pre_tokens = np.zeros(len(words), np.int64), [], []
+    for owner, stretches in enumerate(map(added_token.split, words.to_pylist())):
+        counts[owner] = len(stretches) - 1
+        found = [pre_token for stretch in stretches for pre_token, _ in cut(stretch)]
+        pre_tokens += found
+        owners += [owner] * len(found)
+    lengths = np.fromiter(map(len, pre_tokens), np.int64)
+    np.add.at(counts, np.array(owners, np.int64), count_symbols(rules.symbols("".join(pre_tokens)), lengths, rules))
+    return counts
+
+
+def _load_sentencepiece(path: str) -> Vocabulary:
+    model = SentencePieceProcessor(model_file=path)
     reserved = (model.is_control, model.is_unknown, model.is_byte)
     ordinary = (number for number in range(len(model)) if not any(is_kind(number) for is_kind in reserved))
     scores = {model.id_to_piece(number): model.get_score(number) for number in ordinary}
-    rules = MergeRules(scores)
+    vocabulary = Vocabulary(" ", partial(_merge_characters, rules=MergeRules.from_scores(scores)))
     if (
         any(_SPACE_SIGN in piece.lstrip(_SPACE_SIGN) for piece in scores)
         or model.normalize(_PROBE) != f" {_PROBE}".replace(" ", _SPACE_SIGN)
-        or len(model.encode(_PROBE)) != _count_texts(pa.array([f" {_PROBE}"]), rules)[0]
+        or len(model.encode(_PROBE)) != vocabulary.count(pa.array([f" {_PROBE}"]))[0]
     ):
-        raise ValueError(f"{model_path} is not a BPE model of single words, with byte fallback and no normalisation")
-    return rules
+        raise ValueError(f"{path} is not a BPE model of single words, with byte fallback and no normalisation")
+    return vocabulary
 
 
-def token_count(text: Column, rules: MergeRules) -> Column:
+def _load_byte_level(path: str) -> Vocabulary:
+    definition = read_byte_level_definition(path)
+    model = definition["model"]
+    if (
+        "merges" not in model
+        or any(map(model.get, _UNSUPPORTED_OPTIONS))
+        or not all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+    ):
+        raise ValueError(f"{path} is not a plain BPE model with a token for every byte")
+    pairs = (tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"])
+    rules = MergeRules(model["vocab"], {pair: rank for rank, pair in enumerate(pairs)})
+    longest_first = sorted((added["content"] for added in definition["added_tokens"]), key=len, reverse=True)
+    added_token = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+    return Vocabulary("", partial(_merge_bytes, rules=rules, added_token=added_token))
+
+
+def load_vocabulary(path: str) -> Vocabulary:
+    """A byte-level `.json` file of the `tokenizers` library, or else a SentencePiece model with byte fallback.
+
+    Either must be BPE and leave texts as they are. Other tokenizers are refused, since their counts would be wrong.
+    """
+    return _load_byte_level(path) if path.endswith(".json") else _load_sentencepiece(path)
+
+
+def token_count(text: Column, vocabulary: Vocabulary) -> Column:
     """The number of tokens in the whole text, without begin or end marks. A null or empty text has none.
 
-    Strings such as `<s>` are ordinary text. Each distinct word of a batch is merged once, all of them together.
+    Special strings count as in the tokenizer's own library: to SentencePiece `<s>` is ordinary text, while an added
+    token of a `.json` file is one token. Each distinct word of a batch is merged once, all of them together.
     """
 
     @F.arrow_udf("long")
     def count_tokens(texts: pa.Array) -> pa.Array:
         counts = np.zeros(len(texts), np.int64)
         for part in text_slices(texts):
-            counts[part] = _count_texts(texts[part], rules)
+            counts[part] = vocabulary.count(texts[part])
         return pa.array(counts)
 
-    return count_tokens(F.when(text != "", F.concat(F.lit(" "), text)))
+    return count_tokens(F.when(text != "", F.concat(F.lit(vocabulary.prefix), text)))
 
 
 def with_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
-    """Every row with `n_tokens`, its `token_count`. Only the machine that starts the job has to have the model file."""
-    return docs.withColumn("n_tokens", token_count(F.col("text"), load_rules(model_path)))
+    """Every row with `n_tokens`, its `token_count`. Only the machine that starts the job has to have the model file.
+
+    Repeated rows are each counted, and other columns pass through, except one that is itself named `n_tokens`.
+    """
+    return docs.withColumn("n_tokens", token_count(F.col("text"), load_vocabulary(model_path)))

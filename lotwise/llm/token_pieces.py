@@ -94,7 +94,8 @@ def _pieces(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, e
             yield _cut(batch["doc_id"][part], np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1, capacity)
 
 
-def _read_definition(path: str) -> str:
+def read_byte_level_definition(path: str) -> dict:
+    """A file of the `tokenizers` library, without truncation or padding. Its tokens must all stay within a word."""
     definition = json.loads(Path(path).read_text("utf-8"))
     splitter = definition["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
@@ -104,7 +105,7 @@ def _read_definition(path: str) -> str:
     )
     if definition["normalizer"] or not plain or reaching:
         raise ValueError(f"{path} is not a byte-level tokenizer whose tokens all stay within a word")
-    return json.dumps(definition | {"truncation": None, "padding": None})
+    return definition | {"truncation": None, "padding": None}
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -117,5 +118,6 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     fields = StructType.fromDDL("piece int, start long, length long, ids binary").fields
-    cut = partial(_pieces, definition=_read_definition(tokenizer_path), capacity=capacity, end_id=end_id)
+    definition = json.dumps(read_byte_level_definition(tokenizer_path))
+    cut = partial(_pieces, definition=definition, capacity=capacity, end_id=end_id)
     return docs.select("doc_id", "text").mapInArrow(cut, StructType([docs.schema["doc_id"], *fields]))

@@ -5,13 +5,14 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lotwise.llm import corpus, token_pieces, word_batches
 from lotwise.llm.pair_merging import MergeRules, count_symbols
-from lotwise.llm.token_counts import with_token_counts
+from lotwise.llm.token_counts import load_vocabulary, with_token_counts
 from lotwise.llm.token_pieces import cut_into_pieces
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support.compare import rows_of
@@ -43,8 +44,34 @@ def test_counts_equal_those_of_sentencepiece(spark, texts, working_memory):
     assert sorted(rows_of(counted, "doc_id", "n_tokens")) == list(enumerate(expected))
 
 
+def test_counts_equal_those_of_a_byte_level_tokenizer(spark, texts):
+    path = corpus.tokenizer_path(corpus.TRAINING_TOKENIZER)
+    encoded = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    counted = with_token_counts(documents(spark, texts), path)
+    assert sorted(rows_of(counted, "doc_id", "n_tokens")) == list(enumerate(len(each.ids) for each in encoded))
+
+
+def test_a_batch_without_anything_to_merge_is_counted():
+    vocabulary = load_vocabulary(corpus.tokenizer_path(corpus.TRAINING_TOKENIZER))
+    assert vocabulary.count(pa.array([None, ""])).tolist() == [0, 0]
+    assert vocabulary.count(pa.array(["<|endoftext|>" * 2])).tolist() == [2]
+
+
+def test_only_listed_pairs_merge_even_if_others_spell_a_piece():
+    rules = MergeRules({"a", "b", "c", "ab", "bc", "abc"}, {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2})
+    assert count_symbols(rules.symbols("abc"), np.array([3]), rules).tolist() == [2]
+
+
+def test_a_model_whose_merges_do_not_decide_its_tokens_is_refused(tmp_path):
+    definition = json.loads(Path(corpus.tokenizer_path(corpus.TRAINING_TOKENIZER)).read_text())
+    definition["model"]["dropout"] = 0.1
+    (tmp_path / "other.json").write_text(json.dumps(definition))
+    with pytest.raises(ValueError, match="plain BPE"):
+        load_vocabulary(str(tmp_path / "other.json"))
+
+
 def test_a_new_pair_of_better_rank_goes_before_further_occurrences_of_the_old_one():
-    rules = MergeRules({"a": 0, "b": 0, "aba": -1, "ab": -2, "bc": -3})
+    rules = MergeRules.from_scores({"a": 0, "b": 0, "aba": -1, "ab": -2, "bc": -3})
     words = ["ababc", "ab", "é", "ba"]
     assert count_symbols(rules.symbols("".join(words)), np.array([5, 2, 1, 2]), rules).tolist() == [2, 1, 2, 2]
 
