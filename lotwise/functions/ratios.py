@@ -31,9 +31,14 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def summable_yield(stage_yield: Column) -> Column:
+    """A stored yield in the widest decimal that Spark still adds up as a long."""
+    return stage_yield.cast("decimal(8,4)")
+
+
 def yield_sum(stage_yield: Column) -> Column:
-    """Aggregate: the exact sum of stored yields, in the widest decimal that Spark still adds up as a long."""
-    return F.sum(stage_yield.cast("decimal(8,4)"))
+    """Aggregate: the exact sum of stored yields."""
+    return F.sum(summable_yield(stage_yield))
 
 
 def mean_yield(total: Column, count: Column) -> Column:

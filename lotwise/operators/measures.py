@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwise import plant
 from lotwise.functions.dates import day_of, in_year, month_id_of
+from lotwise.functions.ratios import summable_yield
 from lotwise.functions.routes import at_final_stage
 from lotwise.operators.stages import pivot_stages
 
@@ -36,6 +37,11 @@ def weighed_runs(fact: DataFrame) -> DataFrame:
     return runs_at(fact, *plant.YIELD_STAGES).filter("yield_pct IS NOT NULL")
 
 
+def yield_amounts(fact: DataFrame) -> DataFrame:
+    """`weighed_runs`, each with what it adds to the number of `runs` and to their `yield_total`."""
+    return weighed_runs(fact).withColumns({"runs": F.lit(1), "yield_total": summable_yield(F.col("yield_pct"))})
+
+
 def blending_runs(fact: DataFrame, year: int | None = None) -> DataFrame:
     """The blending rows among `dated_runs`. Every batch is blended once, so these count and date batches."""
     return dated_runs(runs_at(fact, plant.DRY_BLENDING), year)

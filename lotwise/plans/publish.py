@@ -55,7 +55,7 @@ def publish_reports(
 ) -> DataFrame:
     """Write one table per report of the given modules, replacing earlier editions; returns their row counts.
 
-    The modules run side by side, and the reports of one share its per-batch measure. Read a table back with
+    The modules run side by side, and the reports of one share its measures and subtotals. Read a table back with
     `read_published`. Given `short_names` of generics, even none, the tables get their captions for charts.
     """
     stored, draft = open_star(spark, location), Snapshot.open(spark, destination).begin()

@@ -7,15 +7,14 @@ from lotwise import plant
 from lotwise.functions.dates import month_labels
 from lotwise.functions.labels import shorten
 from lotwise.functions.ratios import rounded_percent
-from lotwise.operators.measures import blending_runs, planned_batches
+from lotwise.operators.measures import blending_runs
 from lotwise.reports.ordering import form_order, top_generics
 from lotwise.star import Star
 
 
 def planned_units(star: Star, keys: list[str], year: int | None = None) -> DataFrame:
-    """`total_units` planned for the batches blended in `year` or any year, by `month_id` or product columns."""
-    batches = planned_batches(star.fact, star.job_orders, year).join(star.products, "product_id")
-    return batches.groupBy(*keys).agg(F.sum("batch_size").alias("total_units"))
+    """`total_units` planned for the batches blended in `year` or any year, by `month_id`, generic or form."""
+    return star.planned(year).groupBy(*keys).agg(F.sum("batch_size").alias("total_units"))
 
 
 def seasonal_volume(star: Star, year: int = plant.REPORT_YEAR) -> DataFrame:

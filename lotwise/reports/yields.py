@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from lotwise import plant
 from lotwise.functions.dates import month_labels
 from lotwise.functions.ratios import mean_yield_pct, rounded_percent
-from lotwise.operators.measures import dated_runs, weighed_runs
+from lotwise.operators.measures import dated_runs
 from lotwise.operators.targets import TARGET_PAIR, latest_targets
 from lotwise.reports.ordering import form_order, stage_order
 from lotwise.star import Star
 
 
-def _mean_yields(runs: DataFrame, *keys: str) -> DataFrame:
-    mean = mean_yield_pct(F.col("yield_pct"))
-    return runs.groupBy(*keys).agg(mean.alias("avg_yield_pct"), F.count("*").alias("batch_count"))
+def _mean_yields(subtotals: DataFrame, *keys: str) -> DataFrame:
+    mean = rounded_percent(F.sum("yield_total"), F.sum("runs"), 2)
+    return subtotals.groupBy(*keys).agg(mean.alias("avg_yield_pct"), F.sum("runs").alias("batch_count"))
 
 
 def _with_latest_target(star: Star, runs: DataFrame) -> DataFrame:
@@ -24,31 +24,31 @@ def _with_latest_target(star: Star, runs: DataFrame) -> DataFrame:
 
 def yield_by_stage(star: Star) -> DataFrame:
     """The mean yield of each stage, worst first."""
-    return _mean_yields(weighed_runs(star.fact), "stage").orderBy("avg_yield_pct", stage_order())
+    return _mean_yields(star.yields, "stage").orderBy("avg_yield_pct", stage_order())
 
 
 def yield_by_form_and_stage(star: Star) -> DataFrame:
     """The mean yield of each dosage form at each stage, even a stage off the form's route."""
-    runs = weighed_runs(star.fact).join(star.products, "product_id")
-    return _mean_yields(runs, "dosage_form", "stage").orderBy(form_order(), stage_order())
+    of_forms = star.form_yields.filter("dosage_form IS NOT NULL")
+    return _mean_yields(of_forms, "dosage_form", "stage").orderBy(form_order(), stage_order())
 
 
 def monthly_yield_trend(star: Star, year: int = plant.REPORT_YEAR) -> DataFrame:
     """Each stage's mean yield by the month in which the stage itself ran."""
-    means = _mean_yields(dated_runs(weighed_runs(star.fact), year), "month_id", "stage")
+    means = _mean_yields(dated_runs(star.yields, year), "month_id", "stage")
     return means.select(*month_labels("month_id"), "stage", "avg_yield_pct").orderBy("month", stage_order())
 
 
 def below_target_rate(star: Star) -> DataFrame:
     """The share of each stage's runs that are strictly below the newest target for their form."""
-    below = F.count_if(F.col("yield_pct") < F.col("target_yield"))
+    below, runs = F.sum("below_target"), F.sum("runs")
     return (
-        _with_latest_target(star, weighed_runs(star.fact))
+        star.form_yields.filter("target_yield IS NOT NULL")
         .groupBy("stage")
         .agg(
-            F.count("*").alias("total_batches"),
+            runs.alias("total_batches"),
             below.alias("below_target_count"),
-            rounded_percent(below, F.count("*"), 1).alias("below_target_pct"),
+            rounded_percent(below, runs, 1).alias("below_target_pct"),
         )
         .orderBy(F.desc("below_target_pct"), stage_order())
     )

@@ -1,15 +1,16 @@
 """The star schema as reports see it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import schemas
-from lotwise.functions.dates import in_year
+from lotwise.functions.dates import in_year, quarter_of
 from lotwise.functions.routes import final_stage
 from lotwise.operators import measures
+from lotwise.operators.targets import TARGET_PAIR, latest_targets
 
 # Left out of the dimensions, so that they don't clash with the fact's columns of the same names.
 _BOOKKEEPING = ("created_at", *schemas.LINEAGE)
@@ -20,6 +21,7 @@ class Star:
 
     A table is opened on first use, so a report lists the files of only those it reads. Lead times and losses each
     cost a shuffle of the fact; a `keep` such as `Scratch.keep` computes them once for all the reports that follow.
+    It also reduces output, yields and planned units to small subtotals, which those reports read instead of the fact.
     """
 
     def __init__(
@@ -28,6 +30,13 @@ class Star:
         self.read = cache(read)
         self._keeps_measures = keep is not None
         self._keep = keep or (lambda rows: rows)
+        self._planned: dict[int | None, DataFrame] = {}
+
+    def _subtotals(self, rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+        """Amounts for reports to sum by any of the keys. Unless they are kept, every row is its own subtotal."""
+        if not self._keeps_measures:
+            return rows.select(*keys, *amounts)
+        return self._keep(rows.groupBy(*keys).agg(*(F.sum(amount).alias(amount) for amount in amounts)))
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -60,6 +69,34 @@ class Star:
         """The fact rows at the last stage of their product's route."""
         return measures.final_runs(self.fact, self.products)
 
+    @cached_property
+    def output(self) -> DataFrame:
+        """Subtotals of the finished units, by generic, form and `quarter`, which is null for undated output."""
+        finished = self.final_runs.filter("actual_output_units IS NOT NULL")
+        finished = finished.withColumn("quarter", quarter_of("date_id"))
+        return self._subtotals(finished, ["generic_name", "dosage_form", "quarter"], ["actual_output_units"])
+
+    def planned(self, year: int | None) -> DataFrame:
+        """Subtotals of the `batch_size` blended in `year` or any year, by generic, form and `month_id`."""
+        if year not in self._planned:
+            batches = measures.planned_batches(self.fact, self.job_orders, year).join(self.products, "product_id")
+            self._planned[year] = self._subtotals(batches, ["generic_name", "dosage_form", "month_id"], ["batch_size"])
+        return self._planned[year]
+
+    @cached_property
+    def yields(self) -> DataFrame:
+        """Subtotals of the weighed `runs` and their `yield_total`, by stage and `date_id`."""
+        return self.form_yields if self._keeps_measures else measures.yield_amounts(self.fact)
+
+    @cached_property
+    def form_yields(self) -> DataFrame:
+        """`yields`, also by form and its newest `target_yield`, if any, with the number of runs `below_target`."""
+        runs = measures.yield_amounts(self.fact).join(self.products, "product_id", "left")
+        judged = runs.join(latest_targets(self.targets), TARGET_PAIR, "left")
+        judged = judged.withColumn("below_target", (F.col("yield_pct") < F.col("target_yield")).cast("int"))
+        keys = ["stage", "date_id", "dosage_form", "target_yield"]
+        return self._subtotals(judged, keys, ["runs", "yield_total", "below_target"])
+
     @cached_property
     def lead_times(self) -> DataFrame:
         """The days from blending to the final stage, for every batch that has both dates."""

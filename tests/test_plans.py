@@ -12,6 +12,7 @@ from lotwise.operators import audit, cleaning, dedupe, gate, quality
 from lotwise.operators.quarantine import screen_records
 from lotwise.plans import setup
 from lotwise.plans.load import load_delivery
+from lotwise.plans.publish import MODULES
 from lotwise.queries import batches, reports
 from lotwise.queries.trial import trial_warehouse
 from lotwise.runtime.scratch import Scratch
@@ -20,6 +21,7 @@ from lotwise.sources.records import Delivery
 from lotwise.sources.snapshots import Draft
 from lotwise.sources.tables import read_cleaning_lists, read_table
 from lotwise.sources.warehouse import open_star
+from lotwise.star import Star
 from tests.support.tables import cleaning_lists, sheet
 
 # HotSpot leaves longer methods to its interpreter.
@@ -108,6 +110,20 @@ def test_a_yearly_report_reads_one_stage_folder_and_pushes_its_dates_down(spark,
     assert "ReadSchema: struct<date_id:int>" in plan
 
 
+@pytest.mark.parametrize("module, passes", [(1, 2), (5, 1), (7, 2)])
+def test_the_reports_of_a_module_share_their_passes_over_the_fact(spark, small_folder, module, passes):
+    scratch = RecordingScratch(spark)
+    star = Star(open_star(spark, small_folder).read, scratch.keep)
+    results = [report(star) for report in MODULES[module]]
+    fact_files = set(star.fact.inputFiles())
+    assert sum(not fact_files.isdisjoint(job.inputFiles()) for job in (*scratch.steps, *results)) == passes
+
+
+def test_a_yield_trend_on_its_own_joins_nothing_and_reads_only_its_year(spark, small_folder, plan_of):
+    plan = plan_of(reports.monthly_yield_trend(spark, small_folder), "formatted")
+    assert "Join" not in plan and "GreaterThanOrEqual(date_id,20250101)" in plan
+
+
 def rows_scanned(result: DataFrame) -> int:
     """How many rows the Parquet reader decodes for a result that is planned without adaptive execution."""
     result.collect()

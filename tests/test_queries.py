@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.cli import named_queries
-from lotwise.plans.publish import MODULES
+from lotwise.plans.publish import MODULES, publish_reports
 from lotwise.queries import reports, sheets, streams, warehouse
 from lotwise.queries.statements import has_statement, statement
+from lotwise.sources.snapshots import read_published
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 
 QUERIES = named_queries()
@@ -78,6 +79,12 @@ def test_published_reports_have_the_rows_of_their_statements(spark, folder):
     assert_same_rows(reports.publish_report_modules(spark, folder), expected)
 
 
+def test_reports_made_from_shared_subtotals_have_the_values_of_their_statements(spark, folder, tmp_path):
+    connection = connect(folder)
+    for (name,) in rows_of(publish_reports(spark, folder, str(tmp_path), modules=(1, 5, 7)), "report"):
+        assert_matches_sql(read_published(spark, str(tmp_path), name), connection, name)
+
+
 def test_workbooks_give_back_the_sheet_they_were_written_from(spark, awkward_folder):
     assert_matches_sql(sheets.ingest_workbooks(spark, awkward_folder), connect(awkward_folder), "ingest_sheet_exports")
 
