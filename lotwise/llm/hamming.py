@@ -1,8 +1,8 @@
 """Linking 64-bit fingerprints that differ in few bits, by exact comparison of tiles.
 
-Two fingerprints differ in at least as many bits as their population counts do. So the fingerprints of each count are
-cut into tiles of bounded size, and two tiles are compared only if their counts lie within the radius. At radius 4
-that leaves 57% of all pairs, which is fine for a million fingerprints but not for a billion.
+Two fingerprints differ in at least as many bits as their population counts do. So the fingerprints are lined up by
+count and cut into tiles of bounded size, and two tiles are compared only where their counts lie within the radius. At
+radius 4 that leaves 57% of all pairs, which is fine for a million fingerprints but not for a billion.
 
 Larger sets are therefore tiled bucket by bucket. Of `radius + k` blocks of bits, two fingerprints within the radius
 agree in at least `k`, so they meet in a bucket for at least one choice of `k` blocks. No link is lost, and `k` grows
@@ -16,7 +16,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.runtime.scratch import Scratch
@@ -45,22 +45,40 @@ def _bucket_masks(shared: int, radius: int) -> np.ndarray:
     return np.array([sum(chosen) for chosen in combinations(masks, shared)], np.uint64).view(np.int64)
 
 
-def _with_cells(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """Each `fingerprint` with every `cell` that it is in: a bucket, and its number of `ones`."""
+def _in_buckets(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """Each `fingerprint` and its number of `ones`, once for every `bucket` that it is in.
+
+    A bucket is named by a hash. If two names collide, their buckets become one, which only costs comparisons.
+    """
     masks = _bucket_masks(choose_shared_blocks(fingerprints.count(), radius), radius)
-    fingerprint, mask = F.col("fingerprint"), F.col("mask")
-    cell = F.struct(mask, fingerprint.bitwiseAND(mask).alias("bits"), F.bit_count(fingerprint).alias("ones"))
-    return fingerprints.withColumn("mask", F.explode(F.lit(masks))).select(fingerprint, cell.alias("cell"))
+    return fingerprints.withColumn("mask", F.explode(F.lit(masks))).selectExpr(
+        "fingerprint", "bit_count(fingerprint) AS ones", "xxhash64(mask, fingerprint & mask) AS bucket"
+    )
+
+
+def _line_up(placed: DataFrame, radius: int) -> DataFrame:
+    """Give each number of `ones` its places in the bucket's line, from `first` to `last`.
+
+    `reach` is the last place whose population count is within the radius. The window sees at most 65 rows.
+    """
 
+    def places_up_to(more_ones: int) -> Column:
+        line = Window.partitionBy("bucket").orderBy("ones")
+        return F.sum("count").over(line.rangeBetween(Window.unboundedPreceding, more_ones))
 
-def _tile_pairs(cells: DataFrame, radius: int) -> DataFrame:
-    """Each pair of a `left` and a `right` tile of one bucket whose population counts are within the radius, once."""
-    tile, parts = F.struct("cell", "part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    lefts = cells.withColumn("part", parts).select(tile.alias("left"))
-    reached = F.col("left.cell").withField("ones", F.col("left.cell.ones") + F.col("step"))
-    near = lefts.withColumn("step", F.explode(F.lit(list(range(radius + 1))))).withColumn("cell", reached)
-    rights = near.join(cells, "cell").withColumn("part", parts)
-    return rights.select("left", tile.alias("right")).filter("left <= right")
+    places = {"first": places_up_to(0) - F.col("count"), "last": places_up_to(0) - 1, "reach": places_up_to(radius) - 1}
+    return placed.groupBy("bucket", "ones").count().withColumns(places)
+
+
+def _tile_at(place: Column | str, tile_size: int) -> Column:
+    return F.call_function("div", place, F.lit(tile_size))
+
+
+def _tile_pairs(line: DataFrame, tile_size: int) -> DataFrame:
+    """Each pair of a `left` and a `right` tile of one `bucket` that have population counts within the radius, once."""
+    spanned = F.explode(F.sequence(_tile_at("first", tile_size), _tile_at("last", tile_size)))
+    lefts = line.withColumn("left", spanned).groupBy("bucket", "left").agg(F.max("reach").alias("reach"))
+    return lefts.select("bucket", "left", F.explode(F.sequence("left", _tile_at("reach", tile_size))).alias("right"))
 
 
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -72,19 +90,33 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             roots[:] = above
 
 
+def _by_population(tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A tile's fingerprints and their population counts, ordered by count and then by value."""
+    ones = np.bitwise_count(tile.view(np.uint64)).astype(np.int16)
+    order = np.lexsort((tile, ones))
+    return tile[order], ones[order]
+
+
 def link_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Compare two tiles in full, and return a forest that connects exactly what their close pairs connect.
+    """Compare two tiles, and return a forest that connects exactly what their close pairs connect.
 
-    A cluster of near copies thus yields fewer links than it has members, however many of its pairs are close.
+    A cluster of near copies thus yields fewer links than it has members, however many of its pairs are close. Each
+    strip of the left tile skips the part of the right one whose population counts are out of its reach.
     """
+    (left, left_ones), (right, right_ones) = _by_population(left), _by_population(right)
     nodes, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
     roots = np.arange(len(nodes))
+    # Within one tile, each fingerprint has to meet only those after it.
+    starts = np.arange(len(left)) + 1 if np.array_equal(left, right) else right_ones.searchsorted(left_ones - radius)
+    ends = right_ones.searchsorted(left_ones + radius, side="right")
     height = max(1, _BLOCK // len(right))
     for top in range(0, len(left), height):
-        distances = np.bitwise_count((left[top : top + height, None] ^ right).view(np.uint64))
-        if distances.min() <= radius:
-            rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(right))
-            _unite(roots, numbers[top + rows], numbers[len(left) + columns])
+        strip = left[top : top + height]
+        reached = right[starts[top] : ends[top + len(strip) - 1]]
+        distances = np.bitwise_count((strip[:, None] ^ reached).view(np.uint64))
+        if distances.size and distances.min() <= radius:
+            rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(reached))
+            _unite(roots, numbers[top + rows], numbers[len(left) + starts[top] + columns])
     linked = roots != np.arange(len(nodes))
     return nodes[roots[linked]], nodes[linked]
 
@@ -104,14 +136,16 @@ def hamming_links(fingerprints: DataFrame, radius: int, tile_size: int, scratch:
     """
     if not 0 <= radius <= 64:
         raise ValueError(f"the radius must be between 0 and 64, not {radius}")
-    placed = _with_cells(fingerprints, radius)
-    cells = scratch.keep(placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("parts")))
-    tile = F.struct("cell", F.pmod(F.xxhash64("fingerprint"), F.col("parts")).alias("part"))
-    tiles = placed.join(cells, "cell").groupBy(tile.alias("tile")).agg(F.collect_list("fingerprint"))
+    placed = _in_buckets(fingerprints, radius)
+    line = scratch.keep(_line_up(placed, radius))
+    # A hash deals out the places of one population count, so that even the most common count needs no sort.
+    tile = _tile_at(F.col("first") + F.pmod(F.xxhash64("fingerprint"), F.col("count")), tile_size).alias("tile")
+    tiles = placed.join(line, ["bucket", "ones"]).groupBy("bucket", tile).agg(F.collect_list("fingerprint"))
 
     # The last join must shuffle, for that is what spreads the comparisons over the cluster.
-    pairs = _tile_pairs(cells, radius).join(tiles.toDF("left", "left_members").hint("merge"), "left")
-    pairs = pairs.join(tiles.toDF("right", "right_members").hint("merge"), "right")
+    pairs = _tile_pairs(line, tile_size)
+    for side in ("left", "right"):
+        pairs = pairs.join(tiles.toDF("bucket", side, f"{side}_members").hint("merge"), ["bucket", side])
     return pairs.select("left_members", "right_members").mapInArrow(
         partial(_link_batches, radius=radius), "a long, b long"
     )

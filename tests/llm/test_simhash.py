@@ -56,6 +56,25 @@ def test_no_link_is_lost_however_the_fingerprints_are_tiled(spark, monkeypatch,
     assert connected(values, links) == brute_force.components(values, radius)
 
 
+@pytest.mark.parametrize("tile_size", [1, 3, 100])
+def test_population_counts_exactly_the_radius_apart_are_still_compared(spark, tile_size):
+    staircase = {signed((1 << ones) - 1) for ones in (*range(0, 33, 4), *range(37, 62, 4), 64)}
+    fingerprints = spark.createDataFrame([(value,) for value in staircase], "fingerprint long").coalesce(2)
+    groups = connected(staircase, rows_of(hamming.hamming_links(fingerprints, 4, tile_size, Scratch(spark))))
+    assert groups == brute_force.components(staircase, 4) and len(set(groups.values())) == 2
+
+
+@pytest.mark.parametrize("block", [1, 1000, 1 << 16])
+def test_strips_of_any_height_find_every_close_pair(monkeypatch, block):
+    monkeypatch.setattr(hamming, "_BLOCK", block)
+    values = walks(5)
+    shuffled = np.random.default_rng(0).permutation(sorted(values))
+    for left, right in ((shuffled[::2], shuffled[1::2]), (shuffled, shuffled[::-1])):
+        close = [(a, b) for a in left.tolist() for b in right.tolist() if ((a ^ b) % 2**64).bit_count() <= 4]
+        links = zip(*(side.tolist() for side in hamming.link_tiles(left, right, radius=4)))
+        assert connected(values, list(links)) == connected(values, close)
+
+
 def test_larger_corpora_get_finer_buckets_unless_the_radius_is_too_wide_for_them_to_help():
     chosen = [hamming.choose_shared_blocks(size, radius=4) for size in (0, 10**6, 10**7, 10**9, 10**11)]
     assert chosen == [0, 0, 1, 2, 3]
