@@ -70,24 +70,30 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.7) -> DataFrame:
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    """Walk through the spans from the left, keeping the text before each and skipping what it covers."""
+    """The stretches of text between the spans and a mark after each, joined in one pass however many they are.
+
+    A span with n others before it overlaps none of them exactly if the n-th smallest end is not past its start.
+    """
+
+    def rewrite(parts: Column) -> Column:
+        characters, ends = parts["characters"], parts["ends"]
 
-    def rewrite(characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             return F.array_join(F.slice(characters, (start + 1).cast("int"), (end - start).cast("int")), "")
 
-        def advance(state: Column, span: Column) -> Column:
-            marked = F.concat(state["done"], between(state["at"], span["start"]), F.format_string("[%S]", span["kind"]))
-            done = F.when(span["start"] >= state["at"], marked).otherwise(state["done"])
-            return F.struct(done.alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
+        def marked(span: Column, rank: Column) -> Column:
+            mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(ends[rank] <= span["start"], F.concat(between(ends[rank], span["start"]), mark))
 
-        def finish(state: Column) -> Column:
-            return F.concat(state["done"], between(state["at"], F.size(characters)))
+        rest = between(F.element_at(ends, -1), F.size(characters))
+        return F.concat(F.array_join(F.transform(parts["spans"], marked), ""), rest)
 
-        ordered = F.sort_array(F.arrays_zip(*(spans[name].alias(name) for name in ("start", "end", "kind"))))
-        return F.aggregate(ordered, F.expr("struct('' AS done, 0L AS at)"), advance, finish)
-
-    return bind(F.split(text, ""), rewrite)
+    parts = F.struct(
+        F.split(text, "").alias("characters"),
+        F.sort_array(F.arrays_zip(*(spans[name].alias(name) for name in ("start", "end", "kind")))).alias("spans"),
+        F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long")).alias("ends"),
+    )
+    return bind(parts, rewrite)
 
 
 def redact_personal_data(docs: DataFrame, threshold: float = 0.7) -> DataFrame:
