@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm import robust_covariance
+from lotwise.llm.columns import identity, unwrap, wrap
 from lotwise.llm.text_statistics import text_statistics
 from lotwise.runtime.scratch import Scratch
 
@@ -87,3 +88,15 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     scored = robust_covariance.with_distance(measured.join(by_group, _cohort(2) == F.col("group"), "left"), dimensions)
     typical = F.col("distance") <= robust_covariance.chi_square_quantile(rules.confidence, dimensions)
     return scored.select(*counts.columns, "base_failed", "distance", F.coalesce(typical, F.lit(False)).alias("kept"))
+
+
+def drop_outliers(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The rows, unchanged, that `judge_quality` keeps. Rows under one id, or none, each get their own verdict.
+
+    The texts are measured once, and shuffled at most once, to meet the list of the documents that go.
+    """
+    document = identity(F.col("row.doc_id"), F.col("row.text")).alias("document")
+    keyed = wrap(docs).withColumn("doc_id", F.struct(document, "row.lang", "row.source"))
+    judged = judge_quality(keyed.select("doc_id", "row.text", "row.lang", "row.source"), rules)
+    rejected = Scratch(docs.sparkSession).keep(judged.filter("NOT kept").select("doc_id").distinct())
+    return unwrap(keyed.join(rejected, "doc_id", "left_anti"))

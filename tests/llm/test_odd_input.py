@@ -44,6 +44,10 @@ ONE_ROW_EACH: dict[str, Callable[[DataFrame], DataFrame]] = {
     "redact_personal_data": pii.redact_personal_data,
     "score_quality": lambda docs: quality_classifier.score_quality(docs, docs.filter("doc_id >= 100")),
 }
+OPERATORS = ONE_ROW_EACH | {
+    "drop_outliers": quality_rules.drop_outliers,
+    "drop_exact_duplicates": exact_dedup.drop_exact_duplicates,
+}
 STAGES = dict(corpus_pipeline.STAGES)
 
 
@@ -55,7 +59,7 @@ def results(spark, small_folder, request) -> Iterator[dict[tuple[str, str], Futu
     inputs = {"empty": documents(spark, []), "odd": odd, "clashing": crowded}
 
     def apply(name: str, docs: DataFrame) -> DataFrame:
-        result = STAGES[name](spark, docs, small_folder) if name in STAGES else ONE_ROW_EACH[name](docs)
+        result = STAGES[name](spark, docs, small_folder) if name in STAGES else OPERATORS[name](docs)
         return spark.createDataFrame(result.toArrow())
 
     selected = [item for item in request.session.items if item.module is request.module]
@@ -65,7 +69,7 @@ def results(spark, small_folder, request) -> Iterator[dict[tuple[str, str], Futu
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [*ONE_ROW_EACH, *STAGES])
+@pytest.mark.parametrize("name", [*OPERATORS, *STAGES])
 def test_an_empty_table_gives_an_empty_result_with_the_usual_columns(results, name):
     empty = results[name, "empty"].result()
     assert empty.isEmpty() and empty.dtypes == results[name, "odd"].result().dtypes
@@ -76,7 +80,7 @@ def test_null_and_repeated_rows_each_get_one_result(results, name):
     assert_same_rows(results[name, "odd"].result().select("doc_id"), [(row["doc_id"],) for row in odd_rows()])
 
 
-@pytest.mark.parametrize("name", [*ONE_ROW_EACH, *STAGES])
+@pytest.mark.parametrize("name", [*OPERATORS, *STAGES])
 def test_further_columns_change_no_result_and_are_not_changed(results, name):
     plain, crowded = results[name, "odd"].result(), results[name, "clashing"].result()
     assert_same_rows(crowded.select(*plain.columns), rows_of(plain))

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.llm import robust_covariance
-from lotwise.llm.quality_rules import judge_quality
+from lotwise.llm.quality_rules import drop_outliers, judge_quality
 from lotwise.llm.text_statistics import text_statistics
 from lotwise.runtime.scratch import Scratch
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 
 
 def test_statistics_equal_brute_force(spark):
@@ -80,3 +80,11 @@ def test_the_fixed_rules_end_exactly_at_their_limits(spark):
     judged = sorted(rows_of(judge_quality(documents(spark, texts)), "doc_id", "base_failed", "kept", "distance"))
     assert [row[1] for row in judged] == [True, False, False, True, True, True]
     assert all(row[2:] == (False, None) for row in judged if row[1])
+
+
+def test_outliers_are_dropped_without_the_good_rows_that_share_their_ids(spark):
+    good = [{"doc_id": seed, "text": prose(seed, 100 + seed)} for seed in range(30)]
+    good += [good[0], {"doc_id": None, "text": prose(30, 120), "lang": None, "source": None}]
+    bad = [{"doc_id": 1, "text": prose(1, 200).upper()}, {"doc_id": 2, "text": "too short"}]
+    bad += [{"doc_id": None, "text": None, "lang": None, "source": None}] * 2
+    assert_same_rows(drop_outliers(documents(spark, good + bad)), rows_of(documents(spark, good)))
