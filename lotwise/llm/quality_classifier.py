@@ -76,8 +76,18 @@ def score_quality(docs: DataFrame, trusted: DataFrame, prior: float | None = Non
     return examples.select("doc_id", _score(model, F.col("features")).alias("score"))
 
 
-def drop_low_quality(docs: DataFrame, trusted: DataFrame, threshold: float, prior: float | None = None) -> DataFrame:
-    """The rows, unchanged, whose `score_quality` is at least the threshold. Texts are read twice, but not shuffled."""
+def train_quality_model(docs: DataFrame, trusted: DataFrame, prior: float | None = None) -> LinearModel:
+    """The model of `score_quality`: a few numbers, by which documents that arrive later can be judged alike."""
     with Scratch(docs.sparkSession) as scratch:
         _, model = _train(docs, trusted, prior, scratch)
-    return docs.filter(_score(model, text_features(F.col("text"))) >= threshold)
+    return model
+
+
+def quality_score(text: Column, model: LinearModel) -> Column:
+    """A text's score under a trained model; 0 if it is null or has no words."""
+    return _score(model, text_features(text))
+
+
+def drop_low_quality(docs: DataFrame, trusted: DataFrame, threshold: float, prior: float | None = None) -> DataFrame:
+    """The rows, unchanged, whose `score_quality` is at least the threshold. Texts are read twice, but not shuffled."""
+    return docs.filter(quality_score(F.col("text"), train_quality_model(docs, trusted, prior)) >= threshold)
