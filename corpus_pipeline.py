@@ -7,7 +7,8 @@ In every stage, a table without rows gives a result without rows, texts of any l
 language or source is a value like any other, and further columns pass through unchanged, whatever their names.
 """
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,11 @@ from lotwise.llm.line_dedup import drop_repeated_lines
 from lotwise.llm.mixing import mix_sources
 from lotwise.llm.packing import pack_pieces
 from lotwise.llm.quality_classifier import drop_low_quality
+from lotwise.llm.resuming import write_once
 from lotwise.llm.simhash import drop_near_duplicates
+from lotwise.runtime.files import SharedPath
 from lotwise.runtime.scratch import Scratch
+from lotwise.runtime.session import build_session
 
 
 def _rewrite(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -81,8 +85,39 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a folder. Their results are kept under `spark.checkpoint.dir`."""
-    scratch, docs = Scratch(spark), corpus.read_documents(spark, sf_dir)
+    """Apply all stages to the `documents` of a folder.
+
+    Each result lies under `spark.checkpoint.dir` until the next is written, and the last until the application ends.
+    """
+    docs, scratch = corpus.read_documents(spark, sf_dir), Scratch(spark)
     for _, stage in STAGES:
-        docs = scratch.keep(stage(spark, docs, sf_dir))
+        spent, scratch = scratch, Scratch(spark)
+        with spent:
+            docs = scratch.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, folder: str, destination: str) -> dict[str, DataFrame]:
+    """Like `run`, but every stage's result stays under `destination`, and all are returned by name.
+
+    Stages that an earlier build finished there are not run again. So use a new destination once the corpus changes.
+    """
+    docs, origin, results = corpus.read_documents(spark, folder), str(SharedPath(spark, folder)), {}
+    for name, stage in STAGES:
+        docs = results[name] = write_once(spark, f"{destination}/{name}", origin, partial(stage, spark, docs, folder))
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus into packed training pieces. Repeat the command to take up a build that was interrupted."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("destination", help="where the result of each stage is kept")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, rows in build(spark, options.folder, options.destination).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
