@@ -20,6 +20,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The table `embeddings`: `vec_id` and `embedding`."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is in the fifth whose labels are kept for evaluation. One without an id is not."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

@@ -1,4 +1,4 @@
-"""Ready-made queries: each operator, with its production parameters, over the `documents` table of a folder.
+"""Ready-made queries: each operator, with its production parameters, over a whole table of a folder.
 
 Where an operator returns texts or token ids, its query returns digests of them, by which runs can be compared.
 """
@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import (
+    collocations,
     corpus,
     exact_dedup,
+    licenses,
     line_dedup,
     mixing,
     packing,
@@ -18,9 +20,11 @@ from lotwise.llm import (
     sharding,
     simhash,
     token_counts,
+    whitening,
 )
 from lotwise.llm.columns import hex_digits, or_empty
 from lotwise.llm.corpus import read_documents
+from lotwise.llm.notices import CORE_NOTICES
 from lotwise.runtime.scratch import Scratch
 
 
@@ -111,3 +115,65 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality_classifier.score_quality(read_documents(spark, folder), corpus.read_trusted_ids(spark, folder))
     predicted = (F.col("score") >= corpus.QUALITY_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", corpus.held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's coordinate along the first four principal components, in steps of 1/256.
+
+    `deviation` is the vector's exact squared distance from the mean, times the square of the number `n` of distinct
+    vectors. It is null where that is too large for a long.
+    """
+    embeddings = corpus.read_embeddings(spark, folder).filter(whitening.is_usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda entry: F.floor(256 * entry.cast("double")))
+    vectors = embeddings.select("vec_id", steps.alias("embedding"))
+    model = whitening.fit_whitening(vectors, components=4)
+
+    n, total = F.lit(model.count).cast("long"), F.lit(model.total).try_cast("array<bigint>")
+    padded = whitening.resized(F.col("embedding"), len(model.total))
+    offsets = F.zip_with(padded, total, lambda entry, of_all: F.try_subtract(F.try_multiply(n, entry), of_all))
+    deviation = F.aggregate(offsets, n * 0, lambda so_far, offset: F.try_add(so_far, F.try_multiply(offset, offset)))
+    whitened = whitening.whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained)[F.col("index")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of 2 to 5 words among those that occur at least 100 times.
+
+    `a` is how often the phrase occurs, and `l` and `r` how often the two parts of its weakest cut do.
+    """
+    counts = collocations.count_phrases(read_documents(spark, folder), min_count=100, max_words=5)
+    leaders = collocations.top_collocations(collocations.score_collocations(counts, covered_pct=100), limit=2000)
+    return leaders.selectExpr(
+        "lang", "bigint(rank) AS rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "n", "score"
+    )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licenses and the spans that state them; and apart, where it names a core license exactly."""
+
+    def is_exact_core(span: Column) -> Column:
+        return (span["edits"] == 0) & span["phrase"].isin([notice.phrase for notice in CORE_NOTICES])
+
+    def listed(span: Column) -> Column:
+        return F.concat_ws(":", *(span[name] for name in ("label", "start", "end", "edits")))
+
+    scanned = licenses.scan_licenses(read_documents(spark, folder).select("doc_id", "text"))
+    return scanned.withColumn("base", F.filter("notices", is_exact_core)).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("licenses", ",").alias("labels"),
+        F.col("license_score").alias("score"),
+        F.array_join(F.transform("notices", listed), ",").alias("spans"),
+    )

@@ -11,6 +11,7 @@ import corpus_pipeline
 from lotwise.llm import (
     corpus,
     exact_dedup,
+    licenses,
     line_dedup,
     mixing,
     pii,
@@ -28,7 +29,7 @@ CLASHING = (
     *("row", "document", "positions", "hash", "content", "key", "range", "run", "head", "draw", "before", "leaf"),
     *("size", "weight", "target", "epochs", "epoch", "fingerprint", "first", "repeat", "features", "positive", "score"),
     *("point", "cohort", "kept", "keep_id", "n_lines", "n_words", "n_tokens", "shard", "slot", "spans", "kind"),
-    *("value", "length", "piece", "ids", "offset", "count", "a.b", "odd `name`"),
+    *("value", "length", "piece", "ids", "offset", "count", "scan", "notices", "a.b", "odd `name`"),
 )
 
 ONE_ROW_EACH: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -41,6 +42,8 @@ ONE_ROW_EACH: dict[str, Callable[[DataFrame], DataFrame]] = {
     "assign_shards": lambda docs: sharding.assign_shards(docs, sharding.regular_tree(2, 2, 2)),
     "allot_words": lambda docs: mixing.allot_words(docs, corpus.source_recipe(docs)),
     "mark_exact_duplicates": exact_dedup.mark_exact_duplicates,
+    "scan_licenses": licenses.scan_licenses,
+    "find_personal_data": pii.find_personal_data,
     "redact_personal_data": pii.redact_personal_data,
     "score_quality": lambda docs: quality_classifier.score_quality(docs, docs.filter("doc_id >= 100")),
 }
