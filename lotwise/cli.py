@@ -15,20 +15,23 @@ from lotwise import plant, queries
 from lotwise.operators import audit, audit_trail
 from lotwise.operators.cleaning import CleaningLists
 from lotwise.operators.targets import standard_targets
-from lotwise.plans import ingest, maintenance, setup
+from lotwise.plans import maintenance, setup
 from lotwise.plans.backfill import IntegrityError, backfill
+from lotwise.plans.ingest import ingest_inbox
 from lotwise.plans.load import load_batches
 from lotwise.plans.publish import MODULES, publish_findings, publish_reports
 from lotwise.plans.restate import publish_restatement
 from lotwise.plans.validate import validate_delivery
 from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import build_session
-from lotwise.schemas import TARGETS, TEXT, schema_of
-from lotwise.sources.records import SOURCE_FORMATS, Delivery, read_delivery
+from lotwise.schemas import BATCH_WORKBOOKS, TARGETS, TEXT, schema_of
+from lotwise.sources.landing import land_files
+from lotwise.sources.records import INBOX_FORMATS, SOURCE_FORMATS, Delivery, read_delivery
 from lotwise.sources.snapshots import ConcurrentWriteError, Snapshot
 from lotwise.sources.tables import read_cleaning_lists, small_table
 from lotwise.sources.warehouse import open_star, open_warehouse, run_sql
 from lotwise.streaming import runs, sheets
+from lotwise.streaming.inbox import files_hidden_from_streams
 from lotwise.streaming.sink import Pace, current_rows
 from lotwise.streaming.workbooks import watch_workbooks
 
@@ -56,6 +59,14 @@ def _present(rows: DataFrame, options: Namespace) -> None:
         rows.show(options.rows, truncate=False)
 
 
+def _report_passed_over(files: DataFrame | None, options: Namespace) -> int:
+    """Show the files that a command could not read, if there are any, and return its exit code."""
+    if files is None or files.isEmpty():
+        return 0
+    files.show(options.rows, truncate=False)
+    return NEEDS_ATTENTION
+
+
 def _delivery(spark: SparkSession, options: Namespace) -> Delivery:
     return read_delivery(spark, options.source, options.format, Scratch(spark))
 
@@ -71,10 +82,16 @@ def _create(spark: SparkSession, options: Namespace) -> None:
     maintenance.add_targets(warehouse, standard_targets(spark, options.targets_from))
 
 
-def _ingest(spark: SparkSession, options: Namespace) -> None:
-    """Turn a folder of workbooks or CSV exports into one raw Parquet table with file and row lineage."""
-    job = ingest.ingest_workbooks if options.format == "xlsx" else ingest.ingest_exports
-    job(spark, options.source, options.destination)
+def _land(spark: SparkSession, options: Namespace) -> None:
+    """Write the files of an archive table into an inbox, and announce them to any watch on it."""
+    print(land_files(spark.read.schema(BATCH_WORKBOOKS.schema).parquet(options.archive), options.inbox), "files landed")
+
+
+def _ingest(spark: SparkSession, options: Namespace) -> int:
+    """Turn a folder of workbooks and exports into one raw Parquet table, and list the verdict on every file."""
+    delivery = ingest_inbox(spark, options.source, options.destination, options.format)
+    _present(delivery.files.orderBy("status", "file_name", ascending=[False, True]), options)
+    return 0 if delivery.unreadable.isEmpty() else NEEDS_ATTENTION
 
 
 def _validate(spark: SparkSession, options: Namespace) -> int:
@@ -84,9 +101,11 @@ def _validate(spark: SparkSession, options: Namespace) -> int:
     return NEEDS_ATTENTION if report.refused_files else 0
 
 
-def _trail(spark: SparkSession, options: Namespace) -> None:
+def _trail(spark: SparkSession, options: Namespace) -> int:
     """List every cell that cleaning would overwrite, fill or fail to read."""
-    _present(audit_trail.changed_cells(_delivery(spark, options).rows, _lists(spark, options)), options)
+    delivery = _delivery(spark, options)
+    _present(audit_trail.changed_cells(delivery.rows, _lists(spark, options)), options)
+    return _report_passed_over(delivery.unreadable, options)
 
 
 def _load(spark: SparkSession, options: Namespace) -> int:
@@ -179,12 +198,13 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
-    """Load workbooks into the warehouse as they arrive."""
+    """Load workbooks and exports into the warehouse as they arrive."""
     lists, pace = _lists(spark, options), Pace(options.every, options.files_per_delivery)
-    watch_workbooks(spark, options.inbox, options.warehouse, lists, pace).awaitTermination()
+    place = options.inbox, options.warehouse
+    watch_workbooks(spark, *place, lists, pace, options.format, options.sweep_seconds).awaitTermination()
 
 
-def _track(spark: SparkSession, options: Namespace) -> None:
+def _track(spark: SparkSession, options: Namespace) -> int:
     """Keep a monitoring table current as Parquet files of sheet rows or fact rows arrive, and show it at the end."""
     place = options.inbox, options.destination, Pace(options.every, options.files_per_delivery)
     if options.table == "latest-job-orders":
@@ -200,6 +220,7 @@ def _track(spark: SparkSession, options: Namespace) -> None:
     stream.awaitTermination()
     rows = current_rows(Snapshot.open(spark, options.destination), table)
     _present(runs.sla_breaches(rows, options.reporting_day) if table is runs.SLA_STANDINGS else rows, options)
+    return _report_passed_over(files_hidden_from_streams(spark, options.inbox, Scratch(spark)), options)
 
 
 def _option_group(*arguments: tuple[str, dict]) -> ArgumentParser:
@@ -226,9 +247,11 @@ def _parser() -> ArgumentParser:
     dates = _option_group(("--date-format", repeatable | date_format))
     short_name = {"dest": "short_names", "nargs": 2, "metavar": ("GENERIC", "SHORT"), "help": "a generic's caption"}
     names = _option_group(("--short-name", repeatable | short_name))
+    by_content = {"default": "any", "help": "by default each file is judged by its content"}
     source = _option_group(
-        ("source", {"help": "folder of batch records"}), ("--format", {"choices": SOURCE_FORMATS, "default": "xlsx"})
+        ("source", {"help": "folder of batch records"}), ("--format", by_content | {"choices": SOURCE_FORMATS})
     )
+    inbox_format = _option_group(("--format", by_content | {"choices": INBOX_FORMATS}))
     result = _option_group(
         ("--output", {"help": "write the whole result to this new Parquet folder instead of showing it"}),
         ("--rows", {"type": int, "default": 50, "help": "how many rows to show"}),
@@ -242,10 +265,12 @@ def _parser() -> ArgumentParser:
     create = command("create", _create, warehouse)
     create.add_argument("--take-over", metavar="FOLDER", help="start from the <table>.parquet tables in this folder")
     create.add_argument("--targets-from", metavar="DATE", type=date.fromisoformat, default=plant.CALENDAR_START)
-    raw = command("ingest", _ingest)
+    land = command("land", _land)
+    land.add_argument("archive", help="Parquet table of source_file and file_bytes")
+    land.add_argument("inbox")
+    raw = command("ingest", _ingest, inbox_format, result)
     raw.add_argument("source", help="folder of batch records")
-    raw.add_argument("destination", help="new folder for the raw table")
-    raw.add_argument("--format", choices=("xlsx", "csv"), default="xlsx")
+    raw.add_argument("destination", help="new folder for the raw table and the verdicts")
     command("validate", _validate, source, lists, dates, result).add_argument("--findings", action="store_true")
     command("trail", _trail, source, lists, dates, result)
     command("load", _load, source, warehouse, lists, dates, result)
@@ -278,7 +303,8 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, result)
     query.add_argument("name", metavar="NAME", choices=sorted(named_queries()), help="one of: %(choices)s")
     query.add_argument("location", help="a warehouse, or a folder of <table>.parquet tables")
-    command("watch", _watch, inbox, warehouse, lists, dates)
+    watch = command("watch", _watch, inbox, inbox_format, warehouse, lists, dates)
+    watch.add_argument("--sweep-seconds", type=float, default=0, help="search for files not from `land` only so often")
     track = command("track", _track, inbox, result)
     track.add_argument("destination", help="location of the table")
     track.add_argument("table", choices=("latest-job-orders", "sheet-quality", "yield-alerts", "sla-breaches"))

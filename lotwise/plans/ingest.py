@@ -1,32 +1,33 @@
-"""Turning a folder of workbooks or CSV exports into one raw table with file and row lineage."""
+"""Turning an inbox of workbooks and exports into one raw table, with an account of every delivered file."""
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise.runtime.scratch import Scratch
-from lotwise.sources.exports import read_exports
+from lotwise.schemas import DECODED_ROWS, FILE_VERDICTS
+from lotwise.sources.decoding import decode_files
 from lotwise.sources.folders import list_files
-from lotwise.sources.records import Delivery, decoded_delivery
-from lotwise.sources.tables import write_table
-from lotwise.sources.workbooks import decode_workbooks
+from lotwise.sources.records import INBOX_FORMATS, Delivery, reconcile, sheet_rows
+from lotwise.sources.tables import table_path, write_table
 
 log = logging.getLogger(__name__)
 
 
-def ingest_workbooks(spark: SparkSession, folder: str, destination: str) -> Delivery:
-    """Decode every workbook in `folder` once, writing the table DECODED_ROWS to the new location `destination`.
+def ingest_inbox(spark: SparkSession, folder: str, destination: str, source_format: str = "any") -> Delivery:
+    """Decode every file at any depth of `folder` once, and write two tables into `destination`.
 
-    The unreadable files are listed in the same table, so that a load from it reports them among the refused.
+    DECODED_ROWS has the rows of all formats, unaltered, each with its lineage and the file that delivered it. A damaged
+    file is refused whole, and the others go on. FILE_VERDICTS has one row for each file, counted from the written rows.
+    A load from `destination` scans those tables, and reports the refused files as its own.
     """
     with Scratch(spark) as scratch:
-        files = scratch.keep(list_files(spark, folder))
-        ingested = decoded_delivery(write_table(decode_workbooks(files), destination))
-    if skipped := ingested.unreadable.count():
-        log.warning("%d files are no readable workbooks; see the column `problem` in %s", skipped, destination)
-    return ingested
-
-
-def ingest_exports(spark: SparkSession, folder: str, destination: str) -> DataFrame:
-    """Read every CSV export in `folder` and write its rows, unaltered, to the new location `destination`."""
-    return write_table(read_exports(spark, folder), destination)
+        files, counts = list_files(spark, folder, scratch), Observation()
+        rows = decode_files(files, scratch, INBOX_FORMATS[source_format])
+        decoded = write_table(rows, table_path(destination, DECODED_ROWS))
+        judged = reconcile(files, decoded).observe(counts, F.count("reason").alias("refused"))
+        verdicts = write_table(judged, table_path(destination, FILE_VERDICTS))
+    if refused := counts.get["refused"]:
+        log.warning("%d files were refused; see %s", refused, table_path(destination, FILE_VERDICTS))
+    return Delivery(sheet_rows(decoded), verdicts)

@@ -101,9 +101,9 @@ def load_delivery(
 
 
 def load_batches(
-    spark: SparkSession, source: str, location: str, lists: CleaningLists, source_format: str = "xlsx"
+    spark: SparkSession, source: str, location: str, lists: CleaningLists, source_format: str = "any"
 ) -> LoadResult:
-    """Load a folder of workbooks, of CSV exports or of raw Parquet rows into the warehouse at `location`.
+    """Load a folder of workbooks and exports, or a table of raw rows, into the warehouse at `location`.
 
     Raises FileNotFoundError, before anything is written, if the source or the warehouse is missing.
     """

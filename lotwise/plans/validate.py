@@ -23,18 +23,24 @@ class GateReport(NamedTuple):
 
 
 def verdicts(delivery: Delivery, checked: DataFrame) -> DataFrame:
-    """The gate's verdict on each readable file of the delivery, and a refusal for each of the others.
+    """The gate's verdict on each sheet of the delivery, and one on each delivered file that is no sheet with records.
 
-    A readable workbook without any batch record passes, with 0 rows read and a `reason` that says so.
+    An unreadable file is refused. One without any batch record passes, with 0 rows read and a `reason` that says so.
+    An export passes without counts, since its rows are judged and counted with the sheets that they came from.
     """
-    judged = delivery.with_unreadable(gate.file_verdicts(checked)).fillna({"passed": False})
+    judged = gate.file_verdicts(checked)
     if delivery.files is None:
         return judged
-    blank = dict.fromkeys(("rows_read", "rows_kept", *gate.CHECKS), 0) | {"passed": True, "reason": "no batch records"}
-    listed = judged.join(delivery.files.select("source_file", "file_size", "modified_ns"), "source_file", "right")
-    return listed.withColumns(
-        {name: F.when(F.isnull("passed"), value).otherwise(F.col(name)) for name, value in blank.items()}
+    files = delivery.files.selectExpr(
+        "file_name AS source_file", "row_count", "reason AS refusal", "file_size", "modified_ns"
     )
+    note = F.expr("if(row_count = 0, 'no batch records', 'export of ' || row_count || ' rows')")
+    blank = F.when(F.isnull("refusal") & (F.col("row_count") == 0), 0)
+    outcome = {name: F.coalesce(name, blank) for name in ("rows_read", "rows_kept", *gate.CHECKS)} | {
+        "passed": F.isnull("refusal") & F.coalesce("passed", F.lit(True)),
+        "reason": F.coalesce("refusal", "reason", F.when(F.isnull("passed"), note)),
+    }
+    return judged.join(files, "source_file", "full").withColumns(outcome).drop("row_count", "refusal")
 
 
 def validate_delivery(delivery: Delivery, lists: CleaningLists) -> GateReport:

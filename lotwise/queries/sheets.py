@@ -10,7 +10,7 @@ from lotwise import plant
 from lotwise.analytics import spellings
 from lotwise.operators import audit_trail, cleaning, dedupe, imputation, quality, references, stages
 from lotwise.operators.gate import CHECKS
-from lotwise.plans import ingest
+from lotwise.plans.ingest import ingest_inbox
 from lotwise.plans.validate import GateReport, validate_delivery
 from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import (
@@ -26,7 +26,7 @@ from lotwise.schemas import (
     YIELD_COLUMNS,
 )
 from lotwise.sources.exports import write_exports
-from lotwise.sources.folders import land_files
+from lotwise.sources.landing import land_files
 from lotwise.sources.records import Delivery
 from lotwise.sources.tables import read_cleaning_lists, read_table, write_table
 from lotwise.sources.warehouse import open_star
@@ -46,7 +46,7 @@ def _with_statuses(spark: SparkSession, folder: str) -> DataFrame:
 def _ingest_archive(spark: SparkSession, folder: str) -> Delivery:
     with Scratch(spark) as landing:
         land_files(read_table(spark, folder, BATCH_WORKBOOKS), landing.path("workbooks"))
-        return ingest.ingest_workbooks(spark, landing.path("workbooks"), Scratch(spark).path("raw_rows"))
+        return ingest_inbox(spark, landing.path("workbooks"), Scratch(spark).path("ingested"), "xlsx")
 
 
 def _gate(spark: SparkSession, folder: str) -> GateReport:
@@ -67,7 +67,7 @@ def ingest_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Export the sheet as several CSV files and ingest those into one raw table. No cell changes on the way."""
     with Scratch(spark) as landing:
         write_exports(_sheet(spark, folder), landing.path("exports"))
-        return ingest.ingest_exports(spark, landing.path("exports"), Scratch(spark).path("raw_rows"))
+        return ingest_inbox(spark, landing.path("exports"), Scratch(spark).path("ingested"), "csv").rows
 
 
 def uppercase_sheet_text(spark: SparkSession, folder: str) -> DataFrame:

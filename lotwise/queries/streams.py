@@ -21,8 +21,8 @@ from lotwise.streaming.workbooks import watch_workbooks
 
 def stream_load_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Load the archived workbooks as they arrive; returns the fact rows of the job orders that the stream loaded."""
-    location = trial_warehouse(spark, folder).root
-    job = partial(watch_workbooks, spark, location=location, lists=read_cleaning_lists(spark, folder))
+    location, lists = trial_warehouse(spark, folder).root, read_cleaning_lists(spark, folder)
+    job = partial(watch_workbooks, spark, location=location, lists=lists, source_format="xlsx")
     replay_workbooks(read_table(spark, folder, BATCH_WORKBOOKS), job)
     star = open_star(spark, location)
     # Only a load fills `source_row` and `is_overage`; rows that were taken over have neither.

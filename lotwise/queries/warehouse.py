@@ -20,8 +20,8 @@ from lotwise.reports.listings import describe_runs
 from lotwise.reports.loss import estimated_loss_by_stage
 from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import BATCH_SHEET, CALENDAR, FACT, JOB_ORDERS, MACHINES, PRODUCTS, TARGETS
-from lotwise.sources.folders import land_files
-from lotwise.sources.records import Delivery
+from lotwise.sources.landing import land_files
+from lotwise.sources.records import TABLE, Delivery
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import read_cleaning_lists, read_table, table_path
 from lotwise.sources.warehouse import open_star, run_sql
@@ -55,7 +55,7 @@ def _sheet_and_corrections(spark: SparkSession, folder: str) -> tuple[DataFrame,
 
 def _load_sheets(spark: SparkSession, folder: str) -> LoadResult:
     source, lists = table_path(folder, BATCH_SHEET), read_cleaning_lists(spark, folder)
-    return load_batches(spark, source, trial_warehouse(spark, folder).root, lists, "parquet")
+    return load_batches(spark, source, trial_warehouse(spark, folder).root, lists, TABLE)
 
 
 def _backfilled_star(spark: SparkSession, folder: str) -> Star:
@@ -95,9 +95,9 @@ def load_and_restate_months(spark: SparkSession, folder: str) -> DataFrame:
 def load_workbooks_to_star(spark: SparkSession, folder: str) -> DataFrame:
     """Land the archived workbooks as files and load them; returns the fact rows that the load wrote."""
     with Scratch(spark) as scratch:
-        inbox = scratch.path("workbooks")
+        inbox, lists = scratch.path("workbooks"), read_cleaning_lists(spark, folder)
         land_files(read_table(spark, folder, schemas.BATCH_WORKBOOKS), inbox)
-        load = load_batches(spark, inbox, trial_warehouse(spark, folder).root, read_cleaning_lists(spark, folder))
+        load = load_batches(spark, inbox, trial_warehouse(spark, folder).root, lists, "xlsx")
     runs, job_orders = load.tables[FACT.name].rows, load.tables[JOB_ORDERS.name].rows
     return describe_runs(Star(load.warehouse.read), runs, job_orders, "source_file")
 

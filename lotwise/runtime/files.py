@@ -1,10 +1,22 @@
 """Small-file operations on whatever file system the cluster shares (HDFS, an object store, a mounted disk)."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 
+def last_number(exists: Callable[[int], bool]) -> int:
+    """The highest of files numbered from 1 without gaps, or 0. Doubling steps find it without listing them."""
+    last, step = 0, 1
+    while step:
+        if exists(last + step):
+            last, step = last + step, step * 2
+        else:
+            step //= 2
+    return last
+
+
 class SharedPath:
     """A path resolved through the session's Hadoop configuration, so it means what it means to Spark."""
 
@@ -25,6 +37,10 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a file is there, and not a folder."""
+        return self._system.isFile(self._path)
+
     def require(self, purpose: str) -> None:
         """Raise FileNotFoundError, naming what the path is for, unless it exists."""
         if not self.exists():

@@ -131,8 +131,25 @@ MACHINE_COLUMNS = tuple(role.column for role in MACHINE_ROLES)
 _CELLS = dict.fromkeys(SHEET_HEADERS, TEXT)
 
 RAW_ROWS = Table("raw_rows", schema_of(source_file=TEXT, source_row=LONG, **_CELLS), key=LINEAGE)
-# Raw rows from workbooks. An unreadable file stands in as one row that has only its name and its `problem`.
-DECODED_ROWS = Table("decoded_rows", schema_of(source_file=TEXT, source_row=LONG, **_CELLS, problem=TEXT))
+# Raw rows with the file that delivered them. A file without rows has a stand-in: no lineage, but any `problem`.
+DECODED_ROWS = Table(
+    "decoded_rows",
+    schema_of(source_file=TEXT, source_row=LONG, **_CELLS, delivered_file=TEXT, file_format=TEXT, problem=TEXT),
+)
+FILE_VERDICTS = Table(
+    "file_verdicts",
+    schema_of(
+        file_format=TEXT,
+        file_name=TEXT,
+        status=TEXT,
+        row_count=LONG,
+        filled_cells=LONG,
+        reason=TEXT,
+        file_size=LONG,
+        modified_ns=LONG,
+    ),
+    key=("file_name",),
+)
 BATCH_SHEET = Table("batch_sheet", schema_of(source_file=TEXT, source_row=LONG, received_at=MOMENT, **_CELLS))
 BATCH_WORKBOOKS = Table("batch_workbooks", schema_of(source_file=TEXT, received_at=MOMENT, file_bytes=BinaryType()))
 GENERIC_CORRECTIONS = Table("generic_corrections", schema_of(raw_name=TEXT, corrected_name=TEXT))
@@ -226,7 +243,7 @@ STAR_TABLES = (PRODUCTS, MACHINES, CALENDAR, JOB_ORDERS, TARGETS, FACT)
 # The tables that a load writes. Targets are maintained by hand.
 LOADED_TABLES = (PRODUCTS, MACHINES, CALENDAR, JOB_ORDERS, FACT)
 
-# The outcome of the latest attempt to load each file. A workbook's size and time of change tell which version it was.
+# The outcome of the latest attempt to load each sheet and each delivered file, whose size and time tell its version.
 LOAD_LOG = Table(
     "load_log",
     schema_of(

@@ -1,14 +1,28 @@
-"""CSV exports of the batch sheet, written and read so that no cell changes on the way."""
+"""CSV and Parquet exports of the batch sheet, written and read so that no cell changes on the way.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+An export has each row's lineage and its 26 cells, in any order, under the sheet's headers or under their column names.
+It is read in parts, which are ranges of its bytes, so that many tasks can share a large file.
+"""
+
+from collections.abc import Iterator, Sequence
+from io import BytesIO
+from typing import BinaryIO
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import csv
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from lotwise.runtime.files import SharedPath
 from lotwise.schemas import LINEAGE, RAW_ROWS, SHEET_HEADERS
 
-_EXPORT_SCHEMA = StructType(
-    [StructField(SHEET_HEADERS.get(field.name, field.name), field.dataType) for field in RAW_ROWS.schema]
-)
+EXPORT_HEADERS = tuple(SHEET_HEADERS.get(name, name) for name in RAW_ROWS.schema.names)
+QUOTE = b'"'
+
+_ARROW_SCHEMA = to_arrow_schema(RAW_ROWS.schema)
+_ROWS_PER_BATCH = 10_000
+# Several times the longest row that a spreadsheet can hold in the sheet's columns. Only a stray quote makes one longer.
+_LONGEST_RECORD = 16 << 20
 # RFC 4180: quotes are doubled, backslashes mean nothing, and white space belongs to the cell.
 _DIALECT = {
     "header": True,
@@ -26,17 +40,77 @@ def _spread(rows: DataFrame) -> DataFrame:
 
 
 def write_exports(sheet: DataFrame, folder: str, rows_per_file: int = 500_000) -> None:
-    """Write sheet rows and their lineage as CSV files under the sheet's own headers.
+    """Write sheet rows and their lineage as CSV files under the sheet's own headers, at least one for each core."""
+    rows = _spread(sheet.select(*RAW_ROWS.schema.names)).toDF(*EXPORT_HEADERS)
+    rows.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=rows_per_file).csv(folder)
+
+
+def _wanted_columns(present: Sequence[str]) -> list[str]:
+    """What an export with these columns calls each of the RAW_ROWS."""
+    wanted = [name if name in present else header for name, header in zip(_ARROW_SCHEMA.names, EXPORT_HEADERS)]
+    if faulty := [name for name in wanted if present.count(name) != 1]:
+        raise ValueError(f"{len(faulty)} columns are missing or repeated, such as {faulty[0]}")
+    return wanted
+
+
+def _raw_rows(columns: Sequence[pa.Array]) -> pa.RecordBatch:
+    rows = pa.record_batch([column.cast(kind) for column, kind in zip(columns, _ARROW_SCHEMA.types)], _ARROW_SCHEMA)
+    rows.validate(full=True)
+    if any(rows[name].null_count for name in LINEAGE):
+        raise ValueError(f"a row lacks its {' or '.join(LINEAGE)}")
+    return rows
 
-    Cells may hold line breaks, so a reader can't split a file. There is therefore at least one per core, and
-    `rows_per_file` keeps each fit for one task.
+
+def _rest_of_record(file: BinaryIO, quotes_before: int) -> bytes:
+    """Read through the next line feed that is outside every cell, as it is after an even number of quotes."""
+    rest = bytearray()
+    while line := file.readline(_LONGEST_RECORD):
+        rest += line
+        if len(rest) >= _LONGEST_RECORD:
+            raise ValueError("a record does not end")
+        if (quotes_before := quotes_before + line.count(QUOTE)) % 2 == 0:
+            break
+    return bytes(rest)
+
+
+def _parse(content: bytes, columns: Sequence[str] = ()) -> pa.Table:
+    """CSV with its cells as bytes, and null for the empty ones."""
+    return csv.read_csv(
+        pa.BufferReader(content),
+        csv.ReadOptions(use_threads=False, block_size=len(content) + 1),
+        csv.ParseOptions(newlines_in_values=True),
+        csv.ConvertOptions(
+            include_columns=columns,
+            column_types=dict.fromkeys(columns, pa.binary()),
+            null_values=[""],
+            strings_can_be_null=True,
+        ),
+    )
+
+
+def csv_rows(file: BinaryIO, part: range, quotes_before: int) -> Iterator[pa.RecordBatch]:
+    """The RAW_ROWS that follow a line break within a part of a CSV export, given the number of quotes before the part.
+
+    Empty cells are null. Raises on text that isn't UTF-8, an unmatched quote, or a record of the wrong length.
     """
-    rows = _spread(sheet.select(*RAW_ROWS.schema.names)).toDF(*_EXPORT_SCHEMA.names)
-    rows.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=rows_per_file).csv(folder)
+    file.seek(0)
+    header = _rest_of_record(file, 0).rstrip(b"\r\n") + b"\n"
+    wanted = _wanted_columns(_parse(header).column_names)
+    file.seek(part.start)
+    content = file.read(len(part))
+    content += _rest_of_record(file, quotes_before + content.count(QUOTE))
+    content = header + content[len(_rest_of_record(BytesIO(content), quotes_before)) :]
+    if content.count(QUOTE) % 2:
+        raise ValueError("a quoted cell does not end")
+    for batch in _parse(content, wanted).to_batches(_ROWS_PER_BATCH):
+        source_files, *others = batch.columns
+        yield _raw_rows([source_files.fill_null(b""), *others])
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of exports as raw sheet rows. Empty cells are null; wrong headers or broken lines raise."""
-    SharedPath(spark, folder).require("export folder")
-    reader = spark.read.schema(_EXPORT_SCHEMA).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(folder).toDF(*RAW_ROWS.schema.names)
+def parquet_rows(file: BinaryIO, part: range, file_size: int) -> Iterator[pa.RecordBatch]:
+    """The RAW_ROWS of a part's share of a Parquet export's row groups. Page checksums are verified, if it has any."""
+    export = pq.ParquetFile(file, page_checksum_verification=True)
+    wanted, count = _wanted_columns(export.schema_arrow.names), export.num_row_groups
+    if groups := [group for group in range(count) if group * file_size // count in part]:
+        for batch in export.iter_batches(_ROWS_PER_BATCH, groups, use_threads=False):
+            yield _raw_rows(batch.select(wanted).columns)

@@ -1,36 +1,39 @@
-"""Listing and filling a folder of delivered files, in tasks, so that every file is accounted for.
+"""Listing a folder of delivered files, in tasks, so that every file is accounted for.
 
 Spark's own file sources pass over empty files and over names that begin with `_` or `.`, and people do deliver those.
 The tasks use Arrow's file systems, so the folder may be on a shared mount, HDFS, S3 or Google Cloud Storage.
 """
 
 import re
-import time
-import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
-from functools import partial
-from hashlib import sha256
+from functools import cache
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lotwise.operators.dedupe import keep_last
+from lotwise.operators.rows import union_all
 from lotwise.runtime.files import SharedPath
+from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import LONG, TEXT, schema_of
 
-# `path` is relative to the `folder`. A subfolder that has not been opened yet has no `source_file`.
+# `path` is relative to the `folder`. A subfolder has no `source_file`.
 ENTRIES = schema_of(source_file=TEXT, file_size=LONG, modified_ns=LONG, folder=TEXT, path=TEXT)
-
+# The one subfolder that is not listed. It holds files while they land, and what landing has to remember.
+LANDING = ".lotwise-landing"
+# Begins the names that landing makes up: those of its shelves, and those that stand in for a file's true name.
+MADE_UP = "%%"
+# What Hadoop leaves beside the files that it writes: success markers and checksums. No other file is passed over.
+BY_PRODUCT = re.compile(r"_SUCCESS|\..+\.crc")
+
+_ON_SHELF = re.compile(f"{MADE_UP}[0-9a-f]{{2}}/([^/]+)")
 _ENTRIES_PER_BATCH = 10_000
-# The one subfolder that is not listed. It holds files while they land, and the true names of those with a stand-in.
-_LANDING = ".lotwise-landing"
-_STAND_IN = "%%"
-_PORTABLE_NAME = re.compile(r"(?![.]*\Z|[.]lotwise)[\w .,()+=~$&-]{1,200}(?<![ .])", re.ASCII)
+_FOLDERS_PER_TASK = 200
 
 
 def open_folder(uri: str) -> fs.FileSystem:
@@ -42,117 +45,54 @@ def open_folder(uri: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(f"{top}/{path}", system)
 
 
-def read_file(system: fs.FileSystem, path: str) -> bytes:
-    """The bytes of a file, whatever its name suggests about compression."""
-    with system.open_input_stream(path, compression=None) as file:
-        return file.read()
+def entry_batches(entries: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    """Tuples of ENTRIES in the form in which a task hands them to Spark."""
+    for rows in batched(entries, _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_arrays(list(zip(*rows)), schema=to_arrow_schema(ENTRIES))
 
 
 def _true_name(system: fs.FileSystem, path: str) -> str:
-    if path.startswith(_STAND_IN):
-        with suppress(FileNotFoundError):
-            return read_file(system, f"{_LANDING}/{path}").decode()
-    return path
-
-
-def _entries(uri: str, subfolder: str = "") -> Iterator[pa.RecordBatch]:
-    """The files and subfolders at the top of the folder, or all files anywhere below one of those subfolders."""
-    system, schema = open_folder(uri), to_arrow_schema(ENTRIES)
-
-    def described(found: Iterable[fs.FileInfo]) -> Iterator[tuple]:
-        for entry in found:
-            if entry.type != fs.FileType.Directory:
+    name = landed[1] if (landed := _ON_SHELF.fullmatch(path)) else path
+    if name.startswith(MADE_UP):
+        with suppress(FileNotFoundError), system.open_input_file(f"{LANDING}/{name}") as file:
+            return file.read().decode()
+    return name
+
+
+def _children(subfolders: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """What lies directly in each subfolder. A path that names a file gives that file."""
+    system_of = cache(open_folder)
+    for uri, path in (row.values() for batch in subfolders for row in batch.to_pylist()):
+        system = system_of(uri)
+        itself, inside = system.get_file_info(path), fs.FileSelector(path, allow_not_found=True)
+        for entry in [itself] if itself.is_file else system.get_file_info(inside):
+            if entry.type == fs.FileType.Directory:
+                if entry.base_name != LANDING:
+                    yield None, None, None, uri, entry.path
+            elif not BY_PRODUCT.fullmatch(entry.base_name):
                 yield _true_name(system, entry.path), entry.size, entry.mtime_ns, uri, entry.path
-            elif not subfolder and entry.path != _LANDING:
-                yield None, None, None, uri, entry.path
-
-    found = system.get_file_info(fs.FileSelector(subfolder, allow_not_found=True, recursive=bool(subfolder)))
-    for rows in batched(described(found), _ENTRIES_PER_BATCH):
-        yield pa.RecordBatch.from_arrays(list(zip(*rows)), schema=schema)
-
-
-def _open_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.filter(batch["source_file"].is_valid())
-        for subfolder in batch.filter(batch["source_file"].is_null()).to_pylist():
-            yield from _entries(subfolder["folder"], subfolder["path"])
-
-
-def files_below(top_entries: DataFrame) -> DataFrame:
-    """The files among a folder's top ENTRIES, and all those in its subfolders, which are listed side by side."""
-    cores = top_entries.sparkSession.sparkContext.defaultParallelism
-    return top_entries.repartition(cores, "path").mapInArrow(_open_subfolders, ENTRIES)
-
-
-def _uri(spark: SparkSession, folder: str, purpose: str) -> str:
-    location = SharedPath(spark, folder)
-    location.require(purpose)
-    return str(location)
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ENTRIES of all files anywhere below a folder. A file's `source_file` is its path from there."""
-    uri = _uri(spark, folder, "workbook folder")
-    return files_below(spark.range(1, numPartitions=1).mapInArrow(lambda _: _entries(uri), ENTRIES))
-
-
-class _Polls(DataSourceStreamReader):
-    def __init__(self, uri: str):
-        self._uri = uri
-
-    def initialOffset(self) -> dict:
-        return {"polled_at": 0}
-
-    def latestOffset(self) -> dict:
-        return {"polled_at": time.time_ns()}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(self._uri)]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return _entries(partition.value)
-
-
-class FolderEntries(DataSource):
-    """The streaming source behind `poll_folder`."""
-
-    def schema(self):
-        return ENTRIES
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _Polls(self.options["uri"])
-
-
-def poll_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream that delivers the folder's top ENTRIES at every trigger. It remembers no names; its consumer must."""
-    spark.dataSource.register(FolderEntries)
-    return spark.readStream.format(FolderEntries.name()).load(uri=_uri(spark, folder, "inbox"))
-
-
-def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    system, pending = open_folder(uri), f"{_LANDING}/{uuid.uuid4().hex}"
 
-    def publish(path: str, content: bytes) -> None:
-        with system.open_output_stream(pending) as file:
-            file.write(content)
-        system.move(pending, path)
 
-    for batch in batches:
-        for name, content in zip(batch["source_file"].to_pylist(), batch["file_bytes"]):
-            path = name if _PORTABLE_NAME.fullmatch(name) else _STAND_IN + sha256(name.encode()).hexdigest()
-            if path != name:
-                publish(f"{_LANDING}/{path}", name.encode())
-            publish(path, content.as_py() or b"")
-        yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
+def latest_versions(files: DataFrame) -> DataFrame:
+    """One of the ENTRIES per name. Of a landed file and another under its name, the later replaces the earlier."""
+    return keep_last(files, ["source_file"], order_by=["modified_ns"])
 
 
-def land_files(archive: DataFrame, folder: str) -> int:
-    """Write the `file_bytes` of an archive table out as files that `list_files` calls `source_file`; returns how many.
+def list_files(spark: SparkSession, location: str, scratch: Scratch) -> DataFrame:
+    """The ENTRIES of all files anywhere below a folder, or of a single file. `source_file` is the path from there.
 
-    A name that a file system might refuse or misread is replaced by its digest, and kept beside the file. Each file
-    appears whole or not at all, and a retried task writes the same bytes to the same names.
+    The folder is walked level by level. The subfolders of a level are dealt out to tasks, and what those find is
+    stored, so that no name passes through the driver and the listing stays the same however often it is read.
     """
-    SharedPath(archive.sparkSession, f"{folder}/{_LANDING}").make_folder()
-    write = partial(_write_files, uri=str(SharedPath(archive.sparkSession, folder)))
-    written = archive.select("source_file", "file_bytes").mapInArrow(write, "files long")
-    return written.agg(F.sum("files")).first()[0] or 0
+    top = SharedPath(spark, location)
+    top.require("inbox")
+    uri, _, path = str(top).rpartition("/") if top.is_file() else (str(top), "", "")
+    subfolders = spark.range(1, numPartitions=1).select(F.lit(uri).alias("folder"), F.lit(path).alias("path"))
+    levels = []
+    while True:
+        found, entries = Observation(), subfolders.mapInArrow(lambda rows: entry_batches(_children(rows)), ENTRIES)
+        levels.append(scratch.keep(entries.observe(found, F.count_if(F.isnull("source_file")).alias("subfolders"))))
+        if not (count := found.get["subfolders"]):
+            return latest_versions(union_all(levels).filter("source_file IS NOT NULL"))
+        tasks = min(count, max(spark.sparkContext.defaultParallelism, count // _FOLDERS_PER_TASK))
+        subfolders = levels[-1].filter("source_file IS NULL").select("folder", "path").repartition(tasks)

@@ -1,53 +1,88 @@
-"""Batch records from any of the formats in which plants deliver them."""
+"""Batch records from any of the formats in which plants deliver them, with an account of every delivered file."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise.runtime.files import SharedPath
 from lotwise.runtime.scratch import Scratch
-from lotwise.schemas import DECODED_ROWS, RAW_ROWS
-from lotwise.sources.exports import read_exports
+from lotwise.schemas import DECODED_ROWS, FILE_VERDICTS, RAW_ROWS, SHEET_HEADERS
+from lotwise.sources.decoding import CSV, PARQUET, WORKBOOK, decode_files
 from lotwise.sources.folders import list_files
-from lotwise.sources.workbooks import decode_workbooks
+from lotwise.sources.tables import read_table, table_path
 
-SOURCE_FORMATS = ("xlsx", "csv", "parquet")
+# The formats of a folder of delivered files, each with what its files must be. In the first, their content decides.
+INBOX_FORMATS = {"any": None, "xlsx": WORKBOOK, "csv": CSV, "parquet": PARQUET}
+# One Parquet table of RAW_ROWS, which Spark scans in place. It is trusted: its files are not judged one by one.
+TABLE = "table"
+SOURCE_FORMATS = (*INBOX_FORMATS, TABLE)
 
+READ = "read"
+REFUSED = "refused"
 
-class Delivery(NamedTuple):
-    """Raw sheet rows, and the `source_file` and `reason` of any files that gave none because they are unreadable.
 
-    `files` lists all workbooks that were read, with or without rows, where the delivery was a folder of them.
-    """
+class Delivery(NamedTuple):
+    """Raw sheet rows and, if they came from a folder, the FILE_VERDICTS on all its `files`."""
 
     rows: DataFrame
-    unreadable: DataFrame | None = None
     files: DataFrame | None = None
 
+    @property
+    def unreadable(self) -> DataFrame | None:
+        """The `source_file` and `reason` of the refused files."""
+        if self.files is None:
+            return None
+        return self.files.filter(F.col("status") == REFUSED).selectExpr("file_name AS source_file", "reason")
+
     def with_unreadable(self, report: DataFrame) -> DataFrame:
         """A report with `source_file` and `reason` among its columns, and a further row for each unreadable file."""
-        return report if self.unreadable is None else report.unionByName(self.unreadable, allowMissingColumns=True)
+        return report if self.files is None else report.unionByName(self.unreadable, allowMissingColumns=True)
+
 
+def sheet_rows(decoded: DataFrame) -> DataFrame:
+    """The RAW_ROWS among DECODED_ROWS."""
+    return decoded.filter("source_row IS NOT NULL").selectExpr(*RAW_ROWS.schema.names)
 
-def decoded_delivery(decoded: DataFrame) -> Delivery:
-    """Split DECODED_ROWS into the sheet rows and the unreadable files."""
-    rows = decoded.filter("problem IS NULL").selectExpr(*RAW_ROWS.schema.names)
-    problems = decoded.filter("problem IS NOT NULL")
-    return Delivery(rows, problems.selectExpr("source_file", "'unreadable workbook: ' || problem AS reason"))
 
+def reconcile(files: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The FILE_VERDICTS on a listing, from the stored rows of its files. One that left no trace there is refused.
 
-def workbook_delivery(files: DataFrame, scratch: Scratch) -> Delivery:
-    """Decode the workbooks of a stored listing, once, however often their rows are read."""
-    return decoded_delivery(scratch.keep(decode_workbooks(files)))._replace(files=files)
+    `filled_cells` counts the cells that are neither null nor empty.
+    """
+    filled = " + ".join(f"if({cell} <> '', 1, 0)" for cell in SHEET_HEADERS)
+    traces = decoded.groupBy("delivered_file").agg(
+        F.max("file_format").alias("file_format"),
+        F.count("source_row").alias("row_count"),
+        F.expr(f"sum({filled}) AS filled_cells"),
+        F.max("problem").alias("problem"),
+    )
+    reason = "if(delivered_file IS NULL, 'listed but not read', 'unreadable ' || file_format || ': ' || problem)"
+    return (
+        files.join(traces, F.expr("source_file = delivered_file"), "left")
+        .withColumns({"file_name": F.col("source_file"), "reason": F.expr(reason)})
+        .withColumn("status", F.when(F.isnull("reason"), READ).otherwise(REFUSED))
+        .fillna(0, ["row_count", "filled_cells"])
+        .selectExpr(*FILE_VERDICTS.schema.names)
+    )
+
+
+def listed_delivery(files: DataFrame, source_format: str, scratch: Scratch) -> Delivery:
+    """Decode the files of a stored listing, once, however often their rows are read."""
+    decoded = scratch.keep(decode_files(files, scratch, INBOX_FORMATS[source_format]))
+    return Delivery(sheet_rows(decoded), reconcile(files, decoded))
 
 
 def read_delivery(spark: SparkSession, source: str, source_format: str, scratch: Scratch) -> Delivery:
-    """The records in a folder of one of the SOURCE_FORMATS. Raises FileNotFoundError if it is missing."""
+    """The records at a location of one of the SOURCE_FORMATS, or in what `ingest_inbox` wrote there.
+
+    Raises FileNotFoundError if it is missing.
+    """
+    if source_format not in SOURCE_FORMATS:
+        raise ValueError(f"source_format must be one of {SOURCE_FORMATS}, not {source_format!r}")
     SharedPath(spark, source).require("batch records")
-    if source_format == "xlsx":
-        return workbook_delivery(scratch.keep(list_files(spark, source)), scratch)
-    if source_format == "csv":
-        return Delivery(read_exports(spark, source))
-    if source_format == "parquet":
-        return decoded_delivery(spark.read.schema(DECODED_ROWS.schema).parquet(source))
-    raise ValueError(f"source_format must be one of {SOURCE_FORMATS}, not {source_format!r}")
+    if source_format == TABLE:
+        return Delivery(spark.read.schema(RAW_ROWS.schema).parquet(source))
+    if SharedPath(spark, table_path(source, FILE_VERDICTS)).exists():
+        return Delivery(sheet_rows(read_table(spark, source, DECODED_ROWS)), read_table(spark, source, FILE_VERDICTS))
+    return listed_delivery(list_files(spark, source, scratch), source_format, scratch)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators.rows import union_all
-from lotwise.runtime.files import SharedPath
+from lotwise.runtime.files import SharedPath, last_number
 from lotwise.schemas import Table
 from lotwise.sources.tables import empty_table, write_table
 
@@ -45,17 +45,6 @@ def _manifest(spark: SparkSession, root: str, version: int) -> SharedPath:
     return SharedPath(spark, f"{root}/_versions/{version:09d}.json")
 
 
-def _newest_version(spark: SparkSession, root: str) -> int:
-    """Versions count up from 1 without gaps, so doubling steps find the newest without listing them all."""
-    newest, step = 0, 1
-    while step:
-        if _manifest(spark, root, newest + step).exists():
-            newest, step = newest + step, step * 2
-        else:
-            step //= 2
-    return newest
-
-
 class Snapshot:
     """One complete, unchanging state of the tables under `root`. Version 0 is the state before any job."""
 
@@ -68,7 +57,8 @@ class Snapshot:
     @staticmethod
     def open(spark: SparkSession, root: str, version: int | None = None) -> "Snapshot":
         """The newest published state, or an earlier one by number."""
-        version = _newest_version(spark, root) if version is None else version
+        if version is None:
+            version = last_number(lambda number: _manifest(spark, root, number).exists())
         tables = json.loads(_manifest(spark, root, version).read_text())["tables"] if version else {}
         return Snapshot(spark, root, version, tables)
 

@@ -1,22 +1,16 @@
-"""Batch-record workbooks. Spark spreads the files over tasks, and each task reads and decodes its own."""
+"""The batch records in a workbook."""
 
 from collections.abc import Iterator
-from functools import cache
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lotwise.schemas import DECODED_ROWS, SHEET_HEADERS
-from lotwise.sources.folders import open_folder, read_file
+from lotwise.schemas import RAW_ROWS, SHEET_HEADERS
 from lotwise.sources.xlsx import Workbook
 
-_ARROW_SCHEMA = to_arrow_schema(DECODED_ROWS.schema)
+_ARROW_SCHEMA = to_arrow_schema(RAW_ROWS.schema)
 _ROWS_PER_BATCH = 5_000
-_BYTES_PER_TASK = 16 << 20
 
 
 def _records(content: bytes) -> Iterator[tuple]:
@@ -30,51 +24,11 @@ def _records(content: bytes) -> Iterator[tuple]:
             yield number, *cells
 
 
-def _batch(rows: tuple[tuple, ...]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(list(zip(*rows)), schema=_ARROW_SCHEMA)
-
-
-def _refusal(name: str, damage: Exception) -> list[pa.RecordBatch]:
-    return [_batch(((name, None, *(None for _ in SHEET_HEADERS), f"{type(damage).__name__}: {damage}"),))]
-
-
-def _file_batches(system: fs.FileSystem, path: str, name: str) -> list[pa.RecordBatch]:
-    """All rows of a file or else its problem, never some of each. Rows are packed into columns as they are read."""
-    # Any other failure to read is the file system's and may pass, so it fails the task, which Spark tries again.
-    try:
-        content = read_file(system, path)
-    except (FileNotFoundError, PermissionError) as damage:
-        return _refusal(name, damage)
-    # Damage surfaces as almost any error of zipfile, zlib or the XML parser, and none may stop the job.
-    try:
-        return list(map(_batch, batched(((name, *record, None) for record in _records(content)), _ROWS_PER_BATCH)))
-    except MemoryError:
-        raise
-    except Exception as damage:
-        return _refusal(name, damage)
-
-
-def _decode(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system_of, waiting, rows = cache(open_folder), [], 0
-    for file in (file for listing in listings for file in listing.to_pylist()):
-        for batch in _file_batches(system_of(file["folder"]), file["path"], file["source_file"]):
-            waiting.append(batch)
-            rows += batch.num_rows
-            if rows >= _ROWS_PER_BATCH:
-                yield pa.concat_batches(waiting)
-                waiting, rows = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """The sheet rows on the first tab of every file of a stored listing, as typed, with their lineage.
+def workbook_rows(content: bytes, name: str) -> Iterator[pa.RecordBatch]:
+    """The RAW_ROWS on a workbook's first tab, as typed. They are packed into columns as they are read.
 
     Row 1 holds the headers, in any order; unknown ones are ignored and absent ones give nulls. Dates become
     'yyyy-MM-dd HH:mm:ss', other numbers keep their stored digits, and empty and error cells are null.
-    An unreadable file gives a single row that has only its `problem`. Tasks are sized by the bytes of the files,
-    which is what decoding costs.
     """
-    count, size = files.agg(F.count("*"), F.sum("file_size")).first()
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (size or 0) // _BYTES_PER_TASK)
-    return files.repartition(max(1, min(count, tasks))).mapInArrow(_decode, DECODED_ROWS.schema)
+    for rows in batched(((name, *record) for record in _records(content)), _ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_arrays(list(zip(*rows)), schema=_ARROW_SCHEMA)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwise.runtime.files import SharedPath
 from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import PREFERRED_SETTINGS, default_settings
-from lotwise.sources.folders import land_files
+from lotwise.sources.landing import land_files
 
 # Starts the job on an inbox folder, to run until it has caught up.
 StartJob = Callable[[str], StreamingQuery]

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.runtime.session import build_session
 from tests.support.awkward import awkward_tables
@@ -30,6 +30,16 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explained(rows: DataFrame, mode: str = "simple") -> str:
+        capsys.readouterr()
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explained
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -57,7 +57,7 @@ def test_from_exports_through_a_backfill_to_a_correction(spark, lotwise, inbox,
     (unknown,) = workbooks_of(sheet_rows({"jo_number": "JO-9"})).values()
     (tmp_path / "inbox" / "new.xlsx").write_bytes(unknown)
     (tmp_path / "inbox" / "empty.xlsx").touch()
-    assert lotwise("ingest", "@inbox", "@raw") == 0
+    assert lotwise("ingest", "@inbox", "@raw") == NEEDS_ATTENTION
     assert lotwise("correct", "@raw", "@plant", "--format", "parquet", "--skipped", "@skipped") == NEEDS_ATTENTION
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "skipped")).select("source_file", "reason"),

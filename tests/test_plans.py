@@ -1,7 +1,6 @@
 """What makes the jobs hold up on large and skewed tables, checked on their physical plans."""
 
 import re
-from contextlib import contextmanager
 from functools import partial
 
 import pytest
@@ -22,20 +21,12 @@ from lotwise.sources.snapshots import Draft
 from lotwise.sources.tables import read_cleaning_lists, read_table
 from lotwise.sources.warehouse import open_star
 from lotwise.star import Star
+from tests.support.plans import AS_IF_LARGE, RecordingScratch, rows_scanned, settings
 from tests.support.tables import cleaning_lists, sheet
 
 # HotSpot leaves longer methods to its interpreter.
 MAX_COMPILED_BYTES = 8000
 
-# Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes are a skewed partition.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
-
 WRITING_REPORTS = (reports.dashboard_cube, reports.publish_report_modules, reports.publish_management_findings)
 LAZY_REPORTS = [
     query
@@ -44,40 +35,6 @@ LAZY_REPORTS = [
 ]
 
 
-class RecordingScratch(Scratch):
-    """Remembers what it was asked to keep."""
-
-    def __init__(self, spark):
-        super().__init__(spark)
-        self.steps = []
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        self.steps.append(rows)
-        return super().keep(rows)
-
-
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explained(rows: DataFrame, mode: str = "simple") -> str:
-        capsys.readouterr()
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explained
-
-
 @pytest.fixture(scope="module")
 def skewed_sheet(spark) -> DataFrame:
     """A third of the rows are copies of one entry in one file, and every other row lacks its yield."""
@@ -116,7 +73,7 @@ def test_the_reports_of_a_module_share_their_passes_over_the_fact(spark, small_f
     star = Star(open_star(spark, small_folder).read, scratch.keep)
     results = [report(star) for report in MODULES[module]]
     fact_files = set(star.fact.inputFiles())
-    assert sum(not fact_files.isdisjoint(job.inputFiles()) for job in (*scratch.steps, *results)) == passes
+    assert sum(not fact_files.isdisjoint(job.inputFiles()) for job in (*scratch.plans, *results)) == passes
 
 
 def test_a_yield_trend_on_its_own_joins_nothing_and_reads_only_its_year(spark, small_folder, plan_of):
@@ -124,13 +81,6 @@ def test_a_yield_trend_on_its_own_joins_nothing_and_reads_only_its_year(spark, s
     assert "Join" not in plan and "GreaterThanOrEqual(date_id,20250101)" in plan
 
 
-def rows_scanned(result: DataFrame) -> int:
-    """How many rows the Parquet reader decodes for a result that is planned without adaptive execution."""
-    result.collect()
-    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
-
-
 def test_after_loads_with_corrections_a_report_is_a_plain_scan_that_skips_other_years(spark, large_folder, plan_of):
     warehouse = trial_warehouse(spark, large_folder)
     for (number,) in warehouse.read(JOB_ORDERS).select("jo_number").take(2):
@@ -209,7 +159,7 @@ def gaps_filled_for_the_gate(rows: DataFrame) -> DataFrame:
     """The gate's last step, on rows that all have their own job order, so that the hot file keeps its size."""
     scratch, entries = RecordingScratch(rows.sparkSession), rows.withColumn("jo_number", rows.source_row.cast("string"))
     gate.check_records(entries, cleaning_lists(rows.sparkSession), scratch)
-    return scratch.steps[-1]
+    return scratch.plans[-1]
 
 
 @pytest.mark.parametrize("operator", [dedupe.duplicate_rows, gaps_of_each_file, gaps_filled_for_the_gate])
@@ -227,7 +177,7 @@ def test_the_widest_stages_are_short_enough_to_be_compiled(spark, small_folder,
     inputs = read_table(spark, small_folder, BATCH_SHEET), read_cleaning_lists(spark, small_folder), scratch
     results = [cleaning.clean_batches(*inputs), gate.check_records(*inputs), *screen_records(*inputs)]
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        code = "".join(plan_of(rows, "codegen") for rows in results + scratch.steps)
+        code = "".join(plan_of(rows, "codegen") for rows in results + scratch.plans)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < MAX_COMPILED_BYTES
 
 

@@ -4,14 +4,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
-from lotwise.plans.ingest import ingest_workbooks
+from lotwise.plans.ingest import ingest_inbox
 from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import BATCH_WORKBOOKS
-from lotwise.sources.exports import read_exports, write_exports
-from lotwise.sources.folders import land_files
-from lotwise.sources.records import read_delivery
+from lotwise.sources.exports import write_exports
+from lotwise.sources.landing import land_files
+from lotwise.sources.records import Delivery, read_delivery
 from lotwise.sources.xlsx import Workbook
 from tests.support import workbooks
 from tests.support.compare import assert_same_rows, rows_of
@@ -59,7 +58,7 @@ def test_headers_map_in_any_order_and_damage_stops_nothing(spark, tmp_path):
     # Deliberately damaged for the test.
     (inbox / "short.xlsx").write_bytes(workbook(rows)[:-40])
 
-    ingested = ingest_workbooks(spark, str(inbox), str(tmp_path / "raw"))
+    ingested = ingest_inbox(spark, str(inbox), str(tmp_path / "raw"))
 
     records = [(2, "JO-1", "L1", None), (7, "JO-2", None, None)]
     assert_same_rows(
@@ -78,7 +77,7 @@ def test_any_file_name_survives_landing_and_stays_inside_the_folder(spark, tmp_p
     inbox = tmp_path / "plant" / "in box"
     assert land_files(frame(spark, BATCH_WORKBOOKS, files), str(inbox)) == len(names)
     assert list(inbox.parent.iterdir()) == [inbox]
-    ingested = ingest_workbooks(spark, str(inbox), str(tmp_path / "raw"))
+    ingested = ingest_inbox(spark, str(inbox), str(tmp_path / "raw"))
     assert_same_rows(ingested.rows.select("source_file", "jo_number"), [(name, f"JO {name}") for name in names])
     assert ingested.unreadable.isEmpty()
 
@@ -89,11 +88,15 @@ def test_a_long_workbook_gives_all_its_rows_or_none(spark, tmp_path):
     (tmp_path / "inbox" / "long.xlsx").write_bytes(workbook(rows))
     # Deliberately damaged for the test: the last cell refers to a text that the file lacks.
     (tmp_path / "inbox" / "torn.xlsx").write_bytes(workbook(rows | {12_002: [Cell('t="s"', "<v>99999</v>")]}))
-    ingested = ingest_workbooks(spark, str(tmp_path / "inbox"), str(tmp_path / "raw"))
+    ingested = ingest_inbox(spark, str(tmp_path / "inbox"), str(tmp_path / "raw"))
     assert rows_of(ingested.rows.groupBy("source_file").count()) == [("long.xlsx", 12_000)]
     assert rows_of(ingested.unreadable, "source_file") == [("torn.xlsx",)]
 
 
+def read_exports(spark, folder: Path) -> Delivery:
+    return read_delivery(spark, str(folder), "csv", Scratch(spark))
+
+
 def test_no_cell_changes_on_its_way_through_csv(spark, tmp_path):
     # Deliberately troublesome texts, made up for the test.
     texts = [" a ", "\t", '"', '""', 'a,"b"', "\\", 'a\\"', "\r", "a\r\nb", "\n\n"]
@@ -102,18 +105,19 @@ def test_no_cell_changes_on_its_way_through_csv(spark, tmp_path):
     write_exports(rows, str(tmp_path / "exports"), rows_per_file=2)
     files = list((tmp_path / "exports").glob("*.csv"))
     assert len(files) > 1 and all("% Yield_Ctng" in file.read_text() for file in files)
-    assert_same_rows(read_exports(spark, str(tmp_path / "exports")), rows_of(rows))
+    assert_same_rows(read_exports(spark, tmp_path / "exports").rows, rows_of(rows))
 
 
 def test_an_empty_text_comes_back_from_csv_as_null(spark, tmp_path):
     write_exports(sheet(spark, {"lot_number": ""}), str(tmp_path / "exports"))
-    assert rows_of(read_exports(spark, str(tmp_path / "exports")), "lot_number") == [(None,)]
+    assert rows_of(read_exports(spark, tmp_path / "exports").rows, "lot_number") == [(None,)]
 
 
 def test_an_export_with_other_headers_is_refused(spark, tmp_path):
     (tmp_path / "other.csv").write_text("source_file,source_row,Something\na,2,b\n")
-    with pytest.raises(Py4JJavaError, match="CSV header"):
-        read_exports(spark, str(tmp_path)).collect()
+    delivery = read_exports(spark, tmp_path)
+    reason = "unreadable csv: ValueError: 26 columns are missing or repeated, such as JO Number"
+    assert delivery.rows.isEmpty() and rows_of(delivery.unreadable) == [("other.csv", reason)]
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
