@@ -1,7 +1,7 @@
 """Mining the phrases whose words stand together far more often than chance would have them.
 
 Frequent phrases are found length by length, by set-oriented mining (SETM; Houtsma and Swami, 1995): write the sorted
-occurrence relation, count its groups, keep the occurrences of the frequent groups, and merge-join those into the
+occurrence relation, count its groups, semi-join it with the frequent groups, and merge-join what is left into the
 relation of the next length. Every part of a frequent phrase is frequent, so none is missed, and all counts are exact.
 """
 
@@ -10,8 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.llm.occurrences import extended_occurrences, word_occurrences
-from lotwise.operators.merge import unused_id
+from lotwise.llm.occurrences import block_groups, extended_occurrences, word_occurrences
 from lotwise.operators.rows import union_all
 from lotwise.runtime.scratch import Scratch
 
@@ -26,8 +25,14 @@ class PhraseCounts(NamedTuple):
     totals: DataFrame
 
 
-def _group_counts(relation: DataFrame, key: list[str]) -> DataFrame:
-    return relation.groupBy(*key).agg(F.sum("count").alias("count"))
+def _frequent_groups(groups: DataFrame, key: list[str], min_count: int) -> DataFrame:
+    """Those of the blocks' groups whose phrase is frequent, with its `count` in all blocks and its `phrase_id`.
+
+    A window counts the groups and hands each total back to its blocks in one shuffle, where a join would take two.
+    """
+    same_phrase, group_id = Window.partitionBy(*key), F.col("block") + F.col("number")
+    totals = {"count": F.sum("count").over(same_phrase), "phrase_id": F.min(group_id).over(same_phrase)}
+    return groups.withColumns(totals).filter(F.col("count") >= min_count)
 
 
 def _spelt_out(groups: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -45,27 +50,22 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) ->
     spaces and tabs. Overlapping occurrences and repeated rows all count. A null or empty text has no words, a null
     language is `und`, and ids are not read. The texts are read once, and at most two relations are stored at a time.
     """
-    results, work = Scratch(docs.sparkSession), Scratch(docs.sparkSession)
-    is_frequent = F.col("count") >= min_count
-
-    def numbered(phrases: DataFrame, length: int) -> DataFrame:
-        return results.keep(phrases.withColumns({"length": F.lit(length), "phrase_id": unused_id(0)}))
-
-    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    relation, key = work.keep(word_occurrences(texts)), ["lang", "word"]
-    totals = results.keep(_group_counts(relation, ["lang"]).withColumnRenamed("count", "n"))
-    words = _group_counts(relation, key).filter(is_frequent)
-    levels = [numbered(words.withColumn("phrase", F.col("word").cast("string")), 1)]
+    results, work, once_each = Scratch(docs.sparkSession), Scratch(docs.sparkSession), "phrase_id = block + number"
+    relation = word_occurrences(docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text"), work)
+    words = block_groups(relation, "lang string, word binary")
+    totals = results.keep(words.groupBy("lang").agg(F.sum("count").alias("n")))
+    frequent = work.keep(_frequent_groups(words, ["word", "lang"], min_count))
+    levels = [results.keep(frequent.filter(once_each).withColumn("phrase", F.col("word").cast("string")))]
     while len(levels) < max_words and not levels[-1].isEmpty():
-        # A semi-join, as each group is listed once; it is written as a join to bring along the group's id.
-        supported = relation.join(levels[-1].select(*key, "phrase_id"), key)
         spent, work = work, Scratch(docs.sparkSession)
         with spent:
-            relation, key = work.keep(extended_occurrences(supported)), ["head", "tail"]
-        groups = _group_counts(relation, key).filter(is_frequent)
-        levels.append(numbered(_spelt_out(groups, levels[-1]), len(levels) + 1))
+            relation = extended_occurrences(relation, frequent, work)
+        longer = block_groups(relation, "head long, tail long")
+        frequent = work.keep(_frequent_groups(longer, ["head", "tail"], min_count))
+        levels.append(results.keep(_spelt_out(frequent.filter(once_each), levels[-1])))
     with work:
-        return PhraseCounts(union_all(level.select("lang", "phrase", "length", "count") for level in levels), totals)
+        listed = (level.selectExpr("lang", "phrase", f"{n} AS length", "count") for n, level in enumerate(levels, 1))
+        return PhraseCounts(union_all(listed), totals)
 
 
 def _first_words(number: str) -> Column:

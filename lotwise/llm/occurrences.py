@@ -1,24 +1,29 @@
 """Occurrence relations of phrases, and the merge-join that makes those of one length from the length before.
 
-A relation has a tuple for every occurrence: its phrase and its *place*. The corpus is cut into blocks of a few
+A relation has a tuple for every occurrence: its *place* and its phrase. The corpus is cut into blocks of some
 megabytes, and the words of a block are numbered through, with a number left out between pieces. So places sort by piece
 and position, and two words are neighbours in one piece exactly if their places differ by one.
 
-A relation is stored sorted by block, phrase and place, with one row for all `places` of a phrase in a block. Even the
-most common word therefore has only one row per block, and no join or count ever meets a hot key at its full size.
+Each block of a relation is one row with two compressed tables: its `tuples`, sorted by place, and its `groups`, which
+list each phrase once with its count in the block. Only groups are shuffled by phrase, so even the most common word has
+one small row per block there. A group's number within its block, added to the `block`, is unique in the relation.
 """
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
 
 from lotwise.llm.columns import or_empty
 from lotwise.llm.word_batches import offsets_and_bytes, text_slices
+from lotwise.runtime.scratch import Scratch
+from lotwise.schemas import LONG, schema_of
 
 # The characters that end a word, and those that also end a piece.
 _WORD_ENDS = b" \t"
@@ -28,17 +33,34 @@ _IN_WORD, _WORD_END, _PIECE_END = range(3)
 _ROLES = bytes(
     _PIECE_END if byte in _PIECE_ENDS else _WORD_END if byte in _WORD_ENDS else _IN_WORD for byte in range(256)
 )
-_PLACE = np.dtype("<u4")
+_BLOCK_BYTES = 16 << 20
+_BLOCKS = schema_of(block=LONG, tuples=BinaryType(), groups=BinaryType())
+# A reader holds a whole row group of blocks, and by default the writer looks at a group's size only every 100 rows.
+_FEW_BLOCKS_AT_A_TIME = {
+    "parquet.block.size": _BLOCK_BYTES,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 
 
-def _by_phrase(phrases: np.ndarray, places: np.ndarray, block: int) -> tuple[np.ndarray, dict]:
-    """Sort occurrences that come in place order by phrase. Returns each phrase once, and the rest of its row."""
-    order = np.argsort(phrases, kind="stable")
-    ordered = phrases[order]
-    bounds = np.append(np.flatnonzero(np.diff(ordered, prepend=-1)), len(ordered))
-    buffers = [None, pa.py_buffer(bounds * _PLACE.itemsize), pa.py_buffer(places.astype(_PLACE)[order])]
-    packed = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
-    return ordered[bounds[:-1]], {"block": np.full(len(packed), block), "count": np.diff(bounds), "places": packed}
+def _packed(columns: dict, **encoding) -> bytes:
+    pq.write_table(pa.table(columns), sink := pa.BufferOutputStream(), compression="zstd", **encoding)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: pa.BinaryScalar) -> pq.ParquetFile:
+    return pq.ParquetFile(pa.BufferReader(packed.as_buffer()))
+
+
+def _block_row(block: int, places: np.ndarray, **key: pa.DictionaryArray) -> pa.RecordBatch:
+    """A block from its occurrences' sorted places and the two columns that name their phrase."""
+    first, second = (column.indices.to_numpy() for column in key.values())
+    pairs, numbers, counts = np.unique(first.astype(np.int64) << 32 | second, return_inverse=True, return_counts=True)
+    phrases = {name: key[name].dictionary.take(indices) for name, indices in zip(key, divmod(pairs, 1 << 32))}
+    encoding = {"place": "DELTA_BINARY_PACKED", "number": "BYTE_STREAM_SPLIT"}
+    tuples = _packed({"place": places, "number": np.int32(numbers)}, use_dictionary=False, column_encoding=encoding)
+    groups = _packed(phrases | {"count": counts})
+    return pa.record_batch({"block": [block], "tuples": [tuples], "groups": [groups]})
 
 
 def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
@@ -49,53 +71,77 @@ def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]
     in_word = roles == _IN_WORD
     follows_gap = np.append(True, ~in_word)
     follows_gap[offsets] = True
-    opens_word = in_word & follows_gap[:-1]
+    opens_word = np.logical_and(in_word, follows_gap[:-1], out=follows_gap[:-1])
 
     letters, starts = np.frombuffer(lowered, np.uint8)[in_word], np.flatnonzero(opens_word)
     bounds = np.append(np.flatnonzero(opens_word[in_word]), len(letters))
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
-    text_numbers = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    pieces_before = text_numbers + np.searchsorted(np.flatnonzero(roles == _PIECE_END), starts)
-    return words.dictionary_encode(), text_numbers, np.arange(len(starts)) + pieces_before
+    text_numbers = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(np.searchsorted(starts, offsets)))
+    places = np.searchsorted(np.flatnonzero(roles == _PIECE_END), starts)
+    places += text_numbers + np.arange(len(starts), dtype=np.int32)
+    return words.dictionary_encode(), text_numbers, places
 
 
-def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (batch[part] for batch in batches for part in text_slices(batch["text"]))
-    for number, block in zip(count(TaskContext.get().partitionId() << 32), blocks):
-        words, text_numbers, places = _split(block["text"])
-        languages = block["lang"].dictionary_encode()
-        of_word = languages.indices.to_numpy().astype(np.int64)[text_numbers]
-        keys, rest = _by_phrase(of_word << 32 | words.indices.to_numpy(), places, number)
-        spelt = words.dictionary.take(keys & 0xFFFFFFFF).cast(pa.binary())
-        yield pa.record_batch({"lang": languages.dictionary.take(keys >> 32), "word": spelt} | rest)
+def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block = TaskContext.get().partitionId() << 38
+    for texts in (batch[part] for batch in batches for part in text_slices(batch["text"], _BLOCK_BYTES)):
+        words, text_numbers, places = _split(texts["text"])
+        if len(places):
+            languages = texts["lang"].dictionary_encode().take(text_numbers)
+            yield _block_row(block, places, lang=languages, word=words.cast(pa.dictionary(pa.int32(), pa.binary())))
+            block += len(places)
 
 
-def word_occurrences(docs: DataFrame) -> DataFrame:
-    """The relation of single words: `lang`, `word` as bytes, `block`, `count` and `places`.
+def _stored(relation: DataFrame, scratch: Scratch) -> DataFrame:
+    relation.write.options(**_FEW_BLOCKS_AT_A_TIME).parquet(scratch.path("relation"), compression="none")
+    return relation.sparkSession.read.schema(_BLOCKS).parquet(scratch.path("relation"))
 
-    Blocks may be cut differently from run to run, so the result must be written before it is used.
-    """
+
+def word_occurrences(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store the relation of single words in a scratch folder of its own. Its phrases are named by `lang` and `word`."""
     texts = docs.select("lang", or_empty("text").cast("binary").alias("text"))
-    return texts.mapInArrow(_word_rows, "lang string, word binary, block long, count long, places binary")
+    return _stored(texts.mapInArrow(_word_blocks, _BLOCKS), scratch)
+
 
+def _group_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, packed in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        done = 0
+        for groups in _unpacked(packed).iter_batches(use_threads=False):
+            numbers = pa.array(np.arange(done, done + len(groups), dtype=np.int32))
+            done += len(groups)
+            yield groups.append_column("block", pa.repeat(block, len(groups))).append_column("number", numbers)
+
+
+def block_groups(relation: DataFrame, key: str) -> DataFrame:
+    """One row for each phrase of each block: the columns that `key` declares, `count`, `block` and `number`."""
+    return relation.select("block", "groups").mapInArrow(_group_rows, f"{key}, count long, block long, number int")
+
+
+def _extend(stored: pa.Table, frequent: pa.Table) -> pa.Table:
+    """Semi-join a block's tuples with its frequent groups, and merge what is left with itself one place on.
+
+    At most one phrase starts at a place, so in the sorted tuples a match can only be the very next one.
+    """
+    places, numbers = (column.to_numpy() for column in _unpacked(stored["tuples"][0]).read(use_threads=False).columns)
+    frequent, row_of_group = frequent.sort_by("phrase_id"), np.full(numbers.max() + 1, -1, np.int32)
+    row_of_group[frequent["number"].to_numpy()] = np.arange(len(frequent))
+    rows = row_of_group[numbers]
+    places, rows = places[rows >= 0], rows[rows >= 0]
 
-def _merge_join(block: pa.Table) -> pa.Table:
-    """Sort a block's relation by place, and merge it with itself one place on. At most one phrase starts at a place."""
-    offsets, data = offsets_and_bytes(block["places"].cast(pa.large_binary()).combine_chunks())
-    rows = np.repeat(np.arange(len(block)), np.diff(offsets) // _PLACE.itemsize)
-    relation = np.sort(data.view(_PLACE).astype(np.int64) << 32 | rows)
-    places, rows = relation >> 32, relation & 0xFFFFFFFF
     first = np.flatnonzero(places[1:] == places[:-1] + 1)
-    keys, rest = _by_phrase(rows[first] << 32 | rows[first + 1], places[first], block["block"][0].as_py())
-    ids = block["phrase_id"].to_numpy()
-    return pa.table({"head": ids[keys >> 32], "tail": ids[keys & 0xFFFFFFFF]} | rest)
+    if not len(first):
+        return to_arrow_schema(_BLOCKS).empty_table()
+    ids = frequent["phrase_id"].combine_chunks()
+    head, tail = (pa.DictionaryArray.from_arrays(rows[at], ids) for at in (first, first + 1))
+    return pa.Table.from_batches([_block_row(stored["block"][0].as_py(), places[first], head=head, tail=tail)])
 
 
-def extended_occurrences(relation: DataFrame) -> DataFrame:
-    """From rows of `phrase_id`, `block` and `places`, the relation of the phrases that are one word longer.
+def extended_occurrences(relation: DataFrame, frequent: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store the relation of the phrases one word longer, given the `phrase_id` of each frequent `block` and `number`.
 
-    A longer phrase occurs where two of the given ones start at neighbouring places, and is named by their ids: its
-    `head`, which lacks its last word, and its `tail`, which lacks its first. A task holds one block at a time.
+    A longer phrase occurs where two frequent ones start at neighbouring places, and is named by their ids: its `head`,
+    which lacks its last word, and its `tail`, which lacks its first. A task holds one block at a time.
     """
-    blocks = relation.select("phrase_id", "block", "places").groupBy(F.col("block"))
-    return blocks.applyInArrow(_merge_join, "head long, tail long, block long, count long, places binary")
+    blocks = relation.select("block", "tuples").groupBy("block")
+    supported = frequent.select("block", "number", "phrase_id").groupBy("block")
+    return _stored(blocks.cogroup(supported).applyInArrow(_extend, _BLOCKS), scratch)

@@ -19,10 +19,10 @@ def offsets_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of a few megabytes. They bound a task's working memory, whatever size its batches have."""
+def text_slices(texts: pa.Array, size: int | None = None) -> Iterator[slice]:
+    """Consecutive slices of about `size` bytes, by default a few megabytes. They bound a task's working memory."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    breaks = np.flatnonzero(np.diff(np.cumsum(sizes) // _SLICE_BYTES)) + 1
+    breaks = np.flatnonzero(np.diff(np.cumsum(sizes) // (size or _SLICE_BYTES))) + 1
     return (slice(start, end) for start, end in pairwise([0, *breaks.tolist(), len(texts)]) if start < end)
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lotwise.llm import queries, statements
 from lotwise.llm.collocations import PhraseCounts, count_phrases, score_collocations, top_collocations
-from lotwise.llm.occurrences import word_occurrences
+from lotwise.llm.occurrences import block_groups, word_occurrences
+from lotwise.runtime.scratch import Scratch
 from tests.llm.corpora import documents, odd_rows
 from tests.support.compare import assert_same_rows, connect, rows_of
 
@@ -85,7 +86,8 @@ def test_a_hot_word_has_one_row_per_block_and_overlaps_count_without_broadcasts(
     session, repeats = spark.newSession(), 1_500_000
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     docs = documents(session, ["la " * repeats] * 3 + ["la", "la"])
-    assert 3 <= word_occurrences(docs).count() <= 5
+    relation = word_occurrences(docs, Scratch(session))
+    assert block_groups(relation, "lang string, word binary").count() == relation.count() <= 5
     expected = [("la", 3 * repeats + 2), ("la la", 3 * (repeats - 1)), ("la la la", 3 * (repeats - 2))]
     assert_same_rows(count_phrases(docs, max_words=3).phrases.select("phrase", "count"), expected)
 
