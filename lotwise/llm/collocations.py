@@ -10,12 +10,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.llm.occurrences import block_groups, extended_occurrences, word_occurrences
+from lotwise.llm.occurrences import Relation, block_groups, extended_occurrences, word_occurrences
 from lotwise.operators.rows import union_all
 from lotwise.runtime.scratch import Scratch
+from lotwise.runtime.session import default_settings
 
 UNKNOWN_LANGUAGE = "und"
 _RANKING_SHARES = 1024
+# A pass shuffles about one group for so many words of the corpus, which takes less room than their text.
+_WORDS_PER_SHUFFLED_GROUP = 8
+# Every step's result is written, so its shuffle files can go at once instead of waiting for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class PhraseCounts(NamedTuple):
@@ -25,14 +30,17 @@ class PhraseCounts(NamedTuple):
     totals: DataFrame
 
 
-def _frequent_groups(groups: DataFrame, key: list[str], min_count: int) -> DataFrame:
+def _frequent_groups(relation: Relation, min_count: int, word_count: int, scratch: Scratch) -> DataFrame:
     """Those of the blocks' groups whose phrase is frequent, with its `count` in all blocks and its `phrase_id`.
 
     A window counts the groups and hands each total back to its blocks in one shuffle, where a join would take two.
+    Shuffled groups take several times the room of stored ones, so the phrases are counted one share after the other.
     """
-    same_phrase, group_id = Window.partitionBy(*key), F.col("block") + F.col("number")
+    same_phrase, group_id = Window.partitionBy(*reversed(relation.key)), F.col("block") + F.col("number")
     totals = {"count": F.sum("count").over(same_phrase), "phrase_id": F.min(group_id).over(same_phrase)}
-    return groups.withColumns(totals).filter(F.col("count") >= min_count)
+    passes = max(1, round(_WORDS_PER_SHUFFLED_GROUP * relation.group_count / max(1, word_count)))
+    shares = (block_groups(relation).filter(F.pmod(F.xxhash64(*relation.key), passes) == n) for n in range(passes))
+    return union_all(scratch.keep(share.withColumns(totals).filter(F.col("count") >= min_count)) for share in shares)
 
 
 def _spelt_out(groups: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -43,31 +51,35 @@ def _spelt_out(groups: DataFrame, shorter: DataFrame) -> DataFrame:
     return joined.withColumn("phrase", F.concat_ws(" ", "phrase", "last_word")).drop("last_word")
 
 
-def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) -> PhraseCounts:
-    """All phrases of 1 to `max_words` words that occur at least `min_count` times in a language.
-
-    A to Z are lowered. A phrase lies within a piece, which ends at any of `.,;:!?` or a line break, and words end at
-    spaces and tabs. Overlapping occurrences and repeated rows all count. A null or empty text has no words, a null
-    language is `und`, and ids are not read. The texts are read once, and at most two relations are stored at a time.
-    """
-    results, work, once_each = Scratch(docs.sparkSession), Scratch(docs.sparkSession), "phrase_id = block + number"
-    relation = word_occurrences(docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text"), work)
-    words = block_groups(relation, "lang string, word binary")
-    totals = results.keep(words.groupBy("lang").agg(F.sum("count").alias("n")))
-    frequent = work.keep(_frequent_groups(words, ["word", "lang"], min_count))
+def _mine(texts: DataFrame, min_count: int, max_words: int) -> PhraseCounts:
+    results, work, once_each = Scratch(texts.sparkSession), Scratch(texts.sparkSession), "phrase_id = block + number"
+    relation = words = word_occurrences(texts, work)
+    totals = results.keep(block_groups(words).groupBy("lang").agg(F.sum("count").alias("n")))
+    frequent = _frequent_groups(words, min_count, words.tuple_count, work)
     levels = [results.keep(frequent.filter(once_each).withColumn("phrase", F.col("word").cast("string")))]
     while len(levels) < max_words and not levels[-1].isEmpty():
-        spent, work = work, Scratch(docs.sparkSession)
+        spent, work = work, Scratch(texts.sparkSession)
         with spent:
             relation = extended_occurrences(relation, frequent, work)
-        longer = block_groups(relation, "head long, tail long")
-        frequent = work.keep(_frequent_groups(longer, ["head", "tail"], min_count))
+        frequent = _frequent_groups(relation, min_count, words.tuple_count, work)
         levels.append(results.keep(_spelt_out(frequent.filter(once_each), levels[-1])))
     with work:
         listed = (level.selectExpr("lang", "phrase", f"{n} AS length", "count") for n, level in enumerate(levels, 1))
         return PhraseCounts(union_all(listed), totals)
 
 
+def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) -> PhraseCounts:
+    """All phrases of 1 to `max_words` words that occur at least `min_count` times in a language.
+
+    A to Z are lowered. A phrase lies within a piece, which ends at any of `.,;:!?` or a line break, and words end at
+    spaces and tabs. Overlapping occurrences and repeated rows all count. A null or empty text has no words, a null
+    language is `und`, and ids are not read. The texts are read once, and at most two relations are stored at a time.
+    """
+    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
+    with default_settings(docs.sparkSession, _FREE_SHUFFLES):
+        return _mine(texts, min_count, max_words)
+
+
 def _first_words(number: str) -> Column:
     return F.expr(f"substring_index(phrase, ' ', {number})")
 

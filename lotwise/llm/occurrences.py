@@ -11,12 +11,14 @@ one small row per block there. A group's number within its block, added to the `
 
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 
@@ -34,7 +36,7 @@ _ROLES = bytes(
     _PIECE_END if byte in _PIECE_ENDS else _WORD_END if byte in _WORD_ENDS else _IN_WORD for byte in range(256)
 )
 _BLOCK_BYTES = 16 << 20
-_BLOCKS = schema_of(block=LONG, tuples=BinaryType(), groups=BinaryType())
+_BLOCKS = schema_of(block=LONG, tuples=BinaryType(), groups=BinaryType(), tuple_count=LONG, group_count=LONG)
 # A reader holds a whole row group of blocks, and by default the writer looks at a group's size only every 100 rows.
 _FEW_BLOCKS_AT_A_TIME = {
     "parquet.block.size": _BLOCK_BYTES,
@@ -43,6 +45,15 @@ _FEW_BLOCKS_AT_A_TIME = {
 }
 
 
+class Relation(NamedTuple):
+    """The stored `blocks` of a relation, the columns and types that name its phrases, and its size."""
+
+    blocks: DataFrame
+    key: dict[str, str]
+    tuple_count: int
+    group_count: int
+
+
 def _packed(columns: dict, **encoding) -> bytes:
     pq.write_table(pa.table(columns), sink := pa.BufferOutputStream(), compression="zstd", **encoding)
     return sink.getvalue().to_pybytes()
@@ -60,47 +71,50 @@ def _block_row(block: int, places: np.ndarray, **key: pa.DictionaryArray) -> pa.
     encoding = {"place": "DELTA_BINARY_PACKED", "number": "BYTE_STREAM_SPLIT"}
     tuples = _packed({"place": places, "number": np.int32(numbers)}, use_dictionary=False, column_encoding=encoding)
     groups = _packed(phrases | {"count": counts})
-    return pa.record_batch({"block": [block], "tuples": [tuples], "groups": [groups]})
+    return pa.record_batch([[block], [tuples], [groups], [len(places)], [len(counts)]], _BLOCKS.names)
 
 
-def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
-    """All words of the texts in order, with A to Z lowered; the number of each one's text; and its place."""
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words of the texts in order, with A to Z lowered; which of them open a piece; and how many each text has."""
     offsets, data = offsets_and_bytes(texts.cast(pa.large_binary()))
     lowered = data.tobytes().lower()
     roles = np.frombuffer(lowered.translate(_ROLES), np.uint8)
     in_word = roles == _IN_WORD
     follows_gap = np.append(True, ~in_word)
     follows_gap[offsets] = True
-    opens_word = np.logical_and(in_word, follows_gap[:-1], out=follows_gap[:-1])
+    opens_word = in_word & follows_gap[:-1]
 
     letters, starts = np.frombuffer(lowered, np.uint8)[in_word], np.flatnonzero(opens_word)
-    bounds = np.append(np.flatnonzero(opens_word[in_word]), len(letters))
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
-    text_numbers = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(np.searchsorted(starts, offsets)))
-    places = np.searchsorted(np.flatnonzero(roles == _PIECE_END), starts)
-    places += text_numbers + np.arange(len(starts), dtype=np.int32)
-    return words.dictionary_encode(), text_numbers, places
+    bounds = np.append(np.flatnonzero(opens_word[in_word]), len(letters)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
+    opens_piece = np.zeros(len(starts) + 1, bool)
+    opens_piece[np.searchsorted(starts, np.append(offsets, np.flatnonzero(roles == _PIECE_END)))] = True
+    return words, opens_piece[:-1], np.diff(np.searchsorted(starts, offsets))
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 38
     for texts in (batch[part] for batch in batches for part in text_slices(batch["text"], _BLOCK_BYTES)):
-        words, text_numbers, places = _split(texts["text"])
+        words, opens_piece, lengths = zip(*(_split(texts["text"][part]) for part in text_slices(texts["text"])))
+        places = np.cumsum(np.concatenate(opens_piece) + np.uint8(1), dtype=np.uint32)
         if len(places):
-            languages = texts["lang"].dictionary_encode().take(text_numbers)
-            yield _block_row(block, places, lang=languages, word=words.cast(pa.dictionary(pa.int32(), pa.binary())))
+            words = pa.concat_arrays(words).dictionary_encode()
+            text_numbers = np.repeat(np.arange(len(texts), dtype=np.int32), np.concatenate(lengths))
+            yield _block_row(block, places, lang=texts["lang"].dictionary_encode().take(text_numbers), word=words)
             block += len(places)
 
 
-def _stored(relation: DataFrame, scratch: Scratch) -> DataFrame:
-    relation.write.options(**_FEW_BLOCKS_AT_A_TIME).parquet(scratch.path("relation"), compression="none")
-    return relation.sparkSession.read.schema(_BLOCKS).parquet(scratch.path("relation"))
+def _stored(blocks: DataFrame, key: dict[str, str], scratch: Scratch) -> Relation:
+    location, size = scratch.path("relation"), Observation()
+    counted = blocks.observe(size, *(F.zeroifnull(F.sum(name)).alias(name) for name in ("tuple_count", "group_count")))
+    counted.write.options(**_FEW_BLOCKS_AT_A_TIME).parquet(location, compression="none")
+    return Relation(blocks.sparkSession.read.schema(_BLOCKS).parquet(location), key, **size.get)
 
 
-def word_occurrences(docs: DataFrame, scratch: Scratch) -> DataFrame:
+def word_occurrences(docs: DataFrame, scratch: Scratch) -> Relation:
     """Store the relation of single words in a scratch folder of its own. Its phrases are named by `lang` and `word`."""
     texts = docs.select("lang", or_empty("text").cast("binary").alias("text"))
-    return _stored(texts.mapInArrow(_word_blocks, _BLOCKS), scratch)
+    return _stored(texts.mapInArrow(_word_blocks, _BLOCKS), {"lang": "string", "word": "binary"}, scratch)
 
 
 def _group_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,9 +126,10 @@ def _group_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield groups.append_column("block", pa.repeat(block, len(groups))).append_column("number", numbers)
 
 
-def block_groups(relation: DataFrame, key: str) -> DataFrame:
-    """One row for each phrase of each block: the columns that `key` declares, `count`, `block` and `number`."""
-    return relation.select("block", "groups").mapInArrow(_group_rows, f"{key}, count long, block long, number int")
+def block_groups(relation: Relation) -> DataFrame:
+    """One row for each phrase of each block: the relation's key, `count`, `block` and `number`."""
+    columns = relation.key | {"count": "long", "block": "long", "number": "int"}
+    return relation.blocks.select("block", "groups").mapInArrow(_group_rows, ", ".join(map(" ".join, columns.items())))
 
 
 def _extend(stored: pa.Table, frequent: pa.Table) -> pa.Table:
@@ -136,12 +151,12 @@ def _extend(stored: pa.Table, frequent: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_block_row(stored["block"][0].as_py(), places[first], head=head, tail=tail)])
 
 
-def extended_occurrences(relation: DataFrame, frequent: DataFrame, scratch: Scratch) -> DataFrame:
+def extended_occurrences(relation: Relation, frequent: DataFrame, scratch: Scratch) -> Relation:
     """Store the relation of the phrases one word longer, given the `phrase_id` of each frequent `block` and `number`.
 
     A longer phrase occurs where two frequent ones start at neighbouring places, and is named by their ids: its `head`,
     which lacks its last word, and its `tail`, which lacks its first. A task holds one block at a time.
     """
-    blocks = relation.select("block", "tuples").groupBy("block")
+    blocks = relation.blocks.select("block", "tuples").groupBy("block")
     supported = frequent.select("block", "number", "phrase_id").groupBy("block")
-    return _stored(blocks.cogroup(supported).applyInArrow(_extend, _BLOCKS), scratch)
+    return _stored(blocks.cogroup(supported).applyInArrow(_extend, _BLOCKS), {"head": "long", "tail": "long"}, scratch)

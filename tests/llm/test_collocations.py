@@ -87,7 +87,7 @@ def test_a_hot_word_has_one_row_per_block_and_overlaps_count_without_broadcasts(
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     docs = documents(session, ["la " * repeats] * 3 + ["la", "la"])
     relation = word_occurrences(docs, Scratch(session))
-    assert block_groups(relation, "lang string, word binary").count() == relation.count() <= 5
+    assert block_groups(relation).count() == relation.blocks.count() <= 5
     expected = [("la", 3 * repeats + 2), ("la la", 3 * (repeats - 1)), ("la la la", 3 * (repeats - 2))]
     assert_same_rows(count_phrases(docs, max_words=3).phrases.select("phrase", "count"), expected)
 
