@@ -34,7 +34,7 @@ def create_warehouse(
 
 
 def compact_warehouse(warehouse: Snapshot, tables: Sequence[Table] = STAR_TABLES) -> Snapshot:
-    """Rewrite each table as one folder inside the warehouse, untouched rows included. No row changes."""
+    """Rewrite each table as one folder inside the warehouse, the large ones in ranges of job orders. No row changes."""
     draft = warehouse.begin()
     run_together(warehouse.spark, (partial(draft.compact, table) for table in tables))
     return draft.commit()

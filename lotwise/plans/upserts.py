@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lotwise import plant
+from lotwise.operators.clustering import clustered, in_blending_order
 from lotwise.operators.dedupe import keep_last
 from lotwise.operators.dimensions import date_dimension, product_members
+from lotwise.operators.lookups import Lookup
 from lotwise.operators.merge import (
     ACTIONS,
     INSERTED,
@@ -57,8 +59,9 @@ def _with_ids(draft: Draft, table: Table, merged: DataFrame) -> DataFrame:
 
 
 def _stored_rows(draft: Draft, table: Table, keys: DataFrame) -> DataFrame:
-    """The table cut down to the offered keys. Those are broadcast while few, so a daily load shuffles no table."""
-    return draft.read(table, with_files=True).join(keys, keys.columns, "left_semi")
+    """The table cut down to the offered keys. A daily load reads little of it, and shuffles none."""
+    stored = draft.read(table, with_files=True)
+    return Lookup(keys).rows_in(stored) if draft.folders(table) else stored
 
 
 def rewrite(
@@ -141,7 +144,7 @@ def update_fact(draft: Draft, entries: DataFrame, values: Sequence[str], actions
 def _merge_job_orders(draft: Draft, records: DataFrame, keep_later: bool) -> DataFrame:
     """Each job order's last record, with the id and creation time of a stored job order, and its `action`."""
     offered = _stamped(draft, last_entries(with_product_ids(draft, records)))
-    stored = _stored_rows(draft, JOB_ORDERS, records.select("jo_number").distinct())
+    stored = _stored_rows(draft, JOB_ORDERS, records.select("jo_number"))
     merged = merge_offered(stored, offered, JOB_ORDERS.key, [*JOB_ORDER_VALUES, *LINEAGE], JOB_ORDER_VALUES)
     if keep_later:
         merged = merged.filter("previous.source_file IS NULL OR source_file >= previous.source_file")
@@ -151,26 +154,28 @@ def _merge_job_orders(draft: Draft, records: DataFrame, keep_later: bool) -> Dat
 def upsert_batches(draft: Draft, records: DataFrame, scratch: Scratch, keep_later: bool = False) -> list[Upserted]:
     """Add or overwrite each record's job order and all its five fact rows, nulls included; the last record wins.
 
-    With `keep_later`, a job order that was loaded from a later file stays as it is. The fact rows of a new
-    job order can't be stored already, so they go straight to their files without a lookup or a shuffle.
+    With `keep_later`, a job order that was loaded from a later file stays as it is. New job orders are numbered in the
+    order of their blending dates. Their fact rows can't be stored already, so they go to their files without a lookup.
     """
     counts = Observation()
-    merged = _counted(_merge_job_orders(draft, records, keep_later), counts)
+    merged = _counted(in_blending_order(_merge_job_orders(draft, records, keep_later)), counts)
     entries = keep_numbered(_with_ids(draft, JOB_ORDERS, merged), scratch)
 
-    is_new = f"action = '{INSERTED}'"
+    is_new, new_batches = f"action = '{INSERTED}'", counts.get[INSERTED]
+    new_entries = clustered(entries.filter(is_new), FACT.cluster_by, new_batches * len(plant.STAGES))
     job_orders = entries.selectExpr(*JOB_ORDERS.schema.names, "action", FILE)
+    new_job_orders = clustered(job_orders.filter(is_new).drop(FILE), JOB_ORDERS.cluster_by, new_batches)
     values, rewrites = ["product_id", "batch_size", *STAGE_VALUES], [UPDATED, LINEAGE_ONLY]
     new_runs, known_runs, new_orders, changed_orders = run_together(
         draft.spark,
         [
-            lambda: draft.append(FACT, _fact_rows(draft, entries.filter(is_new))),
+            lambda: draft.append(FACT, _fact_rows(draft, new_entries)),
             lambda: update_fact(draft, entries.filter(f"NOT {is_new}"), values, [INSERTED, *rewrites]),
-            lambda: draft.append(JOB_ORDERS, job_orders.filter(is_new).drop(FILE)),
+            lambda: draft.append(JOB_ORDERS, new_job_orders),
             lambda: draft.upsert(JOB_ORDERS, job_orders.filter(F.col("action").isin(rewrites))),
         ],
     )
-    inserted_runs = known_runs.counts[INSERTED] + counts.get[INSERTED] * len(plant.STAGES)
+    inserted_runs = known_runs.counts[INSERTED] + new_batches * len(plant.STAGES)
     written_runs = new_runs.unionByName(known_runs.rows.drop("action", "previous"))
     return [
         Upserted(JOB_ORDERS, new_orders.unionByName(changed_orders), counts.get),

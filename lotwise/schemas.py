@@ -36,7 +36,10 @@ def schema_of(**columns: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A named table: its schema, its natural key and, if it has one, its surrogate id."""
+    """A named table: its schema, its natural key and, if it has one, its surrogate id.
+
+    Each of its files holds one range of `cluster_by`, in the order of `sort_by`, with a Bloom filter of `found_by`.
+    """
 
     name: str
     schema: StructType
@@ -44,6 +47,8 @@ class Table:
     id_column: str | None = None
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    cluster_by: str | None = None
+    found_by: str | None = None
 
     @property
     def identity(self) -> tuple[str, ...]:
@@ -52,19 +57,14 @@ class Table:
 
     def to_json(self) -> dict:
         """The layout as JSON values, so that a written table can describe itself."""
-        return {
-            "schema": self.schema.jsonValue(),
-            "key": self.key,
-            "id_column": self.id_column,
-            "partition_by": self.partition_by,
-            "sort_by": self.sort_by,
-        }
+        parts = {part: value for part, value in vars(self).items() if part != "name"}
+        return parts | {"schema": self.schema.jsonValue()}
 
     @staticmethod
     def from_json(name: str, layout: dict) -> "Table":
         """The inverse of `to_json`."""
-        key, partition_by, sort_by = (tuple(layout[part]) for part in ("key", "partition_by", "sort_by"))
-        return Table(name, StructType.fromJson(layout["schema"]), key, layout["id_column"], partition_by, sort_by)
+        parts = {part: tuple(value) if isinstance(value, list) else value for part, value in layout.items()}
+        return Table(name, **parts | {"schema": StructType.fromJson(layout["schema"])})
 
 
 # The column name of each cell of the batch sheet, and the header it stands under in a workbook.
@@ -207,6 +207,9 @@ JOB_ORDERS = Table(
     ),
     key=("jo_number",),
     id_column="jo_id",
+    sort_by=("jo_id",),
+    cluster_by="jo_id",
+    found_by="jo_number",
 )
 TARGETS = Table(
     "dim_stage_target",
@@ -236,10 +239,13 @@ FACT = Table(
     key=("jo_id", "stage"),
     id_column="fact_id",
     partition_by=("stage",),
-    sort_by=("date_id",),
+    sort_by=("date_id", "jo_id"),
+    cluster_by="jo_id",
 )
 
 STAR_TABLES = (PRODUCTS, MACHINES, CALENDAR, JOB_ORDERS, TARGETS, FACT)
+# The tables that grow with the number of batches.
+BATCH_TABLES = (JOB_ORDERS, FACT)
 # The tables that a load writes. Targets are maintained by hand.
 LOADED_TABLES = (PRODUCTS, MACHINES, CALENDAR, JOB_ORDERS, FACT)
 

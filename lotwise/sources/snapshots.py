@@ -16,6 +16,7 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.operators.clustering import clustered
 from lotwise.operators.rows import union_all
 from lotwise.runtime.files import SharedPath, last_number
 from lotwise.schemas import Table
@@ -76,6 +77,13 @@ class Snapshot:
         """The folders that hold the table's rows."""
         return [Folder(*each[:-1], tuple(each[-1])) for each in self._tables.get(table.name, {}).get("folders", [])]
 
+    def files(self, table: Table, folder: Folder) -> set[str]:
+        """The current files of one of the table's folders, each as what follows its path."""
+        if all(folder.files):
+            return set(folder.files)
+        prefix = self._prefix(folder)
+        return {_path(file).removeprefix(prefix) for file in self._scan(table, [folder]).inputFiles()}
+
     def highest_id(self, table: Table) -> int:
         """No row of the table has a greater surrogate id."""
         return max((folder.highest_id for folder in self.folders(table)), default=0)
@@ -95,6 +103,9 @@ class Snapshot:
     def _location(self, folder: Folder) -> str:
         return folder.path if ":" in folder.path else f"{self.root}/{folder.path}"
 
+    def _prefix(self, folder: Folder) -> str:
+        return SharedPath(self.spark, self._location(folder)).without_scheme()
+
     def _scan(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
         """The two options let Spark find the partitions of several folders, and of single files, in one scan."""
         reader = self.spark.read.schema(table.schema).option("ignoreInvalidPartitionPaths", True)
@@ -136,33 +147,36 @@ class Draft(Snapshot):
 
     def append(self, table: Table, rows: DataFrame, instead_of: Sequence[Folder] = ()) -> DataFrame:
         """Add rows whose keys the table doesn't have, once the folders `instead_of` are gone from it."""
-        path, extent = f"{self._run}/{table.name}-{uuid.uuid4().hex[:8]}", Observation()
-        observed = rows.observe(extent, *_extent(table))
-        written = write_table(observed, f"{self.root}/{path}", table.partition_by, table.sort_by)
-        self._record(table, Folder(path, **extent.get), instead_of=instead_of)
+        folder, written = self._write(table, rows)
+        self._record(table, folder, instead_of=instead_of)
         return written
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in place of any with the same identity. If they bring those rows' FILE, it is not looked up."""
         stored, identity = self.folders(table), list(table.identity)
-        replaced = written = self.append(table, rows)
+        added, written = self._write(table, rows)
+        replaced = written
         if FILE not in rows.columns:
             replaced = self.read(table, stored, with_files=True).join(written, identity, "left_semi")
         touched = {_path(file) for (file,) in replaced.select(FILE).dropna().distinct().collect()} if stored else set()
         outdated = []
         for folder in stored:
-            prefix = SharedPath(self.spark, self._location(folder)).without_scheme()
+            prefix = self._prefix(folder)
             if files := {path.removeprefix(prefix) for path in touched if f"{path}/".startswith(f"{prefix}/")}:
-                others = {_path(file).removeprefix(prefix) for file in self._scan(table, [folder]).inputFiles()} - files
-                self._record(table, folder._replace(files=sorted(others)), instead_of=[folder])
+                others = sorted(self.files(table, folder) - files)
+                self._record(table, folder._replace(files=others), instead_of=[folder])
                 outdated.append(folder._replace(files=sorted(files)))
         if outdated:
-            self.append(table, self.read(table, outdated).join(written, identity, "left_anti"))
+            old = self.read(table, outdated)
+            merged = old.join(written, identity, "left_anti").unionByName(self.read(table, [added]))
+            added, _ = self._write(table, _clustered(table, merged, sized_like=old))
+        self._record(table, added)
         return written.drop(FILE)
 
     def compact(self, table: Table, folders: Sequence[Folder] | None = None) -> None:
         """Merge all the table's folders, or the given ones. The rows stay the same and read faster."""
-        self.append(table, self.read(table, folders), instead_of=folders or self.folders(table))
+        rows = self.read(table, folders)
+        self.append(table, _clustered(table, rows, sized_like=rows), instead_of=folders or self.folders(table))
 
     def commit(self) -> Snapshot:
         """Publish everything written so far in one step. Of too many folders, the smaller half is merged first."""
@@ -176,6 +190,12 @@ class Draft(Snapshot):
             raise ConcurrentWriteError(f"another job published version {self.version} of {self.root}") from taken
         return Snapshot(self.spark, self.root, self.version, dict(self._tables))
 
+    def _write(self, table: Table, rows: DataFrame) -> tuple[Folder, DataFrame]:
+        path, extent = f"{self._run}/{table.name}-{uuid.uuid4().hex[:8]}", Observation()
+        observed = rows.observe(extent, *_extent(table))
+        written = write_table(observed, f"{self.root}/{path}", table.partition_by, table.sort_by, table.found_by)
+        return Folder(path, **extent.get), written
+
     def _record(self, table: Table, *added: Folder, instead_of: Sequence[Folder] = ()) -> None:
         with self._lock:
             folders = [each for each in (*self.folders(table), *added) if each.rows and each.files]
@@ -189,6 +209,10 @@ def read_published(spark: SparkSession, root: str, name: str, version: int | Non
     return published.read(published.table(name))
 
 
+def _clustered(table: Table, rows: DataFrame, sized_like: DataFrame) -> DataFrame:
+    return clustered(rows, table.cluster_by, sized_like.count()) if table.cluster_by else rows
+
+
 def _extent(table: Table) -> tuple[Column, Column]:
     return F.expr("count(*) AS rows"), F.expr(f"coalesce(max({table.id_column or 0}), 0) AS highest_id")
 

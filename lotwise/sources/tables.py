@@ -33,15 +33,31 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def _bloom_filter(column: str) -> dict[str, object]:
+    """Sized to its row group, and so exact that even a search for a thousand values skips nearly all without them."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.fpp#{column}": 1e-5,
+        f"parquet.bloom.filter.candidates.number#{column}": 12,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.max.bytes": 16 << 20,
+    }
+
+
 def write_table(
-    rows: DataFrame, location: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    location: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    found_by: str | None = None,
 ) -> DataFrame:
     """Write rows to a location that must not exist yet, and return the written table.
 
-    Each file is in the order of `sort_by`, so that a filter on those columns skips whole row groups and pages.
+    Each file is in the order of `sort_by` and has Bloom filters of `found_by`, so that a filter on those columns skips
+    whole row groups.
     """
     ordered = rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
-    ordered.write.partitionBy(*partition_by).parquet(location)
+    ordered.write.options(**_bloom_filter(found_by) if found_by else {}).partitionBy(*partition_by).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
