@@ -1,5 +1,7 @@
 """Per-batch measures that the reports share: final output, lead time and material loss."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +39,23 @@ def weighed_runs(fact: DataFrame) -> DataFrame:
     return runs_at(fact, *plant.YIELD_STAGES).filter("yield_pct IS NOT NULL")
 
 
-def yield_amounts(fact: DataFrame) -> DataFrame:
-    """`weighed_runs`, each with what it adds to the number of `runs` and to their `yield_total`."""
-    return weighed_runs(fact).withColumns({"runs": F.lit(1), "yield_total": summable_yield(F.col("yield_pct"))})
+def run_amounts(fact: DataFrame) -> DataFrame:
+    """The fact rows, each with what it adds to the number of `runs`, to those `weighed`, and to their `yield_total`."""
+    return fact.withColumns({"runs": F.lit(1)} | _yield_amounts("yield_pct"))
+
+
+def _yield_amounts(column: str) -> dict[str, Column]:
+    return {"weighed": F.expr(f"if({column} IS NOT NULL, 1, 0)"), "yield_total": summable_yield(F.col(column))}
+
+
+def final_yield_amounts(threshold: Decimal) -> dict[str, Column]:
+    """What a batch adds to those `weighed` at their final stage, to their `yield_total`, and to the `low_yields`."""
+    return _yield_amounts("final_yield") | {"low_yields": F.when(F.col("final_yield") < threshold, 1).otherwise(0)}
+
+
+def lead_time_amounts(days: Column, limit: int) -> dict[str, Column]:
+    """What a batch with this lead time adds to those `timed`, to their `lead_days`, and to those `on_time`."""
+    return {"timed": days.isNotNull().cast("int"), "lead_days": days, "on_time": (days <= limit).cast("int")}
 
 
 def blending_runs(fact: DataFrame, year: int | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ _MEASURES = {
     "yield": ("yield_pct", plant.YIELD_STAGES),
     "units": ("actual_output_units", plant.FINISHING_STAGES),
     "machine_id": ("machine_id", (plant.DRY_BLENDING,)),
+    "product_id": ("product_id", plant.YIELD_STAGES),
 }
 
 

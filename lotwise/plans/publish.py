@@ -17,6 +17,7 @@ from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import small_table
 from lotwise.sources.warehouse import open_star
 from lotwise.star import Star
+from lotwise.summed_star import SummedStar
 
 MODULES = {
     1: (volume.monthly_batch_count, volume.quarterly_output, volume.output_by_form),
@@ -55,8 +56,9 @@ def publish_reports(
 ) -> DataFrame:
     """Write one table per report of the given modules, replacing earlier editions; returns their row counts.
 
-    The modules run side by side, and the reports of one share its measures and subtotals. Read a table back with
-    `read_published`. Given `short_names` of generics, even none, the tables get their captions for charts.
+    If the warehouse keeps totals, the fact isn't read at all. Otherwise the reports of a module share its measures and
+    subtotals. Read a table back with `read_published`. Given `short_names` of generics, even none, the tables get their
+    captions for charts.
     """
     stored, draft = open_star(spark, location), Snapshot.open(spark, destination).begin()
 
@@ -69,7 +71,7 @@ def publish_reports(
 
     def run_module(module: int) -> list[tuple[str, int, int]]:
         with Scratch(spark) as scratch:
-            star = Star(stored.read, scratch.keep)
+            star = stored.keeping(scratch.keep)
             return [(report.__name__, module, publish(report, star)) for report in MODULES[module]]
 
     published = run_together(spark, (partial(run_module, module) for module in sorted(set(modules))))
@@ -82,8 +84,9 @@ def publish_findings(
     spark: SparkSession, location: str, destination: str, short_names: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Write the `management_findings` of one warehouse state under that name, replacing any earlier edition."""
-    found = management_findings(open_star(spark, location), short_names).repartition(1)
     draft = Snapshot.open(spark, destination).begin()
-    written = draft.replace(Table(management_findings.__name__, found.schema, sort_by=("report", "subject")), found)
+    with Scratch(spark) as scratch:
+        found = management_findings(SummedStar.of(open_star(spark, location), scratch), short_names).repartition(1)
+        written = draft.replace(Table(management_findings.__name__, found.schema, sort_by=("report", "subject")), found)
     draft.commit()
     return written

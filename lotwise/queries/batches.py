@@ -18,7 +18,7 @@ def pivot_batch_stages(spark: SparkSession, location: str) -> DataFrame:
         units = [f"{stage}_units"] if stage in plant.FINISHING_STAGES else []
         return [day_of(f"{stage}_date_id").alias(f"{stage}_date"), f"{stage}_yield", *units]
 
-    batches = pivot_stages(open_star(spark, location).fact)
+    batches = pivot_stages(open_star(spark, location).by_batch.fact)
     return batches.select("jo_id", *(column for stage in plant.YIELD_STAGES for column in measures(stage)))
 
 

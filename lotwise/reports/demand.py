@@ -28,15 +28,15 @@ def half_year_growth(star: Star, year: int = plant.REPORT_YEAR, min_batches: int
 
     One that is new in the second half has no percentage, and heads the list.
     """
-    first_half = F.col("month_id") % 100 <= 6
+    first_half, whole_year = F.expr("sum(if(month_id % 100 <= 6, runs, 0))"), F.sum("runs")
     halves = (
-        blending_runs(star.fact, year)
+        blending_runs(star.product_runs, year)
         .join(star.products, "product_id")
         .groupBy("generic_name")
         .agg(
-            F.count_if(first_half).alias("h1_batches"),
-            F.count_if(~first_half).alias("h2_batches"),
-            F.count("*").alias("total_batches"),
+            first_half.alias("h1_batches"),
+            (whole_year - first_half).alias("h2_batches"),
+            whole_year.alias("total_batches"),
         )
         .filter(F.col("total_batches") >= min_batches)
     )

@@ -13,8 +13,8 @@ from lotwise.star import Star
 
 
 def _mean_lead_time(star: Star, key: str) -> DataFrame:
-    mean = rounded_ratio(F.sum("lead_time_days"), F.count("*"), 1).cast("double")
-    return star.lead_times.groupBy(key).agg(mean.alias("avg_lead_time_days"), F.count("*").alias("batch_count"))
+    mean = rounded_ratio(F.sum("lead_days"), F.sum("timed"), 1).cast("double").alias("avg_lead_time_days")
+    return star.lead_time_totals().groupBy(key).agg(mean, F.sum("timed").alias("batch_count"))
 
 
 def lead_time_by_form(star: Star) -> DataFrame:
@@ -36,11 +36,12 @@ def slowest_generics(star: Star, min_batches: int = 5, n: int | None = 15) -> Da
 
 def sla_compliance(star: Star, days: int = plant.SLA_DAYS) -> DataFrame:
     """The share of each dosage form's batches finished within `days`, and beyond."""
-    status = F.when(F.col("lead_time_days") <= days, f"Within {days} Days").otherwise(f"Exceeded {days} Days")
-    classes = star.lead_times.groupBy("dosage_form", status.alias("sla_status")).agg(F.count("*").alias("batch_count"))
-    totalled = classes.withColumn("of_form", F.sum("batch_count").over(Window.partitionBy("dosage_form")))
-    shares = totalled.withColumn("pct", rounded_percent(F.col("batch_count"), F.col("of_form"), 1))
-    return shares.drop("of_form").orderBy(form_order(), "sla_status")
+    counts = {f"Within {days} Days": F.sum("on_time"), f"Exceeded {days} Days": F.sum("timed") - F.sum("on_time")}
+    by_form = star.lead_time_totals(days).groupBy("dosage_form")
+    forms = by_form.agg(F.sum("timed").alias("of_form"), *(count.alias(status) for status, count in counts.items()))
+    classes = forms.unpivot(["dosage_form", "of_form"], list(counts), "sla_status", "batch_count")
+    shares = classes.withColumn("pct", rounded_percent(F.col("batch_count"), F.col("of_form"), 1))
+    return shares.filter("batch_count > 0").drop("of_form").orderBy(form_order(), "sla_status")
 
 
 def sla_breach_drivers(star: Star, days: int = plant.SLA_DAYS) -> DataFrame:

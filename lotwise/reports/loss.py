@@ -17,7 +17,7 @@ def whole_units(loss: str) -> Column:
 
 def loss_by_stage(star: Star) -> DataFrame:
     """The units lost at each stage, greatest first. The four totals are unpivoted, not the batches."""
-    totals = star.losses.agg(*(whole_units(f"{stage}_loss").alias(stage) for stage in plant.YIELD_STAGES))
+    totals = star.loss_totals.agg(*(whole_units(f"{stage}_loss").alias(stage) for stage in plant.YIELD_STAGES))
     stages = totals.unpivot([], list(plant.YIELD_STAGES), "stage", "total_loss_units").dropna()
     return stages.orderBy(F.desc("total_loss_units"), stage_order())
 
@@ -33,7 +33,7 @@ def estimated_loss_by_stage(star: Star) -> DataFrame:
 
 
 def _total_loss(star: Star, key: str) -> DataFrame:
-    batches = star.losses.join(star.products, "product_id")
+    batches = star.loss_totals.join(star.products, "product_id")
     return batches.groupBy(key).agg(whole_units("total_loss").alias("total_loss_units"))
 
 

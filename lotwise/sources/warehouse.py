@@ -1,12 +1,17 @@
 """Opening the star-schema warehouse for reports, loads and ad-hoc SQL."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators.dimensions import date_dimension
+from lotwise.operators.totals import RUN_TOTALS
 from lotwise.schemas import CALENDAR, FACT, STAR_TABLES, Table
+from lotwise.sources.buckets import bucketed_star
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import read_table
 from lotwise.star import Star
+from lotwise.summed_star import SummedStar
 
 
 def open_warehouse(spark: SparkSession, location: str) -> Snapshot:
@@ -17,24 +22,29 @@ def open_warehouse(spark: SparkSession, location: str) -> Snapshot:
     return snapshot
 
 
+def star_at(state: Snapshot) -> Star:
+    """The star schema of one state of a warehouse, with any totals and any bucketed copy that the state has."""
+    kind = SummedStar if RUN_TOTALS.name in state.table_names() else Star
+    return kind(state.read, by_batch=bucketed_star(state))
+
+
+def _plain_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    return date_dimension(spark) if table is CALENDAR else read_table(spark, folder, table)
+
+
 def open_star(spark: SparkSession, location: str) -> Star:
     """The star schema at a location: a warehouse, or a folder of plain `<table>.parquet` tables.
 
     Such a folder needn't store the calendar, which is generated.
     """
     snapshot = Snapshot.open(spark, location)
-    if snapshot.version:
-        return Star(snapshot.read)
-
-    def read(table: Table) -> DataFrame:
-        return date_dimension(spark) if table is CALENDAR else read_table(spark, location, table)
-
-    return Star(read)
+    return star_at(snapshot) if snapshot.version else Star(partial(_plain_table, spark, location))
 
 
 def run_sql(spark: SparkSession, location: str, question: str) -> DataFrame:
     """Answer SQL text over one state of the warehouse, whose six tables become views under their own names."""
-    star = open_star(spark, location)
+    state = Snapshot.open(spark, location)
     for table in STAR_TABLES:
-        star.read(table).createOrReplaceTempView(table.name)
+        rows = state.read(state.table(table.name)) if state.version else _plain_table(spark, location, table)
+        rows.createOrReplaceTempView(table.name)
     return spark.sql(question)

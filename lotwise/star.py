@@ -1,12 +1,13 @@
 """The star schema as reports see it."""
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise import schemas
+from lotwise import plant, schemas
 from lotwise.functions.dates import in_year, quarter_of
 from lotwise.functions.routes import final_stage
 from lotwise.operators import measures
@@ -22,16 +23,25 @@ class Star:
     A table is opened on first use, so a report lists the files of only those it reads. Lead times and losses each
     cost a shuffle of the fact; a `keep` such as `Scratch.keep` computes them once for all the reports that follow.
     It also reduces output, yields and planned units to small subtotals, which those reports read instead of the fact.
+    `by_batch` is the same state laid out so that the rows of a batch lie together, where there is such a copy.
     """
 
     def __init__(
-        self, read: Callable[[schemas.Table], DataFrame], keep: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        read: Callable[[schemas.Table], DataFrame],
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+        by_batch: "Star | None" = None,
     ):
         self.read = cache(read)
+        self.by_batch = by_batch or self
         self._keeps_measures = keep is not None
         self._keep = keep or (lambda rows: rows)
         self._planned: dict[int | None, DataFrame] = {}
 
+    def keeping(self, keep: Callable[[DataFrame], DataFrame]) -> "Star":
+        """The same state for a series of reports, which share what they have in common."""
+        return Star(self.read, keep, self.by_batch)
+
     def _subtotals(self, rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
         """Amounts for reports to sum by any of the keys. Unless they are kept, every row is its own subtotal."""
         if not self._keeps_measures:
@@ -69,46 +79,80 @@ class Star:
         """The fact rows at the last stage of their product's route."""
         return measures.final_runs(self.fact, self.products)
 
+    @cached_property
+    def runs(self) -> DataFrame:
+        """The fact rows with their `run_amounts`."""
+        return measures.run_amounts(self.fact)
+
+    @cached_property
+    def product_runs(self) -> DataFrame:
+        """Subtotals of the `runs` and their output, by stage, `product_id` and a `date_id` that tells their month."""
+        return self.runs
+
+    @cached_property
+    def machine_runs(self) -> DataFrame:
+        """Like `product_runs`, by `machine_id` instead of the product."""
+        return self.runs
+
+    @cached_property
+    def finished(self) -> DataFrame:
+        """The `product_runs` that have an output at the last stage of their product's route, with the product."""
+        return measures.final_runs(self.product_runs, self.products).filter("actual_output_units IS NOT NULL")
+
     @cached_property
     def output(self) -> DataFrame:
         """Subtotals of the finished units, by generic, form and `quarter`, which is null for undated output."""
-        finished = self.final_runs.filter("actual_output_units IS NOT NULL")
-        finished = finished.withColumn("quarter", quarter_of("date_id"))
+        finished = self.finished.withColumn("quarter", quarter_of("date_id"))
         return self._subtotals(finished, ["generic_name", "dosage_form", "quarter"], ["actual_output_units"])
 
+    def _planned_batches(self, year: int | None) -> DataFrame:
+        return measures.planned_batches(self.fact, self.job_orders, year)
+
     def planned(self, year: int | None) -> DataFrame:
         """Subtotals of the `batch_size` blended in `year` or any year, by generic, form and `month_id`."""
         if year not in self._planned:
-            batches = measures.planned_batches(self.fact, self.job_orders, year).join(self.products, "product_id")
+            batches = self._planned_batches(year).join(self.products, "product_id")
             self._planned[year] = self._subtotals(batches, ["generic_name", "dosage_form", "month_id"], ["batch_size"])
         return self._planned[year]
 
     @cached_property
     def yields(self) -> DataFrame:
-        """Subtotals of the weighed `runs` and their `yield_total`, by stage and `date_id`."""
-        return self.form_yields if self._keeps_measures else measures.yield_amounts(self.fact)
+        """Subtotals of the weighed `runs` and their `yield_total`, by stage and a `date_id` that tells their month."""
+        return self.form_yields if self._keeps_measures else measures.weighed_runs(self.runs)
+
+    @cached_property
+    def _yields_by_form(self) -> DataFrame:
+        return measures.weighed_runs(self.runs).join(self.products, "product_id", "left")
 
     @cached_property
     def form_yields(self) -> DataFrame:
-        """`yields`, also by form and its newest `target_yield`, if any, with the number of runs `below_target`."""
-        runs = measures.yield_amounts(self.fact).join(self.products, "product_id", "left")
-        judged = runs.join(latest_targets(self.targets), TARGET_PAIR, "left")
-        judged = judged.withColumn("below_target", (F.col("yield_pct") < F.col("target_yield")).cast("int"))
+        """`yields` by stage, form and its newest `target_yield`, if any, with the number of runs `below_target`."""
+        judged = self._yields_by_form.join(latest_targets(self.targets), TARGET_PAIR, "left")
+        judged = judged.withColumn("below_target", F.expr("if(yield_pct < target_yield, runs, 0)"))
         keys = ["stage", "date_id", "dosage_form", "target_yield"]
         return self._subtotals(judged, keys, ["runs", "yield_total", "below_target"])
 
     @cached_property
     def lead_times(self) -> DataFrame:
         """The days from blending to the final stage, for every batch that has both dates."""
-        return self._keep(measures.batch_lead_time(self.fact, self.products))
+        return self._keep(measures.batch_lead_time(self.by_batch.fact, self.products))
+
+    def lead_time_totals(self, days: int = plant.SLA_DAYS) -> DataFrame:
+        """Subtotals of the `lead_time_amounts` under a limit of so many days, by generic, form and `month_id`."""
+        return self.lead_times.withColumns(measures.lead_time_amounts(F.col("lead_time_days"), days))
 
     @cached_property
     def losses(self) -> DataFrame:
         """The units lost at each stage, for every batch that has a yield."""
-        return self._keep(measures.batch_stage_loss(self.fact, self.job_orders))
+        return self._keep(measures.batch_stage_loss(self.by_batch.fact, self.by_batch.job_orders))
+
+    @cached_property
+    def loss_totals(self) -> DataFrame:
+        """Subtotals of the `losses`, by `product_id` and a `dry_blending_date_id` that tells their month."""
+        return self.losses
 
     def losses_blended_in(self, year: int) -> DataFrame:
-        """The `losses` of the batches that have a blending yield dated in the year."""
+        """The `loss_totals` of the batches that have a blending yield dated in the year."""
         if self._keeps_measures:
             return self.losses.filter(in_year("dry_blending_date_id", year))
         return measures.stage_loss_blended_in(self.fact, self.job_orders, year)
@@ -116,4 +160,9 @@ class Star:
     @cached_property
     def batches(self) -> DataFrame:
         """Every job order with its product, its stages side by side, its losses and its final result."""
-        return measures.batch_outcomes(self.fact, self.job_orders, self.products)
+        return measures.batch_outcomes(self.by_batch.fact, self.by_batch.job_orders, self.products)
+
+    def final_yields(self, threshold: Decimal) -> DataFrame:
+        """Subtotals of the `batches` that have any fact row and of their `final_yield_amounts`, by generic and form."""
+        amounts = {"batches": F.lit(1)} | measures.final_yield_amounts(threshold)
+        return self.batches.filter("has_runs").withColumns(amounts)
