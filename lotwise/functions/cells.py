@@ -19,6 +19,7 @@ _NUMBER = rf"\A{_SPACE}([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+){_SPAC
 _YEAR_FIRST = r"(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?+"
 _MONTH_FIRST = r"\d\d?+/\d\d?+/(?!0000)\d{4}"
 _DATE = rf"\A{_SPACE}({_MONTH_FIRST}|{_YEAR_FIRST}){_SPACE}\z"
+_SLASH_DATE = rf"\A({_SPACE})(\d\d?+)/(\d\d?+)/(\d{{4}}{_SPACE})\z"
 _TRIMMED = rf"(?s)\A{_SPACE}(.*\P{{IsWhite_Space}})"
 # A yield above this is taken to be a percent.
 PERCENT_ABOVE = 10
@@ -56,6 +57,16 @@ def to_day(cell: Column) -> Column:
     return F.when(cell.rlike(rf"\A{_YEAR_FIRST}\z"), cell).otherwise(_read_match(cell, _DATE, read)).try_cast("date")
 
 
+def is_slash_date(cell: Column) -> Column:
+    """Whether a cell is two short numbers and a year between slashes, be that a real day or not."""
+    return cell.contains("/") & cell.rlike(_SLASH_DATE)
+
+
+def swap_day_and_month(cell: Column) -> Column:
+    """A slash date with its first two numbers exchanged, and any other cell as it is."""
+    return F.regexp_replace(cell, _SLASH_DATE, "$1$3/$2/$4")
+
+
 @cache
 def day_reader(*formats: str) -> Callable[[Column], Column]:
     """Like `to_day`, and then tries further Spark datetime patterns in turn, such as 'd-MMM-yyyy' for 5-Jan-2026."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise import plant
 from lotwise.functions import cells
-from lotwise.operators.cleaning import UPPER_CASE_MACHINES, CleaningLists, clean_entries, parse_cells, yield_means
+from lotwise.operators.cleaning import UPPER_CASE_MACHINES, CleaningLists, clean_entries, parse_sheet, yield_means
 from lotwise.operators.imputation import HAS_GAP, impute_yields
 from lotwise.operators.quality import with_typed_cells
 from lotwise.operators.rows import filter_in_place, list_findings
@@ -73,7 +73,7 @@ def changed_cells(sheet: DataFrame, lists: CleaningLists) -> DataFrame:
     something new, and 'upper_cased' for any other text. `cell_text` is the cell as typed, and its cleaned value is
     `new_yield` or `new_text`. Only the few rows that wait for a mean are shuffled.
     """
-    parsed = parse_cells(with_typed_cells(sheet, SHEET_HEADERS), lists.date_formats)
+    parsed = parse_sheet(with_typed_cells(sheet, SHEET_HEADERS), lists)
     entries = clean_entries(parsed, lists)
     filled = impute_yields(filter_in_place(entries, F.expr(HAS_GAP)), yield_means(parsed, _PER_FILE), _PER_FILE)
     within_rows = list_findings(entries, LINEAGE, _changes_within_a_row())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwise import plant
 from lotwise.functions import cells
+from lotwise.operators.date_orders import date_orders, with_months_first
 from lotwise.operators.dedupe import keep_last
 from lotwise.operators.imputation import derive_yields, fallback_means, impute_yields
 from lotwise.runtime.scratch import Scratch
@@ -39,11 +40,13 @@ class CleaningLists(NamedTuple):
     """The hand-kept lists that cleaning consults: wrong spellings of generics, and products left uncoated.
 
     `date_formats` are the ways in which the plant writes dates beyond the standard ones, as Spark datetime patterns.
+    With `infer_date_order`, slash dates are read day first in those columns of a file whose cells vote for that.
     """
 
     corrections: DataFrame
     exemptions: DataFrame
     date_formats: Sequence[str] = ()
+    infer_date_order: bool = False
 
 
 @lru_cache(maxsize=256)
@@ -94,6 +97,12 @@ def parse_cells(sheet: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame
     return parse_numbers(parse_dates(sheet, formats=date_formats))
 
 
+def parse_sheet(sheet: DataFrame, lists: CleaningLists) -> DataFrame:
+    """`parse_cells`, with dates read in all the ways that the lists ask for."""
+    ordered = with_months_first(sheet, date_orders(sheet)) if lists.infer_date_order else sheet
+    return parse_cells(ordered, lists.date_formats)
+
+
 def flag_overages(parsed: DataFrame, limit: float = 1.0) -> DataFrame:
     """Flag compounding and encapsulation yields above `limit` for investigation, without correcting them."""
     flags = {f"{section}_overage": F.col(f"{section}_yield") > limit for section in OVERAGE_SECTIONS}
@@ -157,6 +166,6 @@ def clean_batches(sheet: DataFrame, lists: CleaningLists, scratch: Scratch) -> D
 
     The means are kept first, so that Spark knows how few they are when it plans their join.
     """
-    parsed = parse_cells(sheet, lists.date_formats)
+    parsed = parse_sheet(sheet, lists)
     filled = impute_yields(clean_entries(parsed, lists), scratch.keep(yield_means(parsed)))
     return keep_last(filled.selectExpr(*CLEAN_COLUMNS), BATCH_KEY)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators import rules
-from lotwise.operators.cleaning import CleaningLists, clean_entries, parse_cells, yield_means
+from lotwise.operators.cleaning import CleaningLists, clean_entries, parse_sheet, yield_means
 from lotwise.operators.dedupe import keep_last
 from lotwise.operators.imputation import IMPUTATION_COLUMNS, keep_imputed
 from lotwise.operators.rows import list_findings
@@ -23,7 +23,7 @@ def check_records(sheet: DataFrame, lists: CleaningLists, scratch: Scratch, with
     All files go through in one job, and none has to fit in one task. `copies` tells how many entries a record
     stands for. Without `with_values`, what only a load needs is left behind before the shuffle.
     """
-    parsed = parse_cells(sheet, lists.date_formats)
+    parsed = parse_sheet(sheet, lists)
     entries = clean_entries(parsed, lists).drop(*STATUS_COLUMNS).withColumns(_before_filling())
     if not with_values:
         entries = entries.select(*LINEAGE, "jo_number", *IMPUTATION_COLUMNS, "missing_required", "breaking_rules")

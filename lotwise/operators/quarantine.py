@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators import rules
-from lotwise.operators.cleaning import UPPER_CASE_MACHINES, CleaningLists, clean_entries, parse_cells, yield_means
+from lotwise.operators.cleaning import UPPER_CASE_MACHINES, CleaningLists, clean_entries, parse_sheet, yield_means
 from lotwise.operators.dedupe import keep_last
 from lotwise.operators.imputation import keep_imputed
 from lotwise.operators.quality import loadable_rows
@@ -28,7 +28,7 @@ def screen_records(sheet: DataFrame, lists: CleaningLists, scratch: Scratch) ->
     of its own, so it replaces no entry. After cleaning, the records with a DONE stage whose yield is still missing
     follow them, and those whose filled yields, upper-cased machines or corrected generic break a rule.
     """
-    parsed = parse_cells(sheet.selectExpr(*RAW_ROWS.schema.names), lists.date_formats)
+    parsed = parse_sheet(sheet.selectExpr(*RAW_ROWS.schema.names), lists)
     judged = parsed.withColumn("reason", rules.describe(rules.REQUIRED + rules.SHEET_VALUES))
     entries = clean_entries(judged, lists).withColumn("own_key", F.when(F.isnotnull("reason"), F.struct(*LINEAGE)))
     last = keep_last(entries.drop(*STATUS_COLUMNS), [*BATCH_KEY, "own_key"]).drop("own_key")

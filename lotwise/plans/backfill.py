@@ -12,19 +12,17 @@ from lotwise.operators.cleaning import CleaningLists
 from lotwise.operators.dimensions import machine_members
 from lotwise.operators.quarantine import screen_records
 from lotwise.plans.load import log_progress, write_records
+from lotwise.plans.refresh import publish_changes, require_no_failures
 from lotwise.plans.setup import create_warehouse
+from lotwise.plans.validate import settle_dates
 from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import default_settings, run_together
 from lotwise.sources.records import Delivery
-from lotwise.sources.snapshots import Draft, Snapshot
+from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import write_table
 from lotwise.star import Star
 
 
-class IntegrityError(RuntimeError):
-    """The written tables have repeated keys or broken references, and were not published."""
-
-
 class Backfill(NamedTuple):
     """The new warehouse, and the quarantined rows and unreadable files with their lineage and `reason`."""
 
@@ -32,18 +30,17 @@ class Backfill(NamedTuple):
     quarantine: DataFrame
 
 
-def require_intact_keys(draft: Draft) -> None:
-    """Raise IntegrityError unless all ids and keys of the draft are unique and all its references resolve."""
-    if broken := audit_constraints(Star(draft.read), value_rules={}).filter("failures > 0").collect():
-        raise IntegrityError("; ".join(f"{name} fails {count} times" for name, count in broken))
-
-
 def backfill(delivery: Delivery, location: str, lists: CleaningLists) -> Backfill:
-    """Load all sheet rows as one input into the warehouse at `location`, which is created if need be."""
+    """Load all sheet rows as one input into the warehouse at `location`, which is created if need be.
+
+    Raises IntegrityError, and publishes nothing, unless all ids and keys are unique and all references resolve.
+    """
     spark = delivery.rows.sparkSession
-    draft = create_warehouse(spark, location).begin()
+    warehouse = create_warehouse(spark, location)
+    draft = warehouse.begin()
     with Scratch(spark) as scratch, default_settings(spark):
-        records, set_aside = screen_records(delivery.rows, lists, scratch)
+        rows, lists = settle_dates(delivery.rows, lists, draft.report_path("date_orders"))
+        records, set_aside = screen_records(rows, lists, scratch)
 
         def write_tables() -> None:
             for upserted in write_records(draft, records, machine_members(records), scratch):
@@ -53,5 +50,5 @@ def backfill(delivery: Delivery, location: str, lists: CleaningLists) -> Backfil
             return write_table(delivery.with_unreadable(set_aside), draft.report_path("quarantine"))
 
         _, quarantine = run_together(spark, [write_tables, write_quarantine])
-    require_intact_keys(draft)
-    return Backfill(draft.commit(), quarantine)
+    require_no_failures(audit_constraints(Star(draft.read), value_rules={}))
+    return Backfill(publish_changes(warehouse, draft), quarantine)

@@ -5,18 +5,20 @@ the five tables are published together or not at all.
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise.operators import gate
 from lotwise.operators.cleaning import CleaningLists
 from lotwise.operators.dimensions import machine_members
 from lotwise.operators.merge import ACTIONS
 from lotwise.plans import upserts
+from lotwise.plans.refresh import publish_changes
 from lotwise.plans.upserts import Upserted
-from lotwise.plans.validate import verdicts
+from lotwise.plans.validate import settle_dates, verdicts
 from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import default_settings, run_together
 from lotwise.schemas import LOAD_LOG, LONG, TEXT, schema_of
@@ -71,16 +73,18 @@ def load_delivery(
     lists: CleaningLists,
     keep_later: bool = False,
     progress: Callable[[Upserted], None] = log_progress,
+    check: bool = False,
 ) -> LoadResult:
     """Load raw sheet rows. Each file is cleaned alone, and one that fails the gate changes nothing.
 
     Every file's verdict goes to the warehouse's load log, with the unreadable files among the refused.
     Loading the same rows again changes no row of any table. `keep_later` protects batches that were loaded from a
-    later file, for files that arrive out of order.
+    later file, for files that arrive out of order. With `check`, the written rows are audited against the stored keys
+    before they are published.
     """
     draft, tables = warehouse.begin(), {}
     with Scratch(draft.spark) as scratch, default_settings(draft.spark):
-        checked = gate.check_records(delivery.rows, lists, scratch)
+        checked = gate.check_records(*settle_dates(delivery.rows, lists, draft.report_path("date_orders")), scratch)
         files = draft.upsert(LOAD_LOG, verdicts(delivery, checked))
         records = gate.accepted_records(checked, files)
 
@@ -97,11 +101,25 @@ def load_delivery(
         _, findings, refused = run_together(draft.spark, [write_tables, write_findings, count_refused])
     if refused:
         log.warning("%d files were refused; see %s and %s", refused, LOAD_LOG.name, draft.report_path("findings"))
-    return LoadResult(draft.commit(), tables, files, findings, refused)
+    return LoadResult(publish_changes(warehouse, draft, check), tables, files, findings, refused)
+
+
+def load_in_steps(warehouse: Snapshot, sheet: DataFrame, lists: CleaningLists, cuts: Sequence[str]) -> Snapshot:
+    """Load whole files in name order, starting a new checked load at each of the file names in `cuts`."""
+    for cut in sorted(cuts):
+        is_earlier = F.col("source_file") < cut
+        warehouse = load_delivery(warehouse, Delivery(sheet.filter(is_earlier)), lists, check=True).warehouse
+        sheet = sheet.filter(~is_earlier)
+    return load_delivery(warehouse, Delivery(sheet), lists, check=True).warehouse
 
 
 def load_batches(
-    spark: SparkSession, source: str, location: str, lists: CleaningLists, source_format: str = "any"
+    spark: SparkSession,
+    source: str,
+    location: str,
+    lists: CleaningLists,
+    source_format: str = "any",
+    check: bool = False,
 ) -> LoadResult:
     """Load a folder of workbooks and exports, or a table of raw rows, into the warehouse at `location`.
 
@@ -109,4 +127,4 @@ def load_batches(
     """
     warehouse = open_warehouse(spark, location)
     with Scratch(spark) as scratch:
-        return load_delivery(warehouse, read_delivery(spark, source, source_format, scratch), lists)
+        return load_delivery(warehouse, read_delivery(spark, source, source_format, scratch), lists, check=check)

@@ -13,6 +13,7 @@ from lotwise.operators.merge import INSERTED, UPDATED
 from lotwise.operators.quality import loadable_rows
 from lotwise.operators.rows import filter_in_place
 from lotwise.plans import upserts
+from lotwise.plans.refresh import publish_changes
 from lotwise.plans.upserts import Upserted
 from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import JOB_ORDERS, LINEAGE, MACHINES, PRODUCTS, STATUS_COLUMNS, TARGETS
@@ -31,7 +32,7 @@ class Change(NamedTuple):
 def _publish(warehouse: Snapshot, job: Callable[[Draft], Upserted]) -> Change:
     draft = warehouse.begin()
     upserted = job(draft)
-    return Change(draft.commit(), upserted.rows, upserted.counts)
+    return Change(publish_changes(warehouse, draft), upserted.rows, upserted.counts)
 
 
 def add_targets(warehouse: Snapshot, versions: DataFrame) -> Change:

@@ -7,9 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from lotwise.operators.audit import audit_constraints
+from lotwise.plans.refresh import audit_changes
 from lotwise.reports.restatement import restated_months
+from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import run_together
 from lotwise.schemas import Table
+from lotwise.sources.changes import ChangedBatches
 from lotwise.sources.snapshots import Snapshot
 from lotwise.star import Star
 
@@ -23,13 +26,24 @@ class Restatement(NamedTuple):
     broken_constraints: DataFrame
 
 
-def publish_restatement(before: Snapshot, after: Snapshot, destination: str) -> Restatement:
-    """Compare two versions of a warehouse and audit the later one. Warns of every constraint that it breaks."""
+def publish_restatement(before: Snapshot, after: Snapshot, destination: str, full_audit: bool = False) -> Restatement:
+    """Compare two versions of a warehouse, and audit the batches that differ, or with `full_audit` all of them.
+
+    Warns of every constraint that is broken.
+    """
     spark, star = after.spark, Star(after.read)
-    tables = Restatement(restated_months(Star(before.read), star), audit_constraints(star).filter("failures > 0"))
     draft = Snapshot.open(spark, destination).begin()
-    writes = (partial(draft.replace, Table(name, rows.schema), rows) for name, rows in tables._asdict().items())
-    written = Restatement(*run_together(spark, writes))
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return draft.replace(Table(name, rows.schema), rows)
+
+    def write_audit() -> DataFrame:
+        with Scratch(spark) as scratch:
+            audit = audit_constraints(star) if full_audit else audit_changes(ChangedBatches(before, after, scratch))
+            return write("broken_constraints", audit.filter("failures > 0"))
+
+    write_months = partial(write, "restated_months", restated_months(Star(before.read), star))
+    written = Restatement(*run_together(spark, [write_months, write_audit]))
     draft.commit()
     for name, failures in written.broken_constraints.collect():
         log.warning("%s fails %d times", name, failures)

@@ -1,4 +1,4 @@
-"""A dry run of the validation gate, for checking sheets before they are loaded."""
+"""Checking sheets before they are loaded: a dry run of the validation gate, and a review of their dates."""
 
 import logging
 from typing import NamedTuple
@@ -6,10 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.operators import gate
+from lotwise.operators import date_orders, gate
 from lotwise.operators.cleaning import CleaningLists
 from lotwise.runtime.scratch import Scratch
 from lotwise.sources.records import Delivery
+from lotwise.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,14 @@ class GateReport(NamedTuple):
     refused_files: int
 
 
+class DateReview(NamedTuple):
+    """The order of every date column of every file, those that are in doubt, and what each date cell reads as."""
+
+    orders: DataFrame
+    doubtful: DataFrame
+    cells: DataFrame
+
+
 def verdicts(delivery: Delivery, checked: DataFrame) -> DataFrame:
     """The gate's verdict on each sheet of the delivery, and one on each delivered file that is no sheet with records.
 
@@ -52,3 +61,20 @@ def validate_delivery(delivery: Delivery, lists: CleaningLists) -> GateReport:
     if refused:
         log.warning("%d files fail the validation gate", refused)
     return GateReport(files, gate.findings(checked), refused)
+
+
+def review_dates(sheet: DataFrame, destination: str) -> DateReview:
+    """Write the `date_orders` of the sheets to a new location. Warns if any is ambiguous or has votes for both."""
+    orders = write_table(date_orders.date_orders(sheet), destination)
+    doubtful = date_orders.doubtful_orders(orders)
+    if count := doubtful.count():
+        log.warning("the order of day and month is in doubt in %d columns of the files; see %s", count, destination)
+    return DateReview(orders, doubtful, date_orders.read_date_cells(sheet, orders))
+
+
+def settle_dates(sheet: DataFrame, lists: CleaningLists, report: str) -> tuple[DataFrame, CleaningLists]:
+    """For a job that reads the sheet many times: if the lists ask for a vote on dates, hold it once and report it."""
+    if not lists.infer_date_order:
+        return sheet, lists
+    orders = review_dates(sheet, report).orders
+    return date_orders.with_months_first(sheet, orders), lists._replace(infer_date_order=False)

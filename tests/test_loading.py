@@ -10,9 +10,10 @@ from lotwise.operators import audit
 from lotwise.operators.dimensions import date_dimension
 from lotwise.operators.targets import standard_targets
 from lotwise.plans import maintenance, setup
-from lotwise.plans.backfill import IntegrityError, backfill
+from lotwise.plans.backfill import backfill
 from lotwise.plans.load import load_batches, load_delivery
 from lotwise.plans.recovery import changed_ids
+from lotwise.plans.refresh import IntegrityError
 from lotwise.queries.trial import trial_warehouse
 from lotwise.reports.listings import describe_runs
 from lotwise.schemas import BATCH_SHEET, CALENDAR, FACT, JOB_ORDERS, LOAD_LOG, MACHINES, PRODUCTS, STAR_TABLES, TARGETS
