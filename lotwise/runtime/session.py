@@ -50,7 +50,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def default_settings(spark: SparkSession, settings: dict[str, str] = PREFERRED_SETTINGS) -> Iterator[None]:
     """Within the block, apply those of the settings that the user has not chosen a value for.
 
-    Other jobs of the session see them come and go, so this is only for settings that choose among valid plans.
+    Other jobs of the session see them come and go, so this is only for settings on which no result depends.
     """
     applied = _set_defaults(spark, settings)
     try:
