@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,24 +13,31 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise import plant, queries
-from lotwise.operators import audit, audit_trail
+from lotwise.operators import audit, audit_trail, date_orders
 from lotwise.operators.cleaning import CleaningLists
 from lotwise.operators.targets import standard_targets
 from lotwise.plans import maintenance, setup
-from lotwise.plans.backfill import IntegrityError, backfill
+from lotwise.plans.anonymize import publish_anonymized
+from lotwise.plans.backfill import backfill
 from lotwise.plans.ingest import ingest_inbox
 from lotwise.plans.load import load_batches
 from lotwise.plans.publish import MODULES, publish_findings, publish_reports
+from lotwise.plans.refresh import IntegrityError, audit_changes, keep_totals
 from lotwise.plans.restate import publish_restatement
-from lotwise.plans.validate import validate_delivery
+from lotwise.plans.validate import settle_dates, validate_delivery
+from lotwise.reports.layout import rewrite_cost_by_month
+from lotwise.reports.listings import describe_corrections
 from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import build_session
-from lotwise.schemas import BATCH_WORKBOOKS, TARGETS, TEXT, schema_of
+from lotwise.schemas import BATCH_WORKBOOKS, FACT, TARGETS, TEXT, schema_of
+from lotwise.sources.buckets import bucket_batches
+from lotwise.sources.changes import ChangedBatches, changed_rows
 from lotwise.sources.landing import land_files
 from lotwise.sources.records import INBOX_FORMATS, SOURCE_FORMATS, Delivery, read_delivery
 from lotwise.sources.snapshots import ConcurrentWriteError, Snapshot
 from lotwise.sources.tables import read_cleaning_lists, small_table
 from lotwise.sources.warehouse import open_star, open_warehouse, run_sql
+from lotwise.star import Star
 from lotwise.streaming import runs, sheets
 from lotwise.streaming.inbox import files_hidden_from_streams
 from lotwise.streaming.sink import Pace, current_rows
@@ -38,6 +46,7 @@ from lotwise.streaming.workbooks import watch_workbooks
 # Exit codes: the job could not run, or it ran and found files or rows that somebody must look at.
 FAILED = 1
 NEEDS_ATTENTION = 3
+SECRET_VARIABLE = "LOTWISE_SECRET"
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -72,7 +81,14 @@ def _delivery(spark: SparkSession, options: Namespace) -> Delivery:
 
 
 def _lists(spark: SparkSession, options: Namespace) -> CleaningLists:
-    return read_cleaning_lists(spark, options.lists, options.date_formats)
+    lists = read_cleaning_lists(spark, options.lists, options.date_formats)
+    return lists._replace(infer_date_order=options.infer_date_order)
+
+
+def _two_versions(spark: SparkSession, options: Namespace) -> tuple[Snapshot, Snapshot]:
+    """The warehouse at the version given as --since, or else before its latest job, and as it is now."""
+    after = open_warehouse(spark, options.warehouse)
+    return Snapshot.open(spark, after.root, after.version - 1 if options.since is None else options.since), after
 
 
 def _create(spark: SparkSession, options: Namespace) -> None:
@@ -108,10 +124,18 @@ def _trail(spark: SparkSession, options: Namespace) -> int:
     return _report_passed_over(delivery.unreadable, options)
 
 
+def _dates(spark: SparkSession, options: Namespace) -> int:
+    """List the date columns whose cells leave open, or disagree on, whether the day or the month comes first."""
+    delivery = _delivery(spark, options)
+    doubtful = Scratch(spark).keep(date_orders.doubtful_orders(date_orders.date_orders(delivery.rows)))
+    _present(doubtful, options)
+    return _report_passed_over(delivery.unreadable, options) or (0 if doubtful.isEmpty() else NEEDS_ATTENTION)
+
+
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Clean, validate and upsert batch records. A file with a failing record is refused; the others are loaded."""
     lists = _lists(spark, options)
-    result = load_batches(spark, options.source, options.warehouse, lists, options.format)
+    result = load_batches(spark, options.source, options.warehouse, lists, options.format, options.check)
     _present(result.table_counts(), options)
     return NEEDS_ATTENTION if result.refused_files else 0
 
@@ -126,6 +150,8 @@ def _backfill(spark: SparkSession, options: Namespace) -> int:
 def _correct(spark: SparkSession, options: Namespace) -> int:
     """Apply late corrections to stored batches. Lists the fact rows that changed, and the files and rows skipped."""
     warehouse, delivery = open_warehouse(spark, options.warehouse), _delivery(spark, options)
+    rows, _ = settle_dates(delivery.rows, _lists(spark, options), Scratch(spark).path("date_orders"))
+    delivery = delivery._replace(rows=rows)
     _present(maintenance.correct_fact(warehouse, delivery.rows, options.date_formats).rows, options)
     skipped = Scratch(spark).keep(maintenance.skipped_corrections(warehouse, delivery, options.date_formats))
     if skipped.isEmpty():
@@ -152,10 +178,29 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     setup.compact_warehouse(open_warehouse(spark, options.warehouse))
 
 
+def _layout(spark: SparkSession, options: Namespace) -> None:
+    """Show how much of the fact a correction of each blending month would rewrite. If it is much, compact."""
+    _present(rewrite_cost_by_month(open_warehouse(spark, options.warehouse)), options)
+
+
+def _bucket(spark: SparkSession, options: Namespace) -> None:
+    """Copy the batches into buckets, so that losses and lead times take no shuffle until the next load."""
+    bucket_batches(open_warehouse(spark, options.warehouse), options.buckets)
+
+
+def _keep_totals(spark: SparkSession, options: Namespace) -> None:
+    """Build the totals of the standing reports. From then on loads keep them current, and the reports read them."""
+    keep_totals(open_warehouse(spark, options.warehouse))
+
+
 def _audit(spark: SparkSession, options: Namespace) -> int:
-    """List the key, reference and value constraints that the stored tables break."""
+    """List the constraints that the stored tables break, or with --since those that later changes have broken."""
     with Scratch(spark) as scratch:
-        broken = scratch.keep(audit.audit_constraints(open_star(spark, options.warehouse)).filter("failures > 0"))
+        if options.since is None:
+            failures = audit.audit_constraints(open_star(spark, options.warehouse))
+        else:
+            failures = audit_changes(ChangedBatches(*_two_versions(spark, options), scratch))
+        broken = scratch.keep(failures.filter("failures > 0"))
         _present(broken, options)
         return 0 if broken.isEmpty() else NEEDS_ATTENTION
 
@@ -173,14 +218,23 @@ def _findings(spark: SparkSession, options: Namespace) -> None:
 
 
 def _restate(spark: SparkSession, options: Namespace) -> int:
-    """Write each month's figures in an earlier and in the newest version of the warehouse, and audit the newest."""
-    after = open_warehouse(spark, options.warehouse)
-    before = Snapshot.open(spark, options.warehouse, after.version - 1 if options.since is None else options.since)
-    published = publish_restatement(before, after, options.destination)
+    """Write each month's figures in an earlier and in the newest version of the warehouse, and audit what changed."""
+    published = publish_restatement(*_two_versions(spark, options), options.destination, options.full_audit)
     _present(published.restated_months, options)
     return 0 if published.broken_constraints.isEmpty() else NEEDS_ATTENTION
 
 
+def _changes(spark: SparkSession, options: Namespace) -> None:
+    """List the stored runs whose machine, date, output or yield has been overwritten, with old and new values."""
+    before, after = _two_versions(spark, options)
+    _present(describe_corrections(Star(after.read), changed_rows(before, after, FACT)), options)
+
+
+def _anonymize(spark: SparkSession, options: Namespace) -> None:
+    """Publish a copy with aliases for products and job orders, under the secret in the variable LOTWISE_SECRET."""
+    publish_anonymized(spark, options.warehouse, options.destination, os.fsencode(os.environ.get(SECRET_VARIABLE, "")))
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Answer a question in Spark SQL over the six warehouse tables."""
     _present(run_sql(spark, options.warehouse, options.question), options)
@@ -244,7 +298,9 @@ def _parser() -> ArgumentParser:
     lists = _option_group(("--lists", {"help": "folder with the generic_corrections and coating_exemptions tables"}))
     repeatable = {"action": "append", "default": []}
     date_format = {"dest": "date_formats", "metavar": "PATTERN", "help": "a further way to write dates, as d-MMM-yyyy"}
-    dates = _option_group(("--date-format", repeatable | date_format))
+    date_order = {"action": "store_true", "help": "read 3/4/2026 day first where a file's other dates say so"}
+    dates = _option_group(("--date-format", repeatable | date_format), ("--infer-date-order", date_order))
+    since = _option_group(("--since", {"metavar": "VERSION", "type": int, "help": "compare with this earlier version"}))
     short_name = {"dest": "short_names", "nargs": 2, "metavar": ("GENERIC", "SHORT"), "help": "a generic's caption"}
     names = _option_group(("--short-name", repeatable | short_name))
     by_content = {"default": "any", "help": "by default each file is judged by its content"}
@@ -273,9 +329,12 @@ def _parser() -> ArgumentParser:
     raw.add_argument("destination", help="new folder for the raw table and the verdicts")
     command("validate", _validate, source, lists, dates, result).add_argument("--findings", action="store_true")
     command("trail", _trail, source, lists, dates, result)
-    command("load", _load, source, warehouse, lists, dates, result)
+    command("dates", _dates, source, result)
+    load = command("load", _load, source, warehouse, lists, dates, result)
+    load.add_argument("--check", action="store_true", help="audit the written rows before publishing them")
     command("backfill", _backfill, source, warehouse, lists, dates, result)
     correct = command("correct", _correct, source, warehouse, dates, result)
+    correct.set_defaults(lists=None)
     correct.add_argument("--skipped", metavar="FOLDER", help="write all that was skipped to this new Parquet folder")
     target = command("add-target", _add_target, warehouse)
     target.add_argument("stage", choices=plant.STAGES)
@@ -285,16 +344,21 @@ def _parser() -> ArgumentParser:
     target.add_argument("--notes")
     command("retire", _retire, warehouse, result).add_argument("machines", nargs="+")
     command("compact", _compact, warehouse)
-    command("audit", _audit, warehouse, result)
+    command("layout", _layout, warehouse, result)
+    command("bucket", _bucket, warehouse).add_argument("--buckets", type=int, help="by default, by the fact's size")
+    command("keep-totals", _keep_totals, warehouse)
+    command("audit", _audit, warehouse, since, result)
     publish = command("publish", _publish, warehouse, names, result)
     publish.add_argument("destination", help="location of the published reports")
     publish.add_argument("--year", type=int, default=plant.REPORT_YEAR)
     publish.add_argument("--modules", type=int, nargs="+", choices=MODULES, default=tuple(MODULES))
     publish.add_argument("--captions", action="store_true", help="add stage_label and generic_name_short for charts")
     command("findings", _findings, warehouse, names, result).add_argument("destination", help="where to publish them")
-    restate = command("restate", _restate, warehouse, result)
+    restate = command("restate", _restate, warehouse, since, result)
     restate.add_argument("destination", help="where to publish restated_months and broken_constraints")
-    restate.add_argument("--since", metavar="VERSION", type=int, help="by default, the version before the newest")
+    restate.add_argument("--full-audit", action="store_true", help="audit all batches, not only the changed ones")
+    command("changes", _changes, warehouse, since, result)
+    command("anonymize", _anonymize, warehouse).add_argument("destination", help="location of the copy")
     command("sql", _sql, warehouse, result).add_argument("question")
     show = command("show", _show, result)
     show.add_argument("location", help="a warehouse, or the destination of publish or track")

@@ -2,8 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwise.operators.totals import batch_totals
 from lotwise.plans.publish import publish_findings, publish_reports
-from lotwise.reports import daily, dashboard, demand, improvement, lead_time, loss, machines, products, volume, yields
+from lotwise.reports import (
+    daily,
+    dashboard,
+    demand,
+    downtime,
+    improvement,
+    lead_time,
+    loss,
+    machines,
+    products,
+    volume,
+    yields,
+)
 from lotwise.runtime.scratch import Scratch
 from lotwise.sources.tables import write_table
 from lotwise.sources.warehouse import open_star
@@ -19,6 +32,12 @@ def monthly_batches_by_form(spark: SparkSession, location: str) -> DataFrame:
     return volume.monthly_batches_by_form(open_star(spark, location))
 
 
+def monthly_production_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Volume, final yield, lead time and loss by blending month, generic and form, recomputed from all batches."""
+    star = open_star(spark, location)
+    return volume.monthly_production_totals(batch_totals(star.batches), star.products)
+
+
 def quarterly_output(spark: SparkSession, location: str) -> DataFrame:
     """Finished units by quarter."""
     return volume.quarterly_output(open_star(spark, location))
@@ -89,6 +108,11 @@ def machine_dependency_risk(spark: SparkSession, location: str) -> DataFrame:
     return machines.machine_dependency_risk(open_star(spark, location))
 
 
+def machine_idle_periods(spark: SparkSession, location: str) -> DataFrame:
+    """The stretches in which a machine stood idle while its stage kept working."""
+    return downtime.machine_idle_periods(open_star(spark, location))
+
+
 def lead_time_by_form(spark: SparkSession, location: str) -> DataFrame:
     """The mean lead time of each dosage form."""
     return lead_time.lead_time_by_form(open_star(spark, location))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotwise import plant
 from lotwise.analytics import spellings
-from lotwise.operators import audit_trail, cleaning, dedupe, imputation, quality, references, stages
+from lotwise.operators import audit_trail, cleaning, date_orders, dedupe, imputation, quality, references, stages
 from lotwise.operators.gate import CHECKS
 from lotwise.plans.ingest import ingest_inbox
 from lotwise.plans.validate import GateReport, validate_delivery
@@ -80,6 +80,11 @@ def parse_stage_dates(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.parse_dates(_sheet(spark, folder)).select(*LINEAGE, *DATE_COLUMNS)
 
 
+def doubtful_date_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The date columns of files whose cells leave open, or disagree on, whether the day or the month comes first."""
+    return date_orders.doubtful_orders(date_orders.date_orders(_sheet(spark, folder)))
+
+
 def parse_sheet_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Every row's size, unit counts and yields as numbers, and junk as null."""
     return cleaning.parse_numbers(_sheet(spark, folder)).select(*LINEAGE, "batch_size", *UNIT_COLUMNS, *YIELD_COLUMNS)

@@ -10,16 +10,25 @@ from lotwise.operators import audit
 from lotwise.operators.merge import INSERTED, UNCHANGED, UPDATED
 from lotwise.operators.quarantine import screen_records
 from lotwise.operators.targets import standard_targets
+from lotwise.operators.totals import BATCH_TOTALS
 from lotwise.plans import maintenance
+from lotwise.plans.anonymize import publish_anonymized
 from lotwise.plans.backfill import backfill
-from lotwise.plans.load import LoadResult, load_batches
+from lotwise.plans.load import LoadResult, load_batches, load_in_steps
+from lotwise.plans.publish import publish_reports
 from lotwise.plans.recovery import rehearse_restart
+from lotwise.plans.refresh import audit_changes, keep_totals
 from lotwise.plans.restate import publish_restatement
+from lotwise.plans.setup import compact_warehouse
+from lotwise.queries import batches
 from lotwise.queries.trial import trial_warehouse
-from lotwise.reports.listings import describe_runs
+from lotwise.reports import layout, volume
+from lotwise.reports.listings import describe_corrections, describe_runs
 from lotwise.reports.loss import estimated_loss_by_stage
 from lotwise.runtime.scratch import Scratch
-from lotwise.schemas import BATCH_SHEET, CALENDAR, FACT, JOB_ORDERS, MACHINES, PRODUCTS, TARGETS
+from lotwise.schemas import BATCH_SHEET, BATCH_TABLES, CALENDAR, FACT, JOB_ORDERS, MACHINES, PRODUCTS, TARGETS
+from lotwise.sources.buckets import bucket_batches
+from lotwise.sources.changes import ChangedBatches, changed_rows
 from lotwise.sources.landing import land_files
 from lotwise.sources.records import TABLE, Delivery
 from lotwise.sources.snapshots import Snapshot
@@ -58,6 +67,11 @@ def _load_sheets(spark: SparkSession, folder: str) -> LoadResult:
     return load_batches(spark, source, trial_warehouse(spark, folder).root, lists, TABLE)
 
 
+def _around_load(spark: SparkSession, folder: str) -> tuple[Snapshot, Snapshot]:
+    after = _load_sheets(spark, folder).warehouse
+    return Snapshot.open(spark, after.root, after.version - 1), after
+
+
 def _backfilled_star(spark: SparkSession, folder: str) -> Star:
     sheet, lists = read_table(spark, folder, BATCH_SHEET), read_cleaning_lists(spark, folder)
     return Star(backfill(Delivery(sheet), Scratch(spark).path("warehouse"), lists).warehouse.read)
@@ -87,9 +101,31 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_and_restate_months(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sheets, and write and return each month's figures before and after. Logs any broken constraint."""
-    after = _load_sheets(spark, folder).warehouse
-    before = Snapshot.open(spark, after.root, after.version - 1)
-    return publish_restatement(before, after, Scratch(spark).path("restatement")).restated_months
+    return publish_restatement(*_around_load(spark, folder), Scratch(spark).path("restatement")).restated_months
+
+
+def load_and_refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the sheets in three checked steps that keep the totals current, and publish all reports from those.
+
+    The last two steps are one file each. Returns the final totals by blending month, generic and form.
+    """
+    sheet, lists = read_table(spark, folder, BATCH_SHEET).drop("received_at"), read_cleaning_lists(spark, folder)
+    last_files = sheet.select("source_file").distinct().orderBy(F.desc("source_file")).take(2)
+    warehouse = keep_totals(compact_warehouse(trial_warehouse(spark, folder), BATCH_TABLES))
+    warehouse = load_in_steps(warehouse, sheet, lists, [name for (name,) in last_files])
+    publish_reports(spark, warehouse.root, Scratch(spark).path("reports"))
+    return volume.monthly_production_totals(warehouse.read(BATCH_TOTALS), warehouse.read(PRODUCTS))
+
+
+def corrections_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the sheets; returns every stored run whose machine, date, output or yield that overwrote, old beside new."""
+    before, after = _around_load(spark, folder)
+    return describe_corrections(Star(after.read), changed_rows(before, after, FACT))
+
+
+def audit_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the sheets; returns the failures of every constraint, from the changed batches and the stored keys alone."""
+    return audit_changes(ChangedBatches(*_around_load(spark, folder), Scratch(spark)))
 
 
 def load_workbooks_to_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,6 +212,33 @@ def retire_machines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_fact_rows(machines, open_star(spark, folder).fact, "machine_id")
 
 
+def rewrite_cost_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact the stored fact; returns how much of it a correction of each blending month would then rewrite."""
+    return layout.rewrite_cost_by_month(compact_warehouse(trial_warehouse(spark, folder, [FACT]), [FACT]))
+
+
+def bucketed_stage_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the stored batches into buckets; returns each one's losses, which then take no shuffle."""
+    bucket_batches(warehouse := trial_warehouse(spark, folder, BATCH_TABLES))
+    return batches.batch_stage_loss(spark, warehouse.root)
+
+
+def publish_anonymized_warehouse(spark: SparkSession, location: str, secret: bytes = b"for trials only") -> DataFrame:
+    """Write a copy for outside analysts, with product names and job order numbers disguised; returns its fact rows."""
+    copy = publish_anonymized(spark, location, Scratch(spark).path("anonymized"), secret)
+    star = Star(lambda table: copy.read(copy.table(table.name)))
+    return (
+        star.fact.drop("batch_size")
+        .join(star.job_orders.drop("product_id"), "jo_id")
+        .join(star.products, "product_id")
+        .join(star.machines, "machine_id", "left")
+        .select(
+            *("fact_id", "jo_id", "jo_alias", "batch_size", "product_id", "product_alias", "generic_name"),
+            *("dosage_form", "stage", "machine_name", "date_id", "actual_output_units", "yield_pct"),
+        )
+    )
+
+
 def audit_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """Failures of twelve checks for broken keys, broken references and inconsistent batches."""
     return audit.audit_warehouse(open_star(spark, location))

@@ -1,6 +1,7 @@
 """Row-level listings of the warehouse. They are as long as the fact, so they come in no particular order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotwise.schemas import PRODUCT_KEY
 from lotwise.star import Star
@@ -19,3 +20,21 @@ def describe_runs(star: Star, runs: DataFrame, job_orders: DataFrame, *more: str
             *more,
         )
     )
+
+
+def describe_corrections(star: Star, changed_runs: DataFrame) -> DataFrame:
+    """From the fact's `changed_rows`: the old and new values of each stored row whose record changed, and its file."""
+    values = ("machine_name", "date_id", "actual_output_units", "yield_pct")
+    record, is_new = F.struct(*values), F.col("change") > 0
+    sides = {"old": F.when(~is_new, record), "new": F.when(is_new, record)}
+    return (
+        changed_runs.join(star.machines, "machine_id", "left")
+        .groupBy("jo_id", "stage")
+        .agg(F.max_by("source_file", "change").alias("file"), *(F.max(row).alias(side) for side, row in sides.items()))
+        .filter("old <> new")
+        .join(star.job_orders, "jo_id")
+        .selectExpr(
+            *("jo_number", "stage", "file AS source_file"),
+            *(f"{side}.{name} AS {side}_{name}" for name in values for side in sides),
+        )
+    )

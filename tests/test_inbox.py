@@ -145,7 +145,7 @@ def test_large_exports_are_shared_by_many_tasks_and_refused_whole(spark, tmp_pat
     assert_same_rows(delivery.rows, values(rows + rows + rows[:3]))
     assert rows_of(delivery.unreadable, "source_file") == [("torn.csv",)]
     tasks = scratch.steps[-1].groupBy("delivered_file").agg(F.count_distinct("_metadata.file_name"))
-    assert {name for name, count in rows_of(tasks) if count > 2} == {"a.csv", "b.parquet", "torn.csv"}
+    assert {name for name, count in rows_of(tasks) if count > 2} == {"a.csv", "b.parquet"}
 
 
 def test_files_that_vanish_or_grow_after_the_listing_or_leave_no_trace_are_refused(spark, tmp_path):

@@ -120,7 +120,8 @@ def test_archived_workbooks_load_like_their_ingested_rows(spark, medium_folder):
         *("concentration_pareto", "yield_control_signals", "trimmed_control_limits", "machine_product_yield_effects"),
         *("forecast_lead_time", "predict_low_yield", "forecast_generic_demand", "stream_sla_breaches"),
         *("cleaning_audit_trail", "load_and_restate_months", "publish_management_findings", "ingredient_demand"),
-        *("dedupe_batch_rows", "suggest_generic_corrections", "stream_load_workbooks"),
+        *("dedupe_batch_rows", "suggest_generic_corrections", "stream_load_workbooks", "load_and_refresh_reports"),
+        *("machine_idle_periods", "publish_anonymized_warehouse", "rewrite_cost_by_month", "bucketed_stage_loss"),
     ],
 )
 def test_jobs_cope_with_empty_tables(spark, empty_folder, name):
