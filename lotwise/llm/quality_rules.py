@@ -27,14 +27,15 @@ class Rules:
 
     A text fails with fewer than `min_words` words, or with more than `max_repeated_pct` percent of them in repeats.
     The typical share `coverage` of a cohort defines what is normal, and a document is an outlier beyond the distance
-    that would hold the share `confidence` of a normal distribution. A cohort needs `min_cohort` documents.
+    that would hold the share `confidence` of a normal distribution. A cohort of n documents has the say
+    n² / (n² + `even_size`²) in its own estimate, and leaves the rest to the next wider cohort.
     """
 
     min_words: int = 50
     max_repeated_pct: int = 50
     coverage: float = 0.75
     confidence: float = 0.9999
-    min_cohort: int = 60
+    even_size: int = 20
 
 
 def _point() -> Column:
@@ -48,26 +49,29 @@ def _cohort(depth: int) -> Column:
     return F.struct(F.lit(depth).alias("depth"), *keys)
 
 
-def _judges(measured: DataFrame, min_cohort: int) -> DataFrame:
-    """For each `group` of a language and a source, the narrowest `cohort` around it that is large enough."""
-    groups = measured.groupBy("lang", "source").agg(F.count("point").alias("in_group"))
+def _weights(measured: DataFrame, even_size: int) -> DataFrame:
+    """For each `group` of a language and a source, the `weight` of each `cohort` around it in its estimate."""
+
+    def say(size: str) -> Column:
+        return F.pow(size, 2) / (F.pow(size, 2) + even_size**2)
+
+    groups = measured.filter("point IS NOT NULL").groupBy("lang", "source").agg(F.count("*").alias("in_group"))
     languages = groups.groupBy(_cohort(1).alias("language")).agg(F.sum("in_group").alias("in_language"))
-    cohort = (
-        F.when(F.col("in_group") >= min_cohort, _cohort(2))
-        .when(F.col("in_language") >= min_cohort, _cohort(1))
-        .otherwise(_cohort(0))
-    )
+    own, of_language = say("in_group"), say("in_language")
+    by_depth = ((1 - own) * (1 - of_language), (1 - own) * of_language, own)
+    weights = (F.struct(_cohort(depth).alias("cohort"), each.alias("weight")) for depth, each in enumerate(by_depth))
     counted = groups.withColumn("language", _cohort(1)).join(languages, "language")
-    return counted.select(_cohort(2).alias("group"), cohort.alias("cohort"))
+    return counted.select(_cohort(2).alias("group"), F.inline(F.array(*weights)))
 
 
 def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """For every row its `doc_id`, `lang`, `source` and `text_statistics`, and `base_failed`, `distance` and `kept`.
 
     `distance` is the squared Mahalanobis distance from a robust estimate over all documents of the row's language and
-    source that pass the fixed rules. A group that is too small is judged by its language, and a language that is too
-    small by the corpus. Null is a language or source like any other, and repeated rows each count. A row that fails
-    a fixed rule, as a text without words always does, has no distance and is not kept.
+    source that pass the fixed rules. Every such group has an estimate of its own. It is drawn towards its language's,
+    and that towards the corpus's, by a weight that fades smoothly as the group grows. A distance exactly on the limit
+    is kept. Null is a language or source like any other, and repeated rows each count. A row that fails a fixed rule,
+    as a text without words always does, has no distance and is not kept.
 
     The texts are read once and never shuffled; everything after that works on a few numbers for each document.
     """
@@ -78,12 +82,11 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     measured = results.keep(counts.withColumns({"base_failed": failed, "point": F.when(~failed, _point())}))
 
     with Scratch(docs.sparkSession) as scratch:
-        judges = scratch.keep(_judges(measured, rules.min_cohort))
         cohorts = F.explode(F.array(*map(_cohort, range(3)))).alias("cohort")
-        points = measured.filter(~F.col("base_failed")).select(cohorts, "point")
-        points = scratch.keep(points.join(judges, "cohort", "left_semi"))
+        points = scratch.keep(measured.filter(~F.col("base_failed")).select(cohorts, "point"))
         estimates = robust_covariance.fit(points, dimensions, rules.coverage, scratch)
-        by_group = results.keep(judges.join(estimates, "cohort").drop("cohort"))
+        weighted = _weights(measured, rules.even_size).join(estimates, "cohort")
+        by_group = results.keep(robust_covariance.blend(weighted, "group", dimensions))
 
     scored = robust_covariance.with_distance(measured.join(by_group, _cohort(2) == F.col("group"), "left"), dimensions)
     typical = F.col("distance") <= robust_covariance.chi_square_quantile(rules.confidence, dimensions)

@@ -51,22 +51,42 @@ def _moments(dimensions: int) -> dict[str, str]:
     return {"n": "1d"} | first | {f"sum_{i}_{j}": f"point[{i}] * point[{j}]" for i, j in _triangle(dimensions)}
 
 
-def _estimates(moments: DataFrame, dimensions: int, inflation: float) -> DataFrame:
-    """Turn sums into a `centre`, the Cholesky `factor` of the covariance by rows, and its `log_determinant`."""
+def _factored(rows: DataFrame, carried: list[str], centre: list[str], covariance: dict[tuple, str]) -> DataFrame:
+    """The `centre`, the Cholesky `factor` by rows and the `log_determinant`, from SQL for a mean and a covariance."""
     entries = []
-    for i, j in _triangle(dimensions):
-        covariance = f"{inflation!r}d * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n"
-        rest = " - ".join([covariance, *(f"l_{i}_{k} * l_{j}_{k}" for k in range(j))])
-        entries.append(f"sqrt(1 + {rest}) AS l_{i}_{j}" if i == j else f"({rest}) / l_{j}_{j} AS l_{i}_{j}")
-    carried = [name for name in moments.columns if name not in _moments(dimensions)]
-    return moments.selectExpr("*", *entries).selectExpr(
+    for (i, j), value in covariance.items():
+        rest = " - ".join([value, *(f"l_{i}_{k} * l_{j}_{k}" for k in range(j))])
+        entries.append(f"sqrt({rest}) AS l_{i}_{j}" if i == j else f"({rest}) / l_{j}_{j} AS l_{i}_{j}")
+    return rows.selectExpr("*", *entries).selectExpr(
         *carried,
-        f"array({', '.join(f'sum_{i} / n' for i in range(dimensions))}) AS centre",
-        f"array({', '.join(f'l_{i}_{j}' for i, j in _triangle(dimensions))}) AS factor",
-        f"2 * ({' + '.join(f'ln(l_{i}_{i})' for i in range(dimensions))}) AS log_determinant",
+        f"array({', '.join(centre)}) AS centre",
+        f"array({', '.join(f'l_{i}_{j}' for i, j in covariance)}) AS factor",
+        f"2 * ({' + '.join(f'ln(l_{i}_{i})' for i in range(len(centre)))}) AS log_determinant",
     )
 
 
+def _estimates(moments: DataFrame, dimensions: int, inflation: float) -> DataFrame:
+    """Turn sums into estimates."""
+    covariance = {
+        (i, j): f"{int(i == j)} + {inflation!r}d * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n"
+        for i, j in _triangle(dimensions)
+    }
+    carried = [name for name in moments.columns if name not in _moments(dimensions)]
+    return _factored(moments, carried, [f"sum_{i} / n" for i in range(dimensions)], covariance)
+
+
+def blend(estimates: DataFrame, key: str, dimensions: int) -> DataFrame:
+    """For each key, the mean centre and covariance of its estimates, under `weight`s that add up to one."""
+    at = _triangle(dimensions).index
+    terms = {f"mean_{i}": f"centre[{i}]" for i in range(dimensions)} | {
+        f"mean_{i}_{j}": " + ".join(f"factor[{at((i, k))}] * factor[{at((j, k))}]" for k in range(j + 1))
+        for i, j in _triangle(dimensions)
+    }
+    means = estimates.groupBy(key).agg(*(F.expr(f"sum(weight * ({term})) AS {name}") for name, term in terms.items()))
+    covariance = {(i, j): f"mean_{i}_{j}" for i, j in _triangle(dimensions)}
+    return _factored(means, [key], list(terms)[:dimensions], covariance).drop("log_determinant")
+
+
 def with_distance(rows: DataFrame, dimensions: int) -> DataFrame:
     """Add `distance`: the squared Mahalanobis distance of each `point` from the estimate in its row."""
     at = _triangle(dimensions).index

@@ -1,5 +1,6 @@
 """Text statistics, robust estimates and the verdicts drawn from them."""
 
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -72,6 +73,31 @@ def test_each_group_is_judged_by_its_own_kind(spark):
     assert sorted(verdicts) == [(doc_id, False, name in good) for doc_id, name in enumerate(names)]
 
 
+def test_one_more_document_in_a_group_barely_moves_its_distances(spark):
+    tables, sizes = [prose(seed, 150).replace(" ", " | ") for seed in range(60)], (19, 20, 59, 60)
+    rows = [{"text": prose(seed, 100 + seed)} for seed in range(800)]
+    rows += [{"text": text, "source": str(size)} for size in sizes for text in tables[:size]]
+    groups = judge_quality(documents(spark, rows)).groupBy("source").agg(F.avg("distance"), F.count_if("kept"))
+    distance, kept = ({row[0]: row[column] for row in rows_of(groups)} for column in (1, 2))
+    assert [distance["19"], distance["59"]] == pytest.approx([distance["20"], distance["60"]], rel=0.12)
+    assert (kept["59"], kept["60"]) == (59, 60)
+
+
+def test_the_estimate_is_that_of_the_best_of_all_subsets(spark):
+    draw = np.random.default_rng(3)
+    points = np.vstack([draw.normal(0, 10, (9, 2)), draw.normal(80, 10, (3, 2))])
+    inflation = 0.75 / robust_covariance.chi_square_probability(robust_covariance.chi_square_quantile(0.75, 2), 4)
+
+    def scatter(subset: tuple) -> np.ndarray:
+        return np.eye(2) + inflation * np.cov(np.transpose(subset), bias=True)
+
+    best = min(combinations(points, 9), key=lambda subset: np.linalg.det(scatter(subset)))
+    rows = spark.createDataFrame([("all", point) for point in points.tolist()], "cohort string, point array<double>")
+    ((_, centre, factor),) = rows_of(robust_covariance.fit(Scratch(spark).keep(rows), 2, 0.75, Scratch(spark)))
+    assert centre == pytest.approx(np.mean(best, axis=0))
+    assert factor == pytest.approx(np.linalg.cholesky(scatter(best))[np.tril_indices(2)])
+
+
 def test_the_fixed_rules_end_exactly_at_their_limits(spark):
     def text(repeated: int, others: int) -> str:
         return " ".join(["w10"] * repeated + [f"w{n}" for n in range(20, 20 + others)])
