@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 _RIDGE = 3e-4
 _CHANCE_RIDGE = 30
-_MAX_STEPS = 40
 _SETTLED = 1e-5
 _STEP_SHARES = np.array([1, 1 / 2, 1 / 4, 1 / 16, 1 / 64])
 _SCORE_BINS = 1000
@@ -76,20 +75,20 @@ def _task_sums(batches: Iterator[pa.RecordBatch], candidates: np.ndarray) -> Ite
         positives = x[batch["positive"].to_numpy(zero_copy_only=False)]
         total += np.array([[_loss_sums(positives, weights), _loss_sums(x, weights)] for weights in candidates])
     if np.ndim(total):
-        yield pa.record_batch({"sums": [total.tobytes()]})
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
 
 def _losses(examples: DataFrame, candidates: np.ndarray) -> list[list[_Loss]]:
-    """For each row of weights, the loss on the positives and on all examples. One row per core is collected."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    parts = examples.coalesce(cores).mapInArrow(partial(_task_sums, candidates=candidates), "sums binary").collect()
+    """For each row of weights, the loss on the positives and on all examples. Spark adds up the tasks' sums."""
+    parts = examples.mapInArrow(partial(_task_sums, candidates=candidates), "cell long, value double")
+    _, totals = np.array(sorted(parts.groupBy("cell").sum("value").collect())).T
     count, width = candidates.shape
 
     def averaged(sums: np.ndarray) -> _Loss:
         value, gradient, curvature, mean = np.split(sums / sums[-1], [1, 1 + width, -width])
         return _Loss(value[0], gradient, curvature.reshape(width, width), mean, sums[-1])
 
-    return [list(map(averaged, pair)) for pair in sum(np.frombuffer(row.sums) for row in parts).reshape(count, 2, -1)]
+    return [list(map(averaged, pair)) for pair in totals.reshape(count, 2, -1)]
 
 
 def _risk(weights: np.ndarray, positives: _Loss, everything: _Loss, share: float, discount: float) -> _Risk:
@@ -122,7 +121,10 @@ def _ridge(positives: _Loss, everything: _Loss) -> np.ndarray:
 
 
 def _minimise(examples: DataFrame, width: int, objective: _Objective) -> np.ndarray:
-    """Damped Newton steps from zero. One pass tries several step lengths and prepares the next step from each."""
+    """Damped Newton steps from zero. One pass tries several step lengths and prepares the next step from each.
+
+    They go on until one gains next to nothing, which must happen because the risk is never negative.
+    """
     weights = np.zeros(width)
     positives, everything = _losses(examples, weights[None])[0]
     ridge, risk = _ridge(positives, everything), objective(weights, positives, everything)
@@ -130,14 +132,13 @@ def _minimise(examples: DataFrame, width: int, objective: _Objective) -> np.ndar
     def value(weights: np.ndarray, risk: _Risk) -> float:
         return risk.smooth + max(0, risk.clipped) + ridge @ weights**2 / 2
 
-    for _ in range(_MAX_STEPS):
+    while True:
         candidates = weights + np.outer(_STEP_SHARES, _newton_step(risk, weights, ridge))
         tried = [(each, objective(each, *losses)) for each, losses in zip(candidates, _losses(examples, candidates))]
         before = value(weights, risk)
         weights, risk = min([(weights, risk), *tried], key=lambda state: value(*state))
         if value(weights, risk) > before - _SETTLED:
-            break
-    return weights
+            return weights
 
 
 def estimate_prior(examples: DataFrame, dimensions: int) -> float:
