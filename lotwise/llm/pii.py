@@ -2,7 +2,8 @@
 
 Patterns propose spans. Well-formed mail addresses, IPv4 addresses, card numbers and international telephone numbers
 are certain. On all proposals, pattern, gazetteer and context labelers vote; their reliabilities are estimated from the
-corpus, and a classifier trained on the weighted votes decides which of the uncertain spans to add.
+corpus, and a classifier trained on the weighted votes decides which of the uncertain spans to add. One more context
+labeler is learnt on the way: it votes for whatever follows a word that the corpus mostly uses to announce such data.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,9 @@ from lotwise.llm.columns import bind, identity, unwrap, wrap
 from lotwise.llm.pii_candidates import KINDS, candidates
 from lotwise.runtime.scratch import Scratch
 
+# A word announces personal data if it stands before at least so many such spans, and before twice as many as others.
+_ANNOUNCED_SPANS = 5
+
 
 def _proposals(docs: DataFrame) -> DataFrame:
     """A row for each candidate, or one without a `kind` for a text that has none. The values themselves are left out.
@@ -29,9 +33,24 @@ def _proposals(docs: DataFrame) -> DataFrame:
         F.length("value").alias("length"),
         F.array(*pii_labelers.votes().values()).alias("votes"),
         F.when(F.col("kind").isNotNull(), F.array(*pii_labelers.traits())).alias("traits"),
+        pii_labelers.context().alias("context"),
     )
 
 
+def _scored(proposals: DataFrame) -> DataFrame:
+    model = weak_supervision.train(proposals.filter("kind IS NOT NULL"))
+    return proposals.withColumn("score", model.probability(F.col("kind"), F.col("votes"), F.col("traits")))
+
+
+def _with_learnt_vote(proposals: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Add the vote of the words that announce what the other labelers find."""
+    accepted = F.count_if(F.col("certain") | (F.col("score") >= threshold))
+    announces = (accepted >= _ANNOUNCED_SPANS) & (3 * accepted >= 2 * F.count("*"))
+    contexts = _scored(proposals).groupBy("context").agg(announces.cast("int").alias("vote"))
+    known = proposals.join(scratch.keep(contexts.filter("vote = 1")), "context", "left")
+    return known.withColumn("votes", F.array_append("votes", F.zeroifnull("vote")))
+
+
 def _overlaps_certain_span() -> Column:
     """Whether a certain span that starts no later reaches into this one, or one that starts later starts within it."""
     certain = F.col("certain")
@@ -42,14 +61,21 @@ def _overlaps_certain_span() -> Column:
     return F.coalesce(reached | entered, F.lit(False))
 
 
+def _lies_in_earlier_span() -> Column:
+    """Whether a span that was found, and starts earlier or is the longer or first of its start, covers this one."""
+    earlier = Window.partitionBy("row_id").orderBy("start", F.desc("end"), "detector")
+    reached = F.max(F.when(F.col("found"), F.col("end"))).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return F.coalesce(reached >= F.col("end"), F.lit(False))
+
+
 def _spans(docs: DataFrame, threshold: float) -> DataFrame:
-    proposals = Scratch(docs.sparkSession).keep(_proposals(docs))
-    model = weak_supervision.train(proposals.filter("kind IS NOT NULL"))
-    score = model.probability(F.col("kind"), F.col("votes"), F.col("traits"))
+    scratch = Scratch(docs.sparkSession)
+    proposals = _scored(_with_learnt_vote(scratch.keep(_proposals(docs)), threshold, scratch))
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row_id", "detector").orderBy("ordinal"))
-    placed = proposals.withColumn("score", score).repartition("row_id").withColumn("end", end)
+    placed = proposals.repartition("row_id").withColumn("end", end)
     placed = placed.withColumn("start", F.col("end") - F.col("length"))
     judged = placed.withColumn("found", F.col("certain") | ((F.col("score") >= threshold) & ~_overlaps_certain_span()))
+    judged = judged.withColumn("found", F.col("certain") | (F.col("found") & ~_lies_in_earlier_span()))
 
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
     found = F.collect_list(F.when(F.col("found"), F.struct(rank, "kind", "start", "end", "certain", "score")))
@@ -61,8 +87,9 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.7) -> DataFrame:
     """For every row its `doc_id` and its `spans`: structs of `kind`, `start`, `end`, `certain` and `score`.
 
     Positions count code points, and the end is exclusive. Spans are ordered by kind, as in `KINDS`, then by start.
-    Certain spans always stay, even where they overlap. Another is added if its score reaches the threshold and it
-    overlaps no certain one. A null or empty text has no spans, and repeated rows are each returned.
+    Certain spans always stay, even where they overlap. Another is added if its score is at least the threshold, it
+    overlaps no certain one, and no added one covers it. A null or empty text has no spans, and repeated rows are each
+    returned.
 
     The texts are read once. Neither they nor the data found in them are shuffled or written anywhere.
     """

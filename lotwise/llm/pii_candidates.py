@@ -16,6 +16,10 @@ KINDS = ("email", "ip", "card", "phone", "national_id", "secret", "name")
 CONTEXT_LENGTH = 40
 # Words that come before a name, and are no part of it.
 NAME_OPENERS = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra|Dear|Hello|Hi|Contact|Signed"
+# Words that announce a credential.
+SECRET_CUES = "password|passwd|pwd|passwort|secret|token|api[_ -]?key|access[_ -]?key|bearer"
+
+_CAPITALISED_RUN = rf"(?!(?:{NAME_OPENERS})\b)\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\.)?(?: \p{{Lu}}\p{{Ll}}++)++"
 
 
 def digits(value: Column) -> Column:
@@ -87,11 +91,11 @@ DETECTORS = (
     Detector("national_id", "[0-9]", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     Detector("secret", "[0-9]", r"(?<![\w+/-])(?=[\w+/-]*?\d)(?=[\w+/-]*?[A-Za-z])[\w+/-]{8,}+"),
     Detector("secret", "A[KS]IA", r"\bA[KS]IA[A-Z]{16}\b"),
-    Detector(
-        "name",
-        r"\p{Lu}",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{NAME_OPENERS})\b)\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\.)?(?: \p{{Lu}}\p{{Ll}}++)++",
-    ),
+    # The whole value that is assigned to a credential, whatever its characters.
+    Detector("secret", "[:=]", rf"""(?<=[:=] ?["']?)(?<=(?i:{SECRET_CUES})["']? ?[:=] ?["']?)[^\s"']{{4,}}+"""),
+    Detector("name", r"\p{Lu}", rf"(?=\p{{Lu}})(?<!\p{{L}}){_CAPITALISED_RUN}"),
+    # The same without its first word, which may be capitalised only because it begins a sentence.
+    Detector("name", r"\p{Lu}", rf"(?=\p{{Lu}})(?<=\p{{Ll}} )(?<=\p{{Lu}}\p{{Ll}}{{1,24}} ){_CAPITALISED_RUN}"),
 )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwise.llm.pii_candidates import NAME_OPENERS, digits, is_address, is_card, is_phone
+from lotwise.llm.pii_candidates import NAME_OPENERS, SECRET_CUES, digits, is_address, is_card, is_phone
 
 # Common given names and surnames in English, German, French and Spanish.
 _GIVEN_NAMES = (
@@ -39,7 +39,6 @@ _CUES = {
     "phone": "phone|telephone|tel|call|mobile|fax|telefon|téléphone|teléfono",
     "national_id": "ssn|social security",
 }
-_SECRET_CUES = "password|passwd|pwd|passwort|secret|token|api[_ -]?key|access[_ -]?key|bearer"
 _COUNTER_CUES = "version|release|build|order|invoice|isbn|serial|part|tracking|commit|checksum|sha\\d*|md5|uuid"
 
 type _Opinions = Mapping[str, Column]
@@ -99,7 +98,7 @@ def _announcement(before: Column) -> Column:
         return before.rlike(rf"(?iu)\b(?:{words})\b[^\n]{{0,16}}\z")
 
     in_favour = {kind: follows(words) for kind, words in _CUES.items()} | {
-        "secret": before.rlike(rf"(?i)(?:{_SECRET_CUES})(?: is)?\W{{1,5}}\z"),
+        "secret": before.rlike(rf"(?i)(?:{SECRET_CUES})(?: is)?\W{{1,5}}\z"),
         "name": before.rlike(rf"\b(?:{NAME_OPENERS}|[Nn]ame is|[Nn]ame:)\.? \z"),
     }
     other_thing = before.rlike(rf"(?i)\b(?:{_COUNTER_CUES})(?: no| number| id)?\W{{1,4}}\z")
@@ -125,6 +124,12 @@ def votes() -> dict[str, Column]:
     }
 
 
+def context() -> Column:
+    """A hash of the candidate's kind and of the word before it on its line; null if there is none."""
+    word = F.regexp_extract(F.lower("before"), r"(?<!\p{L})(\p{L}++)[^\p{L}\n]{1,3}\z", 1)
+    return F.when(word != "", F.xxhash64("kind", word))
+
+
 def traits() -> list[Column]:
     """What else the final classifier may go by, each from 0 to 2: length, digits, and the neighbouring characters."""
 

@@ -101,6 +101,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *map(count, ("email", "ip", "card", "phone")),
         F.sha2(listed(F.col("certain")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
@@ -133,7 +134,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     offsets = F.zip_with(padded, total, lambda entry, of_all: F.try_subtract(F.try_multiply(n, entry), of_all))
     deviation = F.aggregate(offsets, n * 0, lambda so_far, offset: F.try_add(so_far, F.try_multiply(offset, offset)))
     whitened = whitening.whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+    # Before an inner generator, Spark would project every vector once more just to see that it has coordinates.
+    coordinates = whitened.select("vec_id", "deviation", F.posexplode_outer("whitened").alias("index", "whitened"))
+    return coordinates.dropna(subset="index").select(
         "vec_id",
         (F.col("index") + 1).alias("component"),
         n.alias("n"),

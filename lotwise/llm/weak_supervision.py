@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 # Before any evidence, a labeler is taken to have been right in 17 of 20 votes.
 _PRIOR_RIGHT, _PRIOR_VOTES = 17, 20
 # Labelers are not independent, so their agreement proves less than it seems to; and none is worse than chance.
-_RELIABILITY_RANGE = (0.5, 0.98)
+RELIABILITY_RANGE = (0.5, 0.98)
 _RIDGE = 0.01
-_MAX_ROUNDS = 500
 _LEVELS = 3
 
 
@@ -24,16 +23,19 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margin))
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, reliability_range: tuple[float, float] = RELIABILITY_RANGE
+) -> tuple[np.ndarray, np.ndarray]:
     """By expectation-maximisation: how often each labeler is right, and how likely each row of votes is positive.
 
-    A candidate on which no labeler votes counts as negative.
+    The prior on a reliability is a beta distribution confined to `reliability_range`. No round lowers the posterior,
+    and rounds go on until nothing moves. A candidate on which no labeler votes counts as negative.
     """
     reliability = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
-    for _ in range(_MAX_ROUNDS):
+    while True:
         belief = _sigmoid(votes @ np.log(reliability / (1 - reliability)))
         right = (counts * belief) @ (votes > 0) + (counts * (1 - belief)) @ (votes < 0)
-        revised = np.clip((right + _PRIOR_RIGHT) / (counts @ (votes != 0) + _PRIOR_VOTES), *_RELIABILITY_RANGE)
+        revised = np.clip((right + _PRIOR_RIGHT) / (counts @ (votes != 0) + _PRIOR_VOTES), *reliability_range)
         if np.allclose(revised, reliability, rtol=0, atol=1e-7):
             break
         reliability = revised
@@ -43,15 +45,14 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
 def _fit_logistic(x: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Ridge regression on uncertain labels, by Newton steps that are shortened while they are large."""
     weights = np.zeros(x.shape[1])
-    for _ in range(_MAX_ROUNDS):
+    while True:
         predicted = _sigmoid(x @ weights)
         curvature = (x.T * (counts * predicted * (1 - predicted))) @ x + _RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, x.T @ (counts * (targets - predicted)) - _RIDGE * weights)
         change = np.abs(x @ step).max()
         weights += step / max(1, change)
         if change < 1e-6:
-            break
-    return weights
+            return weights
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ class WeakModel:
         return F.zeroifnull(1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))))
 
 
-def train(candidates: DataFrame) -> WeakModel:
+def train(candidates: DataFrame, reliability_range: tuple[float, float] = RELIABILITY_RANGE) -> WeakModel:
     """Learn from rows of a `kind`, `votes` from -1 to 1, and `traits` from 0 to 2.
 
     At most 3 to the power of the number of votes and traits rows are collected for each kind.
@@ -80,7 +81,7 @@ def train(candidates: DataFrame) -> WeakModel:
     combinations = sorted(candidates.groupBy("kind", "votes", "traits").count().collect())
     for kind, rows in groupby(combinations, key=lambda row: row.kind):
         _, votes, traits, counts = map(np.array, zip(*rows))
-        reliability, targets = estimate_reliabilities(votes, counts)
+        reliability, targets = estimate_reliabilities(votes, counts, reliability_range)
         indicators = np.eye(_LEVELS)[np.hstack([votes + 1, traits])].reshape(len(counts), -1)
         model.reliabilities[kind] = reliability.tolist()
         model.weights[kind] = _fit_logistic(indicators, targets, counts).tolist()

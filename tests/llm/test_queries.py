@@ -101,7 +101,7 @@ def test_source_mix(natively, texts):
 
 
 def test_personal_data(natively, texts):
-    for doc_id, *counts, digest, listed in rows_of(natively(queries.personal_data)):
+    for doc_id, *counts, digest, listed, _ in rows_of(natively(queries.personal_data)):
         spans = brute_force.certain_spans(texts[doc_id])
         certain = [":".join(map(str, span)) for span in spans]
         assert counts == [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
