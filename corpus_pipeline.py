@@ -45,7 +45,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave each line of 20 or more characters that 3 or more documents share in only the one with the largest id.
 
-    Every row stays, even if its text is or becomes empty. Repeated rows count as one document.
+    Every row stays, even if its text is or becomes empty. Repeated rows count as one document. Quality is not judged
+    again, so a copy of another document can go on as a remnant of its short lines; `count_remnants` tells how many do.
     """
     return _rewrite(docs, partial(drop_repeated_lines, min_documents=3, min_length=20))
 
@@ -108,6 +109,12 @@ def build(spark: SparkSession, folder: str, destination: str) -> dict[str, DataF
     return results
 
 
+def count_remnants(originals: DataFrame, docs: DataFrame) -> int:
+    """How many of the documents have under a tenth of the text that their id came with."""
+    lengths = originals.groupBy("doc_id").agg(F.min("n_chars").alias("original_chars"))
+    return docs.select("doc_id", "n_chars").join(lengths, "doc_id").filter("10 * n_chars < original_chars").count()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Turn a corpus into packed training pieces. Repeat the command to take up a build that was interrupted."""
     parser = ArgumentParser(description=main.__doc__)
@@ -115,8 +122,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("destination", help="where the result of each stage is kept")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
+    originals = corpus.read_documents(spark, options.folder)
     for name, rows in build(spark, options.folder, options.destination).items():
-        print(f"{name}: {rows.count()} rows")
+        remnants = count_remnants(originals, rows) if "n_chars" in rows.columns else 0
+        print(f"{name}: {rows.count()} rows" + (f", of which {remnants} are remnants" if remnants else ""))
 
 
 if __name__ == "__main__":
