@@ -2,6 +2,8 @@
 
 import string
 from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass
 from math import log, sqrt
 from operator import eq
 
@@ -10,7 +12,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm import positive_unlabelled
+from lotwise.llm import positive_unlabelled, spelling
+from lotwise.llm.columns import identity, unwrap, wrap
 from lotwise.llm.positive_unlabelled import LinearModel
 from lotwise.runtime.scratch import Scratch
 
@@ -19,7 +22,15 @@ _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&"
 _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_CHARACTER_KINDS) if chr(byte) in members), 255) for byte in range(256)
 )
-_DIMENSIONS = 7 + len(_CHARACTER_KINDS)
+_DIMENSIONS = 8 + len(_CHARACTER_KINDS)
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """The pairs of characters that trusted texts use, and the classifier of a text's statistics and spelling."""
+
+    familiar_pairs: tuple[int, ...]
+    classifier: LinearModel
 
 
 def _describe(text: bytes, compressor: zstandard.ZstdCompressor) -> list[float] | None:
@@ -41,26 +52,43 @@ def _describe(text: bytes, compressor: zstandard.ZstdCompressor) -> list[float]
     ]
 
 
-def text_features(text: Column) -> Column:
-    """Numbers on the length, the repetitiveness and the characters of the whole text; null if it has no words."""
+def _description(text: Column) -> Column:
+    """The whole text's `statistics` on length, repetition and characters, null if it has no words, and its `pairs`."""
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("struct<statistics: array<float>, pairs: binary>")
     def describe(texts: pa.Array) -> pa.Array:
         compressor = zstandard.ZstdCompressor(level=1)
-        return pa.array([_describe(each.as_py() or b"", compressor) for each in texts], pa.list_(pa.float32()))
+
+        def column(measure: Callable, kind: pa.DataType) -> pa.Array:
+            return pa.array([measure(each.as_py() or b"", compressor) for each in texts], kind)
+
+        columns = [column(_describe, pa.list_(pa.float32())), column(spelling.pair_counts, pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["statistics", "pairs"])
 
     return describe(text.cast("binary"))
 
 
-def _train(docs: DataFrame, trusted: DataFrame, prior: float | None, scratch: Scratch) -> tuple[DataFrame, LinearModel]:
-    described = docs.select("doc_id", text_features(F.col("text")).alias("features"))
-    marks = scratch.keep(trusted.select("doc_id", F.lit(True).alias("positive")).distinct())
-    examples = scratch.keep(described.join(marks, "doc_id", "left").fillna({"positive": False}))
-    return examples, positive_unlabelled.fit(examples.filter("features IS NOT NULL"), _DIMENSIONS, prior)
+def _features(description: Column, familiar_pairs: tuple[int, ...]) -> Column:
+    return F.array_append(description["statistics"], spelling.unfamiliar_share(description["pairs"], familiar_pairs))
 
 
-def _score(model: LinearModel, features: Column) -> Column:
-    return F.coalesce(model.probability(features), F.lit(0.0))
+def _score(classifier: LinearModel, features: Column) -> Column:
+    return F.coalesce(classifier.probability(features), F.lit(0.0))
+
+
+def _train(docs: DataFrame, trusted: DataFrame, prior: float | None, kept: Scratch) -> tuple[DataFrame, QualityModel]:
+    """Every row's `document` and `score`, and the model. The texts are read once."""
+    document = identity(F.col("doc_id"), F.col("text")).alias("document")
+    described = docs.select("doc_id", document, _description(F.col("text")).alias("description"))
+    with Scratch(docs.sparkSession) as scratch:
+        marks = scratch.keep(trusted.select("doc_id", F.lit(True).alias("positive")).distinct())
+        marked = scratch.keep(described.join(marks, "doc_id", "left").fillna({"positive": False}))
+        familiar = spelling.familiar_pairs(marked.filter("positive").select("description.pairs"))
+        features = _features(F.col("description"), familiar).alias("features")
+        examples = kept.keep(marked.select("document", "positive", features))
+    classifier = positive_unlabelled.fit(examples.filter("features IS NOT NULL"), _DIMENSIONS, prior)
+    scored = examples.select("document", _score(classifier, F.col("features")).alias("score"))
+    return scored, QualityModel(familiar, classifier)
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, prior: float | None = None) -> DataFrame:
@@ -72,22 +100,29 @@ def score_quality(docs: DataFrame, trusted: DataFrame, prior: float | None = Non
     A text without words, or null, scores 0 and is not learnt from. Repeated rows each count. Trusted ids may repeat;
     null or unknown ones are ignored, and if that leaves none, every text with words scores one half.
     """
-    examples, model = _train(docs, trusted, prior, Scratch(docs.sparkSession))
-    return examples.select("doc_id", _score(model, F.col("features")).alias("score"))
+    scored, _ = _train(docs, trusted, prior, Scratch(docs.sparkSession))
+    return scored.select("document.doc_id", "score")
 
 
-def train_quality_model(docs: DataFrame, trusted: DataFrame, prior: float | None = None) -> LinearModel:
-    """The model of `score_quality`: a few numbers, by which documents that arrive later can be judged alike."""
+def train_quality_model(docs: DataFrame, trusted: DataFrame, prior: float | None = None) -> QualityModel:
+    """The model of `score_quality`: a few hundred numbers, by which documents that arrive later can be judged alike."""
     with Scratch(docs.sparkSession) as scratch:
         _, model = _train(docs, trusted, prior, scratch)
     return model
 
 
-def quality_score(text: Column, model: LinearModel) -> Column:
+def quality_score(text: Column, model: QualityModel) -> Column:
     """A text's score under a trained model; 0 if it is null or has no words."""
-    return _score(model, text_features(text))
+    return _score(model.classifier, _features(_description(text), model.familiar_pairs))
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, threshold: float, prior: float | None = None) -> DataFrame:
-    """The rows, unchanged, whose `score_quality` is at least the threshold. Texts are read twice, but not shuffled."""
-    return docs.filter(quality_score(F.col("text"), train_quality_model(docs, trusted, prior)) >= threshold)
+    """The rows, unchanged, whose `score_quality` is at least the threshold.
+
+    The texts are described once, and shuffled at most once, to meet the list of the documents that go.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        scored, _ = _train(docs, trusted, prior, scratch)
+        rejected = Scratch(docs.sparkSession).keep(scored.filter(F.col("score") < threshold).drop("score").distinct())
+    keyed = wrap(docs).withColumn("document", identity(F.col("row.doc_id"), F.col("row.text")))
+    return unwrap(keyed.join(rejected, "document", "left_anti"))
