@@ -56,7 +56,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each `sequence_id`: its `ids`, end to end and unpadded, and its pieces' `doc_ids` and `offsets`."""
+    """One row for each `sequence_id`: its `ids`, end to end and unpadded, and its pieces' `doc_ids` and `offsets`.
+
+    Null and repeated ids stay in their places, other columns are left out, and without pieces there is no sequence.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     sequences = packed.groupBy("sequence_id").agg(pieces).select("sequence_id", ids, "pieces.doc_id", "pieces.offset")

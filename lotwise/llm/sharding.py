@@ -102,5 +102,8 @@ def assign_shards(docs: DataFrame, tree: Tree, shuffle_by: Sequence[str] = ("doc
 
 
 def write_shards(docs: DataFrame, tree: Tree, location: str) -> None:
-    """Write the rows to a new location, with a folder for each region, rack and shard. Files are in slot order."""
+    """Write the rows to a new location, with a folder for each region, rack and shard. Files are in slot order.
+
+    They hold all columns that `assign_shards` returns. A shard without rows has no folder, so an empty table has none.
+    """
     assign_shards(docs, tree).sortWithinPartitions(*_LEVELS, "slot").write.partitionBy(*_LEVELS).parquet(location)

@@ -1,7 +1,10 @@
 """Removing the lines that many documents share."""
 
+from collections import defaultdict
+from random import Random
+
 from lotwise.llm.line_dedup import drop_repeated_lines
-from tests.llm.corpora import documents
+from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support.compare import assert_same_rows, rows_of
 
 FOOTER = "twenty code points é"
@@ -33,6 +36,20 @@ def test_a_common_line_stays_only_in_the_document_with_the_largest_id(spark):
     )
 
 
+def test_random_texts_lose_the_lines_that_a_plain_count_drops(spark):
+    draw, holders, expected = Random(1), defaultdict(set), []
+    texts = [*ODD_TEXTS[1:], *("".join(draw.choices("aAéÉ \t\r\n\n", k=draw.randrange(60))) for _ in range(300))]
+    keyed = [[(line, line.encode().strip().lower().decode()) for line in text.split("\n")] for text in texts]
+    for doc_id, lines in enumerate(keyed):
+        for _, key in lines:
+            holders[key].add(doc_id)
+    for doc_id, lines in enumerate(keyed):
+        kept = [line for line, key in lines if len(key) < 3 or len(holders[key]) < 3 or max(holders[key]) == doc_id]
+        expected.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
+    assert sum(row[-1] for row in expected) > 50
+    assert_same_rows(drop_repeated_lines(documents(spark, texts), min_length=3).select(*RESULT), expected)
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_is_the_smallest(spark):
     docs = documents(spark, ({"doc_id": doc_id, "text": FOOTER} for doc_id in (1, 1, None, None)))
     assert set(rows_of(drop_repeated_lines(docs), "n_dropped")) == {(0,)}

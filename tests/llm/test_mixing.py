@@ -1,6 +1,7 @@
 """Mixing sources to their targets, and the running totals behind it."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from pyspark.sql import Window
@@ -54,6 +55,19 @@ def test_what_exceeds_a_limit_is_shared_out_until_no_source_is_above_its_own(all
     assert max(rows_of(allotted.filter("size > 0 AND taken % size > 0").groupBy("source").count(), "count")) == (1,)
 
 
+def test_each_document_gives_what_a_plain_walk_through_its_source_takes(docs, recipe, allotted):
+    drawn = sorted(rows_of(docs.select(recipe.draw("doc_id", "text"), "doc_id", "source", "text")))
+    taken = {doc_id: 0 for _, doc_id, _, _ in drawn}
+    for source, target in set(rows_of(allotted, "source", "target")):
+        in_order = cycle([(doc_id, len(brute_force.words(text))) for _, doc_id, its, text in drawn if its == source])
+        left = round(target)
+        while left:
+            doc_id, size = next(in_order)
+            taken[doc_id] += min(size, left)
+            left -= min(size, left)
+    assert dict(rows_of(allotted, "doc_id", "taken")) == taken
+
+
 def test_the_mix_holds_exactly_the_words_allotted(docs, recipe, allotted):
     originals, taken = dict(rows_of(docs, "doc_id", "text")), Counter()
     mixed = rows_of(mix_sources(docs, recipe), "doc_id", "epoch", "text")

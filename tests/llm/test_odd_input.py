@@ -14,6 +14,7 @@ from lotwise.llm import (
     licenses,
     line_dedup,
     mixing,
+    packing,
     pii,
     quality_classifier,
     quality_rules,
@@ -50,6 +51,9 @@ ONE_ROW_EACH: dict[str, Callable[[DataFrame], DataFrame]] = {
 OPERATORS = ONE_ROW_EACH | {
     "drop_outliers": quality_rules.drop_outliers,
     "drop_exact_duplicates": exact_dedup.drop_exact_duplicates,
+    "assemble_sequences": lambda docs: packing.assemble_sequences(
+        packing.pack_pieces(corpus.training_pieces(docs), corpus.SEQUENCE_TOKENS)
+    ),
 }
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -89,3 +93,16 @@ def test_further_columns_change_no_result_and_are_not_changed(results, name):
     assert_same_rows(crowded.select(*plain.columns), rows_of(plain))
     assert {value for row in rows_of(crowded.drop(*plain.columns)) for value in row} <= {"x"}
     assert len(set(crowded.columns)) == len(crowded.columns)
+
+
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("line_dedup", {200: 3, None: 2}),
+        ("simhash_near_dedup", {200: 2, None: 1}),
+        ("best_fit_packing", {200: 3, None: 2}),
+    ],
+)
+def test_a_stage_keeps_as_many_rows_of_a_repeated_or_null_id_as_it_says(results, name, expected):
+    odd_ids = results[name, "odd"].result().filter("doc_id IS NULL OR doc_id = 200")
+    assert dict(rows_of(odd_ids.groupBy("doc_id").count())) == expected

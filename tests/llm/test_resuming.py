@@ -71,3 +71,8 @@ def test_the_command_prints_the_rows_of_each_stage(spark, folder, monkeypatch, c
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("later", lambda spark, docs, folder: docs.filter("doc_id > 0"))])
     corpus_pipeline.main([folder, f"{folder}/built"])
     assert capsys.readouterr().out == "later: 3 rows\n"
+
+
+def test_documents_with_under_a_tenth_of_their_text_are_counted_as_remnants(spark):
+    originals, cut = documents(spark, ["x" * 100] * 3), documents(spark, ["x" * 10, "x" * 9, ""])
+    assert corpus_pipeline.count_remnants(originals, cut) == 2

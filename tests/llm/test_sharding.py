@@ -2,9 +2,11 @@
 
 from collections import Counter, defaultdict
 from dataclasses import replace
+from math import log
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lotwise.llm.sharding import Leaf, assign_shards, descend, grow, regular_tree, write_shards
@@ -21,6 +23,26 @@ def moves(spark, after) -> Counter:
     return Counter(rows_of(keys.select(*(descend(F.col("id"), tree)["shard"] for tree in (TREE, after)))))
 
 
+def plain_descent(key: int, leaves: list[Leaf]) -> int:
+    def waiting_time(name: str, members: list[Leaf]) -> float:
+        draw = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), xxhash.xxh64_intdigest(name.encode(), 42))
+        return -log(((draw >> 11) + 1) / 2**53) / sum(leaf.weight for leaf in members)
+
+    path = ""
+    for level in ("region", "rack", "shard"):
+        subtrees = defaultdict(list)
+        for leaf in leaves:
+            subtrees[f"{path}/{getattr(leaf, level)}"].append(leaf)
+        path, leaves = min(subtrees.items(), key=lambda subtree: waiting_time(*subtree))
+    return leaves[0].shard
+
+
+def test_every_key_reaches_the_shard_of_a_plain_descent(spark):
+    weighted = [replace(leaf, weight=0.5 + leaf.shard % 5) for leaf in TREE]
+    placed = spark.range(-1000, 1000, numPartitions=2).select("id", descend(F.col("id"), weighted)["shard"])
+    assert_same_rows(placed, [(key, plain_descent(key, weighted)) for key in range(-1000, 1000)])
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     weighted = [replace(leaf, weight=leaf.shard % 5) for leaf in TREE]
     sizes, total = Counter(), sum(leaf.weight for leaf in weighted)
@@ -64,6 +86,14 @@ def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path):
     assert files and all(slots == sorted(slots) for slots in files)
 
 
+def test_an_empty_table_writes_no_shard_and_a_clashing_column_is_replaced(spark, tmp_path):
+    docs = documents(spark, ["text"]).withColumns(dict.fromkeys(("shard", "draw"), F.lit("x")))
+    write_shards(docs.limit(0), regular_tree(1, 1, 1), str(tmp_path / "empty"))
+    write_shards(docs, regular_tree(1, 1, 1), str(tmp_path / "one"))
+    assert not list(tmp_path.glob("empty/region=*"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "one")), "shard", "draw") == [(0, "x")]
+
+
 @pytest.mark.parametrize("tree", [[], [Leaf(0, 0, 0, 0)], [Leaf(0, 0, 0), Leaf(0, 0, 1, -1)], [Leaf(0, 0, 0)] * 2])
 def test_a_tree_that_cannot_take_rows_is_refused(spark, tree):
     with pytest.raises(ValueError):
