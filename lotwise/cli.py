@@ -120,7 +120,7 @@ def _validate(spark: SparkSession, options: Namespace) -> int:
 def _trail(spark: SparkSession, options: Namespace) -> int:
     """List every cell that cleaning would overwrite, fill or fail to read."""
     delivery = _delivery(spark, options)
-    _present(audit_trail.changed_cells(delivery.rows, _lists(spark, options)), options)
+    _present(audit_trail.changed_cells(delivery.rows, _lists(spark, options), Scratch(spark)), options)
     return _report_passed_over(delivery.unreadable, options)
 
 

@@ -1,6 +1,7 @@
 """What cleaning does to each cell, so that no recorded value is changed or lost without a trace."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from lotwise import plant
 from lotwise.functions import cells
 from lotwise.operators.cleaning import UPPER_CASE_MACHINES, CleaningLists, clean_entries, parse_sheet, yield_means
-from lotwise.operators.imputation import HAS_GAP, impute_yields
 from lotwise.operators.quality import with_typed_cells
-from lotwise.operators.rows import filter_in_place, list_findings
+from lotwise.operators.rows import join_null_safe, list_findings
+from lotwise.runtime.scratch import Scratch
+from lotwise.runtime.session import run_together
 from lotwise.schemas import DATE_COLUMNS, LINEAGE, SHEET_HEADERS, UNIT_COLUMNS
 
-_PER_FILE = ["source_file"]
+_MEAN_GROUP = ("product_name", "batch_size")
 
 type _Finding = tuple[Column, Column]
 
@@ -53,28 +55,33 @@ def _changes_within_a_row() -> Iterator[_Finding]:
         status, fraction, source = f"{stage}_status", f"{stage}_yield", F.col(f"{stage}_source")
         inferred = ~cells.upper_case(_typed(status)).eqNullSafe(F.col(status))
         yield _change(status, is_text=True, inferred=inferred, upper_cased=_differs(status))
-        kinds = {"derived": source == plant.DERIVED, "unreadable": (source != plant.IMPUTED) & _is_unreadable(fraction)}
+        kinds = {"derived": source == plant.DERIVED, "imputed": source == plant.IMPUTED}
+        kinds["unreadable"] = _is_unreadable(fraction)
         if stage == plant.COATING:
             kinds["rescaled"] = cells.to_lenient_number(_typed(fraction)) > cells.PERCENT_ABOVE
         yield _change(fraction, **kinds)
 
 
-def _changes_to_gaps() -> Iterator[_Finding]:
-    for stage in plant.FINISHING_STAGES:
-        fraction, is_gap = f"{stage}_yield", F.col(f"{stage}_source") == plant.IMPUTED
-        yield _change(fraction, imputed=is_gap & F.isnotnull(fraction), unreadable=is_gap & _is_unreadable(fraction))
+def _filled(gaps: DataFrame, means: DataFrame) -> DataFrame:
+    """The changes to cells that wait for a mean. Without one, such a cell is lost, or unchanged if it was blank."""
+    of_stage = " ".join(f"WHEN '{stage}_yield' THEN {stage}_mean" for stage in plant.FINISHING_STAGES)
+    mean = F.expr(f"CASE column_name {of_stage} END")
+    kind = F.when(mean.isNotNull(), "imputed").when(~cells.is_blank(F.col("cell_text")), "unreadable")
+    matched = join_null_safe(gaps, means, ["source_file", *_MEAN_GROUP], "left")
+    changes = matched.withColumns({"change_kind": kind, "new_yield": mean})
+    return changes.select(*gaps.columns).dropna(subset="change_kind")
 
 
-def changed_cells(sheet: DataFrame, lists: CleaningLists) -> DataFrame:
+def changed_cells(sheet: DataFrame, lists: CleaningLists, scratch: Scratch) -> DataFrame:
     """One row for each cell that changes when every file is cleaned alone, repeated and invalid rows included.
 
     `change_kind` is 'derived' or 'imputed' for a filled yield, 'unreadable' for a number or date that is lost,
     'rescaled' for a coating yield typed as a percent, 'corrected' for a generic, 'inferred' for a status that says
     something new, and 'upper_cased' for any other text. `cell_text` is the cell as typed, and its cleaned value is
-    `new_yield` or `new_text`. Only the few rows that wait for a mean are shuffled.
+    `new_yield` or `new_text`. The sheet is read twice, and only the few cells that wait for a mean are shuffled.
     """
     parsed = parse_sheet(with_typed_cells(sheet, SHEET_HEADERS), lists)
-    entries = clean_entries(parsed, lists)
-    filled = impute_yields(filter_in_place(entries, F.expr(HAS_GAP)), yield_means(parsed, _PER_FILE), _PER_FILE)
-    within_rows = list_findings(entries, LINEAGE, _changes_within_a_row())
-    return within_rows.unionByName(list_findings(filled, LINEAGE, _changes_to_gaps()))
+    listed = list_findings(clean_entries(parsed, lists), [*LINEAGE, *_MEAN_GROUP], _changes_within_a_row())
+    passes = (partial(scratch.keep, rows) for rows in (listed, yield_means(parsed, ["source_file"])))
+    (changes, means), is_gap = run_together(sheet.sparkSession, passes), F.col("change_kind") == "imputed"
+    return changes.filter(~is_gap).unionByName(_filled(changes.filter(is_gap), means)).drop(*_MEAN_GROUP)

@@ -3,7 +3,7 @@
 Every amount is a count or an exact sum to which each batch adds its own part. So the totals after a load are those
 before it, plus the totals of the changed batches as they are, less those of the same batches as they were. The tables
 grow with products, machines and months, but not with batches. Machine names and yield targets, which can change without
-a load, are left for the reports to join.
+a load, are left for the reports to join. As everywhere in the reports, keys and references are taken to hold.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -143,8 +143,10 @@ def clean_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_audit_trail(spark: SparkSession, folder: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """Write a table of every cell that cleaning its file overwrites, fills or cannot read, and return it."""
-    trail = audit_trail.changed_cells(_sheet(spark, folder), read_cleaning_lists(spark, folder, date_formats))
-    return write_table(trail, Scratch(spark).path("cleaning_audit_trail"))
+    with Scratch(spark) as scratch:
+        lists = read_cleaning_lists(spark, folder, date_formats)
+        trail = audit_trail.changed_cells(_sheet(spark, folder), lists, scratch)
+        return write_table(trail, Scratch(spark).path("cleaning_audit_trail"))
 
 
 def unpivot_stages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """The trail of what cleaning changes, and further date formats."""
 
+import re
 from datetime import date
 
 from lotwise.operators.audit_trail import changed_cells
 from lotwise.operators.cleaning import parse_dates
+from lotwise.runtime.scratch import Scratch
+from lotwise.schemas import BATCH_SHEET
+from lotwise.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import RecordingScratch
 from tests.support.tables import cleaning_lists, sheet
 
 # A row in which cleaning finds nothing to change.
@@ -27,7 +32,7 @@ def test_each_changed_cell_is_listed_once_under_its_first_kind(spark):
     ]
     rows = sheet(spark, *(TIDY | change for change in changes))
     assert_same_rows(
-        changed_cells(rows, cleaning_lists(spark, {"ALFAMINE": "ALPHAMINE"})).drop("source_file"),
+        changed_cells(rows, cleaning_lists(spark, {"ALFAMINE": "ALPHAMINE"}), Scratch(spark)).drop("source_file"),
         [
             (3, "compression_yield", "derived", "n/a", 0.9, None),
             (3, "coating_date", "unreadable", "soon", None, None),
@@ -57,3 +62,13 @@ def test_further_date_formats_are_tried_only_after_the_standard_ones(spark):
     rows = sheet(spark, *({"coating_date": text} for text in days))
     parsed = parse_dates(rows, formats=["d-MMM-yyyy", "dd.MM.yyyy", "d/M/yyyy"]).orderBy("source_row")
     assert rows_of(parsed, "coating_date") == [(day,) for day in days.values()]
+
+
+def test_the_trail_scans_the_sheet_twice(spark, small_folder, plan_of):
+    scratch, scans = RecordingScratch(spark), 0
+    trail = changed_cells(read_table(spark, small_folder, BATCH_SHEET), cleaning_lists(spark), scratch)
+    for job in (*scratch.plans, trail):
+        job.collect()
+        final_plan, _, _ = plan_of(job).partition("== Initial Plan ==")
+        scans += len(re.findall(r"FileScan parquet \[[^]]*compression_units", final_plan))
+    assert scans == 2
