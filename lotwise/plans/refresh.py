@@ -3,11 +3,13 @@
 Both cost what the changed batches cost, not what the whole history does.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lotwise.operators.audit import audit_constraints
+from lotwise.operators.rules import STORED_ROWS, Rule
 from lotwise.operators.totals import RUN_TOTALS, TOTALS, updated_totals
 from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import default_settings, run_together
@@ -28,12 +30,12 @@ def require_no_failures(audit: DataFrame) -> None:
         raise IntegrityError("; ".join(f"{name} fails {count} times" for name, count in broken))
 
 
-def audit_changes(changes: ChangedBatches) -> DataFrame:
-    """Failures of every constraint among the changed batches, checked against all stored keys, and in the dimensions.
+def audit_changes(changes: ChangedBatches, value_rules: Mapping[str, Sequence[Rule]] = STORED_ROWS) -> DataFrame:
+    """Failures of the constraints among the changed batches, checked against all stored keys, and in the dimensions.
 
     If the earlier state was sound and no row has left a dimension, these are the failures of `audit_constraints`.
     """
-    return audit_constraints(changes.after_with_rivals())
+    return audit_constraints(changes.after_with_rivals(), value_rules)
 
 
 def keep_totals(warehouse: Snapshot) -> Snapshot:
@@ -49,7 +51,7 @@ def keep_totals(warehouse: Snapshot) -> Snapshot:
 def publish_changes(before: Snapshot, draft: Draft, check: bool = False) -> Snapshot:
     """Publish a draft that began from `before`, together with any totals that the warehouse keeps.
 
-    With `check`, raises IntegrityError and publishes nothing if `audit_changes` finds a failure.
+    With `check`, raises IntegrityError and publishes nothing if `audit_changes` finds a broken key or reference.
     """
     has_changed = any(before.folders(table) != draft.folders(table) for table in BATCH_TABLES)
     outdated = TOTALS if has_changed and RUN_TOTALS.name in draft.table_names() else ()
@@ -63,6 +65,6 @@ def publish_changes(before: Snapshot, draft: Draft, check: bool = False) -> Snap
             added, removed = (totals_of(state, table) for state in states)
             draft.replace(table, updated_totals(table, draft.read(table), added, removed))
 
-        checks = [lambda: require_no_failures(audit_changes(changes))] if check else []
+        checks = [lambda: require_no_failures(audit_changes(changes, value_rules={}))] if check else []
         run_together(draft.spark, [*checks, *(partial(refresh, table) for table in outdated)])
     return draft.commit()

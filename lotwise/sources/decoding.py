@@ -94,7 +94,8 @@ def _read(file: BinaryIO, file_format: str, part: _Part) -> Iterator[pa.RecordBa
         yield from parquet_rows(file, range(part.start, part.stop), part.file_size)
     elif part.start == 0:
         file.seek(0)
-        yield from workbook_rows(file.read(part.file_size), part.source_file)
+        # A small workbook is fetched in one request. A large file may be anything, and is never held whole.
+        yield from workbook_rows(file.read(part.stop) if part.stop == part.file_size else file, part.source_file)
 
 
 def _read_to_the_end(read: Callable[[], Iterator[pa.RecordBatch]]) -> Iterable[pa.RecordBatch]:

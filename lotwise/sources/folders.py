@@ -5,6 +5,7 @@ The tasks use Arrow's file systems, so the folder may be on a shared mount, HDFS
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from functools import cache
@@ -32,6 +33,7 @@ MADE_UP = "%%"
 BY_PRODUCT = re.compile(r"_SUCCESS|\..+\.crc")
 
 _ON_SHELF = re.compile(f"{MADE_UP}[0-9a-f]{{2}}/([^/]+)")
+_KINDS = {"subfolder": "source_file IS NULL", "landed": "source_file <> path", "other": "source_file = path"}
 _ENTRIES_PER_BATCH = 10_000
 _FOLDERS_PER_TASK = 200
 
@@ -88,11 +90,14 @@ def list_files(spark: SparkSession, location: str, scratch: Scratch) -> DataFram
     top.require("inbox")
     uri, _, path = str(top).rpartition("/") if top.is_file() else (str(top), "", "")
     subfolders = spark.range(1, numPartitions=1).select(F.lit(uri).alias("folder"), F.lit(path).alias("path"))
-    levels = []
+    levels, kinds = [], Counter()
     while True:
         found, entries = Observation(), subfolders.mapInArrow(lambda rows: entry_batches(_children(rows)), ENTRIES)
-        levels.append(scratch.keep(entries.observe(found, F.count_if(F.isnull("source_file")).alias("subfolders"))))
-        if not (count := found.get["subfolders"]):
-            return latest_versions(union_all(levels).filter("source_file IS NOT NULL"))
+        counts = (F.count_if(F.expr(condition)).alias(kind) for kind, condition in _KINDS.items())
+        levels.append(scratch.keep(entries.observe(found, *counts)))
+        kinds.update(found.get)
+        if not (count := found.get["subfolder"]):
+            files = union_all(levels).filter("source_file IS NOT NULL")
+            return latest_versions(files) if kinds["landed"] and kinds["other"] else files
         tasks = min(count, max(spark.sparkContext.defaultParallelism, count // _FOLDERS_PER_TASK))
-        subfolders = levels[-1].filter("source_file IS NULL").select("folder", "path").repartition(tasks)
+        subfolders = levels[-1].filter(_KINDS["subfolder"]).select("folder", "path").repartition(tasks)

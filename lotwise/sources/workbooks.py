@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,7 +14,7 @@ _ARROW_SCHEMA = to_arrow_schema(RAW_ROWS.schema)
 _ROWS_PER_BATCH = 5_000
 
 
-def _records(content: bytes) -> Iterator[tuple]:
+def _records(content: bytes | BinaryIO) -> Iterator[tuple]:
     """The row number and the 26 cells of each row below the headers that has any of them."""
     columns = []
     for number, texts in Workbook(content).rows():
@@ -24,7 +25,7 @@ def _records(content: bytes) -> Iterator[tuple]:
             yield number, *cells
 
 
-def workbook_rows(content: bytes, name: str) -> Iterator[pa.RecordBatch]:
+def workbook_rows(content: bytes | BinaryIO, name: str) -> Iterator[pa.RecordBatch]:
     """The RAW_ROWS on a workbook's first tab, as typed. They are packed into columns as they are read.
 
     Row 1 holds the headers, in any order; unknown ones are ignored and absent ones give nulls. Dates become

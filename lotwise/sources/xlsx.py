@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta
 from functools import cache
 from string import digits
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -33,10 +34,10 @@ def _unescape(text: str) -> str:
 class Workbook:
     """An opened .xlsx file. A damaged file raises while it is opened or read."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes | BinaryIO):
         if not content:
             raise EOFError("File is empty")
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
+        self._archive = zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content)
         book_name = self._links("")["officeDocument"]
         book, links = self._parse(book_name), self._links(book_name)
         namespace = book.tag.removesuffix("workbook")

@@ -72,6 +72,28 @@ def test_from_exports_through_a_backfill_to_a_correction(spark, lotwise, inbox,
     assert lotwise("correct", "@exports", "@plant", "--format", "csv") == 0
 
 
+def test_a_checked_load_can_be_reviewed_and_reported_from_totals_and_buckets(spark, lotwise, tmp_path):
+    def output(name: str, *columns: str) -> list[tuple]:
+        return sorted(rows_of(spark.read.parquet(str(tmp_path / name)), *columns))
+
+    files = [{"source_file": name, "file_bytes": content} for name, content in workbooks_of(sheet_rows({})).items()]
+    write_folder(tmp_path, batch_workbooks=files, **star_tables([batch(compression=run(20250301, "0.9"))]))
+    assert lotwise("create", "@plant", "--take-over", "@") == 0
+    assert lotwise("keep-totals", "@plant") == 0
+    assert lotwise("land", "@batch_workbooks.parquet", "@inbox") == 0
+    assert lotwise("load", "@inbox", "@plant", "--check") == 0
+    assert lotwise("audit", "@plant", "--since", "3") == 0
+    assert lotwise("changes", "@plant", "--output", "@changes") == 0
+    assert lotwise("layout", "@plant", "--output", "@layout") == 0
+    assert lotwise("bucket", "@plant", "--buckets", "2") == 0
+    for name in ("loss_by_form", "batch_stage_loss"):
+        assert lotwise("query", name, "@plant", "--output", f"@{name}") == 0
+
+    assert output("changes", "stage", "old_date_id", "new_date_id")[0] == ("compression", 20250301, 20260108)
+    assert output("layout") == [("2026-01", 5, 5, 5, 100.0)]
+    assert output("loss_by_form") == [("TABLET", 30)] and output("batch_stage_loss", "total_loss") == [(29.8,)]
+
+
 def test_date_formats_and_captions_are_options(spark, lotwise, tmp_path):
     def published(name: str, *columns: str) -> list[tuple]:
         return sorted(rows_of(read_published(spark, str(tmp_path / "reports"), name), *columns))

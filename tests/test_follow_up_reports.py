@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from lotwise.reports import daily, dashboard, findings, improvement, lead_time, loss, machines, restatement
+from lotwise.reports import daily, dashboard, downtime, findings, improvement, lead_time, loss, machines, restatement
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import batch, run, star_of, star_tables
 
@@ -218,3 +218,16 @@ def test_a_corrected_date_moves_a_run_to_another_month_or_out_of_all(spark):
         ("2025-03", "coating", 1, 0, 1000, 0, 0, 0, None, None),
         ("2025-04", "compression", 0, 1, 0, 2000, 0, 0, None, None),
     ]
+
+
+def test_a_shutdown_breaks_no_idle_period_but_work_at_another_stage_does(spark):
+    days = {"A": (1, 2, 3, 20, 21), "B": (1, 21), "C": (3,), "D": (None,)}
+    batches = [batch(compression=run(day and 20250300 + day, machine=name)) for name in days for day in days[name]]
+    star = star_of(spark, [*batches, batch(coating=run(20250320, machine="C"), compression=run(20250310))])
+    idle = downtime.machine_idle_periods(star)
+    assert rows_of(idle, "machine_name", "day(first_day)", "day(last_day)", "idle_days", "kind") == [
+        ("B", 2, 20, 3, "between_runs"),
+        ("C", 1, 2, 2, "leading"),
+        ("C", 21, 21, 1, "ongoing"),
+        ("D", 1, 21, 5, "throughout"),
+    ]

@@ -140,10 +140,11 @@ def test_large_exports_are_shared_by_many_tasks_and_refused_whole(spark, tmp_pat
     monkeypatch.setattr(decoding, "PART_BYTES", 40_000)
     rows, scratch = troublesome_records(300), RecordingScratch(spark)
     files = {"a.csv": as_csv(rows), "b.parquet": as_parquet(rows, row_group_size=20), "small.csv": as_csv(rows[:3])}
-    inbox = deliver(tmp_path, files | {"torn.csv": as_csv(rows) + b"1,2"})
-    delivery = read_delivery(spark, inbox, "any", scratch)
-    assert_same_rows(delivery.rows, values(rows + rows + rows[:3]))
-    assert rows_of(delivery.unreadable, "source_file") == [("torn.csv",)]
+    files |= workbooks_of(book := records("book", 1500)) | {"torn.csv": as_csv(rows) + b"1,2", "film": bytes(99_000)}
+    delivery = read_delivery(spark, deliver(tmp_path, files), "any", scratch)
+    assert len(files["book"]) > decoding.PART_BYTES
+    assert_same_rows(delivery.rows, values(rows + rows + rows[:3] + book))
+    assert_same_rows(delivery.unreadable.select("source_file"), [("torn.csv",), ("film",)])
     tasks = scratch.steps[-1].groupBy("delivered_file").agg(F.count_distinct("_metadata.file_name"))
     assert {name for name, count in rows_of(tasks) if count > 2} == {"a.csv", "b.parquet"}
 

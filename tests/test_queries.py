@@ -68,6 +68,11 @@ def test_listings_of_faults_name_the_right_rows(spark, awkward_folder, query, wo
     assert_matches_sql(worded.drop(wording), connect(awkward_folder), expected)
 
 
+def test_a_load_of_awkward_sheets_breaks_no_constraint(spark, awkward_folder):
+    failures = dict(rows_of(warehouse.audit_loaded_rows(spark, awkward_folder)))
+    assert failures == dict.fromkeys(dict(rows_of(warehouse.audit_constraints(spark, awkward_folder))), 0)
+
+
 def test_published_reports_have_the_rows_of_their_statements(spark, folder):
     connection = connect(folder)
     expected = [
