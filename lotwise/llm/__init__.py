@@ -1,6 +1,7 @@
 """Preparing text for language-model training: filtering, deduplication, mixing, packing and sharding.
 
-The operators take a DataFrame of documents with a `doc_id` and a `text`; some also read `lang` and `source`.
+The operators take a DataFrame of documents with a `doc_id` and a `text`; some also read `lang` and `source`, and
+whitening takes a column of vectors instead.
 Unless an operator says otherwise, these rules hold for all of them:
 
 - A null text is treated as an empty one, and texts of any length are processed whole.

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm import positive_unlabelled, spelling
-from lotwise.llm.columns import identity, unwrap, wrap
 from lotwise.llm.positive_unlabelled import LinearModel
 from lotwise.runtime.scratch import Scratch
 
@@ -52,24 +51,27 @@ def _describe(text: bytes, compressor: zstandard.ZstdCompressor) -> list[float]
     ]
 
 
-def _description(text: Column) -> Column:
-    """The whole text's `statistics` on length, repetition and characters, null if it has no words, and its `pairs`."""
+def _descriptions(texts: pa.Array) -> pa.Array:
+    """Each whole text's `statistics` on length, repetition and characters, null if it has no words, and its `pairs`."""
+    compressor = zstandard.ZstdCompressor(level=1)
 
-    @F.arrow_udf("struct<statistics: array<float>, pairs: binary>")
-    def describe(texts: pa.Array) -> pa.Array:
-        compressor = zstandard.ZstdCompressor(level=1)
+    def column(measure: Callable, kind: pa.DataType) -> pa.Array:
+        return pa.array([measure(each.as_py() or b"", compressor) for each in texts], kind)
 
-        def column(measure: Callable, kind: pa.DataType) -> pa.Array:
-            return pa.array([measure(each.as_py() or b"", compressor) for each in texts], kind)
+    columns = [column(_describe, pa.list_(pa.float32())), column(spelling.pair_counts, pa.binary())]
+    return pa.StructArray.from_arrays(columns, ["statistics", "pairs"])
 
-        columns = [column(_describe, pa.list_(pa.float32())), column(spelling.pair_counts, pa.binary())]
-        return pa.StructArray.from_arrays(columns, ["statistics", "pairs"])
 
-    return describe(text.cast("binary"))
+def _features(source: Column, familiar_pairs: tuple[int, ...], describe: Callable = lambda given: given) -> Column:
+    """The statistics and the share of unfamiliar pairs, from descriptions or from what `describe` turns into them."""
 
+    @F.arrow_udf("array<float>")
+    def features(values: pa.Array) -> pa.Array:
+        statistics, pairs = describe(values).flatten()
+        rows = zip(statistics.to_pylist(), spelling.unfamiliar_shares(pairs, familiar_pairs))
+        return pa.array([numbers and [*numbers, share] for numbers, share in rows], pa.list_(pa.float32()))
 
-def _features(description: Column, familiar_pairs: tuple[int, ...]) -> Column:
-    return F.array_append(description["statistics"], spelling.unfamiliar_share(description["pairs"], familiar_pairs))
+    return features(source)
 
 
 def _score(classifier: LinearModel, features: Column) -> Column:
@@ -77,17 +79,17 @@ def _score(classifier: LinearModel, features: Column) -> Column:
 
 
 def _train(docs: DataFrame, trusted: DataFrame, prior: float | None, kept: Scratch) -> tuple[DataFrame, QualityModel]:
-    """Every row's `document` and `score`, and the model. The texts are read once."""
-    document = identity(F.col("doc_id"), F.col("text")).alias("document")
-    described = docs.select("doc_id", document, _description(F.col("text")).alias("description"))
+    """Every row's `doc_id` and `score`, and the model. The texts are read once."""
+    describe = F.arrow_udf(_descriptions, "struct<statistics: array<float>, pairs: binary>")
+    described = docs.select("doc_id", describe(F.col("text").cast("binary")).alias("description"))
     with Scratch(docs.sparkSession) as scratch:
         marks = scratch.keep(trusted.select("doc_id", F.lit(True).alias("positive")).distinct())
         marked = scratch.keep(described.join(marks, "doc_id", "left").fillna({"positive": False}))
         familiar = spelling.familiar_pairs(marked.filter("positive").select("description.pairs"))
         features = _features(F.col("description"), familiar).alias("features")
-        examples = kept.keep(marked.select("document", "positive", features))
+        examples = kept.keep(marked.select("doc_id", "positive", features))
     classifier = positive_unlabelled.fit(examples.filter("features IS NOT NULL"), _DIMENSIONS, prior)
-    scored = examples.select("document", _score(classifier, F.col("features")).alias("score"))
+    scored = examples.select("doc_id", _score(classifier, F.col("features")).alias("score"))
     return scored, QualityModel(familiar, classifier)
 
 
@@ -101,7 +103,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, prior: float | None = Non
     null or unknown ones are ignored, and if that leaves none, every text with words scores one half.
     """
     scored, _ = _train(docs, trusted, prior, Scratch(docs.sparkSession))
-    return scored.select("document.doc_id", "score")
+    return scored
 
 
 def train_quality_model(docs: DataFrame, trusted: DataFrame, prior: float | None = None) -> QualityModel:
@@ -113,16 +115,12 @@ def train_quality_model(docs: DataFrame, trusted: DataFrame, prior: float | None
 
 def quality_score(text: Column, model: QualityModel) -> Column:
     """A text's score under a trained model; 0 if it is null or has no words."""
-    return _score(model.classifier, _features(_description(text), model.familiar_pairs))
+    return _score(model.classifier, _features(text.cast("binary"), model.familiar_pairs, _descriptions))
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, threshold: float, prior: float | None = None) -> DataFrame:
     """The rows, unchanged, whose `score_quality` is at least the threshold.
 
-    The texts are described once, and shuffled at most once, to meet the list of the documents that go.
+    The texts are described a second time. A join with the rejected ids would instead shuffle them all.
     """
-    with Scratch(docs.sparkSession) as scratch:
-        scored, _ = _train(docs, trusted, prior, scratch)
-        rejected = Scratch(docs.sparkSession).keep(scored.filter(F.col("score") < threshold).drop("score").distinct())
-    keyed = wrap(docs).withColumn("document", identity(F.col("row.doc_id"), F.col("row.text")))
-    return unwrap(keyed.join(rejected, "document", "left_anti"))
+    return docs.filter(quality_score(F.col("text"), train_quality_model(docs, trusted, prior)) >= threshold)

@@ -6,8 +6,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # The bytes that count as one character: each letter, white space, digits, sentence marks, and all beyond ASCII.
 _CLASSES = (
@@ -50,12 +49,7 @@ def familiar_pairs(trusted_counts: DataFrame) -> tuple[int, ...]:
     return tuple(sorted(pair for pair, count in totals.items() if count > least))
 
 
-def unfamiliar_share(counts: Column, familiar: tuple[int, ...]) -> Column:
-    """From a text's `pair_counts`: the share of its pairs that are not among the familiar ones; 0 if it has none."""
+def unfamiliar_shares(counts: pa.Array, familiar: tuple[int, ...]) -> list[float]:
+    """From texts' `pair_counts`: the share of each one's pairs that are not familiar; 0 if it has none."""
     is_unfamiliar = ~np.isin(np.arange(_WIDTH**2), familiar)
-
-    @F.arrow_udf("float")
-    def share(packed: pa.Array) -> pa.Array:
-        return pa.array([each @ is_unfamiliar / max(1, each.sum()) for each in _unpacked(packed)], pa.float32())
-
-    return share(counts)
+    return [each @ is_unfamiliar / max(1, each.sum()) for each in _unpacked(counts)]
