@@ -141,9 +141,12 @@ def test_the_stored_fact_is_thinned_out_before_any_shuffle(
     }
     with settings(spark, limits):
         warehouse = trial_warehouse(spark, small_folder)
-        for _ in range(2):
-            warehouse = load_delivery(warehouse, Delivery(sheet(spark, {})), cleaning_lists(spark)).warehouse
-            assert re.search(lookup, plans[FACT.name]), plans[FACT.name]
+        (taken_over,) = warehouse.read(JOB_ORDERS).select("jo_number").first()
+        for number, is_stored in (("JO-1", False), ("JO-1", True), (taken_over, True)):
+            rows = sheet(spark, {"jo_number": number})
+            warehouse = load_delivery(warehouse, Delivery(rows), cleaning_lists(spark)).warehouse
+            plan = plans[FACT.name]
+            assert re.search(lookup, plan) if is_stored else "FileScan parquet [fact_id" not in plan, plan
 
 
 def test_copies_of_an_entry_collapse_before_the_shuffle(skewed_sheet, plan_of):
