@@ -49,7 +49,10 @@ class Lookup:
         self._keys = keys.dropna()
         self._summary = (_among_texts if column.dataType == TEXT else _within_ranges)(self._keys, column.name)
 
+    def likely_in(self, stored: DataFrame) -> DataFrame:
+        """The rows that have one of the keys, and perhaps others. That is enough before a join with the keys."""
+        return stored.filter(self._summary) if self._summary else stored
+
     def rows_in(self, stored: DataFrame) -> DataFrame:
         """The rows that have one of the keys. Those are broadcast while few, so that the table isn't shuffled."""
-        likely = stored.filter(self._summary) if self._summary else stored
-        return likely.join(self._keys.distinct(), self._keys.columns, "left_semi")
+        return self.likely_in(stored).join(self._keys.distinct(), self._keys.columns, "left_semi")

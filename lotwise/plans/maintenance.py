@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lotwise.operators import rules
 from lotwise.operators.cleaning import correct_generic_names, flag_overages, parse_cells, uppercase_text
 from lotwise.operators.dimensions import machine_members
+from lotwise.operators.lookups import Lookup
 from lotwise.operators.merge import INSERTED, UPDATED
 from lotwise.operators.quality import loadable_rows
 from lotwise.operators.rows import filter_in_place
@@ -72,19 +73,28 @@ def merge_machines(warehouse: Snapshot, sheet: DataFrame) -> Change:
 
 
 def merge_job_orders(warehouse: Snapshot, sheet: DataFrame, corrections: DataFrame) -> Change:
-    """Rewrite the job orders with the size, lot and product of their last loadable sheet row, adding unseen ones."""
-    rows = loadable_rows(parse_cells(sheet)).select(*LINEAGE, "jo_number", "batch_size", "lot_number", *PRODUCTS.key)
+    """Give job orders the size, lot and product of their last loadable sheet row, adding unseen ones.
+
+    The written rows are the new and the changed ones. Files that hold no changed row stay as they are.
+    """
+    cells = ("jo_number", "batch_size", "lot_number", "compounding_date", *PRODUCTS.key)
+    rows = loadable_rows(parse_cells(sheet)).select(*LINEAGE, *cells)
     entries = correct_generic_names(upserts.last_entries(rows), corrections).drop(*LINEAGE, "was_corrected")
 
     def merge(draft: Draft) -> Upserted:
         with Scratch(draft.spark) as scratch:
             kept = scratch.keep(entries)
             upserts.upsert_products(draft, kept)
-            return upserts.rewrite(draft, JOB_ORDERS, upserts.with_product_ids(draft, kept), upserts.JOB_ORDER_VALUES)
+            return upserts.upsert_job_orders(draft, kept, scratch)
 
     return _publish(warehouse, merge)
 
 
+def _likely_job_orders(warehouse: Snapshot, sheet: DataFrame) -> DataFrame:
+    """At least the stored job orders that the sheet names. For a short sheet, most of the table isn't read."""
+    return Lookup(sheet.select("jo_number")).likely_in(warehouse.read(JOB_ORDERS))
+
+
 def correct_fact(warehouse: Snapshot, sheet: DataFrame, date_formats: Sequence[str] = ()) -> Change:
     """Apply late corrections to batches that are already stored, from each one's last loadable sheet row.
 
@@ -93,7 +103,7 @@ def correct_fact(warehouse: Snapshot, sheet: DataFrame, date_formats: Sequence[s
     """
     rows = loadable_rows(parse_cells(sheet, date_formats))
     rows = rows.drop(*STATUS_COLUMNS, *PRODUCTS.key, "batch_size", "lot_number")
-    job_orders = warehouse.read(JOB_ORDERS).select("jo_number", "jo_id", "product_id", "batch_size")
+    job_orders = _likely_job_orders(warehouse, sheet).select("jo_number", "jo_id", "product_id", "batch_size")
     entries = flag_overages(uppercase_text(upserts.last_entries(rows).join(job_orders, "jo_number")))
 
     def correct(draft: Draft) -> Upserted:
@@ -106,7 +116,7 @@ def correct_fact(warehouse: Snapshot, sheet: DataFrame, date_formats: Sequence[s
 
 def skipped_corrections(warehouse: Snapshot, delivery: Delivery, date_formats: Sequence[str] = ()) -> DataFrame:
     """What `correct_fact` passes over, with the `reason`: unreadable files, invalid rows and unknown job orders."""
-    stored = warehouse.read(JOB_ORDERS).select("jo_number", "jo_id")
+    stored = _likely_job_orders(warehouse, delivery.rows).select("jo_number", "jo_id")
     judged = parse_cells(delivery.rows, date_formats).select(
         *LINEAGE, "jo_number", rules.describe(rules.REQUIRED + rules.SHEET_VALUES).alias("reason")
     )

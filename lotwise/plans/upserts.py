@@ -3,7 +3,7 @@
 Products, machines and targets are rewritten whole; of job orders and fact, only the files with a changed row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -151,6 +151,27 @@ def _merge_job_orders(draft: Draft, records: DataFrame, keep_later: bool) -> Dat
     return merged.drop("previous")
 
 
+def _job_order_writes(draft: Draft, merged: DataFrame, new_batches: int) -> list[Callable[[], DataFrame]]:
+    """Two independent writes: the new job orders to files of their own, and the changed ones back into theirs."""
+    job_orders = merged.selectExpr(*JOB_ORDERS.schema.names, "action", FILE)
+    new = clustered(job_orders.filter(F.col("action") == INSERTED).drop(FILE), JOB_ORDERS.cluster_by, new_batches)
+    changed = job_orders.filter(F.col("action").isin(UPDATED, LINEAGE_ONLY))
+    return [lambda: draft.append(JOB_ORDERS, new), lambda: draft.upsert(JOB_ORDERS, changed)]
+
+
+def upsert_job_orders(draft: Draft, entries: DataFrame, scratch: Scratch) -> Upserted:
+    """Give job orders the size, lot and product of their one stored entry each, and leave the fact alone.
+
+    Unseen ones are numbered in the order of their blending dates. Only the new and the changed rows are written.
+    """
+    offered, counts = _stamped(draft, with_product_ids(draft, entries)), Observation()
+    stored = _stored_rows(draft, JOB_ORDERS, entries.select("jo_number"))
+    merged = merge_offered(stored, offered, JOB_ORDERS.key, JOB_ORDER_VALUES).drop("previous")
+    numbered = scratch.keep(_with_ids(draft, JOB_ORDERS, _counted(in_blending_order(merged), counts)))
+    new, changed = run_together(draft.spark, _job_order_writes(draft, numbered, counts.get[INSERTED]))
+    return Upserted(JOB_ORDERS, new.unionByName(changed), counts.get)
+
+
 def upsert_batches(draft: Draft, records: DataFrame, scratch: Scratch, keep_later: bool = False) -> list[Upserted]:
     """Add or overwrite each record's job order and all its five fact rows, nulls included; the last record wins.
 
@@ -163,16 +184,13 @@ def upsert_batches(draft: Draft, records: DataFrame, scratch: Scratch, keep_late
 
     is_new, new_batches = f"action = '{INSERTED}'", counts.get[INSERTED]
     new_entries = clustered(entries.filter(is_new), FACT.cluster_by, new_batches * len(plant.STAGES))
-    job_orders = entries.selectExpr(*JOB_ORDERS.schema.names, "action", FILE)
-    new_job_orders = clustered(job_orders.filter(is_new).drop(FILE), JOB_ORDERS.cluster_by, new_batches)
     values, rewrites = ["product_id", "batch_size", *STAGE_VALUES], [UPDATED, LINEAGE_ONLY]
     new_runs, known_runs, new_orders, changed_orders = run_together(
         draft.spark,
         [
             lambda: draft.append(FACT, _fact_rows(draft, new_entries)),
             lambda: update_fact(draft, entries.filter(f"NOT {is_new}"), values, [INSERTED, *rewrites]),
-            lambda: draft.append(JOB_ORDERS, new_job_orders),
-            lambda: draft.upsert(JOB_ORDERS, job_orders.filter(F.col("action").isin(rewrites))),
+            *_job_order_writes(draft, entries, new_batches),
         ],
     )
     inserted_runs = known_runs.counts[INSERTED] + new_batches * len(plant.STAGES)

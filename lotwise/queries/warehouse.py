@@ -180,7 +180,8 @@ def merge_job_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the sheets' job orders; returns the written dimension with each row's product and action."""
     warehouse = trial_warehouse(spark, folder, [PRODUCTS, JOB_ORDERS])
     change = maintenance.merge_job_orders(warehouse, *_sheet_and_corrections(spark, folder))
-    job_orders = change.rows.fillna({"action": UNCHANGED}).join(change.warehouse.read(PRODUCTS), "product_id")
+    written = change.warehouse.read(JOB_ORDERS).join(change.rows.select("jo_id", "action"), "jo_id", "left")
+    job_orders = written.fillna({"action": UNCHANGED}).join(change.warehouse.read(PRODUCTS), "product_id")
     return job_orders.select("jo_id", "jo_number", "batch_size", "lot_number", *PRODUCTS.key, "action")
 
 

@@ -7,7 +7,7 @@ import pytest
 from lotwise.operators import lookups
 from lotwise.operators.lookups import Lookup
 from lotwise.operators.measures import blending_runs
-from lotwise.plans import setup
+from lotwise.plans import maintenance, setup
 from lotwise.plans.backfill import backfill
 from lotwise.plans.load import load_delivery
 from lotwise.queries import batches, reports
@@ -109,6 +109,40 @@ def test_a_small_load_reads_a_small_share_of_the_stored_rows(session, half_a_yea
         assert rows_scanned(Lookup(unseen).rows_in(job_orders)) == len(numbers), "only the keys themselves are read"
 
 
+@pytest.fixture(scope="module")
+def amendments(session, half_a_year):
+    """Sixty stored batches of one day with another lot and yield, and two unseen ones, the later day first."""
+    known = half_a_year.filter("compounding_date = '2026-04-02'").orderBy("source_row").limit(60)
+    unseen = sheet(session, *({"jo_number": f"N{day % 2}", "compounding_date": f"2026-07-0{day}"} for day in (2, 1)))
+    return Scratch(session).keep(known.replace({"L1": "L2", "0.99": "0.5"}).unionByName(unseen))
+
+
+def test_merging_a_few_job_orders_replaces_few_files_and_none_the_second_time(session, history, amendments):
+    before, spellings = Snapshot.open(session, history["backfill"].root), cleaning_lists(session).corrections
+    first = maintenance.merge_job_orders(before, amendments, spellings)
+    assert (first.counts["updated"], first.counts["inserted"]) == (60, 2)
+    old, new = before.read(JOB_ORDERS), first.warehouse.read(JOB_ORDERS)
+    assert 0 < len(set(old.inputFiles()) - set(new.inputFiles())) <= 2
+    assert dict(rows_of(new.groupBy("lot_number").count())) == {"L1": BATCHES - 58, "L2": 60}
+    added = new.drop("lot_number").exceptAll(old.drop("lot_number"))
+    assert [number for _, number in sorted(rows_of(added, "jo_id", "jo_number"))] == ["N1", "N0"]
+
+    second = maintenance.merge_job_orders(first.warehouse, amendments, spellings)
+    assert second.counts["unchanged"] == 62 and second.rows.isEmpty()
+    assert second.warehouse.folders(JOB_ORDERS) == first.warehouse.folders(JOB_ORDERS)
+
+
+def test_a_short_sheet_of_corrections_reads_and_replaces_little(session, history, amendments):
+    before, corrections = Snapshot.open(session, history["backfill"].root), amendments.replace(["N0", "N1"], "unknown")
+    with settings(session, WITHOUT_ADAPTING):
+        skipped = maintenance.skipped_corrections(before, Delivery(corrections))
+        assert rows_scanned(skipped) < BATCHES / 7
+        assert_same_rows(skipped.select("jo_number"), [("unknown",)] * 2)
+    change = maintenance.correct_fact(before, corrections)
+    assert rows_of(change.rows.groupBy("stage").count()) == [("dry_blending", 60)]
+    assert 0 < len(set(before.read(FACT).inputFiles()) - set(change.warehouse.read(FACT).inputFiles())) <= 2
+
+
 @pytest.mark.parametrize("most", [3, 10_000])
 def test_a_lookup_finds_the_rows_of_a_join_whatever_the_keys(spark, monkeypatch, most):
     monkeypatch.setattr(lookups, "MOST_TEXTS", most)
