@@ -39,6 +39,7 @@ from lotwise.sources.tables import read_cleaning_lists, small_table
 from lotwise.sources.warehouse import open_star, open_warehouse, run_sql
 from lotwise.star import Star
 from lotwise.streaming import runs, sheets
+from lotwise.streaming.feed import feed_from_inbox, open_refusals
 from lotwise.streaming.inbox import files_hidden_from_streams
 from lotwise.streaming.sink import Pace, current_rows
 from lotwise.streaming.workbooks import watch_workbooks
@@ -258,6 +259,16 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     watch_workbooks(spark, *place, lists, pace, options.format, options.sweep_seconds).awaitTermination()
 
 
+def _feed(spark: SparkSession, options: Namespace) -> int:
+    """Decode workbooks and exports as they arrive into DESTINATION/rows, for `track` to follow. Lists refused files."""
+    pace = Pace(options.every, options.files_per_delivery)
+    place = options.inbox, options.destination
+    feed_from_inbox(spark, *place, pace, options.format, options.sweep_seconds).awaitTermination()
+    refused = Scratch(spark).keep(open_refusals(spark, options.destination))
+    _present(refused, options)
+    return 0 if refused.isEmpty() else NEEDS_ATTENTION
+
+
 def _track(spark: SparkSession, options: Namespace) -> int:
     """Keep a monitoring table current as Parquet files of sheet rows or fact rows arrive, and show it at the end."""
     place = options.inbox, options.destination, Pace(options.every, options.files_per_delivery)
@@ -317,6 +328,8 @@ def _parser() -> ArgumentParser:
         ("--every", {"help": "keep running and look at this interval, such as '5 minutes'; by default catch up once"}),
         ("--files-per-delivery", {"type": int, "help": "work off a backlog in steps of this many files"}),
     )
+    sweep = {"type": float, "default": 0, "help": "search for files not from `land` only so often"}
+    sweeps = _option_group(("--sweep-seconds", sweep))
 
     create = command("create", _create, warehouse)
     create.add_argument("--take-over", metavar="FOLDER", help="start from the <table>.parquet tables in this folder")
@@ -367,8 +380,8 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, result)
     query.add_argument("name", metavar="NAME", choices=sorted(named_queries()), help="one of: %(choices)s")
     query.add_argument("location", help="a warehouse, or a folder of <table>.parquet tables")
-    watch = command("watch", _watch, inbox, inbox_format, warehouse, lists, dates)
-    watch.add_argument("--sweep-seconds", type=float, default=0, help="search for files not from `land` only so often")
+    command("watch", _watch, inbox, inbox_format, sweeps, warehouse, lists, dates)
+    command("feed", _feed, inbox, inbox_format, sweeps, result).add_argument("destination", help="location of the feed")
     track = command("track", _track, inbox, result)
     track.add_argument("destination", help="location of the table")
     track.add_argument("table", choices=("latest-job-orders", "sheet-quality", "yield-alerts", "sla-breaches"))

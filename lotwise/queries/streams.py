@@ -4,17 +4,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from lotwise import plant
 from lotwise.queries.trial import trial_warehouse
 from lotwise.reports.listings import describe_runs
 from lotwise.runtime.scratch import Scratch
-from lotwise.schemas import BATCH_SHEET, BATCH_WORKBOOKS, JOB_ORDERS, LINEAGE, STATUS_COLUMNS
+from lotwise.schemas import BATCH_SHEET, BATCH_WORKBOOKS, JOB_ORDERS, LINEAGE, RAW_ROWS, STATUS_COLUMNS
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import read_cleaning_lists, read_table
 from lotwise.sources.warehouse import open_star
-from lotwise.streaming import runs, sheets
-from lotwise.streaming.replay import replay_rows, replay_workbooks
+from lotwise.streaming import feed, runs, sheets
+from lotwise.streaming.replay import replay_exports, replay_rows, replay_workbooks
 from lotwise.streaming.sink import current_rows
 from lotwise.streaming.workbooks import watch_workbooks
 
@@ -30,6 +31,25 @@ def stream_load_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return describe_runs(star, star.fact.filter("is_overage IS NOT NULL"), loaded, "source_file")
 
 
+def stream_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode CSV exports of the sheet into a feed as they arrive; returns the feed's rows. No cell changes."""
+    location = Scratch(spark).path("feed")
+    replay_exports(read_table(spark, folder, BATCH_SHEET), partial(feed.feed_from_inbox, spark, location=location))
+    return feed.feed_rows(spark, location).select(*RAW_ROWS.schema.names)
+
+
+def stream_workbook_job_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each job order's latest entry in the archived workbooks, kept current from a feed as those arrive."""
+    location, results = map(Scratch(spark).path, ("feed", "results"))
+
+    def feed_and_track(inbox: str) -> StreamingQuery:
+        feed.feed_from_inbox(spark, inbox, location, source_format="xlsx").awaitTermination()
+        return sheets.track_latest_job_orders(spark, feed.rows_folder(location), results)
+
+    replay_workbooks(read_table(spark, folder, BATCH_WORKBOOKS), feed_and_track)
+    return current_rows(Snapshot.open(spark, results), sheets.LATEST_JOB_ORDERS)
+
+
 def stream_latest_job_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each job order's latest sheet entry, kept current as new, corrected and late rows stream in."""
     sheet, results = read_table(spark, folder, BATCH_SHEET), Scratch(spark).path("results")

@@ -5,14 +5,17 @@ each delivery and resumed from its checkpoint for the next.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.runtime.files import SharedPath
 from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import PREFERRED_SETTINGS, default_settings
+from lotwise.schemas import LINEAGE
+from lotwise.sources.exports import write_exports
 from lotwise.sources.landing import land_files
 
 # Starts the job on an inbox folder, to run until it has caught up.
@@ -25,12 +28,16 @@ def _delivery(dealt_by: Sequence[str], deliveries: int) -> Column:
     return F.pmod(F.xxhash64(*dealt_by), F.lit(deliveries))
 
 
+def _stream_settings(spark: SparkSession) -> AbstractContextManager:
+    """Spark never merges a stream's state partitions, so its default of 200 suits neither a laptop nor a cluster."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return default_settings(spark, PREFERRED_SETTINGS | one_per_core)
+
+
 def replay_rows(rows: DataFrame, dealt_by: Sequence[str], start_job: StartJob, deliveries: int = DELIVERIES) -> None:
     """Deliver all rows, unchanged, as Parquet files. Rows that agree in `dealt_by` arrive together."""
     spark = rows.sparkSession
-    # Spark never merges a stream's state partitions, so its default of 200 suits neither a laptop nor a large cluster.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with Scratch(spark) as scratch, default_settings(spark, PREFERRED_SETTINGS | one_per_core):
+    with Scratch(spark) as scratch, _stream_settings(spark):
         waiting, inbox = scratch.path("waiting"), scratch.path("inbox")
         rows.withColumn("delivery", _delivery(dealt_by, deliveries)).write.partitionBy("delivery").parquet(waiting)
         SharedPath(spark, inbox).make_folder()
@@ -43,8 +50,17 @@ def replay_rows(rows: DataFrame, dealt_by: Sequence[str], start_job: StartJob, d
 
 def replay_workbooks(archive: DataFrame, start_job: StartJob, deliveries: int = DELIVERIES) -> None:
     """Deliver all workbooks of an archive table as files."""
-    with Scratch(archive.sparkSession) as scratch, default_settings(archive.sparkSession):
+    with Scratch(archive.sparkSession) as scratch, _stream_settings(archive.sparkSession):
         inbox = scratch.path("inbox")
         for number in range(deliveries):
             land_files(archive.filter(_delivery(["source_file"], deliveries) == number), inbox)
             start_job(inbox).awaitTermination()
+
+
+def replay_exports(sheet: DataFrame, start_job: StartJob, deliveries: int = DELIVERIES) -> None:
+    """Deliver all sheet rows, unchanged, as CSV exports."""
+    with Scratch(sheet.sparkSession) as scratch, _stream_settings(sheet.sparkSession):
+        inbox = scratch.path("inbox")
+        for number in range(deliveries):
+            write_exports(sheet.filter(_delivery(LINEAGE, deliveries) == number), f"{inbox}/{number}")
+            start_job(inbox).awaitTermination()

@@ -1,57 +1,19 @@
 """Keeping the warehouse current by loading workbooks and exports as they arrive."""
 
-from collections.abc import Iterator
-from hashlib import sha256
-from itertools import batched, chain
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.operators.cleaning import CleaningLists
-from lotwise.operators.merge import unused_id
-from lotwise.operators.rows import join_null_safe
 from lotwise.plans.load import load_delivery
-from lotwise.runtime.files import SharedPath
 from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import LOAD_LOG
 from lotwise.sources.records import listed_delivery
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.warehouse import open_warehouse
-from lotwise.streaming.inbox import files_in_news, follow_inbox
+from lotwise.streaming.backlog import work_off
+from lotwise.streaming.inbox import follow_inbox
 from lotwise.streaming.sink import CATCH_UP, Pace, start_stream
 
-_FILE_VERSION = ("source_file", "file_size", "modified_ns")
-
-
-def deliveries(waiting: DataFrame, size: int | None, scratch: Scratch) -> Iterator[DataFrame]:
-    """The waiting files, if any: all at once, or `size` at a time in name order.
-
-    They are sorted, numbered and written once. A task numbers its files through, so the first and last number of each
-    task are all that it takes to cut the deliveries.
-    """
-    if not size:
-        if not (files := scratch.keep(waiting)).isEmpty():
-            yield files
-        return
-    numbering = {"task": F.spark_partition_id(), "n": unused_id(0)}
-    backlog = scratch.keep(waiting.orderBy("source_file").withColumns(numbering))
-    ranges = sorted(backlog.groupBy("task").agg(F.min("n"), F.max("n")).collect())
-    for numbers in batched(chain.from_iterable(range(first, last + 1) for _, first, last in ranges), size):
-        yield backlog.filter(F.col("n").between(numbers[0], numbers[-1])).drop("task", "n")
-
-
-def _fingerprint(files: DataFrame) -> tuple:
-    """Tells listings apart, whatever the order of their rows."""
-    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), *_FILE_VERSION)) for seed in range(2))
-    return tuple(files.agg(F.count("*"), *hashes).first())
-
-
-def _all_logged(warehouse: Snapshot, fingerprint: tuple) -> SharedPath:
-    """The mark which says that this state of the load log has a verdict on every file of that listing."""
-    both = sha256(repr((fingerprint, warehouse.folders(LOAD_LOG))).encode()).hexdigest()
-    return SharedPath(warehouse.spark, f"{warehouse.root}/_streams/all-logged/{both}")
-
 
 def watch_workbooks(
     spark: SparkSession,
@@ -74,18 +36,12 @@ def watch_workbooks(
     """
     open_warehouse(spark, location)
 
+    def load(warehouse: Snapshot, files: DataFrame, scratch: Scratch) -> Snapshot:
+        delivery = listed_delivery(files, source_format, scratch)
+        return load_delivery(warehouse, delivery, lists, keep_later=True).warehouse
+
     def load_new_files(news: DataFrame) -> None:
-        warehouse = open_warehouse(spark, location)
-        with Scratch(spark) as scratch:
-            listed = files_in_news(spark, inbox, news.first(), scratch)
-            if _all_logged(warehouse, fingerprint := _fingerprint(listed)).exists():
-                return
-            new = join_null_safe(listed, warehouse.read(LOAD_LOG), _FILE_VERSION, "left_anti")
-            for files in deliveries(new, pace.files_per_delivery, scratch):
-                with Scratch(spark) as decoded:
-                    delivery = listed_delivery(files, source_format, decoded)
-                    warehouse = load_delivery(warehouse, delivery, lists, keep_later=True).warehouse
-        _all_logged(warehouse, fingerprint).publish_text("")
+        work_off(open_warehouse(spark, location), LOAD_LOG, inbox, news.first(), pace.files_per_delivery, load)
 
     checkpoint = f"{location}/_streams/workbooks"
     return start_stream(follow_inbox(spark, inbox, sweep_seconds), load_new_files, checkpoint, pace)

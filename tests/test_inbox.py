@@ -1,14 +1,10 @@
 """Every delivered file ends as rows or as a named refusal. All files here are made up, and many damaged on purpose."""
 
-import csv
 import io
 import time
-from pathlib import Path
 from random import Random
 from unittest.mock import patch
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,53 +12,26 @@ from lotwise.cli import NEEDS_ATTENTION, main
 from lotwise.plans.ingest import ingest_inbox
 from lotwise.plans.setup import create_warehouse
 from lotwise.runtime.scratch import Scratch
-from lotwise.schemas import BATCH_SHEET, BATCH_WORKBOOKS, DECODED_ROWS, JOB_ORDERS, LOAD_LOG, RAW_ROWS
+from lotwise.schemas import BATCH_SHEET, BATCH_WORKBOOKS, DECODED_ROWS, JOB_ORDERS, LOAD_LOG
 from lotwise.sources import decoding
 from lotwise.sources.decoding import StorageError, StoredFile
-from lotwise.sources.exports import EXPORT_HEADERS, csv_rows, parquet_rows
+from lotwise.sources.exports import csv_rows, parquet_rows
 from lotwise.sources.folders import list_files
 from lotwise.sources.landing import land_files
 from lotwise.sources.records import listed_delivery, read_delivery, reconcile
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import empty_table, read_table
 from lotwise.streaming import inbox as inbox_news
+from lotwise.streaming.backlog import deliveries
 from lotwise.streaming.sink import Pace
-from lotwise.streaming.workbooks import deliveries, watch_workbooks
+from lotwise.streaming.workbooks import watch_workbooks
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.deliveries import as_csv, as_parquet, as_workbook, deliver, records, values
 from tests.support.plans import RecordingScratch, settings
 from tests.support.tables import SOUND_CELLS, cleaning_lists, frame, sheet_rows
 from tests.support.workbooks import workbooks_of
 
 
-def records(name: str, count: int = 2) -> list[dict]:
-    return sheet_rows(*({"source_file": name, "jo_number": f"{name}-{number}"} for number in range(count)))
-
-
-def values(rows: list[dict]) -> list[tuple]:
-    return [tuple(map(row.get, RAW_ROWS.schema.names)) for row in rows]
-
-
-def as_csv(rows: list[dict]) -> bytes:
-    csv.writer(text := io.StringIO()).writerows([EXPORT_HEADERS, *values(rows)])
-    return text.getvalue().encode()
-
-
-def as_parquet(rows: list[dict], **options) -> bytes:
-    pq.write_table(pa.table(list(map(list, zip(*values(rows)))), names=EXPORT_HEADERS), file := io.BytesIO(), **options)
-    return file.getvalue()
-
-
-def as_workbook(name: str) -> bytes:
-    return workbooks_of(records(name))[name]
-
-
-def deliver(folder: Path, files: dict[str, bytes]) -> str:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-    return str(folder)
-
-
 def troublesome_records(count: int) -> list[dict]:
     draw, parts = Random(1), ['"', '""', ",", "\n", "\r\n", "\\", "\0", "é😀", " ", "a long stretch of plain text" * 9]
     remarks = ("".join(draw.choices(parts, k=draw.randint(1, 20))) for _ in range(count))

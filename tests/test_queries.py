@@ -94,6 +94,11 @@ def test_workbooks_give_back_the_sheet_they_were_written_from(spark, awkward_fol
     assert_matches_sql(sheets.ingest_workbooks(spark, awkward_folder), connect(awkward_folder), "ingest_sheet_exports")
 
 
+def test_streamed_workbooks_give_the_latest_entries_of_the_sheet_they_were_written_from(spark, awkward_folder):
+    latest = streams.stream_workbook_job_orders(spark, awkward_folder)
+    assert_matches_sql(latest, connect(awkward_folder), "stream_latest_job_orders")
+
+
 def test_damaged_files_are_listed_as_unreadable(spark, awkward_folder):
     unreadable = sheets.unreadable_workbooks(spark, awkward_folder).select("source_file")
     assert_same_rows(unreadable, [("~$big.xlsx",), ("cut short.xlsx",), ("nothing.xlsx",)])
@@ -127,6 +132,7 @@ def test_archived_workbooks_load_like_their_ingested_rows(spark, medium_folder):
         *("cleaning_audit_trail", "load_and_restate_months", "publish_management_findings", "ingredient_demand"),
         *("dedupe_batch_rows", "suggest_generic_corrections", "stream_load_workbooks", "load_and_refresh_reports"),
         *("machine_idle_periods", "publish_anonymized_warehouse", "rewrite_cost_by_month", "bucketed_stage_loss"),
+        *("stream_ingest_exports", "stream_workbook_job_orders"),
     ],
 )
 def test_jobs_cope_with_empty_tables(spark, empty_folder, name):
