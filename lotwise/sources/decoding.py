@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import DECODED_ROWS, LINEAGE
-from lotwise.sources.exports import QUOTE, csv_rows, parquet_rows
+from lotwise.sources.exports import QUOTE, csv_rows, gzipped_csv_rows, parquet_rows
 from lotwise.sources.folders import open_folder
 from lotwise.sources.workbooks import workbook_rows
 
@@ -26,8 +26,9 @@ PARQUET = "parquet"
 # A file up to this size is read by one task, and a task is given files of about this size in all.
 PART_BYTES = 16 << 20
 
-# The bytes with which a zip archive, such as a workbook, and a Parquet file begin.
-_SIGNATURES = {b"PK\x03\x04": WORKBOOK, b"PAR1": PARQUET}
+# The bytes with which a gzipped file, a zip archive such as a workbook, and a Parquet file begin.
+_GZIP = b"\x1f\x8b"
+_SIGNATURES = {_GZIP: CSV, b"PK\x03\x04": WORKBOOK, b"PAR1": PARQUET}
 _ARROW_SCHEMA = to_arrow_schema(DECODED_ROWS.schema)
 _ROWS_PER_BATCH = 5_000
 _BYTES_HELD = 128 << 20
@@ -78,8 +79,9 @@ def _parts(listings: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Part, Callable
 
 def _format_of(beginning: bytes, name: str) -> str:
     """What a file is by its content. Only one that is nothing recognisable is taken for what its name suggests."""
-    if beginning[:4] in _SIGNATURES:
-        return _SIGNATURES[beginning[:4]]
+    for signature, file_format in _SIGNATURES.items():
+        if beginning.startswith(signature):
+            return file_format
     if all(column.encode() in beginning.partition(b"\n")[0] for column in LINEAGE):
         return CSV
     return next((kind for kind in (CSV, PARQUET) if name.lower().endswith(f".{kind}")), WORKBOOK)
@@ -88,12 +90,14 @@ def _format_of(beginning: bytes, name: str) -> str:
 def _read(file: BinaryIO, file_format: str, part: _Part) -> Iterator[pa.RecordBatch]:
     if file.seek(0, io.SEEK_END) != part.file_size:
         raise ValueError("the file has changed since it was listed")
-    if file_format == CSV:
+    file.seek(0)
+    if file_format == CSV and file.read(len(_GZIP)) == _GZIP:
+        yield from gzipped_csv_rows(file) if part.start == 0 else ()
+    elif file_format == CSV:
         yield from csv_rows(file, range(part.start, part.stop), part.quotes_before)
     elif file_format == PARQUET:
         yield from parquet_rows(file, range(part.start, part.stop), part.file_size)
     elif part.start == 0:
-        file.seek(0)
         # A small workbook is fetched in one request. A large file may be anything, and is never held whole.
         yield from workbook_rows(file.read(part.stop) if part.stop == part.file_size else file, part.source_file)
 
@@ -155,7 +159,7 @@ def _count_quotes(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for part, open_file in _parts(listings):
         try:
             with open_file() as file:
-                is_text = file.read(4) not in _SIGNATURES and part.start < file.size()
+                is_text = not file.read(4).startswith(tuple(_SIGNATURES)) and part.start < file.size()
                 quotes = file.read_at(part.stop - part.start, part.start).count(QUOTE) if is_text else 0
         except (FileNotFoundError, PermissionError):
             quotes = 0

@@ -5,6 +5,7 @@ It is read in parts, which are ranges of its bytes, so that many tasks can share
 """
 
 from collections.abc import Iterator, Sequence
+from gzip import GzipFile
 from io import BytesIO
 from typing import BinaryIO
 
@@ -23,6 +24,7 @@ _ARROW_SCHEMA = to_arrow_schema(RAW_ROWS.schema)
 _ROWS_PER_BATCH = 10_000
 # Several times the longest row that a spreadsheet can hold in the sheet's columns. Only a stray quote makes one longer.
 _LONGEST_RECORD = 16 << 20
+_UNPACKED_BYTES = 8 << 20
 # RFC 4180: quotes are doubled, backslashes mean nothing, and white space belongs to the cell.
 _DIALECT = {
     "header": True,
@@ -88,23 +90,45 @@ def _parse(content: bytes, columns: Sequence[str] = ()) -> pa.Table:
     )
 
 
+def _header(file: BinaryIO) -> tuple[bytes, list[str]]:
+    """The first record of a CSV file, and what it calls each of the RAW_ROWS."""
+    header = _rest_of_record(file, 0).rstrip(b"\r\n") + b"\n"
+    return header, _wanted_columns(_parse(header).column_names)
+
+
+def _records(content: bytes, wanted: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The RAW_ROWS of a header and the whole records after it."""
+    if content.count(QUOTE) % 2:
+        raise ValueError("a quoted cell does not end")
+    for batch in _parse(content, wanted).to_batches(_ROWS_PER_BATCH):
+        source_files, *others = batch.columns
+        yield _raw_rows([source_files.fill_null(b""), *others])
+
+
 def csv_rows(file: BinaryIO, part: range, quotes_before: int) -> Iterator[pa.RecordBatch]:
     """The RAW_ROWS that follow a line break within a part of a CSV export, given the number of quotes before the part.
 
     Empty cells are null. Raises on text that isn't UTF-8, an unmatched quote, or a record of the wrong length.
     """
     file.seek(0)
-    header = _rest_of_record(file, 0).rstrip(b"\r\n") + b"\n"
-    wanted = _wanted_columns(_parse(header).column_names)
+    header, wanted = _header(file)
     file.seek(part.start)
     content = file.read(len(part))
     content += _rest_of_record(file, quotes_before + content.count(QUOTE))
     content = header + content[len(_rest_of_record(BytesIO(content), quotes_before)) :]
-    if content.count(QUOTE) % 2:
-        raise ValueError("a quoted cell does not end")
-    for batch in _parse(content, wanted).to_batches(_ROWS_PER_BATCH):
-        source_files, *others = batch.columns
-        yield _raw_rows([source_files.fill_null(b""), *others])
+    yield from _records(content, wanted)
+
+
+def gzipped_csv_rows(file: BinaryIO, step: int = _UNPACKED_BYTES) -> Iterator[pa.RecordBatch]:
+    """All RAW_ROWS of a gzipped CSV export. It cannot be cut into parts, and is unpacked `step` bytes at a time.
+
+    Raises as `csv_rows` does, and at the end if the file is cut short or fails its checksum.
+    """
+    file.seek(0)
+    with GzipFile(fileobj=file, mode="rb") as text:
+        header, wanted = _header(text)
+        while content := text.read(step):
+            yield from _records(header + content + _rest_of_record(text, content.count(QUOTE)), wanted)
 
 
 def parquet_rows(file: BinaryIO, part: range, file_size: int) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """Every delivered file ends as rows or as a named refusal. All files here are made up, and many damaged on purpose."""
 
+import gzip
 import io
 import time
 from random import Random
@@ -15,7 +16,7 @@ from lotwise.runtime.scratch import Scratch
 from lotwise.schemas import BATCH_SHEET, BATCH_WORKBOOKS, DECODED_ROWS, JOB_ORDERS, LOAD_LOG
 from lotwise.sources import decoding
 from lotwise.sources.decoding import StorageError, StoredFile
-from lotwise.sources.exports import csv_rows, parquet_rows
+from lotwise.sources.exports import csv_rows, gzipped_csv_rows, parquet_rows
 from lotwise.sources.folders import list_files
 from lotwise.sources.landing import land_files
 from lotwise.sources.records import listed_delivery, read_delivery, reconcile
@@ -43,8 +44,11 @@ def test_every_file_is_judged_by_its_content_whatever_its_name_and_depth(spark,
     sound = {name: ("csv", as_csv(records(name))) for name in names} | {"book": ("workbook", as_workbook("book"))}
     sound |= {name: ("parquet", as_parquet(records(name))) for name in ("_a/.b/_c.parquet", "x:[1]*.csv")}
     sound |= {"bom.csv": ("csv", b"\xef\xbb\xbf" + as_csv(records("bom.csv")))}
+    sound |= {name: ("csv", gzip.compress(as_csv(records(name)))) for name in ("apr.csv.gz", "packed")}
     rows = records("lost")
     damaged = {
+        "cut.gz.csv": gzip.compress(as_csv(rows))[:-4],
+        "flipped.gz.csv": gzip.compress(as_csv(rows), compresslevel=0).replace(b"Drum", b"Drom", 1),
         "long.csv": as_csv(rows) + b"," * 28,
         "short.csv": as_csv(rows)[:-9],
         "in a cell.csv": as_csv([rows[0] | {"coating_status": "cut,\nhere"}])[:-5],
@@ -105,16 +109,25 @@ def test_the_parts_of_a_csv_file_give_each_record_once_wherever_they_are_cut(cou
     assert values(read) == values(rows)
 
 
+@pytest.mark.parametrize("step", [1, 97, 1 << 20])
+def test_a_gzipped_file_of_several_members_gives_each_record_once_however_it_is_unpacked(step):
+    content = as_csv(rows := troublesome_records(60))
+    packed = io.BytesIO(gzip.compress(content[:1000]) + gzip.compress(content[1000:]))
+    assert values([row for batch in gzipped_csv_rows(packed, step) for row in batch.to_pylist()]) == values(rows)
+
+
 def test_large_exports_are_shared_by_many_tasks_and_refused_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(decoding, "PART_BYTES", 40_000)
     rows, scratch = troublesome_records(300), RecordingScratch(spark)
     files = {"a.csv": as_csv(rows), "b.parquet": as_parquet(rows, row_group_size=20), "small.csv": as_csv(rows[:3])}
     files |= workbooks_of(book := records("book", 1500)) | {"torn.csv": as_csv(rows) + b"1,2", "film": bytes(99_000)}
+    files |= {"c.csv.gz": gzip.compress(as_csv(rows), compresslevel=0)}
     delivery = read_delivery(spark, deliver(tmp_path, files), "any", scratch)
-    assert len(files["book"]) > decoding.PART_BYTES
-    assert_same_rows(delivery.rows, values(rows + rows + rows[:3] + book))
+    assert min(len(files["book"]), len(files["c.csv.gz"])) > decoding.PART_BYTES
+    assert_same_rows(delivery.rows, values(3 * rows + rows[:3] + book))
     assert_same_rows(delivery.unreadable.select("source_file"), [("torn.csv",), ("film",)])
-    tasks = scratch.steps[-1].groupBy("delivered_file").agg(F.count_distinct("_metadata.file_name"))
+    decoded = scratch.steps[-1].filter("source_row IS NOT NULL")
+    tasks = decoded.groupBy("delivered_file").agg(F.count_distinct("_metadata.file_name"))
     assert {name for name, count in rows_of(tasks) if count > 2} == {"a.csv", "b.parquet"}
 
 
