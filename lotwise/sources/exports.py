@@ -10,6 +10,7 @@ from io import BytesIO
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import csv
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ _ROWS_PER_BATCH = 10_000
 # Several times the longest row that a spreadsheet can hold in the sheet's columns. Only a stray quote makes one longer.
 _LONGEST_RECORD = 16 << 20
 _UNPACKED_BYTES = 8 << 20
+# In a long file, Arrow overlooks quotes and commas just after a NUL. It gets a byte that UTF-8 never uses instead.
+_NUL, _NUL_STAND_IN = b"\0", b"\xff"
 # RFC 4180: quotes are doubled, backslashes mean nothing, and white space belongs to the cell.
 _DIALECT = {
     "header": True,
@@ -100,8 +103,11 @@ def _records(content: bytes, wanted: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """The RAW_ROWS of a header and the whole records after it."""
     if content.count(QUOTE) % 2:
         raise ValueError("a quoted cell does not end")
-    for batch in _parse(content, wanted).to_batches(_ROWS_PER_BATCH):
-        source_files, *others = batch.columns
+    if (has_nuls := _NUL in content) and _NUL_STAND_IN in content:
+        raise ValueError("the text is not UTF-8")
+    for batch in _parse(content.replace(_NUL, _NUL_STAND_IN), wanted).to_batches(_ROWS_PER_BATCH):
+        restored = (pc.replace_substring(cells, _NUL_STAND_IN, _NUL) for cells in batch.columns)
+        source_files, *others = restored if has_nuls else batch.columns
         yield _raw_rows([source_files.fill_null(b""), *others])
 
 

@@ -109,6 +109,12 @@ def test_the_parts_of_a_csv_file_give_each_record_once_wherever_they_are_cut(cou
     assert values(read) == values(rows)
 
 
+def test_a_byte_that_is_not_utf8_is_never_read_as_a_nul():
+    content = as_csv(sheet_rows({"lot_number": "\0"})).replace(b"Drum", b"Dr\xffm")
+    with pytest.raises(ValueError, match="not UTF-8"):
+        list(csv_rows(io.BytesIO(content), range(len(content)), 0))
+
+
 @pytest.mark.parametrize("step", [1, 97, 1 << 20])
 def test_a_gzipped_file_of_several_members_gives_each_record_once_however_it_is_unpacked(step):
     content = as_csv(rows := troublesome_records(60))
