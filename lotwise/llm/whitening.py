@@ -4,19 +4,21 @@ No covariance matrix is formed. The vectors are written once as dense blocks, an
 is one pass over those, which sends a few vectors to the driver.
 """
 
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from io import BytesIO
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm.columns import unwrap, wrap
 from lotwise.llm.lanczos import leading_singular_pairs
+from lotwise.runtime.files import SharedPath
 from lotwise.runtime.scratch import Scratch
 
 _ENTRIES_PER_BLOCK = 1 << 16
@@ -146,3 +148,20 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
     """The rows whose vector is usable, repeated ones each time, with its `whitened` coordinates. None is shuffled."""
     vector = F.col("row")[column]
     return unwrap(wrap(rows).filter(is_usable(vector)), whitened=model.whitened(vector))
+
+
+def save_whitening(spark: SparkSession, model: Whitening, location: str) -> None:
+    """Write the model as one JSON file, without rounding. Raises FileExistsError rather than replace another.
+
+    Coordinates from two fits cannot be compared, so vectors that come later, such as those of search requests, must be
+    whitened by the stored model.
+    """
+    SharedPath(spark, location).publish_text(json.dumps(asdict(model), default=np.ndarray.tolist))
+
+
+def load_whitening(spark: SparkSession, location: str) -> Whitening:
+    """The model that `save_whitening` wrote. Raises FileNotFoundError if there is none."""
+    stored = json.loads(SharedPath(spark, location).read_text())
+    total, deviations = np.array(stored.pop("total"), float), np.array(stored.pop("deviations"), float)
+    components = np.reshape(stored.pop("components"), (len(deviations), len(total)))
+    return Whitening(total=total, components=components, deviations=deviations, **stored)

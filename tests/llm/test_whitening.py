@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm import queries, whitening
 from lotwise.llm.lanczos import Bidiagonalisation, leading_singular_pairs
-from lotwise.llm.whitening import fit_whitening, whiten
+from lotwise.llm.whitening import fit_whitening, load_whitening, save_whitening, whiten
 from tests.support.compare import rows_of
 
 DRAW = np.random.default_rng(1)
@@ -110,3 +110,13 @@ def test_a_deviation_beyond_a_long_is_null(spark, tmp_path):
     pq.write_table(embeddings([[1e12], [-1e12]]), tmp_path / "embeddings.parquet")
     result = rows_of(queries.whitened_embeddings(spark, str(tmp_path)), "deviation", "round(whitened, 9)")
     assert set(result) == {(None, 1.0), (None, -1.0)}
+
+
+@pytest.mark.parametrize("fitted_on", [200, 1, 0])
+def test_a_stored_model_whitens_later_vectors_to_the_same_bits_and_is_never_replaced(spark, tmp_path, fitted_on):
+    earlier, later = (spark.createDataFrame(embeddings(rows[:, :5].tolist())) for rows in (FLAT[:fitted_on], FLAT[-9:]))
+    model, location = fit_whitening(earlier, components=3), str(tmp_path / "whitening.json")
+    save_whitening(spark, model, location)
+    assert rows_of(whiten(later, load_whitening(spark, location))) == rows_of(whiten(later, model))
+    with pytest.raises(FileExistsError):
+        save_whitening(spark, model, location)
