@@ -7,7 +7,7 @@ line breaks cost no edit.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import cache
 from itertools import pairwise, product
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from lotwise.llm.columns import unwrap, wrap
+from lotwise.llm.columns import bind, unwrap, wrap
 from lotwise.llm.notices import NOTICES, Notice
 from lotwise.schemas import INT, LONG, TEXT, schema_of
 
@@ -143,3 +143,40 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
         licenses=F.sort_array(F.array_distinct(found["label"])),
         license_score=F.coalesce(F.array_max(likeness), F.lit(0.0)),
     )
+
+
+def keep_licensed(
+    docs: DataFrame, allowed: Collection[str], keep_unmarked: bool = True, notices: Sequence[Notice] = NOTICES
+) -> DataFrame:
+    """The rows, whole and unshuffled, all of whose licenses are `allowed`; and, by default, those that state none.
+
+    The strictest notice decides: `CC BY-NC` states both `cc-by` and `cc-by-nc`, so allowing the first is not enough.
+    A null or empty text states none, and repeated rows are each judged. Raises ValueError for an allowed label that no
+    notice has, since a misspelt one would quietly drop the documents that it was meant to keep.
+    """
+    _scanner(notices := tuple(notices))
+    if unknown := set(allowed) - {notice.label for notice in notices}:
+        raise ValueError(f"no notice has the label {min(unknown)!r}")
+    labels = _scan(F.col("text"), notices)["notices"]["label"]
+
+    def is_permitted(stated: Column) -> Column:
+        return F.forall(stated, lambda label: label.isin(*allowed)) & ((F.size(stated) > 0) | F.lit(keep_unmarked))
+
+    return docs.filter(bind(labels, is_permitted))
+
+
+def license_census(scanned: DataFrame, by: str = "source") -> DataFrame:
+    """What a policy would cost: for each `group` of a scan and each `license`, its `documents` and their `words`.
+
+    `inexact` counts the documents that state the license only with edits, which are the ones to look at. A document
+    counts once for each of its licenses, or under a null license if it has none. A null group is one like any other,
+    repeated rows each count, and an empty scan gives no rows. Only partial sums are shuffled.
+    """
+    each_license = F.explode_outer("licenses").alias("license")
+    stated = scanned.select(F.col(by).alias("group"), "n_words", "notices", each_license)
+    is_exact = F.exists("notices", lambda span: (span["label"] == F.col("license")) & (span["edits"] == 0))
+    return stated.groupBy("group", "license").agg(
+        F.count("*").alias("documents"),
+        F.sum("n_words").alias("words"),
+        F.count_if(F.isnotnull("license") & ~is_exact).alias("inexact"),
+    )

@@ -5,9 +5,10 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.llm import queries
-from lotwise.llm.licenses import Scanner, scan_licenses
+from lotwise.llm.licenses import Scanner, keep_licensed, license_census, scan_licenses
 from lotwise.llm.notices import CORE_NOTICES, NOTICES, Notice
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_same_rows, rows_of
@@ -111,3 +112,31 @@ def test_the_query_counts_every_exact_place_of_a_core_notice(spark, medium_folde
     assert_same_rows([row[:6] for row in result], expected)
     added = {label for *_, base, labels, _, _ in result for label in set(labels.split(",")) ^ set(base.split(","))}
     assert added == {"", "all-rights-reserved", "cc-by-nc"}
+
+
+POLICY_TEXTS = ["MIT License", "MIT Licence", "CC BY 4.0", "CC BY-NC 4.0", "MIT license. All rights reserved", "", None]
+
+
+@pytest.mark.parametrize(
+    "allowed, keep_unmarked, kept",
+    [({"mit", "cc-by"}, True, [0, 1, 2, 5, 6]), ({"mit"}, False, [0, 1]), ((), True, [5, 6]), ((), False, [])],
+)
+def test_a_policy_keeps_whole_rows_only_if_it_allows_all_their_licenses(spark, plan_of, allowed, keep_unmarked, kept):
+    once = documents(spark, POLICY_TEXTS).withColumns(dict.fromkeys(("licenses", "notices", "a.b"), F.lit("x")))
+    docs = once.union(once)
+    assert_same_rows(keep_licensed(docs, allowed, keep_unmarked), rows_of(docs.filter(F.col("doc_id").isin(kept))))
+    assert "Exchange" not in plan_of(keep_licensed(once, allowed, keep_unmarked))
+    assert keep_licensed(docs.limit(0), allowed, keep_unmarked).isEmpty()
+
+
+def test_a_policy_with_a_misspelt_label_is_refused(spark):
+    with pytest.raises(ValueError, match="'MIT'"):
+        keep_licensed(documents(spark, POLICY_TEXTS), {"MIT"})
+
+
+def test_the_census_counts_each_document_once_for_each_of_its_licenses(spark):
+    docs = documents(spark, [*POLICY_TEXTS, *[{"text": "mit license, mit licence", "source": None}] * 2])
+    expected = [("web", "mit", 3, 9, 1), ("web", "cc-by", 2, 9, 0), ("web", "cc-by-nc", 1, 5, 0)]
+    expected += [("web", "all-rights-reserved", 1, 5, 0), ("web", None, 2, 0, 0), (None, "mit", 2, 8, 0)]
+    assert_same_rows(license_census(scan_licenses(docs)), expected)
+    assert license_census(scan_licenses(docs.limit(0))).isEmpty()
