@@ -83,7 +83,7 @@ def load_delivery(
     before they are published.
     """
     draft, tables = warehouse.begin(), {}
-    with Scratch(draft.spark) as scratch, default_settings(draft.spark):
+    with Scratch(draft.spark, packed=True) as scratch, default_settings(draft.spark):
         checked = gate.check_records(*settle_dates(delivery.rows, lists, draft.report_path("date_orders")), scratch)
         files = draft.upsert(LOAD_LOG, verdicts(delivery, checked))
         records = gate.accepted_records(checked, files)

@@ -44,7 +44,8 @@ def keep_totals(warehouse: Snapshot) -> Snapshot:
     They count batches against the plant's limits for lead time and final yield, so build them anew if those change.
     """
     draft, star = warehouse.begin(), star_at(warehouse)
-    run_together(draft.spark, (partial(draft.replace, table, totals_of(star, table)) for table in TOTALS))
+    with default_settings(draft.spark):
+        run_together(draft.spark, (partial(draft.replace, table, totals_of(star, table)) for table in TOTALS))
     return draft.commit()
 
 
@@ -57,7 +58,7 @@ def publish_changes(before: Snapshot, draft: Draft, check: bool = False) -> Snap
     outdated = TOTALS if has_changed and RUN_TOTALS.name in draft.table_names() else ()
     if not (check or outdated):
         return draft.commit()
-    with Scratch(draft.spark) as scratch, default_settings(draft.spark):
+    with Scratch(draft.spark, packed=True) as scratch, default_settings(draft.spark):
         changes = ChangedBatches(before, draft, scratch)
         states = run_together(draft.spark, [lambda: changes.after, lambda: changes.before]) if outdated else ()
 

@@ -1,6 +1,9 @@
 """Looking at how a job runs: what it keeps, how it is planned, and how much it reads."""
 
+import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -47,3 +50,27 @@ def rows_scanned(result: DataFrame) -> int:
     result.collect()
     scans = result._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
+class Work(NamedTuple):
+    """The rows that some jobs read from files, and those that they wrote to shuffles."""
+
+    read: int
+    shuffled: int
+
+
+def work_of(spark, action: Callable[[], object]) -> Work:
+    """What the jobs of an action take when no table is small enough to be broadcast."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    assert stages
+    return Work(sum(each.inputRecords() for each in stages), sum(each.shuffleWriteRecords() for each in stages))
