@@ -38,7 +38,7 @@ def publish_restatement(before: Snapshot, after: Snapshot, destination: str, ful
         return draft.replace(Table(name, rows.schema), rows)
 
     def write_audit() -> DataFrame:
-        with Scratch(spark) as scratch:
+        with Scratch(spark, packed=True) as scratch:
             audit = audit_constraints(star) if full_audit else audit_changes(ChangedBatches(before, after, scratch))
             return write("broken_constraints", audit.filter("failures > 0"))
 

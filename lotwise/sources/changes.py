@@ -1,6 +1,8 @@
 """What differs between two states of a warehouse. Written files never change, so those that both have aren't read."""
 
+from collections.abc import Sequence
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,17 +30,44 @@ def _unshared(one: Snapshot, other: Snapshot, table: Table) -> list[Folder]:
     return folders
 
 
+class _Difference(NamedTuple):
+    """The folders whose rows are all new to a table, and the `change` in the number of each of its other rows."""
+
+    appended: list[Folder]
+    exchanged: DataFrame
+
+
+def _signed(rows: DataFrame, change: int) -> DataFrame:
+    return rows.withColumn("change", F.lit(change).cast("long"))
+
+
+def _difference(before: Snapshot, after: Snapshot, table: Table) -> _Difference:
+    """Where one upsert accounts for all the files that are gone, the rows that it only carried over aren't compared."""
+    gone, added, rewrite = _unshared(before, after, table), _unshared(after, before, table), after.last_rewrite(table)
+    are_whole = all(folder in after.folders(table) for folder in added)
+    if are_whole and not gone:
+        return _Difference(added, _signed(after.read(table, []), 1))
+
+    def files_of(folders: Sequence[Folder]) -> dict[str, set[str]]:
+        return {folder.path: before.files(table, folder) for folder in folders}
+
+    lost = before.read(table, gone)
+    if are_whole and rewrite and rewrite.result in added and files_of(rewrite.outdated) == files_of(gone):
+        appended, gained = [each for each in added if each != rewrite.result], after.read(table, [rewrite.offered])
+        lost = Lookup(gained.select(table.id_column)).rows_in(lost)
+    else:
+        appended, gained = [], after.read(table, added)
+    both = _signed(gained, 1).unionByName(_signed(lost, -1)).groupBy(*table.schema.names)
+    return _Difference(appended, both.agg(F.sum("change").alias("change")).filter("change <> 0"))
+
+
 def changed_rows(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
     """The rows that a table gained or lost, with the `change` in their number. An updated row is one of each.
 
     A row that only moved to another file is neither.
     """
-    gone, added = _unshared(before, after, table), after.read(table, _unshared(after, before, table))
-    gained = added.withColumn("change", F.lit(1).cast("long"))
-    if not gone:
-        return gained
-    both = gained.unionByName(before.read(table, gone).withColumn("change", F.lit(-1)))
-    return both.groupBy(*table.schema.names).agg(F.sum("change").alias("change")).filter("change <> 0")
+    appended, exchanged = _difference(before, after, table)
+    return exchanged.unionByName(_signed(after.read(table, appended), 1))
 
 
 def _only_batches(state: Snapshot, ids: Lookup, scratch: Scratch) -> Star:
