@@ -125,7 +125,7 @@ def corrections_by_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sheets; returns the failures of every constraint, from the changed batches and the stored keys alone."""
-    return audit_changes(ChangedBatches(*_around_load(spark, folder), Scratch(spark)))
+    return audit_changes(ChangedBatches(*_around_load(spark, folder), Scratch(spark, packed=True)))
 
 
 def load_workbooks_to_star(spark: SparkSession, folder: str) -> DataFrame:

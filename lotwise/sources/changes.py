@@ -70,12 +70,26 @@ def changed_rows(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
     return exchanged.unionByName(_signed(after.read(table, appended), 1))
 
 
-def _only_batches(state: Snapshot, ids: Lookup, scratch: Scratch) -> Star:
-    """The state with only the job orders and fact rows of some batches, and any that belong to no batch."""
+def _rows_outside(state: Snapshot, table: Table, folders: Sequence[Folder]) -> DataFrame:
+    return state.read(table, [folder for folder in state.folders(table) if folder not in folders])
+
+
+def _only_batches(state: Snapshot, ids: DataFrame, appended: dict[Table, list[Folder]], scratch: Scratch) -> Star:
+    """The state with only the job orders and fact rows of some batches, and any that belong to no batch.
+
+    The `appended` folders hold nothing else, so they are copied without a search or a shuffle.
+    """
+    every_id = Lookup(ids)
 
     def keep(table: Table) -> DataFrame:
-        rows = state.read(table)
-        return scratch.keep(ids.rows_in(rows).unionByName(rows.filter("jo_id IS NULL")).hint("rebalance"))
+        whole = appended.get(table, [])
+        rows, wanted = _rows_outside(state, table, whole), every_id
+        if not wanted.is_small:
+            # New batches are numbered above the stored ones, and their ids would only clog the sieve.
+            (highest,) = rows.agg(F.max("jo_id")).first()
+            wanted = Lookup(ids.filter(F.col("jo_id") <= F.lit(highest)))
+        found = wanted.rows_in(rows).unionByName(rows.filter("jo_id IS NULL")).hint("rebalance")
+        return scratch.keep(found.unionByName(state.read(table, whole)))
 
     kept = dict(zip(BATCH_TABLES, run_together(state.spark, (partial(keep, table) for table in BATCH_TABLES))))
     return Star(lambda table: kept[table] if table in kept else state.read(table))
@@ -85,23 +99,28 @@ class ChangedBatches:
     """The batches that differ between two states. Each view of them is a small star schema with whole dimensions."""
 
     def __init__(self, before: Snapshot, after: Snapshot, scratch: Scratch):
-        def keep_keys(table: Table) -> DataFrame:
-            return scratch.keep(changed_rows(before, after, table).select("jo_id", _SHARED_KEYS[table], "change"))
-
         self._before, self._after, self._scratch = before, after, scratch
-        self._changes = run_together(after.spark, (partial(keep_keys, table) for table in _SHARED_KEYS))
-        self.ids = scratch.keep(union_all(rows.select("jo_id") for rows in self._changes).distinct())
-        self._lookup = Lookup(self.ids)
+        self._appended: dict[Table, list[Folder]] = {}
+        self._exchanged: dict[Table, DataFrame] = {}
+
+        def compare(table: Table) -> DataFrame:
+            appended, exchanged = _difference(before, after, table)
+            keys = scratch.keep(exchanged.select("jo_id", _SHARED_KEYS[table], "change"))
+            self._appended[table], self._exchanged[table] = appended, keys
+            return keys.select("jo_id").union(after.read(table, appended).select("jo_id"))
+
+        changed = run_together(after.spark, (partial(compare, table) for table in _SHARED_KEYS))
+        self.ids = scratch.keep(union_all(changed).distinct())
 
     @cached_property
     def before(self) -> Star:
         """The batches as they were."""
-        return _only_batches(self._before, self._lookup, self._scratch)
+        return _only_batches(self._before, self.ids, {}, self._scratch)
 
     @cached_property
     def after(self) -> Star:
         """The batches as they are now."""
-        return _only_batches(self._after, self._lookup, self._scratch)
+        return _only_batches(self._after, self.ids, self._appended, self._scratch)
 
     def after_with_rivals(self) -> Star:
         """`after`, and any other batch that holds a job order number or fact id of which the change added a copy.
@@ -109,12 +128,15 @@ class ChangedBatches:
         Whatever constraint of the job orders or the fact the change has broken, it is broken among these rows too.
         """
 
-        def holders(table: Table, changes: DataFrame) -> DataFrame:
-            gained = changes.groupBy(_SHARED_KEYS[table]).agg(F.sum("change").alias("change")).filter("change > 0")
-            return Lookup(self._scratch.keep(gained.drop("change"))).rows_in(self._after.read(table)).select("jo_id")
+        def holders(table: Table, key: str) -> DataFrame:
+            appended = self._appended[table]
+            copies = self._exchanged[table].groupBy(key).agg(F.sum("change").alias("change")).filter("change > 0")
+            gained = self._scratch.keep(copies.select(key)).union(self._after.read(table, appended).select(key))
+            others = _rows_outside(self._after, table, appended)
+            return Lookup(gained, sift=key != table.id_column).rows_in(others).select("jo_id")
 
-        found = run_together(self._after.spark, (partial(holders, *each) for each in zip(_SHARED_KEYS, self._changes)))
+        found = run_together(self._after.spark, (partial(holders, *each) for each in _SHARED_KEYS.items()))
         rivals = self._scratch.keep(union_all(found).join(self.ids, "jo_id", "left_anti").distinct())
         if rivals.isEmpty():
             return self.after
-        return _only_batches(self._after, Lookup(self.ids.union(rivals)), self._scratch)
+        return _only_batches(self._after, self.ids.union(rivals), self._appended, self._scratch)
