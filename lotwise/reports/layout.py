@@ -1,5 +1,7 @@
 """How the fact lies in its files, which tells what corrections cost and when compacting pays."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,21 @@ from lotwise.operators.measures import blending_runs
 from lotwise.schemas import FACT
 from lotwise.sources.snapshots import FILE, Snapshot
 
+ROWS_PER_TASK = 1_000_000
+
 
 def rewrite_cost_by_month(warehouse: Snapshot) -> DataFrame:
-    """For each blending month: its batches' fact rows, and the files and rows that correcting them would rewrite."""
+    """For each blending month: its batches' fact rows, and the files and rows that correcting them would rewrite.
+
+    The join gets its tasks by the number of rows. File names shrink to nearly nothing in a shuffle, so tasks that Spark
+    sized by shuffled bytes would each have to sort gigabytes of them.
+    """
     fact = warehouse.read(FACT, with_files=True)
-    blended = blending_runs(warehouse.read(FACT)).select("jo_id", "month_id")
-    shares = fact.join(blended, "jo_id").groupBy("month_id", FILE).agg(F.count("*").alias("of_month"))
+    rows = sum(folder.rows for folder in warehouse.folders(FACT))
+    tasks = max(warehouse.spark.sparkContext.defaultParallelism, ceil(rows / ROWS_PER_TASK))
+    blended = blending_runs(warehouse.read(FACT)).select("jo_id", "month_id").repartition(tasks, "jo_id")
+    dated = fact.select("jo_id", FILE).repartition(tasks, "jo_id").join(blended.hint("shuffle_hash"), "jo_id")
+    shares = dated.groupBy("month_id", FILE).agg(F.count("*").alias("of_month"))
     months = shares.join(fact.groupBy(FILE).count(), FILE).groupBy(month_text("month_id").alias("month"))
     costs = months.agg(
         F.sum("of_month").alias("fact_rows"), F.count("*").alias("files"), F.sum("count").alias("rows_in_files")
