@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import rules
 from lotwise.operators.cleaning import CleaningLists, clean_entries, parse_sheet, yield_means
-from lotwise.operators.dedupe import keep_last
+from lotwise.operators.dedupe import keep_last_of_repeats
 from lotwise.operators.imputation import IMPUTATION_COLUMNS, keep_imputed
 from lotwise.operators.rows import list_findings
 from lotwise.runtime.scratch import Scratch
@@ -21,13 +21,14 @@ def check_records(sheet: DataFrame, lists: CleaningLists, scratch: Scratch, with
     """Clean and deduplicate each file on its own, with a column per check that words a record's failures or is null.
 
     All files go through in one job, and none has to fit in one task. `copies` tells how many entries a record
-    stands for. Without `with_values`, what only a load needs is left behind before the shuffle.
+    stands for. Without `with_values`, what only a load needs is left behind before the shuffle. Parsing costs the most,
+    so its result is kept for the passes that follow.
     """
-    parsed = parse_sheet(sheet, lists)
+    parsed = scratch.keep(parse_sheet(sheet, lists))
     entries = clean_entries(parsed, lists).drop(*STATUS_COLUMNS).withColumns(_before_filling())
     if not with_values:
         entries = entries.select(*LINEAGE, "jo_number", *IMPUTATION_COLUMNS, "missing_required", "breaking_rules")
-    records = keep_last(entries, [*BATCH_KEY, *_PER_FILE], count_as="copies")
+    records = keep_last_of_repeats(entries, [*BATCH_KEY, *_PER_FILE], scratch, count_as="copies")
     return keep_imputed(records, yield_means(parsed, _PER_FILE), scratch, _PER_FILE).withColumns(_after_filling())
 
 

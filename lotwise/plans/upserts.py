@@ -4,6 +4,7 @@ Products, machines and targets are rewritten whole; of job orders and fact, only
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -13,7 +14,7 @@ from lotwise import plant
 from lotwise.operators.clustering import clustered, in_blending_order
 from lotwise.operators.dedupe import keep_last
 from lotwise.operators.dimensions import date_dimension, product_members
-from lotwise.operators.lookups import Lookup
+from lotwise.operators.lookups import FEW_KEYS, Lookup
 from lotwise.operators.merge import (
     ACTIONS,
     INSERTED,
@@ -24,6 +25,7 @@ from lotwise.operators.merge import (
     merge_table,
     unused_id,
 )
+from lotwise.operators.sieve import Sieve
 from lotwise.operators.stages import unpivot_stages
 from lotwise.runtime.scratch import Scratch
 from lotwise.runtime.session import run_together
@@ -141,11 +143,21 @@ def update_fact(draft: Draft, entries: DataFrame, values: Sequence[str], actions
     return Upserted(FACT, written, counts.get)
 
 
-def _merge_job_orders(draft: Draft, records: DataFrame, keep_later: bool) -> DataFrame:
-    """Each job order's last record, with the id and creation time of a stored job order, and its `action`."""
-    offered = _stamped(draft, last_entries(with_product_ids(draft, records)))
-    stored = _stored_rows(draft, JOB_ORDERS, records.select("jo_number"))
-    merged = merge_offered(stored, offered, JOB_ORDERS.key, [*JOB_ORDER_VALUES, *LINEAGE], JOB_ORDER_VALUES)
+def _merge_job_orders(draft: Draft, records: DataFrame, scratch: Scratch, keep_later: bool) -> DataFrame:
+    """Each job order's last record, with the id and creation time of a stored job order, and its `action`.
+
+    Of many records, those whose number is neither stored nor entered twice are inserted without a shuffle.
+    """
+    merge = partial(merge_offered, keys=JOB_ORDERS.key, update=[*JOB_ORDER_VALUES, *LINEAGE], compare=JOB_ORDER_VALUES)
+    offered, numbers = with_product_ids(draft, records), records.select("jo_number")
+    stored = _stored_rows(draft, JOB_ORDERS, numbers)
+    if len(numbers.select(F.lit(1)).take(FEW_KEYS + 1)) <= FEW_KEYS:
+        merged = merge(stored, _stamped(draft, last_entries(offered)))
+    else:
+        repeats = Sieve.of_repeats(numbers.union(stored.select("jo_number")), scratch)
+        unseen = merge(stored.limit(0), _stamped(draft, repeats.passed(offered)))
+        compared = merge(repeats.caught(stored), _stamped(draft, last_entries(repeats.caught(offered))))
+        merged = compared.unionByName(unseen)
     if keep_later:
         merged = merged.filter("previous.source_file IS NULL OR source_file >= previous.source_file")
     return merged.drop("previous")
@@ -179,7 +191,7 @@ def upsert_batches(draft: Draft, records: DataFrame, scratch: Scratch, keep_late
     order of their blending dates. Their fact rows can't be stored already, so they go to their files without a lookup.
     """
     counts = Observation()
-    merged = _counted(in_blending_order(_merge_job_orders(draft, records, keep_later)), counts)
+    merged = _counted(in_blending_order(_merge_job_orders(draft, records, scratch, keep_later)), counts)
     entries = keep_numbered(_with_ids(draft, JOB_ORDERS, merged), scratch)
 
     is_new, new_batches = f"action = '{INSERTED}'", counts.get[INSERTED]
