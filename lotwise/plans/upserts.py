@@ -61,9 +61,12 @@ def _with_ids(draft: Draft, table: Table, merged: DataFrame) -> DataFrame:
 
 
 def _stored_rows(draft: Draft, table: Table, keys: DataFrame) -> DataFrame:
-    """The table cut down to the offered keys. A daily load reads little of it, and shuffles none."""
+    """The table cut down to little more than the offered keys. A daily load reads little of it, and shuffles none."""
     stored = draft.read(table, with_files=True)
-    return Lookup(keys).rows_in(stored) if draft.folders(table) else stored
+    if not draft.folders(table):
+        return stored
+    offered = Lookup(keys)
+    return offered.rows_in(stored) if offered.is_small else offered.likely_in(stored)
 
 
 def rewrite(
