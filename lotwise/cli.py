@@ -228,7 +228,7 @@ def _restate(spark: SparkSession, options: Namespace) -> int:
 def _changes(spark: SparkSession, options: Namespace) -> None:
     """List the stored runs whose machine, date, output or yield has been overwritten, with old and new values."""
     before, after = _two_versions(spark, options)
-    _present(describe_corrections(Star(after.read), changed_rows(before, after, FACT)), options)
+    _present(describe_corrections(Star(after.read), changed_rows(before, after, FACT, with_appended=False)), options)
 
 
 def _anonymize(spark: SparkSession, options: Namespace) -> None:

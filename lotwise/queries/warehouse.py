@@ -120,7 +120,7 @@ def load_and_refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
 def corrections_by_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sheets; returns every stored run whose machine, date, output or yield that overwrote, old beside new."""
     before, after = _around_load(spark, folder)
-    return describe_corrections(Star(after.read), changed_rows(before, after, FACT))
+    return describe_corrections(Star(after.read), changed_rows(before, after, FACT, with_appended=False))
 
 
 def audit_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,13 +61,14 @@ def _difference(before: Snapshot, after: Snapshot, table: Table) -> _Difference:
     return _Difference(appended, both.agg(F.sum("change").alias("change")).filter("change <> 0"))
 
 
-def changed_rows(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
+def changed_rows(before: Snapshot, after: Snapshot, table: Table, with_appended: bool = True) -> DataFrame:
     """The rows that a table gained or lost, with the `change` in their number. An updated row is one of each.
 
-    A row that only moved to another file is neither.
+    A row that only moved to another file is neither. Without `with_appended`, rows that are known to have come with
+    new keys are left out unread; all updated rows are still there.
     """
     appended, exchanged = _difference(before, after, table)
-    return exchanged.unionByName(_signed(after.read(table, appended), 1))
+    return exchanged.unionByName(_signed(after.read(table, appended), 1)) if with_appended else exchanged
 
 
 def _rows_outside(state: Snapshot, table: Table, folders: Sequence[Folder]) -> DataFrame:

@@ -32,3 +32,10 @@ def test_states_are_compared_rightly_backwards_and_across_several_rewrites(spark
     assert change_by_output(changed_rows(second, third, FACT)) == {2: -1, 3: 1}
     assert change_by_output(changed_rows(first, third, FACT)) == {1: APPENDED - CORRECTED, 2: CORRECTED - 1, 3: 1}
     assert change_by_output(changed_rows(second, first, FACT)) == {1: CORRECTED - APPENDED, 2: -CORRECTED}
+
+
+def test_corrections_are_found_without_reading_the_appended_batches(states):
+    before, after = states
+    changed = changed_rows(before, after, FACT, with_appended=False)
+    assert change_by_output(changed) == {1: -CORRECTED, 2: CORRECTED}
+    assert set(changed.inputFiles()).isdisjoint(after.read(FACT, after.folders(FACT)[-1:]).inputFiles())
