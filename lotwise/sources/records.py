@@ -51,10 +51,14 @@ def reconcile(files: DataFrame, decoded: DataFrame) -> DataFrame:
     `filled_cells` counts the cells that are neither null nor empty.
     """
     filled = " + ".join(f"if({cell} <> '', 1, 0)" for cell in SHEET_HEADERS)
-    traces = decoded.groupBy("delivered_file").agg(
+    # The greatest of some texts is found by sorting, so the rows are first reduced to counts, which need no sort.
+    counts = decoded.groupBy("delivered_file", "file_format", "problem").agg(
+        F.count("source_row").alias("row_count"), F.expr(f"sum({filled}) AS filled_cells")
+    )
+    traces = counts.groupBy("delivered_file").agg(
         F.max("file_format").alias("file_format"),
-        F.count("source_row").alias("row_count"),
-        F.expr(f"sum({filled}) AS filled_cells"),
+        F.sum("row_count").alias("row_count"),
+        F.sum("filled_cells").alias("filled_cells"),
         F.max("problem").alias("problem"),
     )
     reason = "if(delivered_file IS NULL, 'listed but not read', 'unreadable ' || file_format || ': ' || problem)"
